@@ -1,0 +1,155 @@
+"""Ant colony search (Dorigo, Maniezzo and Colorni, 1996) for any number of runs in one job.
+
+In every iteration a colony sends out ants. An ant visits the slots in random order and draws, by
+weight, among the unpicked players it can still afford; without a candidate it fails and scores 0.
+Good lineups raise their players' pheromone, and so their weight in the next iteration.
+
+Colonies are independent, so the usual, small one is packed into a row and runs all its iterations
+in one task, without a shuffle between them. A colony that is too large for that stays a table of
+players and a table of ants throughout (`spread`).
+"""
+
+import math
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from slatecraft.operators.groups import first_per_group
+from slatecraft.operators.search.ants import Keep, send_ants
+from slatecraft.operators.search.colonies import initial_state, size_colonies, usable_players
+from slatecraft.operators.search.pheromone import update_pheromone
+from slatecraft.operators.search.settings import METRICS, has_valid_settings
+from slatecraft.operators.search.spread import search_spread
+from slatecraft.session import checkpoint_and_measure
+
+# The most candidates (players times their positions) of a colony that is packed into one row.
+MAX_PACKED_CANDIDATES = 500_000
+# About ten seconds of work.
+_PICKS_PER_TASK = 40_000_000
+
+PICKS_TYPE = """array<struct<slot: string, slot_position: string, player_no: int,
+    salary: decimal(18,2), metric_value: double>>"""
+
+
+class Search:
+    """The colonies of a table of runs, sized once and ready to be searched.
+
+    Runs may carry `first_iter` and `best_score` to go on from an earlier search.
+    """
+
+    def __init__(
+        self,
+        runs: DataFrame,
+        pool: DataFrame,
+        slots: DataFrame,
+        metrics: Sequence[str] = METRICS,
+        max_packed: int = MAX_PACKED_CANDIDATES,
+    ):
+        self._players = usable_players(pool, metrics)
+        if "first_iter" not in runs.columns:
+            runs = runs.selectExpr("*", "0 AS first_iter", "0D AS best_score")
+        n_candidates = "aggregate(map_values(n_players), 0L, (total, n) -> total + n)"
+        colonies = size_colonies(runs, self._players, slots).withColumns(
+            {"is_valid": has_valid_settings(), "is_packed": F.expr(f"{n_candidates} <= {max_packed:d}")}
+        )
+        self.colonies, self._size = checkpoint_and_measure(
+            colonies,
+            "sum(if(is_packed, ant_count * size(slots) * double(iters - first_iter), 0)) AS picks",
+            "count_if(NOT is_packed) AS n_spread",
+        )
+
+    def attempts(self, seed: int = 0, keep: Keep = Keep.RECORDS, earlier: DataFrame | None = None) -> DataFrame:
+        """Search; return `run_id`, `iter`, `ant`, `score`, `best_so_far` and `picks`.
+
+        `best_so_far` is the run's best score at the end of the iteration and `picks` are in
+        visiting order. Runs with invalid settings send no ants. The pheromone starts as the
+        scored attempts in `earlier` left it. One seed gives the same rows whatever the other runs.
+        """
+        active = self.colonies.where("is_valid AND ant_count > 0 AND iters > first_iter").selectExpr(
+            "*", f"xxhash64({seed:d}L, run_id) AS seed"
+        )
+
+        def state_of(colonies: DataFrame) -> DataFrame:
+            state = initial_state(colonies, self._players).where("size(held) > 0")
+            return state if earlier is None else update_pheromone(state, earlier)
+
+        packed, spread = active.where("is_packed"), active.where("NOT is_packed")
+        attempts = _search_packed(packed, state_of(packed), keep, self._size["picks"] or 0)
+        if self._size["n_spread"]:
+            for iteration in search_spread(spread, state_of(spread), keep):
+                attempts = attempts.unionByName(iteration)
+        return attempts
+
+    def results(self, attempts: DataFrame) -> DataFrame:
+        """One row per colony with its `status`, its winner and the winner's `lineup`.
+
+        Without a winner, `iter`, `ant` and `score` are null and the lineup's slots are unfilled.
+        """
+        unfilled = f"""cast(transform(slots, s -> struct(s.slot, s.slot_position, NULL, NULL, NULL))
+            AS {PICKS_TYPE})"""
+        return self.colonies.join(winners(attempts), "run_id", "left").selectExpr(
+            "* EXCEPT (picks)",
+            f"coalesce(picks, {unfilled}) AS lineup",
+            """CASE WHEN NOT is_valid THEN 'invalid_settings' WHEN score IS NULL THEN 'no_winner'
+                ELSE 'ok' END AS status""",
+        )
+
+    def best(self, seed: int = 0) -> DataFrame:
+        """Search and return only the `results`."""
+        return self.results(self.attempts(seed))
+
+
+def winners(attempts: DataFrame) -> DataFrame:
+    """Each run's earliest attempt with its highest score, if that is above 0."""
+    return first_per_group(attempts.where("score > 0"), ["run_id"], "score DESC, iter, ant")
+
+
+def first_iteration(
+    runs: DataFrame, pool: DataFrame, slots: DataFrame, metrics: Sequence[str] = METRICS, seed: int = 0
+) -> DataFrame:
+    """The ants of each run's first iteration, one row per `step`, with the money `remaining`.
+
+    A failed ant shows its order of slots, but no players.
+    """
+    search = Search(runs.withColumn("iters", F.lit(1)), pool, slots, metrics)
+    spent = "aggregate(slice(cents, 1, step + 1), 0L, (total, price) -> total + price) * 0.01BD"
+    return (
+        search.attempts(seed, Keep.PICKS)
+        .join(runs.select("run_id", "cap"), "run_id")
+        .selectExpr("*", "transform(picks, pick -> bigint(pick.salary * 100)) AS cents")
+        .selectExpr("run_id", "ant", "cap", "cents", "posexplode(picks) AS (step, pick)")
+        .selectExpr(
+            *("run_id", "ant", "pick.slot", "pick.slot_position", "step", "pick.player_no"),
+            f"cast(cap - {spent} AS decimal(18,2)) AS remaining",
+        )
+    )
+
+
+def _search_packed(colonies: DataFrame, state: DataFrame, keep: Keep, n_picks: float) -> DataFrame:
+    # The work is CPU-bound and small in bytes, so tasks are sized by picks and not left to AQE.
+    cores = colonies.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, math.ceil(n_picks / _PICKS_PER_TASK))
+    player = """struct(salary, player_no, bigint(salary * 100) AS cents, metric_value, pheromone,
+        deposit_share, held)"""
+    pools = (
+        state.repartition(n_tasks, "run_id")
+        .groupBy("run_id")
+        .agg(F.expr(f"sort_array(collect_list({player})) AS players"))
+    )
+    index = "name -> array_position(positions, name) - 1"
+    packed = (
+        pools.join(colonies.repartition(n_tasks, "run_id").hint("shuffle_hash"), "run_id")
+        .selectExpr(
+            *("run_id", "seed", "alpha", "beta", "boost", "evaporation_rate", "ant_count"),
+            *("first_iter", "iters - first_iter AS n_iters", "best_score", "slots", "players"),
+            "bigint(cap * 100) AS cap_cents",
+            f"transform(slots.slot_position, {index}) AS slot_positions",
+            f"transform(players.held, held -> transform(held, {index})) AS held",
+        )
+        .sortWithinPartitions(F.size("slots"), "n_iters", "ant_count")
+    )
+    schema = f"""run_id {colonies.schema['run_id'].dataType.simpleString()}, iter int, ant int,
+        score double, best_so_far double, picks {PICKS_TYPE}"""
+    return packed.mapInArrow(partial(send_ants, keep=keep), schema)

@@ -1,0 +1,161 @@
+"""The search for colonies of any size: ants and players stay rows, and no task sees a whole pool.
+
+All ants take one step at a time. A position's candidates lie on a line, cheapest first, each as
+long as its weight. An ant looks up how much of the line it can afford, and then who stands at a
+random point of that part. Both lookups are equi-joins, so the work is linear in ants and players.
+"""
+
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from slatecraft.functions import exprs
+from slatecraft.functions.probability import race_time, uniform
+from slatecraft.operators.groups import SumBefore, ValuesBefore, join_summary, value_block, with_preceding
+from slatecraft.operators.search.ants import Keep
+from slatecraft.operators.search.pheromone import record_lineups, update_pheromone
+from slatecraft.operators.search.selection import selection_weight
+from slatecraft.session import checkpoint, write_and_reread
+
+_LINE = ["run_id", "position"]
+_ANT = ["run_id", "ant"]
+_PLAYER = "struct(player_no, salary, metric_value)"
+
+
+def _by_cell(intervals: DataFrame, lines: DataFrame, cell: str) -> DataFrame:
+    """Repeat each interval from `low` to `high` for every cell of its line that it touches."""
+    cells = f"explode(sequence({cell.format('low')}, {cell.format('high')})) AS cell"
+    return checkpoint(intervals.join(lines, _LINE).selectExpr(*intervals.columns, cells))
+
+
+class _Lines:
+    """One iteration's candidates, indexed by price and by point on their line.
+
+    Each index has about as many equal cells as intervals (Chen and Asau, 1974), so a lookup meets
+    only a few intervals.
+    """
+
+    _PRICE_CELL = "floor(double({} - cheapest) * n_prices / double(dearest - cheapest + 1))"
+    _POINT_CELL = "floor({} / length * n_candidates)"
+
+    def __init__(self, colonies: DataFrame, state: DataFrame):
+        weight = F.least(F.greatest(F.nanvl(selection_weight("pheromone"), F.lit(0.0)), F.lit(1e-290)), F.lit(1e290))
+        candidates = state.join(colonies.select("run_id", "alpha", "beta"), "run_id").select(
+            *exprs("run_id", "explode(held) AS position", "player_no", "salary", "metric_value"),
+            weight.alias("weight"),
+        )
+        block = "struct(salary, shiftright(player_no, 16) AS part)"
+        self.candidates = checkpoint(
+            with_preceding(candidates, _LINE, "salary, player_no", block, start=SumBefore("weight"))
+        )
+        prices = self.candidates.groupBy(*_LINE, "salary").agg(
+            *exprs("max(start + weight) AS reach", "count(*) AS n")
+        )
+        self.lines = checkpoint(
+            prices.groupBy(*_LINE).agg(
+                *exprs("min(salary) AS cheapest", "max(salary) AS dearest", "count(*) AS n_prices"),
+                *exprs("max(reach) AS length", "sum(n) AS n_candidates"),
+            )
+        )
+        steps = with_preceding(prices, _LINE, "-salary", value_block("-salary"), dearer=ValuesBefore("salary"))
+        steps = steps.selectExpr(*_LINE, "salary AS low", "coalesce(get(dearer, 0), salary + 1) AS high", "reach")
+        self.by_price = _by_cell(steps, self.lines, self._PRICE_CELL)
+        spans = self.candidates.selectExpr(*_LINE, "start AS low", "start + weight AS high", f"{_PLAYER} AS pick")
+        self.by_point = _by_cell(spans, self.lines, self._POINT_CELL)
+
+    def draw(self, ants: DataFrame, step: int) -> DataFrame:
+        """A `pick` for each ant that can afford an unpicked holder of its `position`."""
+        budgets = (
+            ants.join(self.lines, _LINE)
+            .selectExpr("*", "least(remaining, dearest) AS budget")
+            .selectExpr("*", f"{self._PRICE_CELL.format('budget')} AS cell")
+        )
+        points = (
+            budgets.join(self.by_price, [*_LINE, "cell"])
+            .where("low <= budget AND budget < high")
+            .drop("low", "high")
+            .withColumn("point", uniform("key", f"{step}") * F.col("reach"))
+            .withColumn("cell", F.expr(self._POINT_CELL.format("point")))
+        )
+        hit = """low <= point AND point < high AND pick.salary <= remaining
+            AND NOT array_contains(picked, pick.player_no)"""
+        drawn = checkpoint(
+            points.join(self.by_point, [*_LINE, "cell"], "left")
+            .groupBy(*ants.columns)
+            .agg(F.expr(f"min(pick) FILTER (WHERE {hit}) AS pick"))
+        )
+        # In a large pool few ants draw a player twice. They draw again among the others, which
+        # leaves each of those exactly the chance of a draw without the picked players.
+        redrawn = (
+            drawn.where("pick IS NULL")
+            .join(self.candidates, _LINE)
+            .where("salary <= remaining AND NOT array_contains(picked, player_no)")
+            .groupBy(*_ANT)
+            .agg(F.min_by(F.expr(_PLAYER), race_time("weight", "key", f"{step}", "player_no")).alias("pick"))
+        )
+        return drawn.where("pick IS NOT NULL").select(*_ANT, "pick").unionByName(redrawn)
+
+
+def fan_out(colonies: DataFrame) -> DataFrame:
+    """One row per ant of each colony's `iter`, with the `slots` in that ant's visiting order."""
+    return (
+        colonies.selectExpr("*", "explode(sequence(0, ant_count - 1, 4096)) AS first_ant")
+        .repartition("run_id", "first_ant")
+        .selectExpr("*", "explode(sequence(first_ant, least(first_ant + 4096, ant_count) - 1)) AS n")
+        .selectExpr("*", "int(n) AS ant", "xxhash64(seed, iter, n) AS key")
+        .selectExpr(
+            *("run_id", "iter", "ant", "key", "best_score", "cap AS remaining"),
+            "sort_array(transform(slots, s -> struct(xxhash64(key, s.slot), s AS s))).s AS slots",
+            "cast(array() AS array<struct<player_no: int, salary: decimal(18,2), metric_value: double>>) AS players",
+        )
+    )
+
+
+def build_lineups(colonies: DataFrame, state: DataFrame, n_steps: int) -> DataFrame:
+    """One iteration's attempts, for templates of up to `n_steps` slots."""
+    lines, ants = _Lines(colonies, state), fan_out(colonies)
+    for step in range(n_steps):
+        going = ants.where(f"size(players) = {step} AND size(slots) > {step}").selectExpr(
+            *_ANT, "key", "remaining", f"slots[{step}].slot_position AS position", "players.player_no AS picked"
+        )
+        ants = write_and_reread(
+            ants.join(lines.draw(going, step), _ANT, "left").selectExpr(
+                "* EXCEPT (pick, players, remaining)",
+                "if(pick IS NULL, players, array_append(players, pick)) AS players",
+                "cast(remaining - coalesce(pick.salary, 0) AS decimal(18,2)) AS remaining",
+            )
+        )
+    filled = ants.withColumn("players", F.expr("if(size(players) = size(slots), players, array())"))
+    return filled.selectExpr(
+        *("run_id", "iter", "ant", "best_score", "players.player_no AS player_nos"),
+        "round(aggregate(players, 0D, (total, p) -> total + p.metric_value), 6) AS score",
+        """zip_with(slots, players, (s, p) -> struct(s.slot AS slot, s.slot_position AS slot_position,
+            p.player_no AS player_no, p.salary AS salary, p.metric_value AS metric_value)) AS picks""",
+    )
+
+
+def _kept(attempts: DataFrame, keep: Keep) -> DataFrame:
+    if keep is Keep.PICKS:
+        return attempts
+    records = record_lineups(attempts, "best_score")
+    if keep is Keep.RECORDS:
+        return records
+    return attempts.drop("picks").join(records.select(*_ANT, "picks"), _ANT, "left")
+
+
+def search_spread(colonies: DataFrame, state: DataFrame, keep: Keep) -> Iterator[DataFrame]:
+    """Advance all colonies together and yield the attempts of each iteration."""
+    n_iters, n_steps = colonies.selectExpr("max(iters - first_iter)", "max(size(slots))").first()
+    colonies = colonies.withColumn("iter", F.col("first_iter"))
+    for _ in range(n_iters or 0):
+        colonies, state = write_and_reread(colonies.where("iter < iters")), write_and_reread(state)
+        attempts = build_lineups(colonies, state, n_steps)
+        best = attempts.groupBy("run_id").agg(F.expr("max(greatest(score, best_score)) AS best_so_far"))
+        yield join_summary(_kept(attempts, keep), best, ["run_id"]).select(
+            "run_id", "iter", "ant", "score", "best_so_far", "picks"
+        )
+        state = update_pheromone(state, attempts, "best_score")
+        colonies = colonies.join(best, "run_id").selectExpr(
+            "* EXCEPT (iter, best_score, best_so_far)", "iter + 1 AS iter", "best_so_far AS best_score"
+        )
