@@ -16,13 +16,9 @@ _NUMBER = r"r'\A[\s\xA0]*+[+-]?(\d++\.?\d*+|\.\d++)[\s\xA0]*+\z'"
 
 
 def _read(text: str, data_type: str) -> str:
-    # Most cells of a game log are a single digit, which needs neither the pattern nor a parse.
-    return f"""CASE
-        WHEN octet_length({text}) = 1 AND {text} >= '0' AND {text} <= '9'
-            THEN cast(try_cast({text} AS int) AS {data_type})
-        WHEN {text} RLIKE {_NUMBER}
-            THEN try_cast(replace({text}, {_NBSP}) AS {data_type})
-    END"""
+    # A decimal can overflow. A double cannot, and its plain cast generates much less code.
+    cast = "cast" if data_type == "double" else "try_cast"
+    return f"if({text} RLIKE {_NUMBER}, {cast}(replace({text}, {_NBSP}) AS {data_type}), NULL)"
 
 
 def trimmed(text: str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slatecraft.functions import exprs
-from slatecraft.operators.groups import spread_over_cores
+from slatecraft.partitioning import spread_over_cores
 
 
 def batter_mean_intervals(
@@ -41,7 +41,7 @@ def batter_mean_intervals(
         .where(f"n_starts >= {min_starts:d}")
     )
     return (
-        spread_over_cores(histograms, "player_id")
+        spread_over_cores(histograms)
         .withColumn("ends", resample("bars.fantasy_score", "bars.n", F.expr(f"xxhash64({seed:d}L, player_id)")))
         .selectExpr("player_id", "n_starts", "mean_score", "ends[0] AS low_score", "ends[1] AS high_score")
     )

@@ -8,55 +8,74 @@ from pyspark.sql import functions as F
 from slatecraft.functions import exprs
 from slatecraft.operators.groups import EARLIER_ROWS, SumBefore, first_per_group, join_summary, window, with_preceding
 from slatecraft.operators.seasons.starts import GAME, TEAM_DAY, opposing_starters, scored_starts, with_hand
-from slatecraft.session import checkpoint, write_and_reread
+from slatecraft.session import checkpoint, checkpoint_and_measure
 
 TRAINING_SEASON = 2015
 
 # Whose past informs a forecast, and after how many starts that past gets half of the weight.
-_SUBJECTS = {
-    "batter": ("player_id", 25),
-    "starter": ("concat(opp, '/', starter_name)", 100),
-    "park": ("if(away = 1, opp, team)", 400),
-}
+_PRIOR_STARTS = {"player_id": 25, "starter": 100}
 # What is remembered of a past start.
-_OUTCOMES = {"score": "fantasy_score", "hr": "hr", "hits": "h", "gaps": "doubles + triples"}
+_OUTCOMES = ("fantasy_score", "hr")
 
 
-def _known_before(game_logs: DataFrame, team_logs: DataFrame, rosters: DataFrame) -> DataFrame:
-    """Every start with its subjects and outcomes. An undated one sees only earlier seasons."""
-    starters = first_per_group(opposing_starters(team_logs).where("date_text IS NOT NULL"), TEAM_DAY, "team_row_no")
-    starts = join_summary(with_hand(scored_starts(game_logs), rosters), starters, TEAM_DAY, "left")
+def _in_context(game_logs: DataFrame, team_logs: DataFrame, rosters: DataFrame) -> DataFrame:
+    """Every start once, with what was known before it. An undated one opens its season."""
+    starters = opposing_starters(team_logs).where("date_text IS NOT NULL")
+    starts = join_summary(
+        with_hand(scored_starts(game_logs), rosters),
+        first_per_group(starters, TEAM_DAY, "team_row_no"),
+        TEAM_DAY,
+        "left",
+    )
     return starts.selectExpr(
-        *(*GAME, "game_date", "fantasy_score", "hr > 0 AS homered", "away"),
+        *(*GAME, "game_date", *_OUTCOMES, "away"),
         "season * 1000L + coalesce(dayofyear(game_date), 0) AS day",
+        "concat(opp, '/', starter_name) AS starter",
         "if(bop BETWEEN 1 AND 9, bop - 5, 0) AS place",
         "if(starter_hand IN ('L', 'R'), if(hand = starter_hand, -1, 1), 0) AS platoon",
-        *(f"{identity} AS {subject}" for subject, (identity, _) in _SUBJECTS.items()),
-        *(f"{value} AS {outcome}" for outcome, value in _OUTCOMES.items()),
     )
 
 
-def start_features(game_logs: DataFrame, team_logs: DataFrame, rosters: DataFrame) -> DataFrame:
+def _past(starts: DataFrame, subject: str, means: dict[str, float]) -> DataFrame:
+    """Per subject and day, by how much its earlier days exceeded the means, shrunk towards 0.
+
+    Starts are summed per day first, so the calendar bounds the window.
+    """
+    counts = "FILTER (WHERE game_date IS NOT NULL AND fantasy_score IS NOT NULL)"
+    excess = (f"sum({name} - {means[name] or 0:.9f}D) {counts} AS {name}" for name in _OUTCOMES)
+    days = starts.groupBy(subject, "day").agg(*exprs(f"count(*) {counts} AS n", *excess))
+    earlier = f"OVER ({window([subject], 'day')} {EARLIER_ROWS})"
+    weight = f"(sum(n) {earlier} + {_PRIOR_STARTS[subject]})"
+    return days.selectExpr(
+        subject, "day", *(f"sum({o}) {earlier} / {weight} AS {subject}_{o}" for o in _OUTCOMES)
+    )
+
+
+def start_features(
+    game_logs: DataFrame,
+    team_logs: DataFrame,
+    rosters: DataFrame,
+    training_season: int = TRAINING_SEASON,
+) -> DataFrame:
     """Every start with `fantasy_score`, `homered` and an array of `features` that predate it.
 
-    For the batter, the opposing starter and the park, the features are shrunken averages over
-    earlier days, and the weight that is left for the overall average. Starts are summed per day
-    first, so the calendar bounds the windows.
+    The features are the venue, the place in the order, the platoon advantage, and the batter's and
+    the opposing starter's earlier days against the training season's average. A newcomer counts
+    as average.
     """
-    starts = write_and_reread(_known_before(game_logs, team_logs, rosters))
-    counts = "game_date IS NOT NULL AND score IS NOT NULL"
-    featured, features = starts, ["array(double(away), place, platoon)"]
-    for subject, (_, prior) in _SUBJECTS.items():
-        days = starts.where(f"{subject} IS NOT NULL").groupBy(subject, "day").agg(
-            *exprs(f"count_if({counts}) AS n", *(f"sum(if({counts}, {name}, 0)) AS {name}" for name in _OUTCOMES))
-        )
-        before = f"coalesce(sum({{}}) OVER ({window([subject], 'day')} {EARLIER_ROWS}), 0)"
-        averages = ", ".join(f"{before.format(name)} / ({before.format('n')} + {prior})" for name in ("n", *_OUTCOMES))
-        past = days.selectExpr(subject, "day", f"array({averages}) AS {subject}_past")
-        featured = featured.join(past, [subject, "day"], "left")
-        features.append(f"coalesce({subject}_past, array_repeat(0D, {1 + len(_OUTCOMES)}))")
+    starts, means = checkpoint_and_measure(
+        _in_context(game_logs, team_logs, rosters),
+        *(f"avg(if(season = {training_season:d}, {name}, NULL)) AS {name}" for name in _OUTCOMES),
+    )
+    featured, features = starts, ["double(away)", "place", "platoon"]
+    for subject in _PRIOR_STARTS:
+        featured = featured.join(_past(starts, subject, means), [subject, "day"], "left")
+        features += [f"coalesce({subject}_{outcome}, 0)" for outcome in _OUTCOMES]
     return checkpoint(
-        featured.selectExpr(*GAME, "game_date", "fantasy_score", "homered", f"concat({', '.join(features)}) AS features")
+        featured.selectExpr(
+            *(*GAME, "game_date", "fantasy_score", "hr > 0 AS homered"),
+            f"array({', '.join(features)}) AS features",
+        )
     )
 
 
@@ -67,7 +86,7 @@ def _linear_predictor(starts: DataFrame, label: str, season: int, family: str) -
     )
     if training.isEmpty():
         return F.lit(0.0)
-    model = GeneralizedLinearRegression(family=family, regParam=0.01).fit(training)
+    model = GeneralizedLinearRegression(family=family, regParam=0.001).fit(training)
     terms = "".join(f" + {float(weight)!r}D * features[{i}]" for i, weight in enumerate(model.coefficients))
     return F.expr(f"{model.intercept!r}D{terms}")
 

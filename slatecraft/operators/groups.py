@@ -16,13 +16,6 @@ def window(keys: Sequence[str], order: str) -> str:
     return f"PARTITION BY {', '.join(keys)} ORDER BY {order}"
 
 
-def spread_over_cores(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition rows that are small in bytes but costly to process, which AQE would merge."""
-    spark = rows.sparkSession
-    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(n_tasks, spark.sparkContext.defaultParallelism), *keys)
-
-
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: str, k: int, place: str = "place"
 ) -> DataFrame:

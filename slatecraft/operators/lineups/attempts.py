@@ -15,8 +15,9 @@ from slatecraft.operators.search.settings import METRICS
 
 ATTEMPT = ["run_id", "iter", "ant"]
 
-# A pool is looked up in sheets of 2^9 consecutive player numbers.
-_SHEET = "shiftright({}, 9)"
+# A pool is looked up in sheets of 512 consecutive player numbers.
+_SHEET_START = "({} & -512)"
+_SHEET_INDEX = "({} & 511)"
 
 
 @dataclass(frozen=True)
@@ -50,39 +51,56 @@ def _logged(log: SearchLog) -> DataFrame:
     )
 
 
-def _with_picks(attempts: DataFrame, log: SearchLog) -> DataFrame:
+def _sheets(pool: DataFrame, facts: Sequence[Column]) -> DataFrame:
+    """The pool as arrays of `facts` that are indexed by player number, with nulls in the gaps."""
+    entries = F.sort_array(F.collect_list(F.struct("player_no", F.struct(*facts).alias("facts"))))
+    gap = "entry.player_no - if(i = 0, start, entries[i - 1].player_no + 1)"
+    padded = f"flatten(transform(entries, (entry, i) -> concat(array_repeat(NULL, {gap}), array(entry.facts))))"
+    return (
+        pool.groupBy("slate_id", F.expr(f"{_SHEET_START.format('player_no')} AS start"))
+        .agg(entries.alias("entries"))
+        .selectExpr("slate_id", "start", f"{padded} AS sheet")
+    )
+
+
+def _with_picks(attempts: DataFrame, sheets: DataFrame) -> DataFrame:
     """One row per attempt, sheet that it draws on and pick; `player` is set on the pick's sheet.
 
     Joining picks to players would shuffle ten rows per attempt, twice. Instead the attempt meets
     whole sheets of its pool, nearly always just one, and its picks are unfolded and summed again
     inside the task. A sheet's size is bounded whatever the size of the pool.
     """
-    cents = F.expr("bigint(salary * 100) AS cents")
-    player = F.struct(cents, *log.metrics, held_positions("position").alias("held"))
-    sheets = log.pool.groupBy("slate_id", F.expr(f"{_SHEET.format('player_no')} AS sheet_no")).agg(
-        F.map_from_entries(F.collect_list(F.struct("player_no", player))).alias("sheet")
-    )
-    needed = f"array_distinct(transform(player_nos, number -> {_SHEET.format('number')}))"
-    by_sheet = attempts.selectExpr("*", f"explode_outer({needed}) AS sheet_no")
+    needed = f"array_distinct(transform(player_nos, n -> {_SHEET_START.format('n')}))"
+    by_sheet = attempts.selectExpr("*", f"explode_outer({needed}) AS start")
+    index = f"if(is_on_sheet, {_SHEET_INDEX.format('player_no')}, -1)"
     return (
-        join_summary(by_sheet, sheets, ["slate_id", "sheet_no"], "left")
+        join_summary(by_sheet, sheets, ["slate_id", "start"], "left")
         .selectExpr("*", "posexplode_outer(player_nos) AS (pick_no, player_no)")
-        .selectExpr("* EXCEPT (sheet)", "sheet[player_no] AS player")
-        .selectExpr("*", f"{log.metric_value('player.')} AS value")
+        .selectExpr("*", f"{_SHEET_START.format('player_no')} = start AS is_on_sheet")
+        .selectExpr("*", f"get(sheet, {index}) AS player")
     )
 
 
-def _score(attempts: DataFrame, log: SearchLog, carried: Sequence[str], *more: Column) -> DataFrame:
+def _score(
+    attempts: DataFrame,
+    log: SearchLog,
+    carried: Sequence[str],
+    facts: Sequence[Column] = (),
+    checks: Sequence[Column] = (),
+) -> DataFrame:
+    """Sum up each attempt's picks. `checks` are further aggregates over the players' `facts`."""
     keys = [*ATTEMPT, "slate_id", "n_picks", "n_slots", *carried]
+    # Whole cents, because a sum of decimals this wide leaves Spark's fast path.
+    sheets = _sheets(log.pool, [F.expr("bigint(salary * 100) AS cents"), *log.metrics, *facts])
     is_usable = is_finite("value") & F.expr("player.cents IS NOT NULL")
     return (
-        _with_picks(attempts, log)
+        _with_picks(attempts, sheets)
+        .selectExpr("*", f"{log.metric_value('player.')} AS value")
         .groupBy(*keys)
         .agg(
             F.count_if(is_usable).alias("n_usable"),
-            # Whole cents, because a sum of decimals this wide leaves Spark's fast path.
             *exprs("sum(value) AS total", "sum(player.cents) AS cents"),
-            *more,
+            *checks,
         )
         .selectExpr(
             "*",
@@ -111,26 +129,32 @@ def audited_attempts(log: SearchLog, *carried: str) -> DataFrame:
     attempts = (
         _logged(log)
         .where("n_picks > 0")
+        .selectExpr(
+            "*",
+            "transform(slots, slot -> template[slot]) AS positions",
+            "size(array_except(player_nos, array(NULL))) AS n_different",
+        )
         .selectExpr(
             "*",
             """NOT (n_picks <=> n_slots AND size(array_except(map_keys(template), slots)) = 0)
                 AS wrong_slots""",
-            """size(array_distinct(array_compact(player_nos))) < size(array_compact(player_nos))
-                AS repeats""",
         )
     )
-    position = "template[slots[pick_no]]"
+    position = "positions[pick_no]"
     checks = exprs(
         "count(player) AS n_known",
+        "count(player_no) FILTER (WHERE is_on_sheet) AS n_numbered",
         f"""max(player IS NOT NULL AND {position} IS NOT NULL
             AND array_contains(player.held, {position}) IS NOT TRUE) AS misplaced""",
     )
-    return _score(attempts, log, [*carried, "cap", "wrong_slots", "repeats"], *checks).selectExpr(
-        "* EXCEPT (wrong_slots, repeats, n_known, misplaced, spent)",
+    held = held_positions("position").alias("held")
+    scored = _score(attempts, log, [*carried, "cap", "wrong_slots", "n_different"], [held], checks)
+    return scored.selectExpr(
+        "* EXCEPT (wrong_slots, n_different, n_numbered, n_known, misplaced, spent)",
         """array_compact(array(
             if(wrong_slots, 'slots', NULL),
             if(n_known < n_picks, 'unknown_player', NULL),
-            if(repeats, 'repeated_player', NULL),
+            if(n_different < n_numbered, 'repeated_player', NULL),
             if(misplaced, 'position', NULL),
             if(spent > cap, 'cap', NULL))) AS broken_rules""",
     )

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from slatecraft.functions import exprs
 from slatecraft.operators.groups import top_per_group
 from slatecraft.operators.search.colonies import position_holders
-from slatecraft.operators.search.skyline import undominated
-from slatecraft.session import checkpoint
+from slatecraft.operators.search.skyline import shortlists
+from slatecraft.session import write_and_reread
 
 
 def _replacements(picks: DataFrame, players: DataFrame) -> DataFrame:
@@ -48,25 +48,23 @@ _POLISHED = f"""aggregate(
         struct(now.lineup AS lineup, now.unspent AS unspent, now.n_swaps AS n_swaps, true AS done)))[0]))"""
 
 
-def polish(picks: DataFrame, players: DataFrame, max_lines: int) -> DataFrame:
+def polish(picks: DataFrame, players: DataFrame) -> DataFrame:
     """Apply each winner's best affordable single swap until none improves it.
 
-    A lineup holds at most `max_lines` players, so someone who is beaten on both salary and metric
-    by that many is never the best swap. The few others fit in a row with the lineup, where the
-    swaps are one fold.
+    Someone who is beaten by as many players as a lineup holds is never the best swap, since one of
+    those is always free. The few others fit in a row with the lineup, where the swaps are one fold.
     """
-    picks = checkpoint(picks)
-    better = (
-        _replacements(picks, players)
-        .where("metric_value > out_value")
-        .selectExpr("run_id", "line_no", "player_no", "salary", "metric_value", f"{max_lines:d} AS needed")
+    picks = write_and_reread(picks)
+    better = _replacements(picks, players).where("metric_value > out_value")
+    # Gains are compared at six decimals and then by player number.
+    beats = "other.metric_value >= player.metric_value + if(other.player_no < player.player_no, 0, 2e-6)"
+    option = "struct(line_no - 1 AS line, struct(p.player_no, p.cents, p.metric_value AS value) AS player)"
+    options = (
+        shortlists(better.selectExpr("*", "size(player_nos) AS needed"), ["run_id", "line_no"], beats)
+        .groupBy("run_id")
+        .agg(F.expr(f"flatten(collect_list(transform(players, p -> {option}))) AS options"))
     )
-    # Gains are compared at six decimals, so only a clearly higher value counts as beating.
-    shortlist = undominated(better, ["run_id", "line_no"], max_lines, margin=2e-6)
     player = "struct(player_no, bigint(salary * 100) AS cents, metric_value AS value) AS player"
-    options = shortlist.groupBy("run_id").agg(
-        F.expr(f"collect_list(struct(line_no - 1 AS line, {player})) AS options")
-    )
     lineups = picks.groupBy("run_id").agg(
         *exprs(
             f"sort_array(collect_list(struct(line_no, {player}))).player AS lineup",

@@ -8,7 +8,7 @@ from slatecraft.functions.cells import MONEY, is_finite, trimmed
 from slatecraft.functions.names import folded_name
 from slatecraft.functions.positions import held_positions
 from slatecraft.operators.groups import join_summary, top_per_group, window
-from slatecraft.operators.search.colonies import largest_template, template_positions
+from slatecraft.operators.search.colonies import template_positions
 from slatecraft.operators.search.skyline import undominated
 
 PITCHER_POSITIONS = ["P", "SP", "RP"]
@@ -41,7 +41,7 @@ def undominated_players(slates: DataFrame, pool: DataFrame, slots: DataFrame) ->
     players = _by_position(slates, pool, slots).selectExpr(
         *keys, "player_no", "salary", "proj_points AS metric_value", "n_slots AS needed"
     )
-    depth = largest_template(slots, ["template_id", "position"])
+    depth = template_positions(slots).agg(F.max("n_slots")).first()[0] or 1
     return undominated(players, keys, depth).selectExpr(
         *keys, "player_no", "salary", "metric_value AS proj_points", "n_better"
     )

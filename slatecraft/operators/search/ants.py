@@ -82,7 +82,7 @@ class _Colonies:
 
         self.slot_positions = batch["slot_positions"].flatten().to_numpy().reshape(len(batch), -1)
         self.n_positions = int(self.slot_positions.max()) + 1
-        held = batch["held"].flatten()
+        held = self.players.field("held")
         holder, position = pc.list_parent_indices(held).to_numpy(), held.flatten().to_numpy()
         row = owner[holder] * self.n_positions + position
         by_row = np.argsort(row, kind="stable")

@@ -46,11 +46,6 @@ def templates(slots: DataFrame) -> DataFrame:
     )
 
 
-def largest_template(slots: DataFrame, per: Sequence[str] = ("template_id",)) -> int:
-    """The most slots that any template has, or any other grouping of `slots`."""
-    return slots.groupBy(*per).count().agg(F.max("count")).first()[0] or 1
-
-
 def size_colonies(runs: DataFrame, players: DataFrame, slots: DataFrame) -> DataFrame:
     """One row per run with a known template: its columns, its template and its head counts.
 
@@ -96,7 +91,7 @@ def initial_state(
 ) -> DataFrame:
     """One row per colony that has ants and usable player, with the starting `pheromone`.
 
-    `held` is narrowed to the template's positions. A complete lineup deposits its score times
+    `held` becomes indexes into the template's `positions`. A complete lineup deposits its score times
     `deposit_share` on each of its players. The share grows with the competition at the player's
     position, which offsets being picked less often.
     """
@@ -107,7 +102,7 @@ def initial_state(
         .selectExpr("*", "coalesce(n_players[position_text], default_count) AS position_count")
         .selectExpr(
             *("run_id", "player_no", "salary", "metric_value", "position_count"),
-            "array_intersect(held, positions) AS held",
+            "transform(array_intersect(held, positions), p -> array_position(positions, p) - 1) AS held",
             f"try_divide(position_count, q * size(slots) * ant_count{divisor}) AS deposit_share",
             *("boost", "evaporation_rate", "initial_pheromone AS pheromone"),
         )

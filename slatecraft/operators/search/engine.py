@@ -16,7 +16,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slatecraft.operators.groups import first_per_group
+from slatecraft.operators.groups import first_per_group, join_summary
 from slatecraft.operators.search.ants import Keep, send_ants
 from slatecraft.operators.search.colonies import initial_state, size_colonies, usable_players
 from slatecraft.operators.search.pheromone import update_pheromone
@@ -29,6 +29,9 @@ MAX_PACKED_CANDIDATES = 500_000
 # About ten seconds of work.
 _PICKS_PER_TASK = 40_000_000
 
+# Fresh runs that agree in these start from the same state, which is then packed only once.
+_SAME_START = "struct(slate_id, template_id, metric, q, initial_pheromone)"
+
 PICKS_TYPE = """array<struct<slot: string, slot_position: string, player_no: int,
     salary: decimal(18,2), metric_value: double>>"""
 
@@ -75,8 +78,11 @@ class Search:
             state = initial_state(colonies, self._players).where("size(held) > 0")
             return state if earlier is None else update_pheromone(state, earlier)
 
-        packed, spread = active.where("is_packed"), active.where("NOT is_packed")
-        attempts = _search_packed(packed, state_of(packed), keep, self._size["picks"] or 0)
+        start = _SAME_START if earlier is None else "run_id"
+        packed = active.where("is_packed").selectExpr("*", f"{start} AS start")
+        starts = packed.withColumn("run_id", F.col("start")).dropDuplicates(["run_id"])
+        attempts = _search_packed(packed, state_of(starts), keep, self._size["picks"] or 0)
+        spread = active.where("NOT is_packed")
         if self._size["n_spread"]:
             for iteration in search_spread(spread, state_of(spread), keep):
                 attempts = attempts.unionByName(iteration)
@@ -133,21 +139,18 @@ def _search_packed(colonies: DataFrame, state: DataFrame, keep: Keep, n_picks: f
     n_tasks = max(cores, math.ceil(n_picks / _PICKS_PER_TASK))
     player = """struct(salary, player_no, bigint(salary * 100) AS cents, metric_value, pheromone,
         deposit_share, held)"""
-    pools = (
-        state.repartition(n_tasks, "run_id")
-        .groupBy("run_id")
-        .agg(F.expr(f"sort_array(collect_list({player})) AS players"))
+    pools = state.groupBy(F.col("run_id").alias("start")).agg(
+        F.expr(f"sort_array(collect_list({player})) AS players")
     )
-    index = "name -> array_position(positions, name) - 1"
     packed = (
-        pools.join(colonies.repartition(n_tasks, "run_id").hint("shuffle_hash"), "run_id")
+        join_summary(colonies, pools, ["start"])
         .selectExpr(
             *("run_id", "seed", "alpha", "beta", "boost", "evaporation_rate", "ant_count"),
             *("first_iter", "iters - first_iter AS n_iters", "best_score", "slots", "players"),
             "bigint(cap * 100) AS cap_cents",
-            f"transform(slots.slot_position, {index}) AS slot_positions",
-            f"transform(players.held, held -> transform(held, {index})) AS held",
+            "transform(slots, s -> array_position(positions, s.slot_position) - 1) AS slot_positions",
         )
+        .repartition(n_tasks, "run_id")
         .sortWithinPartitions(F.size("slots"), "n_iters", "ant_count")
     )
     schema = f"""run_id {colonies.schema['run_id'].dataType.simpleString()}, iter int, ant int,

@@ -5,16 +5,18 @@ everyone who is beaten by that many of their like. Each problem is then solved o
 a few dozen players, however large its pool.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slatecraft.operators.groups import spread_over_cores, top_per_group
-from slatecraft.operators.search.colonies import largest_template, templates
-from slatecraft.operators.search.skyline import undominated
+from slatecraft.functions.cells import MONEY
+from slatecraft.operators.groups import join_summary
+from slatecraft.operators.search.colonies import templates
+from slatecraft.operators.search.skyline import shortlists
+from slatecraft.partitioning import spread_over_cores
 
 POOL_SHAPE = ["slate_id", "template_id", "metric"]
 
@@ -60,14 +62,14 @@ def best_assignment(slot_positions: Sequence[str], players: Sequence[dict], cap:
 
 
 def _assignments(slot_positions: pa.Array, players: pa.Array, caps: pa.Array) -> pa.Array:
-    problems: Iterator = zip(slot_positions, players, caps)
+    problems = zip(slot_positions, players, caps)
     solved = [best_assignment(*(value.as_py() for value in problem)) for problem in problems]
     return pa.array(solved, pa.list_(pa.int32()))
 
 
-def _eligible(problems: DataFrame, players: DataFrame, slots: DataFrame) -> DataFrame:
-    """Each pool's players with the template positions they hold and the slots those amount to."""
-    return (
+def _shortlisted(problems: DataFrame, players: DataFrame, slots: DataFrame) -> DataFrame:
+    """Per pool, template and metric, the `players` whom a best lineup may need."""
+    eligible = (
         players.join(problems.select(*POOL_SHAPE).distinct(), ["slate_id", "metric"])
         .join(templates(slots), "template_id")
         .selectExpr(
@@ -76,46 +78,46 @@ def _eligible(problems: DataFrame, players: DataFrame, slots: DataFrame) -> Data
             "size(filter(slots, slot -> array_contains(held, slot.slot_position))) AS needed",
         )
     )
+    # Versatile players go first, while the recursion has few partial lineups to branch from.
+    entry = "struct(-size(held) AS rank, p.player_no, p.salary, p.cents, p.metric_value, held)"
+    return (
+        shortlists(eligible, [*POOL_SHAPE, "held"], "other.metric_value >= player.metric_value")
+        .groupBy(*POOL_SHAPE)
+        .agg(F.expr(f"sort_array(flatten(collect_list(transform(players, p -> {entry})))) AS players"))
+    )
 
 
-def _solve(problems: DataFrame, shortlist: DataFrame, slots: DataFrame) -> DataFrame:
-    player = "struct(-size(held) AS rank, player_no, salary, bigint(salary * 100) AS cents, metric_value, held)"
-    packed = shortlist.groupBy(*POOL_SHAPE).agg(F.expr(f"sort_array(collect_list({player})) AS players"))
+def _solve(problems: DataFrame, players: DataFrame, slots: DataFrame) -> DataFrame:
     assign = F.arrow_udf(_assignments, "array<int>").asNondeterministic()
-    posed = problems.join(packed, POOL_SHAPE).join(templates(slots), "template_id")
+    posed = problems.join(_shortlisted(problems, players, slots), POOL_SHAPE)
     return (
-        spread_over_cores(posed, *POOL_SHAPE, "cap")
+        spread_over_cores(posed.join(templates(slots), "template_id"))
         .withColumn("chosen", assign("slots.slot_position", "players", F.expr("bigint(cap * 100)")))
         .where("chosen IS NOT NULL")
         .selectExpr(
             *problems.columns,
-            """zip_with(slots, chosen, (s, i) -> struct(s.slot AS slot, s.slot_position AS slot_position,
-                players[i].player_no AS player_no, players[i].salary AS salary,
-                players[i].metric_value AS metric_value)) AS lineup""",
+            """zip_with(slots, chosen, (s, i) -> struct(s.slot, s.slot_position,
+                players[i].player_no, players[i].salary, players[i].metric_value)) AS lineup""",
         )
     )
 
 
 def optimal_lineups(runs: DataFrame, players: DataFrame, slots: DataFrame) -> DataFrame:
     """A best legal `lineup` and its `score` for each distinct pool, template, metric and cap."""
-    problems = runs.select(*POOL_SHAPE, "cap").distinct()
-    eligible = _eligible(problems, players, slots)
-    shortlist = undominated(eligible, [*POOL_SHAPE, "held"], largest_template(slots), ties=True)
-    return _solve(problems, shortlist, slots).selectExpr(
+    return _solve(runs.select(*POOL_SHAPE, "cap").distinct(), players, slots).selectExpr(
         "*", "round(aggregate(lineup, 0D, (total, pick) -> total + pick.metric_value), 6) AS score"
     )
 
 
 def run_feasibility(runs: DataFrame, players: DataFrame, slots: DataFrame) -> DataFrame:
     """Per run, the `min_salary` of any full lineup and whether the cap allows it."""
+    # When all players are worth the same and money is no object, only the cheapest lineup is kept.
     problems = runs.select(*POOL_SHAPE).distinct().selectExpr("*", "9e16BD AS cap")
-    eligible = _eligible(problems, players, slots).withColumn("metric_value", F.lit(0.0))
-    cheapest = top_per_group(eligible, [*POOL_SHAPE, "held"], "salary, player_no", largest_template(slots))
-    totals = _solve(problems, cheapest.where("place <= needed"), slots).selectExpr(
+    totals = _solve(problems, players.withColumn("metric_value", F.lit(0.0)), slots).selectExpr(
         *POOL_SHAPE,
-        """aggregate(lineup, cast(0 AS decimal(18,2)),
-            (total, pick) -> cast(total + pick.salary AS decimal(18,2))) AS min_salary""",
+        f"""aggregate(lineup, cast(0 AS {MONEY}),
+            (total, pick) -> cast(total + pick.salary AS {MONEY})) AS min_salary""",
     )
-    return runs.join(totals, POOL_SHAPE, "left").selectExpr(
+    return join_summary(runs, totals, POOL_SHAPE, "left").selectExpr(
         "run_id", "min_salary", "coalesce(min_salary <= cap, false) AS feasible"
     )

@@ -1,4 +1,8 @@
-"""Shortlists of the players whom few others beat on both salary and metric."""
+"""The players whom few others beat on both salary and metric.
+
+Whoever is beaten too often within a part of a group is beaten too often in the whole. So groups
+are thinned in parts of at most 65,536 player numbers, and only the survivors meet.
+"""
 
 from collections.abc import Sequence
 
@@ -7,8 +11,10 @@ from pyspark.sql import functions as F
 
 from slatecraft.operators.groups import EARLIER_ROWS, window
 
+_PART = "shiftright(player_no, 16)"
+
 
-def _undominated(players: DataFrame, keys: Sequence[str], depth: int, better: str, ties: bool) -> DataFrame:
+def _count_dominators(players: DataFrame, keys: Sequence[str], depth: int) -> DataFrame:
     # In this order, all who dominate a player come earlier. The j-th highest earlier value is the
     # running maximum of least(value, the (j-1)-th highest earlier value), so no pairs are formed.
     earlier = f"{window(keys, 'salary, metric_value DESC, player_no')} {EARLIER_ROWS}"
@@ -16,23 +22,32 @@ def _undominated(players: DataFrame, keys: Sequence[str], depth: int, better: st
     for j in range(depth):
         ranked = ranked.selectExpr("*", f"max({contender}) OVER ({earlier}) AS _top{j}")
         contender = f"if(_top{j} IS NULL, NULL, least(metric_value, _top{j}))"
-    n_better = " + ".join(["0L", *(f"if(_top{j} {better}, 1, 0)" for j in range(depth))])
-    if not ties:
-        n_better = f"min({n_better}) OVER (PARTITION BY {', '.join(keys)}, salary, metric_value)"
-    return ranked.select(*players.columns, F.expr(f"{n_better} AS n_better")).where("n_better < needed")
+    n_earlier = " + ".join(f"if(_top{j} >= metric_value, 1L, 0L)" for j in range(depth))
+    n_better = f"min({n_earlier}) OVER (PARTITION BY {', '.join(keys)}, salary, metric_value)"
+    return ranked.selectExpr(*players.columns, f"{n_better} AS n_better").where("n_better < needed")
 
 
-def undominated(
-    players: DataFrame, keys: Sequence[str], depth: int, ties: bool = False, margin: float = 0.0
-) -> DataFrame:
+def undominated(players: DataFrame, keys: Sequence[str], depth: int) -> DataFrame:
     """The players with fewer than `needed` dominators in their group, and their count `n_better`.
 
-    A dominator costs no more and has a `metric_value` at least `margin` higher. Players equal in
-    both dominate each other only with `ties`, in order of `player_no`. `depth` must be at least
-    the largest `needed`. Whoever is dominated within a part of a group is dominated in the whole,
-    so parts of 4096 player numbers are thinned first and only their survivors meet.
+    A dominator costs no more, has no lower `metric_value` and differs in one of the two. `depth`
+    must be at least the largest `needed`.
+    """
+    survivors = _count_dominators(players, [*keys, _PART], depth).drop("n_better")
+    return _count_dominators(survivors, keys, depth)
+
+
+def shortlists(players: DataFrame, keys: Sequence[str], beats: str) -> DataFrame:
+    """Per part of each group, the array `players` of those whom fewer than `needed` others beat.
+
+    `beats` tells whether `other`, who costs no more, is preferable to `player`; it must be
+    transitive. Players are compared only with the cheaper survivors (Chomicki and others, 2003).
     """
-    better = f">= metric_value + {margin}D"
-    parts = [*keys, "shiftright(player_no, 12)"]
-    survivors = _undominated(players, parts, depth, better, ties).drop("n_better")
-    return _undominated(survivors, keys, depth, better, ties)
+    entry = "struct(salary, -metric_value AS rank, player_no, metric_value, bigint(salary * 100) AS cents)"
+    survivors = f"""aggregate(players, slice(players, 1, 0), (kept, player) ->
+        if(size(filter(kept, other -> {beats})) < needed, array_append(kept, player), kept))"""
+    return (
+        players.groupBy(*keys, "needed", F.expr(_PART))
+        .agg(F.expr(f"sort_array(collect_list({entry})) AS players"))
+        .selectExpr(*keys, f"{survivors} AS players")
+    )

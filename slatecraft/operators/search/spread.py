@@ -105,7 +105,7 @@ def fan_out(colonies: DataFrame) -> DataFrame:
         .selectExpr("*", "explode(sequence(first_ant, least(first_ant + 4096, ant_count) - 1)) AS n")
         .selectExpr("*", "int(n) AS ant", "xxhash64(seed, iter, n) AS key")
         .selectExpr(
-            *("run_id", "iter", "ant", "key", "best_score", "cap AS remaining"),
+            *("run_id", "iter", "ant", "key", "best_score", "positions", "cap AS remaining"),
             "sort_array(transform(slots, s -> struct(xxhash64(key, s.slot), s AS s))).s AS slots",
             "cast(array() AS array<struct<player_no: int, salary: decimal(18,2), metric_value: double>>) AS players",
         )
@@ -117,7 +117,7 @@ def build_lineups(colonies: DataFrame, state: DataFrame, n_steps: int) -> DataFr
     lines, ants = _Lines(colonies, state), fan_out(colonies)
     for step in range(n_steps):
         going = ants.where(f"size(players) = {step} AND size(slots) > {step}").selectExpr(
-            *_ANT, "key", "remaining", f"slots[{step}].slot_position AS position", "players.player_no AS picked"
+            *_ANT, "key", "remaining", f"array_position(positions, slots[{step}].slot_position) - 1 AS position", "players.player_no AS picked"
         )
         ants = write_and_reread(
             ants.join(lines.draw(going, step), _ANT, "left").selectExpr(

@@ -1,0 +1,45 @@
+"""Task counts for steps whose cost is not in their bytes.
+
+Adaptive execution sizes tasks by compressed shuffle bytes. That leaves a few megabytes to a single
+task, even if they are hundreds of pages to parse or of files to write.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+_SMALL_BYTES_PER_CORE = 4 << 20
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the size of `rows`. Runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether `rows` are too few bytes for adaptive execution to keep all cores busy."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return estimated_bytes(rows) <= cores * _SMALL_BYTES_PER_CORE
+
+
+def spread_over_cores(rows: DataFrame) -> DataFrame:
+    """Deal out the rows evenly to a number of tasks that is not merged again."""
+    spark = rows.sparkSession
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(n_tasks, spark.sparkContext.defaultParallelism))
+
+
+def spread_if_small(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give a small input one task per core, partitioned as a following step by `keys` needs it.
+
+    A large input is left to that step's own shuffle, which combines rows on the map side.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *keys) if is_small(rows) else rows
+
+
+def by_partition(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Arrange rows for a partitioned write: one file per small partition, many per large one."""
+    if is_small(rows):
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
+    return rows.hint("rebalance", *columns)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from slatecraft.functions.paths import site_of, slate_parts
 from slatecraft.operators.pools import POOL_COLUMNS, POOL_INPUTS, player_pools
+from slatecraft.partitioning import by_partition
 from slatecraft.session import checkpoint
 from slatecraft.sources import listings, projections
 from slatecraft.sources.page_files import read_page_files
@@ -71,13 +72,12 @@ def store_pools(pages: DataFrame, output: str) -> DataFrame:
     table = pool_table(pages.sparkSession, output)
     pools = load_pools(table.missing(projections.projection_saves(pages), ["folder"]), output)
     # A pool travels to its file as one row, so that it is either stored whole or not at all.
-    table.append(
+    whole = (
         pools.groupBy("folder")
         .agg(F.collect_list(F.struct("player_no", *POOL_COLUMNS)).alias("players"))
         .withColumns({"site": site_of("folder"), "slate_date": slate_parts("folder")["slate_date"]})
-        .hint("rebalance", *table.partition_by)
-        .selectExpr("*", "inline(players)")
     )
+    table.append(by_partition(whole, table.partition_by).selectExpr("*", "inline(players)"))
     return table.read()
 
 

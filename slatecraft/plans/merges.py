@@ -13,7 +13,6 @@ from slatecraft.functions.paths import slate_parts
 from slatecraft.operators.groups import join_summary
 from slatecraft.operators.seasons.starts import GAME, scored_games
 from slatecraft.plans.loading import load_saves
-from slatecraft.session import checkpoint_and_measure
 from slatecraft.sources import projections
 from slatecraft.sources.stored import StoredTable
 
@@ -52,16 +51,14 @@ class StartsTable:
         """Merge a batch of raw log rows. Seasons that it has no rows of are not touched."""
         facts = ["team", "date_text", "fantasy_score", "is_start"]
         version = [*GAME, "fetched_at"]
-        batch, seen = checkpoint_and_measure(
-            scored_games(game_logs).withColumn("is_start", is_start("inngs")).select(*version, *facts).distinct(),
-            "collect_set(season) AS seasons",
-        )
-        touched = F.col("season").isin(list(seen["seasons"]))
-        self._versions.append_new(batch, version)
+        touched = F.col("season").isin(game_logs.agg(F.collect_set("season")).first()[0])
+        games = game_logs.select(*GAME).distinct()
+        scored = scored_games(game_logs).withColumn("is_start", is_start("inngs"))
+        self._versions.append_new(scored.select(*version, *facts).distinct(), version)
         settled = (
             self._versions.read()
             .where(touched)
-            .join(batch.select(*GAME).distinct(), GAME, "left_semi")
+            .join(games, GAME, "left_semi")
             .groupBy(*GAME)
             .agg(
                 F.max_by(F.struct(*facts), "fetched_at").alias("latest"),
@@ -69,7 +66,7 @@ class StartsTable:
             )
             .selectExpr("* EXCEPT (latest)", "latest.*")
         )
-        untouched = self._games.read().where(touched).join(batch.select(*GAME).distinct(), GAME, "left_anti")
+        untouched = self._games.read().where(touched).join(games, GAME, "left_anti")
         self._games.replace_partitions(untouched.unionByName(settled))
 
     def read(self) -> DataFrame:

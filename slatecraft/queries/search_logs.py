@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from slatecraft.operators.lineups import attempts, progress, swaps, variety
 from slatecraft.operators.lineups.attempts import ATTEMPT, SearchLog
 from slatecraft.operators.search import pheromone
-from slatecraft.operators.search.colonies import largest_template, usable_players
+from slatecraft.operators.search.colonies import usable_players
 from slatecraft.plans import searches
 from slatecraft.session import new_work_folder
 from slatecraft.sources.tables import read_table, read_tables
@@ -91,7 +91,7 @@ def late_swap_options(spark: SparkSession, data_dir: str) -> DataFrame:
 def polished_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each winner after all single-player swaps that improve it."""
     log = read_search_log(spark, data_dir)
-    return swaps.polish(attempts.winning_picks(log), usable_players(log.pool), largest_template(log.slots))
+    return swaps.polish(attempts.winning_picks(log), usable_players(log.pool))
 
 
 def player_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

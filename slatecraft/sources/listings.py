@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from slatecraft.functions.cells import number, salary_in_dollars
 from slatecraft.operators.groups import latest
+from slatecraft.partitioning import spread_if_small
 from slatecraft.sources.markup import extract, text_of
 
 # How a listing marks its player rows and their fields.
@@ -52,7 +53,7 @@ def listed_players(pages: DataFrame) -> DataFrame:
     columns = ", ".join(f"{field}: string" for field in FIELDS)
     players = extract(_players, f"array<struct<{columns}, is_marked: boolean>>")
     return (
-        latest(pages.where("html IS NOT NULL"), ["path"], "saved_at")
+        latest(spread_if_small(pages.where("html IS NOT NULL"), ["path"]), ["path"], "saved_at")
         .select("path", "saved_at", players.alias("players"))
         .selectExpr("path", "saved_at", "posexplode(players) AS (row_no, player)")
         .select("path", "saved_at", "row_no", "player.*")

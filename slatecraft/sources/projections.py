@@ -16,6 +16,7 @@ from slatecraft.functions.cells import (
 )
 from slatecraft.functions.paths import folder_of
 from slatecraft.operators.groups import latest
+from slatecraft.partitioning import spread_if_small
 from slatecraft.sources.markup import COMMENT, extract, text_of
 
 
@@ -100,12 +101,14 @@ def slate_folders(pages: DataFrame) -> DataFrame:
 
 def current_saves(saves: DataFrame) -> DataFrame:
     """The latest save of each page."""
-    return latest(saves, ["folder", "kind"], "saved_at")
+    page = ["folder", "kind"]
+    return latest(spread_if_small(saves, page), page, "saved_at")
 
 
 def distinct_saves(saves: DataFrame) -> DataFrame:
     """Every save once."""
-    return saves.dropDuplicates(["folder", "kind", "saved_at"])
+    save = ["folder", "kind", "saved_at"]
+    return spread_if_small(saves, save).dropDuplicates(save)
 
 
 def _cells_by_header(page: Element, headers: Sequence[str]) -> list[tuple[str, list[str] | None]]:

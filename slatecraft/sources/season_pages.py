@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from slatecraft.functions import exprs, paths
 from slatecraft.functions.cells import away_flag, number
 from slatecraft.operators.groups import latest
+from slatecraft.partitioning import spread_if_small
 from slatecraft.sources.markup import extract, text_of
 from slatecraft.sources.tables import GAME_CELLS
 
@@ -88,7 +89,7 @@ def current_pages(pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:
     fetched = pages.where("html IS NOT NULL")
     if urls is not None:
         fetched = fetched.join(urls.select("url"), "url", "left_semi")
-    return latest(fetched, ["url"], "fetched_at")
+    return latest(spread_if_small(fetched, ["url"]), ["url"], "fetched_at")
 
 
 def _season_pages(pages: DataFrame, pattern: str, owner: str, urls: DataFrame | None) -> DataFrame:
