@@ -3,9 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A slate's folder: data/<site>/<MM-dd-yy>/<tag>.
-_FOLDER = r"r'\Adata/([^/]+)/(\d\d-\d\d-\d\d)/([^/]+)\z'"
-
 # The pages of a statistics site. Group 1 is the site's root: its scheme and host.
 _ROOT = r"\A([A-Za-z][A-Za-z0-9+.-]*://[^/]+)"
 TEAM_INDEX_URL = _ROOT + r"/teams/\z"
@@ -21,19 +18,19 @@ def folder_of(path: str) -> Column:
 
 
 def site_of(folder: str) -> Column:
-    """The site that a folder lies under, whatever the rest of its name."""
+    """The site of a folder `data/<site>/...`."""
     return F.expr(rf"nullif(regexp_extract({folder}, r'\Adata/([^/]+)/', 1), '')")
 
 
-def slate_parts(folder: str) -> dict[str, Column]:
-    """`site`, `slate_date` and `tag` of a slate's folder; all null unless it has a real date."""
-    day = f"regexp_extract({folder}, {_FOLDER}, 2)"
-    date = f"try_cast(concat('20', right({day}, 2), '-', left({day}, 5)) AS date)"
-    return {
-        "site": F.expr(f"if({date} IS NULL, NULL, regexp_extract({folder}, {_FOLDER}, 1))"),
-        "slate_date": F.expr(date),
-        "tag": F.expr(f"if({date} IS NULL, NULL, regexp_extract({folder}, {_FOLDER}, 3))"),
-    }
+def date_of(folder: str) -> Column:
+    """The date of a folder `data/<site>/<MM-dd-yy>` or of one below it; null if it is no real date."""
+    day = rf"regexp_extract({folder}, r'\Adata/[^/]+/(\d\d-\d\d-\d\d)(/|\z)', 1)"
+    return F.expr(f"try_cast(concat('20', right({day}, 2), '-', left({day}, 5)) AS date)")
+
+
+def month_of(folder: str) -> Column:
+    """The folder's date as the number `yyyyMM`, or 0: a partition that new saves keep to."""
+    return F.coalesce(F.date_format(date_of(folder), "yyyyMM").cast("int"), F.lit(0))
 
 
 def player_id_from_link(href: str, pattern: str = PLAYER_LINK) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slatecraft.functions import exprs
-from slatecraft.operators.groups import EARLIER_ROWS, SumBefore, first_per_group, join_summary, window, with_preceding
+from slatecraft.operators.groups import EARLIER_ROWS, SumBefore, first_per_group, join_lookup, window, with_preceding
 from slatecraft.operators.seasons.starts import GAME, TEAM_DAY, opposing_starters, scored_starts, with_hand
 from slatecraft.session import checkpoint, checkpoint_and_measure
 
@@ -21,7 +21,7 @@ _OUTCOMES = ("fantasy_score", "hr")
 def _in_context(game_logs: DataFrame, team_logs: DataFrame, rosters: DataFrame) -> DataFrame:
     """Every start once, with what was known before it. An undated one opens its season."""
     starters = opposing_starters(team_logs).where("date_text IS NOT NULL")
-    starts = join_summary(
+    starts = join_lookup(
         with_hand(scored_starts(game_logs), rosters),
         first_per_group(starters, TEAM_DAY, "team_row_no"),
         TEAM_DAY,

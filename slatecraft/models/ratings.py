@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slatecraft.functions import exprs
-from slatecraft.operators.groups import join_summary
+from slatecraft.operators.groups import join_lookup
 from slatecraft.operators.seasons.summaries import against_known_starter
 from slatecraft.session import checkpoint_and_measure, write_and_reread
 
@@ -22,7 +22,7 @@ def _pairs(matchups: DataFrame, penalty: float) -> DataFrame:
     means = pairs.groupBy("season").agg(F.expr("sum(total) / sum(n) AS mean"))
     batters = pairs.groupBy(*_BATTER).agg(*exprs("sum(n) AS batter_n", "sum(total) AS batter_total"))
     return write_and_reread(
-        join_summary(join_summary(pairs, means, ["season"]), batters, _BATTER).selectExpr(
+        join_lookup(join_lookup(pairs, means, ["season"]), batters, _BATTER).selectExpr(
             *("season", "batter", "starter", "n", "mean", "total - n * mean AS excess"),
             f"n / (batter_n + {penalty}D) AS share",
             "batter_total - batter_n * mean AS batter_excess",
@@ -34,7 +34,7 @@ def _with_product(state: DataFrame, pairs: DataFrame) -> DataFrame:
     """Add `step`, the preconditioned residual, and `product`, the system's matrix times it."""
     steps = state.selectExpr(*_STARTER, "residual / diagonal AS step")
     faced = pairs.join(steps, _STARTER).groupBy(*_BATTER).agg(F.expr("sum(n * step) AS faced"))
-    echoes = join_summary(pairs, faced, _BATTER).selectExpr(*_STARTER, "share * faced AS echo")
+    echoes = join_lookup(pairs, faced, _BATTER).selectExpr(*_STARTER, "share * faced AS echo")
     return (
         state.unionByName(echoes, allowMissingColumns=True)
         .groupBy(*_STARTER)

@@ -38,18 +38,18 @@ def latest(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     return first_per_group(rows, keys, f"{time} DESC")
 
 
-def join_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Attach a per-group aggregate to the rows of its group. Null keys match each other.
+    """Join a table that has one row per key, so that a hot key can be split. Null keys match.
 
     Adaptive execution splits a hot join partition only if both sides arrive through a shuffle of
-    their own. An aggregate is already partitioned by its keys and would not, so the join is on
-    the keys packed into one struct.
+    their own and nothing after the join relies on its partitioning. An aggregate by the same keys,
+    before or after, would prevent that, so the join is on the keys packed into one struct.
     """
-    group = F.struct(*keys)
-    packed = summary.withColumn("_group", group).drop(*keys)
-    return rows.withColumn("_group", group).join(packed, "_group", how).drop("_group")
+    key = F.expr(f"struct({', '.join(keys)})")
+    packed = lookup.withColumn("_key", key).drop(*keys)
+    return rows.withColumn("_key", key).join(packed, "_key", how).drop("_key")
 
 
 @dataclass(frozen=True)
@@ -140,4 +140,4 @@ def with_rank(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> Da
     counts = valued.groupBy(*keys, "_value").count()
     ranks = with_preceding(counts, keys, "_value", value_block("_value"), above=SumBefore("count"))
     ranks = ranks.selectExpr(*keys, "_value", f"above + 1 AS {name}")
-    return join_summary(valued, ranks, [*keys, "_value"]).drop("_value")
+    return join_lookup(valued, ranks, [*keys, "_value"]).drop("_value")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from slatecraft.functions import exprs
 from slatecraft.functions.cells import MONEY, is_finite
 from slatecraft.functions.positions import display_rank, held_positions
-from slatecraft.operators.groups import join_summary
+from slatecraft.operators.groups import join_lookup
 from slatecraft.operators.search.engine import winners
 from slatecraft.operators.search.settings import METRICS
 
@@ -46,7 +46,7 @@ def _logged(log: SearchLog) -> DataFrame:
         .dropDuplicates(ATTEMPT)
         .join(log.runs.select("run_id", "slate_id", "template_id", "metric", "cap"), ["run_id", "slate_id"])
     )
-    return join_summary(attempts, shapes, ["template_id"], "left").selectExpr(
+    return join_lookup(attempts, shapes, ["template_id"], "left").selectExpr(
         "*", "coalesce(array_size(player_nos), 0) AS n_picks", "array_size(map_keys(template)) AS n_slots"
     )
 
@@ -74,7 +74,7 @@ def _with_picks(attempts: DataFrame, sheets: DataFrame) -> DataFrame:
     by_sheet = attempts.selectExpr("*", f"explode_outer({needed}) AS start")
     index = f"if(is_on_sheet, {_SHEET_INDEX.format('player_no')}, -1)"
     return (
-        join_summary(by_sheet, sheets, ["slate_id", "start"], "left")
+        join_lookup(by_sheet, sheets, ["slate_id", "start"], "left")
         .selectExpr("*", "posexplode_outer(player_nos) AS (pick_no, player_no)")
         .selectExpr("*", f"{_SHEET_START.format('player_no')} = start AS is_on_sheet")
         .selectExpr("*", f"get(sheet, {index}) AS player")

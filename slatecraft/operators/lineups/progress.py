@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slatecraft.functions import exprs
-from slatecraft.operators.groups import join_summary, window
+from slatecraft.operators.groups import join_lookup, window
 from slatecraft.operators.lineups.attempts import ATTEMPT, SearchLog, legal_attempts, scored_attempts
 from slatecraft.operators.search.colonies import initial_state, size_colonies, usable_players
 from slatecraft.operators.search.engine import winners
@@ -47,10 +47,10 @@ def pending_runs(log: SearchLog) -> DataFrame:
     colonies = size_colonies(log.runs, usable_players(log.pool, log.metrics), log.slots)
     run = ["run_id", "slate_id", "iters"]
     logged = log.ants.select("run_id", "slate_id", "iter", "ant").distinct()
+    # A row without an ant keeps the unstarted runs; an outer join could not split a hot run.
+    logged = logged.unionByName(log.runs.select("run_id", "slate_id"), allowMissingColumns=True)
     iterations = (
-        colonies.where("ant_count > 0")
-        .select(*run, "ant_count")
-        .join(logged, ["run_id", "slate_id"], "left")
+        join_lookup(logged, colonies.where("ant_count > 0"), ["run_id", "slate_id"])
         .groupBy(*run, "iter", "ant_count")
         .agg(*exprs("count(ant) AS n", "count_if(iter >= 0 AND ant >= 0 AND ant < ant_count) AS n_due"))
         .selectExpr("*", "n_due = ant_count AS finished")
@@ -89,7 +89,7 @@ def alpha_leaderboard(log: SearchLog) -> DataFrame:
     entries = checkpoint(best.join(log.runs, "run_id").select(*_SWEEP, "alpha", "iter", "score"))
     sweeps = entries.groupBy(*_SWEEP).agg(*exprs("max(score) AS top", "min(alpha) < max(alpha) AS varies"))
     return (
-        join_summary(entries, sweeps.where("varies"), _SWEEP)
+        join_lookup(entries, sweeps.where("varies"), _SWEEP)
         .groupBy("alpha")
         .agg(
             *exprs(

@@ -7,7 +7,7 @@ from slatecraft.functions import exprs
 from slatecraft.functions.cells import MONEY, is_finite, trimmed
 from slatecraft.functions.names import folded_name
 from slatecraft.functions.positions import held_positions
-from slatecraft.operators.groups import join_summary, top_per_group, window
+from slatecraft.operators.groups import join_lookup, top_per_group, window
 from slatecraft.operators.search.colonies import template_positions
 from slatecraft.operators.search.skyline import undominated
 
@@ -55,9 +55,9 @@ def salary_moves(slates: DataFrame, pool: DataFrame) -> DataFrame:
     player = ["site", "team", "name"]
     by_day = window(player, "slate_date")
     return (
-        pool.withColumn("name", trimmed("name"))
+        join_lookup(pool, slates, ["slate_id"])
+        .withColumn("name", trimmed("name"))
         .where("team IS NOT NULL AND salary IS NOT NULL AND name != ''")
-        .join(slates, "slate_id")
         .groupBy(*player, "slate_date")
         .agg(*exprs("max(salary) AS salary", "count(DISTINCT slate_id) AS n_slates"))
         .selectExpr(
@@ -80,7 +80,7 @@ def salary_value_model(slates: DataFrame, pool: DataFrame) -> DataFrame:
         )
     )
     return (
-        join_summary(players, lines, ["site", "role"])
+        join_lookup(players, lines, ["site", "role"])
         .selectExpr("*", "mean_salary + slope * (proj_points - mean_points) AS expected_salary")
         .selectExpr(
             *("slate_id", "player_no", "site", "role", "salary", "expected_salary"),

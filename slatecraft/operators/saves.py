@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slatecraft.functions import exprs
-from slatecraft.functions.paths import folder_of, slate_parts
+from slatecraft.functions.paths import date_of, folder_of, site_of
 from slatecraft.operators.groups import ValuesBefore, with_preceding
 from slatecraft.sources.projections import KINDS, accepted, player_table
 
@@ -17,7 +17,7 @@ _KIND = "CASE " + " ".join(f"WHEN endswith(path, '/{k}.html') THEN '{k}'" for k
 
 
 def file_catalog(pages: DataFrame) -> DataFrame:
-    """One row per path: its parts if it is a slate's page, its saves and its current size."""
+    """One row per path: its saves, its size and, for `data/<site>/<date>/<tag>/<kind>.html`, its parts."""
     files = pages.groupBy("path", "saved_at").agg(F.expr("bigint(max(octet_length(html))) AS size"))
     files = files.groupBy("path").agg(
         *exprs(
@@ -26,14 +26,16 @@ def file_catalog(pages: DataFrame) -> DataFrame:
             "max_by(size, saved_at) FILTER (WHERE size IS NOT NULL) AS n_bytes",
         )
     )
-    return (
-        files.withColumn("folder", F.when(F.expr(f"{_KIND} IS NOT NULL"), folder_of("path")))
-        .withColumns(slate_parts("folder"))
-        .selectExpr(
-            *("path", "site", "slate_date", "tag", f"if(site IS NULL, NULL, {_KIND}) AS kind"),
-            *("n_saves", "saved_at", "n_bytes"),
-        )
-    )
+    is_page = F.expr(rf"path RLIKE r'\Adata(/[^/]+){{4}}\z' AND {_KIND} IS NOT NULL")
+    parts = {
+        "site": site_of("path"),
+        "slate_date": date_of("path"),
+        "tag": F.expr("split_part(path, '/', 4)"),
+        "kind": F.expr(_KIND),
+    }
+    is_well_formed = is_page & parts["slate_date"].isNotNull()
+    shown = [F.when(is_well_formed, part).alias(name) for name, part in parts.items()]
+    return files.select("path", *shown, "n_saves", "saved_at", "n_bytes")
 
 
 def missing_pages(pages: DataFrame, requests: DataFrame) -> DataFrame:

@@ -13,8 +13,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from slatecraft.operators.search.settings import WEIGHT_RANGE
+
 # The most cells in one table of candidates, which keeps a task's working set in the CPU cache.
 _MAX_CELLS = 1 << 18
+_QUICK_DRAWS = 3
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -97,37 +100,44 @@ class _Colonies:
     def build(self, iteration: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each ant's slots in visiting order and its picks for them, one row per step."""
         weight = np.maximum(self.pheromone, 0) ** self.alpha + self.appeal
-        weight = np.clip(np.nan_to_num(weight), 1e-290, 1e290)
-        weights = np.append(weight, 0)[self.candidates]
-        cumulative = weights.cumsum(axis=1)
-        n_slots, width = self.slot_positions.shape[1], weights.shape[1]
+        self.weights = np.append(np.clip(np.nan_to_num(weight), *WEIGHT_RANGE), 0)[self.candidates]
+        self.cumulative = self.weights.cumsum(axis=1)
 
         seeds = self.batch["seed"].to_numpy().view(np.uint64)
-        keys = _mix(_mix(seeds, iteration)[self.run], self.ant)
-        slots = _mix(keys[:, None], np.arange(n_slots)).argsort(axis=1).T
+        ant_keys = _mix(_mix(seeds, iteration)[self.run], self.ant)
+        n_slots = self.slot_positions.shape[1]
+        slots = _mix(ant_keys[:, None], np.arange(n_slots)).argsort(axis=1).T
         remaining = self.batch["cap_cents"].to_numpy()[self.run]
         picks = np.empty(slots.shape, np.intp)
         for step, slot in enumerate(slots):
-            position = self.slot_positions[self.run, slot]
-            row = self.run * self.n_positions + position
-            end = _first_above(self.prices, row, remaining)
-            n_affordable = end - row * width
-            target = _uniform(keys, n_slots + step) * cumulative.take(end - 1)
-            pick = self.candidates.take(_first_above(cumulative, row, target))
-            pick[n_affordable == 0] = self.nobody
-            # An ant that drew a player twice draws again among the others, which leaves each of
-            # them exactly the chance they would have had in a draw without the picked players.
-            again = np.flatnonzero((picks[:step] == pick).any(axis=0))
-            for ants in np.array_split(again, 1 + len(again) * width // _MAX_CELLS):
-                left = weights[row[ants]] * (np.arange(width) < n_affordable[ants, None])
-                left[np.arange(len(ants)), self.column_of[picks[:step, ants], position[ants]]] = 0
-                left = left.cumsum(axis=1)
-                target = _uniform(keys[ants], 2 * n_slots + step) * left[:, -1]
-                pick[ants] = self.candidates[row[ants], (left[:, :-1] <= target[:, None]).sum(axis=1)]
-            picks[step] = pick
-            remaining = remaining - self.cents[pick]
+            keys = _mix(ant_keys, np.array([n_slots + step]))
+            picks[step] = self.draw(self.slot_positions[self.run, slot], remaining, picks[:step], keys)
+            remaining = remaining - self.cents[picks[step]]
         return slots, picks
 
+    def draw(self, position: np.ndarray, remaining: np.ndarray, picked: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """One pick per ant among the affordable, unpicked holders of its position.
+
+        An ant that draws a picked player draws again, which leaves each of the others exactly the
+        chance of a draw without the picked ones. After a few tries those are struck out instead.
+        """
+        width = self.candidates.shape[1]
+        row = self.run * self.n_positions + position
+        end = _first_above(self.prices, row, remaining)
+        pick, ants = np.full(len(row), self.nobody), np.flatnonzero(end % width)
+        for attempt in range(_QUICK_DRAWS):
+            target = _uniform(keys[ants], attempt) * self.cumulative.take(end[ants] - 1)
+            pick[ants] = self.candidates.take(_first_above(self.cumulative, row[ants], target))
+            ants = ants[(picked.take(ants, axis=1) == pick[ants]).any(axis=0)]
+        for part in np.array_split(ants, 1 + len(ants) * width // _MAX_CELLS):
+            left = self.weights[row[part]] * (np.arange(width) < end[part, None] % width)
+            left[np.arange(len(part)), self.column_of[picked[:, part], position[part]]] = 0
+            left = left.cumsum(axis=1)
+            target = _uniform(keys[part], _QUICK_DRAWS) * left[:, -1]
+            column = _first_above(left, np.arange(len(part)), target) % width
+            pick[part] = self.candidates[row[part], column]
+        return pick
+
     def learn(self, picks: np.ndarray, score: np.ndarray) -> np.ndarray:
         """Boost, deposit and evaporate; tell which ants set a record."""
         scores = np.zeros((len(self.batch), self.candidates.shape[1]))

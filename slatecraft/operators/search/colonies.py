@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from slatecraft.functions import exprs
 from slatecraft.functions.cells import is_finite
 from slatecraft.functions.positions import held_positions
-from slatecraft.operators.groups import join_summary
+from slatecraft.operators.groups import join_lookup
 from slatecraft.operators.search.settings import DEPOSIT_DIVISORS, METRICS, Settings
 
 
@@ -61,7 +61,7 @@ def size_colonies(runs: DataFrame, players: DataFrame, slots: DataFrame) -> Data
     )
     shaped = Settings().fill(runs).join(templates(slots), "template_id")
     return (
-        join_summary(shaped.selectExpr("*", "explode(positions) AS position"), holders, keys, "left")
+        join_lookup(shaped.selectExpr("*", "explode(positions) AS position"), holders, keys, "left")
         .groupBy(*shaped.columns)
         .agg(
             *exprs(

@@ -9,25 +9,26 @@ in one task, without a shuffle between them. A colony that is too large for that
 players and a table of ants throughout (`spread`).
 """
 
-import math
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slatecraft.operators.groups import first_per_group, join_summary
+from slatecraft.operators.groups import first_per_group, join_lookup
 from slatecraft.operators.search.ants import Keep, send_ants
 from slatecraft.operators.search.colonies import initial_state, size_colonies, usable_players
 from slatecraft.operators.search.pheromone import update_pheromone
 from slatecraft.operators.search.settings import METRICS, has_valid_settings
 from slatecraft.operators.search.spread import search_spread
+from slatecraft.partitioning import spread_over_cores
 from slatecraft.session import checkpoint_and_measure
 
 # The most candidates (players times their positions) of a colony that is packed into one row.
 MAX_PACKED_CANDIDATES = 500_000
-# About ten seconds of work.
-_PICKS_PER_TASK = 40_000_000
+# About five seconds of work.
+_PICKS_PER_TASK = 10_000_000
+_MAX_TASKS_PER_CORE = 32
 
 # Fresh runs that agree in these start from the same state, which is then packed only once.
 _SAME_START = "struct(slate_id, template_id, metric, q, initial_pheromone)"
@@ -80,7 +81,7 @@ class Search:
 
         start = _SAME_START if earlier is None else "run_id"
         packed = active.where("is_packed").selectExpr("*", f"{start} AS start")
-        starts = packed.withColumn("run_id", F.col("start")).dropDuplicates(["run_id"])
+        starts = spread_over_cores(packed.withColumn("run_id", F.col("start")).dropDuplicates(["run_id"]))
         attempts = _search_packed(packed, state_of(starts), keep, self._size["picks"] or 0)
         spread = active.where("NOT is_packed")
         if self._size["n_spread"]:
@@ -136,21 +137,21 @@ def first_iteration(
 def _search_packed(colonies: DataFrame, state: DataFrame, keep: Keep, n_picks: float) -> DataFrame:
     # The work is CPU-bound and small in bytes, so tasks are sized by picks and not left to AQE.
     cores = colonies.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(cores, math.ceil(n_picks / _PICKS_PER_TASK))
+    n_tasks = cores * min(1 + int(max(n_picks, 0) / _PICKS_PER_TASK / cores), _MAX_TASKS_PER_CORE)
     player = """struct(salary, player_no, bigint(salary * 100) AS cents, metric_value, pheromone,
         deposit_share, held)"""
     pools = state.groupBy(F.col("run_id").alias("start")).agg(
         F.expr(f"sort_array(collect_list({player})) AS players")
     )
     packed = (
-        join_summary(colonies, pools, ["start"])
+        join_lookup(colonies, pools, ["start"])
         .selectExpr(
             *("run_id", "seed", "alpha", "beta", "boost", "evaporation_rate", "ant_count"),
             *("first_iter", "iters - first_iter AS n_iters", "best_score", "slots", "players"),
             "bigint(cap * 100) AS cap_cents",
             "transform(slots, s -> array_position(positions, s.slot_position) - 1) AS slot_positions",
         )
-        .repartition(n_tasks, "run_id")
+        .repartition(n_tasks)
         .sortWithinPartitions(F.size("slots"), "n_iters", "ant_count")
     )
     schema = f"""run_id {colonies.schema['run_id'].dataType.simpleString()}, iter int, ant int,

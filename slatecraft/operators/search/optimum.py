@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slatecraft.functions.cells import MONEY
-from slatecraft.operators.groups import join_summary
+from slatecraft.operators.groups import join_lookup
 from slatecraft.operators.search.colonies import templates
 from slatecraft.operators.search.skyline import shortlists
 from slatecraft.partitioning import spread_over_cores
@@ -118,6 +118,6 @@ def run_feasibility(runs: DataFrame, players: DataFrame, slots: DataFrame) -> Da
         f"""aggregate(lineup, cast(0 AS {MONEY}),
             (total, pick) -> cast(total + pick.salary AS {MONEY})) AS min_salary""",
     )
-    return join_summary(runs, totals, POOL_SHAPE, "left").selectExpr(
+    return join_lookup(runs, totals, POOL_SHAPE, "left").selectExpr(
         "run_id", "min_salary", "coalesce(min_salary <= cap, false) AS feasible"
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slatecraft.functions import exprs
-from slatecraft.operators.groups import EARLIER_ROWS, join_summary, window
+from slatecraft.operators.groups import EARLIER_ROWS, join_lookup, window
 
 
 def _beating_earlier(attempts: DataFrame, keys: list[str], floor: str) -> DataFrame:
@@ -67,7 +67,7 @@ def update_pheromone(state: DataFrame, attempts: DataFrame, floor: str = "0D") -
     pheromone = """pheromone * pow(boost, boosts) * pow(1 - evaporation_rate, coalesce(age, 0))
         + earned * deposit_share"""
     return (
-        join_summary(totals, spans, ["run_id"], "left")
+        join_lookup(totals, spans, ["run_id"], "left")
         .withColumn("pheromone", F.expr(pheromone))
         .select(*state.columns)
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from slatecraft.functions import exprs
 from slatecraft.functions.probability import race_time
-from slatecraft.operators.groups import join_summary
+from slatecraft.operators.groups import join_lookup
 from slatecraft.operators.search.colonies import position_holders, template_positions
 from slatecraft.operators.search.settings import Settings
 
@@ -32,7 +32,7 @@ def selection_probabilities(runs: DataFrame, players: DataFrame, slots: DataFram
     keys = ["run_id", "position"]
     candidates = affordable_candidates(runs, players, template_positions(slots))
     totals = candidates.groupBy(*keys).agg(F.expr("sum(weight) AS total"))
-    return join_summary(candidates, totals, keys).selectExpr(
+    return join_lookup(candidates, totals, keys).selectExpr(
         *keys, "player_no", "weight", "try_divide(weight, total) AS probability"
     )
 

@@ -14,6 +14,9 @@ METRICS = ("proj_points", "woba")
 # three outfielders and two starting pitchers.
 DEPOSIT_DIVISORS = {"OF": 3, "SP": 2}
 
+# Pheromone has no ceiling, so weights are held to a range in which their sums stay finite.
+WEIGHT_RANGE = (1e-290, 1e290)
+
 _TYPES = {"template_id": "string", "metric": "string", "iters": "int", "cap": MONEY}
 
 
@@ -34,10 +37,15 @@ class Settings:
 
     def fill(self, runs: DataFrame) -> DataFrame:
         """Give `runs` a column for every setting that it does not have yet."""
-        absent = {name: value for name, value in asdict(self).items() if name not in runs.columns}
-        return runs.withColumns(
-            {name: F.lit(value).cast(_TYPES.get(name, "double")) for name, value in absent.items()}
-        )
+        absent = {
+            name: F.lit(value).cast(_TYPES.get(name, "double"))
+            for name, value in asdict(self).items()
+            if name not in runs.columns
+        }
+        if "template_id" in absent:
+            # As a plain literal, Catalyst would fold the join on it into a nested-loop join.
+            absent["template_id"] = F.explode(F.array(absent["template_id"]))
+        return runs.withColumns(absent)
 
 
 def has_valid_settings() -> Column:

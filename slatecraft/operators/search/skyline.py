@@ -1,7 +1,7 @@
 """The players whom few others beat on both salary and metric.
 
 Whoever is beaten too often within a part of a group is beaten too often in the whole. So groups
-are thinned in parts of at most 65,536 player numbers, and only the survivors meet.
+are thinned in parts of at most 16,384 player numbers, and only the survivors meet.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from slatecraft.operators.groups import EARLIER_ROWS, window
 
-_PART = "shiftright(player_no, 16)"
+_PART = "shiftright(player_no, 14)"
 
 
 def _count_dominators(players: DataFrame, keys: Sequence[str], depth: int) -> DataFrame:

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from slatecraft.functions import exprs
 from slatecraft.functions.probability import race_time, uniform
-from slatecraft.operators.groups import SumBefore, ValuesBefore, join_summary, value_block, with_preceding
+from slatecraft.operators.groups import SumBefore, ValuesBefore, join_lookup, value_block, with_preceding
 from slatecraft.operators.search.ants import Keep
 from slatecraft.operators.search.pheromone import record_lineups, update_pheromone
 from slatecraft.operators.search.selection import selection_weight
+from slatecraft.operators.search.settings import WEIGHT_RANGE
 from slatecraft.session import checkpoint, write_and_reread
 
 _LINE = ["run_id", "position"]
@@ -40,10 +41,11 @@ class _Lines:
     _POINT_CELL = "floor({} / length * n_candidates)"
 
     def __init__(self, colonies: DataFrame, state: DataFrame):
-        weight = F.least(F.greatest(F.nanvl(selection_weight("pheromone"), F.lit(0.0)), F.lit(1e-290)), F.lit(1e290))
+        lightest, heaviest = map(F.lit, WEIGHT_RANGE)
+        weight = F.nanvl(selection_weight("pheromone"), lightest)
         candidates = state.join(colonies.select("run_id", "alpha", "beta"), "run_id").select(
             *exprs("run_id", "explode(held) AS position", "player_no", "salary", "metric_value"),
-            weight.alias("weight"),
+            F.least(F.greatest(weight, lightest), heaviest).alias("weight"),
         )
         block = "struct(salary, shiftright(player_no, 16) AS part)"
         self.candidates = checkpoint(
@@ -152,7 +154,7 @@ def search_spread(colonies: DataFrame, state: DataFrame, keep: Keep) -> Iterator
         colonies, state = write_and_reread(colonies.where("iter < iters")), write_and_reread(state)
         attempts = build_lineups(colonies, state, n_steps)
         best = attempts.groupBy("run_id").agg(F.expr("max(greatest(score, best_score)) AS best_so_far"))
-        yield join_summary(_kept(attempts, keep), best, ["run_id"]).select(
+        yield join_lookup(_kept(attempts, keep), best, ["run_id"]).select(
             "run_id", "iter", "ant", "score", "best_so_far", "picks"
         )
         state = update_pheromone(state, attempts, "best_score")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from slatecraft.functions import exprs
 from slatecraft.functions.cells import number
 from slatecraft.functions.games import is_start
-from slatecraft.operators.groups import join_summary
+from slatecraft.operators.groups import join_lookup
 from slatecraft.operators.seasons.starts import GAME, TEAM_DAY, current_games, current_team_games
 
 _TOTALS = ("r", "h", "hr")
@@ -17,8 +17,8 @@ def unmatched_starts(game_logs: DataFrame, team_logs: DataFrame) -> DataFrame:
     days = current_team_games(team_logs).where("date_text IS NOT NULL").groupBy(*TEAM_DAY).count()
     seasons = team_logs.selectExpr("team", "season", "true AS has_log").distinct()
     starts = current_games(game_logs).where(is_start("inngs"))
-    unmatched = join_summary(starts, days, TEAM_DAY, "left").where("NOT count <=> 1")
-    return join_summary(unmatched, seasons, ["team", "season"], "left").selectExpr(
+    unmatched = join_lookup(starts, days, TEAM_DAY, "left").where("NOT count <=> 1")
+    return join_lookup(unmatched, seasons, ["team", "season"], "left").selectExpr(
         *(*GAME, "team", "date_text", "coalesce(count, 0) AS n_matches"),
         """CASE
             WHEN count > 1 THEN 'repeated_date'

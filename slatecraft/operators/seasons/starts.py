@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from slatecraft.functions.cells import away_flag, number
 from slatecraft.functions.games import BATTER_POINTS, fantasy_score, game_date, is_start, singles, starter_name
-from slatecraft.operators.groups import join_summary, latest
+from slatecraft.operators.groups import join_lookup, latest
 
 GAME = ["player_id", "season", "row_no"]
 TEAM_GAME = ["team", "season", "row_no"]
@@ -49,7 +49,7 @@ def scored_starts(game_logs: DataFrame, points: Mapping[str, float] = BATTER_POI
 def with_hand(games: DataFrame, rosters: DataFrame) -> DataFrame:
     """Add `hand`: `L` if any roster marks the player as left-handed, else `R`."""
     lefties = rosters.where("is_lefty").select("player_id", "is_lefty").distinct()
-    return join_summary(games, lefties, ["player_id"], "left").selectExpr(
+    return join_lookup(games, lefties, ["player_id"], "left").selectExpr(
         "* EXCEPT (is_lefty)", "if(is_lefty, 'L', 'R') AS hand"
     )
 

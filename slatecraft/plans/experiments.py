@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from slatecraft.functions import exprs
 from slatecraft.functions.cells import is_finite
-from slatecraft.operators.groups import join_summary
+from slatecraft.operators.groups import join_lookup
 from slatecraft.operators.links import with_game_of_day
 from slatecraft.operators.search.engine import Search
 from slatecraft.operators.search.settings import Settings
@@ -79,7 +79,7 @@ def _with_forecast(players: DataFrame) -> DataFrame:
         .groupBy("slate_id")
         .agg(F.expr("round(try_divide(sum(proj_points), sum(predicted_score)), 9) AS scale"))
     )
-    return join_summary(players, scales, ["slate_id"], "left").selectExpr(
+    return join_lookup(players, scales, ["slate_id"], "left").selectExpr(
         "*", "coalesce(predicted_score * scale, proj_points) AS forecast"
     )
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slatecraft.functions.paths import site_of, slate_parts
+from slatecraft.functions.paths import date_of, site_of
 from slatecraft.operators.pools import POOL_COLUMNS, POOL_INPUTS, player_pools
 from slatecraft.partitioning import by_partition
 from slatecraft.session import checkpoint
@@ -59,9 +59,9 @@ def load_listings(pages: DataFrame, output: str) -> DataFrame:
     return listings.starters(checked)
 
 
-def load_pools(saves: DataFrame, output: str) -> DataFrame:
-    """The pools that the current ones of `projection_saves` give."""
-    return player_pools(load_saves(projections.current_saves(saves), output, POOL_INPUTS))
+def load_pools(saves: DataFrame, output: str, folders: DataFrame | None = None) -> DataFrame:
+    """The pools that the current ones of `projection_saves` give, in all or the given folders."""
+    return player_pools(load_saves(projections.current_saves(saves, folders), output, POOL_INPUTS))
 
 
 def store_pools(pages: DataFrame, output: str) -> DataFrame:
@@ -75,7 +75,7 @@ def store_pools(pages: DataFrame, output: str) -> DataFrame:
     whole = (
         pools.groupBy("folder")
         .agg(F.collect_list(F.struct("player_no", *POOL_COLUMNS)).alias("players"))
-        .withColumns({"site": site_of("folder"), "slate_date": slate_parts("folder")["slate_date"]})
+        .withColumns({"site": site_of("folder"), "slate_date": date_of("folder")})
     )
     table.append(by_partition(whole, table.partition_by).selectExpr("*", "inline(players)"))
     return table.read()
@@ -88,5 +88,5 @@ def store_pools_from_files(
     sites: Sequence[str] | None = None,
     dates: Sequence[datetime.date] | None = None,
 ) -> DataFrame:
-    """`store_pools` for the pages saved under `<root>/data/<site>/<MM-dd-yy>/<tag>/`."""
+    """`store_pools` for the pages saved under `<root>/data/<site>/<MM-dd-yy>`."""
     return store_pools(read_page_files(spark, root, sites, dates), output)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from slatecraft.functions import exprs
 from slatecraft.functions.games import is_start
-from slatecraft.functions.paths import slate_parts
-from slatecraft.operators.groups import join_summary
+from slatecraft.functions.paths import month_of
+from slatecraft.operators.groups import join_lookup
 from slatecraft.operators.seasons.starts import GAME, scored_games
 from slatecraft.plans.loading import load_saves
 from slatecraft.sources import projections
@@ -51,13 +51,13 @@ class StartsTable:
         """Merge a batch of raw log rows. Seasons that it has no rows of are not touched."""
         facts = ["team", "date_text", "fantasy_score", "is_start"]
         version = [*GAME, "fetched_at"]
-        touched = F.col("season").isin(game_logs.agg(F.collect_set("season")).first()[0])
+        seasons = game_logs.agg(F.collect_set("season")).first()[0]
         games = game_logs.select(*GAME).distinct()
         scored = scored_games(game_logs).withColumn("is_start", is_start("inngs"))
-        self._versions.append_new(scored.select(*version, *facts).distinct(), version)
+        versions = scored.select(*version, *facts).distinct()
+        self._versions.append(versions.join(self._versions.read(seasons), version, "left_anti"))
         settled = (
-            self._versions.read()
-            .where(touched)
+            self._versions.read(seasons)
             .join(games, GAME, "left_semi")
             .groupBy(*GAME)
             .agg(
@@ -66,8 +66,8 @@ class StartsTable:
             )
             .selectExpr("* EXCEPT (latest)", "latest.*")
         )
-        untouched = self._games.read().where(touched).join(games, GAME, "left_anti")
-        self._games.replace_partitions(untouched.unionByName(settled))
+        untouched = self._games.read(seasons).join(games, GAME, "left_anti")
+        self._games.replace_partitions(untouched.unionByName(settled), rebalance=False)
 
     def read(self) -> DataFrame:
         """The current starts."""
@@ -91,8 +91,8 @@ class ProjectionTable:
         """Merge a batch of saves, and quarantine those that are rejected."""
         names = ["team", "name", *self._FACTS]
         saves = projections.distinct_saves(projections.projection_saves(pages))
-        month = F.coalesce(F.date_format(slate_parts("folder")["slate_date"], "yyyyMM").cast("int"), F.lit(0))
-        parsed = projections.accepted(load_saves(saves, self._output, names)).withColumn("month", month)
+        parsed = projections.accepted(load_saves(saves, self._output, names))
+        parsed = parsed.withColumn("month", month_of("folder"))
         fields = projections.fields_named(names)
         # A save that lists nobody leaves a row without a name, so that it still unlists the others.
         empty = parsed.where("size(cells['Name']) = 0").select("path", "saved_at", "month")
@@ -112,7 +112,7 @@ class ProjectionTable:
             )
         )
         pages = players.groupBy("path").agg(F.max("last_saved_at").alias("page_saved_at"))
-        return join_summary(players, pages, ["path"]).selectExpr(
+        return join_lookup(players, pages, ["path"]).selectExpr(
             "*", "latest.*", "last_saved_at = page_saved_at AS is_listed"
         )
 

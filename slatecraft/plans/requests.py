@@ -100,8 +100,8 @@ def serve_requests(
 ) -> DataFrame:
     """Build, store and return the rosters of `requests`, leaving other requests' output as it is."""
     spark = pages.sparkSession
-    saves = projection_saves(pages).join(requests.select("folder").distinct(), "folder", "left_semi")
-    rosters = checkpoint(two_stage_rosters(requests, write_and_reread(load_pools(saves, output)), slots, seed))
+    pools = write_and_reread(load_pools(projection_saves(pages), output, requests))
+    rosters = checkpoint(two_stage_rosters(requests, pools, slots, seed))
     roster_table(spark, output).upsert(
         rosters.withColumn("folder_bucket", bucket_of("folder", buckets)), ["folder", "request_id"]
     )

@@ -12,11 +12,21 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "season_pages")
 
 
+def team_link_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct teams that each site's index lists, in page order."""
+    return season_pages.team_links(_pages(spark, data_dir))
+
+
 def team_season_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's roster page, found by following links from the team index."""
     return season_table.team_season_links(_pages(spark, data_dir))
 
 
+def roster_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every non-pitcher's link on the roster pages, including those without a player id."""
+    return season_pages.roster_links(_pages(spark, data_dir))
+
+
 def roster_batters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batters on all roster pages, with id and hand."""
     return season_table.load_rosters(_pages(spark, data_dir), new_work_folder(spark, "rosters"))

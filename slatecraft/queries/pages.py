@@ -10,9 +10,14 @@ from slatecraft.sources import listings, projections
 from slatecraft.sources.tables import read_table, read_tables
 
 
-def _current_saves(spark: SparkSession, data_dir: str, kinds=projections.KINDS) -> DataFrame:
+def _current_saves(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "slate_pages")
-    return projections.current_saves(projections.projection_saves(pages, kinds))
+    return projections.current_saves(projections.projection_saves(pages))
+
+
+def header_column_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw cells under each header of every current projection page, rejected or not."""
+    return projections.header_columns(projections.parse_saves(_current_saves(spark, data_dir)))
 
 
 def batting_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +32,11 @@ def pitching_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.load_player_table(pages, "pitching", new_work_folder(spark, "pitching"))
 
 
+def listing_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw fields of every player on the current contest listings, starting or not."""
+    return listings.listed_players(read_table(spark, data_dir, "listing_pages")).drop("saved_at")
+
+
 def listing_starters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The starting players of all current contest listings."""
     pages = read_table(spark, data_dir, "listing_pages")
@@ -64,8 +74,8 @@ def unreadable_projection_cells(spark: SparkSession, data_dir: str) -> DataFrame
 
 def qualified_batters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batters that each lineup request allows."""
-    requests = read_table(spark, data_dir, "lineup_requests")
-    wanted = _current_saves(spark, data_dir, ["batting"]).join(requests, "folder", "left_semi")
+    pages, requests = read_tables(spark, data_dir, "slate_pages", "lineup_requests")
+    wanted = projections.current_saves(projections.projection_saves(pages, ["batting"]), requests)
     batters = projections.player_table(projections.parse_saves(wanted), "batting", pools.POOL_INPUTS)
     return pools.qualified_batters(requests, batters).select(
         "request_id", "row_no", "name", "position", "team", "opposing_team", "salary", "woba", "proj_points"

@@ -19,6 +19,8 @@ from pyspark.sql.types import DataType
 COMMENT = "!"
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
+# In turn: a script or style; a start tag, with its text and end tag if nothing else lies between;
+# an end tag; and comments, declarations and a tag that the end of the page cuts off.
 _MARKUP = re.compile(
     rf"""<(?:
         (script|style)(?=[\s/>]) .*? (?:</\1[^>]*+>|\Z)
@@ -65,13 +67,27 @@ def _close(stack: list[Element], tags, outermost: bool) -> None:
             return
 
 
+def _add_text(parent: Element, text: str) -> None:
+    if len(parent):
+        parent[-1].tail = (parent[-1].tail or "") + text
+    else:
+        parent.text = (parent.text or "") + text
+
+
 def read_html(html: str) -> Element:
     """A page as an ElementTree, with entities decoded and open cells and rows ended."""
     root = Element("page")
-    stack, known_attributes = [root], {"": {}}
+    stack, known_attributes, last_leaf = [root], {"": {}}, ""
     pieces = iter(_MARKUP.split(html))
     root.text = unescape(next(pieces))
     for hidden, tag, source, content, end_tag, text in zip(*[pieces] * 6):
+        # Most of a page is one plain cell after another, which opens and ends nothing else.
+        if tag == last_leaf and content is not None and not source:
+            element = SubElement(stack[-1], tag)
+            element.text = unescape(content) if "&" in content else content
+            element.tail = unescape(text) if "&" in text else text
+            continue
+        last_leaf = ""
         if end_tag:
             _close(stack, (end_tag.lower(),), outermost=False)
         elif tag:
@@ -82,17 +98,13 @@ def read_html(html: str) -> Element:
                 known_attributes[source] = _attributes(source)
             element = SubElement(stack[-1], tag, known_attributes[source])
             if content is not None:
-                element.text = unescape(content)
+                element.text, last_leaf = unescape(content), tag
             elif tag not in _VOID:
                 stack.append(element)
         else:
             SubElement(stack[-1], hidden.lower() if hidden else COMMENT)
         if text:
-            parent = stack[-1]
-            if len(parent):
-                parent[-1].tail = (parent[-1].tail or "") + unescape(text)
-            else:
-                parent.text = (parent.text or "") + unescape(text)
+            _add_text(stack[-1], unescape(text))
     return root
 
 

@@ -6,8 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slatecraft.functions.paths import folder_of, slate_parts
-from slatecraft.sources.stored import empty_table, path_exists
+from slatecraft.functions.paths import date_of
+from slatecraft.sources.stored import empty_table, path_exists, qualified_path
 from slatecraft.sources.tables import SCHEMAS
 
 
@@ -21,7 +21,7 @@ def read_page_files(
     sites: Sequence[str] | None = None,
     dates: Sequence[datetime.date] | None = None,
 ) -> DataFrame:
-    """Read `<root>/data/<site>/<MM-dd-yy>/<tag>/*.html` as rows of `path`, `saved_at`, `html`.
+    """Read the HTML files under `<root>/data/<site>/<MM-dd-yy>` as `path`, `saved_at`, `html`.
 
     Sites and dates (default: all) become part of the path pattern, so other folders are not even
     listed. A file's modification time is its `saved_at`.
@@ -34,10 +34,10 @@ def read_page_files(
         pattern, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.html"
     )
     return files.selectExpr(
-        "substring_index(path, '/', -5) AS path",
+        f"substring(path, {len(qualified_path(spark, root).rstrip('/')) + 2}) AS path",
         "modificationTime AS saved_at",
         "make_valid_utf8(string(content)) AS html",
-    ).where("startswith(path, 'data/')")
+    )
 
 
 def select_slates(
@@ -52,6 +52,5 @@ def select_slates(
             on_site |= F.col("path").startswith(f"data/{site}/")
         pages = pages.where(on_site)
     if dates is not None:
-        on_date = slate_parts("_folder")["slate_date"].isin(list(dates))
-        pages = pages.withColumn("_folder", folder_of("path")).where(on_date).drop("_folder")
+        pages = pages.where(date_of("path").isin(list(dates)))
     return pages

@@ -1,6 +1,7 @@
 """Projection pages: a slate's batters or pitchers, laid out column by column."""
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import islice
 from typing import NamedTuple
 from xml.etree.ElementTree import Element
 
@@ -99,10 +100,14 @@ def slate_folders(pages: DataFrame) -> DataFrame:
     return _projection_pages(pages, KINDS).select("folder").distinct()
 
 
-def current_saves(saves: DataFrame) -> DataFrame:
-    """The latest save of each page."""
+def current_saves(saves: DataFrame, folders: DataFrame | None = None) -> DataFrame:
+    """The latest save of each page, or of each page whose `folder` is in `folders`."""
     page = ["folder", "kind"]
-    return latest(spread_if_small(saves, page), page, "saved_at")
+    current = latest(spread_if_small(saves, page), page, "saved_at")
+    if folders is None:
+        return current
+    wanted = folders.select("folder", F.explode(F.lit(list(KINDS))).alias("kind"))
+    return current.join(wanted.distinct(), page)
 
 
 def distinct_saves(saves: DataFrame) -> DataFrame:
@@ -124,7 +129,7 @@ def _cells_by_header(page: Element, headers: Sequence[str]) -> list[tuple[str, l
     first_start = {header: start for start, header in sorted(starts, reverse=True)}
 
     def cells_from(start: int) -> list[str]:
-        first = next((element for element in elements[start:] if element.tag == "div"), None)
+        first = next((e for e in islice(elements, start, None) if e.tag == "div"), None)
         if first is None:
             return []
         siblings = list(parents[first])
@@ -155,6 +160,12 @@ def parse_saves(saves: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
     return saves.withColumn("cells", cells).drop("html").withColumn("faults", F.expr(faults))
 
 
+def header_columns(parsed: DataFrame) -> DataFrame:
+    """The raw texts of every page, one row per header that it has, in page order."""
+    columns = parsed.selectExpr("path", "explode(cells) AS (header, cells)")
+    return columns.where("cells IS NOT NULL")
+
+
 def page_faults(parsed: DataFrame) -> DataFrame:
     """One row per rejected save and faulty header."""
     return parsed.selectExpr("path", "saved_at", "inline(faults)")

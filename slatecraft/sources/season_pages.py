@@ -86,10 +86,9 @@ def _team_log(page: Element) -> tuple:
 
 def current_pages(pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:
     """The latest successful fetch of each page, or of each page whose `url` is in `urls`."""
-    fetched = pages.where("html IS NOT NULL")
-    if urls is not None:
-        fetched = fetched.join(urls.select("url"), "url", "left_semi")
-    return latest(spread_if_small(fetched, ["url"]), ["url"], "fetched_at")
+    fetched = spread_if_small(pages.where("html IS NOT NULL"), ["url"])
+    current = latest(fetched, ["url"], "fetched_at")
+    return current if urls is None else current.join(urls.select("url").distinct(), "url")
 
 
 def _season_pages(pages: DataFrame, pattern: str, owner: str, urls: DataFrame | None) -> DataFrame:

@@ -1,9 +1,9 @@
 """The tables that jobs keep: plain Parquet or text, written so that a rerun is harmless."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,10 +12,22 @@ from slatecraft.session import checkpoint_and_measure
 DEFAULT_BUCKETS = 8
 
 
+def _locate(spark: SparkSession, path: str) -> tuple:
+    """A path and its file system, which may be any that Spark can read."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location, location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, pattern: str) -> bool:
-    """Whether a path or glob pattern matches anything, on any file system that Spark can read."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    return bool(path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path))
+    """Whether a path or glob pattern matches anything."""
+    location, file_system = _locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The path as Spark reports it: absolute and with its scheme."""
+    location, file_system = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
 
 
 def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
@@ -37,17 +49,20 @@ class StoredTable:
     schema: str | StructType
     partition_by: Sequence[str] = ()
 
-    def read(self) -> DataFrame:
-        """The stored rows."""
-        if not path_exists(self.spark, self.path):
+    def read(self, only: Collection[int] | None = None) -> DataFrame:
+        """The stored rows. With `only`, no other values of the first partition are even listed."""
+        folders = self.path
+        if only is not None:
+            folders += f"/{self.partition_by[0]}={{{','.join(map(str, only))}}}"
+        if not self._has_data(folders):
             return empty_table(self.spark, self.schema)
-        return self._load().select(*self._columns())
+        return self._load(self.spark.read.option("basePath", self.path), folders)
 
     def missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Those of `rows` whose key is not stored yet."""
-        if not path_exists(self.spark, self.path):
+        if not self._has_data(self.path):
             return rows
-        return rows.join(self._load().select(*keys), list(keys), "left_anti")
+        return rows.join(self.read().select(*keys), list(keys), "left_anti")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as they are partitioned."""
@@ -66,12 +81,11 @@ class StoredTable:
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that `rows` touch as `combine(stored rows, rows)`."""
-        (partition,) = self.partition_by
-        stored = self.read()
-        if path_exists(self.spark, self.path):
-            rows, seen = checkpoint_and_measure(rows, f"collect_set({partition}) AS touched")
-            stored = stored.where(F.col(partition).isin(list(seen["touched"])))
-        self.replace_partitions(combine(stored, rows))
+        touched = []
+        if self._has_data(self.path):
+            rows, seen = checkpoint_and_measure(rows, f"collect_set({self.partition_by[0]}) AS touched")
+            touched = seen["touched"]
+        self.replace_partitions(combine(self.read(only=touched), rows))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Put `rows` in place of the stored rows with the same keys."""
@@ -80,12 +94,15 @@ class StoredTable:
             lambda old, new: old.join(new.select(*keys), list(keys), "left_anti").unionByName(new),
         )
 
+    def _has_data(self, folders: str) -> bool:
+        return path_exists(self.spark, f"{folders}/[!_.]*")
+
     def _columns(self) -> list[str]:
         schema = self.schema
         return (StructType.fromDDL(schema) if isinstance(schema, str) else schema).names
 
-    def _load(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path)
+    def _load(self, reader: DataFrameReader, folders: str) -> DataFrame:
+        return reader.schema(self.schema).parquet(folders).select(*self._columns())
 
     def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
@@ -102,8 +119,8 @@ class StoredLines(StoredTable):
     schema: str = "id bigint, line string, bucket int"
     partition_by: Sequence[str] = ("bucket",)
 
-    def _load(self) -> DataFrame:
-        lines = self.spark.read.schema("value string, bucket int").text(self.path)
+    def _load(self, reader: DataFrameReader, folders: str) -> DataFrame:
+        lines = reader.schema("value string, bucket int").text(folders)
         parts = lines.selectExpr(r"split(value, '\t', 2) AS parts", "bucket")
         return parts.selectExpr("bigint(parts[0]) AS id", "parts[1] AS line", "bucket")
 

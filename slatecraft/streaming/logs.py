@@ -7,7 +7,7 @@ from slatecraft.functions.games import is_start
 from slatecraft.operators.seasons.starts import GAME, TEAM_DAY, current_games, scored_games
 from slatecraft.operators.seasons.summaries import PLAYER_SEASON
 from slatecraft.sources.stored import StoredTable
-from slatecraft.streaming.runtime import BatchLog, StreamJob, for_each_batch
+from slatecraft.streaming.runtime import BatchLog, Ledger, StreamJob, for_each_batch
 
 
 def live_batter_totals(game_logs: DataFrame, output: str) -> StreamJob:
@@ -17,11 +17,11 @@ def live_batter_totals(game_logs: DataFrame, output: str) -> StreamJob:
     scored rows go to a narrow ledger, from which each batch sums its own batters anew.
     """
     spark = game_logs.sparkSession
-    games = BatchLog(
+    games = Ledger(
         spark,
         f"{output}/scored_rows",
         "player_id string, season int, row_no int, fetched_at timestamp, is_start boolean, score double",
-        partition_by=["season"],
+        period="season",
     )
     totals = BatchLog(
         spark,
@@ -30,8 +30,7 @@ def live_batter_totals(game_logs: DataFrame, output: str) -> StreamJob:
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        games.write(batch, batch_id)
-        seasons = current_games(games.touched_by(batch_id, PLAYER_SEASON)).groupBy(*PLAYER_SEASON)
+        seasons = current_games(games.record(batch, batch_id, PLAYER_SEASON)).groupBy(*PLAYER_SEASON)
         sums = exprs(
             "count_if(is_start) AS n_starts", "count(score) AS n_scored", "sum(score) AS total_score", "max(score) AS best_score"
         )
@@ -70,11 +69,24 @@ def live_starter_pairs(
     starters = team_logs.selectExpr(
         *TEAM_DAY, "row_no AS team_row_no", "fetched_at AS team_fetched_at", "starter_hand", "opposing_starter"
     )
-    starts = deliveries(starts, "fetched_at").selectExpr("*", f"pmod(hash(player_id, row_no, fetched_at), {n_salts:d}) AS salt")
-    starters = deliveries(starters, "team_fetched_at").selectExpr("*", f"explode(sequence(0, {n_salts - 1:d})) AS salt")
+    # A team row waits in each span of time that its window overlaps, so a start meets only the
+    # fetches near its own, however often the game was fetched.
+    seconds = 3600 * max_gap_hours
+    span = f"floor((unix_seconds({{}}) + {{}}) / {4 * seconds + 1:d})"
+    first, last = (span.format("team_fetched_at", shift) for shift in (-seconds, seconds))
+    starts = deliveries(starts, "fetched_at").selectExpr(
+        "*",
+        f"{span.format('fetched_at', 0)} AS span",
+        f"pmod(hash(player_id, row_no, fetched_at), {n_salts:d}) AS salt",
+    )
+    starters = (
+        deliveries(starters, "team_fetched_at")
+        .selectExpr("*", f"explode(sequence({first}, {last})) AS span")
+        .selectExpr("*", f"explode(sequence(0, {n_salts - 1:d})) AS salt")
+    )
     gap = f"INTERVAL {max_gap_hours:d} HOURS"
     pairs = (
-        starts.join(starters, [*TEAM_DAY, "salt"])
+        starts.join(starters, [*TEAM_DAY, "span", "salt"])
         .where(f"team_fetched_at >= fetched_at - {gap} AND team_fetched_at <= fetched_at + {gap}")
         .select(*GAME, "fetched_at", "team_row_no", "team_fetched_at", "team", "date_text", "fantasy_score", "starter_hand", "opposing_starter")
     )

@@ -4,11 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slatecraft.functions import exprs
-from slatecraft.operators.groups import join_summary, latest
+from slatecraft.functions.paths import month_of
+from slatecraft.operators.groups import first_per_group, join_lookup
 from slatecraft.operators.pools import POOL_COLUMNS, POOL_INPUTS, player_pools
 from slatecraft.plans.loading import FAULTS_SCHEMA
 from slatecraft.sources import projections
-from slatecraft.streaming.runtime import BatchLog, StreamJob, for_each_batch
+from slatecraft.streaming.runtime import BatchLog, Ledger, StreamJob, for_each_batch
+
+
+def _saves(pages: DataFrame) -> DataFrame:
+    return projections.projection_saves(pages).withColumn("month", month_of("folder"))
 
 
 def live_player_pools(pages: DataFrame, output: str) -> StreamJob:
@@ -19,11 +24,12 @@ def live_player_pools(pages: DataFrame, output: str) -> StreamJob:
     """
     spark = pages.sparkSession
     quarantine = BatchLog(spark, f"{output}/rejected_saves", FAULTS_SCHEMA)
-    saves = BatchLog(
+    saves = Ledger(
         spark,
         f"{output}/parsed_saves",
         """path string, folder string, kind string, saved_at timestamp, cells map<string, array<string>>,
-        faults array<struct<header: string, reason: string, n_cells: int, n_names: int>>""",
+        faults array<struct<header: string, reason: string, n_cells: int, n_names: int>>, month int""",
+        period="month",
     )
     pools = BatchLog(
         spark,
@@ -34,16 +40,16 @@ def live_player_pools(pages: DataFrame, output: str) -> StreamJob:
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         parsed = projections.parse_saves(projections.distinct_saves(batch))
-        saves.write(projections.keep_cells(parsed, POOL_INPUTS), batch_id)
-        arrived = saves.read().where(F.col("batch_id") == batch_id)
-        quarantine.write(projections.page_faults(arrived), batch_id)
-        current = latest(saves.touched_by(batch_id, ["folder"]), ["folder", "kind"], "saved_at")
+        known = saves.record(projections.keep_cells(parsed, POOL_INPUTS), batch_id, ["folder"])
+        is_new = F.col("batch_id") == batch_id
+        quarantine.write(projections.page_faults(known.where(is_new)), batch_id)
+        current = first_per_group(known, ["folder", "kind"], "saved_at DESC, batch_id")
         players = F.collect_list(F.struct("player_no", *POOL_COLUMNS)).alias("players")
         rebuilt = player_pools(current).groupBy("folder").agg(players)
-        changed = current.where(F.col("batch_id") == batch_id).select("folder").distinct()
+        changed = current.where(is_new).select("folder").distinct()
         pools.write(changed.join(rebuilt, "folder", "left"), batch_id)
 
-    writer = for_each_batch(projections.projection_saves(pages), apply, f"{output}/live_pools_progress")
+    writer = for_each_batch(_saves(pages), apply, f"{output}/live_pools_progress")
     return StreamJob(writer, lambda: pools.current(["folder"]).selectExpr("folder", "inline(players)"))
 
 
@@ -54,7 +60,7 @@ def slate_readiness(saves: DataFrame) -> DataFrame:
     )
     ready_at = "if(batting_at IS NULL OR pitching_at IS NULL, NULL, greatest(batting_at, pitching_at))"
     return (
-        join_summary(saves.select("folder", "kind", "saved_at").distinct(), firsts, ["folder"])
+        join_lookup(saves.select("folder", "kind", "saved_at").distinct(), firsts, ["folder"])
         .selectExpr("*", f"{ready_at} AS ready_at")
         .groupBy("folder", "batting_at", "pitching_at", "ready_at")
         .agg(F.expr("count_if(saved_at > ready_at) AS n_refreshes"))
@@ -68,7 +74,7 @@ def live_slate_readiness(pages: DataFrame, output: str) -> StreamJob:
     ledger, from which each batch settles its own folders anew.
     """
     spark = pages.sparkSession
-    saves = BatchLog(spark, f"{output}/save_times", "folder string, kind string, saved_at timestamp")
+    saves = Ledger(spark, f"{output}/save_times", "folder string, kind string, saved_at timestamp, month int", period="month")
     readiness = BatchLog(
         spark,
         f"{output}/readiness",
@@ -76,8 +82,7 @@ def live_slate_readiness(pages: DataFrame, output: str) -> StreamJob:
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        saves.write(batch, batch_id)
-        readiness.write(slate_readiness(saves.touched_by(batch_id, ["folder"])), batch_id)
+        readiness.write(slate_readiness(saves.record(batch, batch_id, ["folder"])), batch_id)
 
-    arrivals = projections.projection_saves(pages).select("folder", "kind", "saved_at")
+    arrivals = _saves(pages).drop("html")
     return StreamJob(for_each_batch(arrivals, apply, f"{output}/readiness_progress"), lambda: readiness.current(["folder"]))

@@ -3,14 +3,17 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from slatecraft.operators.groups import latest
+from slatecraft.partitioning import estimated_bytes
 from slatecraft.sources.stored import StoredTable
 from slatecraft.sources.tables import SCHEMAS
 
+_FILE_BYTES = 16 << 20
+
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the schema of an input table."""
@@ -29,7 +32,7 @@ def replay(spark: SparkSession, path: str, table: str, inbox: str, n_batches: in
     rows = spark.read.schema(SCHEMAS[table]).parquet(path)
     n_files = len(rows.inputFiles())
     if n_files < n_batches:
-        n_files = n_batches * max(1, rows.rdd.getNumPartitions())
+        n_files = n_batches * (1 + estimated_bytes(rows) // _FILE_BYTES)
         rows.repartition(n_files).write.parquet(inbox)
         path = inbox
     return read_arrivals(spark, path, table, n_files // n_batches)
@@ -42,8 +45,8 @@ class BatchLog:
     a failure replaces its own partition, so nothing is doubled.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
-        self._table = StoredTable(spark, path, f"{schema}, batch_id bigint", ["batch_id", *partition_by])
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self._table = StoredTable(spark, path, f"{schema}, batch_id bigint", ["batch_id"])
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of a batch."""
@@ -57,10 +60,27 @@ class BatchLog:
         """The table read as upserts: for each key, the row of the last batch that wrote it."""
         return latest(self.read(), keys, "batch_id").drop("batch_id")
 
-    def touched_by(self, batch_id: int, keys: Sequence[str]) -> DataFrame:
-        """All rows, old and new, of the keys that a batch has rows of."""
-        rows = self.read()
-        return rows.join(rows.where(F.col("batch_id") == batch_id).select(*keys).distinct(), list(keys), "left_semi")
+
+class Ledger:
+    """All that a stream has delivered, for results that a late row can change in any way.
+
+    It holds on disk what a state store would have to hold as one unbounded value per key. Like a
+    `BatchLog` it takes each batch once, under an integer `period` in which every key stays.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, period: str):
+        self._period = period
+        self._table = StoredTable(spark, path, f"{schema}, batch_id bigint", [period, "batch_id"])
+
+    def record(self, rows: DataFrame, batch_id: int, keys: Sequence[str]) -> DataFrame:
+        """Store a batch; return all rows, old and new, of its keys. Only its periods are read."""
+        seen = Observation()
+        rows = rows.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", self._period)
+        periods = F.collect_set(self._period).alias("periods")
+        self._table.replace_partitions(rows.observe(seen, periods), rebalance=False)
+        known = self._table.read(only=seen.get["periods"])
+        touched = known.where(F.col("batch_id") == batch_id).select(*keys).distinct()
+        return known.join(touched, list(keys), "left_semi")
 
 
 @dataclass(frozen=True)

@@ -3,11 +3,13 @@
 import re
 from decimal import Decimal
 from html.parser import HTMLParser
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 
 from slatecraft.sources.projections import LAYOUTS
 from slatecraft.sources.tables import GAME_CELLS, table_path
+from tests.support.tables import grouped
 
 NBSP = "\xa0"
 PADDING = " \t\n\v\f\r" + NBSP
@@ -118,6 +120,7 @@ class Projection:
     def __init__(self, path: str, page: Node):
         self.folder, self.kind = path.removesuffix(".html").rsplit("/", 1)
         cells = {field: column(page, field.header) for field in LAYOUTS[self.kind]}
+        self.columns = [dict(path=path, header=f.header, cells=c) for f, c in cells.items() if c is not None]
         names = column(page, "Name")
         n_names = None if names is None else len(names)
         self.faults, self.rows, self.unreadable = [], [], []
@@ -202,18 +205,24 @@ def _labelled(*labels):
     return lambda node: node["data-tst"] in labels
 
 
-def listing_starters(data_dir: str) -> list[dict]:
+def listed_players(data_dir: str) -> list[dict]:
     labels = {"position": "pos", "salary": "salary", "fppg": "fppg", "matchup": "matchup"}
     result = []
     for path, page in current(data_dir, "listing_pages").items():
-        players, marked = [], set()
         for row_no, row in enumerate(page.all("tr", _with_class("Cur-p"))):
             nodes = {field: row.first(where=_labelled(f"player-{label}")) for field, label in labels.items()}
             nodes["name"] = row.first(where=_with_class("Td-n"))
             nodes["team"] = nodes["matchup"] and nodes["matchup"].first(where=_with_class("Fw-b"))
-            players.append(dict(path=path, row_no=row_no, **{f: node and node.text for f, node in nodes.items()}))
-            if row.first("i", _labelled("player-is-in-lineup", "player-is-starting")):
-                marked.add(players[-1]["name"])
+            icon = row.first("i", _labelled("player-is-in-lineup", "player-is-starting"))
+            texts = {field: node and node.text for field, node in nodes.items()}
+            result.append(dict(path=path, row_no=row_no, is_marked=bool(icon), **texts))
+    return result
+
+
+def listing_starters(data_dir: str) -> list[dict]:
+    result = []
+    for players in grouped(listed_players(data_dir), "path").values():
+        marked = {player["name"] for player in players if player.pop("is_marked")}
         if any(None in player.values() for player in players):
             continue
         kept = [
@@ -254,20 +263,29 @@ class Crawl:
                 result.append(dict(root=root, team_url=root + href, link_no=link_no, **roster))
         return result
 
-    def batters(self) -> list[dict]:
-        found = {}
+    def team_links(self) -> list[dict]:
+        return [{c: link[c] for c in ("root", "team_url", "link_no")} for link in self.season_links()]
+
+    def roster_links(self) -> list[dict]:
+        result = []
         for page, root, team, season in self._matching(r"/teams/([^/]+)/(\d{4})\.shtml"):
             table = page.first("table", lambda table: table["id"] == "team_batting")
-            for row in table.all("tr") if table else []:
-                for before, cell in zip(row.all("td"), row.all("td")[1:]):
-                    for link in cell.all("a") if before.text != "P" else []:
-                        if match := re.match(r"/players/\w/(\w+)\.shtml", link["href"], re.ASCII):
-                            key = dict(root=root, team=team, season=int(season), player_id=match[1])
-                            entry = found.setdefault(tuple(key.values()), key | {"hand": "R"})
-                            entry["name"] = link.text
-                            if "*" in link.parent.text:
-                                entry["hand"] = "L"
-        return list(found.values())
+            rows = [row.all("td") for row in table.all("tr")] if table else []
+            links = [(before.text, link) for row in rows for before, cell in pairwise(row) for link in cell.all("a")]
+            for link_no, (position, link) in enumerate(links):
+                match = re.match(r"/players/\w/(\w+)\.shtml", link["href"], re.ASCII)
+                place = dict(root=root, team=team, season=int(season), link_no=link_no, href=link["href"])
+                player = dict(name=link.text, is_lefty="*" in link.parent.text, player_id=match and match[1])
+                result.append(place | player | {"position": position})
+        return [link for link in result if link["position"] != "P"]
+
+    def batters(self) -> list[dict]:
+        keys = ("root", "team", "season", "player_id")
+        return [
+            dict(zip(keys, key), name=links[-1]["name"], hand="RL"[any(link["is_lefty"] for link in links)])
+            for key, links in grouped(self.roster_links(), *keys).items()
+            if key[-1]
+        ]
 
     def player_games(self) -> list[dict]:
         texts, result = ("gtm", "date_text", "team", "opp", "rslt", "inngs", "pos"), []

@@ -27,6 +27,8 @@ CONVERSIONS = {
     names.folded_name: {"Añn O'Lée Jr.": "annoleejr", "ﬁＸ": "fix", "Ø 3": "", None: None},
     paths.folder_of: {"a/b/batting.html": "a/b", "/x": ""},
     paths.site_of: {"data/solo/odd": "solo", "other/solo/x": None},
+    paths.date_of: {"data/s/02-29-96/x": date(2096, 2, 29), "data/s/02-30-16": None, "x": None},
+    paths.month_of: {"data/s/06-17-16": 201606, "data/s/06-17-166": 0},
     paths.player_id_from_link: {"/players/o/one01.shtml#x": "one01", "/players/d/d.x01.shtml": None},
     paths.team_from_link: {"/teams/ABC/2016.shtml": "ABC", "/teams": None},
     positions.held_positions: {"1B/OF": ["1B", "OF"], "OF/OF": ["OF"], "C/ OF": ["C", " OF"]},

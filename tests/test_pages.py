@@ -89,6 +89,12 @@ def test_player_tables(spark, folder, current):
         assert_same_rows(query(spark, folder), expected)
 
 
+def test_raw_extracts(spark, folder, current):
+    columns = [column for page in current for column in page.columns]
+    assert_same_rows(pages.header_column_extract(spark, folder), columns)
+    assert_same_rows(pages.listing_extract(spark, folder), model.listed_players(folder))
+
+
 def test_rejected_pages(spark, folder, current):
     expected = [fault for page in current for fault in page.faults]
     assert_same_rows(pages.rejected_projection_pages(spark, folder), expected)
@@ -178,7 +184,7 @@ def test_pools_from_files_select_slates_and_skip_stored_ones(spark, tmp_path, ou
             os.makedirs(tmp_path / folder, exist_ok=True)
             (tmp_path / path).write_text(html, encoding="utf-8")
 
-    first, second = "data/solo/06-01-16/late game", "data/solo/06-02-16/main"
+    first, second = "data/solo/06-01-16/late game", "data/solo/06-02-16"
     for folder in (first, second, FOLDER):
         save(folder, prefix="É")
     assert read_page_files(spark, str(tmp_path), ["elsewhere"]).isEmpty()

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from slatecraft.operators.groups import SumBefore, ValuesBefore, join_summary, with_preceding, with_rank
+from slatecraft.operators.groups import SumBefore, ValuesBefore, join_lookup, with_preceding, with_rank
 from slatecraft.queries import search_logs, seasons
 from slatecraft.session import new_work_folder, shared_folder
 from slatecraft.sources.page_files import select_slates
@@ -37,7 +37,7 @@ def nothing_is_small(spark):
 
 def test_a_hot_group_is_split_when_its_summary_is_joined_back(spark, nothing_is_small):
     rows = spark.range(0, 90_000, 1, 8).selectExpr("id", "if(id % 3 = 0, NULL, id % 500) AS key")
-    joined = join_summary(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").max("id", "count")
+    joined = join_lookup(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").max("id", "count")
     assert {row.key: row[2] for row in joined.collect()}[None] == 30_000
     assert "skew=true" in plan_of(joined)
 
