@@ -106,7 +106,8 @@ def with_preceding(
 
     `block` is an expression that never falls along `order` and cuts a group into pieces of
     moderate size. Each piece gets its own window; a second window, over one summary row per
-    piece, supplies what the earlier pieces contribute. `rows` is read twice.
+    piece, supplies what the earlier pieces contribute. `rows` is read twice and its keys must not
+    be null.
     """
     blocked = rows.withColumn("_block", F.expr(block))
     piece = [*keys, "_block"]
@@ -120,7 +121,7 @@ def with_preceding(
     near = blocked.selectExpr(
         "*", *(f"{how.within(inner)} AS _near_{name}" for name, how in columns.items())
     )
-    return near.join(far, piece).selectExpr(
+    return near.join(far, piece, "left").selectExpr(
         *rows.columns,
         *(f"{how.combine(f'_near_{name}', f'_far_{name}')} AS {name}" for name, how in columns.items()),
     )

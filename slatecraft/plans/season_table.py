@@ -97,7 +97,7 @@ def build_season_table(
 
     rows = season_rows(batters, season_pages.player_games(logs), season_pages.team_games(of_season), points)
     table = StoredTable(pages.sparkSession, f"{output}/season_table", rows.schema, ["season"])
-    table.replace_partitions(rows)
+    table.replace_partitions(rows, rebalance=False)
     return table.read().where(F.col("season") == season)
 
 
