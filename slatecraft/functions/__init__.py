@@ -1,6 +1,7 @@
 """Column expressions.
 
-Each function takes column names (or any SQL expression as text) and returns a `Column`.
+Each function takes column names, or any SQL expression as text, and returns a `Column`. Only those
+in `fragments` return text again.
 """
 
 from pyspark.sql import Column

@@ -8,7 +8,7 @@ never affects its neighbours.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONEY = "decimal(18,2)"
+from slatecraft.functions.fragments import MONEY
 
 _NBSP = "'\xa0'"
 _PADDING = "' \t\n\v\f\r\xa0'"

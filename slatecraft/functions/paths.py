@@ -23,7 +23,7 @@ def site_of(folder: str) -> Column:
 
 
 def date_of(folder: str) -> Column:
-    """The date of a folder `data/<site>/<MM-dd-yy>` or of one below it; null if it is no real date."""
+    """The date of `data/<site>/<MM-dd-yy>` or of a path below it; null if it is no real date."""
     day = rf"regexp_extract({folder}, r'\Adata/[^/]+/(\d\d-\d\d-\d\d)(/|\z)', 1)"
     return F.expr(f"try_cast(concat('20', right({day}, 2), '-', left({day}, 5)) AS date)")
 

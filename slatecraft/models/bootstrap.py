@@ -10,7 +10,11 @@ from slatecraft.partitioning import spread_over_cores
 
 
 def batter_mean_intervals(
-    starts: DataFrame, min_starts: int = 20, coverage: float = 0.9, n_resamples: int = 1000, seed: int = 0
+    starts: DataFrame,
+    min_starts: int = 20,
+    coverage: float = 0.9,
+    n_resamples: int = 1000,
+    seed: int = 0,
 ) -> DataFrame:
     """Each regular batter's mean score, with an interval from `low_score` to `high_score`.
 
@@ -25,7 +29,11 @@ def batter_mean_intervals(
         return np.quantile((draws * scores).sum(axis=1) / n, tails).clip(scores[0], scores[-1])
 
     def intervals(scores: pa.Array, counts: pa.Array, keys: pa.Array) -> pa.Array:
-        rows = zip(scores.to_numpy(zero_copy_only=False), counts.to_numpy(zero_copy_only=False), keys.to_pylist())
+        rows = zip(
+            scores.to_numpy(zero_copy_only=False),
+            counts.to_numpy(zero_copy_only=False),
+            keys.to_pylist(),
+        )
         return pa.array([interval(*row) for row in rows], pa.list_(pa.float64()))
 
     resample = F.arrow_udf(intervals, "array<double>")
@@ -42,6 +50,11 @@ def batter_mean_intervals(
     )
     return (
         spread_over_cores(histograms)
-        .withColumn("ends", resample("bars.fantasy_score", "bars.n", F.expr(f"xxhash64({seed:d}L, player_id)")))
-        .selectExpr("player_id", "n_starts", "mean_score", "ends[0] AS low_score", "ends[1] AS high_score")
+        .withColumn(
+            "ends",
+            resample("bars.fantasy_score", "bars.n", F.expr(f"xxhash64({seed:d}L, player_id)")),
+        )
+        .selectExpr(
+            "player_id", "n_starts", "mean_score", "ends[0] AS low_score", "ends[1] AS high_score"
+        )
     )

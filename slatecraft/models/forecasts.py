@@ -6,8 +6,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slatecraft.functions import exprs
-from slatecraft.operators.groups import EARLIER_ROWS, SumBefore, first_per_group, join_lookup, window, with_preceding
-from slatecraft.operators.seasons.starts import GAME, TEAM_DAY, opposing_starters, scored_starts, with_hand
+from slatecraft.operators.groups import (
+    EARLIER_ROWS,
+    SumBefore,
+    first_per_group,
+    join_lookup,
+    window,
+    with_preceding,
+)
+from slatecraft.operators.seasons.starts import (
+    GAME,
+    TEAM_DAY,
+    opposing_starters,
+    scored_starts,
+    with_hand,
+)
 from slatecraft.session import checkpoint, checkpoint_and_measure
 
 TRAINING_SEASON = 2015
@@ -28,7 +41,10 @@ def _in_context(game_logs: DataFrame, team_logs: DataFrame, rosters: DataFrame)
         "left",
     )
     return starts.selectExpr(
-        *(*GAME, "game_date", *_OUTCOMES, "away"),
+        *GAME,
+        "game_date",
+        *_OUTCOMES,
+        "away",
         "season * 1000L + coalesce(dayofyear(game_date), 0) AS day",
         "concat(opp, '/', starter_name) AS starter",
         "if(bop BETWEEN 1 AND 9, bop - 5, 0) AS place",
@@ -73,7 +89,10 @@ def start_features(
         features += [f"coalesce({subject}_{outcome}, 0)" for outcome in _OUTCOMES]
     return checkpoint(
         featured.selectExpr(
-            *(*GAME, "game_date", "fantasy_score", "hr > 0 AS homered"),
+            *GAME,
+            "game_date",
+            "fantasy_score",
+            "hr > 0 AS homered",
             f"array({', '.join(features)}) AS features",
         )
     )
@@ -87,7 +106,9 @@ def _linear_predictor(starts: DataFrame, label: str, season: int, family: str) -
     if training.isEmpty():
         return F.lit(0.0)
     model = GeneralizedLinearRegression(family=family, regParam=0.001).fit(training)
-    terms = "".join(f" + {float(weight)!r}D * features[{i}]" for i, weight in enumerate(model.coefficients))
+    terms = "".join(
+        f" + {float(weight)!r}D * features[{i}]" for i, weight in enumerate(model.coefficients)
+    )
     return F.expr(f"{model.intercept!r}D{terms}")
 
 
@@ -104,7 +125,9 @@ def forecast_home_runs(starts: DataFrame, training_season: int = TRAINING_SEASON
     return starts.where(f"season > {training_season:d}").withColumn("probability", probability)
 
 
-def score_report(forecasts: DataFrame, starts: DataFrame, training_season: int = TRAINING_SEASON) -> DataFrame:
+def score_report(
+    forecasts: DataFrame, starts: DataFrame, training_season: int = TRAINING_SEASON
+) -> DataFrame:
     """Per season, the forecasts' error beside that of always predicting the training mean."""
     baseline = starts.where(f"season = {training_season:d}").agg(F.avg("fantasy_score")).scalar()
     return (
@@ -129,7 +152,13 @@ def home_run_report(forecasts: DataFrame) -> DataFrame:
         .agg(*exprs("double(count_if(homered)) AS hits", "double(count_if(NOT homered)) AS misses"))
     )
     return (
-        with_preceding(histogram, ["season"], "probability", "floor(probability * 1000)", below=SumBefore("misses"))
+        with_preceding(
+            histogram,
+            ["season"],
+            "probability",
+            "floor(probability * 1000)",
+            below=SumBefore("misses"),
+        )
         .groupBy("season")
         .agg(
             *exprs(

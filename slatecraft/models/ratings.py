@@ -1,4 +1,9 @@
-"""Ratings of batters and starting pitchers, each adjusted for the opponents faced."""
+"""Ratings of batters and starting pitchers, each adjusted for the opponents faced.
+
+Given the starters' effects, a batter's effect is a shrunken mean of what is left of their scores.
+Putting that into the starters' equations leaves one sparse linear system for all seasons. Its
+matrix is never formed: a product with it is one pass from starters to batters and one pass back.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,14 +21,23 @@ def _pairs(matchups: DataFrame, penalty: float) -> DataFrame:
     """One row per season, batter and starter who met, with the sums of the normal equations."""
     pairs = write_and_reread(
         against_known_starter(matchups)
-        .groupBy(*exprs("season", "player_id AS batter", "concat(opp, '/', starter_name) AS starter"))
+        .groupBy(
+            *exprs("season", "player_id AS batter", "concat(opp, '/', starter_name) AS starter")
+        )
         .agg(*exprs("count(*) AS n", "sum(fantasy_score) AS total"))
     )
     means = pairs.groupBy("season").agg(F.expr("sum(total) / sum(n) AS mean"))
-    batters = pairs.groupBy(*_BATTER).agg(*exprs("sum(n) AS batter_n", "sum(total) AS batter_total"))
+    batters = pairs.groupBy(*_BATTER).agg(
+        *exprs("sum(n) AS batter_n", "sum(total) AS batter_total")
+    )
     return write_and_reread(
         join_lookup(join_lookup(pairs, means, ["season"]), batters, _BATTER).selectExpr(
-            *("season", "batter", "starter", "n", "mean", "total - n * mean AS excess"),
+            "season",
+            "batter",
+            "starter",
+            "n",
+            "mean",
+            "total - n * mean AS excess",
             f"n / (batter_n + {penalty}D) AS share",
             "batter_total - batter_n * mean AS batter_excess",
         )
@@ -43,21 +57,30 @@ def _with_product(state: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
-def _starter_effects(pairs: DataFrame, penalty: float, tolerance: float, max_steps: int) -> DataFrame:
+def _starter_effects(
+    pairs: DataFrame, penalty: float, tolerance: float, max_steps: int
+) -> DataFrame:
     """Solve for the starters, with the batters eliminated, by preconditioned conjugate gradients.
 
     In the form of Chronopoulos and Gear (1989), both inner products of a step are known at once,
     so they are measured while the step is checkpointed. Only those numbers leave the executors.
     """
     state = pairs.groupBy(*_STARTER).agg(
-        *exprs(f"sum(n) + {penalty}D AS diagonal", "sum(excess - share * batter_excess) AS residual"),
-        *exprs("0D AS effect", "0D AS direction", "0D AS image"),
+        *exprs(
+            f"sum(n) + {penalty}D AS diagonal",
+            "sum(excess - share * batter_excess) AS residual",
+            "0D AS effect",
+            "0D AS direction",
+            "0D AS image",
+        )
     )
     previous_norm, length = float("inf"), 1.0
     for _ in range(max_steps):
         state, measured = checkpoint_and_measure(
             _with_product(state, pairs),
-            *("sum(residual * step) AS norm", "sum(product * step) AS energy", "max(abs(residual)) AS worst"),
+            "sum(residual * step) AS norm",
+            "sum(product * step) AS energy",
+            "max(abs(residual)) AS worst",
         )
         # The penalty makes the system diagonally dominant, so no effect is off by more than this.
         if (measured["worst"] or 0) / penalty <= tolerance:
@@ -67,7 +90,10 @@ def _starter_effects(pairs: DataFrame, penalty: float, tolerance: float, max_ste
         previous_norm = measured["norm"]
         direction, image = f"step + {memory!r}D * direction", f"product + {memory!r}D * image"
         state = state.selectExpr(
-            *(*_STARTER, "diagonal", f"{direction} AS direction", f"{image} AS image"),
+            *_STARTER,
+            "diagonal",
+            f"{direction} AS direction",
+            f"{image} AS image",
             f"effect + {length!r}D * ({direction}) AS effect",
             f"residual - {length!r}D * ({image}) AS residual",
         )
@@ -83,7 +109,7 @@ def batter_starter_ratings(
     average starts would.
     """
     pairs = _pairs(matchups, penalty)
-    solved = pairs.join(_starter_effects(pairs, penalty, tolerance, max_steps), _STARTER)
+    solved = join_lookup(pairs, _starter_effects(pairs, penalty, tolerance, max_steps), _STARTER)
 
     def rated(role: str, effect: str) -> DataFrame:
         return solved.groupBy(*exprs("season", f"'{role}' AS role", f"{role} AS id")).agg(

@@ -1,10 +1,8 @@
 """Hitting styles: batters' seasons grouped by what their plate appearances produce."""
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slatecraft.functions import exprs
@@ -13,29 +11,42 @@ from slatecraft.session import checkpoint_and_measure
 
 _EVENTS = ("h", "hr", "bb", "so", "sb")
 _RATES = [f"{event}_rate" for event in _EVENTS]
+_MIN_TASKS = 4
 _ROWS_PER_TASK = 500_000
 
 
-def batter_style_clusters(starts: DataFrame, k: int = 5, min_pa: int = 50, seed: int = 0) -> DataFrame:
-    """Each season of at least `min_pa` plate appearances, with its rates and its k-means `cluster`."""
-    seasons, measured = checkpoint_and_measure(
+def _season_rates(starts: DataFrame, min_pa: int) -> DataFrame:
+    rates = [f"try_divide(sum({event}), sum(pa)) AS {event}_rate" for event in _EVENTS]
+    return (
         starts.dropna(subset=["pa", *_EVENTS])
         .groupBy(*PLAYER_SEASON)
-        .agg(*exprs("sum(pa) AS pa", *(f"try_divide(sum({e}), sum(pa)) AS {e}_rate" for e in _EVENTS)))
+        .agg(*exprs("sum(pa) AS pa", *rates))
         .where(f"pa >= {min_pa:d}")
-        .drop("pa"),
+        .drop("pa")
+    )
+
+
+def batter_style_clusters(
+    starts: DataFrame, k: int = 5, min_pa: int = 50, seed: int = 0
+) -> DataFrame:
+    """Each season of at least `min_pa` plate appearances, with its rates and k-means `cluster`."""
+    seasons, measured = checkpoint_and_measure(
+        _season_rates(starts, min_pa),
         "count(*) AS n",
-        *(f"avg({rate}) AS mean_{rate}" for rate in _RATES),
-        *(f"stddev_pop({rate}) AS sd_{rate}" for rate in _RATES),
+        *(f"array(avg({rate}), stddev_pop({rate})) AS {rate}" for rate in _RATES),
     )
     if not measured["n"]:
         return seasons.withColumn("cluster", F.lit(0))
-    # Twelve digits and a layout that depends only on the rows keep the seeded start repeatable.
-    scores = (f"({r} - {measured[f'mean_{r}']:.12e}) / {measured[f'sd_{r}'] or 1:.12e}" for r in _RATES)
+
+    def standardized(rate: str) -> Column:
+        mean, deviation = measured[rate]
+        return F.expr(f"({rate} - {mean:.12e}) / {deviation or 1:.12e}")
+
+    # The seeded start samples partition by partition, so the layout must depend only on the rows.
     points = (
-        seasons.repartition(math.ceil(measured["n"] / _ROWS_PER_TASK), *PLAYER_SEASON)
+        seasons.repartition(_MIN_TASKS + measured["n"] // _ROWS_PER_TASK, *PLAYER_SEASON)
         .sortWithinPartitions(*PLAYER_SEASON)
-        .withColumn("features", array_to_vector(F.array(*exprs(*scores))))
+        .withColumn("features", array_to_vector(F.array(*map(standardized, _RATES))))
     )
     model = KMeans(k=k, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster").fit(points)
     return model.transform(points).drop("features")

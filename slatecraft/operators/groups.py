@@ -123,7 +123,10 @@ def with_preceding(
     )
     return near.join(far, piece, "left").selectExpr(
         *rows.columns,
-        *(f"{how.combine(f'_near_{name}', f'_far_{name}')} AS {name}" for name, how in columns.items()),
+        *(
+            f"{how.combine(f'_near_{name}', f'_far_{name}')} AS {name}"
+            for name, how in columns.items()
+        ),
     )
 
 

@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slatecraft.functions import exprs
-from slatecraft.functions.cells import MONEY, is_finite
+from slatecraft.functions.cells import is_finite
+from slatecraft.functions.fragments import cents, money
 from slatecraft.functions.positions import display_rank, held_positions
 from slatecraft.operators.groups import join_lookup
-from slatecraft.operators.search.engine import winners
+from slatecraft.operators.search.records import winners
 from slatecraft.operators.search.settings import METRICS
 
 ATTEMPT = ["run_id", "iter", "ant"]
@@ -41,13 +42,17 @@ def _logged(log: SearchLog) -> DataFrame:
     shapes = log.slots.groupBy("template_id").agg(
         F.expr("map_from_entries(collect_list(struct(slot, position))) AS template")
     )
+    picks = ["picks.player_no AS player_nos", "picks.slot AS slots"]
+    runs = log.runs.select("run_id", "slate_id", "template_id", "metric", "cap")
     attempts = (
-        log.ants.selectExpr(*ATTEMPT, "slate_id", "picks.player_no AS player_nos", "picks.slot AS slots")
+        log.ants.selectExpr(*ATTEMPT, "slate_id", *picks)
         .dropDuplicates(ATTEMPT)
-        .join(log.runs.select("run_id", "slate_id", "template_id", "metric", "cap"), ["run_id", "slate_id"])
+        .join(runs, ["run_id", "slate_id"])
     )
     return join_lookup(attempts, shapes, ["template_id"], "left").selectExpr(
-        "*", "coalesce(array_size(player_nos), 0) AS n_picks", "array_size(map_keys(template)) AS n_slots"
+        "*",
+        "coalesce(array_size(player_nos), 0) AS n_picks",
+        "array_size(map_keys(template)) AS n_slots",
     )
 
 
@@ -55,7 +60,8 @@ def _sheets(pool: DataFrame, facts: Sequence[Column]) -> DataFrame:
     """The pool as arrays of `facts` that are indexed by player number, with nulls in the gaps."""
     entries = F.sort_array(F.collect_list(F.struct("player_no", F.struct(*facts).alias("facts"))))
     gap = "entry.player_no - if(i = 0, start, entries[i - 1].player_no + 1)"
-    padded = f"flatten(transform(entries, (entry, i) -> concat(array_repeat(NULL, {gap}), array(entry.facts))))"
+    padded = f"""flatten(transform(entries,
+        (entry, i) -> concat(array_repeat(NULL, {gap}), array(entry.facts))))"""
     return (
         pool.groupBy("slate_id", F.expr(f"{_SHEET_START.format('player_no')} AS start"))
         .agg(entries.alias("entries"))
@@ -90,8 +96,7 @@ def _score(
 ) -> DataFrame:
     """Sum up each attempt's picks. `checks` are further aggregates over the players' `facts`."""
     keys = [*ATTEMPT, "slate_id", "n_picks", "n_slots", *carried]
-    # Whole cents, because a sum of decimals this wide leaves Spark's fast path.
-    sheets = _sheets(log.pool, [F.expr("bigint(salary * 100) AS cents"), *log.metrics, *facts])
+    sheets = _sheets(log.pool, [F.expr(cents("salary")).alias("cents"), *log.metrics, *facts])
     is_usable = is_finite("value") & F.expr("player.cents IS NOT NULL")
     return (
         _with_picks(attempts, sheets)
@@ -105,7 +110,7 @@ def _score(
         .selectExpr(
             "*",
             "n_picks > 0 AND n_picks <=> n_slots AND n_usable = n_picks AS complete",
-            f"cast(cents * 0.01BD AS {MONEY}) AS spent",
+            f"{money('cents')} AS spent",
         )
         .selectExpr(
             "* EXCEPT (n_slots, n_usable, total, cents)",
@@ -133,19 +138,15 @@ def audited_attempts(log: SearchLog, *carried: str) -> DataFrame:
             "*",
             "transform(slots, slot -> template[slot]) AS positions",
             "size(array_except(player_nos, array(NULL))) AS n_different",
-        )
-        .selectExpr(
-            "*",
             """NOT (n_picks <=> n_slots AND size(array_except(map_keys(template), slots)) = 0)
                 AS wrong_slots""",
         )
     )
-    position = "positions[pick_no]"
     checks = exprs(
         "count(player) AS n_known",
         "count(player_no) FILTER (WHERE is_on_sheet) AS n_numbered",
-        f"""max(player IS NOT NULL AND {position} IS NOT NULL
-            AND array_contains(player.held, {position}) IS NOT TRUE) AS misplaced""",
+        """max(player IS NOT NULL AND positions[pick_no] IS NOT NULL
+            AND array_contains(player.held, positions[pick_no]) IS NOT TRUE) AS misplaced""",
     )
     held = held_positions("position").alias("held")
     scored = _score(attempts, log, [*carried, "cap", "wrong_slots", "n_different"], [held], checks)
@@ -176,7 +177,9 @@ def with_line_no(picks: DataFrame, key: str) -> DataFrame:
 def names_line() -> Column:
     """An aggregate: a lineup's names in `line_no` order as one line of text, joined by commas."""
     name = r"translate(coalesce(name, ''), '\r\n', '')"
-    return F.expr(f"array_join(sort_array(collect_list(struct(line_no, {name} AS name))).name, ',')")
+    return F.expr(
+        f"array_join(sort_array(collect_list(struct(line_no, {name} AS name))).name, ',')"
+    )
 
 
 def winning_picks(log: SearchLog) -> DataFrame:
@@ -184,11 +187,22 @@ def winning_picks(log: SearchLog) -> DataFrame:
     best = winners(scored_attempts(log, "template_id", "metric", "cap", "player_nos", "slots"))
     picks = (
         best.selectExpr(
-            *("run_id", "iter", "ant", "score", "slate_id", "template_id", "metric", "player_nos"),
+            "run_id",
+            "iter",
+            "ant",
+            "score",
+            "slate_id",
+            "template_id",
+            "metric",
+            "player_nos",
             "cap - salary AS unspent",
             "inline(arrays_zip(slots, player_nos)) AS (slot, player_no)",
         )
-        .join(log.slots.withColumnRenamed("position", "slot_position"), ["template_id", "slot"], "left")
+        .join(
+            log.slots.withColumnRenamed("position", "slot_position"),
+            ["template_id", "slot"],
+            "left",
+        )
         .join(log.pool, ["slate_id", "player_no"])
         .selectExpr("*", f"{log.metric_value()} AS metric_value")
     )

@@ -5,11 +5,16 @@ from pyspark.sql import functions as F
 
 from slatecraft.functions import exprs
 from slatecraft.operators.groups import join_lookup, window
-from slatecraft.operators.lineups.attempts import ATTEMPT, SearchLog, legal_attempts, scored_attempts
+from slatecraft.operators.lineups.attempts import (
+    ATTEMPT,
+    SearchLog,
+    legal_attempts,
+    scored_attempts,
+)
 from slatecraft.operators.search.colonies import initial_state, size_colonies, usable_players
-from slatecraft.operators.search.engine import winners
 from slatecraft.operators.search.optimum import POOL_SHAPE, optimal_lineups
 from slatecraft.operators.search.pheromone import update_pheromone
+from slatecraft.operators.search.records import winners
 from slatecraft.session import checkpoint, write_and_reread
 
 # Runs that are equal in all of these differ only in alpha.
@@ -32,10 +37,14 @@ def search_history(attempts: DataFrame) -> DataFrame:
 
 def replay_pheromone(log: SearchLog) -> DataFrame:
     """The state of every logged run with a positive `q`, after all of its logged iterations."""
-    attempts = write_and_reread(scored_attempts(log, "player_nos").select(*ATTEMPT, "score", "player_nos"))
+    attempts = write_and_reread(
+        scored_attempts(log, "player_nos").select(*ATTEMPT, "score", "player_nos")
+    )
     players = usable_players(log.pool, log.metrics)
     runs = log.runs.where("q > 0").join(attempts.select("run_id").distinct(), "run_id", "left_semi")
-    return update_pheromone(initial_state(size_colonies(runs, players, log.slots), players), attempts)
+    return update_pheromone(
+        initial_state(size_colonies(runs, players, log.slots), players), attempts
+    )
 
 
 def pending_runs(log: SearchLog) -> DataFrame:
@@ -52,23 +61,38 @@ def pending_runs(log: SearchLog) -> DataFrame:
     iterations = (
         join_lookup(logged, colonies.where("ant_count > 0"), ["run_id", "slate_id"])
         .groupBy(*run, "iter", "ant_count")
-        .agg(*exprs("count(ant) AS n", "count_if(iter >= 0 AND ant >= 0 AND ant < ant_count) AS n_due"))
+        .agg(
+            *exprs(
+                "count(ant) AS n", "count_if(iter >= 0 AND ant >= 0 AND ant < ant_count) AS n_due"
+            )
+        )
         .selectExpr("*", "n_due = ant_count AS finished")
         .selectExpr("*", f"count_if(finished) OVER ({window(['run_id'], 'iter')}) AS n_finished")
     )
     return (
         iterations.groupBy(*run)
-        .agg(*exprs("int(count_if(finished AND n_finished - 1 = iter)) AS next_iter", "sum(n) AS n_logged"))
+        .agg(
+            *exprs(
+                "int(count_if(finished AND n_finished - 1 = iter)) AS next_iter",
+                "sum(n) AS n_logged",
+            )
+        )
         .where("next_iter < iters")
         .selectExpr(
-            "run_id", "slate_id", "if(n_logged = 0, 'new', 'stopped') AS status", "next_iter", "n_logged"
+            "run_id",
+            "slate_id",
+            "if(n_logged = 0, 'new', 'stopped') AS status",
+            "next_iter",
+            "n_logged",
         )
     )
 
 
 def optimality_gap(log: SearchLog) -> DataFrame:
-    """Per logged run that has a legal lineup at all: the best one found against the best possible."""
-    started = log.runs.join(log.ants.select("run_id", "slate_id").distinct(), ["run_id", "slate_id"], "left_semi")
+    """Per logged run that can have a legal lineup, the best found against the best possible."""
+    started = log.runs.join(
+        log.ants.select("run_id", "slate_id").distinct(), ["run_id", "slate_id"], "left_semi"
+    )
     optima = optimal_lineups(started, usable_players(log.pool, log.metrics), log.slots)
     found = legal_attempts(log).groupBy("run_id").agg(F.expr("max(score) AS found_score"))
     return (
@@ -87,7 +111,9 @@ def alpha_leaderboard(log: SearchLog) -> DataFrame:
     """How each alpha did against the other alphas of the sweeps that it took part in."""
     best = winners(scored_attempts(log)).select("run_id", "iter", "score")
     entries = checkpoint(best.join(log.runs, "run_id").select(*_SWEEP, "alpha", "iter", "score"))
-    sweeps = entries.groupBy(*_SWEEP).agg(*exprs("max(score) AS top", "min(alpha) < max(alpha) AS varies"))
+    sweeps = entries.groupBy(*_SWEEP).agg(
+        *exprs("max(score) AS top", "min(alpha) < max(alpha) AS varies")
+    )
     return (
         join_lookup(entries, sweeps.where("varies"), _SWEEP)
         .groupBy("alpha")

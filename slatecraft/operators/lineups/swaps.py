@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slatecraft.functions import exprs
+from slatecraft.functions.fragments import array_sum, cents
 from slatecraft.operators.groups import top_per_group
 from slatecraft.operators.search.colonies import position_holders
 from slatecraft.operators.search.skyline import shortlists
@@ -13,8 +14,16 @@ from slatecraft.session import write_and_reread
 def _replacements(picks: DataFrame, players: DataFrame) -> DataFrame:
     """Each of `winning_picks` with the usable players who hold its slot's position."""
     lines = picks.selectExpr(
-        *("run_id", "line_no", "slate_id", "metric", "slot_position AS position", "player_nos", "unspent"),
-        *("player_no AS out_player_no", "salary AS out_salary", "metric_value AS out_value"),
+        "run_id",
+        "line_no",
+        "slate_id",
+        "metric",
+        "slot_position AS position",
+        "player_nos",
+        "unspent",
+        "player_no AS out_player_no",
+        "salary AS out_salary",
+        "metric_value AS out_value",
     )
     return lines.join(position_holders(players), ["slate_id", "metric", "position"])
 
@@ -25,7 +34,9 @@ def late_swap_options(picks: DataFrame, players: DataFrame, k: int = 3) -> DataF
         "salary <= unspent + out_salary AND NOT array_contains(player_nos, player_no)"
     )
     best = top_per_group(options, ["run_id", "line_no"], "metric_value DESC, salary, player_no", k)
-    return best.select("run_id", "line_no", "place", "out_player_no", "player_no", "salary", "metric_value")
+    return best.select(
+        "run_id", "line_no", "place", "out_player_no", "player_no", "salary", "metric_value"
+    )
 
 
 # The best swap for the lineup `now`, or null: the largest gain, then the lowest line and player.
@@ -35,17 +46,16 @@ _BEST_SWAP = """array_min(transform(
         AND NOT array_contains(now.lineup.player_no, o.player.player_no)),
     o -> struct(-round(o.player.value - now.lineup[o.line].value, 6) AS loss,
         o.line AS line, o.player AS player)))"""
-
+_AFTER_SWAP = """struct(
+    transform(now.lineup, (player, line) -> if(line = swap.line, swap.player, player)) AS lineup,
+    now.unspent + now.lineup[swap.line].cents - swap.player.cents AS unspent,
+    now.n_swaps + 1 AS n_swaps,
+    false AS done)"""
+_SETTLED = "struct(now.lineup, now.unspent, now.n_swaps, true AS done)"
+_STEP = f"transform(array({_BEST_SWAP}), swap -> if(swap.loss < 0, {_AFTER_SWAP}, {_SETTLED}))[0]"
 # A line's value only rises, so no option is taken twice and one step per option is always enough.
-_POLISHED = f"""aggregate(
-    options,
-    struct(lineup, unspent, 0 AS n_swaps, false AS done),
-    (now, _) -> if(now.done, now, transform(array({_BEST_SWAP}), swap -> if(
-        swap.loss < 0,
-        struct(transform(now.lineup, (player, line) -> if(line = swap.line, swap.player, player)) AS lineup,
-            now.unspent + now.lineup[swap.line].cents - swap.player.cents AS unspent,
-            now.n_swaps + 1 AS n_swaps, false AS done),
-        struct(now.lineup AS lineup, now.unspent AS unspent, now.n_swaps AS n_swaps, true AS done)))[0]))"""
+_POLISHED = f"""aggregate(options, struct(lineup, unspent, 0 AS n_swaps, false AS done),
+    (now, _) -> if(now.done, now, {_STEP}))"""
 
 
 def polish(picks: DataFrame, players: DataFrame) -> DataFrame:
@@ -55,20 +65,26 @@ def polish(picks: DataFrame, players: DataFrame) -> DataFrame:
     those is always free. The few others fit in a row with the lineup, where the swaps are one fold.
     """
     picks = write_and_reread(picks)
-    better = _replacements(picks, players).where("metric_value > out_value")
+    better = (
+        _replacements(picks, players)
+        .where("metric_value > out_value")
+        .selectExpr("*", "size(player_nos) AS needed")
+    )
     # Gains are compared at six decimals and then by player number.
-    beats = "other.metric_value >= player.metric_value + if(other.player_no < player.player_no, 0, 2e-6)"
-    option = "struct(line_no - 1 AS line, struct(p.player_no, p.cents, p.metric_value AS value) AS player)"
+    beats = """other.metric_value
+        >= player.metric_value + if(other.player_no < player.player_no, 0, 2e-6)"""
+    option = """struct(line_no - 1 AS line,
+        struct(p.player_no, p.cents, p.metric_value AS value) AS player)"""
     options = (
-        shortlists(better.selectExpr("*", "size(player_nos) AS needed"), ["run_id", "line_no"], beats)
+        shortlists(better, ["run_id", "line_no"], beats)
         .groupBy("run_id")
         .agg(F.expr(f"flatten(collect_list(transform(players, p -> {option}))) AS options"))
     )
-    player = "struct(player_no, bigint(salary * 100) AS cents, metric_value AS value) AS player"
+    player = f"struct(player_no, {cents('salary')} AS cents, metric_value AS value) AS player"
     lineups = picks.groupBy("run_id").agg(
         *exprs(
             f"sort_array(collect_list(struct(line_no, {player}))).player AS lineup",
-            "bigint(max(unspent) * 100) AS unspent",
+            f"{cents('max(unspent)')} AS unspent",
         )
     )
     return (
@@ -79,7 +95,7 @@ def polish(picks: DataFrame, players: DataFrame) -> DataFrame:
             "run_id",
             "posexplode(lineup.player_no) AS (line, player_no)",
             "n_swaps",
-            "round(aggregate(lineup, 0D, (total, player) -> total + player.value), 6) AS score",
+            f"round({array_sum('lineup.value')}, 6) AS score",
         )
         .selectExpr("run_id", "line + 1 AS line_no", "player_no", "n_swaps", "score")
     )

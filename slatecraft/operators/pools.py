@@ -19,7 +19,10 @@ def player_pools(parsed: DataFrame) -> DataFrame:
     """
     return (
         typed_rows(parsed, fields_named(POOL_INPUTS))
-        .selectExpr("*", "min(kind) OVER (PARTITION BY folder) < max(kind) OVER (PARTITION BY folder) AS paired")
+        .selectExpr(
+            "*",
+            "min(kind) OVER (PARTITION BY folder) < max(kind) OVER (PARTITION BY folder) AS paired",
+        )
         .where("paired AND (kind = 'pitching' OR batting_order > 0)")
         .selectExpr(
             "folder",

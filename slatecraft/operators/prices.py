@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slatecraft.functions import exprs
-from slatecraft.functions.cells import MONEY, is_finite, trimmed
+from slatecraft.functions.cells import is_finite, trimmed
+from slatecraft.functions.fragments import MONEY
 from slatecraft.functions.names import folded_name
 from slatecraft.functions.positions import held_positions
 from slatecraft.operators.groups import join_lookup, top_per_group, window
@@ -15,7 +16,9 @@ PITCHER_POSITIONS = ["P", "SP", "RP"]
 
 
 def _priced(slates: DataFrame, pool: DataFrame) -> DataFrame:
-    return pool.where(F.expr("salary IS NOT NULL") & is_finite("proj_points")).join(slates, "slate_id")
+    return pool.where(F.expr("salary IS NOT NULL") & is_finite("proj_points")).join(
+        slates, "slate_id"
+    )
 
 
 def _by_position(slates: DataFrame, pool: DataFrame, slots: DataFrame) -> DataFrame:
@@ -31,12 +34,19 @@ def value_leaders(slates: DataFrame, pool: DataFrame, slots: DataFrame, k: int =
     )
     order = "round(points_per_1k, 9) DESC, salary, player_no"
     return top_per_group(players, ["slate_id", "position"], order, k).select(
-        "slate_id", "position", "place", "player_no", "name", "salary", "proj_points", "points_per_1k"
+        "slate_id",
+        "position",
+        "place",
+        "player_no",
+        "name",
+        "salary",
+        "proj_points",
+        "points_per_1k",
     )
 
 
 def undominated_players(slates: DataFrame, pool: DataFrame, slots: DataFrame) -> DataFrame:
-    """The players beaten on both price and projection by fewer others than their position has slots."""
+    """The players beaten on price and projection by fewer others than their position has slots."""
     keys = ["slate_id", "position"]
     players = _by_position(slates, pool, slots).selectExpr(
         *keys, "player_no", "salary", "proj_points AS metric_value", "n_slots AS needed"
@@ -71,7 +81,9 @@ def salary_moves(slates: DataFrame, pool: DataFrame) -> DataFrame:
 def salary_value_model(slates: DataFrame, pool: DataFrame) -> DataFrame:
     """Each salary against the least-squares line of salary on points for its site and role."""
     pitches = F.arrays_overlap(held_positions("position"), F.lit(PITCHER_POSITIONS))
-    players = _priced(slates, pool).withColumn("role", F.when(pitches, "pitcher").otherwise("batter"))
+    players = _priced(slates, pool).withColumn(
+        "role", F.when(pitches, "pitcher").otherwise("batter")
+    )
     lines = players.groupBy("site", "role").agg(
         *exprs(
             "avg(double(salary)) AS mean_salary",
@@ -83,7 +95,12 @@ def salary_value_model(slates: DataFrame, pool: DataFrame) -> DataFrame:
         join_lookup(players, lines, ["site", "role"])
         .selectExpr("*", "mean_salary + slope * (proj_points - mean_points) AS expected_salary")
         .selectExpr(
-            *("slate_id", "player_no", "site", "role", "salary", "expected_salary"),
+            "slate_id",
+            "player_no",
+            "site",
+            "role",
+            "salary",
+            "expected_salary",
             "if(expected_salary > 0, salary / expected_salary, NULL) AS price_ratio",
         )
     )
@@ -92,18 +109,31 @@ def salary_value_model(slates: DataFrame, pool: DataFrame) -> DataFrame:
 def _indexed(players: DataFrame, source: str, number: str, games: str, prefix: str) -> DataFrame:
     """Salaries relative to the mean of their own page or pool, keyed by games, team and name."""
     index = f"try_divide(double(salary), avg(double(salary)) OVER (PARTITION BY {source}))"
-    return players.select(
-        *exprs(source, number, f"salary AS {prefix}_salary", f"{index} AS {prefix}_index"),
-        F.regexp_extract(source, games, 1).alias("games"),
-        trimmed("team").alias("team"),
-        "name",
-    ).withColumn("name", folded_name("name")).where("games != '' AND name != ''")
+    return (
+        players.select(
+            *exprs(source, number, f"salary AS {prefix}_salary", f"{index} AS {prefix}_index"),
+            F.regexp_extract(source, games, 1).alias("games"),
+            trimmed("team").alias("team"),
+            "name",
+        )
+        .withColumn("name", folded_name("name"))
+        .where("games != '' AND name != ''")
+    )
 
 
 def cross_site_prices(starters: DataFrame, pools: DataFrame) -> DataFrame:
-    """Each listed starter's price beside the same player's price in the pools for the same games."""
-    listed = _indexed(starters, "path", "row_no", r"\Adata/list/([^/]+/[^/]+)/listing\.html\z", "listing")
+    """Each listed starter's price beside that player's price in the pools for the same games."""
+    listed = _indexed(
+        starters, "path", "row_no", r"\Adata/list/([^/]+/[^/]+)/listing\.html\z", "listing"
+    )
     pooled = _indexed(pools, "folder", "player_no", r"\Adata/[^/]+/([^/]+/[^/]+)\z", "pool")
     return listed.join(pooled, ["games", "team", "name"]).select(
-        "path", "row_no", "folder", "player_no", "listing_salary", "pool_salary", "listing_index", "pool_index"
+        "path",
+        "row_no",
+        "folder",
+        "player_no",
+        "listing_salary",
+        "pool_salary",
+        "listing_index",
+        "pool_index",
     )

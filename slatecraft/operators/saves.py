@@ -17,7 +17,7 @@ _KIND = "CASE " + " ".join(f"WHEN endswith(path, '/{k}.html') THEN '{k}'" for k
 
 
 def file_catalog(pages: DataFrame) -> DataFrame:
-    """One row per path: its saves, its size and, for `data/<site>/<date>/<tag>/<kind>.html`, its parts."""
+    """Per path, its saves and size, and the parts of `data/<site>/<date>/<tag>/<kind>.html`."""
     files = pages.groupBy("path", "saved_at").agg(F.expr("bigint(max(octet_length(html))) AS size"))
     files = files.groupBy("path").agg(
         *exprs(
@@ -49,7 +49,11 @@ def missing_pages(pages: DataFrame, requests: DataFrame) -> DataFrame:
     return (
         seen.unionByName(wanted)
         .groupBy("folder")
-        .agg(*exprs(f"array_compact(array({absent})) AS absent", "count_if(is_request) AS n_requests"))
+        .agg(
+            *exprs(
+                f"array_compact(array({absent})) AS absent", "count_if(is_request) AS n_requests"
+            )
+        )
         .selectExpr("folder", "explode(absent) AS kind", "n_requests")
     )
 
@@ -64,17 +68,30 @@ def projection_changes(parsed: DataFrame, watched: Sequence[str] = WATCHED) -> D
     sides = (
         with_preceding(saves, ["path"], "saved_at", hour, before=ValuesBefore("saved_at"))
         .where("size(before) > 0")
-        .selectExpr("path", "saved_at AS changed_at", "stack(2, 'old', before[0], 'new', saved_at) AS (side, saved_at)")
+        .selectExpr(
+            "path",
+            "saved_at AS changed_at",
+            "stack(2, 'old', before[0], 'new', saved_at) AS (side, saved_at)",
+        )
     )
     values = f"min_by(struct({', '.join(watched)}), row_no)"
     return (
-        player_table(parsed.join(sides, ["path", "saved_at"]), "batting", ["team", "name", *watched])
+        player_table(
+            parsed.join(sides, ["path", "saved_at"]), "batting", ["team", "name", *watched]
+        )
         .groupBy("path", "changed_at", "team", "name")
-        .agg(*exprs(*(f"{values} FILTER (WHERE side = '{side}') AS {side}" for side in ("old", "new"))))
+        .agg(
+            *exprs(
+                *(f"{values} FILTER (WHERE side = '{side}') AS {side}" for side in ("old", "new"))
+            )
+        )
         .where("NOT old <=> new")
         .selectExpr(
-            *("path", "changed_at AS saved_at", "team", "name"),
-            "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change",
+            "path",
+            "changed_at AS saved_at",
+            "team",
+            "name",
+            "if(old IS NULL, 'added', if(new IS NULL, 'removed', 'changed')) AS change",
             *(f"{side}.{name} AS {side}_{name}" for name in watched for side in ("old", "new")),
         )
     )

@@ -82,20 +82,22 @@ class _Colonies:
         self.retention, self.appeal = 1 - evaporation_rate, np.maximum(value, 0) ** beta
         self.value, self.cents = np.append(value, 0), np.append(cents, 0)
         self.best = batch["best_score"].to_numpy()
-
         self.slot_positions = batch["slot_positions"].flatten().to_numpy().reshape(len(batch), -1)
         self.n_positions = int(self.slot_positions.max()) + 1
+        self.line_up(owner, width=1 << int(ant_counts.max()).bit_length())
+        self.prices = np.append(cents, np.iinfo(np.int64).max)[self.candidates]
+
+    def line_up(self, owner: np.ndarray, width: int) -> None:
+        """Fill `candidates`, and `column_of`: where a player stands in each position's row."""
         held = self.players.field("held")
         holder, position = pc.list_parent_indices(held).to_numpy(), held.flatten().to_numpy()
         row = owner[holder] * self.n_positions + position
         by_row = np.argsort(row, kind="stable")
         row, holder, position = row[by_row], holder[by_row], position[by_row]
-        width = 1 << int(ant_counts.max()).bit_length()
-        self.candidates = np.full((len(batch) * self.n_positions, width), self.nobody)
+        self.candidates = np.full((len(self.batch) * self.n_positions, width), self.nobody)
         self.candidates[row, _places(row)] = holder
         self.column_of = np.full((self.nobody + 1, self.n_positions), width - 1)
         self.column_of[holder, position] = _places(row)
-        self.prices = np.append(cents, np.iinfo(np.int64).max)[self.candidates]
 
     def build(self, iteration: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each ant's slots in visiting order and its picks for them, one row per step."""
@@ -111,11 +113,14 @@ class _Colonies:
         picks = np.empty(slots.shape, np.intp)
         for step, slot in enumerate(slots):
             keys = _mix(ant_keys, np.array([n_slots + step]))
-            picks[step] = self.draw(self.slot_positions[self.run, slot], remaining, picks[:step], keys)
+            position = self.slot_positions[self.run, slot]
+            picks[step] = self.draw(position, remaining, picks[:step], keys)
             remaining = remaining - self.cents[picks[step]]
         return slots, picks
 
-    def draw(self, position: np.ndarray, remaining: np.ndarray, picked: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    def draw(
+        self, position: np.ndarray, remaining: np.ndarray, picked: np.ndarray, keys: np.ndarray
+    ) -> np.ndarray:
         """One pick per ant among the affordable, unpicked holders of its position.
 
         An ant that draws a picked player draws again, which leaves each of the others exactly the
@@ -153,7 +158,8 @@ class _Colonies:
     def lineups(self, ants: np.ndarray, slots: np.ndarray, picks: np.ndarray) -> pa.Array:
         """The picks of some ants as lists of structs; a failed ant has slots but no players."""
         n_slots = len(slots)
-        visited = self.batch["slots"].flatten().take((self.run[ants] * n_slots + slots[:, ants]).T.ravel())
+        places = (self.run[ants] * n_slots + slots[:, ants]).T.ravel()
+        visited = self.batch["slots"].flatten().take(places)
         chosen = picks[:, ants].T.ravel()
         chosen = pa.array(chosen, mask=chosen == self.nobody)
         fields = {name: visited.field(name) for name in ("slot", "slot_position")}

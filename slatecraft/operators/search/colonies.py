@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from slatecraft.functions import exprs
 from slatecraft.functions.cells import is_finite
+from slatecraft.functions.fragments import MONEY
 from slatecraft.functions.positions import held_positions
 from slatecraft.operators.groups import join_lookup
 from slatecraft.operators.search.settings import DEPOSIT_DIVISORS, METRICS, Settings
@@ -18,7 +19,8 @@ def usable_players(pool: DataFrame, metrics: Sequence[str] = METRICS) -> DataFra
     return (
         pool.where("salary IS NOT NULL")
         .select(
-            *exprs("slate_id", "player_no", "position AS position_text", "salary"),
+            *exprs("slate_id", "player_no", "position AS position_text"),
+            F.expr(f"cast(salary AS {MONEY}) AS salary"),
             held_positions("position").alias("held"),
             F.expr(f"explode(map({values})) AS (metric, metric_value)"),
         )
@@ -75,35 +77,43 @@ def size_colonies(runs: DataFrame, players: DataFrame, slots: DataFrame) -> Data
 
 def position_counts(colonies: DataFrame) -> DataFrame:
     """The head counts of `size_colonies`, one row per run and position."""
-    return colonies.selectExpr(
-        "run_id", "slots", "ant_count", "explode(n_players) AS (position, n)"
-    ).selectExpr(
-        "run_id",
-        "position",
-        "bigint(size(filter(slots, slot -> slot.slot_position = position))) AS n_slots",
-        "n AS n_players",
-        "ant_count",
+    return (
+        colonies.selectExpr("run_id", "slots", "ant_count", "explode(n_players) AS (position, n)")
+        .selectExpr(
+            "run_id",
+            "position",
+            "bigint(size(filter(slots, slot -> slot.slot_position = position))) AS n_slots",
+            "n AS n_players",
+            "ant_count",
+        )
     )
 
 
 def initial_state(
     colonies: DataFrame, players: DataFrame, divisors: Mapping[str, float] = DEPOSIT_DIVISORS
 ) -> DataFrame:
-    """One row per colony that has ants and usable player, with the starting `pheromone`.
+    """The usable players of each colony that has ants, with their starting `pheromone`.
 
-    `held` becomes indexes into the template's `positions`. A complete lineup deposits its score times
-    `deposit_share` on each of its players. The share grows with the competition at the player's
-    position, which offsets being picked less often.
+    `held` becomes indexes into the template's `positions`. A complete lineup deposits its score
+    times `deposit_share` on each of its players. The share grows with the competition at the
+    player's position, which offsets being picked less often.
     """
+    index = "name -> array_position(positions, name) - 1"
     divisor = "".join(f" * if(array_contains(held, '{p}'), {d}, 1)" for p, d in divisors.items())
     return (
         colonies.where("ant_count > 0")
         .join(players, ["slate_id", "metric"])
         .selectExpr("*", "coalesce(n_players[position_text], default_count) AS position_count")
         .selectExpr(
-            *("run_id", "player_no", "salary", "metric_value", "position_count"),
-            "transform(array_intersect(held, positions), p -> array_position(positions, p) - 1) AS held",
+            "run_id",
+            "player_no",
+            "salary",
+            "metric_value",
+            "position_count",
+            f"transform(array_intersect(held, positions), {index}) AS held",
             f"try_divide(position_count, q * size(slots) * ant_count{divisor}) AS deposit_share",
-            *("boost", "evaporation_rate", "initial_pheromone AS pheromone"),
+            "boost",
+            "evaporation_rate",
+            "initial_pheromone AS pheromone",
         )
     )

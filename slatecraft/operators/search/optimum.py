@@ -5,6 +5,7 @@ everyone who is beaten by that many of their like. Each problem is then solved o
 a few dozen players, however large its pool.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
@@ -12,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slatecraft.functions.cells import MONEY
+from slatecraft.functions.fragments import MONEY, array_sum, cents
 from slatecraft.operators.groups import join_lookup
 from slatecraft.operators.search.colonies import templates
 from slatecraft.operators.search.skyline import shortlists
@@ -21,44 +22,55 @@ from slatecraft.partitioning import spread_over_cores
 POOL_SHAPE = ["slate_id", "template_id", "metric"]
 
 
-def best_assignment(slot_positions: Sequence[str], players: Sequence[dict], cap: int) -> list[int] | None:
+def _efficient(filled: np.ndarray, cost: np.ndarray, score: np.ndarray) -> np.ndarray:
+    """The indexes of the partial lineups that outscore all cheaper ones with the same slots."""
+    order = np.lexsort((cost, filled))
+    # Complex numbers order by their real part first, so the maximum restarts with `filled`.
+    merit = (filled + 1j * score)[order]
+    is_best = np.ones(len(order), bool)
+    is_best[1:] = merit[1:] > np.maximum.accumulate(merit)[:-1]
+    return order[is_best]
+
+
+def best_assignment(
+    slot_positions: Sequence[str], players: Sequence[dict], cap: int
+) -> list[int] | None:
     """For each slot, the index of its player in a best lineup within `cap`; None without one.
 
-    A knapsack recursion over lists of partial lineups (Nemhauser and Ullmann, 1969): among those
-    that fill the same slots, only the ones that no cheaper one outscores are kept.
+    A knapsack recursion over lists of partial lineups (Nemhauser and Ullmann, 1969), whose filled
+    slots are a bit mask. Players are offered position by position, and once a position has no
+    more of them, only the lineups that have filled it go on.
     """
-    bits = {p: sum(1 << i for i, other in enumerate(slot_positions) if other == p) for p in slot_positions}
-    rebate = len(slot_positions) * min(0, *(player["cents"] for player in players))
+    bits = defaultdict(int)
+    for slot, position in enumerate(slot_positions):
+        bits[position] |= 1 << slot
+    # Negative salaries could bring a partial lineup back under the cap.
+    limit = cap - len(slot_positions) * min(0, *(player["cents"] for player in players))
     filled, cost, score = np.zeros(1, np.int64), np.zeros(1, np.int64), np.zeros(1)
     waiting, trail = dict(enumerate(players)), []
     for position, own_slots in bits.items():
         for index in [i for i, player in waiting.items() if position in player["held"]]:
             player = waiting.pop(index)
             free = ~filled & np.array([bits[held] for held in player["held"]])[:, None]
-            option, parent = np.nonzero((free > 0) & (cost + player["cents"] + rebate <= cap))
-            slot = free[option, parent] & -free[option, parent]
-            slots = np.concatenate([np.zeros_like(filled), slot])
+            option, parent = np.nonzero((free > 0) & (cost + player["cents"] <= limit))
+            lowest_free = free[option, parent] & -free[option, parent]
+            taken = np.concatenate([np.zeros_like(filled), lowest_free])
             parents = np.concatenate([np.arange(len(filled)), parent])
-            filled = filled[parents] | slots
+            filled = filled[parents] | taken
             cost = np.concatenate([cost, cost[parent] + player["cents"]])
             score = np.concatenate([score, score[parent] + player["metric_value"]])
-            # Complex numbers order by their real part first, so this maximum restarts with `filled`.
-            order = np.lexsort((cost, filled))
-            merit = (filled + 1j * score)[order]
-            is_best = np.ones(len(order), bool)
-            is_best[1:] = merit[1:] > np.maximum.accumulate(merit)[:-1]
-            kept = order[is_best]
+            kept = _efficient(filled, cost, score)
             filled, cost, score = filled[kept], cost[kept], score[kept]
-            trail.append((index, parents[kept], slots[kept]))
+            trail.append((index, parents[kept], taken[kept]))
         kept = np.flatnonzero(filled & own_slots == own_slots)
         filled, cost, score = filled[kept], cost[kept], score[kept]
         trail.append((None, kept, np.zeros_like(kept)))
     if not (cost <= cap).any():
         return None
     at, lineup = np.argmax(np.where(cost <= cap, score, -np.inf)), {}
-    for index, parents, slots in reversed(trail):
-        lineup[slots[at]], at = index, parents[at]
-    return [lineup[1 << i] for i in range(len(slot_positions))]
+    for index, parents, taken in reversed(trail):
+        lineup[taken[at]], at = index, parents[at]
+    return [lineup[1 << slot] for slot in range(len(slot_positions))]
 
 
 def _assignments(slot_positions: pa.Array, players: pa.Array, caps: pa.Array) -> pa.Array:
@@ -74,7 +86,10 @@ def _shortlisted(problems: DataFrame, players: DataFrame, slots: DataFrame) -> D
         .join(templates(slots), "template_id")
         .selectExpr(
             *POOL_SHAPE,
-            *("player_no", "salary", "metric_value", "array_intersect(positions, held) AS held"),
+            "player_no",
+            "salary",
+            "metric_value",
+            "array_intersect(positions, held) AS held",
             "size(filter(slots, slot -> array_contains(held, slot.slot_position))) AS needed",
         )
     )
@@ -83,7 +98,11 @@ def _shortlisted(problems: DataFrame, players: DataFrame, slots: DataFrame) -> D
     return (
         shortlists(eligible, [*POOL_SHAPE, "held"], "other.metric_value >= player.metric_value")
         .groupBy(*POOL_SHAPE)
-        .agg(F.expr(f"sort_array(flatten(collect_list(transform(players, p -> {entry})))) AS players"))
+        .agg(
+            F.expr(
+                f"sort_array(flatten(collect_list(transform(players, p -> {entry})))) AS players"
+            )
+        )
     )
 
 
@@ -92,7 +111,7 @@ def _solve(problems: DataFrame, players: DataFrame, slots: DataFrame) -> DataFra
     posed = problems.join(_shortlisted(problems, players, slots), POOL_SHAPE)
     return (
         spread_over_cores(posed.join(templates(slots), "template_id"))
-        .withColumn("chosen", assign("slots.slot_position", "players", F.expr("bigint(cap * 100)")))
+        .withColumn("chosen", assign("slots.slot_position", "players", F.expr(cents("cap"))))
         .where("chosen IS NOT NULL")
         .selectExpr(
             *problems.columns,
@@ -105,7 +124,7 @@ def _solve(problems: DataFrame, players: DataFrame, slots: DataFrame) -> DataFra
 def optimal_lineups(runs: DataFrame, players: DataFrame, slots: DataFrame) -> DataFrame:
     """A best legal `lineup` and its `score` for each distinct pool, template, metric and cap."""
     return _solve(runs.select(*POOL_SHAPE, "cap").distinct(), players, slots).selectExpr(
-        "*", "round(aggregate(lineup, 0D, (total, pick) -> total + pick.metric_value), 6) AS score"
+        "*", f"round({array_sum('lineup.metric_value')}, 6) AS score"
     )
 
 
@@ -114,9 +133,7 @@ def run_feasibility(runs: DataFrame, players: DataFrame, slots: DataFrame) -> Da
     # When all players are worth the same and money is no object, only the cheapest lineup is kept.
     problems = runs.select(*POOL_SHAPE).distinct().selectExpr("*", "9e16BD AS cap")
     totals = _solve(problems, players.withColumn("metric_value", F.lit(0.0)), slots).selectExpr(
-        *POOL_SHAPE,
-        f"""aggregate(lineup, cast(0 AS {MONEY}),
-            (total, pick) -> cast(total + pick.salary AS {MONEY})) AS min_salary""",
+        *POOL_SHAPE, f"{array_sum('lineup.salary', MONEY)} AS min_salary"
     )
     return join_lookup(runs, totals, POOL_SHAPE, "left").selectExpr(
         "run_id", "min_salary", "coalesce(min_salary <= cap, false) AS feasible"

@@ -1,34 +1,15 @@
-"""Pheromone as a table: records, boosts, deposits and evaporation from a table of attempts."""
+"""Pheromone as a table: boosts, deposits and evaporation from a table of attempts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slatecraft.functions import exprs
 from slatecraft.operators.groups import EARLIER_ROWS, join_lookup, window
-
-
-def _beating_earlier(attempts: DataFrame, keys: list[str], floor: str) -> DataFrame:
-    earlier_best = f"max(score) OVER ({window(keys, 'iter, ant')} {EARLIER_ROWS})"
-    return attempts.withColumn("previous_best", F.expr(f"greatest({earlier_best}, {floor})")).where(
-        "score > previous_best"
-    )
-
-
-def record_lineups(attempts: DataFrame, floor: str = "0D") -> DataFrame:
-    """The attempts that beat `floor` and all earlier ones of their run, numbered by `record_no`.
-
-    A record of the run is also a record of any part of it. So parts of at most 256 iterations by
-    256 ants are thinned first, and only their few records are ordered per run.
-    """
-    parts = ["run_id", "shiftright(iter, 8)", "shiftright(ant, 8)"]
-    contenders = _beating_earlier(attempts.where(f"score > {floor}"), parts, floor)
-    return _beating_earlier(contenders, ["run_id"], floor).selectExpr(
-        "*", f"row_number() OVER ({window(['run_id'], 'iter, ant')}) AS record_no"
-    )
+from slatecraft.operators.search.records import record_lineups
 
 
 def update_pheromone(state: DataFrame, attempts: DataFrame, floor: str = "0D") -> DataFrame:
-    """The `state` after the iterations in `attempts` (`run_id`, `iter`, `ant`, `score`, `player_nos`).
+    """The `state` after the iterations of `attempts`, which have a `score` and `player_nos`.
 
     Each iteration multiplies a player's pheromone by `boost` for every record lineup the player
     is in, adds the deposits, and lets a share evaporate. That is linear in the pheromone, so any
@@ -37,7 +18,8 @@ def update_pheromone(state: DataFrame, attempts: DataFrame, floor: str = "0D") -
     """
     member = "explode(array_distinct(player_nos)) AS player_no"
     deposits = attempts.where("score != 0").selectExpr("run_id", "iter", member, "score", "0 AS n")
-    boosts = record_lineups(attempts, floor).selectExpr("run_id", "iter", member, "0D", "1")
+    records = record_lineups(attempts, floor)
+    boosts = records.selectExpr("run_id", "iter", member, "0D AS score", "1 AS n")
     ages = (
         attempts.select("run_id", "iter")
         .distinct()
@@ -45,7 +27,7 @@ def update_pheromone(state: DataFrame, attempts: DataFrame, floor: str = "0D") -
     )
     player = ["run_id", "player_no"]
     visits = (
-        deposits.union(boosts)
+        deposits.unionByName(boosts)
         .groupBy(*player, "iter")
         .agg(*exprs("sum(score) AS earned", "sum(n) AS boosts"))
     )

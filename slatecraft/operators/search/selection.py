@@ -37,7 +37,9 @@ def selection_probabilities(runs: DataFrame, players: DataFrame, slots: DataFram
     )
 
 
-def weighted_slot_draws(runs: DataFrame, players: DataFrame, slots: DataFrame, seed: int = 0) -> DataFrame:
+def weighted_slot_draws(
+    runs: DataFrame, players: DataFrame, slots: DataFrame, seed: int = 0
+) -> DataFrame:
     """One independent draw per run and slot, in proportion to the selection weights."""
     time = race_time("weight", f"{seed:d}L", "run_id", "slot", "player_no")
     return (

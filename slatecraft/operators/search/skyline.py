@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slatecraft.functions.fragments import cents
 from slatecraft.operators.groups import EARLIER_ROWS, window
 
 _PART = "shiftright(player_no, 14)"
@@ -43,7 +44,8 @@ def shortlists(players: DataFrame, keys: Sequence[str], beats: str) -> DataFrame
     `beats` tells whether `other`, who costs no more, is preferable to `player`; it must be
     transitive. Players are compared only with the cheaper survivors (Chomicki and others, 2003).
     """
-    entry = "struct(salary, -metric_value AS rank, player_no, metric_value, bigint(salary * 100) AS cents)"
+    entry = f"""struct(salary, -metric_value AS rank, player_no, metric_value,
+        {cents("salary")} AS cents)"""
     survivors = f"""aggregate(players, slice(players, 1, 0), (kept, player) ->
         if(size(filter(kept, other -> {beats})) < needed, array_append(kept, player), kept))"""
     return (

@@ -11,8 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slatecraft.functions import exprs
+from slatecraft.functions.fragments import MONEY, array_sum
 from slatecraft.functions.probability import race_time, uniform
-from slatecraft.operators.groups import SumBefore, ValuesBefore, join_lookup, value_block, with_preceding
+from slatecraft.operators.groups import (
+    SumBefore,
+    ValuesBefore,
+    join_lookup,
+    value_block,
+    with_preceding,
+)
 from slatecraft.operators.search.ants import Keep
 from slatecraft.operators.search.pheromone import record_lineups, update_pheromone
 from slatecraft.operators.search.selection import selection_weight
@@ -22,6 +29,7 @@ from slatecraft.session import checkpoint, write_and_reread
 _LINE = ["run_id", "position"]
 _ANT = ["run_id", "ant"]
 _PLAYER = "struct(player_no, salary, metric_value)"
+_PLAYER_TYPE = f"struct<player_no: int, salary: {MONEY}, metric_value: double>"
 
 
 def _by_cell(intervals: DataFrame, lines: DataFrame, cell: str) -> DataFrame:
@@ -56,14 +64,25 @@ class _Lines:
         )
         self.lines = checkpoint(
             prices.groupBy(*_LINE).agg(
-                *exprs("min(salary) AS cheapest", "max(salary) AS dearest", "count(*) AS n_prices"),
-                *exprs("max(reach) AS length", "sum(n) AS n_candidates"),
+                *exprs(
+                    "min(salary) AS cheapest",
+                    "max(salary) AS dearest",
+                    "count(*) AS n_prices",
+                    "max(reach) AS length",
+                    "sum(n) AS n_candidates",
+                )
             )
         )
-        steps = with_preceding(prices, _LINE, "-salary", value_block("-salary"), dearer=ValuesBefore("salary"))
-        steps = steps.selectExpr(*_LINE, "salary AS low", "coalesce(get(dearer, 0), salary + 1) AS high", "reach")
+        steps = with_preceding(
+            prices, _LINE, "-salary", value_block("-salary"), dearer=ValuesBefore("salary")
+        )
+        steps = steps.selectExpr(
+            *_LINE, "salary AS low", "coalesce(get(dearer, 0), salary + 1) AS high", "reach"
+        )
         self.by_price = _by_cell(steps, self.lines, self._PRICE_CELL)
-        spans = self.candidates.selectExpr(*_LINE, "start AS low", "start + weight AS high", f"{_PLAYER} AS pick")
+        spans = self.candidates.selectExpr(
+            *_LINE, "start AS low", "start + weight AS high", f"{_PLAYER} AS pick"
+        )
         self.by_point = _by_cell(spans, self.lines, self._POINT_CELL)
 
     def draw(self, ants: DataFrame, step: int) -> DataFrame:
@@ -89,12 +108,13 @@ class _Lines:
         )
         # In a large pool few ants draw a player twice. They draw again among the others, which
         # leaves each of those exactly the chance of a draw without the picked players.
+        time = race_time("weight", "key", f"{step}", "player_no")
         redrawn = (
             drawn.where("pick IS NULL")
             .join(self.candidates, _LINE)
             .where("salary <= remaining AND NOT array_contains(picked, player_no)")
             .groupBy(*_ANT)
-            .agg(F.min_by(F.expr(_PLAYER), race_time("weight", "key", f"{step}", "player_no")).alias("pick"))
+            .agg(F.min_by(F.expr(_PLAYER), time).alias("pick"))
         )
         return drawn.where("pick IS NOT NULL").select(*_ANT, "pick").unionByName(redrawn)
 
@@ -102,14 +122,20 @@ class _Lines:
 def fan_out(colonies: DataFrame) -> DataFrame:
     """One row per ant of each colony's `iter`, with the `slots` in that ant's visiting order."""
     return (
-        colonies.selectExpr("*", "explode(sequence(0, ant_count - 1, 4096)) AS first_ant")
-        .repartition("run_id", "first_ant")
-        .selectExpr("*", "explode(sequence(first_ant, least(first_ant + 4096, ant_count) - 1)) AS n")
+        colonies.selectExpr("*", "explode(sequence(0, ant_count - 1, 4096)) AS first")
+        .repartition("run_id", "first")
+        .selectExpr("*", "explode(sequence(first, least(first + 4096, ant_count) - 1)) AS n")
         .selectExpr("*", "int(n) AS ant", "xxhash64(seed, iter, n) AS key")
         .selectExpr(
-            *("run_id", "iter", "ant", "key", "best_score", "positions", "cap AS remaining"),
+            "run_id",
+            "iter",
+            "ant",
+            "key",
+            "best_score",
+            "positions",
+            "cap AS remaining",
             "sort_array(transform(slots, s -> struct(xxhash64(key, s.slot), s AS s))).s AS slots",
-            "cast(array() AS array<struct<player_no: int, salary: decimal(18,2), metric_value: double>>) AS players",
+            f"cast(array() AS array<{_PLAYER_TYPE}>) AS players",
         )
     )
 
@@ -119,7 +145,11 @@ def build_lineups(colonies: DataFrame, state: DataFrame, n_steps: int) -> DataFr
     lines, ants = _Lines(colonies, state), fan_out(colonies)
     for step in range(n_steps):
         going = ants.where(f"size(players) = {step} AND size(slots) > {step}").selectExpr(
-            *_ANT, "key", "remaining", f"array_position(positions, slots[{step}].slot_position) - 1 AS position", "players.player_no AS picked"
+            *_ANT,
+            "key",
+            "remaining",
+            f"array_position(positions, slots[{step}].slot_position) - 1 AS position",
+            "players.player_no AS picked",
         )
         ants = write_and_reread(
             ants.join(lines.draw(going, step), _ANT, "left").selectExpr(
@@ -130,10 +160,14 @@ def build_lineups(colonies: DataFrame, state: DataFrame, n_steps: int) -> DataFr
         )
     filled = ants.withColumn("players", F.expr("if(size(players) = size(slots), players, array())"))
     return filled.selectExpr(
-        *("run_id", "iter", "ant", "best_score", "players.player_no AS player_nos"),
-        "round(aggregate(players, 0D, (total, p) -> total + p.metric_value), 6) AS score",
-        """zip_with(slots, players, (s, p) -> struct(s.slot AS slot, s.slot_position AS slot_position,
-            p.player_no AS player_no, p.salary AS salary, p.metric_value AS metric_value)) AS picks""",
+        "run_id",
+        "iter",
+        "ant",
+        "best_score",
+        "players.player_no AS player_nos",
+        f"round({array_sum('players.metric_value')}, 6) AS score",
+        """zip_with(slots, players, (s, p) ->
+            struct(s.slot, s.slot_position, p.player_no, p.salary, p.metric_value)) AS picks""",
     )
 
 
@@ -153,11 +187,15 @@ def search_spread(colonies: DataFrame, state: DataFrame, keep: Keep) -> Iterator
     for _ in range(n_iters or 0):
         colonies, state = write_and_reread(colonies.where("iter < iters")), write_and_reread(state)
         attempts = build_lineups(colonies, state, n_steps)
-        best = attempts.groupBy("run_id").agg(F.expr("max(greatest(score, best_score)) AS best_so_far"))
+        best = attempts.groupBy("run_id").agg(
+            F.expr("max(greatest(score, best_score)) AS best_so_far")
+        )
         yield join_lookup(_kept(attempts, keep), best, ["run_id"]).select(
             "run_id", "iter", "ant", "score", "best_so_far", "picks"
         )
         state = update_pheromone(state, attempts, "best_score")
         colonies = colonies.join(best, "run_id").selectExpr(
-            "* EXCEPT (iter, best_score, best_so_far)", "iter + 1 AS iter", "best_so_far AS best_score"
+            "* EXCEPT (iter, best_score, best_so_far)",
+            "iter + 1 AS iter",
+            "best_so_far AS best_score",
         )

@@ -19,7 +19,10 @@ def unmatched_starts(game_logs: DataFrame, team_logs: DataFrame) -> DataFrame:
     starts = current_games(game_logs).where(is_start("inngs"))
     unmatched = join_lookup(starts, days, TEAM_DAY, "left").where("NOT count <=> 1")
     return join_lookup(unmatched, seasons, ["team", "season"], "left").selectExpr(
-        *(*GAME, "team", "date_text", "coalesce(count, 0) AS n_matches"),
+        *GAME,
+        "team",
+        "date_text",
+        "coalesce(count, 0) AS n_matches",
         """CASE
             WHEN count > 1 THEN 'repeated_date'
             WHEN (team != '' AND date_text != '') IS NOT TRUE THEN 'no_key'
@@ -34,7 +37,9 @@ def team_total_reconciliation(game_logs: DataFrame, team_logs: DataFrame) -> Dat
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         totals = [number(total).alias(total) for total in _TOTALS]
-        return rows.where("team != '' AND date_text != ''").select(*TEAM_DAY, F.lit(name).alias("side"), *totals)
+        return rows.where("team != '' AND date_text != ''").select(
+            *TEAM_DAY, F.lit(name).alias("side"), *totals
+        )
 
     sides = ("player", "team")
     differs = " OR ".join(f"round(player_{total} - team_{total}, 9) != 0" for total in _TOTALS)
@@ -43,12 +48,19 @@ def team_total_reconciliation(game_logs: DataFrame, team_logs: DataFrame) -> Dat
         .unionByName(side(current_team_games(team_logs), "team"))
         .groupBy(*TEAM_DAY)
         .agg(
-            *exprs(*(f"count_if(side = '{s}') AS n_{s}_rows" for s in sides)),
-            *exprs(*(f"coalesce(sum(if(side = '{s}', {t}, 0)), 0) AS {s}_{t}" for s in sides for t in _TOTALS)),
+            *exprs(
+                *(f"count_if(side = '{s}') AS n_{s}_rows" for s in sides),
+                *(
+                    f"coalesce(sum(if(side = '{s}', {t}, 0)), 0) AS {s}_{t}"
+                    for s in sides
+                    for t in _TOTALS
+                ),
+            )
         )
         .selectExpr(
             *TEAM_DAY,
-            f"""CASE WHEN n_team_rows = 0 THEN 'no_team_row' WHEN n_player_rows = 0 THEN 'no_player_rows'
+            f"""CASE WHEN n_team_rows = 0 THEN 'no_team_row'
+                WHEN n_player_rows = 0 THEN 'no_player_rows'
                 WHEN {differs} THEN 'differs' END AS status""",
             f"* EXCEPT ({', '.join(TEAM_DAY)})",
         )

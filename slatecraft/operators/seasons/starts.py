@@ -5,7 +5,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from slatecraft.functions.cells import away_flag, number
-from slatecraft.functions.games import BATTER_POINTS, fantasy_score, game_date, is_start, singles, starter_name
+from slatecraft.functions.games import (
+    BATTER_POINTS,
+    fantasy_score,
+    game_date,
+    is_start,
+    singles,
+    starter_name,
+)
 from slatecraft.operators.groups import join_lookup, latest
 
 GAME = ["player_id", "season", "row_no"]
@@ -14,7 +21,22 @@ TEAM_GAME = ["team", "season", "row_no"]
 # traded player is not the roster's.
 TEAM_DAY = ["team", "season", "date_text"]
 
-COUNTS = ("pa", "ab", "r", "h", "doubles", "triples", "hr", "rbi", "bb", "so", "hbp", "sf", "sb", "bop")
+COUNTS = (
+    "pa",
+    "ab",
+    "r",
+    "h",
+    "doubles",
+    "triples",
+    "hr",
+    "rbi",
+    "bb",
+    "so",
+    "hbp",
+    "sf",
+    "sb",
+    "bop",
+)
 
 
 def current_games(game_logs: DataFrame) -> DataFrame:

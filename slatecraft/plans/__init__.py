@@ -1 +1 @@
-"""End-to-end jobs. Each takes input DataFrames and an output folder, and can safely be run again."""
+"""End-to-end jobs. They take DataFrames and an output folder, and can safely be run again."""

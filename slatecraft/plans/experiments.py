@@ -12,7 +12,7 @@ from slatecraft.functions import exprs
 from slatecraft.functions.cells import is_finite
 from slatecraft.operators.groups import join_lookup
 from slatecraft.operators.links import with_game_of_day
-from slatecraft.operators.search.engine import Search
+from slatecraft.operators.search.colony_search import Search
 from slatecraft.operators.search.settings import Settings
 from slatecraft.session import checkpoint, write_and_reread
 
@@ -23,12 +23,14 @@ _TUNED = ["alpha", "beta", "evaporation_rate"]
 
 
 def _trial(runs: DataFrame, pool: DataFrame, slots: DataFrame, seed: int) -> DataFrame:
-    """Per setting, how its winners compare with the best that any setting found for their slates."""
+    """Per setting, how its winners compare with the best that any setting found per slate."""
     runs = runs.selectExpr("*", f"concat_ws('|', slate_id, {', '.join(_TUNED)}) AS run_id")
     results = Search(runs, pool, slots, [Settings.metric]).best(seed)
     return (
         # A slate has one row per setting, so the grid bounds this window.
-        results.selectExpr(*_TUNED, "iters", "score", "max(score) OVER (PARTITION BY slate_id) AS top")
+        results.selectExpr(
+            *_TUNED, "iters", "score", "max(score) OVER (PARTITION BY slate_id) AS top"
+        )
         .where("top IS NOT NULL")
         .groupBy(*_TUNED, "iters")
         .agg(
@@ -53,15 +55,23 @@ def tune_settings(
     iterations, and the best one in `one_in` settings go on. One row per stage and setting;
     `is_kept` marks those that go on and, in the last stage, the single best.
     """
-    settings = F.array(*(F.struct(*(F.lit(float(v)).alias(n) for n, v in zip(_TUNED, row))) for row in grid))
+    settings = F.array(
+        *(F.struct(*(F.lit(float(v)).alias(n) for n, v in zip(_TUNED, row))) for row in grid)
+    )
     n_settings, stages = len(grid), []
     for stage, iters in enumerate(budgets, 1):
-        runs = slates.select("slate_id", "template_id", F.lit(iters).alias("iters"), settings.alias("grid"))
+        runs = slates.select(
+            "slate_id", "template_id", F.lit(iters).alias("iters"), settings.alias("grid")
+        )
         scores = _trial(runs.selectExpr("* EXCEPT (grid)", "inline(grid)"), pool, slots, seed)
         n_settings = 1 if stage == len(budgets) else math.ceil(n_settings / one_in)
-        place = f"row_number() OVER (PARTITION BY iters ORDER BY mean_ratio DESC, {', '.join(_TUNED)})"
+        place = (
+            f"row_number() OVER (PARTITION BY iters ORDER BY mean_ratio DESC, {', '.join(_TUNED)})"
+        )
         ranked = checkpoint(
-            scores.selectExpr(f"{stage} AS stage", "*", f"{place} AS place").selectExpr("*", f"place <= {n_settings} AS is_kept")
+            scores.selectExpr(f"{stage} AS stage", "*", f"{place} AS place").selectExpr(
+                "*", f"place <= {n_settings} AS is_kept"
+            )
         )
         settings = ranked.where("is_kept").agg(F.collect_list(F.struct(*_TUNED))).scalar()
         stages.append(ranked)
@@ -94,20 +104,41 @@ def forecast_driven_lineups(
     """
     players = write_and_reread(
         with_game_of_day(links, forecasts, "predicted_score", "fantasy_score AS actual").select(
-            "slate_id", "player_no", "position", "salary", "proj_points", "predicted_score", "actual"
+            "slate_id",
+            "player_no",
+            "position",
+            "salary",
+            "proj_points",
+            "predicted_score",
+            "actual",
         )
     )
     sides = {"site": "proj_points", "forecast": "forecast"}
-    runs = slates.select("slate_id", "template_id", F.explode(F.lit(list(sides.values()))).alias("metric"))
-    search = Search(runs.selectExpr("*", "concat(slate_id, '|', metric) AS run_id"), _with_forecast(players), slots, list(sides.values()))
+    runs = slates.select(
+        "slate_id", "template_id", F.explode(F.lit(list(sides.values()))).alias("metric")
+    )
+    search = Search(
+        runs.selectExpr("*", "concat(slate_id, '|', metric) AS run_id"),
+        _with_forecast(players),
+        slots,
+        list(sides.values()),
+    )
     outcomes = (
         search.best(seed)
         .selectExpr("slate_id", "metric", "explode(lineup.player_no) AS player_no")
         .join(players, ["slate_id", "player_no"])
         .groupBy("slate_id")
         .agg(
-            *exprs(*(f"sum(actual) FILTER (WHERE metric = '{m}') AS {side}_points" for side, m in sides.items())),
-            *exprs(*(f"count(actual) FILTER (WHERE metric = '{m}') AS {side}_n_scored" for side, m in sides.items())),
+            *exprs(
+                *(
+                    f"sum(actual) FILTER (WHERE metric = '{m}') AS {side}_points"
+                    for side, m in sides.items()
+                ),
+                *(
+                    f"count(actual) FILTER (WHERE metric = '{m}') AS {side}_n_scored"
+                    for side, m in sides.items()
+                ),
+            )
         )
     )
     return (

@@ -14,7 +14,9 @@ from slatecraft.sources import listings, projections
 from slatecraft.sources.page_files import read_page_files
 from slatecraft.sources.stored import StoredTable
 
-FAULTS_SCHEMA = "path string, saved_at timestamp, header string, reason string, n_cells int, n_names int"
+FAULTS_SCHEMA = (
+    "path string, saved_at timestamp, header string, reason string, n_cells int, n_names int"
+)
 
 
 def page_quarantine(spark: SparkSession, output: str) -> StoredTable:
@@ -37,7 +39,7 @@ def pool_table(spark: SparkSession, output: str) -> StoredTable:
 
 
 def load_saves(saves: DataFrame, output: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Parse saves of projection pages, for all or the named columns, and quarantine the rejected."""
+    """Parse `projection_saves`, keeping all or the named columns; quarantine the rejected."""
     parsed = projections.parse_saves(saves)
     parsed = checkpoint(parsed if columns is None else projections.keep_cells(parsed, columns))
     quarantine = page_quarantine(saves.sparkSession, output)
@@ -48,7 +50,9 @@ def load_saves(saves: DataFrame, output: str, columns: Sequence[str] | None = No
 def load_player_table(pages: DataFrame, kind: str, output: str) -> DataFrame:
     """The typed table of all current `batting` or `pitching` pages."""
     saves = projections.current_saves(projections.projection_saves(pages, [kind]))
-    return projections.player_table(load_saves(saves, output), kind).drop("path", "saved_at", "kind")
+    return projections.player_table(load_saves(saves, output), kind).drop(
+        "path", "saved_at", "kind"
+    )
 
 
 def load_listings(pages: DataFrame, output: str) -> DataFrame:

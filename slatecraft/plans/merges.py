@@ -42,10 +42,15 @@ class StartsTable:
 
     def __init__(self, spark: SparkSession, output: str):
         self._versions = StoredTable(
-            spark, f"{output}/start_versions", f"{self._KEY}, fetched_at timestamp, {self._FACTS}", ["season"]
+            spark,
+            f"{output}/start_versions",
+            f"{self._KEY}, fetched_at timestamp, {self._FACTS}",
+            ["season"],
         )
         history = "first_fetched_at timestamp, fetched_at timestamp, n_versions bigint"
-        self._games = StoredTable(spark, f"{output}/starts", f"{self._KEY}, {self._FACTS}, {history}", ["season"])
+        self._games = StoredTable(
+            spark, f"{output}/starts", f"{self._KEY}, {self._FACTS}, {history}", ["season"]
+        )
 
     def apply(self, game_logs: DataFrame) -> None:
         """Merge a batch of raw log rows. Seasons that it has no rows of are not touched."""
@@ -62,7 +67,11 @@ class StartsTable:
             .groupBy(*GAME)
             .agg(
                 F.max_by(F.struct(*facts), "fetched_at").alias("latest"),
-                *exprs("min(fetched_at) AS first_fetched_at", "max(fetched_at) AS fetched_at", "count(*) AS n_versions"),
+                *exprs(
+                    "min(fetched_at) AS first_fetched_at",
+                    "max(fetched_at) AS fetched_at",
+                    "count(*) AS n_versions",
+                ),
             )
             .selectExpr("* EXCEPT (latest)", "latest.*")
         )
@@ -82,8 +91,8 @@ class ProjectionTable:
 
     def __init__(self, spark: SparkSession, output: str):
         schema = """path string, team string, name string, position string, salary decimal(18,2),
-            proj_points double, first_saved_at timestamp, last_saved_at timestamp, is_listed boolean,
-            month int"""
+            proj_points double, first_saved_at timestamp, last_saved_at timestamp,
+            is_listed boolean, month int"""
         self._output = output
         self._table = StoredTable(spark, f"{output}/projections", schema, ["month"])
 
@@ -98,17 +107,23 @@ class ProjectionTable:
         empty = parsed.where("size(cells['Name']) = 0").select("path", "saved_at", "month")
         listed = projections.typed_rows(parsed, fields).unionByName(empty, allowMissingColumns=True)
         sightings = listed.selectExpr(
-            *self._PLAYER, *self._FACTS, "saved_at AS first_saved_at", "saved_at AS last_saved_at", "row_no"
+            *self._PLAYER,
+            *self._FACTS,
+            "saved_at AS first_saved_at",
+            "saved_at AS last_saved_at",
+            "row_no",
         )
         self._table.merge(sightings, self._combine)
 
     def _combine(self, stored: DataFrame, sightings: DataFrame) -> DataFrame:
+        recency = F.expr("struct(last_saved_at, -row_no)")
         players = (
             stored.unionByName(sightings, allowMissingColumns=True)
             .groupBy(*self._PLAYER)
             .agg(
-                F.max_by(F.struct(*self._FACTS), F.expr("struct(last_saved_at, -row_no)")).alias("latest"),
-                *exprs("min(first_saved_at) AS first_saved_at", "max(last_saved_at) AS last_saved_at"),
+                F.max_by(F.struct(*self._FACTS), recency).alias("latest"),
+                F.min("first_saved_at").alias("first_saved_at"),
+                F.max("last_saved_at").alias("last_saved_at"),
             )
         )
         pages = players.groupBy("path").agg(F.max("last_saved_at").alias("page_saved_at"))

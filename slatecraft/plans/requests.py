@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slatecraft.functions import exprs
-from slatecraft.functions.cells import MONEY
+from slatecraft.functions.fragments import MONEY, array_sum
 from slatecraft.operators.lineups.attempts import names_line, with_line_no
 from slatecraft.operators.pools import DEFAULT_AB_MIN, is_denied, qualified_batters
-from slatecraft.operators.search.engine import Search, winners
+from slatecraft.operators.search.colony_search import Search
+from slatecraft.operators.search.records import winners
 from slatecraft.operators.search.settings import Settings
 from slatecraft.plans.loading import load_pools
 from slatecraft.session import checkpoint, write_and_reread
@@ -37,14 +38,41 @@ def roster_lines(spark: SparkSession, output: str) -> StoredLines:
     return StoredLines(spark, f"{output}/roster_names")
 
 
-def _stage_winners(requests: DataFrame, pool: DataFrame, slots: DataFrame, stage: Settings, seed: int) -> DataFrame:
+def _stage_winners(
+    requests: DataFrame, pool: DataFrame, slots: DataFrame, stage: Settings, seed: int
+) -> DataFrame:
     """Search every request over its own pool."""
-    runs = stage.fill(requests.selectExpr("* EXCEPT (request_id)", "request_id AS run_id", "request_id AS slate_id"))
+    ids = ["request_id AS run_id", "request_id AS slate_id"]
+    runs = stage.fill(requests.selectExpr(*ids, "* EXCEPT (request_id)"))
     search = Search(runs, pool.withColumnRenamed("request_id", "slate_id"), slots, [stage.metric])
     return winners(search.attempts(seed)).selectExpr("run_id AS request_id", "picks")
 
 
-def two_stage_rosters(requests: DataFrame, pools: DataFrame, slots: DataFrame, seed: int = 0) -> DataFrame:
+def _slot_by_slot(outcomes: DataFrame, pools: DataFrame, slots: DataFrame) -> DataFrame:
+    """Unfold each request into the template's slots, with the pool's columns of their `picks`."""
+    template = slots.where(F.col("template_id") == PITCHER_STAGE.template_id).selectExpr(
+        "collect_list(struct(slot, position AS slot_position))"
+    )
+    filled = (
+        outcomes.withColumn("template", template.scalar())
+        .selectExpr("* EXCEPT (template)", "inline(template)")
+        .selectExpr("*", "get(filter(picks, pick -> pick.slot = slot), 0).player_no AS player_no")
+        .join(pools, ["folder", "player_no"], "left")
+    )
+    return with_line_no(filled, "request_id").selectExpr(
+        "folder",
+        "request_id",
+        "slot",
+        "slot_position",
+        "status",
+        "if(status = 'ok', line_no, NULL) AS line_no",
+        *_PLAYER_COLUMNS,
+    )
+
+
+def two_stage_rosters(
+    requests: DataFrame, pools: DataFrame, slots: DataFrame, seed: int = 0
+) -> DataFrame:
     """One row per request and slot, with the request's `status` and, if `ok`, the slot's player.
 
     The deny list applies to both stages; the allow list and the at-bat minimum only to batters.
@@ -58,36 +86,29 @@ def two_stage_rosters(requests: DataFrame, pools: DataFrame, slots: DataFrame, s
         )
     )
 
-    money_left = f"""aggregate(pitchers, cast({PITCHER_STAGE.cap} AS {MONEY}),
-        (left, pick) -> cast(left - pick.salary AS {MONEY}))"""
-    budgets = lengths.join(pitchers, "request_id").selectExpr("request_id", "iters", f"{money_left} AS cap")
+    money_left = f"cast({PITCHER_STAGE.cap} - {array_sum('pitchers.salary', MONEY)} AS {MONEY})"
+    budgets = lengths.join(pitchers, "request_id").selectExpr(
+        "request_id", "iters", f"{money_left} AS cap"
+    )
     hitters = qualified_batters(requests.join(pitchers, "request_id"), pools).where(
         "NOT array_contains(pitchers.player_no, player_no)"
     )
     batters = _stage_winners(budgets, hitters, slots, BATTER_STAGE, 2 * seed + 1)
 
+    pooled = pools.where("player_no = 0").selectExpr("folder", "true AS has_pool")
     outcomes = (
-        requests.join(pools.where("player_no = 0").selectExpr("folder", "true AS has_pool"), "folder", "left")
+        requests.join(pooled, "folder", "left")
         .join(pitchers, "request_id", "left")
         .join(batters, "request_id", "left")
         .selectExpr(
-            *("folder", "request_id", "concat(pitchers, picks) AS picks"),
+            "folder",
+            "request_id",
+            "concat(pitchers, picks) AS picks",
             """CASE WHEN has_pool IS NULL THEN 'no_pool' WHEN pitchers IS NULL THEN 'no_pitchers'
                 WHEN picks IS NULL THEN 'no_batters' ELSE 'ok' END AS status""",
         )
     )
-    template = slots.where(F.col("template_id") == PITCHER_STAGE.template_id).selectExpr(
-        "collect_list(struct(slot, position AS slot_position))"
-    )
-    filled = (
-        outcomes.withColumn("template", template.scalar())
-        .selectExpr("* EXCEPT (template)", "inline(template)")
-        .selectExpr("*", "get(filter(picks, pick -> pick.slot = slot), 0).player_no AS player_no")
-        .join(pools, ["folder", "player_no"], "left")
-    )
-    return with_line_no(filled, "request_id").selectExpr(
-        "folder", "request_id", "slot", "slot_position", "status", "if(status = 'ok', line_no, NULL) AS line_no", *_PLAYER_COLUMNS
-    )
+    return _slot_by_slot(outcomes, pools, slots)
 
 
 def serve_requests(
@@ -98,7 +119,7 @@ def serve_requests(
     seed: int = 0,
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
-    """Build, store and return the rosters of `requests`, leaving other requests' output as it is."""
+    """Build, store and return the rosters of `requests`; other requests' output stays as it is."""
     spark = pages.sparkSession
     pools = write_and_reread(load_pools(projection_saves(pages), output, requests))
     rosters = checkpoint(two_stage_rosters(requests, pools, slots, seed))
@@ -108,7 +129,11 @@ def serve_requests(
 
     files = roster_lines(spark, output)
     lines = rosters.groupBy(*exprs("request_id AS id", "status")).agg(names_line().alias("line"))
-    withdrawn = lines.where("status != 'ok'").join(files.read(), "id", "left_semi").withColumn("line", F.lit(""))
+    withdrawn = (
+        lines.where("status != 'ok'")
+        .join(files.read(), "id", "left_semi")
+        .withColumn("line", F.lit(""))
+    )
     changed = lines.where("status = 'ok'").unionByName(withdrawn)
     files.upsert(changed.withColumn("bucket", bucket_of("id", buckets)), ["id"])
     return rosters.drop("folder")

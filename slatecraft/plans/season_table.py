@@ -22,10 +22,14 @@ KEY = ("root", "roster_team", "player_id", "row_no", "team_row_no")
 
 def team_season_links(pages: DataFrame, roster_season: int = ROSTER_SEASON) -> DataFrame:
     """Follow each site's team index to the teams' roster pages of a season."""
-    return season_pages.season_links(pages, checkpoint(season_pages.team_links(pages)), roster_season)
+    return season_pages.season_links(
+        pages, checkpoint(season_pages.team_links(pages)), roster_season
+    )
 
 
-def unfetched_pages(pages: DataFrame, roster_season: int = ROSTER_SEASON, season: int = LOG_SEASON) -> DataFrame:
+def unfetched_pages(
+    pages: DataFrame, roster_season: int = ROSTER_SEASON, season: int = LOG_SEASON
+) -> DataFrame:
     """The URLs that the season table needs and the crawl has not delivered."""
     links = checkpoint(team_season_links(pages, roster_season))
     batters = season_pages.roster_links(pages, links.selectExpr("roster_url AS url"))
@@ -40,7 +44,11 @@ def _report(findings: DataFrame, path: str, keys: Sequence[str]) -> None:
 def load_rosters(pages: DataFrame, output: str, urls: DataFrame | None = None) -> DataFrame:
     """The batters of all or the given roster pages. Reports to `links_without_id`."""
     links = write_and_reread(season_pages.roster_links(pages, urls))
-    _report(season_pages.dropped_links(links), f"{output}/links_without_id", ["root", "team", "season", "href"])
+    _report(
+        season_pages.dropped_links(links),
+        f"{output}/links_without_id",
+        ["root", "team", "season", "href"],
+    )
     return season_pages.roster_batters(links)
 
 
@@ -61,12 +69,26 @@ def players_without_log(batters: DataFrame, logs: DataFrame) -> DataFrame:
 
 
 def season_rows(
-    batters: DataFrame, games: DataFrame, team_games: DataFrame, points: Mapping[str, float] = BATTER_POINTS
+    batters: DataFrame,
+    games: DataFrame,
+    team_games: DataFrame,
+    points: Mapping[str, float] = BATTER_POINTS,
 ) -> DataFrame:
     """The batters' starts, scored, between the roster's and the team log's columns."""
     starts = with_scores(games.where(is_start("inngs")), points)
-    starters = team_games.selectExpr("root", *TEAM_DAY, "row_no AS team_row_no", "starter_hand", "opposing_starter")
-    leading = ["root", "roster_team", "player_id", "name", "hand", "season", "row_no", "team_row_no"]
+    starters = team_games.selectExpr(
+        "root", *TEAM_DAY, "row_no AS team_row_no", "starter_hand", "opposing_starter"
+    )
+    leading = [
+        "root",
+        "roster_team",
+        "player_id",
+        "name",
+        "hand",
+        "season",
+        "row_no",
+        "team_row_no",
+    ]
     cells = [column for column in starts.columns if column not in leading]
     return (
         starts.join(batters, ["root", "player_id"])
@@ -93,9 +115,15 @@ def build_season_table(
     )
     of_season = pages.where(F.col("url").endswith(f"={season:d}"))
     logs = checkpoint(season_pages.player_log_pages(of_season, batters))
-    _report(players_without_log(batters, logs), f"{output}/players_without_log", ["url", "roster_team", "reason"])
+    _report(
+        players_without_log(batters, logs),
+        f"{output}/players_without_log",
+        ["url", "roster_team", "reason"],
+    )
 
-    rows = season_rows(batters, season_pages.player_games(logs), season_pages.team_games(of_season), points)
+    rows = season_rows(
+        batters, season_pages.player_games(logs), season_pages.team_games(of_season), points
+    )
     table = StoredTable(pages.sparkSession, f"{output}/season_table", rows.schema, ["season"])
     table.replace_partitions(rows, rebalance=False)
     return table.read().where(F.col("season") == season)

@@ -7,7 +7,7 @@ from dataclasses import fields
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slatecraft.operators.search.engine import Search
+from slatecraft.operators.search.colony_search import Search
 from slatecraft.operators.search.settings import Settings
 from slatecraft.plans.loading import load_pools, store_pools
 from slatecraft.plans.searches import in_waves, winner_table
@@ -35,7 +35,15 @@ def _named_lineups(results: DataFrame, pool: DataFrame) -> DataFrame:
         results.selectExpr("slate_id", "alpha", "score", "inline(lineup)")
         .join(names, ["slate_id", "player_no"], "left")
         .selectExpr(
-            "slate_id AS folder", "alpha", "slot", "slot_position", "player_no", "name", "salary", "proj_points", "score"
+            "slate_id AS folder",
+            "alpha",
+            "slot",
+            "slot_position",
+            "player_no",
+            "name",
+            "salary",
+            "proj_points",
+            "score",
         )
     )
 
@@ -49,9 +57,14 @@ def single_stage_lineups(
     site: str = ONE_PITCHER_SITE,
     settings: Settings = Settings(),
 ) -> DataFrame:
-    """The best lineup that one search finds for each of a site's slates on the dates (default: all)."""
+    """The best lineup that one search finds for each of a site's slates, slot by slot.
+
+    Without `dates`, all are searched. Folders that get no lineup are reported to `unsolved_table`.
+    """
     pages = select_slates(pages, [site], dates)
-    pool = write_and_reread(load_pools(projection_saves(pages), output).withColumnRenamed("folder", "slate_id"))
+    pool = write_and_reread(
+        load_pools(projection_saves(pages), output).withColumnRenamed("folder", "slate_id")
+    )
     runs = settings.fill(pool.where("player_no = 0").selectExpr("slate_id AS run_id", "slate_id"))
     results = checkpoint(Search(runs, pool, slots, [settings.metric]).best(seed))
     problems = (
@@ -86,10 +99,12 @@ def alpha_sweep(
         stored = stored.where(F.col("slate_date").isin(list(dates)))
     pool = stored.withColumnRenamed("folder", "slate_id")
 
-    grid = pool.where("player_no = 0").select("slate_id", F.explode(F.lit(sorted(set(map(float, alphas))))).alias("alpha"))
-    identity = ", ".join(["slate_id", *(setting.name for setting in fields(Settings)), f"{seed:d}L"])
-    runs = settings.fill(grid).selectExpr("*", f"concat_ws('|', {identity}) AS run_id")
-    finished = winner_table(pages.sparkSession, output, id_type="string")
+    each_alpha = F.explode(F.lit(sorted(set(map(float, alphas))))).alias("alpha")
+    runs = settings.fill(pool.where("player_no = 0").select("slate_id", each_alpha))
+    names = [setting.name for setting in fields(Settings)]
+    runs = runs.withColumn("run_id", F.concat_ws("|", "slate_id", *names, F.lit(seed)))
+    finished = winner_table(pages.sparkSession, f"{output}/sweep_winners", "string")
     for wave in in_waves(runs, waves):
-        finished.append(Search(finished.missing(wave, ["run_id"]), pool, slots, [settings.metric]).best(seed))
+        search = Search(finished.missing(wave, ["run_id"]), pool, slots, [settings.metric])
+        finished.append(search.best(seed))
     return _named_lineups(finished.read().join(runs, "run_id", "left_semi"), pool)

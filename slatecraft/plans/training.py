@@ -13,16 +13,22 @@ def _store_report(report: DataFrame, path: str) -> None:
     table.replace_partitions(report, rebalance=False)
 
 
-def evaluate_score_model(features: DataFrame, output: str, training_season: int = TRAINING_SEASON) -> DataFrame:
+def evaluate_score_model(
+    features: DataFrame, output: str, training_season: int = TRAINING_SEASON
+) -> DataFrame:
     """The next season's true and predicted scores. Reports the error to `score_model_report`."""
     held_out = forecasts.forecast_scores(features, training_season).where(
         f"season = {training_season + 1:d} AND fantasy_score IS NOT NULL"
     )
-    _store_report(forecasts.score_report(held_out, features, training_season), f"{output}/score_model_report")
+    _store_report(
+        forecasts.score_report(held_out, features, training_season), f"{output}/score_model_report"
+    )
     return held_out.select(*GAME, "fantasy_score", "predicted_score")
 
 
-def evaluate_home_run_model(features: DataFrame, output: str, training_season: int = TRAINING_SEASON) -> DataFrame:
+def evaluate_home_run_model(
+    features: DataFrame, output: str, training_season: int = TRAINING_SEASON
+) -> DataFrame:
     """The next season's home runs and their chances. Reports to `home_run_model_report`."""
     held_out = forecasts.forecast_home_runs(features, training_season).where(
         f"season = {training_season + 1:d} AND homered IS NOT NULL"

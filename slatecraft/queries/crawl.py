@@ -49,7 +49,9 @@ def unfetched_season_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def season_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The season table, stored and read back."""
-    return season_table.build_season_table(_pages(spark, data_dir), new_work_folder(spark, "season"))
+    return season_table.build_season_table(
+        _pages(spark, data_dir), new_work_folder(spark, "season")
+    )
 
 
 def season_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,7 +63,9 @@ def rejected_projection_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each unusable page is rejected, as read back from the quarantine."""
     output = new_work_folder(spark, "rejects")
     quarantine = loading.page_quarantine(spark, output)
-    quarantine.append(projections.page_faults(projections.parse_saves(_current_saves(spark, data_dir))))
+    quarantine.append(
+        projections.page_faults(projections.parse_saves(_current_saves(spark, data_dir)))
+    )
     return quarantine.read().drop("saved_at")
 
 
@@ -76,17 +78,31 @@ def qualified_batters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batters that each lineup request allows."""
     pages, requests = read_tables(spark, data_dir, "slate_pages", "lineup_requests")
     wanted = projections.current_saves(projections.projection_saves(pages, ["batting"]), requests)
-    batters = projections.player_table(projections.parse_saves(wanted), "batting", pools.POOL_INPUTS)
+    batters = projections.player_table(
+        projections.parse_saves(wanted), "batting", pools.POOL_INPUTS
+    )
     return pools.qualified_batters(requests, batters).select(
-        "request_id", "row_no", "name", "position", "team", "opposing_team", "salary", "woba", "proj_points"
+        "request_id",
+        "row_no",
+        "name",
+        "position",
+        "team",
+        "opposing_team",
+        "salary",
+        "woba",
+        "proj_points",
     )
 
 
 def projection_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changed between consecutive saves of each batting page."""
     pages = read_table(spark, data_dir, "slate_pages")
-    parsed = projections.parse_saves(projections.distinct_saves(projections.projection_saves(pages, ["batting"])))
-    return saves.projection_changes(checkpoint(projections.keep_cells(parsed, ["team", "name", *saves.WATCHED])))
+    parsed = projections.parse_saves(
+        projections.distinct_saves(projections.projection_saves(pages, ["batting"]))
+    )
+    return saves.projection_changes(
+        checkpoint(projections.keep_cells(parsed, ["team", "name", *saves.WATCHED]))
+    )
 
 
 def projection_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:

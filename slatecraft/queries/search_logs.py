@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slatecraft.operators.lineups import attempts, progress, swaps, variety
+from slatecraft.operators.lineups import attempts, itemsets, progress, swaps, variety
 from slatecraft.operators.lineups.attempts import ATTEMPT, SearchLog
 from slatecraft.operators.search import pheromone
 from slatecraft.operators.search.colonies import usable_players
@@ -13,7 +13,9 @@ from slatecraft.sources.tables import read_table, read_tables
 
 def read_search_log(spark: SparkSession, data_dir: str) -> SearchLog:
     """The logged attempts with their runs, pools and templates."""
-    return SearchLog(*read_tables(spark, data_dir, "ant_lineups", "search_runs", "pool_players", "lineup_slots"))
+    return SearchLog(
+        *read_tables(spark, data_dir, "ant_lineups", "search_runs", "pool_players", "lineup_slots")
+    )
 
 
 def lineup_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +49,9 @@ def best_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lineup_names_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each winning lineup as a line of names, written as text and read back."""
-    return searches.export_lineup_names(read_search_log(spark, data_dir), new_work_folder(spark, "names"))
+    return searches.export_lineup_names(
+        read_search_log(spark, data_dir), new_work_folder(spark, "names")
+    )
 
 
 def pending_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +106,7 @@ def player_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_player_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cores of two to four players that keep appearing together in a slate's lineups."""
-    return variety.frequent_player_sets(variety.complete_lineups(read_search_log(spark, data_dir)))
+    return itemsets.frequent_player_sets(variety.complete_lineups(read_search_log(spark, data_dir)))
 
 
 def approx_distinct_lineups(spark: SparkSession, data_dir: str) -> DataFrame:

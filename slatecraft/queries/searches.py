@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slatecraft.operators.search import colonies, optimum, selection
-from slatecraft.operators.search.engine import first_iteration
+from slatecraft.operators.search.colony_search import Search, ant_steps
 from slatecraft.operators.search.settings import Settings
 from slatecraft.plans import experiments, requests, searches, slates
 from slatecraft.queries.search_logs import read_search_log
@@ -56,7 +56,9 @@ def saved_pool_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_stopped_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of finishing every search that stopped midway."""
-    return searches.resume_stopped_searches(read_search_log(spark, data_dir), new_work_folder(spark, "resumed"))
+    return searches.resume_stopped_searches(
+        read_search_log(spark, data_dir), new_work_folder(spark, "resumed")
+    )
 
 
 def position_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,8 +86,16 @@ def weighted_slot_draws(spark: SparkSession, data_dir: str) -> DataFrame:
 def random_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every step of every ant in a first iteration over each archived slate."""
     archived, pool, slots = _archive(spark, data_dir)
-    steps = first_iteration(_one_run_each(archived), pool, slots, [Settings.metric])
-    return steps.withColumnRenamed("run_id", "slate_id")
+    runs = _one_run_each(archived).withColumn("iters", F.lit(1))
+    steps = ant_steps(Search(runs, pool, slots, [Settings.metric]))
+    return steps.withColumnRenamed("run_id", "slate_id").drop("iter")
+
+
+def build_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first iteration of every requested run, built by joins as for a pool of any size."""
+    runs, pool, slots = read_tables(spark, data_dir, "search_runs", "pool_players", "lineup_slots")
+    search = Search(runs.withColumn("iters", F.lit(1)), pool, slots, max_packed=0)
+    return ant_steps(search).drop("iter")
 
 
 def run_feasibility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +110,15 @@ def optimal_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         optimum.optimal_lineups(_one_run_each(archived), players, slots)
         .selectExpr("slate_id", "score", "inline(lineup)")
-        .selectExpr("slate_id", "slot", "slot_position", "score", "player_no", "salary", "metric_value AS proj_points")
+        .selectExpr(
+            "slate_id",
+            "slot",
+            "slot_position",
+            "score",
+            "player_no",
+            "salary",
+            "metric_value AS proj_points",
+        )
     )
 
 

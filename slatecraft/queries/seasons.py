@@ -31,7 +31,17 @@ def scored_starts(spark: SparkSession, data_dir: str) -> DataFrame:
 def opposing_starter_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scored start with the batter's hand and the opposing starting pitcher."""
     return _matchups(spark, data_dir).select(
-        *GAME, "team_row_no", "team", "opp", "date_text", "away", "fantasy_score", "hand", "starter_hand", "opposing_starter", "starter_name"
+        *GAME,
+        "team_row_no",
+        "team",
+        "opp",
+        "date_text",
+        "away",
+        "fantasy_score",
+        "hand",
+        "starter_hand",
+        "opposing_starter",
+        "starter_name",
     )
 
 
@@ -115,9 +125,13 @@ def batter_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def start_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each start's fantasy score as forecast by a model of the season before."""
-    return training.evaluate_score_model(_features(spark, data_dir), new_work_folder(spark, "scores"))
+    return training.evaluate_score_model(
+        _features(spark, data_dir), new_work_folder(spark, "scores")
+    )
 
 
 def home_run_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each start's chance of a home run as forecast by a model of the season before."""
-    return training.evaluate_home_run_model(_features(spark, data_dir), new_work_folder(spark, "homers"))
+    return training.evaluate_home_run_model(
+        _features(spark, data_dir), new_work_folder(spark, "homers")
+    )

@@ -49,4 +49,6 @@ def stream_best_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_search_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts, dead ends and active runs per slate and minute."""
     arrivals = _replayed(spark, data_dir, "ant_lineups")
-    return attempts.live_search_throughput(arrivals, new_work_folder(spark, "throughput")).catch_up()
+    return (
+        attempts.live_search_throughput(arrivals, new_work_folder(spark, "throughput")).catch_up()
+    )

@@ -27,7 +27,9 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """A session with the recommended settings; without `master`, spark-submit decides."""
     builder = SparkSession.builder.appName("slatecraft")
     if master:

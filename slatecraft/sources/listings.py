@@ -61,7 +61,7 @@ def listed_players(pages: DataFrame) -> DataFrame:
 
 
 def checked_players(players: DataFrame) -> DataFrame:
-    """Type the rows and add `starts`, the row's own fault as `reason`, and the page's `is_rejected`.
+    """Type the rows; add `starts`, the row's fault as `reason`, and the page's `is_rejected`.
 
     Listings have no player ids, so a row starts if any row of that name on its page is marked.
     The windows are bounded by the size of one page.

@@ -83,7 +83,9 @@ class StoredTable:
         """Rewrite the partitions that `rows` touch as `combine(stored rows, rows)`."""
         touched = []
         if self._has_data(self.path):
-            rows, seen = checkpoint_and_measure(rows, f"collect_set({self.partition_by[0]}) AS touched")
+            rows, seen = checkpoint_and_measure(
+                rows, f"collect_set({self.partition_by[0]}) AS touched"
+            )
             touched = seen["touched"]
         self.replace_partitions(combine(self.read(only=touched), rows))
 

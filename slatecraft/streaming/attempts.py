@@ -7,24 +7,32 @@ from pyspark.sql import functions as F
 
 from slatecraft.functions import exprs
 from slatecraft.operators.lineups.attempts import ATTEMPT, SearchLog, scored_attempts
-from slatecraft.operators.search.engine import winners
+from slatecraft.operators.search.records import winners
 from slatecraft.streaming.runtime import BatchLog, StreamJob, for_each_batch
 
 
 def live_best_lineups(log: SearchLog, output: str) -> StreamJob:
-    """Keep a board of each run's best lineup. `log.ants` is a stream; its other tables are static."""
-    schema = "run_id bigint, iter int, ant int, score double, salary decimal(18,2), player_nos array<int>"
+    """Keep a board of each run's best lineup. `log.ants` is a stream; the rest is static."""
+    schema = """run_id bigint, iter int, ant int, score double, salary decimal(18,2),
+        player_nos array<int>"""
     board = BatchLog(log.ants.sparkSession, f"{output}/live_best", schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        arrived = scored_attempts(replace(log, ants=batch), "player_nos").selectExpr(
-            *ATTEMPT, "score", "salary", "sort_array(player_nos) AS player_nos", f"{batch_id}L AS batch_id"
+        challengers = (
+            winners(scored_attempts(replace(log, ants=batch), "player_nos"))
+            .selectExpr(*ATTEMPT, "score", "salary", "sort_array(player_nos) AS player_nos")
+            .alias("new")
         )
-        earlier = board.read().where(F.col("batch_id") < batch_id)
-        board.write(winners(arrived.unionByName(earlier)).where(F.col("batch_id") == batch_id), batch_id)
+        holders = board.read().where(F.col("batch_id") < batch_id).alias("old")
+        is_no_worse = F.expr(
+            """old.run_id = new.run_id AND (old.score > new.score
+                OR old.score = new.score AND (old.iter, old.ant) <= (new.iter, new.ant))"""
+        )
+        board.write(challengers.join(holders, is_no_worse, "left_anti"), batch_id)
 
     attempts = log.ants.select(*ATTEMPT, "slate_id", "picks")
-    return StreamJob(for_each_batch(attempts, apply, f"{output}/live_best_progress"), lambda: board.current(["run_id"]))
+    writer = for_each_batch(attempts, apply, f"{output}/live_best_progress")
+    return StreamJob(writer, lambda: board.current(["run_id"]))
 
 
 def live_search_throughput(ants: DataFrame, output: str, max_delay: str | None = None) -> StreamJob:
@@ -34,12 +42,16 @@ def live_search_throughput(ants: DataFrame, output: str, max_delay: str | None =
     older minutes.
     """
     minute = ["slate_id", "window_start"]
-    schema = "slate_id bigint, window_start timestamp, n_ants bigint, n_dead_ends bigint, n_runs bigint"
+    schema = (
+        "slate_id bigint, window_start timestamp, n_ants bigint, n_dead_ends bigint, n_runs bigint"
+    )
     minutes = BatchLog(ants.sparkSession, f"{output}/throughput", schema)
     # An attempt is one event for itself and one for its run. Dropping the repeated events leaves
     # plain counts, so no minute has to keep a set of its runs.
     events = ants.selectExpr(
-        *("slate_id", "run_id", "timestamp_seconds(floor(unix_seconds(finished_at) / 60) * 60) AS window_start"),
+        "slate_id",
+        "run_id",
+        "timestamp_seconds(floor(unix_seconds(finished_at) / 60) * 60) AS window_start",
         """stack(2, iter, ant, coalesce(array_size(picks), 0) = 0, int(NULL), int(NULL), false)
             AS (iter, ant, is_dead_end)""",
     )
@@ -47,6 +59,15 @@ def live_search_throughput(ants: DataFrame, output: str, max_delay: str | None =
         (events.withWatermark("window_start", max_delay) if max_delay else events)
         .distinct()
         .groupBy(*minute)
-        .agg(*exprs("count(ant) AS n_ants", "count_if(is_dead_end) AS n_dead_ends", "count_if(ant IS NULL) AS n_runs"))
+        .agg(
+            *exprs(
+                "count(ant) AS n_ants",
+                "count_if(is_dead_end) AS n_dead_ends",
+                "count_if(ant IS NULL) AS n_runs",
+            )
+        )
+    )
+    return StreamJob(
+        for_each_batch(counts, minutes.write, f"{output}/throughput_progress"),
+        lambda: minutes.current(minute),
     )
-    return StreamJob(for_each_batch(counts, minutes.write, f"{output}/throughput_progress"), lambda: minutes.current(minute))

@@ -9,6 +9,11 @@ from slatecraft.operators.seasons.summaries import PLAYER_SEASON
 from slatecraft.sources.stored import StoredTable
 from slatecraft.streaming.runtime import BatchLog, Ledger, StreamJob, for_each_batch
 
+_SCORED_ROWS = """player_id string, season int, row_no int, fetched_at timestamp, is_start boolean,
+    score double"""
+_TOTALS = """player_id string, season int, n_starts bigint, n_scored bigint, total_score double,
+    best_score double"""
+
 
 def live_batter_totals(game_logs: DataFrame, output: str) -> StreamJob:
     """Keep each batter's season of starts summed up, as games and their corrections arrive.
@@ -17,24 +22,18 @@ def live_batter_totals(game_logs: DataFrame, output: str) -> StreamJob:
     scored rows go to a narrow ledger, from which each batch sums its own batters anew.
     """
     spark = game_logs.sparkSession
-    games = Ledger(
-        spark,
-        f"{output}/scored_rows",
-        "player_id string, season int, row_no int, fetched_at timestamp, is_start boolean, score double",
-        period="season",
-    )
-    totals = BatchLog(
-        spark,
-        f"{output}/batter_totals",
-        "player_id string, season int, n_starts bigint, n_scored bigint, total_score double, best_score double",
-    )
+    games = Ledger(spark, f"{output}/scored_rows", _SCORED_ROWS, period="season")
+    totals = BatchLog(spark, f"{output}/batter_totals", _TOTALS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        seasons = current_games(games.record(batch, batch_id, PLAYER_SEASON)).groupBy(*PLAYER_SEASON)
+        current = current_games(games.record(batch, batch_id, PLAYER_SEASON))
         sums = exprs(
-            "count_if(is_start) AS n_starts", "count(score) AS n_scored", "sum(score) AS total_score", "max(score) AS best_score"
+            "count_if(is_start) AS n_starts",
+            "count(score) AS n_scored",
+            "sum(score) AS total_score",
+            "max(score) AS best_score",
         )
-        totals.write(seasons.agg(*sums), batch_id)
+        totals.write(current.groupBy(*PLAYER_SEASON).agg(*sums), batch_id)
 
     scored = (
         scored_games(game_logs)
@@ -67,7 +66,11 @@ def live_starter_pairs(
         *GAME, "fetched_at", "team", "date_text", "fantasy_score"
     )
     starters = team_logs.selectExpr(
-        *TEAM_DAY, "row_no AS team_row_no", "fetched_at AS team_fetched_at", "starter_hand", "opposing_starter"
+        *TEAM_DAY,
+        "row_no AS team_row_no",
+        "fetched_at AS team_fetched_at",
+        "starter_hand",
+        "opposing_starter",
     )
     # A team row waits in each span of time that its window overlaps, so a start meets only the
     # fetches near its own, however often the game was fetched.
@@ -88,8 +91,20 @@ def live_starter_pairs(
     pairs = (
         starts.join(starters, [*TEAM_DAY, "span", "salt"])
         .where(f"team_fetched_at >= fetched_at - {gap} AND team_fetched_at <= fetched_at + {gap}")
-        .select(*GAME, "fetched_at", "team_row_no", "team_fetched_at", "team", "date_text", "fantasy_score", "starter_hand", "opposing_starter")
+        .select(
+            *GAME,
+            "fetched_at",
+            "team_row_no",
+            "team_fetched_at",
+            "team",
+            "date_text",
+            "fantasy_score",
+            "starter_hand",
+            "opposing_starter",
+        )
     )
     table = StoredTable(game_logs.sparkSession, f"{output}/starter_pairs", pairs.schema)
-    writer = pairs.writeStream.format("parquet").options(path=table.path, checkpointLocation=f"{table.path}_progress")
+    writer = pairs.writeStream.format("parquet").options(
+        path=table.path, checkpointLocation=f"{table.path}_progress"
+    )
     return StreamJob(writer, table.read)

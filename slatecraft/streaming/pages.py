@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slatecraft.functions import exprs
 from slatecraft.functions.paths import month_of
 from slatecraft.operators.groups import first_per_group, join_lookup
 from slatecraft.operators.pools import POOL_COLUMNS, POOL_INPUTS, player_pools
@@ -11,6 +10,15 @@ from slatecraft.plans.loading import FAULTS_SCHEMA
 from slatecraft.sources import projections
 from slatecraft.streaming.runtime import BatchLog, Ledger, StreamJob, for_each_batch
 
+_SAVE_TIMES = "folder string, kind string, saved_at timestamp, month int"
+_PARSED_SAVES = f"""{_SAVE_TIMES}, path string, cells map<string, array<string>>,
+    faults array<struct<header: string, reason: string, n_cells: int, n_names: int>>"""
+_POOLS = """folder string, players array<struct<player_no: int, name: string, position: string,
+    team: string, opposing_team: string, salary: decimal(18,2), proj_points: double,
+    woba: double>>"""
+_READINESS = """folder string, batting_at timestamp, pitching_at timestamp, ready_at timestamp,
+    n_refreshes bigint"""
+
 
 def _saves(pages: DataFrame) -> DataFrame:
     return projections.projection_saves(pages).withColumn("month", month_of("folder"))
@@ -24,19 +32,8 @@ def live_player_pools(pages: DataFrame, output: str) -> StreamJob:
     """
     spark = pages.sparkSession
     quarantine = BatchLog(spark, f"{output}/rejected_saves", FAULTS_SCHEMA)
-    saves = Ledger(
-        spark,
-        f"{output}/parsed_saves",
-        """path string, folder string, kind string, saved_at timestamp, cells map<string, array<string>>,
-        faults array<struct<header: string, reason: string, n_cells: int, n_names: int>>, month int""",
-        period="month",
-    )
-    pools = BatchLog(
-        spark,
-        f"{output}/live_pools",
-        """folder string, players array<struct<player_no: int, name: string, position: string,
-        team: string, opposing_team: string, salary: decimal(18,2), proj_points: double, woba: double>>""",
-    )
+    saves = Ledger(spark, f"{output}/parsed_saves", _PARSED_SAVES, period="month")
+    pools = BatchLog(spark, f"{output}/live_pools", _POOLS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         parsed = projections.parse_saves(projections.distinct_saves(batch))
@@ -50,15 +47,19 @@ def live_player_pools(pages: DataFrame, output: str) -> StreamJob:
         pools.write(changed.join(rebuilt, "folder", "left"), batch_id)
 
     writer = for_each_batch(_saves(pages), apply, f"{output}/live_pools_progress")
-    return StreamJob(writer, lambda: pools.current(["folder"]).selectExpr("folder", "inline(players)"))
+    return StreamJob(
+        writer, lambda: pools.current(["folder"]).selectExpr("folder", "inline(players)")
+    )
 
 
 def slate_readiness(saves: DataFrame) -> DataFrame:
     """Per folder: when each page first came, when both were there, and the saves since then."""
     firsts = saves.groupBy("folder").agg(
-        *exprs(*(f"min(if(kind = '{kind}', saved_at, NULL)) AS {kind}_at" for kind in projections.KINDS))
+        F.expr("min(if(kind = 'batting', saved_at, NULL)) AS batting_at"),
+        F.expr("min(if(kind = 'pitching', saved_at, NULL)) AS pitching_at"),
     )
-    ready_at = "if(batting_at IS NULL OR pitching_at IS NULL, NULL, greatest(batting_at, pitching_at))"
+    ready_at = """if(batting_at IS NULL OR pitching_at IS NULL, NULL,
+        greatest(batting_at, pitching_at))"""
     return (
         join_lookup(saves.select("folder", "kind", "saved_at").distinct(), firsts, ["folder"])
         .selectExpr("*", f"{ready_at} AS ready_at")
@@ -74,15 +75,11 @@ def live_slate_readiness(pages: DataFrame, output: str) -> StreamJob:
     ledger, from which each batch settles its own folders anew.
     """
     spark = pages.sparkSession
-    saves = Ledger(spark, f"{output}/save_times", "folder string, kind string, saved_at timestamp, month int", period="month")
-    readiness = BatchLog(
-        spark,
-        f"{output}/readiness",
-        "folder string, batting_at timestamp, pitching_at timestamp, ready_at timestamp, n_refreshes bigint",
-    )
+    saves = Ledger(spark, f"{output}/save_times", _SAVE_TIMES, period="month")
+    readiness = BatchLog(spark, f"{output}/readiness", _READINESS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         readiness.write(slate_readiness(saves.record(batch, batch_id, ["folder"])), batch_id)
 
-    arrivals = _saves(pages).drop("html")
-    return StreamJob(for_each_batch(arrivals, apply, f"{output}/readiness_progress"), lambda: readiness.current(["folder"]))
+    writer = for_each_batch(_saves(pages).drop("html"), apply, f"{output}/readiness_progress")
+    return StreamJob(writer, lambda: readiness.current(["folder"]))

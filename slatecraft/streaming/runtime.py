@@ -15,7 +15,9 @@ from slatecraft.sources.tables import SCHEMAS
 _FILE_BYTES = 16 << 20
 
 
-def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+def read_arrivals(
+    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the schema of an input table."""
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
@@ -50,7 +52,9 @@ class BatchLog:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of a batch."""
-        self._table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), rebalance=False)
+        self._table.replace_partitions(
+            rows.withColumn("batch_id", F.lit(batch_id)), rebalance=False
+        )
 
     def read(self) -> DataFrame:
         """The rows of all batches, with their `batch_id`."""
@@ -96,6 +100,12 @@ class StreamJob:
         return self.read()
 
 
-def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame, int], None], progress: str) -> DataStreamWriter:
+def for_each_batch(
+    stream: DataFrame, apply: Callable[[DataFrame, int], None], progress: str
+) -> DataStreamWriter:
     """A writer that hands the changed rows of each micro-batch to `apply`."""
-    return stream.writeStream.outputMode("update").option("checkpointLocation", progress).foreachBatch(apply)
+    return (
+        stream.writeStream.outputMode("update")
+        .option("checkpointLocation", progress)
+        .foreachBatch(apply)
+    )

@@ -37,7 +37,9 @@ def full_lineups(players: dict[int, dict], template: dict[str, str]) -> list[tup
     ]
 
 
-def assert_legal(picks: list[dict], players: dict[int, dict], template: dict[str, str], cap) -> float:
+def assert_legal(
+    picks: list[dict], players: dict[int, dict], template: dict[str, str], cap
+) -> float:
     """Check a lineup against the rules and return its score."""
     lineup = [players[pick["player_no"]] for pick in picks]
     assert sorted(pick["slot"] for pick in picks) == sorted(template)
@@ -47,8 +49,10 @@ def assert_legal(picks: list[dict], players: dict[int, dict], template: dict[str
     return total(lineup, "value")
 
 
-def outcome_chances(players: dict[int, dict], template: dict[str, str], cap, weights: dict) -> Counter:
-    """The exact chance that an ant ends with each set of (slot, player); the empty set is failure."""
+def outcome_chances(
+    players: dict[int, dict], template: dict[str, str], cap, weights: dict
+) -> Counter:
+    """An ant's exact chance of each set of (slot, player); the empty set is failure."""
     chances = Counter()
 
     def walk(open_slots: frozenset, picks: frozenset, remaining, chance: float) -> None:
@@ -56,7 +60,11 @@ def outcome_chances(players: dict[int, dict], template: dict[str, str], cap, wei
             chances[picks] += chance
         for slot in open_slots:
             free = players.keys() - {number for _, number in picks}
-            fit = [n for n in free if holds(players[n], template[slot]) and players[n]["salary"] <= remaining]
+            fit = [
+                n
+                for n in free
+                if holds(players[n], template[slot]) and players[n]["salary"] <= remaining
+            ]
             if not fit:
                 chances[frozenset()] += chance / len(open_slots)
             for number in fit:

@@ -15,7 +15,17 @@ TEMPLATES = {
     "two": {"P1": "P", "OF1": "OF"},
 }
 _NAN, _INFINITY = float("nan"), float("inf")
-_NAMES = ["Ann Lee", "Añn Lée", " ANN LEA\xa0", "Bo", "B", "Cy O'Day", "Cy Dday", "Di\r\nFox", "..."]
+_NAMES = [
+    "Ann Lee",
+    "Añn Lée",
+    " ANN LEA\xa0",
+    "Bo",
+    "B",
+    "Cy O'Day",
+    "Cy Dday",
+    "Di\r\nFox",
+    "...",
+]
 _DATES = ["Apr 6", "Apr 7", "Apr 7(2)", "May 1", "May 12", "Jun 3(1)"]
 
 
@@ -38,7 +48,9 @@ def _pool(draw: random.Random, slate_id: int) -> list[dict]:
             name=_rarely(draw, draw.choice(_NAMES), None, ""),
             position=_rarely(draw, position, None, "", "of", "C/ OF"),
             team=_rarely(draw, draw.choice("AB"), None),
-            salary=_rarely(draw, Decimal(draw.choice(["9000", "12000", "12500.25", "16000"])), None, 0),
+            salary=_rarely(
+                draw, Decimal(draw.choice(["9000", "12000", "12500.25", "16000"])), None, 0
+            ),
             proj_points=_rarely(draw, draw.randrange(1, 40) / 4, None, _NAN, _INFINITY, -30.0, 0.0),
             woba=_rarely(draw, draw.randrange(250, 260) / 1000, None, _NAN),
         )
@@ -49,7 +61,13 @@ def _pool(draw: random.Random, slate_id: int) -> list[dict]:
 def _runs(draw: random.Random) -> list[dict]:
     usual = dict(template_id="four", metric="proj_points", beta=0.5, evaporation_rate=0.05)
     usual |= dict(iters=4, cap=Decimal(50000), q=10.0, requested_at=at(0))
-    odd = [dict(q=0.0), dict(q=-1.0), dict(evaporation_rate=1.0), dict(metric="luck"), dict(iters=0)]
+    odd = [
+        dict(q=0.0),
+        dict(q=-1.0),
+        dict(evaporation_rate=1.0),
+        dict(metric="luck"),
+        dict(iters=0),
+    ]
     odd += [dict(template_id="none"), dict(cap=Decimal(100)), dict(slate_id=99), dict(beta=0.0)]
     odd += [dict(template_id="two"), dict(metric="woba", q=0.35), dict(cap=Decimal(42000))] * 2
     return [
@@ -75,7 +93,12 @@ def _attempts(draw: random.Random, runs: list[dict], pool: list[dict]) -> list[d
         players = [player for player in pool if player["slate_id"] == run["slate_id"]]
         for iteration in draw.choice([[0, 1], [0, 1, 2, 3], [-1, 0, 2, 300], [1, 2]]):
             attempts += [
-                dict(run_id=run["run_id"], iter=iteration, ant=ant, finished_at=at(draw.random() / 20))
+                dict(
+                    run_id=run["run_id"],
+                    iter=iteration,
+                    ant=ant,
+                    finished_at=at(draw.random() / 20),
+                )
                 | dict(slate_id=_rarely(draw, run["slate_id"], 98, chance=0.01))
                 | dict(picks=_picks(draw, template, players))
                 for ant in _rarely(draw, range(7), range(3), [*range(7), 700])
@@ -89,7 +112,9 @@ def _fetches(draw: random.Random) -> list:
 
 def _game(draw: random.Random) -> dict:
     junk = (None, "", "--", "NaN", "1d", " 2\xa0", "+1", "1.5")
-    return {count: _rarely(draw, draw.choice("0001123"), *junk, chance=0.02) for count in COUNTS} | dict(
+    return {
+        count: _rarely(draw, draw.choice("0001123"), *junk, chance=0.02) for count in COUNTS
+    } | dict(
         team=_rarely(draw, draw.choice("AAAB"), None, "", "Z"),
         date_text=_rarely(draw, draw.choice(_DATES), None, "", "Feb 30", "Apr 123", "Sep 9"),
         away=draw.choice(["@", "@", "", None, " @"]),

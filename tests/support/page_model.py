@@ -13,7 +13,14 @@ from tests.support.tables import grouped
 
 NBSP = "\xa0"
 PADDING = " \t\n\v\f\r" + NBSP
-TEXT_COLUMNS = ("name", "position", "hand", "opposing_team", "opposing_pitcher", "opposing_pitcher_hand")
+TEXT_COLUMNS = (
+    "name",
+    "position",
+    "hand",
+    "opposing_team",
+    "opposing_pitcher",
+    "opposing_pitcher_hand",
+)
 
 
 class Node:
@@ -120,14 +127,20 @@ class Projection:
     def __init__(self, path: str, page: Node):
         self.folder, self.kind = path.removesuffix(".html").rsplit("/", 1)
         cells = {field: column(page, field.header) for field in LAYOUTS[self.kind]}
-        self.columns = [dict(path=path, header=f.header, cells=c) for f, c in cells.items() if c is not None]
+        self.columns = [
+            dict(path=path, header=f.header, cells=c) for f, c in cells.items() if c is not None
+        ]
         names = column(page, "Name")
         n_names = None if names is None else len(names)
         self.faults, self.rows, self.unreadable = [], [], []
         for field, texts in cells.items():
             if texts is None or len(texts) < (n_names or 0):
-                reason, n = ("missing_header", None) if texts is None else ("short_column", len(texts))
-                self.faults.append(dict(path=path, header=field.header, reason=reason, n_cells=n, n_names=n_names))
+                reason, n = (
+                    ("missing_header", None) if texts is None else ("short_column", len(texts))
+                )
+                self.faults.append(
+                    dict(path=path, header=field.header, reason=reason, n_cells=n, n_names=n_names)
+                )
         for i in range(0 if self.faults else n_names):
             row = {field.name: convert(field.name, texts[i]) for field, texts in cells.items()}
             self.rows.append(dict(folder=self.folder, row_no=i, **row))
@@ -153,12 +166,25 @@ def current_projections(history: dict) -> list[Projection]:
 
 def pools(history: dict) -> list[dict]:
     pages = {(page.folder, page.kind): page.rows for page in current_projections(history)}
-    columns = ("folder", "name", "position", "team", "opposing_team", "salary", "proj_points", "woba")
+    columns = (
+        "folder",
+        "name",
+        "position",
+        "team",
+        "opposing_team",
+        "salary",
+        "proj_points",
+        "woba",
+    )
     result = []
     for (folder, kind), batters in pages.items():
         if kind == "batting" and batters and pages.get((folder, "pitching")):
-            players = [row for row in batters if (row["batting_order"] or 0) > 0] + pages[folder, "pitching"]
-            result += [{c: row.get(c) for c in columns} | {"player_no": i} for i, row in enumerate(players)]
+            players = [
+                row for row in batters if (row["batting_order"] or 0) > 0
+            ] + pages[folder, "pitching"]
+            result += [
+                {c: row.get(c) for c in columns} | {"player_no": i} for i, row in enumerate(players)
+            ]
     return result
 
 
@@ -179,8 +205,19 @@ def changes(history: dict) -> list[dict]:
                 old, new = before.get((team, name), {}), after.get((team, name), {})
                 if not old or not new or any(old[c] != new[c] for c in watched):
                     change = "changed" if old and new else "added" if new else "removed"
-                    values = {f"old_{c}": old.get(c) for c in watched} | {f"new_{c}": new.get(c) for c in watched}
-                    result.append(dict(path=path, saved_at=saved_at, team=team, name=name, change=change, **values))
+                    values = {f"old_{c}": old.get(c) for c in watched} | {
+                        f"new_{c}": new.get(c) for c in watched
+                    }
+                    result.append(
+                        dict(
+                            path=path,
+                            saved_at=saved_at,
+                            team=team,
+                            name=name,
+                            change=change,
+                            **values,
+                        )
+                    )
     return result
 
 
@@ -210,7 +247,10 @@ def listed_players(data_dir: str) -> list[dict]:
     result = []
     for path, page in current(data_dir, "listing_pages").items():
         for row_no, row in enumerate(page.all("tr", _with_class("Cur-p"))):
-            nodes = {field: row.first(where=_labelled(f"player-{label}")) for field, label in labels.items()}
+            nodes = {
+                field: row.first(where=_labelled(f"player-{label}"))
+                for field, label in labels.items()
+            }
             nodes["name"] = row.first(where=_with_class("Td-n"))
             nodes["team"] = nodes["matchup"] and nodes["matchup"].first(where=_with_class("Fw-b"))
             icon = row.first("i", _labelled("player-is-in-lineup", "player-is-starting"))
@@ -226,7 +266,11 @@ def listing_starters(data_dir: str) -> list[dict]:
         if any(None in player.values() for player in players):
             continue
         kept = [
-            player | dict(salary=number(player["salary"].replace("$", ""), Decimal), fppg=number(player["fppg"]))
+            player
+            | dict(
+                salary=number(player["salary"].replace("$", ""), Decimal),
+                fppg=number(player["fppg"]),
+            )
             for player in players
             if player["name"] in marked
         ]
@@ -254,55 +298,93 @@ class Crawl:
     def season_links(self) -> list[dict]:
         result = []
         for page, root in self._matching("/teams/"):
-            rows = page.first("tbody").all("tr", lambda row: not row["class"]) if page.first("tbody") else []
-            for link_no, href in enumerate(dict.fromkeys(row.first("a")["href"] for row in rows if row.first("a"))):
+            rows = (
+                page.first("tbody").all("tr", lambda row: not row["class"])
+                if page.first("tbody")
+                else []
+            )
+            for link_no, href in enumerate(
+                dict.fromkeys(row.first("a")["href"] for row in rows if row.first("a"))
+            ):
                 history = self.pages.get(root + href)
                 cell = history and history.first("td", lambda cell: cell.text == "2016")
                 link = cell and cell.first("a")
-                roster = dict(roster_url=link and root + link["href"], team=link and link["href"].split("/")[2])
+                roster = dict(
+                    roster_url=link and root + link["href"],
+                    team=link and link["href"].split("/")[2],
+                )
                 result.append(dict(root=root, team_url=root + href, link_no=link_no, **roster))
         return result
 
     def team_links(self) -> list[dict]:
-        return [{c: link[c] for c in ("root", "team_url", "link_no")} for link in self.season_links()]
+        return [
+            {c: link[c] for c in ("root", "team_url", "link_no")} for link in self.season_links()
+        ]
 
     def roster_links(self) -> list[dict]:
         result = []
         for page, root, team, season in self._matching(r"/teams/([^/]+)/(\d{4})\.shtml"):
             table = page.first("table", lambda table: table["id"] == "team_batting")
             rows = [row.all("td") for row in table.all("tr")] if table else []
-            links = [(before.text, link) for row in rows for before, cell in pairwise(row) for link in cell.all("a")]
+            links = [
+                (before.text, link)
+                for row in rows
+                for before, cell in pairwise(row)
+                for link in cell.all("a")
+            ]
             for link_no, (position, link) in enumerate(links):
                 match = re.match(r"/players/\w/(\w+)\.shtml", link["href"], re.ASCII)
-                place = dict(root=root, team=team, season=int(season), link_no=link_no, href=link["href"])
-                player = dict(name=link.text, is_lefty="*" in link.parent.text, player_id=match and match[1])
+                place = dict(
+                    root=root, team=team, season=int(season), link_no=link_no, href=link["href"]
+                )
+                player = dict(
+                    name=link.text, is_lefty="*" in link.parent.text, player_id=match and match[1]
+                )
                 result.append(place | player | {"position": position})
         return [link for link in result if link["position"] != "P"]
 
     def batters(self) -> list[dict]:
         keys = ("root", "team", "season", "player_id")
         return [
-            dict(zip(keys, key), name=links[-1]["name"], hand="RL"[any(link["is_lefty"] for link in links)])
+            dict(
+                zip(keys, key),
+                name=links[-1]["name"],
+                hand="RL"[any(link["is_lefty"] for link in links)],
+            )
             for key, links in grouped(self.roster_links(), *keys).items()
             if key[-1]
         ]
 
     def player_games(self) -> list[dict]:
         texts, result = ("gtm", "date_text", "team", "opp", "rslt", "inngs", "pos"), []
-        for page, root, player_id, season in self._matching(r"/players/gl\.cgi\?id=(.+)&t=b&year=(\d{4})"):
+        for page, root, player_id, season in self._matching(
+            r"/players/gl\.cgi\?id=(.+)&t=b&year=(\d{4})"
+        ):
             rows = self._cells(page.first("table", lambda table: table["id"] == "batting_gamelogs"))
             for row_no, cells in enumerate((cells for cells in rows if cells and cells[0]), 1):
                 raw = dict(zip(GAME_CELLS, cells))
                 game = {c: raw.get(c) if c in texts else number(raw.get(c)) for c in GAME_CELLS}
                 game["away"] = int(raw.get("away") == "@")
-                result.append(dict(root=root, player_id=player_id, season=int(season), row_no=row_no, **game))
+                result.append(
+                    dict(root=root, player_id=player_id, season=int(season), row_no=row_no, **game)
+                )
         return result
 
     def team_games(self) -> list[dict]:
-        columns = dict(date_text="Date", opp="Opp", rslt="Rslt", starter_hand="Thr", opposing_starter="Opp. Starter (GmeSc)")
+        columns = dict(
+            date_text="Date",
+            opp="Opp",
+            rslt="Rslt",
+            starter_hand="Thr",
+            opposing_starter="Opp. Starter (GmeSc)",
+        )
         result = []
-        for page, root, team, season in self._matching(r"/teams/tgl\.cgi\?team=(.+)&t=b&year=(\d{4})"):
-            headers = ["Away" if i == 3 else header.text for i, header in enumerate(page.all("th")[:32])]
+        for page, root, team, season in self._matching(
+            r"/teams/tgl\.cgi\?team=(.+)&t=b&year=(\d{4})"
+        ):
+            headers = [
+                "Away" if i == 3 else header.text for i, header in enumerate(page.all("th")[:32])
+            ]
             for row_no, cells in enumerate(filter(None, self._cells(page)), 1):
                 raw = dict(reversed(list(zip(headers, cells))))
                 game = {name: raw.get(header) for name, header in columns.items()}
@@ -312,24 +394,34 @@ class Crawl:
 
     def rostered(self) -> list[dict]:
         urls = {link["roster_url"] for link in self.season_links()}
-        return [b for b in self.batters() if f"{b['root']}/teams/{b['team']}/{b['season']}.shtml" in urls]
+        return [
+            b
+            for b in self.batters()
+            if f"{b['root']}/teams/{b['team']}/{b['season']}.shtml" in urls
+        ]
 
     def season_table(self) -> list[dict]:
         weights = dict(h=3, doubles=2, triples=5, hr=7, rbi=2, r=2, bb=2, hbp=2, sb=5)
         batters, days, result = self.rostered(), {}, []
         for day in self.team_games():
-            days.setdefault((day["root"], day["team"], day["season"], day["date_text"]), []).append(day)
+            days.setdefault(
+                (day["root"], day["team"], day["season"], day["date_text"]), []
+            ).append(day)
         for game in self.player_games():
             if game["season"] != 2015 or not re.search("GS|CG", game["inngs"] or ""):
                 continue
             hits = [game[c] for c in ("h", "doubles", "triples", "hr")]
             game["singles"] = None if None in hits else hits[0] - sum(hits[1:])
             is_scored = all(game[c] is not None for c in weights)
-            game["fantasy_score"] = sum(w * game[c] for c, w in weights.items()) if is_scored else None
+            game["fantasy_score"] = (
+                sum(w * game[c] for c, w in weights.items()) if is_scored else None
+            )
             for batter in batters:
                 if (batter["root"], batter["player_id"]) == (game["root"], game["player_id"]):
                     for day in days.get((game["root"], game["team"], 2015, game["date_text"]), []):
                         starter = {c: day[c] for c in ("starter_hand", "opposing_starter")}
-                        roster = dict(roster_team=batter["team"], name=batter["name"], hand=batter["hand"])
+                        roster = dict(
+                            roster_team=batter["team"], name=batter["name"], hand=batter["hand"]
+                        )
                         result.append(game | roster | starter | {"team_row_no": day["row_no"]})
         return result

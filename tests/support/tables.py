@@ -74,7 +74,12 @@ def slate_saves(folder: str, pitcher: str = "P", hours: float = 0, prefix: str =
     for kind, (positions, salary) in pages.items():
         players = [
             {"Name": f"{prefix}{team} {kind} {i}", "Team": team, "Position": position}
-            | {"Salary": salary, "Points": 5 + i + edge, "wOBA": f".3{i}{edge}", "AB": 40 + 60 * edge}
+            | {
+                "Salary": salary,
+                "Points": 5 + i + edge,
+                "wOBA": f".3{i}{edge}",
+                "AB": 40 + 60 * edge,
+            }
             for edge, team in enumerate(["AAA", "BBB"])
             for i, position in enumerate(positions)
         ]

@@ -13,23 +13,45 @@ NBSP = "\xa0"
 NOT_NUMBERS = dict.fromkeys(["", ".", "--", "NaN", "1d", "1e3", "1,000", "1.2.3", "٣", "1 ", None])
 
 CONVERSIONS = {
-    cells.number: {".312": 0.312, "+120": 120, "5.": 5, f"\v -0.05{NBSP}\n": -0.05, NBSP: None} | NOT_NUMBERS,
+    cells.number: {".312": 0.312, "+120": 120, "5.": 5, f"\v -0.05{NBSP}\n": -0.05, NBSP: None}
+    | NOT_NUMBERS,
     cells.number_or_zero: {NBSP: 0, "N/A": 0, " N/A": None, NBSP * 2: None, "7": 7} | NOT_NUMBERS,
     cells.strict_number: {" 8.5": 8.5, None: None},
     cells.percent: {"45.2%": 45.2, NBSP: 0, "N/A": None, "%": None},
-    cells.salary_in_thousands: {"$16.1K": 16100, " $4K ": 4000, "$3500": 3500000, "$1,000": None, "9" * 30: None},
+    cells.salary_in_thousands: {
+        "$16.1K": 16100,
+        " $4K ": 4000,
+        "$3500": 3500000,
+        "$1,000": None,
+        "9" * 30: None,
+    },
     cells.salary_in_dollars: {"$23": 23, "$ 7.25": Decimal("7.25"), "$3K": None},
     cells.team_code: {"@MIA": "MIA", f"@ MIA{NBSP}": "MIA", "A B": "A B"},
     cells.presence_flag: {NBSP: 0, "N": 1, "": 1},
     cells.away_flag: {"@": 1, " @": 0, "": 0, None: 0},
-    games.is_start: {"CG": True, "CG(10)": True, "GS-8": True, "7-GF": False, "cg": False, None: False},
-    games.starter_name: {"K.Orv(55)": "K.Orv", "K.Orv (-2)": "K.Orv", "K(1)x": "K(1)x", "(5)": None},
+    games.is_start: {
+        "CG": True,
+        "CG(10)": True,
+        "GS-8": True,
+        "7-GF": False,
+        "cg": False,
+        None: False,
+    },
+    games.starter_name: {
+        "K.Orv(55)": "K.Orv",
+        "K.Orv (-2)": "K.Orv",
+        "K(1)x": "K(1)x",
+        "(5)": None,
+    },
     names.folded_name: {"Añn O'Lée Jr.": "annoleejr", "ﬁＸ": "fix", "Ø 3": "", None: None},
     paths.folder_of: {"a/b/batting.html": "a/b", "/x": ""},
     paths.site_of: {"data/solo/odd": "solo", "other/solo/x": None},
     paths.date_of: {"data/s/02-29-96/x": date(2096, 2, 29), "data/s/02-30-16": None, "x": None},
     paths.month_of: {"data/s/06-17-16": 201606, "data/s/06-17-166": 0},
-    paths.player_id_from_link: {"/players/o/one01.shtml#x": "one01", "/players/d/d.x01.shtml": None},
+    paths.player_id_from_link: {
+        "/players/o/one01.shtml#x": "one01",
+        "/players/d/d.x01.shtml": None,
+    },
     paths.team_from_link: {"/teams/ABC/2016.shtml": "ABC", "/teams": None},
     positions.held_positions: {"1B/OF": ["1B", "OF"], "OF/OF": ["OF"], "C/ OF": ["C", " OF"]},
     positions.display_rank: {"SP": 0, "OF": 6, "P": 7, None: 7},
@@ -51,7 +73,11 @@ def test_strict_number_fails_on_other_text(spark):
 
 
 def test_game_date(spark):
-    expected = {"Apr 6": date(2015, 4, 6), "Jun 3(2)": date(2015, 6, 3), "Oct 12 susp": date(2015, 10, 12)}
+    expected = {
+        "Apr 6": date(2015, 4, 6),
+        "Jun 3(2)": date(2015, 6, 3),
+        "Oct 12 susp": date(2015, 10, 12),
+    }
     expected |= dict.fromkeys(["Feb 29", "apr 6", "Apr", "Apr 123", " Apr 6", "April 6", "", None])
     assert evaluate(spark, games.game_date("text", "2015"), expected) == expected
 
@@ -63,14 +89,21 @@ def test_holding_a_position_means_a_whole_token(spark):
 
 def test_fantasy_score_with_default_and_own_points(spark):
     counts = dict(h=3, doubles=1, triples=0, hr=1, rbi=2, r=2, bb=1, hbp=0, sb=1)
-    game = frame(spark, ", ".join(f"{name} double" for name in counts), [counts, counts | {"sb": None}])
+    game = frame(
+        spark, ", ".join(f"{name} double" for name in counts), [counts, counts | {"sb": None}]
+    )
     assert with_scores(game).select("singles", "fantasy_score").collect() == [(1, 33), (1, None)]
     assert with_scores(game, {"singles": 0.5, "hr": 4}).first().fantasy_score == 4.5
 
 
 def test_tail_probabilities_match_their_closed_forms(spark):
-    tails = [probability.two_sided_normal_p("x"), *(probability.two_sided_t_p("x", n) for n in "12")]
-    values = frame(spark, "x double", [(0.0,), (-0.7,), (6.0,), (None,)]).select("x", *tails).collect()
+    tails = [
+        probability.two_sided_normal_p("x"),
+        *(probability.two_sided_t_p("x", n) for n in "12"),
+    ]
+    values = (
+        frame(spark, "x double", [(0.0,), (-0.7,), (6.0,), (None,)]).select("x", *tails).collect()
+    )
     assert values.pop() == (None,) * 4
     for x, normal, one, two in values:
         assert normal == pytest.approx(math.erfc(abs(x) / math.sqrt(2)), rel=1e-9)

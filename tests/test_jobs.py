@@ -15,8 +15,8 @@ from slatecraft.queries import search_logs_sql, seasons_sql
 from slatecraft.queries import searches as search_queries
 from slatecraft.queries.search_logs import read_search_log
 from slatecraft.sources.tables import read_table
-from tests.support import lineup_model as model
 from tests.support import page_model
+from tests.support import lineup_model as model
 from tests.support.compare import assert_same_rows, rows_of, sql_rows
 from tests.support.odd_archive import TEMPLATES
 from tests.support.tables import data_files, frame, grouped, load_rows, slate_saves
@@ -41,20 +41,29 @@ def pools(data_dir) -> dict:
 
 
 def stored_lines(folder: str) -> dict[int, str]:
-    lines = [line for file in data_files(folder) for line in Path(file).read_text("utf-8").splitlines()]
+    lines = [
+        line for file in data_files(folder) for line in Path(file).read_text("utf-8").splitlines()
+    ]
     return {int(key): names for key, names in (line.split("\t", 1) for line in lines)}
 
 
 @pytest.mark.parametrize(
     ("query", "keys", "per_folder"),
-    [(search_queries.single_stage_lineup, ["folder"], 1), (search_queries.alpha_sweep, ["folder", "alpha"], 11)],
+    [
+        (search_queries.single_stage_lineup, ["folder"], 1),
+        (search_queries.alpha_sweep, ["folder", "alpha"], 11),
+    ],
 )
-def test_every_one_pitcher_slate_gets_legal_lineups(spark, data_dir, pools, templates, query, keys, per_folder):
+def test_every_one_pitcher_slate_gets_legal_lineups(
+    spark, data_dir, pools, templates, query, keys, per_folder
+):
     lineups = grouped(rows_of(query(spark, data_dir)), *keys)
     assert len(lineups) == per_folder * sum(folder.startswith("data/solo/") for folder in pools)
     for picks in lineups.values():
         players = model.usable(pools[picks[0]["folder"]], "proj_points")
-        assert picks[0]["score"] == pytest.approx(model.assert_legal(picks, players, templates["nine"], 50000))
+        assert picks[0]["score"] == pytest.approx(
+            model.assert_legal(picks, players, templates["nine"], 50000)
+        )
         assert all(pick["name"] == players[pick["player_no"]]["name"] for pick in picks)
 
 
@@ -62,7 +71,9 @@ def test_unsolved_slates_are_reported(spark, slots, output):
     saves = slate_saves(SOLO[0], pitcher="SP") + slate_saves(SOLO[1])[:1] + slate_saves(SOLO[2])
     dates = [date(2016, 6, 1), date(2016, 6, 2)]
     lineups = slates.single_stage_lineups(frame(spark, "slate_pages", saves), slots, output, dates)
-    assert lineups.groupBy("folder", "player_no", "score").count().collect() == [(SOLO[0], None, None, 9)]
+    assert lineups.groupBy("folder", "player_no", "score").count().collect() == [
+        (SOLO[0], None, None, 9)
+    ]
     reported = slates.unsolved_table(spark, output).read().collect()
     assert sorted(reported) == [(SOLO[0], "no_winner"), (SOLO[1], "no_pool")]
 
@@ -71,13 +82,20 @@ def test_a_restarted_sweep_skips_stored_work_and_ends_the_same(spark, slots, tmp
     pages = frame(spark, "slate_pages", slate_saves(SOLO[0]) + slate_saves(SOLO[1]))
 
     def sweep(folder: str, alphas=(0.6, 1.6), **options):
-        return slates.alpha_sweep(pages, slots, str(tmp_path / folder), settings=Settings(iters=3), alphas=alphas, **options)
+        return slates.alpha_sweep(
+            pages,
+            slots,
+            str(tmp_path / folder),
+            settings=Settings(iters=3),
+            alphas=alphas,
+            **options,
+        )
 
     assert sweep("stopped", alphas=[0.6], dates=[date(2016, 6, 1)]).count() == 9
     early_files = data_files(tmp_path / "stopped")
     assert_same_rows(sweep("stopped"), rows_of(sweep("unbroken", waves=2)))
     assert early_files < data_files(tmp_path / "stopped")
-    assert spark.read.parquet(str(tmp_path / "stopped/winners")).count() == 4
+    assert spark.read.parquet(str(tmp_path / "stopped/sweep_winners")).count() == 4
 
 
 def test_requested_rosters_obey_their_requests(spark, data_dir, pools, templates):
@@ -88,7 +106,10 @@ def test_requested_rosters_obey_their_requests(spark, data_dir, pools, templates
         (status,) = {pick["status"] for pick in picks}
         assert (status == "no_pool") == (request["folder"] not in pools)
         if status != "ok":
-            assert [(pick["line_no"], pick["player_no"], pick["name"]) for pick in picks] == [(None,) * 3] * 10
+            assert (
+                [(pick["line_no"], pick["player_no"], pick["name"]) for pick in picks]
+                == [(None,) * 3] * 10
+            )
             continue
         players = {p["player_no"]: p | {"value": 0} for p in pools[request["folder"]]}
         model.assert_legal(picks, players, templates["ten"], 50000)
@@ -100,8 +121,17 @@ def test_requested_rosters_obey_their_requests(spark, data_dir, pools, templates
 
 def test_a_request_replaces_only_its_own_output(spark, slots, output):
     pages = frame(spark, "slate_pages", slate_saves(DUO, pitcher="SP"))
-    orders = [(1, DUO), (2, DUO, 0), (3, DUO, 500), (4, DUO, 0, 1, None, ["AAA", "BBB"]), (5, "nowhere"), (6, DUO)]
-    served = rows_of(requests.serve_requests(pages, frame(spark, "lineup_requests", orders), slots, output))
+    orders = [
+        (1, DUO),
+        (2, DUO, 0),
+        (3, DUO, 500),
+        (4, DUO, 0, 1, None, ["AAA", "BBB"]),
+        (5, "nowhere"),
+        (6, DUO),
+    ]
+    served = rows_of(
+        requests.serve_requests(pages, frame(spark, "lineup_requests", orders), slots, output)
+    )
     statuses = {row["request_id"]: row["status"] for row in served}
     assert statuses == {1: "ok", 2: "ok", 3: "no_batters", 4: "no_pitchers", 5: "no_pool", 6: "ok"}
     first = sorted(grouped(served, "request_id")[1], key=lambda pick: pick["line_no"])
@@ -117,7 +147,11 @@ def test_a_request_replaces_only_its_own_output(spark, slots, output):
 
 def test_saved_pool_search_keeps_history_and_skips_stored_runs(spark, odd_dir, output):
     log = read_search_log(spark, odd_dir)
-    first = rows_of(searches.search_saved_pools(log.runs.where("run_id < 9"), log.pool, log.slots, output, seed=1))
+    first = rows_of(
+        searches.search_saved_pools(
+            log.runs.where("run_id < 9"), log.pool, log.slots, output, seed=1
+        )
+    )
     results = rows_of(searches.search_saved_pools(log.runs, log.pool, log.slots, output, seed=2))
     assert_same_rows([run for run in results if run["run_id"] < 9], first)
 
@@ -136,18 +170,29 @@ def test_stopped_searches_are_finished_once(spark, odd_dir, odd_tables, output):
     added = searches.resumed_attempts_table(spark, output).read()
     assert added.count() == added.select(*ATTEMPT).distinct().count()
 
-    stopped = sql_rows(odd_dir, f"SELECT run_id, next_iter FROM ({search_logs_sql.PENDING_RUNS}) WHERE status = 'stopped'")
+    stopped = sql_rows(
+        odd_dir,
+        f"SELECT run_id, next_iter FROM ({search_logs_sql.PENDING_RUNS}) WHERE status = 'stopped'",
+    )
     assert_same_rows([{name: row[name] for name in stopped[0]} for row in outcomes], stopped)
-    logged, new = grouped(sql_rows(odd_dir, search_logs_sql.LINEUP_SCORES), "run_id"), grouped(rows_of(added), "run_id")
+    logged, new = grouped(sql_rows(odd_dir, search_logs_sql.LINEUP_SCORES), "run_id"), grouped(
+        rows_of(added), "run_id"
+    )
     for outcome in outcomes:
         run = odd_tables["search_runs"][outcome["run_id"]]
         kept = [ant for ant in logged[run["run_id"]] if ant["iter"] < outcome["next_iter"]]
         ants = new.pop(run["run_id"], [])
         is_valid = run["q"] > 0 and run["evaporation_rate"] < 1
-        assert {ant["iter"] for ant in ants} == set(range(outcome["next_iter"], run["iters"] * is_valid))
-        players = model.usable(grouped(odd_tables["pool_players"], "slate_id")[run["slate_id"]], run["metric"])
+        assert {ant["iter"] for ant in ants} == set(
+            range(outcome["next_iter"], run["iters"] * is_valid)
+        )
+        players = model.usable(
+            grouped(odd_tables["pool_players"], "slate_id")[run["slate_id"]], run["metric"]
+        )
         for ant in filter(lambda ant: ant["picks"], ants):
-            score = model.assert_legal(ant["picks"], players, TEMPLATES[run["template_id"]], run["cap"])
+            score = model.assert_legal(
+                ant["picks"], players, TEMPLATES[run["template_id"]], run["cap"]
+            )
             assert ant["score"] == pytest.approx(score)
         assert outcome["logged_score"] == max([0, *(ant["score"] for ant in kept)])
         assert outcome["score"] == max([0, *(ant["score"] for ant in kept + ants)])
@@ -155,7 +200,11 @@ def test_stopped_searches_are_finished_once(spark, odd_dir, odd_tables, output):
         assert outcome["best_iter"] == min(best_iters, default=None)
     assert not new
 
-    completed = replace(log, ants=log.ants.unionByName(added.drop("score")), runs=log.runs.where("q > 0 AND evaporation_rate < 1"))
+    completed = replace(
+        log,
+        ants=log.ants.unionByName(added.drop("score")),
+        runs=log.runs.where("q > 0 AND evaporation_rate < 1"),
+    )
     assert pending_runs(completed).where("status = 'stopped'").isEmpty()
 
 
@@ -173,4 +222,6 @@ def test_starts_table_is_free_of_batch_order_and_spares_other_seasons(spark, odd
     untouched = data_files(f"{output}/starts/season=2015")
     StartsTable(spark, output).apply(older.where("season = 2016"))
     assert data_files(f"{output}/starts/season=2015") == untouched
-    assert_same_rows(StartsTable(spark, output).read(), sql_rows(odd_dir, seasons_sql.SEASON_TABLE_UPSERT))
+    assert_same_rows(
+        StartsTable(spark, output).read(), sql_rows(odd_dir, seasons_sql.SEASON_TABLE_UPSERT)
+    )

@@ -24,8 +24,18 @@ _PLAYER = st.fixed_dictionaries(
 @given(st.lists(_PLAYER, min_size=1, max_size=8), st.integers(0, 25))
 def test_best_assignment_is_optimal(players, cap):
     template = dict(enumerate("ABAC"))
-    pool = {i: p | dict(player_no=i, position="/".join(p["held"]), salary=p["cents"], value=p["metric_value"]) for i, p in enumerate(players)}
-    scores = [model.total(full, "value") for full in model.full_lineups(pool, template) if model.total(full, "salary") <= cap]
+    pool = {
+        i: p
+        | dict(
+            player_no=i, position="/".join(p["held"]), salary=p["cents"], value=p["metric_value"]
+        )
+        for i, p in enumerate(players)
+    }
+    scores = [
+        model.total(full, "value")
+        for full in model.full_lineups(pool, template)
+        if model.total(full, "salary") <= cap
+    ]
     chosen = best_assignment("ABAC", players, cap)
     assert (chosen is None) == (not scores)
     if scores:
@@ -42,14 +52,18 @@ def _full_lineups(tables: dict, run: dict) -> list:
 
 
 def _optimum(tables: dict, run: dict) -> float | None:
-    legal = [full for full in _full_lineups(tables, run) if model.total(full, "salary") <= run["cap"]]
+    legal = [
+        full for full in _full_lineups(tables, run) if model.total(full, "salary") <= run["cap"]
+    ]
     return max((round(model.total(lineup, "value"), 6) for lineup in legal), default=None)
 
 
 def test_run_feasibility(spark, odd_dir, odd_tables):
     expected = []
     for run in odd_tables["search_runs"]:
-        cheapest = min((model.total(full, "salary") for full in _full_lineups(odd_tables, run)), default=None)
+        cheapest = min(
+            (model.total(full, "salary") for full in _full_lineups(odd_tables, run)), default=None
+        )
         expected.append((run["run_id"], cheapest, cheapest is not None and cheapest <= run["cap"]))
     assert sorted(searches.run_feasibility(spark, odd_dir).collect()) == expected
 
@@ -61,7 +75,12 @@ def test_optimal_lineups(spark, odd_dir, odd_tables):
         best = _optimum(odd_tables, run)
         assert {pick["score"] for pick in picks} == {best} - {None}
         if picks:
-            assert model.assert_legal(picks, _players(odd_tables, run), TEMPLATES[run["template_id"]], 50000) == best
+            assert (
+                model.assert_legal(
+                    picks, _players(odd_tables, run), TEMPLATES[run["template_id"]], 50000
+                )
+                == best
+            )
 
 
 def test_optimality_gap(spark, odd_dir, odd_tables):
@@ -70,7 +89,9 @@ def test_optimality_gap(spark, odd_dir, odd_tables):
         USING (run_id, iter, ant) GROUP BY run_id"""
     expected = []
     for row in sql_rows(odd_dir, legal):
-        best, found = _optimum(odd_tables, odd_tables["search_runs"][row["run_id"]]), row["found_score"]
+        best, found = _optimum(
+            odd_tables, odd_tables["search_runs"][row["run_id"]]
+        ), row["found_score"]
         if best is not None:
             ratio = found / best if found is not None and best > 0 else None
             expected.append(row | dict(optimal_score=best, ratio=ratio))
@@ -81,10 +102,14 @@ def test_optimality_gap(spark, odd_dir, odd_tables):
 def test_polished_lineups(spark, request, tables):
     folder = request.getfixturevalue(tables)
     archive = {"pool_players": load_rows(folder, "pool_players")}
-    winners = grouped(sql_rows(folder, f"{search_logs_sql.BEST_LINEUPS} ORDER BY line_no"), "run_id")
+    winners = grouped(
+        sql_rows(folder, f"{search_logs_sql.BEST_LINEUPS} ORDER BY line_no"), "run_id"
+    )
     expected = []
     for run in load_rows(folder, "search_runs"):
         lineup, n_swaps = model.polished(winners[run["run_id"]], _players(archive, run), run["cap"])
         outcome = dict(run_id=run["run_id"], n_swaps=n_swaps, score=model.total(lineup, "value"))
-        expected += [outcome | dict(line_no=i, player_no=p["player_no"]) for i, p in enumerate(lineup, 1)]
+        expected += [
+            outcome | dict(line_no=i, player_no=p["player_no"]) for i, p in enumerate(lineup, 1)
+        ]
     assert_same_rows(search_logs.polished_lineups(spark, folder), expected)

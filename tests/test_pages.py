@@ -14,7 +14,16 @@ from slatecraft.queries import pages
 from slatecraft.sources.page_files import read_page_files
 from tests.support import page_model as model
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.tables import at, data_files, frame, grouped, load_rows, projection_page, slate_saves, write_tables
+from tests.support.tables import (
+    at,
+    data_files,
+    frame,
+    grouped,
+    load_rows,
+    projection_page,
+    slate_saves,
+    write_tables,
+)
 
 FOLDER = "data/duo/06-01-16/main"
 
@@ -26,15 +35,28 @@ def _listing_row(name, salary="$10", marker="", team="AAA"):
 
 
 def _odd_pages() -> dict[str, list]:
-    al, bo = {"Name": "Al", "Team": "@AAA", "AB": "60"}, {"Name": "B&ouml;", "Team": "BBB", "AB": "50"}
-    junk = {"Name": " Cy", "Salary": "N/A", "Order": "x", "Points": "&nbsp;", "GB%": "N/A", "AVG": ""}
+    al, bo = {"Name": "Al", "Team": "@AAA", "AB": "60"}, {
+        "Name": "B&ouml;",
+        "Team": "BBB",
+        "AB": "50",
+    }
+    junk = {
+        "Name": " Cy",
+        "Salary": "N/A",
+        "Order": "x",
+        "Points": "&nbsp;",
+        "GB%": "N/A",
+        "AVG": "",
+    }
     whole = projection_page("batting", [al, bo])
     batting = [
         whole,
         projection_page("batting", [bo, al | {"Points": "9"}, al, junk]),
         projection_page("batting", [al], without="OPS"),
         projection_page("batting", [], without="Name") + "Name",
-        projection_page("batting", [al, bo, junk, al | {"Order": "&nbsp;"}]).replace("<div>AB</div>", "AB<p></p>"),
+        projection_page("batting", [al, bo, junk, al | {"Order": "&nbsp;"}]).replace(
+            "<div>AB</div>", "AB<p></p>"
+        ),
         None,
     ]
     saves = [(f"{FOLDER}/batting.html", at(0.4 * i), html) for i, html in enumerate(batting)]
@@ -47,7 +69,9 @@ def _odd_pages() -> dict[str, list]:
     ]
     starts = "<i data-tst=player-is-starting></i>"
     listings = {
-        "main": _listing_row("AL", marker=starts * 2) + _listing_row("AL", "$0") + _listing_row("Di", "?"),
+        "main": _listing_row("AL", marker=starts * 2)
+        + _listing_row("AL", "$0")
+        + _listing_row("Di", "?"),
         "late": _listing_row("Al", "?", starts),
         "early": _listing_row("Al", marker=starts) + "<tr class=Cur-p><td>",
     }
@@ -61,7 +85,10 @@ def _odd_pages() -> dict[str, list]:
     ]
     return dict(
         slate_pages=saves + saves[:2],
-        listing_pages=[(f"data/list/06-01-16/{tag}/listing.html", at(0), html) for tag, html in listings.items()],
+        listing_pages=[
+            (f"data/list/06-01-16/{tag}/listing.html", at(0), html)
+            for tag, html in listings.items()
+        ],
         lineup_requests=requests,
     )
 
@@ -122,7 +149,16 @@ def test_listing_starters(spark, folder):
 
 
 def test_qualified_batters(spark, folder, current):
-    columns = ("row_no", "name", "position", "team", "opposing_team", "salary", "woba", "proj_points")
+    columns = (
+        "row_no",
+        "name",
+        "position",
+        "team",
+        "opposing_team",
+        "salary",
+        "woba",
+        "proj_points",
+    )
     batters = {page.folder: page.rows for page in current if page.kind == "batting"}
     expected = [
         {"request_id": request["request_id"]} | {name: row[name] for name in columns}
@@ -169,7 +205,9 @@ def test_merging_is_free_of_order_and_repeats(spark, tmp_path, output):
     history = model.projection_history(write_tables(tmp_path, {"slate_pages": saves}))
     assert_same_rows(table.read(), model.merged_players(history))
     assert not any(row["is_listed"] for row in rows_of(table.read()))
-    assert [row.header for row in loading.page_quarantine(spark, output).read().collect()] == ["OPS"]
+    assert [
+        row.header for row in loading.page_quarantine(spark, output).read().collect()
+    ] == ["OPS"]
 
 
 def test_rejected_listings_are_quarantined_with_their_reason(spark, output):
@@ -189,8 +227,12 @@ def test_pools_from_files_select_slates_and_skip_stored_ones(spark, tmp_path, ou
         save(folder, prefix="É")
     assert read_page_files(spark, str(tmp_path), ["elsewhere"]).isEmpty()
 
-    stored = loading.store_pools_from_files(spark, str(tmp_path), output, ["solo"], [date(2016, 6, 1)])
-    assert stored.groupBy("folder", "site", "slate_date").count().collect() == [(first, "solo", date(2016, 6, 1), 20)]
+    stored = loading.store_pools_from_files(
+        spark, str(tmp_path), output, ["solo"], [date(2016, 6, 1)]
+    )
+    assert stored.groupBy("folder", "site", "slate_date").count().collect() == [
+        (first, "solo", date(2016, 6, 1), 20)
+    ]
     before = data_files(f"{output}/pools")
 
     save(first, prefix="changed")

@@ -10,7 +10,7 @@ import pytest
 from slatecraft.operators.search import optimum
 from slatecraft.operators.search.ants import Keep
 from slatecraft.operators.search.colonies import initial_state, size_colonies, usable_players
-from slatecraft.operators.search.engine import MAX_PACKED_CANDIDATES, Search
+from slatecraft.operators.search.colony_search import MAX_PACKED_CANDIDATES, Search
 from slatecraft.operators.search.pheromone import update_pheromone
 from slatecraft.operators.search.settings import Settings
 from slatecraft.queries import searches
@@ -22,18 +22,36 @@ from tests.support.tables import frame, grouped, load_rows
 TEMPLATE = {"C": "C", "OF1": "OF", "OF2": "OF"}
 CAP = 95
 POOL = [
-    dict(slate_id=1, player_no=number * 30_000, position=position, salary=Decimal(salary), proj_points=points)
+    dict(
+        slate_id=1,
+        player_no=number * 30_000,
+        position=position,
+        salary=Decimal(salary),
+        proj_points=points,
+    )
     for number, (position, salary, points) in enumerate(
-        [("C", 30, 9), ("C", 20, -4), ("OF", 40, 16), ("OF", 25, 9), ("C/OF", 25, 10), ("OF", 90, 25), ("DH", 1, 99)]
+        [
+            ("C", 30, 9),
+            ("C", 20, -4),
+            ("OF", 40, 16),
+            ("OF", 25, 9),
+            ("C/OF", 25, 10),
+            ("OF", 90, 25),
+            ("DH", 1, 99),
+        ]
     )
 ]
 PLAYERS = model.usable(POOL, "proj_points")
 
-both_paths = pytest.mark.parametrize("max_packed", [MAX_PACKED_CANDIDATES, 0], ids=["packed", "spread"])
+both_paths = pytest.mark.parametrize(
+    "max_packed", [MAX_PACKED_CANDIDATES, 0], ids=["packed", "spread"]
+)
 
 
 def small_inputs(spark, n_runs: int, **settings):
-    runs = Settings("small", cap=CAP, **settings).fill(spark.range(n_runs).selectExpr("id AS run_id", "1L AS slate_id"))
+    runs = Settings("small", cap=CAP, **settings).fill(
+        spark.range(n_runs).selectExpr("id AS run_id", "1L AS slate_id")
+    )
     slots = frame(spark, "lineup_slots", [("small", *slot) for slot in TEMPLATE.items()])
     return runs, frame(spark, "pool_players", POOL), slots
 
@@ -47,10 +65,16 @@ def assert_near_expectation(observed: int, chances: list[float]) -> None:
 def test_ants_build_lineups_with_the_exact_chances(spark, max_packed):
     search = Search(*small_inputs(spark, 2000, iters=1, beta=1.5), max_packed=max_packed)
     attempts = rows_of(search.attempts(keep=Keep.PICKS))
-    weights = {number: 10**1.2 + max(player["value"], 0) ** 1.5 for number, player in PLAYERS.items()}
+    weights = {
+        number: 10**1.2 + max(player["value"], 0) ** 1.5 for number, player in PLAYERS.items()
+    }
     chances = model.outcome_chances(PLAYERS, TEMPLATE, CAP, weights)
     outcomes = Counter(
-        frozenset((pick["slot"], pick["player_no"]) for pick in ant["picks"] if pick["player_no"] is not None)
+        frozenset(
+            (pick["slot"], pick["player_no"])
+            for pick in ant["picks"]
+            if pick["player_no"] is not None
+        )
         for ant in attempts
     )
     orders = Counter(tuple(pick["slot"] for pick in ant["picks"]) for ant in attempts)
@@ -69,8 +93,12 @@ def test_a_search_goes_on_from_its_attempts_as_if_unbroken(spark, max_packed):
     runs, pool, slots = small_inputs(spark, 40, iters=n_iters, q=0.5, evaporation_rate=0.3)
     unbroken = Search(runs, pool, slots, max_packed=max_packed).attempts(3, Keep.PICKS)
     early = unbroken.where(f"iter < {n_iters // 2}")
-    stopped = runs.join(early.groupBy("run_id").max("best_so_far").toDF("run_id", "best_score"), "run_id")
-    resumed = Search(stopped.selectExpr("*", f"{n_iters // 2} AS first_iter"), pool, slots, max_packed=max_packed)
+    stopped = runs.join(
+        early.groupBy("run_id").max("best_so_far").toDF("run_id", "best_score"), "run_id"
+    )
+    resumed = Search(
+        stopped.selectExpr("*", f"{n_iters // 2} AS first_iter"), pool, slots, max_packed=max_packed
+    )
     earlier = early.selectExpr("run_id", "iter", "ant", "score", "picks.player_no AS player_nos")
     assert_same_rows(resumed.attempts(3, Keep.PICKS, earlier), rows_of(unbroken.exceptAll(early)))
 
@@ -110,14 +138,18 @@ def test_a_run_depends_on_its_seed_and_on_nothing_else(spark, data_dir):
     together = rows_of(Search(runs, pool, slots).attempts(seed=5).where("run_id % 7 = 0"))
     apart = Search(runs.where("run_id % 7 = 0"), pool.orderBy("name").repartition(5), slots)
     assert_same_rows(apart.attempts(seed=5), together)
-    assert {ant["score"] for ant in rows_of(apart.attempts(seed=6))} != {ant["score"] for ant in together}
+    assert {ant["score"] for ant in rows_of(apart.attempts(seed=6))} != {
+        ant["score"] for ant in together
+    }
 
 
 @pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
 def test_saved_pools_get_legal_winners_near_the_optimum(spark, request, tables):
     folder = request.getfixturevalue(tables)
     runs, pool, slots = read_tables(spark, folder, "search_runs", "pool_players", "lineup_slots")
-    optima = optimum.optimal_lineups(runs, usable_players(pool), slots).join(runs, [*optimum.POOL_SHAPE, "cap"])
+    optima = optimum.optimal_lineups(runs, usable_players(pool), slots).join(
+        runs, [*optimum.POOL_SHAPE, "cap"]
+    )
     optima = dict(optima.select("run_id", "score").collect())
     pools = grouped(load_rows(folder, "pool_players"), "slate_id")
     templates = model.templates_of(load_rows(folder, "lineup_slots"))
@@ -134,43 +166,67 @@ def test_saved_pools_get_legal_winners_near_the_optimum(spark, request, tables):
             ratios.append(0)
         else:
             players = model.usable(pools[run["slate_id"]], run["metric"])
-            assert picks[0]["score"] == pytest.approx(model.assert_legal(picks, players, template, run["cap"]))
+            assert picks[0]["score"] == pytest.approx(
+                model.assert_legal(picks, players, template, run["cap"])
+            )
             ratios.append(picks[0]["score"] / optima[run["run_id"]])
     assert max(ratios) <= 1
     assert ratios.count(0) <= 0.1 * len(ratios)
     assert statistics.fmean(filter(None, ratios)) >= 0.86
 
 
-def test_random_lineups_account_for_every_step(spark, odd_dir, odd_tables):
-    pools = grouped(odd_tables["pool_players"], "slate_id")
-    templates = model.templates_of(odd_tables["lineup_slots"])
+def assert_every_step_is_accounted_for(steps: list[dict], run: dict, tables: dict) -> None:
+    pool = grouped(tables["pool_players"], "slate_id")[run["slate_id"]]
+    players = model.usable(pool, run["metric"])
+    template = model.templates_of(tables["lineup_slots"]).get(run["template_id"], {})
+    counts = [sum(model.holds(p, wanted) for p in players.values()) for wanted in template.values()]
+    ants = grouped(steps, "ant")
+    assert sorted(ants) == list(range(max(counts, default=0)))
+    for picks in ants.values():
+        picks.sort(key=lambda pick: pick["step"])
+        assert [pick["step"] for pick in picks] == list(range(len(template)))
+        if all(pick["player_no"] is None and pick["remaining"] is None for pick in picks):
+            continue
+        model.assert_legal(picks, players, template, run["cap"])
+        salaries = [players[pick["player_no"]]["salary"] for pick in picks]
+        assert all(p["remaining"] == run["cap"] - sum(salaries[: p["step"] + 1]) for p in picks)
+
+
+def test_random_lineups(spark, odd_dir, odd_tables):
     steps = grouped(rows_of(searches.random_lineups(spark, odd_dir)), "slate_id")
     for slate in odd_tables["slates"]:
-        players, template = model.usable(pools[slate["slate_id"]], "proj_points"), templates.get(slate["template_id"], {})
-        counts = [sum(model.holds(p, wanted) for p in players.values()) for wanted in template.values()]
-        ants = grouped(steps[slate["slate_id"]], "ant")
-        assert sorted(ants) == list(range(max(counts, default=0)))
-        for picks in ants.values():
-            picks.sort(key=lambda pick: pick["step"])
-            assert [pick["step"] for pick in picks] == list(range(len(template)))
-            if all(pick["player_no"] is None and pick["remaining"] is None for pick in picks):
-                continue
-            model.assert_legal(picks, players, template, 50000)
-            salaries = [players[pick["player_no"]]["salary"] for pick in picks]
-            assert all(p["remaining"] == 50000 - sum(salaries[: p["step"] + 1]) for p in picks)
+        run = slate | dict(metric="proj_points", cap=50000)
+        assert_every_step_is_accounted_for(steps[slate["slate_id"]], run, odd_tables)
+
+
+def test_lineups_built_by_joins(spark, odd_dir, odd_tables):
+    steps = grouped(rows_of(searches.build_lineups(spark, odd_dir)), "run_id")
+    for run in odd_tables["search_runs"]:
+        if run["q"] > 0 and run["evaporation_rate"] < 1:
+            assert_every_step_is_accounted_for(steps.pop(run["run_id"], []), run, odd_tables)
+    assert not steps
 
 
 def test_slot_draws_follow_the_selection_probabilities(spark, data_dir):
-    candidates = grouped(rows_of(searches.selection_probabilities(spark, data_dir)), "run_id", "position")
+    candidates = grouped(
+        rows_of(searches.selection_probabilities(spark, data_dir)), "run_id", "position"
+    )
     templates = model.templates_of(load_rows(data_dir, "lineup_slots"))
-    draws = {(row["run_id"], row["slot"]): row for row in rows_of(searches.weighted_slot_draws(spark, data_dir))}
+    draws = {
+        (row["run_id"], row["slot"]): row
+        for row in rows_of(searches.weighted_slot_draws(spark, data_dir))
+    }
     favoured, chances = 0, []
     for run in load_rows(data_dir, "search_runs"):
         for slot, position in templates[run["template_id"]].items():
-            odds = {row["player_no"]: row["probability"] for row in candidates[run["run_id"], position]}
+            odds = {
+                row["player_no"]: row["probability"] for row in candidates[run["run_id"], position]
+            }
             if odds:
                 draw = draws.pop((run["run_id"], slot))
-                assert (draw["n_candidates"], draw["probability"]) == pytest.approx((len(odds), odds[draw["player_no"]]))
+                assert (draw["n_candidates"], draw["probability"]) == pytest.approx(
+                    (len(odds), odds[draw["player_no"]])
+                )
                 favoured += odds[draw["player_no"]] > 1 / len(odds)
                 chances.append(sum(chance for chance in odds.values() if chance > 1 / len(odds)))
     assert not draws

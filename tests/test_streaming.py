@@ -24,15 +24,22 @@ from tests.support.tables import at, deliver, grouped, slate_saves
     ],
     ids=["readiness", "totals", "pairs", "throughput"],
 )
-def test_a_restart_loses_and_doubles_nothing(spark, odd_tables, odd_dir, tmp_path, output, job, tables, sql):
+def test_a_restart_loses_and_doubles_nothing(
+    spark, odd_tables, odd_dir, tmp_path, output, job, tables, sql
+):
     for half in (0, 1):
         for name in tables:
             deliver(tmp_path / name, name, odd_tables[name][half::2] + odd_tables[name][:5])
-        result = job(*(read_arrivals(spark, str(tmp_path / name), name) for name in tables), output).catch_up()
+        result = (
+            job(*(read_arrivals(spark, str(tmp_path / name), name) for name in tables), output)
+            .catch_up()
+        )
     assert_same_rows(result, sql_rows(odd_dir, sql))
 
 
-def test_a_batch_that_fails_after_writing_is_repeated_safely(spark, odd_tables, odd_dir, tmp_path, output, monkeypatch):
+def test_a_batch_that_fails_after_writing_is_repeated_safely(
+    spark, odd_tables, odd_dir, tmp_path, output, monkeypatch
+):
     for half in (0, 1):
         deliver(tmp_path / "inbox", "ant_lineups", odd_tables["ant_lineups"][half::2])
     arrivals = read_arrivals(spark, str(tmp_path / "inbox"), "ant_lineups", files_per_batch=1)
@@ -58,11 +65,15 @@ def test_a_batch_that_fails_after_writing_is_repeated_safely(spark, odd_tables,
     ],
     ids=["pairs", "throughput"],
 )
-def test_rows_within_the_allowed_delay_all_count(spark, odd_tables, odd_dir, tmp_path, output, job, tables, sql):
+def test_rows_within_the_allowed_delay_all_count(
+    spark, odd_tables, odd_dir, tmp_path, output, job, tables, sql
+):
     for name in tables:
         for half in (0, 1):
             deliver(tmp_path / name, name, odd_tables[name][half::2])
-    arrivals = [read_arrivals(spark, str(tmp_path / name), name, files_per_batch=1) for name in tables]
+    arrivals = [
+        read_arrivals(spark, str(tmp_path / name), name, files_per_batch=1) for name in tables
+    ]
     assert_same_rows(job(*arrivals, output, max_delay="10 days").catch_up(), sql_rows(odd_dir, sql))
 
 
@@ -75,17 +86,34 @@ def test_streamed_pools_equal_the_built_ones(spark, data_dir):
 def test_a_pool_is_replaced_withdrawn_and_not_revived_by_a_late_save(spark, tmp_path, output):
     def arrive(saves: list) -> dict[str, set[str]]:
         deliver(tmp_path / "inbox", "slate_pages", saves)
-        job = pages.live_player_pools(read_arrivals(spark, str(tmp_path / "inbox"), "slate_pages"), output)
-        return {folder: {p["name"][:3] for p in pool} for folder, pool in grouped(rows_of(job.catch_up()), "folder").items()}
+        job = pages.live_player_pools(
+            read_arrivals(spark, str(tmp_path / "inbox"), "slate_pages"), output
+        )
+        return {
+            folder: {p["name"][:3] for p in pool}
+            for folder, pool in grouped(rows_of(job.catch_up()), "folder").items()
+        }
 
     def saves(folder: str, hours: int, prefix: str) -> list:
         return slate_saves(folder, hours=hours, prefix=prefix)
 
-    first = saves("a", 1, "one") + saves("b", 1, "one") + saves("c", 1, "one")[:1] + saves("d", 1, "one")
+    first = (
+        saves("a", 1, "one")
+        + saves("b", 1, "one")
+        + saves("c", 1, "one")[:1]
+        + saves("d", 1, "one")
+    )
     assert arrive(first) == {"a": {"one"}, "b": {"one"}, "d": {"one"}}
-    later = [*saves("a", 2, "two"), ("b/batting.html", at(3), ""), *saves("c", 0, "old")[1:], *saves("d", 0, "old")]
+    later = [
+        *saves("a", 2, "two"),
+        ("b/batting.html", at(3), ""),
+        *saves("c", 0, "old")[1:],
+        *saves("d", 0, "old"),
+    ]
     expected = {"a": {"two"}, "c": {"one", "old"}, "d": {"one"}}
     assert arrive(later) == expected
     assert arrive(saves("b", 2, "two")) == expected
     assert spark.read.parquet(f"{output}/live_pools").where("folder = 'd'").count() == 1
-    assert {row.path for row in spark.read.parquet(f"{output}/rejected_saves").collect()} == {"b/batting.html"}
+    assert {row.path for row in spark.read.parquet(f"{output}/rejected_saves").collect()} == {
+        "b/batting.html"
+    }
