@@ -4,7 +4,7 @@ import pytest
 
 from slatecraft.session import build_session
 from tests.support.odd_archive import odd_archive
-from tests.support.tables import write_tables
+from tests.support.tables import with_given_rows, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -25,11 +25,6 @@ def data_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-
-
 @pytest.fixture(scope="session")
 def odd_tables() -> dict[str, list[dict]]:
     return odd_archive()
@@ -40,6 +35,11 @@ def odd_dir(spark, odd_tables, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), odd_tables)
 
 
+@pytest.fixture(scope="session")
+def mixed_dir(spark, odd_tables, data_dir, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("mixed"), with_given_rows(odd_tables, data_dir))
+
+
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")

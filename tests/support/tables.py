@@ -39,6 +39,16 @@ def load_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(table_path(data_dir, name)).to_pylist()
 
 
+def with_given_rows(tables: dict[str, list], data_dir: str) -> dict[str, list]:
+    """The made-up rows together with all given ones, whose ids are moved out of their way."""
+    ids = ("slate_id", "run_id", "request_id")
+
+    def moved(row: dict) -> dict:
+        return row | {name: row[name] + 1000 for name in ids if name in row}
+
+    return {name: [*rows, *map(moved, load_rows(data_dir, name))] for name, rows in tables.items()}
+
+
 def deliver(inbox: Path, name: str, rows: list) -> None:
     """Add one file to the folder that a stream reads."""
     inbox.mkdir(exist_ok=True)

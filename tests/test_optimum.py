@@ -1,6 +1,5 @@
 """Exact lineups and local improvement, against brute force."""
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -98,18 +97,16 @@ def test_optimality_gap(spark, odd_dir, odd_tables):
     assert_same_rows(search_logs.search_optimality_gap(spark, odd_dir), expected)
 
 
-@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
-def test_polished_lineups(spark, request, tables):
-    folder = request.getfixturevalue(tables)
-    archive = {"pool_players": load_rows(folder, "pool_players")}
+def test_polished_lineups(spark, mixed_dir):
+    archive = {"pool_players": load_rows(mixed_dir, "pool_players")}
     winners = grouped(
-        sql_rows(folder, f"{search_logs_sql.BEST_LINEUPS} ORDER BY line_no"), "run_id"
+        sql_rows(mixed_dir, f"{search_logs_sql.BEST_LINEUPS} ORDER BY line_no"), "run_id"
     )
     expected = []
-    for run in load_rows(folder, "search_runs"):
+    for run in load_rows(mixed_dir, "search_runs"):
         lineup, n_swaps = model.polished(winners[run["run_id"]], _players(archive, run), run["cap"])
         outcome = dict(run_id=run["run_id"], n_swaps=n_swaps, score=model.total(lineup, "value"))
         expected += [
             outcome | dict(line_no=i, player_no=p["player_no"]) for i, p in enumerate(lineup, 1)
         ]
-    assert_same_rows(search_logs.polished_lineups(spark, folder), expected)
+    assert_same_rows(search_logs.polished_lineups(spark, mixed_dir), expected)

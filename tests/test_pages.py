@@ -22,6 +22,7 @@ from tests.support.tables import (
     load_rows,
     projection_page,
     slate_saves,
+    with_given_rows,
     write_tables,
 )
 
@@ -93,11 +94,9 @@ def _odd_pages() -> dict[str, list]:
     )
 
 
-@pytest.fixture(scope="module", params=["given", "odd"])
-def folder(request, spark, data_dir, tmp_path_factory) -> str:
-    if request.param == "given":
-        return data_dir
-    return write_tables(tmp_path_factory.mktemp("pages"), _odd_pages())
+@pytest.fixture(scope="module")
+def folder(spark, data_dir, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("pages"), with_given_rows(_odd_pages(), data_dir))
 
 
 @pytest.fixture(scope="module")
