@@ -31,6 +31,11 @@ def number(text: str) -> Column:
     return F.expr(_read(text, "double"))
 
 
+def numbers(texts: str) -> Column:
+    """`number` for each cell of an array."""
+    return F.expr(f"transform({texts}, _cell -> {_read('_cell', 'double')})")
+
+
 def strict_number(text: str) -> Column:
     """The number in the cell; any other non-null text fails the job."""
     failure = f"if({text} IS NULL, NULL, raise_error(concat('Not a number: ', {text})))"

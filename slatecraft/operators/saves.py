@@ -75,15 +75,13 @@ def projection_changes(parsed: DataFrame, watched: Sequence[str] = WATCHED) -> D
         )
     )
     values = f"min_by(struct({', '.join(watched)}), row_no)"
+    compared = parsed.join(sides, ["path", "saved_at"])
     return (
-        player_table(
-            parsed.join(sides, ["path", "saved_at"]), "batting", ["team", "name", *watched]
-        )
+        player_table(compared, "batting", ["team", "name", *watched])
         .groupBy("path", "changed_at", "team", "name")
         .agg(
-            *exprs(
-                *(f"{values} FILTER (WHERE side = '{side}') AS {side}" for side in ("old", "new"))
-            )
+            F.expr(f"{values} FILTER (WHERE side = 'old') AS old"),
+            F.expr(f"{values} FILTER (WHERE side = 'new') AS new"),
         )
         .where("NOT old <=> new")
         .selectExpr(

@@ -99,7 +99,8 @@ class Search:
         """
         unfilled = f"""cast(transform(slots, s -> struct(s.slot, s.slot_position, NULL, NULL, NULL))
             AS {PICKS_TYPE})"""
-        return self.colonies.join(winners(attempts), "run_id", "left").selectExpr(
+        best = winners(attempts).select("run_id", "iter", "ant", "score", "picks")
+        return self.colonies.join(best, "run_id", "left").selectExpr(
             "* EXCEPT (picks)",
             f"coalesce(picks, {unfilled}) AS lineup",
             """CASE WHEN NOT is_valid THEN 'invalid_settings' WHEN score IS NULL THEN 'no_winner'

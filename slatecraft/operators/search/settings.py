@@ -36,16 +36,15 @@ class Settings:
     boost: float = 2.0
 
     def fill(self, runs: DataFrame) -> DataFrame:
-        """Give `runs` a column for every setting that it does not have yet."""
-        absent = {
-            name: F.lit(value).cast(_TYPES.get(name, "double"))
-            for name, value in asdict(self).items()
-            if name not in runs.columns
-        }
-        if "template_id" in absent:
+        """Give `runs` a column of the right type for every setting, keeping its own values."""
+        columns = {}
+        for name, value in asdict(self).items():
+            given = name if name in runs.columns else repr(str(value))
+            columns[name] = F.expr(f"cast({given} AS {_TYPES.get(name, 'double')})")
+        if "template_id" not in runs.columns:
             # As a plain literal, Catalyst would fold the join on it into a nested-loop join.
-            absent["template_id"] = F.explode(F.array(absent["template_id"]))
-        return runs.withColumns(absent)
+            columns["template_id"] = F.explode(F.array(columns["template_id"]))
+        return runs.withColumns(columns)
 
 
 def has_valid_settings() -> Column:

@@ -1,8 +1,9 @@
 """The search for colonies of any size: ants and players stay rows, and no task sees a whole pool.
 
 All ants take one step at a time. A position's candidates lie on a line, cheapest first, each as
-long as its weight. An ant looks up how much of the line it can afford, and then who stands at a
-random point of that part. Both lookups are equi-joins, so the work is linear in ants and players.
+long as its weight. An ant looks up how much of the line it can afford, chooses a random point of
+that part outside the spans of its earlier picks, and looks up who stands there. Both lookups are
+equi-joins, so the work is linear in ants and players.
 """
 
 from collections.abc import Iterator
@@ -16,6 +17,7 @@ from slatecraft.functions.probability import race_time, uniform
 from slatecraft.operators.groups import (
     SumBefore,
     ValuesBefore,
+    first_per_group,
     join_lookup,
     value_block,
     with_preceding,
@@ -24,99 +26,117 @@ from slatecraft.operators.search.ants import Keep
 from slatecraft.operators.search.pheromone import record_lineups, update_pheromone
 from slatecraft.operators.search.selection import selection_weight
 from slatecraft.operators.search.settings import WEIGHT_RANGE
-from slatecraft.session import checkpoint, write_and_reread
+from slatecraft.session import checkpoint_and_measure, write_and_reread
 
 _LINE = ["run_id", "position"]
 _ANT = ["run_id", "ant"]
-_PLAYER = "struct(player_no, salary, metric_value)"
-_PLAYER_TYPE = f"struct<player_no: int, salary: {MONEY}, metric_value: double>"
+_PLAYER_TYPE = f"""struct<player_no: int, salary: {MONEY}, metric_value: double, weight: double,
+    spans: array<struct<position: bigint, start: double>>>"""
 
+# A lookup cuts a line into as many equal cells as it has intervals, and so meets only a few of
+# them (Chen and Asau, 1974).
+_PRICE_CELL = "floor(double({} - cheapest) * n_prices / double(dearest - cheapest + 1))"
+_POINT_CELL = "floor({} / length * n_candidates)"
 
-def _by_cell(intervals: DataFrame, lines: DataFrame, cell: str) -> DataFrame:
-    """Repeat each interval from `low` to `high` for every cell of its line that it touches."""
-    cells = f"explode(sequence({cell.format('low')}, {cell.format('high')})) AS cell"
-    return checkpoint(intervals.join(lines, _LINE).selectExpr(*intervals.columns, cells))
+_MAY_PICK = "pick.salary <= remaining AND NOT array_contains(players.player_no, pick.player_no)"
 
 
-class _Lines:
-    """One iteration's candidates, indexed by price and by point on their line.
+def _line_up(colonies: DataFrame, state: DataFrame) -> DataFrame:
+    """Each candidate's `start` and `rank` on a line; its `pick` knows its spans on all lines."""
+    lightest, heaviest = map(F.lit, WEIGHT_RANGE)
+    weight = F.nanvl(selection_weight("pheromone"), lightest)
+    candidates = state.join(colonies.select("run_id", "alpha", "beta"), "run_id").select(
+        *exprs("run_id", "explode(held) AS position", "player_no", "salary", "metric_value"),
+        F.least(F.greatest(weight, lightest), heaviest).alias("weight"),
+    )
+    placed = with_preceding(
+        candidates,
+        _LINE,
+        order="salary, player_no",
+        block="struct(salary, shiftright(player_no, 16) AS part)",
+        start=SumBefore("weight"),
+        rank=SumBefore("1"),
+    )
+    spans = "collect_list(struct(position, start)) OVER (PARTITION BY run_id, player_no)"
+    pick = f"struct(player_no, salary, metric_value, weight, {spans} AS spans)"
+    return placed.selectExpr(*_LINE, "start", "rank", f"{pick} AS pick")
+
 
-    Each index has about as many equal cells as intervals (Chen and Asau, 1974), so a lookup meets
-    only a few intervals.
-    """
+def _look_up(ants: DataFrame, intervals: DataFrame, value: str, cell: str) -> DataFrame:
+    """Add the columns of the interval of an ant's line that holds `value`, null if none does."""
+    on = f"""asking.run_id = found.run_id AND asking.position = found.position
+        AND {cell.format(value)} = cell AND low <= {value} AND {value} < high"""
+    joined = ants.alias("asking").join(intervals.alias("found"), F.expr(on), "left")
+    return joined.selectExpr("asking.*", "found.* EXCEPT (run_id, position, cell, low, high)")
 
-    _PRICE_CELL = "floor(double({} - cheapest) * n_prices / double(dearest - cheapest + 1))"
-    _POINT_CELL = "floor({} / length * n_candidates)"
+
+class _Lines:
+    """One iteration's candidates, indexed by price and by point on their line."""
 
     def __init__(self, colonies: DataFrame, state: DataFrame):
-        lightest, heaviest = map(F.lit, WEIGHT_RANGE)
-        weight = F.nanvl(selection_weight("pheromone"), lightest)
-        candidates = state.join(colonies.select("run_id", "alpha", "beta"), "run_id").select(
-            *exprs("run_id", "explode(held) AS position", "player_no", "salary", "metric_value"),
-            F.least(F.greatest(weight, lightest), heaviest).alias("weight"),
-        )
-        block = "struct(salary, shiftright(player_no, 16) AS part)"
-        self.candidates = checkpoint(
-            with_preceding(candidates, _LINE, "salary, player_no", block, start=SumBefore("weight"))
-        )
-        prices = self.candidates.groupBy(*_LINE, "salary").agg(
-            *exprs("max(start + weight) AS reach", "count(*) AS n")
+        self.candidates = write_and_reread(_line_up(colonies, state))
+        prices = self.candidates.groupBy(*_LINE, F.expr("pick.salary AS low")).agg(
+            *exprs("max(start + pick.weight) AS reach", "max(rank) + 1 AS n_affordable")
+        )
+        sizes = exprs(
+            "min(low) AS cheapest",
+            "max(low) AS dearest",
+            "count(*) AS n_prices",
+            "max(reach) AS length",
+            "max(n_affordable) AS n_candidates",
+        )
+        self.sizes = write_and_reread(prices.groupBy(*_LINE).agg(*sizes))
+        bands = with_preceding(prices, _LINE, "-low", value_block("-low"), next=ValuesBefore("low"))
+        bands = bands.selectExpr("* EXCEPT (next)", "coalesce(get(next, 0), low + 1) AS high")
+        self.by_price = self._index(bands, _PRICE_CELL)
+        ends = ["start AS low", "start + pick.weight AS high"]
+        self.by_point = self._index(self.candidates.selectExpr(*_LINE, *ends, "pick"), _POINT_CELL)
+
+    def _index(self, intervals: DataFrame, cell: str) -> DataFrame:
+        """Repeat each interval from `low` to `high` for every cell that it touches."""
+        cells = f"explode(sequence({cell.format('low')}, {cell.format('high')})) AS cell"
+        sized = intervals.join(self.sizes, _LINE)
+        return write_and_reread(sized.selectExpr(*intervals.columns, cells))
+
+    def _aim(self, ants: DataFrame, step: int) -> DataFrame:
+        """Add a random `point` on the affordable, unpicked part of the line, null without one."""
+        budgets = ants.join(self.sizes, _LINE, "left")
+        budgets = budgets.withColumn("budget", F.least("remaining", "dearest"))
+        taken = """sort_array(flatten(transform(filter(players, p -> p.salary <= remaining),
+            p -> transform(filter(p.spans, span -> span.position = position),
+                span -> struct(span.start, p.weight)))))"""
+        point = "aggregate(taken, offset, (at, span) -> if(at < span.start, at, at + span.weight))"
+        return (
+            _look_up(budgets, self.by_price, "budget", _PRICE_CELL)
+            .withColumn("taken", F.expr(taken))
+            .withColumn("free", F.expr(f"reach - {array_sum('taken.weight')}"))
+            .withColumn("offset", uniform("key", f"{step}") * F.col("free"))
+            .withColumn("point", F.expr(f"if(n_affordable > size(taken), {point}, NULL)"))
+        )
+
+    def _race(self, ants: DataFrame, step: int) -> DataFrame:
+        """A draw that needs no sums of weights, but compares an ant with all its candidates."""
+        time = race_time("pick.weight", "key", f"{step}", "pick.player_no")
+        entrants = ants.drop("pick").join(self.candidates, _LINE).where(_MAY_PICK)
+        return first_per_group(entrants.withColumn("time", time), _ANT, "time").select(
+            *ants.columns
         )
-        self.lines = checkpoint(
-            prices.groupBy(*_LINE).agg(
-                *exprs(
-                    "min(salary) AS cheapest",
-                    "max(salary) AS dearest",
-                    "count(*) AS n_prices",
-                    "max(reach) AS length",
-                    "sum(n) AS n_candidates",
-                )
-            )
-        )
-        steps = with_preceding(
-            prices, _LINE, "-salary", value_block("-salary"), dearer=ValuesBefore("salary")
-        )
-        steps = steps.selectExpr(
-            *_LINE, "salary AS low", "coalesce(get(dearer, 0), salary + 1) AS high", "reach"
-        )
-        self.by_price = _by_cell(steps, self.lines, self._PRICE_CELL)
-        spans = self.candidates.selectExpr(
-            *_LINE, "start AS low", "start + weight AS high", f"{_PLAYER} AS pick"
-        )
-        self.by_point = _by_cell(spans, self.lines, self._POINT_CELL)
 
     def draw(self, ants: DataFrame, step: int) -> DataFrame:
-        """A `pick` for each ant that can afford an unpicked holder of its `position`."""
-        budgets = (
-            ants.join(self.lines, _LINE)
-            .selectExpr("*", "least(remaining, dearest) AS budget")
-            .selectExpr("*", f"{self._PRICE_CELL.format('budget')} AS cell")
+        """Add a `pick` for each ant that can afford an unpicked holder of its `position`."""
+        # A point misses only where earlier picks outweigh the rest beyond a double's precision.
+        hit = f"free > 1e-9 * reach AND {_MAY_PICK}"
+        found = _look_up(self._aim(ants, step), self.by_point, "point", _POINT_CELL).selectExpr(
+            *ants.columns, "pick", f"point IS NOT NULL AND ({hit}) IS NOT TRUE AS missed"
         )
-        points = (
-            budgets.join(self.by_price, [*_LINE, "cell"])
-            .where("low <= budget AND budget < high")
-            .drop("low", "high")
-            .withColumn("point", uniform("key", f"{step}") * F.col("reach"))
-            .withColumn("cell", F.expr(self._POINT_CELL.format("point")))
+        drawn, counts = checkpoint_and_measure(
+            first_per_group(found, _ANT, "missed, pick.player_no"),
+            "count_if(missed) AS missed",
+            save=write_and_reread,
         )
-        hit = """low <= point AND point < high AND pick.salary <= remaining
-            AND NOT array_contains(picked, pick.player_no)"""
-        drawn = checkpoint(
-            points.join(self.by_point, [*_LINE, "cell"], "left")
-            .groupBy(*ants.columns)
-            .agg(F.expr(f"min(pick) FILTER (WHERE {hit}) AS pick"))
-        )
-        # In a large pool few ants draw a player twice. They draw again among the others, which
-        # leaves each of those exactly the chance of a draw without the picked players.
-        time = race_time("weight", "key", f"{step}", "player_no")
-        redrawn = (
-            drawn.where("pick IS NULL")
-            .join(self.candidates, _LINE)
-            .where("salary <= remaining AND NOT array_contains(picked, player_no)")
-            .groupBy(*_ANT)
-            .agg(F.min_by(F.expr(_PLAYER), time).alias("pick"))
-        )
-        return drawn.where("pick IS NOT NULL").select(*_ANT, "pick").unionByName(redrawn)
+        if not counts["missed"]:
+            return drawn
+        return drawn.where("NOT missed").unionByName(self._race(drawn.where("missed"), step))
 
 
 def fan_out(colonies: DataFrame) -> DataFrame:
@@ -144,19 +164,12 @@ def build_lineups(colonies: DataFrame, state: DataFrame, n_steps: int) -> DataFr
     """One iteration's attempts, for templates of up to `n_steps` slots."""
     lines, ants = _Lines(colonies, state), fan_out(colonies)
     for step in range(n_steps):
-        going = ants.where(f"size(players) = {step} AND size(slots) > {step}").selectExpr(
-            *_ANT,
-            "key",
-            "remaining",
-            f"array_position(positions, slots[{step}].slot_position) - 1 AS position",
-            "players.player_no AS picked",
-        )
-        ants = write_and_reread(
-            ants.join(lines.draw(going, step), _ANT, "left").selectExpr(
-                "* EXCEPT (pick, players, remaining)",
-                "if(pick IS NULL, players, array_append(players, pick)) AS players",
-                "cast(remaining - coalesce(pick.salary, 0) AS decimal(18,2)) AS remaining",
-            )
+        position = f"array_position(positions, get(slots, {step}).slot_position) - 1"
+        going = ants.selectExpr("*", f"if(size(players) = {step}, {position}, NULL) AS position")
+        ants = lines.draw(going, step).selectExpr(
+            "* EXCEPT (position, missed, pick, players, remaining)",
+            "if(pick IS NULL, players, array_append(players, pick)) AS players",
+            f"cast(remaining - coalesce(pick.salary, 0) AS {MONEY}) AS remaining",
         )
     filled = ants.withColumn("players", F.expr("if(size(players) = size(slots), players, array())"))
     return filled.selectExpr(

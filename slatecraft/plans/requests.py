@@ -15,13 +15,20 @@ from slatecraft.operators.search.settings import Settings
 from slatecraft.plans.loading import load_pools
 from slatecraft.session import checkpoint, write_and_reread
 from slatecraft.sources.projections import projection_saves
-from slatecraft.sources.stored import DEFAULT_BUCKETS, StoredLines, StoredTable, bucket_of
+from slatecraft.sources.stored import (
+    DEFAULT_BUCKETS,
+    StoredLines,
+    StoredTable,
+    bucket_of,
+    write_file_per_key,
+)
 from slatecraft.sources.tables import SCHEMAS
 
 PITCHER_STAGE = Settings(template_id="ten", metric="proj_points")
 # wOBA is about a thirtieth of projected points, so its deposits get a smaller divisor.
 BATTER_STAGE = Settings(template_id="eight", metric="woba", q=0.35)
 
+_ROSTER = ("folder", "request_id")
 _PLAYER_COLUMNS = ("player_no", "name", "team", "opposing_team", "salary", "proj_points", "woba")
 
 
@@ -30,7 +37,7 @@ def roster_table(spark: SparkSession, output: str) -> StoredTable:
     schema = """folder string, request_id bigint, slot string, slot_position string, status string,
         line_no int, player_no int, name string, team string, opposing_team string,
         salary decimal(18,2), proj_points double, woba double, folder_bucket int"""
-    return StoredTable(spark, f"{output}/rosters", schema, ["folder_bucket"])
+    return StoredTable(spark, f"{output}/rosters", schema, ["folder_bucket"], sort_by=_ROSTER)
 
 
 def roster_lines(spark: SparkSession, output: str) -> StoredLines:
@@ -118,14 +125,18 @@ def serve_requests(
     output: str,
     seed: int = 0,
     buckets: int = DEFAULT_BUCKETS,
+    file_per_request: bool = False,
 ) -> DataFrame:
-    """Build, store and return the rosters of `requests`; other requests' output stays as it is."""
+    """Build, store and return the rosters of `requests`; other requests' output stays as it is.
+
+    They go to `roster_table` and `roster_lines`. With `file_per_request`, which suits only a
+    moderate number of requests, each also gets a file of just its names under `roster_files`.
+    """
     spark = pages.sparkSession
     pools = write_and_reread(load_pools(projection_saves(pages), output, requests))
     rosters = checkpoint(two_stage_rosters(requests, pools, slots, seed))
-    roster_table(spark, output).upsert(
-        rosters.withColumn("folder_bucket", bucket_of("folder", buckets)), ["folder", "request_id"]
-    )
+    bucketed = rosters.withColumn("folder_bucket", bucket_of("folder", buckets))
+    roster_table(spark, output).upsert(bucketed, _ROSTER)
 
     files = roster_lines(spark, output)
     lines = rosters.groupBy(*exprs("request_id AS id", "status")).agg(names_line().alias("line"))
@@ -135,6 +146,8 @@ def serve_requests(
         .withColumn("line", F.lit(""))
     )
     changed = lines.where("status = 'ok'").unionByName(withdrawn)
+    if file_per_request:
+        write_file_per_key(changed, f"{output}/roster_files", "id")
     files.upsert(changed.withColumn("bucket", bucket_of("id", buckets)), ["id"])
     return rosters.drop("folder")
 
@@ -155,4 +168,4 @@ def serve_request(
     request = (request_id, folder, ab_min, iters, list(allow_teams), list(deny_teams))
     requests = pages.sparkSession.createDataFrame([request], SCHEMAS["lineup_requests"])
     own_pages = pages.where(F.col("path").startswith(f"{folder}/"))
-    return serve_requests(own_pages, requests, slots, output, seed)
+    return serve_requests(own_pages, requests, slots, output, seed, file_per_request=True)

@@ -104,7 +104,7 @@ def alpha_sweep(
     names = [setting.name for setting in fields(Settings)]
     runs = runs.withColumn("run_id", F.concat_ws("|", "slate_id", *names, F.lit(seed)))
     finished = winner_table(pages.sparkSession, f"{output}/sweep_winners", "string")
-    for wave in in_waves(runs, waves):
+    for _, wave in in_waves(runs, waves):
         search = Search(finished.missing(wave, ["run_id"]), pool, slots, [settings.metric])
         finished.append(search.best(seed))
     return _named_lineups(finished.read().join(runs, "run_id", "left_semi"), pool)

@@ -3,6 +3,7 @@
 import functools
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
@@ -65,13 +66,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_and_measure(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, dict]:
-    """Checkpoint `rows` and evaluate named whole-table aggregates in the same pass."""
-    observation = Observation()
-    saved = checkpoint(rows.observe(observation, *exprs(*aggregates)))
-    return saved, observation.get
-
-
 def write_and_reread(rows: DataFrame) -> DataFrame:
     """Like `checkpoint`, but through Parquet, so that later plans see the rows' real size.
 
@@ -80,3 +74,12 @@ def write_and_reread(rows: DataFrame) -> DataFrame:
     path = new_work_folder(rows.sparkSession, "step")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint_and_measure(
+    rows: DataFrame, *aggregates: str, save: Callable[[DataFrame], DataFrame] = checkpoint
+) -> tuple[DataFrame, dict]:
+    """Save `rows` and evaluate named whole-table aggregates in the same pass."""
+    observation = Observation()
+    saved = save(rows.observe(observation, *exprs(*aggregates)))
+    return saved, observation.get

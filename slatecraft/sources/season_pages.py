@@ -7,11 +7,11 @@ are selected by URL before they are parsed.
 from collections.abc import Sequence
 from xml.etree.ElementTree import Element
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slatecraft.functions import exprs, paths
-from slatecraft.functions.cells import away_flag, number
+from slatecraft.functions.cells import away_flag, numbers
 from slatecraft.operators.groups import latest
 from slatecraft.partitioning import spread_if_small
 from slatecraft.sources.markup import extract, text_of
@@ -170,12 +170,6 @@ def player_log_pages(pages: DataFrame, urls: DataFrame | None = None) -> DataFra
     return logs.withColumn("rows", extract(_player_log, "array<array<string>>")).drop("html")
 
 
-def typed_game_cell(name: str, text: str) -> Column:
-    """The player log column `name`, converted from the expression `text`."""
-    convert = F.expr if name in _TEXT_CELLS else away_flag if name == "away" else number
-    return convert(text).alias(name)
-
-
 def _numbered_rows(logs: DataFrame, carried: Sequence[str], keep: str) -> DataFrame:
     kept = f"posexplode(filter(rows, cells -> {keep})) AS (index, cells)"
     return logs.selectExpr(*carried, kept).selectExpr(*carried, "index + 1 AS row_no", "cells")
@@ -184,8 +178,17 @@ def _numbered_rows(logs: DataFrame, carried: Sequence[str], keep: str) -> DataFr
 def player_games(log_pages: DataFrame) -> DataFrame:
     """One typed row per game of `player_log_pages`, substitute appearances included."""
     keys = ["root", "player_id", "season"]
-    cells = [typed_game_cell(name, f"get(cells, {i})") for i, name in enumerate(GAME_CELLS)]
-    return _numbered_rows(log_pages, keys, "get(cells, 0) != ''").select(*keys, "row_no", *cells)
+    # Thirty separate conversions would generate a method too large for the JVM to compile.
+    columns = [
+        f"get({'cells' if name in (*_TEXT_CELLS, 'away') else 'numbers'}, {i}) AS {name}"
+        for i, name in enumerate(GAME_CELLS)
+    ]
+    return (
+        _numbered_rows(log_pages, keys, "get(cells, 0) != ''")
+        .withColumn("numbers", numbers("cells"))
+        .selectExpr(*keys, "row_no", *columns)
+        .withColumn("away", away_flag("away"))
+    )
 
 
 def team_games(pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:

@@ -48,6 +48,7 @@ class StoredTable:
     path: str
     schema: str | StructType
     partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
 
     def read(self, only: Collection[int] | None = None) -> DataFrame:
         """The stored rows. With `only`, no other values of the first partition are even listed."""
@@ -62,7 +63,7 @@ class StoredTable:
         """Those of `rows` whose key is not stored yet."""
         if not self._has_data(self.path):
             return rows
-        return rows.join(self.read().select(*keys), list(keys), "left_anti")
+        return rows.join(self.read().select(*keys).distinct(), list(keys), "left_anti")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as they are partitioned."""
@@ -77,7 +78,9 @@ class StoredTable:
 
         Rebalancing gives small partitions one file each and spreads large ones over many tasks.
         """
-        self._save(rows.hint("rebalance", *self.partition_by) if rebalance else rows, "overwrite")
+        if rebalance:
+            rows = rows.hint("rebalance", *self.partition_by)
+        self._save(rows.sortWithinPartitions(*self.partition_by, *self.sort_by), "overwrite")
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that `rows` touch as `combine(stored rows, rows)`."""
@@ -129,3 +132,9 @@ class StoredLines(StoredTable):
     def _save(self, rows: DataFrame, mode: str) -> None:
         lines = rows.selectExpr(r"concat(id, '\t', line) AS value", "bucket")
         self._writer(lines, mode).text(self.path)
+
+
+def write_file_per_key(lines: DataFrame, path: str, key: str) -> None:
+    """Write each key's `line` as a text file of its own, in place of that key's earlier file."""
+    writer = lines.select(key, "line").repartition(key).write.partitionBy(key)
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(path)

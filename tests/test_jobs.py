@@ -3,11 +3,13 @@
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from slatecraft.operators.lineups.attempts import ATTEMPT
 from slatecraft.operators.lineups.progress import pending_runs
+from slatecraft.operators.search.colony_search import Search
 from slatecraft.operators.search.settings import Settings
 from slatecraft.plans import requests, searches, slates
 from slatecraft.plans.merges import StartsTable, split_by_time
@@ -145,8 +147,17 @@ def test_a_request_replaces_only_its_own_output(spark, slots, output):
     assert_same_rows(stored, rows_of(again) + [row for row in served if row["request_id"] != 1])
 
 
-def test_saved_pool_search_keeps_history_and_skips_stored_runs(spark, odd_dir, output):
+def test_a_single_request_gets_a_file_of_its_names(spark, slots, output):
+    pages = frame(spark, "slate_pages", slate_saves(DUO, pitcher="SP"))
+    roster = requests.serve_request(pages, slots, output, DUO, iters=2).orderBy("line_no").collect()
+    (file,) = data_files(f"{output}/roster_files")
+    assert file.read_text("utf-8") == ",".join(pick.name for pick in roster) + "\n"
+
+
+def test_saved_pool_search_survives_a_stop_and_skips_stored_runs(spark, odd_dir, output):
     log = read_search_log(spark, odd_dir)
+    with patch.object(Search, "results", side_effect=OSError), pytest.raises(OSError):
+        searches.search_saved_pools(log.runs, log.pool, log.slots, output)
     first = rows_of(
         searches.search_saved_pools(
             log.runs.where("run_id < 9"), log.pool, log.slots, output, seed=1
@@ -155,7 +166,7 @@ def test_saved_pool_search_keeps_history_and_skips_stored_runs(spark, odd_dir, o
     results = rows_of(searches.search_saved_pools(log.runs, log.pool, log.slots, output, seed=2))
     assert_same_rows([run for run in results if run["run_id"] < 9], first)
 
-    history = grouped(rows_of(searches.history_table(spark, output).read()), "run_id")
+    history = grouped(rows_of(searches.read_history(spark, output)), "run_id")
     assert {run["status"] for run in results} == {"ok", "no_winner", "invalid_settings"}
     for run in results:
         ants = history[run["run_id"]]

@@ -6,6 +6,7 @@ from collections import Counter
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from slatecraft.operators.search import optimum
 from slatecraft.operators.search.ants import Keep
@@ -63,12 +64,20 @@ def assert_near_expectation(observed: int, chances: list[float]) -> None:
 
 @both_paths
 def test_ants_build_lineups_with_the_exact_chances(spark, max_packed):
-    search = Search(*small_inputs(spark, 2000, iters=1, beta=1.5), max_packed=max_packed)
-    attempts = rows_of(search.attempts(keep=Keep.PICKS))
-    weights = {
-        number: 10**1.2 + max(player["value"], 0) ** 1.5 for number, player in PLAYERS.items()
-    }
-    chances = model.outcome_chances(PLAYERS, TEMPLATE, CAP, weights)
+    # With a beta of 90, some weights vanish in a sum with others.
+    cases = [(1.5, CAP), (90.0, CAP), (90.0, 89)]
+    runs, pool, slots = small_inputs(spark, 2000 * len(cases), iters=1)
+    case = F.expr(f"int(run_id % {len(cases)})")
+    betas, caps = (F.lit(list(values)) for values in zip(*cases))
+    runs = runs.withColumns({"beta": betas[case], "cap": caps[case]})
+    attempts = rows_of(Search(runs, pool, slots, max_packed=max_packed).attempts(keep=Keep.PICKS))
+    for index, (beta, cap) in enumerate(cases):
+        assert_exact_chances([a for a in attempts if a["run_id"] % len(cases) == index], beta, cap)
+
+
+def assert_exact_chances(attempts: list[dict], beta: float, cap: int) -> None:
+    weights = {n: 10**1.2 + max(player["value"], 0) ** beta for n, player in PLAYERS.items()}
+    chances = model.outcome_chances(PLAYERS, TEMPLATE, cap, weights)
     outcomes = Counter(
         frozenset(
             (pick["slot"], pick["player_no"])
