@@ -21,6 +21,9 @@ from slatecraft.partitioning import spread_over_cores
 
 POOL_SHAPE = ["slate_id", "template_id", "metric"]
 
+# A mask of slots must be exact as a double.
+_MAX_SLOTS = 52
+
 
 def _efficient(filled: np.ndarray, cost: np.ndarray, score: np.ndarray) -> np.ndarray:
     """The indexes of the partial lineups that outscore all cheaper ones with the same slots."""
@@ -41,6 +44,8 @@ def best_assignment(
     slots are a bit mask. Players are offered position by position, and once a position has no
     more of them, only the lineups that have filled it go on.
     """
+    if len(slot_positions) > _MAX_SLOTS:
+        raise ValueError(f"An exact lineup can have at most {_MAX_SLOTS} slots.")
     bits = defaultdict(int)
     for slot, position in enumerate(slot_positions):
         bits[position] |= 1 << slot

@@ -4,29 +4,30 @@ Adaptive execution sizes tasks by compressed shuffle bytes. That leaves a few me
 task, even if they are hundreds of pages to parse or of files to write.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SMALL_BYTES_PER_CORE = 4 << 20
+_MAX_TASKS_PER_CORE = 4
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of the size of `rows`. Runs no job."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether `rows` are too few bytes for adaptive execution to keep all cores busy."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return estimated_bytes(rows) <= cores * _SMALL_BYTES_PER_CORE
+def _is_small(rows: DataFrame) -> bool:
+    """Whether the optimizer expects too few bytes to keep all cores busy. Runs no job."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= _cores(rows) * _SMALL_BYTES_PER_CORE
 
 
 def spread_over_cores(rows: DataFrame) -> DataFrame:
-    """Deal out the rows evenly to a number of tasks that is not merged again."""
-    spark = rows.sparkSession
-    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(n_tasks, spark.sparkContext.defaultParallelism))
+    """Deal out the rows evenly to a few tasks per core, which are not merged again."""
+    per_core = int(rows.sparkSession.conf.get(_SHUFFLE_PARTITIONS)) // _cores(rows)
+    return rows.repartition(_cores(rows) * min(max(per_core, 1), _MAX_TASKS_PER_CORE))
 
 
 def spread_if_small(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -34,12 +35,27 @@ def spread_if_small(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     A large input is left to that step's own shuffle, which combines rows on the map side.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if is_small(rows) else rows
+    return rows.repartition(_cores(rows), *keys) if _is_small(rows) else rows
 
 
 def by_partition(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Arrange rows for a partitioned write: one file per small partition, many per large one."""
-    if is_small(rows):
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
+    if _is_small(rows):
+        return rows.repartition(_cores(rows), *columns)
     return rows.hint("rebalance", *columns)
+
+
+@contextmanager
+def state_sized_for(rows: DataFrame) -> Iterator[None]:
+    """If `rows` are small, streams started inside get at most one state partition per core.
+
+    Spark never merges state partitions, and each of them writes files in every micro-batch.
+    """
+    settings = rows.sparkSession.conf
+    configured = settings.get(_SHUFFLE_PARTITIONS)
+    if _is_small(rows):
+        settings.set(_SHUFFLE_PARTITIONS, min(int(configured), _cores(rows)))
+    try:
+        yield
+    finally:
+        settings.set(_SHUFFLE_PARTITIONS, configured)

@@ -7,7 +7,6 @@ interrupted batch is simply applied again.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slatecraft.functions import exprs
 from slatecraft.functions.games import is_start
 from slatecraft.functions.paths import month_of
 from slatecraft.operators.groups import join_lookup
@@ -37,47 +36,41 @@ class StartsTable:
     settled anew. A game that stops being a start stays as a marker that `read` leaves out.
     """
 
-    _FACTS = "team string, date_text string, fantasy_score double, is_start boolean"
-    _KEY = "player_id string, season int, row_no int"
+    _FACTS = ["team", "date_text", "fantasy_score", "is_start"]
 
     def __init__(self, spark: SparkSession, output: str):
-        self._versions = StoredTable(
-            spark,
-            f"{output}/start_versions",
-            f"{self._KEY}, fetched_at timestamp, {self._FACTS}",
-            ["season"],
-        )
-        history = "first_fetched_at timestamp, fetched_at timestamp, n_versions bigint"
-        self._games = StoredTable(
-            spark, f"{output}/starts", f"{self._KEY}, {self._FACTS}, {history}", ["season"]
-        )
+        game = """player_id string, season int, row_no int, team string, date_text string,
+            fantasy_score double, is_start boolean"""
+        version = f"{game}, fetched_at timestamp"
+        settled = f"{game}, first_fetched_at timestamp, fetched_at timestamp, n_versions bigint"
+        self._versions = StoredTable(spark, f"{output}/start_versions", version, ["season"])
+        self._games = StoredTable(spark, f"{output}/starts", settled, ["season"])
 
     def apply(self, game_logs: DataFrame) -> None:
         """Merge a batch of raw log rows. Seasons that it has no rows of are not touched."""
-        facts = ["team", "date_text", "fantasy_score", "is_start"]
         version = [*GAME, "fetched_at"]
-        seasons = game_logs.agg(F.collect_set("season")).first()[0]
-        games = game_logs.select(*GAME).distinct()
+        seasons = set(game_logs.agg(F.collect_set("season")).first()[0])
         scored = scored_games(game_logs).withColumn("is_start", is_start("inngs"))
-        versions = scored.select(*version, *facts).distinct()
-        self._versions.append(versions.join(self._versions.read(seasons), version, "left_anti"))
-        settled = (
-            self._versions.read(seasons)
-            .join(games, GAME, "left_semi")
-            .groupBy(*GAME)
-            .agg(
-                F.max_by(F.struct(*facts), "fetched_at").alias("latest"),
-                *exprs(
-                    "min(fetched_at) AS first_fetched_at",
-                    "max(fetched_at) AS fetched_at",
-                    "count(*) AS n_versions",
-                ),
-            )
-            .selectExpr("* EXCEPT (latest)", "latest.*")
-        )
-        untouched = self._games.read(seasons).join(games, GAME, "left_anti")
+        arrived = scored.select(*version, *self._FACTS).distinct()
+        self._versions.append(arrived.join(self._versions.read(seasons), version, "left_anti"))
+
+        # A season that is new, or was lost to a stop while it was being replaced, is settled whole.
+        stored = {season for season in seasons if self._games.has_data([season])}
+        touched = game_logs.select(*GAME).distinct()
+        changed = self._versions.read(stored).join(touched, GAME, "left_semi")
+        settled = self._settle(changed.unionByName(self._versions.read(seasons - stored)))
+        untouched = self._games.read(stored).join(touched, GAME, "left_anti")
         self._games.replace_partitions(untouched.unionByName(settled), rebalance=False)
 
+    def _settle(self, versions: DataFrame) -> DataFrame:
+        games = versions.groupBy(*GAME).agg(
+            F.max_by(F.struct(*self._FACTS), "fetched_at").alias("latest"),
+            F.min("fetched_at").alias("first_fetched_at"),
+            F.max("fetched_at").alias("fetched_at"),
+            F.count("*").alias("n_versions"),
+        )
+        return games.selectExpr("* EXCEPT (latest)", "latest.*")
+
     def read(self) -> DataFrame:
         """The current starts."""
         return self._games.read().where("is_start").drop("is_start")

@@ -4,9 +4,10 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slatecraft.partitioning import state_sized_for
 from slatecraft.queries.search_logs import read_search_log
 from slatecraft.session import new_work_folder
-from slatecraft.sources.tables import table_path
+from slatecraft.sources.tables import read_table, table_path
 from slatecraft.streaming import attempts, logs, pages
 from slatecraft.streaming.runtime import replay
 
@@ -37,7 +38,8 @@ def stream_batter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_starter_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving starts paired with arriving team log rows, whichever comes first."""
     arrivals = [_replayed(spark, data_dir, table) for table in ("game_logs", "team_logs")]
-    return logs.live_starter_pairs(*arrivals, new_work_folder(spark, "pairs")).catch_up()
+    with state_sized_for(read_table(spark, data_dir, "game_logs")):
+        return logs.live_starter_pairs(*arrivals, new_work_folder(spark, "pairs")).catch_up()
 
 
 def stream_best_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +51,6 @@ def stream_best_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_search_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts, dead ends and active runs per slate and minute."""
     arrivals = _replayed(spark, data_dir, "ant_lineups")
-    return (
-        attempts.live_search_throughput(arrivals, new_work_folder(spark, "throughput")).catch_up()
-    )
+    job = attempts.live_search_throughput(arrivals, new_work_folder(spark, "throughput"))
+    with state_sized_for(read_table(spark, data_dir, "ant_lineups")):
+        return job.catch_up()

@@ -50,18 +50,19 @@ class StoredTable:
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
 
+    def has_data(self, only: Collection[int] | None = None) -> bool:
+        """Whether rows are stored at all, or under `only` some values of the first partition."""
+        return path_exists(self.spark, f"{self._folders(only)}/[!_.]*")
+
     def read(self, only: Collection[int] | None = None) -> DataFrame:
         """The stored rows. With `only`, no other values of the first partition are even listed."""
-        folders = self.path
-        if only is not None:
-            folders += f"/{self.partition_by[0]}={{{','.join(map(str, only))}}}"
-        if not self._has_data(folders):
+        if not self.has_data(only):
             return empty_table(self.spark, self.schema)
-        return self._load(self.spark.read.option("basePath", self.path), folders)
+        return self._load(self.spark.read.option("basePath", self.path), self._folders(only))
 
     def missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Those of `rows` whose key is not stored yet."""
-        if not self._has_data(self.path):
+        if not self.has_data():
             return rows
         return rows.join(self.read().select(*keys).distinct(), list(keys), "left_anti")
 
@@ -85,7 +86,7 @@ class StoredTable:
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that `rows` touch as `combine(stored rows, rows)`."""
         touched = []
-        if self._has_data(self.path):
+        if self.has_data():
             rows, seen = checkpoint_and_measure(
                 rows, f"collect_set({self.partition_by[0]}) AS touched"
             )
@@ -99,8 +100,10 @@ class StoredTable:
             lambda old, new: old.join(new.select(*keys), list(keys), "left_anti").unionByName(new),
         )
 
-    def _has_data(self, folders: str) -> bool:
-        return path_exists(self.spark, f"{folders}/[!_.]*")
+    def _folders(self, only: Collection[int] | None) -> str:
+        if only is None:
+            return self.path
+        return f"{self.path}/{self.partition_by[0]}={{{','.join(map(str, only))}}}"
 
     def _columns(self) -> list[str]:
         schema = self.schema

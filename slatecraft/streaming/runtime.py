@@ -1,5 +1,6 @@
 """What the streaming jobs share: their file source, their tables and how they are run."""
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -8,12 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from slatecraft.operators.groups import latest
-from slatecraft.partitioning import estimated_bytes
 from slatecraft.sources.stored import StoredTable
 from slatecraft.sources.tables import SCHEMAS
 
-_FILE_BYTES = 16 << 20
-
 
 def read_arrivals(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
@@ -28,16 +26,15 @@ def read_arrivals(
 def replay(spark: SparkSession, path: str, table: str, inbox: str, n_batches: int = 3) -> DataFrame:
     """An archived table as a stream of several batches, to backfill a streaming job.
 
-    A table of enough files is streamed where it lies. A smaller one is first cut into that many
-    files in the new folder `inbox`.
+    A table of enough files is streamed where it lies. A smaller one is first cut, in stored
+    order, into that many files in the new folder `inbox`.
     """
-    rows = spark.read.schema(SCHEMAS[table]).parquet(path)
-    n_files = len(rows.inputFiles())
-    if n_files < n_batches:
-        n_files = n_batches * (1 + estimated_bytes(rows) // _FILE_BYTES)
-        rows.repartition(n_files).write.parquet(inbox)
-        path = inbox
-    return read_arrivals(spark, path, table, n_files // n_batches)
+    reader = spark.read.schema(SCHEMAS[table])
+    rows = reader.parquet(path)
+    if len(rows.inputFiles()) < n_batches:
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_batches)).parquet(inbox)
+        path, rows = inbox, reader.parquet(inbox)
+    return read_arrivals(spark, path, table, max(1, len(rows.inputFiles()) // n_batches))
 
 
 class BatchLog:

@@ -1,5 +1,6 @@
 """The end-to-end lineup jobs: legal results, stored output, and what a second run does."""
 
+import shutil
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -229,8 +230,10 @@ def test_rewriting_some_winners_leaves_the_others(spark, odd_dir, output):
 def test_starts_table_is_free_of_batch_order_and_spares_other_seasons(spark, odd_dir, output):
     older, newer = split_by_time(read_table(spark, odd_dir, "game_logs"), "fetched_at", 2)
     StartsTable(spark, output).apply(newer)
-    StartsTable(spark, output).apply(older)
+    StartsTable(spark, output).apply(older.unionByName(newer.where("row_no < 5")))
     untouched = data_files(f"{output}/starts/season=2015")
+    # What a stop leaves behind between removing a season's old files and moving in the new ones.
+    shutil.rmtree(f"{output}/starts/season=2016")
     StartsTable(spark, output).apply(older.where("season = 2016"))
     assert data_files(f"{output}/starts/season=2015") == untouched
     assert_same_rows(

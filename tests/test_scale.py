@@ -11,6 +11,7 @@ from slatecraft.operators.groups import (
     with_preceding,
     with_rank,
 )
+from slatecraft.partitioning import state_sized_for
 from slatecraft.queries import search_logs, seasons
 from slatecraft.session import new_work_folder, shared_folder
 from slatecraft.sources.page_files import select_slates
@@ -100,6 +101,14 @@ def test_the_choice_of_site_reaches_the_scan(spark, data_dir, nothing_is_small):
     assert "StringStartsWith(path,data/solo/)" in plan_of(pages)
 
 
+def test_sizing_a_streams_state_leaves_the_session_as_it_was(spark, nothing_is_small):
+    name, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    for rows, expected in ((spark.range(10), min(32, cores)), (spark.range(10**12), 32)):
+        with state_sized_for(rows):
+            assert int(spark.conf.get(name)) == expected
+        assert spark.conf.get(name) == "32"
+
+
 def test_work_goes_to_the_configured_folder(spark):
     assert new_work_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 
