@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from slatecraft.functions import exprs
 from slatecraft.functions.cells import is_finite
-from slatecraft.operators.groups import join_lookup
+from slatecraft.operators.groups import join_lookup, window
 from slatecraft.operators.links import with_game_of_day
 from slatecraft.operators.search.colony_search import Search
 from slatecraft.operators.search.settings import Settings
@@ -26,11 +26,10 @@ def _trial(runs: DataFrame, pool: DataFrame, slots: DataFrame, seed: int) -> Dat
     """Per setting, how its winners compare with the best that any setting found per slate."""
     runs = runs.selectExpr("*", f"concat_ws('|', slate_id, {', '.join(_TUNED)}) AS run_id")
     results = Search(runs, pool, slots, [Settings.metric]).best(seed)
+    # A slate has one row per setting, so the grid bounds this window.
+    top = "max(score) OVER (PARTITION BY slate_id)"
     return (
-        # A slate has one row per setting, so the grid bounds this window.
-        results.selectExpr(
-            *_TUNED, "iters", "score", "max(score) OVER (PARTITION BY slate_id) AS top"
-        )
+        results.selectExpr(*_TUNED, "iters", "score", f"{top} AS top")
         .where("top IS NOT NULL")
         .groupBy(*_TUNED, "iters")
         .agg(
@@ -55,25 +54,23 @@ def tune_settings(
     iterations, and the best one in `one_in` settings go on. One row per stage and setting;
     `is_kept` marks those that go on and, in the last stage, the single best.
     """
-    settings = F.array(
-        *(F.struct(*(F.lit(float(v)).alias(n) for n, v in zip(_TUNED, row))) for row in grid)
-    )
-    n_settings, stages = len(grid), []
+    settings = F.lit([[float(value) for value in row] for row in grid])
+    columns = [f"setting[{i}] AS {name}" for i, name in enumerate(_TUNED)]
+    by_merit = window(["iters"], ", ".join(["mean_ratio DESC", *_TUNED]))
+    n_kept, stages = len(grid), []
     for stage, iters in enumerate(budgets, 1):
-        runs = slates.select(
-            "slate_id", "template_id", F.lit(iters).alias("iters"), settings.alias("grid")
-        )
-        scores = _trial(runs.selectExpr("* EXCEPT (grid)", "inline(grid)"), pool, slots, seed)
-        n_settings = 1 if stage == len(budgets) else math.ceil(n_settings / one_in)
-        place = (
-            f"row_number() OVER (PARTITION BY iters ORDER BY mean_ratio DESC, {', '.join(_TUNED)})"
+        runs = (
+            slates.withColumn("settings", settings)
+            .withColumn("setting", F.explode("settings"))
+            .selectExpr("slate_id", "template_id", f"{iters:d} AS iters", *columns)
         )
+        n_kept = 1 if stage == len(budgets) else math.ceil(n_kept / one_in)
         ranked = checkpoint(
-            scores.selectExpr(f"{stage} AS stage", "*", f"{place} AS place").selectExpr(
-                "*", f"place <= {n_settings} AS is_kept"
-            )
+            _trial(runs, pool, slots, seed)
+            .selectExpr(f"{stage} AS stage", "*", f"row_number() OVER ({by_merit}) AS place")
+            .selectExpr("*", f"place <= {n_kept} AS is_kept")
         )
-        settings = ranked.where("is_kept").agg(F.collect_list(F.struct(*_TUNED))).scalar()
+        settings = ranked.where("is_kept").agg(F.collect_list(F.array(*_TUNED))).scalar()
         stages.append(ranked)
     return reduce(DataFrame.unionByName, stages)
 
@@ -102,48 +99,28 @@ def forecast_driven_lineups(
     `links` is the pool as `player_name_links` returns it. One row per slate: for either lineup
     the points that its batters really scored and how many of them have a scored start that day.
     """
-    players = write_and_reread(
-        with_game_of_day(links, forecasts, "predicted_score", "fantasy_score AS actual").select(
-            "slate_id",
-            "player_no",
-            "position",
-            "salary",
-            "proj_points",
-            "predicted_score",
-            "actual",
-        )
-    )
-    sides = {"site": "proj_points", "forecast": "forecast"}
-    runs = slates.select(
-        "slate_id", "template_id", F.explode(F.lit(list(sides.values()))).alias("metric")
-    )
-    search = Search(
-        runs.selectExpr("*", "concat(slate_id, '|', metric) AS run_id"),
-        _with_forecast(players),
-        slots,
-        list(sides.values()),
-    )
+    days = with_game_of_day(links, forecasts, "predicted_score", "fantasy_score AS actual")
+    pool = ["slate_id", "player_no", "position", "salary", "proj_points"]
+    players = write_and_reread(days.select(*pool, "predicted_score", "actual"))
+    metrics = ["proj_points", "forecast"]
+    runs = slates.select("slate_id", "template_id", F.explode(F.lit(metrics)).alias("metric"))
+    runs = runs.withColumn("run_id", F.concat_ws("|", "slate_id", "metric"))
     outcomes = (
-        search.best(seed)
+        Search(runs, _with_forecast(players), slots, metrics)
+        .best(seed)
         .selectExpr("slate_id", "metric", "explode(lineup.player_no) AS player_no")
         .join(players, ["slate_id", "player_no"])
         .groupBy("slate_id")
         .agg(
-            *exprs(
-                *(
-                    f"sum(actual) FILTER (WHERE metric = '{m}') AS {side}_points"
-                    for side, m in sides.items()
-                ),
-                *(
-                    f"count(actual) FILTER (WHERE metric = '{m}') AS {side}_n_scored"
-                    for side, m in sides.items()
-                ),
-            )
+            F.expr("sum(actual) FILTER (WHERE metric = 'proj_points') AS site_points"),
+            F.expr("sum(actual) FILTER (WHERE metric = 'forecast') AS forecast_points"),
+            F.expr("count(actual) FILTER (WHERE metric = 'proj_points') AS site_n_scored"),
+            F.expr("count(actual) FILTER (WHERE metric = 'forecast') AS forecast_n_scored"),
         )
     )
     return (
         slates.select("slate_id", "site", "slate_date")
         .join(outcomes, "slate_id", "left")
-        .fillna(0, [f"{side}_n_scored" for side in sides])
+        .fillna(0, ["site_n_scored", "forecast_n_scored"])
         .selectExpr("*", "forecast_points - site_points AS advantage")
     )

@@ -13,7 +13,7 @@ from slatecraft.session import checkpoint, write_and_reread
 from slatecraft.sources import season_pages
 from slatecraft.sources.stored import StoredTable
 
-# This season's rosters are judged by last season's games.
+# By default, this season's rosters with last season's games.
 ROSTER_SEASON = 2016
 LOG_SEASON = 2015
 

@@ -1,4 +1,4 @@
-"""Queries that search for lineups, or prepare and judge a search."""
+"""Queries that search for lineups, or prepare and measure a search."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

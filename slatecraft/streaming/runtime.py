@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from slatecraft.operators.groups import latest
+from slatecraft.operators.groups import join_lookup, latest
 from slatecraft.sources.stored import StoredTable
 from slatecraft.sources.tables import SCHEMAS
 
@@ -81,7 +81,7 @@ class Ledger:
         self._table.replace_partitions(rows.observe(seen, periods), rebalance=False)
         known = self._table.read(only=seen.get["periods"])
         touched = known.where(F.col("batch_id") == batch_id).select(*keys).distinct()
-        return known.join(touched, list(keys), "left_semi")
+        return join_lookup(known, touched, keys, "left_semi")
 
 
 @dataclass(frozen=True)

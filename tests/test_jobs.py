@@ -11,6 +11,7 @@ import pytest
 from slatecraft.operators.lineups.attempts import ATTEMPT
 from slatecraft.operators.lineups.progress import pending_runs
 from slatecraft.operators.search.colony_search import Search
+from slatecraft.operators.search.optimum import best_assignment
 from slatecraft.operators.search.settings import Settings
 from slatecraft.plans import requests, searches, slates
 from slatecraft.plans.merges import StartsTable, split_by_time
@@ -50,24 +51,37 @@ def stored_lines(folder: str) -> dict[int, str]:
     return {int(key): names for key, names in (line.split("\t", 1) for line in lines)}
 
 
+def best_possible(players: dict[int, dict], template: dict[str, str]) -> float:
+    positions = list(template.values())
+    offers = [
+        dict(held=held, cents=int(player["salary"] * 100), metric_value=player["value"])
+        for player in players.values()
+        if (held := [position for position in set(positions) if model.holds(player, position)])
+    ]
+    return sum(offers[i]["metric_value"] for i in best_assignment(positions, offers, 5_000_000))
+
+
 @pytest.mark.parametrize(
-    ("query", "keys", "per_folder"),
+    ("query", "keys", "per_folder", "quality"),
     [
-        (search_queries.single_stage_lineup, ["folder"], 1),
-        (search_queries.alpha_sweep, ["folder", "alpha"], 11),
+        (search_queries.single_stage_lineup, ["folder"], 1, 0.85),
+        (search_queries.alpha_sweep, ["folder", "alpha"], 11, 0.89),
     ],
 )
-def test_every_one_pitcher_slate_gets_legal_lineups(
-    spark, data_dir, pools, templates, query, keys, per_folder
+def test_every_one_pitcher_slate_gets_good_legal_lineups(
+    spark, data_dir, pools, templates, query, keys, per_folder, quality
 ):
-    lineups = grouped(rows_of(query(spark, data_dir)), *keys)
-    assert len(lineups) == per_folder * sum(folder.startswith("data/solo/") for folder in pools)
-    for picks in lineups.values():
-        players = model.usable(pools[picks[0]["folder"]], "proj_points")
-        assert picks[0]["score"] == pytest.approx(
-            model.assert_legal(picks, players, templates["nine"], 50000)
-        )
-        assert all(pick["name"] == players[pick["player_no"]]["name"] for pick in picks)
+    template = templates["nine"]
+    solo = {f: model.usable(pools[f], "proj_points") for f in pools if f.startswith("data/solo/")}
+    optima = {folder: best_possible(players, template) for folder, players in solo.items()}
+    ratios = []
+    for picks in grouped(rows_of(query(spark, data_dir)), *keys).values():
+        folder, score = picks[0]["folder"], picks[0]["score"]
+        assert score == pytest.approx(model.assert_legal(picks, solo[folder], template, 50000))
+        assert all(pick["name"] == solo[folder][pick["player_no"]]["name"] for pick in picks)
+        ratios.append(score / optima[folder])
+    assert len(ratios) == per_folder * len(solo)
+    assert sum(ratios) / len(ratios) >= quality
 
 
 def test_unsolved_slates_are_reported(spark, slots, output):
