@@ -13,7 +13,7 @@ EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 def window(keys: Sequence[str], order: str) -> str:
     """The text of a window specification."""
-    return f"PARTITION BY {', '.join(keys)} ORDER BY {order}"
+    return f"PARTITION BY {', '.join(keys)} ORDER BY {order}" if keys else f"ORDER BY {order}"
 
 
 def top_per_group(

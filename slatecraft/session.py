@@ -1,9 +1,11 @@
 """Session settings, and the shared folder in which jobs keep intermediate results."""
 
 import functools
+import itertools
 import tempfile
 import uuid
 from collections.abc import Callable
+from typing import Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
@@ -26,6 +28,7 @@ RECOMMENDED_SETTINGS = {
     # Recording the Python call site of every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(
@@ -66,14 +69,53 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _through_parquet(rows: DataFrame, path: str) -> DataFrame:
+    """Write and reread `rows`. Nothing needs their shuffle files afterwards, so Spark frees them."""
+    spark = rows.sparkSession
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(path, compression="zstd")
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def write_and_reread(rows: DataFrame) -> DataFrame:
     """Like `checkpoint`, but through Parquet, so that later plans see the rows' real size.
 
     A checkpoint inherits the estimate of its plan, which compounds in a loop of joins.
     """
-    path = new_work_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _through_parquet(rows, new_work_folder(rows.sparkSession, "step"))
+
+
+class Scratch:
+    """The intermediate tables of one job, in a new folder that goes when the `with` block ends.
+
+    Whatever is read after the block must have been saved elsewhere, as by `write_and_reread`.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = new_work_folder(spark, "scratch")
+        self._numbers = itertools.count()
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error) -> None:
+        files, folder = hadoop_path(self._spark, self._folder)
+        files.delete(folder, True)
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` once, into a table that outlives any executor."""
+        return _through_parquet(rows, f"{self._folder}/{next(self._numbers)}")
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects, which reach every store that Spark can read."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
 def checkpoint_and_measure(
