@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from slatecraft.llm import crf
 from slatecraft.llm.batches import as_lists, flat, pieces, run_sums, starts_of
-from slatecraft.llm.corpus import doc_key, with_fields
+from slatecraft.llm.corpus import doc_key, unused_name, with_fields
 from slatecraft.llm.text import has_word, let, lines, whole_text, words
 
 # Capitals, digits, sentence marks, and symbols that are rare in prose.
@@ -133,5 +133,7 @@ def score_quality(docs: DataFrame, model: LineModel) -> DataFrame:
         parts = pieces(documents, pc.list_value_length(documents), _PIECE_LINES)
         return pa.concat_arrays([model.score(part) for part in parts])
 
-    # The mark keeps the optimizer from copying the call, and the traits with it, for each field.
-    return with_fields(docs, score.asNondeterministic()(line_traits(whole_text())))
+    # Spark can fail on nested lambdas inside a call to Python; a generator keeps the two apart.
+    name = unused_name(docs)
+    described = docs.withColumn(name, F.explode(F.array(line_traits(whole_text()))))
+    return with_fields(described, score(name)).drop(name)

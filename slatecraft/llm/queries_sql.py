@@ -8,8 +8,13 @@ WITH docs AS (
         regexp_extract_all(body, {_WORDS}) AS words
     FROM documents
 ), windows AS (
-    SELECT row_no, start, count(*) OVER (PARTITION BY row_no, words[start:start + 2]) AS n
-    FROM (SELECT row_no, words, unnest(range(1, len(words) - 1)) AS start FROM docs)
+    SELECT row_no, start, count(*) OVER (PARTITION BY row_no, three) AS n
+    FROM (
+        SELECT row_no, start, word || ' ' || lead(word) OVER own || ' ' || lead(word, 2) OVER own three
+        FROM (SELECT row_no, unnest(words) AS word, unnest(range(len(words))) AS start FROM docs)
+        WINDOW own AS (PARTITION BY row_no ORDER BY start)
+    )
+    WHERE three IS NOT NULL
 ), repeats AS (
     SELECT row_no, count(DISTINCT place) AS n_repeat_words
     FROM (SELECT row_no, unnest([start, start + 1, start + 2]) AS place FROM windows WHERE n > 1)

@@ -22,8 +22,11 @@ from slatecraft.llm.batches import as_lists, starts_of
 from slatecraft.llm.corpus import with_fields
 from slatecraft.llm.text import has_word, lines, whole_text
 
-# How the public byte-level BPE vocabularies of about 50,000 ranks split a text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How the public byte-level BPE vocabularies of about 50,000 ranks split a text before merging. White
+# space is matched in atomic stretches, as a run of a million would overflow the matcher's stack.
+SPLIT_PATTERN = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?>\s{1,4096}(?!\S))+|\s"
+)
 _COUNTS = ("start", "end", "n_tokens", "n_crossing")
 
 
