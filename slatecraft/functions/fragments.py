@@ -17,3 +17,16 @@ def array_sum(values: str, data_type: str = "double") -> str:
     """The sum of an array, 0 if it is empty."""
     add = f"(_sum, _value) -> cast(_sum + _value AS {data_type})"
     return f"aggregate({values}, cast(0 AS {data_type}), {add})"
+
+
+def let(name: str, value: str, body: str) -> str:
+    """`body` with `name` for `value`, which is computed once even if a lambda uses it."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def uniform(*keys: str) -> str:
+    """A number strictly between 0 and 1 that depends on the keys alone.
+
+    Unlike `rand`, it does not change with row order, partitioning or a retried task.
+    """
+    return f"((shiftrightunsigned(xxhash64({', '.join(keys)}), 12) + 0.5D) / pow(2, 52))"

@@ -3,25 +3,19 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from slatecraft.functions.fragments import uniform
+
 # Apache Commons Math ships with Spark, so the special functions run in the JVM.
 _SPECIAL = "org.apache.commons.math3.special"
 
 
-def uniform(*keys: str) -> Column:
-    """A number strictly between 0 and 1 that depends on the keys alone.
-
-    Unlike `rand`, it does not change with row order, partitioning or a retried task.
-    """
-    return F.expr(f"(shiftrightunsigned(xxhash64({', '.join(keys)}), 12) + 0.5D) / pow(2, 52)")
-
-
 def race_time(weight: str, *keys: str) -> Column:
     """An exponential waiting time with rate `weight`.
 
     The row with the shortest time is a draw in proportion to the weights (Efraimidis and
     Spirakis, 2006), which turns weighted sampling into a `min_by` that combines map-side.
     """
-    return F.try_divide(-F.log(uniform(*keys)), F.expr(weight))
+    return F.expr(f"try_divide(-ln({uniform(*keys)}), {weight})")
 
 
 def two_sided_normal_p(z: str) -> Column:

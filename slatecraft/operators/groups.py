@@ -52,6 +52,23 @@ def join_lookup(
     return rows.withColumn("_key", key).join(packed, "_key", how).drop("_key")
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The heavy `rows` whose `key` is in `wanted`, which is read twice.
+
+    The others are dropped at the scan, ahead of any shuffle, by a sieve of 22-bit hashes. That is
+    small enough to broadcast however many keys are wanted; what slips through goes in a second join.
+    """
+    mark = F.expr(f"xxhash64({key}) & {2**22 - 1}")
+    sieve = F.broadcast(wanted.select(mark.alias("_mark")).distinct())
+    sieved = rows.join(sieve, mark == F.col("_mark"), "left_semi")
+    return sieved.join(wanted.select(key), key, "left_semi")
+
+
+def spread_evenly(rows: DataFrame) -> DataFrame:
+    """Deal small but costly rows to all shuffle partitions, which Spark then does not merge."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 @dataclass(frozen=True)
 class SumBefore:
     """For `with_preceding`: the sum of `value` over the earlier rows, 0 if there are none."""

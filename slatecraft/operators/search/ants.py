@@ -1,213 +1,102 @@
-"""The task-side step of the search: all ants of a batch of colonies, moved together in numpy.
+"""One iteration's ants: each is a row, and builds its lineup in one fold over its slots.
 
-Every pick depends on the picks before it, which Spark could only express as an interpreted fold.
-Here a pick is two binary searches, over salaries and over cumulative weights, for thousands of
-ants at once. Draws are hashes of the run's seed, the iteration and the ant, so a result depends on
-neither the batch nor a retry.
+A colony's `players` are an array, and a player's index in it is their `place`. Weights are handled
+as logarithms, so no setting can make them overflow or vanish beside each other. Draws are hashes of
+the run's seed, the iteration and the ant, so they depend on neither other runs nor a retry.
 """
 
-from collections.abc import Iterator
-from enum import Enum
+from pyspark.sql import DataFrame
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+from slatecraft.functions.fragments import array_sum, let, uniform
 
-from slatecraft.operators.search.settings import WEIGHT_RANGE
+_ANTS_PER_PARTY = 256
 
-# The most cells in one table of candidates, which keeps a task's working set in the CPU cache.
-_MAX_CELLS = 1 << 18
-_QUICK_DRAWS = 3
-_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
+def _log_power(base: str, exponent: str) -> str:
+    """The logarithm of `max(base, 0) ** exponent`, with a huge number in place of infinity."""
+    return f"if({base} > 0, {exponent} * ln(least({base}, 1.7e308)), -1e9 * sign({exponent}))"
 
-class Keep(Enum):
-    """How much of a search to return."""
 
-    RECORDS = "only the ants that set a record"
-    SCORES = "every ant, but picks only for records"
-    PICKS = "every ant with its picks"
+_LOG_WEIGHTS = f"""zip_with(
+    transform(pheromone, level -> {_log_power("level", "alpha")}),
+    transform(players, player -> {_log_power("player.metric_value", "beta")}),
+    (a, b) -> greatest(a, b) + log1p(exp(-abs(a - b))))"""
 
+# For each position, the running sums of its holders' weights, relative to the heaviest.
+_RUNNING_SUMS = "transform(holders, places -> {})".format(
+    let(
+        "top",
+        "array_max(transform(places, place -> log_weights[place]))",
+        """aggregate(places, cast(array() AS array<double>), (sums, place) ->
+            concat(sums, array(coalesce(try_element_at(sums, -1), 0) + exp(log_weights[place] - top))))""",
+    )
+)
 
-def _mix(keys: np.ndarray, counters: np.ndarray) -> np.ndarray:
-    """SplitMix64 (Steele, Lea and Flood, 2014), used as a counter-based generator."""
-    z = keys + _GOLDEN * (counters.astype(np.uint64) + np.uint64(1))
-    z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return z ^ (z >> np.uint64(31))
+# The slots in random order, each with a `first` draw among all holders of its position.
+_VISITS = f"""transform(
+    sort_array(transform(slot_positions, (position, slot) -> struct(
+        xxhash64(key, slot) AS draw, slot AS slot, position AS position,
+        {uniform("key", "slot", "-1")} * try_element_at(running_sums[position], -1) AS point))),
+    visit -> struct(visit.draw, visit.slot, visit.position, get(holders[visit.position],
+        size(filter(running_sums[visit.position], sum -> sum < visit.point))) AS first))"""
 
 
-def _uniform(keys: np.ndarray, counter: int) -> np.ndarray:
-    return (_mix(keys, np.array([counter])) >> np.uint64(12)).view(np.int64) * 2.0**-52
+def _may_pick(place: str) -> str:
+    return f"prices[{place}] <= so_far.money AND NOT array_contains(so_far.places, {place})"
 
 
-def _places(groups: np.ndarray) -> np.ndarray:
-    """0, 1, 2, ... within each run of equal values of a sorted array."""
-    return np.arange(len(groups)) - np.searchsorted(groups, groups)
+def _after_picking(place: str) -> str:
+    """The fold's next state. Picking null, which is a dead end, makes the money null for good."""
+    places = f"concat(so_far.places, array({place}))"
+    return f"struct({places} AS places, so_far.money - prices[{place}] AS money)"
 
 
-def _first_above(table: np.ndarray, rows: np.ndarray, limits: np.ndarray) -> np.ndarray:
-    """The flat index of the first cell above the limit, in ascending rows of 2^n cells."""
-    cells, step = table.ravel(), table.shape[1] // 2
-    found = rows * table.shape[1]
-    while step:
-        found += (cells[step - 1 :].take(found) <= limits) * step
-        step //= 2
-    return found
+# An ant that may not pick its first draw draws again among those it may, by the Gumbel-max trick.
+# Together the two draws give each of them exactly the share of their weight.
+_SECOND_DRAW = f"""array_max(transform(filter(holders[visit.position], place -> {_may_pick("place")}),
+    place -> struct(log_weights[place] - ln(-ln({uniform("visit.draw", "place")})), place AS place)
+    )).place"""
 
+_FOLD = f"""aggregate(visits, struct(cast(array() AS array<int>) AS places, cap_cents AS money),
+    (so_far, visit) -> if({_may_pick("visit.first")}, {_after_picking("visit.first")},
+        {let("second", _SECOND_DRAW, _after_picking("second"))}),
+    so_far -> if(so_far.money IS NULL, array(), so_far.places))"""
 
-class _Colonies:
-    """Packed colonies with equally many slots and iterations.
 
-    Each colony and position has a row of `candidates`, cheapest first. Rows end in padding that
-    points to `nobody`, a last player who weighs nothing and marks a dead end.
-    """
-
-    def __init__(self, batch: pa.RecordBatch):
-        self.batch = batch
-        self.players = batch["players"].flatten()
-        self.nobody = len(self.players)
-        owner = pc.list_parent_indices(batch["players"]).to_numpy()
-        ant_counts = batch["ant_count"].to_numpy()
-        self.run = np.repeat(np.arange(len(batch)), ant_counts)
-        self.ant = _places(self.run)
-
-        self.alpha, self.boost, beta, evaporation_rate = (
-            batch[name].to_numpy()[owner] for name in ("alpha", "boost", "beta", "evaporation_rate")
+def fan_out(colonies: DataFrame, n_tasks: int) -> DataFrame:
+    """One row per ant of each colony's `iter`. A large colony's ants go to several tasks."""
+    last = f"least(party + {_ANTS_PER_PARTY}, int(ant_count)) - 1"
+    return (
+        colonies.selectExpr("*", f"explode(sequence(0, int(ant_count) - 1, {_ANTS_PER_PARTY})) party")
+        .repartition(n_tasks, "run_id", "party")
+        .selectExpr("*", f"{_LOG_WEIGHTS} AS log_weights")
+        .selectExpr(
+            "*",
+            f"{_RUNNING_SUMS} AS running_sums",
+            "players.cents AS prices",
+            "players.metric_value AS metric_values",
         )
-        self.pheromone, self.deposit_share, value, cents = (
-            self.players.field(name).to_numpy()
-            for name in ("pheromone", "deposit_share", "metric_value", "cents")
-        )
-        self.retention, self.appeal = 1 - evaporation_rate, np.maximum(value, 0) ** beta
-        self.value, self.cents = np.append(value, 0), np.append(cents, 0)
-        self.best = batch["best_score"].to_numpy()
-        self.slot_positions = batch["slot_positions"].flatten().to_numpy().reshape(len(batch), -1)
-        self.n_positions = int(self.slot_positions.max()) + 1
-        self.line_up(owner, width=1 << int(ant_counts.max()).bit_length())
-        self.prices = np.append(cents, np.iinfo(np.int64).max)[self.candidates]
-
-    def line_up(self, owner: np.ndarray, width: int) -> None:
-        """Fill `candidates`, and `column_of`: where a player stands in each position's row."""
-        held = self.players.field("held")
-        holder, position = pc.list_parent_indices(held).to_numpy(), held.flatten().to_numpy()
-        row = owner[holder] * self.n_positions + position
-        by_row = np.argsort(row, kind="stable")
-        row, holder, position = row[by_row], holder[by_row], position[by_row]
-        self.candidates = np.full((len(self.batch) * self.n_positions, width), self.nobody)
-        self.candidates[row, _places(row)] = holder
-        self.column_of = np.full((self.nobody + 1, self.n_positions), width - 1)
-        self.column_of[holder, position] = _places(row)
-
-    def build(self, iteration: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each ant's slots in visiting order and its picks for them, one row per step."""
-        weight = np.maximum(self.pheromone, 0) ** self.alpha + self.appeal
-        self.weights = np.append(np.clip(np.nan_to_num(weight), *WEIGHT_RANGE), 0)[self.candidates]
-        self.cumulative = self.weights.cumsum(axis=1)
-
-        seeds = self.batch["seed"].to_numpy().view(np.uint64)
-        ant_keys = _mix(_mix(seeds, iteration)[self.run], self.ant)
-        n_slots = self.slot_positions.shape[1]
-        slots = _mix(ant_keys[:, None], np.arange(n_slots)).argsort(axis=1).T
-        remaining = self.batch["cap_cents"].to_numpy()[self.run]
-        picks = np.empty(slots.shape, np.intp)
-        for step, slot in enumerate(slots):
-            keys = _mix(ant_keys, np.array([n_slots + step]))
-            position = self.slot_positions[self.run, slot]
-            picks[step] = self.draw(position, remaining, picks[:step], keys)
-            remaining = remaining - self.cents[picks[step]]
-        return slots, picks
-
-    def draw(
-        self, position: np.ndarray, remaining: np.ndarray, picked: np.ndarray, keys: np.ndarray
-    ) -> np.ndarray:
-        """One pick per ant among the affordable, unpicked holders of its position.
-
-        An ant that draws a picked player draws again, which leaves each of the others exactly the
-        chance of a draw without the picked ones. After a few tries those are struck out instead.
-        """
-        width = self.candidates.shape[1]
-        row = self.run * self.n_positions + position
-        end = _first_above(self.prices, row, remaining)
-        pick, ants = np.full(len(row), self.nobody), np.flatnonzero(end % width)
-        for attempt in range(_QUICK_DRAWS):
-            target = _uniform(keys[ants], attempt) * self.cumulative.take(end[ants] - 1)
-            pick[ants] = self.candidates.take(_first_above(self.cumulative, row[ants], target))
-            ants = ants[(picked.take(ants, axis=1) == pick[ants]).any(axis=0)]
-        for part in np.array_split(ants, 1 + len(ants) * width // _MAX_CELLS):
-            left = self.weights[row[part]] * (np.arange(width) < end[part, None] % width)
-            left[np.arange(len(part)), self.column_of[picked[:, part], position[part]]] = 0
-            left = left.cumsum(axis=1)
-            target = _uniform(keys[part], _QUICK_DRAWS) * left[:, -1]
-            column = _first_above(left, np.arange(len(part)), target) % width
-            pick[part] = self.candidates[row[part], column]
-        return pick
-
-    def learn(self, picks: np.ndarray, score: np.ndarray) -> np.ndarray:
-        """Boost, deposit and evaporate; tell which ants set a record."""
-        scores = np.zeros((len(self.batch), self.candidates.shape[1]))
-        scores[:, 0], scores[self.run, self.ant + 1] = self.best, score
-        best_before = np.maximum.accumulate(scores, axis=1)
-        is_record, self.best = score > best_before[self.run, self.ant], best_before[:, -1]
-        boosts = np.bincount(picks[:, is_record].ravel(), minlength=self.nobody + 1)[:-1]
-        earned = np.bincount(picks.ravel(), np.tile(score, len(picks)), self.nobody + 1)[:-1]
-        grown = self.pheromone * self.boost**boosts + earned * self.deposit_share
-        self.pheromone = grown * self.retention
-        return is_record
-
-    def lineups(self, ants: np.ndarray, slots: np.ndarray, picks: np.ndarray) -> pa.Array:
-        """The picks of some ants as lists of structs; a failed ant has slots but no players."""
-        n_slots = len(slots)
-        places = (self.run[ants] * n_slots + slots[:, ants]).T.ravel()
-        visited = self.batch["slots"].flatten().take(places)
-        chosen = picks[:, ants].T.ravel()
-        chosen = pa.array(chosen, mask=chosen == self.nobody)
-        fields = {name: visited.field(name) for name in ("slot", "slot_position")}
-        for name in ("player_no", "salary", "metric_value"):
-            fields[name] = self.players.field(name).take(chosen)
-        entries = pa.StructArray.from_arrays(list(fields.values()), list(fields))
-        return pa.ListArray.from_arrays(np.arange(len(ants) + 1, dtype=np.int32) * n_slots, entries)
-
-    def search(self, keep: Keep) -> Iterator[pa.RecordBatch]:
-        """The attempts of one iteration after another."""
-        for offset in range(self.batch["n_iters"][0].as_py()):
-            iteration = self.batch["first_iter"].to_numpy() + offset
-            slots, picks = self.build(iteration)
-            picks[:, (picks == self.nobody).any(axis=0)] = self.nobody
-            # Six decimals, so that the order of summing cannot make a false record.
-            score = self.value[picks].cumsum(axis=0)[-1].round(6)
-            is_record = self.learn(picks, score)
-            ants = np.flatnonzero(is_record | (keep is not Keep.RECORDS))
-            shown = is_record[ants] | (keep is Keep.PICKS)
-            lineups = self.lineups(ants[shown], slots, picks)
-            yield pa.record_batch(
-                {
-                    "run_id": self.batch["run_id"].take(self.run[ants]),
-                    "iter": iteration[self.run[ants]],
-                    "ant": self.ant[ants].astype(np.int32),
-                    "score": score[ants],
-                    "best_so_far": self.best[self.run[ants]],
-                    "picks": lineups.take(pa.array(shown.cumsum() - 1, mask=~shown)),
-                }
-            )
-
-
-def _alike(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Cut a batch, sorted by shape and then size, into pieces that can advance in step."""
-    shapes = list(zip(batch["slots"].value_lengths().to_pylist(), batch["n_iters"].to_pylist()))
-    start = 0
-    for end, ant_count in enumerate(batch["ant_count"].to_pylist()):
-        cells = (end - start) * shapes[end][0] << ant_count.bit_length()
-        if shapes[end] != shapes[start] or cells > _MAX_CELLS:
-            yield batch.slice(start, end - start)
-            start = end
-    if start < len(batch):
-        yield batch.slice(start)
-
-
-def send_ants(batches: Iterator[pa.RecordBatch], keep: Keep) -> Iterator[pa.RecordBatch]:
-    """Turn batches of packed colonies into batches of attempts."""
-    with np.errstate(all="ignore"):
-        for batch in batches:
-            for piece in _alike(batch):
-                yield from _Colonies(piece).search(keep)
+        .selectExpr("*", f"explode(sequence(party, {last})) AS ant")
+    )
+
+
+def build_lineups(ants: DataFrame) -> DataFrame:
+    """Each ant's `slot_order`, the `places` it picked in that order, and its `score`.
+
+    A failed ant has no places. Ant 0 also keeps the `pheromone` that the iteration started with, so
+    that the ants are all the state that a search has.
+    """
+    # Six decimals, so that the order of summing cannot make a false record.
+    score = f"round({array_sum('transform(places, place -> metric_values[place])')}, 6)"
+    return ants.selectExpr(
+        "*", "xxhash64(seed, iter, ant) AS key", f"{_VISITS} AS visits", f"{_FOLD} AS places"
+    ).selectExpr(
+        "run_id",
+        "iter",
+        "ant",
+        "best_score",
+        "visits.slot AS slot_order",
+        "places",
+        f"{score} AS score",
+        "if(ant = 0, pheromone, NULL) AS pheromone",
+    )

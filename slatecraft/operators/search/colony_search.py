@@ -4,48 +4,92 @@ In every iteration a colony sends out ants. An ant visits the slots in random or
 weight, among the unpicked players it can still afford; without a candidate it fails and scores 0.
 Good lineups raise their players' pheromone, and so their weight in the next iteration.
 
-Colonies are independent, so the usual, small one is packed into a row and runs all its iterations
-in one task, without a shuffle between them. A colony that is too large for that stays a table of
-players and a table of ants throughout (`spread`).
+All colonies advance together, in one Spark pass per iteration: the last iteration's ants are summed
+into pheromone, the new ants fan out, and they are written as the next table. Nothing else is carried
+along, so every iteration costs the same and a lost executor repeats at most part of one.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import partial
+from enum import Enum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slatecraft.functions.fragments import MONEY, array_sum, cents, money
 from slatecraft.operators.groups import join_lookup
-from slatecraft.operators.search.ants import Keep, send_ants
+from slatecraft.operators.search.ants import build_lineups, fan_out
 from slatecraft.operators.search.colonies import initial_state, size_colonies, usable_players
-from slatecraft.operators.search.pheromone import update_pheromone
-from slatecraft.operators.search.records import winners
+from slatecraft.operators.search.pheromone import next_iteration, update_pheromone
+from slatecraft.operators.search.records import previous_best, winners
 from slatecraft.operators.search.settings import DEPOSIT_DIVISORS, METRICS, has_valid_settings
-from slatecraft.operators.search.spread import search_spread
-from slatecraft.partitioning import spread_over_cores
-from slatecraft.session import checkpoint_and_measure
-
-# The most candidates (players times their positions) of a colony that is packed into one row.
-MAX_PACKED_CANDIDATES = 500_000
-# About five seconds of work.
-_PICKS_PER_TASK = 10_000_000
-_MAX_TASKS_PER_CORE = 32
-
-# Fresh runs that agree in these start from the same state, which is then packed only once.
-_SAME_START = "struct(slate_id, template_id, metric, q, initial_pheromone)"
-_PACKED_SETTINGS = "seed alpha beta boost evaporation_rate first_iter best_score".split()
-_PACKED_PLAYER = f"""struct(salary, player_no, {cents("salary")} AS cents, metric_value, pheromone,
-    deposit_share, held)"""
+from slatecraft.session import Scratch, checkpoint_and_measure, write_and_reread
+
+# The work is CPU-bound and small in bytes, so tasks are sized by picks: a few seconds' worth.
+_PICKS_PER_TASK = 1_000_000
 
 PICKS_TYPE = """array<struct<slot: string, slot_position: string, player_no: int,
     salary: decimal(18,2), metric_value: double>>"""
 
 
+class Keep(Enum):
+    """How much of a search to return."""
+
+    RECORDS = "only the ants that set a record"
+    SCORES = "every ant, but picks only for records"
+    PICKS = "every ant with its picks"
+
+
+def _pack(colonies: DataFrame, state: DataFrame, seed: int) -> DataFrame:
+    """Each colony with its `players` in one array, and the places of each position's `holders`."""
+    player = f"""struct(player_no, salary, {cents("salary")} AS cents, metric_value, pheromone,
+        deposit_share, held)"""
+    pools = state.groupBy("run_id").agg(F.expr(f"sort_array(collect_list({player})) AS players"))
+    holders = """transform(positions, (name, position) -> array_compact(transform(players,
+        (player, place) -> if(array_contains(player.held, position), place, NULL))))"""
+    position_number = "slot -> int(array_position(positions, slot.slot_position)) - 1"
+    return colonies.join(pools, "run_id").selectExpr(
+        *"run_id alpha beta boost evaporation_rate iters ant_count slots players".split(),
+        "first_iter",
+        "best_score AS first_best",
+        f"xxhash64({seed:d}L, draw_id) AS seed",
+        f"{cents('cap')} AS cap_cents",
+        f"{holders} AS holders",
+        f"transform(slots, {position_number}) AS slot_positions",
+    )
+
+
+def _kept(ants: DataFrame, packed: DataFrame, keep: Keep) -> DataFrame:
+    """The wanted ants of all iterations, with their picks spelled out.
+
+    An ant knows the best score before its iteration, so no window is longer than an iteration.
+    """
+    if keep is Keep.RECORDS:
+        ants = ants.where("score > best_score")
+    judged = ants.selectExpr(
+        "* EXCEPT (pheromone)",
+        f"score > {previous_best(['run_id', 'iter'], 'best_score')} AS is_record",
+        "greatest(max(score) OVER (PARTITION BY run_id, iter), best_score) AS best_so_far",
+    )
+    if keep is Keep.RECORDS:
+        judged = judged.where("is_record")
+    picks = """zip_with(slot_order, places, (slot, place) -> struct(
+        slots[slot].slot, slots[slot].slot_position,
+        players[place].player_no, players[place].salary, players[place].metric_value))"""
+    return judged.join(packed.select("run_id", "slots", "players"), "run_id").selectExpr(
+        "run_id",
+        "iter",
+        "ant",
+        "score",
+        "best_so_far",
+        f"if(is_record OR {keep is Keep.PICKS}, {picks}, NULL) AS picks",
+    )
+
+
 class Search:
     """The colonies of a table of runs, sized once and ready to be searched.
 
-    Runs may carry `first_iter` and `best_score` to go on from an earlier search.
+    Runs may carry `first_iter` and `best_score` to go on from an earlier search, and a `draw_id`
+    that runs share if they are to get the same random numbers. A run's pool must fit in a row.
     """
 
     def __init__(
@@ -55,23 +99,20 @@ class Search:
         slots: DataFrame,
         metrics: Sequence[str] = METRICS,
         divisors: Mapping[str, float] = DEPOSIT_DIVISORS,
-        max_packed: int = MAX_PACKED_CANDIDATES,
     ):
         self._players, self._divisors = usable_players(pool, metrics), divisors
-        if "first_iter" not in runs.columns:
-            runs = runs.selectExpr("*", "0 AS first_iter", "0D AS best_score")
-        n_candidates = array_sum("map_values(n_players)", "bigint")
-        colonies = size_colonies(runs, self._players, slots).withColumns(
-            {
-                "is_valid": has_valid_settings(),
-                "is_packed": F.expr(f"{n_candidates} <= {max_packed:d}"),
-            }
+        defaults = {"first_iter": F.lit(0), "best_score": F.lit(0.0), "draw_id": F.col("run_id")}
+        runs = runs.withColumns({k: v for k, v in defaults.items() if k not in runs.columns})
+        colonies = (
+            size_colonies(runs, self._players, slots)
+            .withColumn("is_valid", has_valid_settings())
+            .selectExpr("*", "is_valid AND ant_count > 0 AND iters > first_iter AS is_active")
         )
-        n_picks = "ant_count * size(slots) * greatest(iters - first_iter, 0D)"
         self.colonies, self._size = checkpoint_and_measure(
             colonies,
-            f"sum(if(is_packed, {n_picks}, 0)) AS picks",
-            "count_if(NOT is_packed) AS n_spread",
+            "coalesce(sum(if(is_active, ant_count * size(slots), 0)), 0) AS n_picks",
+            "coalesce(max(if(is_active, iters - first_iter, 0)), 0) AS n_iters",
+            save=write_and_reread,
         )
 
     def attempts(
@@ -83,14 +124,22 @@ class Search:
         visiting order. Runs with invalid settings send no ants. The pheromone starts as the
         scored attempts in `earlier` left it. One seed gives the same rows whatever the other runs.
         """
-        seeded = self.colonies.selectExpr("*", f"xxhash64({seed:d}L, run_id) AS seed")
-        active = seeded.where("is_valid AND ant_count > 0 AND iters > first_iter")
-        attempts = self._search_packed(active.where("is_packed"), keep, earlier)
-        if self._size["n_spread"]:
-            large = active.where("NOT is_packed")
-            for iteration in search_spread(large, self._state(large, earlier), keep):
-                attempts = attempts.unionByName(iteration)
-        return attempts
+        spark, active = self.colonies.sparkSession, self.colonies.where("is_active")
+        state = initial_state(active, self._players, self._divisors).where("size(held) > 0")
+        if earlier is not None:
+            state = update_pheromone(state, earlier)
+        cores = spark.sparkContext.defaultParallelism
+        n_tasks = max(cores, self._size["n_picks"] // _PICKS_PER_TASK)
+        with Scratch(spark) as scratch:
+            packed = scratch.save(_pack(active, state, seed))
+            colonies = packed.selectExpr(
+                "*", "first_iter AS iter", "first_best AS best_score", "players.pheromone"
+            )
+            iterations = [scratch.save(build_lineups(fan_out(colonies, n_tasks)))]
+            while len(iterations) < self._size["n_iters"]:
+                colonies = next_iteration(iterations[-1], packed, n_tasks)
+                iterations.append(scratch.save(build_lineups(fan_out(colonies, n_tasks))))
+            return write_and_reread(_kept(scratch.read_together(iterations), packed, keep))
 
     def results(self, attempts: DataFrame) -> DataFrame:
         """One row per colony with its `status`, its winner and the winner's `lineup`.

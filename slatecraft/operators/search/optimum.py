@@ -5,7 +5,7 @@ everyone who is beaten by that many of their like. Each problem is then solved o
 a few dozen players, however large its pool.
 """
 
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Sequence
 
 import numpy as np
@@ -13,26 +13,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slatecraft.functions.fragments import MONEY, array_sum, cents
-from slatecraft.operators.groups import join_lookup
+from slatecraft.functions.fragments import array_sum, cents, let, money
+from slatecraft.operators.groups import join_lookup, spread_evenly, top_per_group
 from slatecraft.operators.search.colonies import templates
 from slatecraft.operators.search.skyline import shortlists
-from slatecraft.partitioning import spread_over_cores
 
 POOL_SHAPE = ["slate_id", "template_id", "metric"]
 
-# A mask of slots must be exact as a double.
-_MAX_SLOTS = 52
 
-
-def _efficient(filled: np.ndarray, cost: np.ndarray, score: np.ndarray) -> np.ndarray:
-    """The indexes of the partial lineups that outscore all cheaper ones with the same slots."""
-    order = np.lexsort((cost, filled))
-    # Complex numbers order by their real part first, so the maximum restarts with `filled`.
-    merit = (filled + 1j * score)[order]
-    is_best = np.ones(len(order), bool)
-    is_best[1:] = merit[1:] > np.maximum.accumulate(merit)[:-1]
-    return order[is_best]
+def _efficient(vacant: np.ndarray, cost: np.ndarray, score: np.ndarray) -> np.ndarray:
+    """The indexes of the partial lineups that outscore all cheaper ones with the same vacancies."""
+    order = np.lexsort((cost, *vacant))
+    kind = np.append(0, np.diff(vacant[:, order]).any(axis=0).cumsum())
+    # Complex numbers order by their real part first, so the maximum restarts with each kind.
+    merit = kind + 1j * score[order]
+    return order[np.append(True, merit[1:] > np.maximum.accumulate(merit)[:-1])]
 
 
 def best_assignment(
@@ -40,42 +35,43 @@ def best_assignment(
 ) -> list[int] | None:
     """For each slot, the index of its player in a best lineup within `cap`; None without one.
 
-    A knapsack recursion over lists of partial lineups (Nemhauser and Ullmann, 1969), whose filled
-    slots are a bit mask. Players are offered position by position, and once a position has no
-    more of them, only the lineups that have filled it go on.
+    A knapsack recursion over lists of partial lineups (Nemhauser and Ullmann, 1969), which are
+    told apart by each position's number of vacant slots. Players are offered position by position,
+    and once a position has no more of them, only the lineups that have filled it go on.
     """
-    if len(slot_positions) > _MAX_SLOTS:
-        raise ValueError(f"An exact lineup can have at most {_MAX_SLOTS} slots.")
-    bits = defaultdict(int)
-    for slot, position in enumerate(slot_positions):
-        bits[position] |= 1 << slot
+    n_slots = Counter(slot_positions)
+    positions = list(n_slots)
     # Negative salaries could bring a partial lineup back under the cap.
     limit = cap - len(slot_positions) * min(0, *(player["cents"] for player in players))
-    filled, cost, score = np.zeros(1, np.int64), np.zeros(1, np.int64), np.zeros(1)
+    vacant = np.array([list(n_slots.values())], np.min_scalar_type(len(slot_positions))).T
+    cost, score = np.zeros(1, np.int64), np.zeros(1)
     waiting, trail = dict(enumerate(players)), []
-    for position, own_slots in bits.items():
+    for number, position in enumerate(positions):
         for index in [i for i, player in waiting.items() if position in player["held"]]:
             player = waiting.pop(index)
-            free = ~filled & np.array([bits[held] for held in player["held"]])[:, None]
-            option, parent = np.nonzero((free > 0) & (cost + player["cents"] <= limit))
-            lowest_free = free[option, parent] & -free[option, parent]
-            taken = np.concatenate([np.zeros_like(filled), lowest_free])
-            parents = np.concatenate([np.arange(len(filled)), parent])
-            filled = filled[parents] | taken
+            held = np.array([positions.index(name) for name in player["held"]])
+            option, parent = np.nonzero((vacant[held] > 0) & (cost + player["cents"] <= limit))
+            taken = np.concatenate([np.full(len(cost), -1), held[option]])
+            parents = np.concatenate([np.arange(len(cost)), parent])
+            vacant = vacant[:, parents] - (taken == np.arange(len(positions))[:, None])
             cost = np.concatenate([cost, cost[parent] + player["cents"]])
             score = np.concatenate([score, score[parent] + player["metric_value"]])
-            kept = _efficient(filled, cost, score)
-            filled, cost, score = filled[kept], cost[kept], score[kept]
+            kept = _efficient(vacant, cost, score)
+            vacant, cost, score = vacant[:, kept], cost[kept], score[kept]
             trail.append((index, parents[kept], taken[kept]))
-        kept = np.flatnonzero(filled & own_slots == own_slots)
-        filled, cost, score = filled[kept], cost[kept], score[kept]
-        trail.append((None, kept, np.zeros_like(kept)))
+        kept = np.flatnonzero(vacant[number] == 0)
+        if not len(kept):
+            return None
+        vacant, cost, score = vacant[:, kept], cost[kept], score[kept]
+        trail.append((None, kept, np.full(len(kept), -1)))
     if not (cost <= cap).any():
         return None
-    at, lineup = np.argmax(np.where(cost <= cap, score, -np.inf)), {}
+    at, chosen = np.argmax(np.where(cost <= cap, score, -np.inf)), {name: [] for name in positions}
     for index, parents, taken in reversed(trail):
-        lineup[taken[at]], at = index, parents[at]
-    return [lineup[1 << slot] for slot in range(len(slot_positions))]
+        if taken[at] >= 0:
+            chosen[positions[taken[at]]].append(index)
+        at = parents[at]
+    return [chosen[position].pop() for position in slot_positions]
 
 
 def _assignments(slot_positions: pa.Array, players: pa.Array, caps: pa.Array) -> pa.Array:
@@ -84,9 +80,9 @@ def _assignments(slot_positions: pa.Array, players: pa.Array, caps: pa.Array) ->
     return pa.array(solved, pa.list_(pa.int32()))
 
 
-def _shortlisted(problems: DataFrame, players: DataFrame, slots: DataFrame) -> DataFrame:
-    """Per pool, template and metric, the `players` whom a best lineup may need."""
-    eligible = (
+def _eligible(problems: DataFrame, players: DataFrame, slots: DataFrame) -> DataFrame:
+    """Each problem's players, with the positions `held` and the slots these have as `needed`."""
+    return (
         players.join(problems.select(*POOL_SHAPE).distinct(), ["slate_id", "metric"])
         .join(templates(slots), "template_id")
         .selectExpr(
@@ -98,6 +94,11 @@ def _shortlisted(problems: DataFrame, players: DataFrame, slots: DataFrame) -> D
             "size(filter(slots, slot -> array_contains(held, slot.slot_position))) AS needed",
         )
     )
+
+
+def _shortlisted(problems: DataFrame, players: DataFrame, slots: DataFrame) -> DataFrame:
+    """Per pool, template and metric, the `players` whom a best lineup may need."""
+    eligible = _eligible(problems, players, slots)
     # Versatile players go first, while the recursion has few partial lineups to branch from.
     entry = "struct(-size(held) AS rank, p.player_no, p.salary, p.cents, p.metric_value, held)"
     return (
@@ -115,7 +116,7 @@ def _solve(problems: DataFrame, players: DataFrame, slots: DataFrame) -> DataFra
     assign = F.arrow_udf(_assignments, "array<int>").asNondeterministic()
     posed = problems.join(_shortlisted(problems, players, slots), POOL_SHAPE)
     return (
-        spread_over_cores(posed.join(templates(slots), "template_id"))
+        spread_evenly(posed.join(templates(slots), "template_id"))
         .withColumn("chosen", assign("slots.slot_position", "players", F.expr(cents("cap"))))
         .where("chosen IS NOT NULL")
         .selectExpr(
@@ -134,11 +135,29 @@ def optimal_lineups(runs: DataFrame, players: DataFrame, slots: DataFrame) -> Da
 
 
 def run_feasibility(runs: DataFrame, players: DataFrame, slots: DataFrame) -> DataFrame:
-    """Per run, the `min_salary` of any full lineup and whether the cap allows it."""
-    # When all players are worth the same and money is no object, only the cheapest lineup is kept.
-    problems = runs.select(*POOL_SHAPE).distinct().selectExpr("*", "9e16BD AS cap")
-    totals = _solve(problems, players.withColumn("metric_value", F.lit(0.0)), slots).selectExpr(
-        *POOL_SHAPE, f"{array_sum('lineup.salary', MONEY)} AS min_salary"
+    """Per run, the `min_salary` of any full lineup and whether the cap allows it.
+
+    The sets of players who fit into a template form a matroid, so the cheapest lineup takes, from
+    the cheapest player up, everyone who still fits. One fold does that, keeping all `ways` in which
+    those taken can leave slots vacant.
+    """
+    most_slots = slots.groupBy("template_id").count().agg(F.max("count")).first()[0] or 1
+    eligible = _eligible(runs, players, slots)
+    cheapest = top_per_group(eligible, [*POOL_SHAPE, "held"], "salary", most_slots)
+    offers = f"sort_array(collect_list(struct({cents('salary')} AS cents, held))) AS offers"
+    placed = """array_distinct(array_compact(flatten(transform(so_far.ways, vacant ->
+        transform(offer.held, position ->
+            array_remove(vacant, get(filter(vacant, s -> s.slot_position = position), 0)))))))"""
+    taken = "if(size(ways) > 0, struct(ways AS ways, so_far.cents + offer.cents AS cents), so_far)"
+    total = f"""aggregate(offers, struct(array(slots) AS ways, 0L AS cents),
+        (so_far, offer) -> {let("ways", placed, taken)},
+        so_far -> if(size(so_far.ways[0]) = 0, so_far.cents, NULL))"""
+    totals = (
+        cheapest.where("place <= needed")
+        .groupBy(*POOL_SHAPE)
+        .agg(F.expr(offers))
+        .join(templates(slots), "template_id")
+        .selectExpr(*POOL_SHAPE, f"{money(total)} AS min_salary")
     )
     return join_lookup(runs, totals, POOL_SHAPE, "left").selectExpr(
         "run_id", "min_salary", "coalesce(min_salary <= cap, false) AS feasible"

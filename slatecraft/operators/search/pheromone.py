@@ -5,7 +5,36 @@ from pyspark.sql import functions as F
 
 from slatecraft.functions import exprs
 from slatecraft.operators.groups import EARLIER_ROWS, join_lookup, window
-from slatecraft.operators.search.records import record_lineups
+from slatecraft.operators.search.records import previous_best, record_lineups
+
+
+def next_iteration(ants: DataFrame, colonies: DataFrame, n_tasks: int) -> DataFrame:
+    """The packed `colonies` that go on, with the `pheromone` and `best_score` their `ants` leave.
+
+    Every level and every pick becomes a row, and the rows are summed per player.
+    """
+    levels = """transform(coalesce(pheromone, array()),
+        (level, place) -> struct(place AS place, level AS level, 0D AS earned, 0 AS boosts))"""
+    picks = """transform(places,
+        place -> struct(place AS place, 0D AS level, score AS earned, int(is_record) AS boosts))"""
+    best = "greatest(score, best_score) AS best"
+    sums = exprs("sum(level) AS level", "sum(earned) AS earned", "sum(boosts) AS boosts")
+    in_place = "sort_array(collect_list(struct(place, level, earned, boosts))) AS sums"
+    updated = """zip_with(sums, players, (sum, player) ->
+        (sum.level * pow(boost, sum.boosts) + sum.earned * player.deposit_share)
+        * (1 - evaporation_rate))"""
+    return (
+        ants.repartition(n_tasks, "run_id")
+        .selectExpr("*", f"score > {previous_best(['run_id'], 'best_score')} AS is_record")
+        .selectExpr("run_id", "iter + 1 AS iter", best, f"inline(concat({levels}, {picks}))")
+        .groupBy("run_id", "iter", "place")
+        .agg(F.expr("max(best) AS best"), *sums)
+        .groupBy("run_id", "iter")
+        .agg(*exprs("max(best) AS best_score", in_place))
+        .join(colonies.repartition(n_tasks, "run_id").hint("merge"), "run_id")
+        .where("iter < iters")
+        .selectExpr("* EXCEPT (sums)", f"{updated} AS pheromone")
+    )
 
 
 def update_pheromone(state: DataFrame, attempts: DataFrame, floor: str = "0D") -> DataFrame:

@@ -11,9 +11,13 @@ def winners(attempts: DataFrame) -> DataFrame:
     return first_per_group(attempts.where("score > 0"), ["run_id"], "score DESC, iter, ant")
 
 
+def previous_best(keys: list[str], floor: str) -> str:
+    """The score that an attempt must beat: `floor`, or that of an earlier one with its `keys`."""
+    return f"greatest(max(score) OVER ({window(keys, 'iter, ant')} {EARLIER_ROWS}), {floor})"
+
+
 def _beating_earlier(attempts: DataFrame, keys: list[str], floor: str) -> DataFrame:
-    earlier_best = f"max(score) OVER ({window(keys, 'iter, ant')} {EARLIER_ROWS})"
-    compared = attempts.withColumn("previous_best", F.expr(f"greatest({earlier_best}, {floor})"))
+    compared = attempts.withColumn("previous_best", F.expr(previous_best(keys, floor)))
     return compared.where("score > previous_best")
 
 

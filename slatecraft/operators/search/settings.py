@@ -14,9 +14,6 @@ METRICS = ("proj_points", "woba")
 # three outfielders and two starting pitchers.
 DEPOSIT_DIVISORS = {"OF": 3, "SP": 2}
 
-# Pheromone has no ceiling, so weights are held to a range in which their sums stay finite.
-WEIGHT_RANGE = (1e-290, 1e290)
-
 _TYPES = {"template_id": "string", "metric": "string", "iters": "int", "cap": MONEY}
 
 

@@ -92,9 +92,9 @@ def random_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first iteration of every requested run, built by joins as for a pool of any size."""
+    """Every step of every ant in the first iteration of each requested run."""
     runs, pool, slots = read_tables(spark, data_dir, "search_runs", "pool_players", "lineup_slots")
-    search = Search(runs.withColumn("iters", F.lit(1)), pool, slots, max_packed=0)
+    search = Search(runs.withColumn("iters", F.lit(1)), pool, slots)
     return ant_steps(search).drop("iter")
 
 

@@ -1,10 +1,9 @@
 """Session settings, and the shared folder in which jobs keep intermediate results."""
 
 import functools
-import itertools
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join partition even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Pages shrink so much in a shuffle that a megabyte of them is many seconds of parsing.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # A row of a page table is a whole page, so scans must hold fewer rows at a time.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Streams that accept rows however late keep more state than fits on the heap.
@@ -98,7 +99,7 @@ class Scratch:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = new_work_folder(spark, "scratch")
-        self._numbers = itertools.count()
+        self._tables: list[DataFrame] = []
 
     def __enter__(self) -> Self:
         return self
@@ -109,7 +110,13 @@ class Scratch:
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once, into a table that outlives any executor."""
-        return _through_parquet(rows, f"{self._folder}/{next(self._numbers)}")
+        self._tables.append(_through_parquet(rows, f"{self._folder}/{len(self._tables)}"))
+        return self._tables[-1]
+
+    def read_together(self, saved: Sequence[DataFrame]) -> DataFrame:
+        """The rows of several results of `save`, which have one schema, in a single scan."""
+        paths = [f"{self._folder}/{self._tables.index(table)}" for table in saved]
+        return self._spark.read.schema(saved[0].schema).parquet(*paths)
 
 
 def hadoop_path(spark: SparkSession, path: str):

@@ -4,6 +4,7 @@ import itertools
 import math
 from collections import Counter
 
+from slatecraft.operators.search.optimum import best_assignment
 from tests.support.tables import grouped
 
 
@@ -92,3 +93,15 @@ def polished(lines: list[dict], players: dict[int, dict], cap) -> tuple[list[dic
         if loss >= 0:
             return lineup, n_swaps
         lineup[index] = players[number]
+
+
+def best_possible(players: dict[int, dict], template: dict[str, str], cap=50000) -> float:
+    """The exact solver's score, for pools too large to enumerate."""
+    positions = list(template.values())
+    offers = [
+        dict(held=held, cents=int(player["salary"] * 100), metric_value=player["value"])
+        for player in players.values()
+        if (held := [position for position in set(positions) if holds(player, position)])
+    ]
+    chosen = best_assignment(positions, offers, int(cap * 100))
+    return sum(offers[index]["metric_value"] for index in chosen)

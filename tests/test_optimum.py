@@ -42,6 +42,13 @@ def test_best_assignment_is_optimal(players, cap):
         assert model.assert_legal(picks, pool, template, cap) == max(scores)
 
 
+def test_a_template_may_have_any_number_of_slots():
+    players = [dict(held=["A"], cents=n, metric_value=float(n)) for n in range(80)]
+    players += [dict(held=[str(n)], cents=0, metric_value=0.0) for n in range(70)]
+    chosen = best_assignment(["A"] * 70 + [str(n) for n in range(70)], players, 2500)
+    assert sum(set(chosen[:70])) == 2500 and chosen[70:] == list(range(80, 150))
+
+
 def _players(tables: dict, run: dict) -> dict:
     return model.usable(grouped(tables["pool_players"], "slate_id")[run["slate_id"]], run["metric"])
 

@@ -1,17 +1,17 @@
-"""The ant colony search, on both of its paths, against exact probabilities and exact optima."""
+"""The ant colony search against exact probabilities and exact optima."""
 
 import math
 import statistics
 from collections import Counter
 from decimal import Decimal
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
 from slatecraft.operators.search import optimum
-from slatecraft.operators.search.ants import Keep
 from slatecraft.operators.search.colonies import initial_state, size_colonies, usable_players
-from slatecraft.operators.search.colony_search import MAX_PACKED_CANDIDATES, Search
+from slatecraft.operators.search.colony_search import Keep, Search
 from slatecraft.operators.search.pheromone import update_pheromone
 from slatecraft.operators.search.settings import Settings
 from slatecraft.queries import searches
@@ -44,10 +44,6 @@ POOL = [
 ]
 PLAYERS = model.usable(POOL, "proj_points")
 
-both_paths = pytest.mark.parametrize(
-    "max_packed", [MAX_PACKED_CANDIDATES, 0], ids=["packed", "spread"]
-)
-
 
 def small_inputs(spark, n_runs: int, **settings):
     runs = Settings("small", cap=CAP, **settings).fill(
@@ -62,21 +58,23 @@ def assert_near_expectation(observed: int, chances: list[float]) -> None:
     assert abs(observed - sum(chances)) <= 5 * deviation
 
 
-@both_paths
-def test_ants_build_lineups_with_the_exact_chances(spark, max_packed):
-    # With a beta of 90, some weights vanish in a sum with others.
-    cases = [(1.5, CAP), (90.0, CAP), (90.0, 89)]
+def test_ants_build_lineups_with_the_exact_chances(spark):
+    # With a beta of 90 some weights vanish in a sum with others; with 400 no double holds them.
+    cases = [(1.5, CAP), (90.0, CAP), (90.0, 89), (400.0, 89)]
     runs, pool, slots = small_inputs(spark, 2000 * len(cases), iters=1)
     case = F.expr(f"int(run_id % {len(cases)})")
     betas, caps = (F.lit(list(values)) for values in zip(*cases))
     runs = runs.withColumns({"beta": betas[case], "cap": caps[case]})
-    attempts = rows_of(Search(runs, pool, slots, max_packed=max_packed).attempts(keep=Keep.PICKS))
+    attempts = rows_of(Search(runs, pool, slots).attempts(keep=Keep.PICKS))
     for index, (beta, cap) in enumerate(cases):
         assert_exact_chances([a for a in attempts if a["run_id"] % len(cases) == index], beta, cap)
 
 
 def assert_exact_chances(attempts: list[dict], beta: float, cap: int) -> None:
-    weights = {n: 10**1.2 + max(player["value"], 0) ** beta for n, player in PLAYERS.items()}
+    weights = {
+        number: Fraction(10**1.2) + Fraction(Decimal(max(player["value"], 0)) ** Decimal(beta))
+        for number, player in PLAYERS.items()
+    }
     chances = model.outcome_chances(PLAYERS, TEMPLATE, cap, weights)
     outcomes = Counter(
         frozenset(
@@ -96,25 +94,23 @@ def assert_exact_chances(attempts: list[dict], beta: float, cap: int) -> None:
         assert_near_expectation(count, [1 / 6] * len(attempts))
 
 
-@both_paths
-def test_a_search_goes_on_from_its_attempts_as_if_unbroken(spark, max_packed):
-    n_iters = 6 if max_packed else 2
+def test_a_search_goes_on_from_its_attempts_as_if_unbroken(spark):
+    n_iters = 6
     runs, pool, slots = small_inputs(spark, 40, iters=n_iters, q=0.5, evaporation_rate=0.3)
-    unbroken = Search(runs, pool, slots, max_packed=max_packed).attempts(3, Keep.PICKS)
+    unbroken = Search(runs, pool, slots).attempts(3, Keep.PICKS)
     early = unbroken.where(f"iter < {n_iters // 2}")
     stopped = runs.join(
         early.groupBy("run_id").max("best_so_far").toDF("run_id", "best_score"), "run_id"
     )
     resumed = Search(
-        stopped.selectExpr("*", f"{n_iters // 2} AS first_iter"), pool, slots, max_packed=max_packed
+        stopped.selectExpr("*", f"{n_iters // 2} AS first_iter"), pool, slots
     )
     earlier = early.selectExpr("run_id", "iter", "ant", "score", "picks.player_no AS player_nos")
     assert_same_rows(resumed.attempts(3, Keep.PICKS, earlier), rows_of(unbroken.exceptAll(early)))
 
 
-@both_paths
-def test_records_and_best_so_far_follow_the_scores(spark, max_packed):
-    search = Search(*small_inputs(spark, 30, iters=2), max_packed=max_packed)
+def test_records_and_best_so_far_follow_the_scores(spark):
+    search = Search(*small_inputs(spark, 30, iters=2))
     for ants in grouped(rows_of(search.attempts(keep=Keep.SCORES)), "run_id").values():
         best = 0
         for ant in sorted(ants, key=lambda ant: (ant["iter"], ant["ant"])):
@@ -208,7 +204,7 @@ def test_random_lineups(spark, odd_dir, odd_tables):
         assert_every_step_is_accounted_for(steps[slate["slate_id"]], run, odd_tables)
 
 
-def test_lineups_built_by_joins(spark, odd_dir, odd_tables):
+def test_the_first_lineups_of_requested_runs(spark, odd_dir, odd_tables):
     steps = grouped(rows_of(searches.build_lineups(spark, odd_dir)), "run_id")
     for run in odd_tables["search_runs"]:
         if run["q"] > 0 and run["evaporation_rate"] < 1:
