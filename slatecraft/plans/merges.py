@@ -77,17 +77,21 @@ class StartsTable:
 
 
 class ProjectionTable:
-    """Every player ever listed on a projection page, partitioned by the month of the slate."""
+    """Every player ever listed on a projection page, partitioned by the month of the slate.
+
+    Beside the table lies a ledger of all sightings, from which a month can be settled anew.
+    """
 
     _PLAYER = ["path", "team", "name", "month"]
     _FACTS = ["position", "salary", "proj_points"]
 
     def __init__(self, spark: SparkSession, output: str):
-        schema = """path string, team string, name string, position string, salary decimal(18,2),
-            proj_points double, first_saved_at timestamp, last_saved_at timestamp,
-            is_listed boolean, month int"""
+        player = """path string, team string, name string, position string, salary decimal(18,2),
+            proj_points double, first_saved_at timestamp, last_saved_at timestamp"""
+        sighting, settled = f"{player}, row_no int, month int", f"{player}, is_listed boolean, month int"
         self._output = output
-        self._table = StoredTable(spark, f"{output}/projections", schema, ["month"])
+        self._sightings = StoredTable(spark, f"{output}/sightings", sighting, ["month"])
+        self._table = StoredTable(spark, f"{output}/projections", settled, ["month"])
 
     def apply(self, pages: DataFrame) -> None:
         """Merge a batch of saves, and quarantine those that are rejected."""
@@ -106,7 +110,14 @@ class ProjectionTable:
             "saved_at AS last_saved_at",
             "row_no",
         )
-        self._table.merge(sightings, self._combine)
+        self._sightings.append(sightings.hint("rebalance", "month"))
+
+        # A month that is new, or was lost to a stop while it was being replaced, is settled whole.
+        months = set(parsed.agg(F.collect_set("month")).first()[0])
+        stored = {month for month in months if self._table.has_data([month])}
+        arrived = sightings.where(F.col("month").isin(list(stored)))
+        unsettled = arrived.unionByName(self._sightings.read(months - stored))
+        self._table.replace_partitions(self._combine(self._table.read(stored), unsettled))
 
     def _combine(self, stored: DataFrame, sightings: DataFrame) -> DataFrame:
         recency = F.expr("struct(last_saved_at, -row_no)")

@@ -5,61 +5,37 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slatecraft.functions import exprs
-from slatecraft.functions.fragments import MONEY, array_sum
 from slatecraft.operators.lineups.attempts import names_line, with_line_no
 from slatecraft.operators.pools import DEFAULT_AB_MIN, is_denied, qualified_batters
-from slatecraft.operators.search.colony_search import Search
-from slatecraft.operators.search.records import winners
 from slatecraft.operators.search.settings import Settings
+from slatecraft.operators.search.stages import Stages, search_in_two_stages
 from slatecraft.plans.loading import load_pools
 from slatecraft.session import checkpoint, write_and_reread
 from slatecraft.sources.projections import projection_saves
-from slatecraft.sources.stored import (
-    DEFAULT_BUCKETS,
-    StoredLines,
-    StoredTable,
-    bucket_of,
-    write_file_per_key,
-)
+from slatecraft.sources.stored import IDS_PER_PARTITION, StoredLines, StoredTable, range_of
 from slatecraft.sources.tables import SCHEMAS
 
-PITCHER_STAGE = Settings(template_id="ten", metric="proj_points")
-# wOBA is about a thirtieth of projected points, so its deposits get a smaller divisor.
-BATTER_STAGE = Settings(template_id="eight", metric="woba", q=0.35)
-
 _ROSTER = ("folder", "request_id")
 _PLAYER_COLUMNS = ("player_no", "name", "team", "opposing_team", "salary", "proj_points", "woba")
 
 
 def roster_table(spark: SparkSession, output: str) -> StoredTable:
-    """The outcome of every request, slot by slot; only `ok` ones have players."""
-    schema = """folder string, request_id bigint, slot string, slot_position string, status string,
-        line_no int, player_no int, name string, team string, opposing_team string,
-        salary decimal(18,2), proj_points double, woba double, folder_bucket int"""
-    return StoredTable(spark, f"{output}/rosters", schema, ["folder_bucket"], sort_by=_ROSTER)
+    """The roster of every request that got one, slot by slot."""
+    schema = """folder string, request_id bigint, slot string, slot_position string, line_no int,
+        player_no int, name string, team string, opposing_team string, salary decimal(18,2),
+        proj_points double, woba double, request_range bigint"""
+    return StoredTable(spark, f"{output}/rosters", schema, ["request_range"], sort_by=_ROSTER)
 
 
 def roster_lines(spark: SparkSession, output: str) -> StoredLines:
-    """Each `ok` roster as a line of names; the line is empty once its roster is withdrawn."""
-    return StoredLines(spark, f"{output}/roster_names")
-
-
-def _stage_winners(
-    requests: DataFrame, pool: DataFrame, slots: DataFrame, stage: Settings, seed: int
-) -> DataFrame:
-    """Search every request over its own pool."""
-    ids = ["request_id AS run_id", "request_id AS slate_id"]
-    runs = stage.fill(requests.selectExpr(*ids, "* EXCEPT (request_id)"))
-    search = Search(runs, pool.withColumnRenamed("request_id", "slate_id"), slots, [stage.metric])
-    return winners(search.attempts(seed)).selectExpr("run_id AS request_id", "picks")
+    """Each roster as a file of one line of names, with its request's id in the path."""
+    schema = "request_range bigint, request_id bigint, line string"
+    return StoredLines(spark, f"{output}/roster_names", schema, ["request_range", "request_id"])
 
 
-def _slot_by_slot(outcomes: DataFrame, pools: DataFrame, slots: DataFrame) -> DataFrame:
+def _slot_by_slot(outcomes: DataFrame, pools: DataFrame, template: DataFrame) -> DataFrame:
     """Unfold each request into the template's slots, with the pool's columns of their `picks`."""
-    template = slots.where(F.col("template_id") == PITCHER_STAGE.template_id).selectExpr(
-        "collect_list(struct(slot, position AS slot_position))"
-    )
+    template = template.selectExpr("collect_list(struct(slot, position AS slot_position))")
     filled = (
         outcomes.withColumn("template", template.scalar())
         .selectExpr("* EXCEPT (template)", "inline(template)")
@@ -78,44 +54,33 @@ def _slot_by_slot(outcomes: DataFrame, pools: DataFrame, slots: DataFrame) -> Da
 
 
 def two_stage_rosters(
-    requests: DataFrame, pools: DataFrame, slots: DataFrame, seed: int = 0
+    requests: DataFrame,
+    pools: DataFrame,
+    slots: DataFrame,
+    seed: int = 0,
+    stages: Stages = Stages(),
 ) -> DataFrame:
     """One row per request and slot, with the request's `status` and, if `ok`, the slot's player.
 
     The deny list applies to both stages; the allow list and the at-bat minimum only to batters.
     """
-    requests = requests.fillna({"iters": PITCHER_STAGE.iters})
-    lengths = requests.select("request_id", "iters")
+    requests = requests.fillna({"iters": Settings.iters}).withColumn("run_id", F.col("request_id"))
     everyone = requests.join(pools, "folder").where(~is_denied())
-    pitchers = write_and_reread(
-        _stage_winners(lengths, everyone, slots, PITCHER_STAGE, 2 * seed).selectExpr(
-            "request_id", "filter(picks, pick -> pick.slot_position = 'SP') AS pitchers"
-        )
-    )
-
-    money_left = f"cast({PITCHER_STAGE.cap} - {array_sum('pitchers.salary', MONEY)} AS {MONEY})"
-    budgets = lengths.join(pitchers, "request_id").selectExpr(
-        "request_id", "iters", f"{money_left} AS cap"
-    )
-    hitters = qualified_batters(requests.join(pitchers, "request_id"), pools).where(
-        "NOT array_contains(pitchers.player_no, player_no)"
-    )
-    batters = _stage_winners(budgets, hitters, slots, BATTER_STAGE, 2 * seed + 1)
-
+    runs, batters = requests.select("run_id", "iters"), qualified_batters(requests, pools)
     pooled = pools.where("player_no = 0").selectExpr("folder", "true AS has_pool")
     outcomes = (
         requests.join(pooled, "folder", "left")
-        .join(pitchers, "request_id", "left")
-        .join(batters, "request_id", "left")
+        .join(search_in_two_stages(runs, everyone, batters, slots, stages, seed), "run_id", "left")
         .selectExpr(
             "folder",
             "request_id",
-            "concat(pitchers, picks) AS picks",
+            "concat(pitchers, second_batters) AS picks",
             """CASE WHEN has_pool IS NULL THEN 'no_pool' WHEN pitchers IS NULL THEN 'no_pitchers'
-                WHEN picks IS NULL THEN 'no_batters' ELSE 'ok' END AS status""",
+                WHEN second_batters IS NULL THEN 'no_batters' ELSE 'ok' END AS status""",
         )
     )
-    return _slot_by_slot(outcomes, pools, slots)
+    template = slots.where(F.col("template_id") == stages.first.template_id)
+    return _slot_by_slot(outcomes, pools, template)
 
 
 def serve_requests(
@@ -124,32 +89,24 @@ def serve_requests(
     slots: DataFrame,
     output: str,
     seed: int = 0,
-    buckets: int = DEFAULT_BUCKETS,
-    file_per_request: bool = False,
+    stages: Stages = Stages(),
+    requests_per_partition: int = IDS_PER_PARTITION,
 ) -> DataFrame:
-    """Build, store and return the rosters of `requests`; other requests' output stays as it is.
+    """Return the outcome of `requests`, and store their rosters in place of any earlier ones.
 
-    They go to `roster_table` and `roster_lines`. With `file_per_request`, which suits only a
-    moderate number of requests, each also gets a file of just its names under `roster_files`.
+    Those go to `roster_table` and `roster_lines`. A request that now gets no roster loses its old
+    one, and other requests' output stays as it is.
     """
     spark = pages.sparkSession
     pools = write_and_reread(load_pools(projection_saves(pages), output, requests))
-    rosters = checkpoint(two_stage_rosters(requests, pools, slots, seed))
-    bucketed = rosters.withColumn("folder_bucket", bucket_of("folder", buckets))
-    roster_table(spark, output).upsert(bucketed, _ROSTER)
-
-    files = roster_lines(spark, output)
-    lines = rosters.groupBy(*exprs("request_id AS id", "status")).agg(names_line().alias("line"))
-    withdrawn = (
-        lines.where("status != 'ok'")
-        .join(files.read(), "id", "left_semi")
-        .withColumn("line", F.lit(""))
-    )
-    changed = lines.where("status = 'ok'").unionByName(withdrawn)
-    if file_per_request:
-        write_file_per_key(changed, f"{output}/roster_files", "id")
-    files.upsert(changed.withColumn("bucket", bucket_of("id", buckets)), ["id"])
-    return rosters.drop("folder")
+    outcomes = checkpoint(two_stage_rosters(requests, pools, slots, seed, stages))
+    request_range = range_of("request_id", requests_per_partition).alias("request_range")
+    served = requests.select(request_range, "request_id")
+    rosters = outcomes.where("status = 'ok'").select("*", request_range)
+    roster_table(spark, output).replace_keys(rosters, served)
+    lines = rosters.groupBy(*served.columns).agg(names_line().alias("line"))
+    roster_lines(spark, output).replace_keys(lines, served)
+    return outcomes.drop("folder")
 
 
 def serve_request(
@@ -158,14 +115,15 @@ def serve_request(
     output: str,
     folder: str,
     ab_min: int = DEFAULT_AB_MIN,
-    iters: int = PITCHER_STAGE.iters,
+    iters: int = Settings.iters,
     allow_teams: Sequence[str] = (),
     deny_teams: Sequence[str] = (),
     seed: int = 0,
     request_id: int = 0,
+    stages: Stages = Stages(),
 ) -> DataFrame:
     """`serve_requests` for a single request, given by its values."""
     request = (request_id, folder, ab_min, iters, list(allow_teams), list(deny_teams))
     requests = pages.sparkSession.createDataFrame([request], SCHEMAS["lineup_requests"])
     own_pages = pages.where(F.col("path").startswith(f"{folder}/"))
-    return serve_requests(own_pages, requests, slots, output, seed, file_per_request=True)
+    return serve_requests(own_pages, requests, slots, output, seed, stages)

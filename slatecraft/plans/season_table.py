@@ -1,6 +1,6 @@
 """From crawled pages to the season table: every rostered batter's starts, scored and matched."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ KEY = ("root", "roster_team", "player_id", "row_no", "team_row_no")
 def team_season_links(pages: DataFrame, roster_season: int = ROSTER_SEASON) -> DataFrame:
     """Follow each site's team index to the teams' roster pages of a season."""
     return season_pages.season_links(
-        pages, checkpoint(season_pages.team_links(pages)), roster_season
+        pages, write_and_reread(season_pages.team_links(pages)), roster_season
     )
 
 
@@ -31,31 +31,30 @@ def unfetched_pages(
     pages: DataFrame, roster_season: int = ROSTER_SEASON, season: int = LOG_SEASON
 ) -> DataFrame:
     """The URLs that the season table needs and the crawl has not delivered."""
-    links = checkpoint(team_season_links(pages, roster_season))
+    links = write_and_reread(team_season_links(pages, roster_season))
     batters = season_pages.roster_links(pages, links.selectExpr("roster_url AS url"))
     return season_pages.unfetched(season_pages.needed_urls(links, batters, season), pages)
 
 
-def _report(findings: DataFrame, path: str, keys: Sequence[str]) -> None:
-    """Add to a report the findings that it does not hold yet."""
-    StoredTable(findings.sparkSession, path, findings.schema).append_new(findings, keys)
+def _report(findings: DataFrame, path: str) -> StoredTable:
+    """The table for a report, which holds what the last look at each page found."""
+    return StoredTable(findings.sparkSession, path, findings.schema, ["season"])
 
 
 def load_rosters(pages: DataFrame, output: str, urls: DataFrame | None = None) -> DataFrame:
     """The batters of all or the given roster pages. Reports to `links_without_id`."""
     links = write_and_reread(season_pages.roster_links(pages, urls))
-    _report(
-        season_pages.dropped_links(links),
-        f"{output}/links_without_id",
-        ["root", "team", "season", "href"],
-    )
+    examined = season_pages.roster_pages(pages, urls).select("root", "team", "season")
+    dropped = season_pages.dropped_links(links)
+    _report(dropped, f"{output}/links_without_id").replace_keys(dropped, examined)
     return season_pages.roster_batters(links)
 
 
 def load_player_games(pages: DataFrame, output: str) -> DataFrame:
     """The games of all player log pages. Reports to `pages_without_log`."""
     logs = checkpoint(season_pages.player_log_pages(pages))
-    _report(logs.where("rows IS NULL").drop("rows"), f"{output}/pages_without_log", ["url"])
+    empty = logs.where("rows IS NULL").drop("rows")
+    _report(empty, f"{output}/pages_without_log").replace_keys(empty, logs.select("url", "season"))
     return season_pages.player_games(logs)
 
 
@@ -109,24 +108,21 @@ def build_season_table(
     What had to be left out is reported to `links_without_id` and `players_without_log`.
     """
     rosters = team_season_links(pages, roster_season).selectExpr("roster_url AS url")
-    batters = load_rosters(pages, output, rosters).select(
+    batters = load_rosters(pages, output, write_and_reread(rosters)).select(
         *exprs("root", "team AS roster_team", "player_id", "name", "hand"),
         player_log_url("root", "player_id", season).alias("url"),
     )
     of_season = pages.where(F.col("url").endswith(f"={season:d}"))
     logs = checkpoint(season_pages.player_log_pages(of_season, batters))
-    _report(
-        players_without_log(batters, logs),
-        f"{output}/players_without_log",
-        ["url", "roster_team", "reason"],
-    )
+    missing = players_without_log(batters, logs).withColumn("season", F.lit(season))
+    _report(missing, f"{output}/players_without_log").replace_partitions(missing, scope=[season])
 
     rows = season_rows(
         batters, season_pages.player_games(logs), season_pages.team_games(of_season), points
     )
     table = StoredTable(pages.sparkSession, f"{output}/season_table", rows.schema, ["season"])
-    table.replace_partitions(rows, rebalance=False)
-    return table.read().where(F.col("season") == season)
+    table.replace_partitions(rows, scope=[season], rebalance=False)
+    return table.read([season])
 
 
 def preview(season_table: DataFrame, n_rows: int = 50) -> DataFrame:

@@ -7,6 +7,7 @@ from dataclasses import fields
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slatecraft.functions.paths import month_of
 from slatecraft.operators.search.colony_search import Search
 from slatecraft.operators.search.settings import Settings
 from slatecraft.plans.loading import load_pools, store_pools
@@ -24,8 +25,9 @@ SWEEP_SETTINGS = Settings(iters=100)
 
 
 def unsolved_table(spark: SparkSession, output: str) -> StoredTable:
-    """The folders that got no lineup, and whether for lack of a pool or of a winner."""
-    return StoredTable(spark, f"{output}/unsolved_slates", "folder string, reason string")
+    """The folders whose last search gave no lineup, for lack of a pool or of a winner."""
+    schema = "folder string, reason string, month int"
+    return StoredTable(spark, f"{output}/unsolved_slates", schema, ["month"])
 
 
 def _named_lineups(results: DataFrame, pool: DataFrame) -> DataFrame:
@@ -67,13 +69,13 @@ def single_stage_lineups(
     )
     runs = settings.fill(pool.where("player_no = 0").selectExpr("slate_id AS run_id", "slate_id"))
     results = checkpoint(Search(runs, pool, slots, [settings.metric]).best(seed))
+    folders = slate_folders(pages).withColumn("month", month_of("folder"))
     problems = (
-        slate_folders(pages)
-        .join(results.selectExpr("slate_id AS folder", "status"), "folder", "left")
+        folders.join(results.selectExpr("slate_id AS folder", "status"), "folder", "left")
         .where("NOT status <=> 'ok'")
-        .selectExpr("folder", "coalesce(status, 'no_pool') AS reason")
+        .selectExpr("*", "coalesce(status, 'no_pool') AS reason")
     )
-    unsolved_table(pages.sparkSession, output).append_new(problems, ["folder", "reason"])
+    unsolved_table(pages.sparkSession, output).replace_keys(problems, folders)
     return _named_lineups(results, pool).drop("alpha")
 
 
@@ -86,7 +88,7 @@ def alpha_sweep(
     site: str = ONE_PITCHER_SITE,
     settings: Settings = SWEEP_SETTINGS,
     alphas: Sequence[float] = SWEEP_ALPHAS,
-    waves: int = 1,
+    wave_size: int | None = None,
 ) -> DataFrame:
     """Search each of a site's slates once per alpha, over a pool that is stored once.
 
@@ -104,7 +106,6 @@ def alpha_sweep(
     names = [setting.name for setting in fields(Settings)]
     runs = runs.withColumn("run_id", F.concat_ws("|", "slate_id", *names, F.lit(seed)))
     finished = winner_table(pages.sparkSession, f"{output}/sweep_winners", "string")
-    for _, wave in in_waves(runs, waves):
-        search = Search(finished.missing(wave, ["run_id"]), pool, slots, [settings.metric])
-        finished.append(search.best(seed))
+    for _, wave in in_waves(finished.missing(runs, ["run_id"]), wave_size):
+        finished.append(Search(wave, pool, slots, [settings.metric]).best(seed))
     return _named_lineups(finished.read().join(runs, "run_id", "left_semi"), pool)

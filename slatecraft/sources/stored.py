@@ -1,33 +1,29 @@
 """The tables that jobs keep: plain Parquet or text, written so that a rerun is harmless."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from slatecraft.session import checkpoint_and_measure
+from slatecraft.operators.groups import join_lookup
+from slatecraft.session import hadoop_path
 
-DEFAULT_BUCKETS = 8
-
-
-def _locate(spark: SparkSession, path: str) -> tuple:
-    """A path and its file system, which may be any that Spark can read."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location, location.getFileSystem(spark._jsc.hadoopConfiguration())
+IDS_PER_PARTITION = 256
 
 
 def path_exists(spark: SparkSession, pattern: str) -> bool:
     """Whether a path or glob pattern matches anything."""
-    location, file_system = _locate(spark, pattern)
-    return bool(file_system.globStatus(location))
+    files, location = hadoop_path(spark, pattern)
+    return bool(files.globStatus(location))
 
 
 def qualified_path(spark: SparkSession, path: str) -> str:
     """The path as Spark reports it: absolute and with its scheme."""
-    location, file_system = _locate(spark, path)
-    return file_system.makeQualified(location).toString()
+    files, location = hadoop_path(spark, path)
+    return files.makeQualified(location).toString()
 
 
 def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
@@ -35,9 +31,12 @@ def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def bucket_of(key: str, buckets: int) -> Column:
-    """A partition for keys that are too many to have one each. Keep `buckets` fixed per table."""
-    return F.expr(f"int(pmod(xxhash64({key}), {buckets:d}))")
+def range_of(key: str, ids_per_partition: int) -> Column:
+    """A partition for ids that are too many to have one each. Keep its width fixed per table.
+
+    More ids make more partitions, not larger ones, so a rewrite costs the same in any table.
+    """
+    return F.expr(f"{key} DIV {ids_per_partition:d}")
 
 
 @dataclass(frozen=True)
@@ -50,11 +49,11 @@ class StoredTable:
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
 
-    def has_data(self, only: Collection[int] | None = None) -> bool:
+    def has_data(self, only: Collection | None = None) -> bool:
         """Whether rows are stored at all, or under `only` some values of the first partition."""
         return path_exists(self.spark, f"{self._folders(only)}/[!_.]*")
 
-    def read(self, only: Collection[int] | None = None) -> DataFrame:
+    def read(self, only: Collection | None = None) -> DataFrame:
         """The stored rows. With `only`, no other values of the first partition are even listed."""
         if not self.has_data(only):
             return empty_table(self.spark, self.schema)
@@ -68,43 +67,52 @@ class StoredTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as they are partitioned."""
-        self._save(rows, "append")
+        self._writer(rows).save(self.path, mode="append")
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose key is not stored yet."""
         self.append(self.missing(rows, keys))
 
-    def replace_partitions(self, rows: DataFrame, rebalance: bool = True) -> None:
-        """Replace the partitions that occur in `rows` and no others.
+    def replace_partitions(
+        self, rows: DataFrame, scope: Collection | None = (), rebalance: bool = True
+    ) -> None:
+        """Replace the partitions that occur in `rows`, and empty the others within `scope`.
 
+        `scope` names values of the first partition column, or is `None` for the whole table.
         Rebalancing gives small partitions one file each and spreads large ones over many tasks.
         """
         if rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
-        self._save(rows.sortWithinPartitions(*self.partition_by, *self.sort_by), "overwrite")
+        before = self._files(scope)
+        self._writer(rows.sortWithinPartitions(*self.partition_by, *self.sort_by)).save(
+            self.path, mode="overwrite", partitionOverwriteMode="dynamic"
+        )
+        # That overwrite passes over a partition which gets no row, so its files are still there.
+        passed_over = before and before & self._files(scope)
+        for partition in {file.rpartition("/")[0] for file in passed_over}:
+            self._writer(empty_table(self.spark, self.schema)).save(
+                unquote(partition), mode="overwrite", partitionOverwriteMode="static"
+            )
+
+    def replace_keys(self, rows: DataFrame, keys: DataFrame) -> None:
+        """Put `rows`, even if there are none, in place of the stored rows that match one of `keys`.
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Rewrite the partitions that `rows` touch as `combine(stored rows, rows)`."""
+        `keys` includes the first partition column, and only those partitions are rewritten.
+        """
         touched = []
         if self.has_data():
-            rows, seen = checkpoint_and_measure(
-                rows, f"collect_set({self.partition_by[0]}) AS touched"
-            )
-            touched = seen["touched"]
-        self.replace_partitions(combine(self.read(only=touched), rows))
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Put `rows` in place of the stored rows with the same keys."""
-        self.merge(
-            rows.select(*self._columns()),
-            lambda old, new: old.join(new.select(*keys), list(keys), "left_anti").unionByName(new),
-        )
+            touched = keys.agg(F.collect_set(self.partition_by[0])).first()[0]
+        others = join_lookup(self.read(touched), keys, keys.columns, "left_anti")
+        self.replace_partitions(others.unionByName(rows.select(*self._columns())), touched)
 
-    def _folders(self, only: Collection[int] | None) -> str:
+    def _folders(self, only: Collection | None) -> str:
         if only is None:
             return self.path
         return f"{self.path}/{self.partition_by[0]}={{{','.join(map(str, only))}}}"
 
+    def _files(self, only: Collection | None) -> set[str]:
+        return set(self.read(only).inputFiles() if self.has_data(only) else ())
+
     def _columns(self) -> list[str]:
         schema = self.schema
         return (StructType.fromDDL(schema) if isinstance(schema, str) else schema).names
@@ -112,32 +120,27 @@ class StoredTable:
     def _load(self, reader: DataFrameReader, folders: str) -> DataFrame:
         return reader.schema(self.schema).parquet(folders).select(*self._columns())
 
-    def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
-        writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-        return writer.partitionBy(*self.partition_by)
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.select(*self._columns()).write.format("parquet").partitionBy(*self.partition_by)
 
-    def _save(self, rows: DataFrame, mode: str) -> None:
-        self._writer(rows.select(*self._columns()), mode).parquet(self.path)
 
-
-@dataclass(frozen=True)
 class StoredLines(StoredTable):
-    """UTF-8 text files of lines `<id><TAB><line>`, without header or quoting."""
+    """UTF-8 text files without header or quoting.
 
-    schema: str = "id bigint, line string, bucket int"
-    partition_by: Sequence[str] = ("bucket",)
+    A line is the columns that are not in the path, joined by tabs. Only the last may hold a tab.
+    """
 
     def _load(self, reader: DataFrameReader, folders: str) -> DataFrame:
-        lines = reader.schema("value string, bucket int").text(folders)
-        parts = lines.selectExpr(r"split(value, '\t', 2) AS parts", "bucket")
-        return parts.selectExpr("bigint(parts[0]) AS id", "parts[1] AS line", "bucket")
-
-    def _save(self, rows: DataFrame, mode: str) -> None:
-        lines = rows.selectExpr(r"concat(id, '\t', line) AS value", "bucket")
-        self._writer(lines, mode).text(self.path)
-
-
-def write_file_per_key(lines: DataFrame, path: str, key: str) -> None:
-    """Write each key's `line` as a text file of its own, in place of that key's earlier file."""
-    writer = lines.select(key, "line").repartition(key).write.partitionBy(key)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(path)
+        types = {field.name: field.dataType for field in StructType.fromDDL(self.schema)}
+        parts = F.split("value", "\t", len(self._in_line()))
+        found = {name: parts[number] for number, name in enumerate(self._in_line())}
+        in_path = [f"{name} {types[name].simpleString()}" for name in self.partition_by]
+        lines = reader.schema(", ".join(["value string", *in_path])).text(folders)
+        return lines.withColumns(found).select(*(F.col(n).cast(t) for n, t in types.items()))
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        lines = rows.select(F.concat_ws("\t", *self._in_line()), *self.partition_by)
+        return lines.write.format("text").partitionBy(*self.partition_by)
+
+    def _in_line(self) -> list[str]:
+        return [name for name in self._columns() if name not in self.partition_by]

@@ -3,20 +3,21 @@
 import shutil
 from dataclasses import replace
 from datetime import date
-from pathlib import Path
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from slatecraft.operators.lineups.attempts import ATTEMPT
 from slatecraft.operators.lineups.progress import pending_runs
 from slatecraft.operators.search.colony_search import Search
-from slatecraft.operators.search.optimum import best_assignment
 from slatecraft.operators.search.settings import Settings
+from slatecraft.operators.search.stages import Stages
 from slatecraft.plans import requests, searches, slates
 from slatecraft.plans.merges import StartsTable, split_by_time
 from slatecraft.queries import search_logs_sql, seasons_sql
 from slatecraft.queries import searches as search_queries
+from slatecraft.queries.pages import qualified_batters
 from slatecraft.queries.search_logs import read_search_log
 from slatecraft.sources.tables import read_table
 from tests.support import page_model
@@ -45,20 +46,8 @@ def pools(data_dir) -> dict:
 
 
 def stored_lines(folder: str) -> dict[int, str]:
-    lines = [
-        line for file in data_files(folder) for line in Path(file).read_text("utf-8").splitlines()
-    ]
-    return {int(key): names for key, names in (line.split("\t", 1) for line in lines)}
-
-
-def best_possible(players: dict[int, dict], template: dict[str, str]) -> float:
-    positions = list(template.values())
-    offers = [
-        dict(held=held, cents=int(player["salary"] * 100), metric_value=player["value"])
-        for player in players.values()
-        if (held := [position for position in set(positions) if model.holds(player, position)])
-    ]
-    return sum(offers[i]["metric_value"] for i in best_assignment(positions, offers, 5_000_000))
+    files = data_files(folder)
+    return {int(file.parent.name.partition("=")[2]): file.read_text("utf-8") for file in files}
 
 
 @pytest.mark.parametrize(
@@ -73,7 +62,7 @@ def test_every_one_pitcher_slate_gets_good_legal_lineups(
 ):
     template = templates["nine"]
     solo = {f: model.usable(pools[f], "proj_points") for f in pools if f.startswith("data/solo/")}
-    optima = {folder: best_possible(players, template) for folder, players in solo.items()}
+    optima = {folder: model.best_possible(players, template) for folder, players in solo.items()}
     ratios = []
     for picks in grouped(rows_of(query(spark, data_dir)), *keys).values():
         folder, score = picks[0]["folder"], picks[0]["score"]
@@ -84,15 +73,21 @@ def test_every_one_pitcher_slate_gets_good_legal_lineups(
     assert sum(ratios) / len(ratios) >= quality
 
 
-def test_unsolved_slates_are_reported(spark, slots, output):
+def test_unsolved_slates_are_reported_until_they_are_solved(spark, slots, output):
     saves = slate_saves(SOLO[0], pitcher="SP") + slate_saves(SOLO[1])[:1] + slate_saves(SOLO[2])
     dates = [date(2016, 6, 1), date(2016, 6, 2)]
     lineups = slates.single_stage_lineups(frame(spark, "slate_pages", saves), slots, output, dates)
     assert lineups.groupBy("folder", "player_no", "score").count().collect() == [
         (SOLO[0], None, None, 9)
     ]
-    reported = slates.unsolved_table(spark, output).read().collect()
-    assert sorted(reported) == [(SOLO[0], "no_winner"), (SOLO[1], "no_pool")]
+    reported = slates.unsolved_table(spark, output)
+    assert sorted(reported.read().drop("month").collect()) == [
+        (SOLO[0], "no_winner"),
+        (SOLO[1], "no_pool"),
+    ]
+    mended = frame(spark, "slate_pages", slate_saves(SOLO[1]))
+    slates.single_stage_lineups(mended, slots, output, settings=Settings(iters=1))
+    assert [row.folder for row in reported.read().collect()] == [SOLO[0]]
 
 
 def test_a_restarted_sweep_skips_stored_work_and_ends_the_same(spark, slots, tmp_path):
@@ -110,14 +105,22 @@ def test_a_restarted_sweep_skips_stored_work_and_ends_the_same(spark, slots, tmp
 
     assert sweep("stopped", alphas=[0.6], dates=[date(2016, 6, 1)]).count() == 9
     early_files = data_files(tmp_path / "stopped")
-    assert_same_rows(sweep("stopped"), rows_of(sweep("unbroken", waves=2)))
+    assert_same_rows(sweep("stopped"), rows_of(sweep("unbroken", wave_size=2)))
     assert early_files < data_files(tmp_path / "stopped")
     assert spark.read.parquet(str(tmp_path / "stopped/sweep_winners")).count() == 4
 
 
+def test_runs_come_in_waves_by_default(spark):
+    wave_size = searches.RUNS_PER_CORE * spark.sparkContext.defaultParallelism
+    waves = searches.in_waves(spark.range(3 * wave_size).toDF("run_id"))
+    sizes = [wave.count() for _, wave in waves]
+    assert sum(sizes) == 3 * wave_size and sizes == pytest.approx([wave_size] * 3, rel=0.2)
+
+
 def test_requested_rosters_obey_their_requests(spark, data_dir, pools, templates):
     rosters = grouped(rows_of(search_queries.two_stage_lineup(spark, data_dir)), "request_id")
     order = ["SP", "C", "1B", "2B", "3B", "SS", "OF"]
+    allowed, ratios = grouped(rows_of(qualified_batters(spark, data_dir)), "request_id"), []
     for request in load_rows(data_dir, "lineup_requests"):
         picks = rosters[request["request_id"]]
         (status,) = {pick["status"] for pick in picks}
@@ -134,6 +137,11 @@ def test_requested_rosters_obey_their_requests(spark, data_dir, pools, templates
         assert [pick["line_no"] for pick in picks] == list(range(1, 11))
         assert not {pick["team"] for pick in picks} & set(request["deny_teams"] or [])
         assert all(pick["team"] in (request["allow_teams"] or [pick["team"]]) for pick in picks[2:])
+        batters = [row | dict(player_no=row["row_no"]) for row in allowed[request["request_id"]]]
+        money_left = 50000 - picks[0]["salary"] - picks[1]["salary"]
+        best = model.best_possible(model.usable(batters, "woba"), templates["eight"], money_left)
+        ratios.append(sum(pick["woba"] for pick in picks[2:]) / best)
+    assert sum(ratios) / len(ratios) >= 0.9
 
 
 def test_a_request_replaces_only_its_own_output(spark, slots, output):
@@ -154,19 +162,22 @@ def test_a_request_replaces_only_its_own_output(spark, slots, output):
     first = sorted(grouped(served, "request_id")[1], key=lambda pick: pick["line_no"])
     assert {pick["team"] for pick in first[2:]} == {"BBB"}
     before = stored_lines(f"{output}/roster_names")
-    assert before.keys() == {1, 2, 6} and before[1] == ",".join(pick["name"] for pick in first)
+    assert before.keys() == {1, 2, 6}
+    assert before.pop(1) == ",".join(pick["name"] for pick in first) + "\n"
 
-    again = requests.serve_request(pages, slots, output, DUO, allow_teams=["AAA"], request_id=1)
-    assert stored_lines(f"{output}/roster_names") == before | {1: ""}
-    stored = requests.roster_table(spark, output).read().drop("folder", "folder_bucket")
-    assert_same_rows(stored, rows_of(again) + [row for row in served if row["request_id"] != 1])
+    requests.serve_request(pages, slots, output, DUO, iters=1, allow_teams=["AAA"], request_id=1)
+    assert stored_lines(f"{output}/roster_names") == before
+    stored = requests.roster_table(spark, output).read().drop("folder", "request_range")
+    kept = [row for row in served if row.pop("status") == "ok" and row["request_id"] != 1]
+    assert_same_rows(stored, kept)
 
 
-def test_a_single_request_gets_a_file_of_its_names(spark, slots, output):
-    pages = frame(spark, "slate_pages", slate_saves(DUO, pitcher="SP"))
-    roster = requests.serve_request(pages, slots, output, DUO, iters=2).orderBy("line_no").collect()
-    (file,) = data_files(f"{output}/roster_files")
-    assert file.read_text("utf-8") == ",".join(pick.name for pick in roster) + "\n"
+def test_a_request_can_be_served_under_another_cap(spark, slots, output):
+    # At these prices every lineup costs 66,000.
+    dear = [(path, time, html.replace("$9K", "$19K")) for path, time, html in slate_saves(DUO, "SP")]
+    pages, stages = frame(spark, "slate_pages", dear), Stages(cap=66000, batter_q=1.0)
+    roster = requests.serve_request(pages, slots, output, DUO, iters=1, stages=stages).collect()
+    assert sum(pick.salary for pick in roster) == 66000
 
 
 def test_saved_pool_search_survives_a_stop_and_skips_stored_runs(spark, odd_dir, output):
@@ -241,6 +252,19 @@ def test_rewriting_some_winners_leaves_the_others(spark, odd_dir, output):
     assert_same_rows(stored.drop("slate_id"), sql_rows(odd_dir, search_logs_sql.BEST_LINEUPS))
 
 
+@pytest.mark.parametrize("store", [searches.store_best_lineups, searches.export_lineup_names])
+def test_a_run_that_loses_its_winner_loses_its_rows_and_no_others_move(spark, odd_dir, output, store):
+    log = read_search_log(spark, odd_dir)
+    before, files = rows_of(store(log, output, 2)), data_files(output)
+    failed = log.ants.where("slate_id IN (2, 3) OR run_id = 4").withColumn(
+        "picks", F.slice("picks", 1, 0)
+    )
+    after = rows_of(store(replace(log, ants=failed), output, 2))
+    rewritten = {row.run_id for row in failed.select("run_id").collect()}
+    assert_same_rows(after, [row for row in before if row["run_id"] not in rewritten])
+    assert len(after) < len(before) and len(data_files(output) - files) == 1
+
+
 def test_starts_table_is_free_of_batch_order_and_spares_other_seasons(spark, odd_dir, output):
     older, newer = split_by_time(read_table(spark, odd_dir, "game_logs"), "fetched_at", 2)
     StartsTable(spark, output).apply(newer)
