@@ -1,16 +1,17 @@
 """Loading saved pages: parse once, quarantine what is rejected, and store the player pools."""
 
 import datetime
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slatecraft.functions.paths import date_of, site_of
 from slatecraft.operators.pools import POOL_COLUMNS, POOL_INPUTS, player_pools
-from slatecraft.partitioning import by_partition
 from slatecraft.session import checkpoint
 from slatecraft.sources import listings, projections
+from slatecraft.sources.layouts import Layout
 from slatecraft.sources.page_files import read_page_files
 from slatecraft.sources.stored import StoredTable
 
@@ -63,6 +64,28 @@ def load_listings(pages: DataFrame, output: str) -> DataFrame:
     return listings.starters(checked)
 
 
+def load_layouts(layouts: Mapping[str, tuple[DataFrame, Layout]], output: str) -> DataFrame:
+    """Load each named set of saved pages under its layout; return all `Layout.cell_report` rows.
+
+    Each layout gets a typed table under `layouts/<name>`, and its own part of `layout_faults` and
+    `unreadable_cells`. All three take the place of that layout's earlier output.
+    """
+    reports = []
+    for name, (pages, layout) in layouts.items():
+        parsed = checkpoint(layout.parse(pages))
+        cells = layout.cell_report(parsed).select(F.lit(name).alias("layout"), "*")
+        layout.table(parsed).write.parquet(f"{output}/layouts/{name}", mode="overwrite")
+        findings = {
+            "layout_faults": projections.page_faults(parsed).withColumn("layout", F.lit(name)),
+            "unreadable_cells": cells.where("status = 'unreadable'").drop("status", "value"),
+        }
+        for report, rows in findings.items():
+            table = StoredTable(rows.sparkSession, f"{output}/{report}", rows.schema, ["layout"])
+            table.replace_partitions(rows, scope=[name])
+        reports.append(cells)
+    return reduce(DataFrame.unionByName, reports)
+
+
 def load_pools(saves: DataFrame, output: str, folders: DataFrame | None = None) -> DataFrame:
     """The pools that the current ones of `projection_saves` give, in all or the given folders."""
     return player_pools(load_saves(projections.current_saves(saves, folders), output, POOL_INPUTS))
@@ -81,7 +104,7 @@ def store_pools(pages: DataFrame, output: str) -> DataFrame:
         .agg(F.collect_list(F.struct("player_no", *POOL_COLUMNS)).alias("players"))
         .withColumns({"site": site_of("folder"), "slate_date": date_of("folder")})
     )
-    table.append(by_partition(whole, table.partition_by).selectExpr("*", "inline(players)"))
+    table.append(whole.hint("rebalance", *table.partition_by).selectExpr("*", "inline(players)"))
     return table.read()
 
 

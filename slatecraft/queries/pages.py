@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slatecraft.functions import cells
 from slatecraft.operators import pools, prices, saves
 from slatecraft.plans import loading
 from slatecraft.plans.merges import ProjectionTable, split_by_time
 from slatecraft.session import checkpoint, new_work_folder
 from slatecraft.sources import listings, projections
+from slatecraft.sources.layouts import ColumnLayout, RowLayout
 from slatecraft.sources.tables import read_table, read_tables
 
 
@@ -43,6 +45,30 @@ def listing_starters(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.load_listings(pages, new_work_folder(spark, "listings"))
 
 
+def declared_layout_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell under two declared layouts: venues from projections, and prices from listings."""
+    slate_pages, listing_pages = read_tables(spark, data_dir, "slate_pages", "listing_pages")
+    venue = ColumnLayout(
+        {"player": "Name", "home": "Home?", "price": "Salary", "points": "Points"},
+        numbers={
+            "home": cells.presence_flag,
+            "price": cells.salary_in_thousands,
+            "points": cells.number_or_zero,
+        },
+    )
+    marks = listings.MARKS
+    listed_prices = RowLayout(
+        listings.PLAYER_ROW,
+        {"player": marks["name"], "price": marks["salary"], "points": marks["fppg"]},
+        numbers={"price": cells.salary_in_dollars, "points": cells.number},
+    )
+    layouts = {
+        "venue": (projections.projection_saves(slate_pages), venue),
+        "prices": (listing_pages, listed_prices),
+    }
+    return loading.load_layouts(layouts, new_work_folder(spark, "layouts"))
+
+
 def player_pool_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pool of every folder that has both pages, stored and read back."""
     pages = read_table(spark, data_dir, "slate_pages")

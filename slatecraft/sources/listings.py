@@ -1,5 +1,7 @@
 """Contest listings: one table row per player, with an icon on those who start."""
 
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 from xml.etree.ElementTree import Element
 
 from pyspark.sql import DataFrame
@@ -7,45 +9,55 @@ from pyspark.sql import functions as F
 
 from slatecraft.functions.cells import number, salary_in_dollars
 from slatecraft.operators.groups import latest
-from slatecraft.partitioning import spread_if_small
 from slatecraft.sources.markup import extract, text_of
 
-# How a listing marks its player rows and their fields.
-_ROW_CLASS = "Cur-p"
-_NAME_CLASS = "Td-n"
-_TEAM_CLASS = "Fw-b"
-_LABEL = "data-tst"
-_FIELD_LABELS = {
-    "position": "player-pos",
-    "salary": "player-salary",
-    "fppg": "player-fppg",
-    "matchup": "player-matchup",
-}
-_STARTER_LABELS = ("player-is-in-lineup", "player-is-starting")
 
-FIELDS = ("position", "name", "salary", "fppg", "matchup", "team")
+class Mark(NamedTuple):
+    """An attribute and its value, by which a page marks an element. A class may be one of several."""
+
+    attribute: str
+    value: str
+
+    def is_on(self, element: Element) -> bool:
+        """Whether the element has this mark."""
+        found = element.get(self.attribute, "")
+        return self.value in found.split() if self.attribute == "class" else found == self.value
 
 
-def _has_class(element: Element, name: str) -> bool:
-    return name in element.get("class", "").split()
+# How a listing marks its player rows, their fields and its starters.
+PLAYER_ROW = Mark("class", "Cur-p")
+MARKS = {
+    "position": [Mark("data-tst", "player-pos")],
+    "name": [Mark("class", "Td-n")],
+    "salary": [Mark("data-tst", "player-salary")],
+    "fppg": [Mark("data-tst", "player-fppg")],
+    "matchup": [Mark("data-tst", "player-matchup")],
+    "team": [Mark("data-tst", "player-matchup"), Mark("class", "Fw-b")],
+}
+_STARTER_MARKS = (Mark("data-tst", "player-is-in-lineup"), Mark("data-tst", "player-is-starting"))
+
+FIELDS = tuple(MARKS)
 
 
-def _first_of_class(parent: Element | None, name: str) -> Element | None:
-    inside = [] if parent is None else list(parent.iter())[1:]
-    return next((element for element in inside if _has_class(element, name)), None)
+def marked_texts(row: Element, fields: Mapping[str, Sequence[Mark]]) -> dict[str, str | None]:
+    """Each field's text. Its marks lead, one inside the other, to the first element with each."""
+    texts = {}
+    for field, marks in fields.items():
+        element = row
+        for mark in marks:
+            inside = [] if element is None else list(element.iter())[1:]
+            element = next(filter(mark.is_on, inside), None)
+        texts[field] = text_of(element)
+    return texts
 
 
 def _player(row: Element) -> dict:
-    labelled = {element.get(_LABEL): element for element in list(row.iter())[:0:-1]}
-    found = {field: labelled.get(label) for field, label in _FIELD_LABELS.items()}
-    found["name"] = _first_of_class(row, _NAME_CLASS)
-    found["team"] = _first_of_class(found["matchup"], _TEAM_CLASS)
-    is_marked = any(icon.get(_LABEL) in _STARTER_LABELS for icon in row.iter("i"))
-    return {field: text_of(element) for field, element in found.items()} | {"is_marked": is_marked}
+    is_marked = any(mark.is_on(icon) for icon in row.iter("i") for mark in _STARTER_MARKS)
+    return marked_texts(row, MARKS) | {"is_marked": is_marked}
 
 
 def _players(page: Element) -> list[dict]:
-    return [_player(row) for row in page.iter("tr") if _has_class(row, _ROW_CLASS)]
+    return [_player(row) for row in page.iter("tr") if PLAYER_ROW.is_on(row)]
 
 
 def listed_players(pages: DataFrame) -> DataFrame:
@@ -53,7 +65,7 @@ def listed_players(pages: DataFrame) -> DataFrame:
     columns = ", ".join(f"{field}: string" for field in FIELDS)
     players = extract(_players, f"array<struct<{columns}, is_marked: boolean>>")
     return (
-        latest(spread_if_small(pages.where("html IS NOT NULL"), ["path"]), ["path"], "saved_at")
+        latest(pages.where("html IS NOT NULL"), ["path"], "saved_at")
         .select("path", "saved_at", players.alias("players"))
         .selectExpr("path", "saved_at", "posexplode(players) AS (row_no, player)")
         .select("path", "saved_at", "row_no", "player.*")

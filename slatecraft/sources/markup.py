@@ -5,7 +5,8 @@ validation, filtering and joining all happen afterwards, in Spark.
 """
 
 import re
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Iterable
 from html import unescape
 from xml.etree.ElementTree import Element, SubElement
 
@@ -55,56 +56,62 @@ def _attributes(source: str) -> dict[str, str]:
     }
 
 
-def _close(stack: list[Element], tags, outermost: bool) -> None:
-    """End an open element with one of the tags, looking no further out than the nearest table."""
-    for depth in range(len(stack) - 1, 0, -1):
-        tag = stack[depth].tag
-        if tag in tags:
-            del stack[depth:]
-            if not outermost:
-                return
-        if tag == "table":
-            return
+class _OpenElements:
+    """The stack of open elements. It knows each tag's depths, so no end tag has to search it."""
 
+    def __init__(self, root: Element):
+        self.stack = [root]
+        self._depths = defaultdict(list)
 
-def _add_text(parent: Element, text: str) -> None:
-    if len(parent):
-        parent[-1].tail = (parent[-1].tail or "") + text
-    else:
-        parent.text = (parent.text or "") + text
+    def open(self, element: Element) -> None:
+        self._depths[element.tag].append(len(self.stack))
+        self.stack.append(element)
+
+    def close(self, tags: Iterable[str], outermost: bool) -> None:
+        """End an open element with one of the tags, no further out than the nearest table."""
+        tables = self._depths["table"]
+        nearest_table = tables[-1] if tables else 0
+        for depths in map(self._depths.get, tags):
+            while depths and (depth := depths[-1]) >= nearest_table:
+                while len(self.stack) > depth:
+                    self._depths[self.stack.pop().tag].pop()
+                if not outermost:
+                    return
 
 
 def read_html(html: str) -> Element:
     """A page as an ElementTree, with entities decoded and open cells and rows ended."""
     root = Element("page")
-    stack, known_attributes, last_leaf = [root], {"": {}}, ""
+    elements, known_attributes, last_leaf = _OpenElements(root), {"": {}}, ""
+    # Stray end tags can cut one text into any number of parts, which are joined at the end.
+    stack, parts = elements.stack, defaultdict(list)
     pieces = iter(_MARKUP.split(html))
-    root.text = unescape(next(pieces))
+    parts[root, "text"].append(unescape(next(pieces)))
     for hidden, tag, source, content, end_tag, text in zip(*[pieces] * 6):
         # Most of a page is one plain cell after another, which opens and ends nothing else.
         if tag == last_leaf and content is not None and not source:
-            element = SubElement(stack[-1], tag)
-            element.text = unescape(content) if "&" in content else content
-            element.tail = unescape(text) if "&" in text else text
-            continue
-        last_leaf = ""
-        if end_tag:
-            _close(stack, (end_tag.lower(),), outermost=False)
+            SubElement(stack[-1], tag).text = unescape(content) if "&" in content else content
         elif tag:
-            tag = tag.lower()
+            tag, last_leaf = tag.lower(), ""
             if tag in _ENDED_BY:
-                _close(stack, _ENDED_BY[tag], outermost=True)
+                elements.close(_ENDED_BY[tag], outermost=True)
             if source not in known_attributes:
                 known_attributes[source] = _attributes(source)
             element = SubElement(stack[-1], tag, known_attributes[source])
             if content is not None:
                 element.text, last_leaf = unescape(content), tag
             elif tag not in _VOID:
-                stack.append(element)
+                elements.open(element)
+        elif end_tag:
+            last_leaf = ""
+            elements.close((end_tag.lower(),), outermost=False)
         else:
             SubElement(stack[-1], hidden.lower() if hidden else COMMENT)
         if text:
-            _add_text(stack[-1], unescape(text))
+            parent = stack[-1]
+            parts[(parent[-1], "tail") if len(parent) else (parent, "text")].append(unescape(text))
+    for (element, place), texts in parts.items():
+        setattr(element, place, "".join(texts))
     return root
 
 

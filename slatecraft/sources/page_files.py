@@ -2,6 +2,7 @@
 
 import datetime
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,8 @@ def read_page_files(
     """Read the HTML files under `<root>/data/<site>/<MM-dd-yy>` as `path`, `saved_at`, `html`.
 
     Sites and dates (default: all) become part of the path pattern, so other folders are not even
-    listed. A file's modification time is its `saved_at`.
+    listed. A file's modification time is its `saved_at`. Spark lists empty files but never scans
+    them, so they are taken from its listing, with empty `html` and the start of 1970 as their time.
     """
     days = None if dates is None else [f"{date:%m-%d-%y}" for date in dates]
     pattern = f"{root}/data/{_any_of(sites)}/{_any_of(days)}"
@@ -33,7 +35,13 @@ def read_page_files(
     files = spark.read.load(
         pattern, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.html"
     )
-    return files.selectExpr(
+    paths = [(unquote(uri).replace(":///", ":/", 1),) for uri in files.inputFiles()]
+    listed = spark.createDataFrame(paths, "path string")
+    empty = listed.join(files, "path", "left_anti").selectExpr(
+        "path", "timestamp_seconds(0) AS modificationTime", "x'' AS content"
+    )
+    every_file = files.unionByName(empty, allowMissingColumns=True)
+    return every_file.selectExpr(
         f"substring(path, {len(qualified_path(spark, root).rstrip('/')) + 2}) AS path",
         "modificationTime AS saved_at",
         "make_valid_utf8(string(content)) AS html",

@@ -1,6 +1,6 @@
 """Projection pages: a slate's batters or pitchers, laid out column by column."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from itertools import islice
 from typing import NamedTuple
 from xml.etree.ElementTree import Element
@@ -16,8 +16,7 @@ from slatecraft.functions.cells import (
     team_code,
 )
 from slatecraft.functions.paths import folder_of
-from slatecraft.operators.groups import latest
-from slatecraft.partitioning import spread_if_small
+from slatecraft.operators.groups import latest, narrowed_to
 from slatecraft.sources.markup import COMMENT, extract, text_of
 
 
@@ -81,8 +80,6 @@ LAYOUTS = {
 }
 KINDS = tuple(LAYOUTS)
 
-Layouts = Mapping[str, Sequence[Field]]
-
 
 def _projection_pages(pages: DataFrame, kinds: Sequence[str]) -> DataFrame:
     is_page = " OR ".join(f"endswith(path, '/{kind}.html')" for kind in kinds)
@@ -102,21 +99,16 @@ def slate_folders(pages: DataFrame) -> DataFrame:
 
 def current_saves(saves: DataFrame, folders: DataFrame | None = None) -> DataFrame:
     """The latest save of each page, or of each page whose `folder` is in `folders`."""
-    page = ["folder", "kind"]
-    current = latest(spread_if_small(saves, page), page, "saved_at")
-    if folders is None:
-        return current
-    wanted = folders.select("folder", F.explode(F.lit(list(KINDS))).alias("kind"))
-    return current.join(wanted.distinct(), page)
+    wanted = saves if folders is None else narrowed_to(saves, folders, "folder")
+    return latest(wanted, ["folder", "kind"], "saved_at")
 
 
 def distinct_saves(saves: DataFrame) -> DataFrame:
     """Every save once."""
-    save = ["folder", "kind", "saved_at"]
-    return spread_if_small(saves, save).dropDuplicates(save)
+    return saves.dropDuplicates(["folder", "kind", "saved_at"])
 
 
-def _cells_by_header(page: Element, headers: Sequence[str]) -> list[tuple[str, list[str] | None]]:
+def cells_by_header(page: Element, headers: Sequence[str]) -> list[tuple[str, list[str] | None]]:
     """A header's cells are the first div after its first text node, and that div's siblings."""
     elements = list(page.iter())
     parents = {child: parent for parent in elements if len(parent) for child in parent}
@@ -138,15 +130,15 @@ def _cells_by_header(page: Element, headers: Sequence[str]) -> list[tuple[str, l
     return [(h, cells_from(first_start[h]) if h in first_start else None) for h in headers]
 
 
-def parse_saves(saves: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
+def parse_saves(saves: DataFrame) -> DataFrame:
     """Replace each save's `html` by `cells`, a map from header to texts, and by its `faults`.
 
     A page is usable only if `faults` is empty: a missing header or a column shorter than the
     names would misalign its players.
     """
-    headers = {kind: [field.header for field in fields] for kind, fields in layouts.items()}
+    headers = {kind: [field.header for field in fields] for kind, fields in LAYOUTS.items()}
     cells = extract(
-        lambda page, kind: _cells_by_header(page, headers[kind]),
+        lambda page, kind: cells_by_header(page, headers[kind]),
         "map<string, array<string>>",
         "kind",
     )

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from slatecraft.functions import exprs, paths
 from slatecraft.functions.cells import away_flag, numbers
-from slatecraft.operators.groups import latest
-from slatecraft.partitioning import spread_if_small
+from slatecraft.operators.groups import latest, narrowed_to
 from slatecraft.sources.markup import extract, text_of
 from slatecraft.sources.tables import GAME_CELLS
 
@@ -86,9 +85,9 @@ def _team_log(page: Element) -> tuple:
 
 def current_pages(pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:
     """The latest successful fetch of each page, or of each page whose `url` is in `urls`."""
-    fetched = spread_if_small(pages.where("html IS NOT NULL"), ["url"])
-    current = latest(fetched, ["url"], "fetched_at")
-    return current if urls is None else current.join(urls.select("url").distinct(), "url")
+    fetched = pages.where("html IS NOT NULL")
+    wanted = fetched if urls is None else narrowed_to(fetched, urls, "url")
+    return latest(wanted, ["url"], "fetched_at")
 
 
 def _season_pages(pages: DataFrame, pattern: str, owner: str, urls: DataFrame | None) -> DataFrame:
@@ -130,13 +129,18 @@ def season_links(pages: DataFrame, teams: DataFrame, season: int) -> DataFrame:
     )
 
 
+def roster_pages(pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:
+    """All or the given current roster pages, with their `root`, `team` and `season`."""
+    return _season_pages(pages, paths.ROSTER_URL, "team", urls)
+
+
 def roster_links(
     pages: DataFrame, urls: DataFrame | None = None, player_link: str = paths.PLAYER_LINK
 ) -> DataFrame:
     """The non-pitchers' links on roster pages; `player_id` is null where a link has none."""
     schema = "array<struct<href: string, name: string, surrounding: string, position: string>>"
     return (
-        _season_pages(pages, paths.ROSTER_URL, "team", urls)
+        roster_pages(pages, urls)
         .select("root", "team", "season", extract(_roster_links, schema).alias("links"))
         .selectExpr("root", "team", "season", "posexplode(links) AS (link_no, link)")
         .where("NOT link.position <=> 'P'")

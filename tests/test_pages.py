@@ -2,15 +2,19 @@
 
 import os
 import re
+import shutil
 import statistics
 import unicodedata
 from datetime import date
 
 import pytest
 
+from slatecraft.functions import cells
 from slatecraft.plans import loading
 from slatecraft.plans.merges import ProjectionTable
 from slatecraft.queries import pages
+from slatecraft.sources.layouts import RowLayout
+from slatecraft.sources.listings import Mark
 from slatecraft.sources.page_files import read_page_files
 from tests.support import page_model as model
 from tests.support.compare import assert_same_rows, rows_of
@@ -209,6 +213,83 @@ def test_merging_is_free_of_order_and_repeats(spark, tmp_path, output):
     ] == ["OPS"]
 
 
+def test_a_month_that_was_lost_in_a_stop_is_merged_anew(spark, tmp_path, output):
+    earlier, later = slate_saves("data/solo/06-02-16/main"), slate_saves(FOLDER, hours=1)
+    ProjectionTable(spark, output).apply(frame(spark, "slate_pages", earlier))
+    # What a stop leaves behind between removing a month's old files and moving in the new ones.
+    shutil.rmtree(f"{output}/projections/month=201606")
+    ProjectionTable(spark, output).apply(frame(spark, "slate_pages", later))
+    history = model.projection_history(write_tables(tmp_path, {"slate_pages": earlier + later}))
+    assert_same_rows(ProjectionTable(spark, output).read(), model.merged_players(history))
+
+
+def _declared_cells(layout: str, path: str, columns: dict, convert) -> list[dict]:
+    page, n_rows = dict(layout=layout, path=path), len(columns["player"] or [])
+    if faulty := [f for f, c in columns.items() if c is None or None in c or len(c) < n_rows]:
+        rejected = page | dict(row_no=-1, status="rejected", cell=None, value=None)
+        return [rejected | dict(field=field) for field in faulty]
+    rows = []
+    for field, texts in columns.items():
+        for row_no, cell in enumerate(texts[:n_rows]):
+            value = None if field == "player" else convert(field, cell)
+            status = "unreadable" if value is None and field != "player" else "ok"
+            value = None if value is None else float(value)
+            rows.append(page | dict(row_no=row_no, field=field, status=status, cell=cell, value=value))
+    return rows
+
+
+def test_declared_layouts(spark, folder):
+    headers = dict(player="Name", home="Home?", price="Salary", points="Points")
+    read_like = dict(home="platoon_advantage", price="salary", points="proj_points")
+    expected = []
+    for path, page in model.current(folder, "slate_pages").items():
+        if path.endswith(("/batting.html", "/pitching.html")):
+            columns = {field: model.column(page, header) for field, header in headers.items()}
+            expected += _declared_cells(
+                "venue", path, columns, lambda field, cell: model.convert(read_like[field], cell)
+            )
+    for path, players in grouped(model.listed_players(folder), "path").items():
+        names = dict(player="name", price="salary", points="fppg")
+        columns = {field: [player[name] for player in players] for field, name in names.items()}
+        expected += _declared_cells(
+            "prices", path, columns, lambda f, c: model.number(c.replace("$" * (f == "price"), ""))
+        )
+    assert_same_rows(pages.declared_layout_load(spark, folder), expected)
+
+
+def test_a_new_layout_gets_a_typed_table_and_reports_that_clear(spark, output):
+    marks = {"who": [Mark("id", "n")], "hit rate": [Mark("class", "r"), Mark("class", "v")]}
+    layout = RowLayout(Mark("class", "x"), marks, numbers={"hit rate": cells.percent})
+    row = "<tr class='x y'><td id=n>Al<td class=r>of late <b class=v>{}</b>"
+
+    def load(*saves) -> list:
+        loading.load_layouts({"form": (frame(spark, "listing_pages", saves), layout)}, output)
+        return sorted(spark.read.parquet(f"{output}/layouts/form").collect())
+
+    good, bad = ("a", at(0), row.format("45%")), ("b", at(0), row.format("?"))
+    assert load(good, bad, ("c", at(0), "<tr class=x><td id=n>Bo")) == [
+        ("a", 0, "Al", 45),
+        ("b", 0, "Al", None),
+    ]
+    faults = spark.read.parquet(f"{output}/layout_faults").select("path", "field", "reason")
+    assert faults.collect() == [("c", "hit rate", "missing_cell")]
+    assert spark.read.parquet(f"{output}/unreadable_cells").first().cell == "?"
+    assert load(good) == [("a", 0, "Al", 45)]
+    assert data_files(output) == data_files(f"{output}/layouts")
+
+
+def test_an_empty_file_is_scanned_and_quarantined(spark, tmp_path, output):
+    folder = "data/solo/06-01-16/é 100%"
+    (tmp_path / folder).mkdir(parents=True)
+    files = {path: html * ("pitching" in path) for path, _, html in slate_saves(folder)}
+    for path, html in files.items():
+        (tmp_path / path).write_text(html)
+    assert dict(read_page_files(spark, str(tmp_path)).select("path", "html").collect()) == files
+    assert loading.store_pools_from_files(spark, str(tmp_path), output).isEmpty()
+    rejected = loading.page_quarantine(spark, output).read().collect()
+    assert {row.path for row in rejected} == {f"{folder}/batting.html"}
+
+
 def test_rejected_listings_are_quarantined_with_their_reason(spark, output):
     loading.load_listings(frame(spark, "listing_pages", _odd_pages()["listing_pages"]), output)
     faults = loading.listing_quarantine(spark, output).read().select("row_no", "reason").collect()
