@@ -4,53 +4,55 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slatecraft.partitioning import state_sized_for
 from slatecraft.queries.search_logs import read_search_log
 from slatecraft.session import new_work_folder
-from slatecraft.sources.tables import read_table, table_path
+from slatecraft.sources.tables import table_path
 from slatecraft.streaming import attempts, logs, pages
-from slatecraft.streaming.runtime import replay
+from slatecraft.streaming.runtime import StreamJob, replay
 
 
 def _replayed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return replay(spark, table_path(data_dir, table), table, new_work_folder(spark, "inbox"))
 
 
+def _caught_up(job: StreamJob) -> DataFrame:
+    """Run a job with one state partition per core: each of them writes files in every batch."""
+    return job.catch_up(state_partitions=job.spark.sparkContext.defaultParallelism)
+
+
 def stream_player_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every slate's player pool, kept current as saved pages arrive."""
     arrivals = _replayed(spark, data_dir, "slate_pages")
     job = pages.live_player_pools(arrivals, new_work_folder(spark, "live-pools"))
-    return job.catch_up().drop("opposing_team", "woba")
+    return _caught_up(job).drop("opposing_team", "woba")
 
 
 def stream_slate_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each slate had both of its pages, so that its searches could start."""
     arrivals = _replayed(spark, data_dir, "slate_pages")
-    return pages.live_slate_readiness(arrivals, new_work_folder(spark, "readiness")).catch_up()
+    return _caught_up(pages.live_slate_readiness(arrivals, new_work_folder(spark, "readiness")))
 
 
 def stream_batter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batter's season points, kept current as log rows and corrections arrive."""
     arrivals = _replayed(spark, data_dir, "game_logs")
-    return logs.live_batter_totals(arrivals, new_work_folder(spark, "totals")).catch_up()
+    return _caught_up(logs.live_batter_totals(arrivals, new_work_folder(spark, "totals")))
 
 
 def stream_starter_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving starts paired with arriving team log rows, whichever comes first."""
     arrivals = [_replayed(spark, data_dir, table) for table in ("game_logs", "team_logs")]
-    with state_sized_for(read_table(spark, data_dir, "game_logs")):
-        return logs.live_starter_pairs(*arrivals, new_work_folder(spark, "pairs")).catch_up()
+    return _caught_up(logs.live_starter_pairs(*arrivals, new_work_folder(spark, "pairs")))
 
 
 def stream_best_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live board of each search's best lineup."""
     log = replace(read_search_log(spark, data_dir), ants=_replayed(spark, data_dir, "ant_lineups"))
-    return attempts.live_best_lineups(log, new_work_folder(spark, "board")).catch_up()
+    return _caught_up(attempts.live_best_lineups(log, new_work_folder(spark, "board")))
 
 
 def stream_search_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts, dead ends and active runs per slate and minute."""
     arrivals = _replayed(spark, data_dir, "ant_lineups")
     job = attempts.live_search_throughput(arrivals, new_work_folder(spark, "throughput"))
-    with state_sized_for(read_table(spark, data_dir, "ant_lineups")):
-        return job.catch_up()
+    return _caught_up(job)

@@ -12,27 +12,23 @@ from slatecraft.streaming.runtime import BatchLog, StreamJob, for_each_batch
 
 
 def live_best_lineups(log: SearchLog, output: str) -> StreamJob:
-    """Keep a board of each run's best lineup. `log.ants` is a stream; the rest is static."""
+    """Keep a board of each run's best lineup. `log.ants` is a stream; the rest is static.
+
+    A batch upserts its own winners without looking at the board. Of a run's rows, the better one
+    counts and not the later one, so that order of arrival does not matter.
+    """
     schema = """run_id bigint, iter int, ant int, score double, salary decimal(18,2),
         player_nos array<int>"""
-    board = BatchLog(log.ants.sparkSession, f"{output}/live_best", schema)
+    spark = log.ants.sparkSession
+    board = BatchLog(spark, f"{output}/live_best", schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        challengers = (
-            winners(scored_attempts(replace(log, ants=batch), "player_nos"))
-            .selectExpr(*ATTEMPT, "score", "salary", "sort_array(player_nos) AS player_nos")
-            .alias("new")
-        )
-        holders = board.read().where(F.col("batch_id") < batch_id).alias("old")
-        is_no_worse = F.expr(
-            """old.run_id = new.run_id AND (old.score > new.score
-                OR old.score = new.score AND (old.iter, old.ant) <= (new.iter, new.ant))"""
-        )
-        board.write(challengers.join(holders, is_no_worse, "left_anti"), batch_id)
+        best = winners(scored_attempts(replace(log, ants=batch), "player_nos"))
+        board.write(best.withColumn("player_nos", F.sort_array("player_nos")), batch_id)
 
     attempts = log.ants.select(*ATTEMPT, "slate_id", "picks")
     writer = for_each_batch(attempts, apply, f"{output}/live_best_progress")
-    return StreamJob(writer, lambda: board.current(["run_id"]))
+    return StreamJob(spark, writer, lambda: winners(board.read().drop("batch_id")))
 
 
 def live_search_throughput(ants: DataFrame, output: str, max_delay: str | None = None) -> StreamJob:
@@ -68,6 +64,7 @@ def live_search_throughput(ants: DataFrame, output: str, max_delay: str | None =
         )
     )
     return StreamJob(
+        ants.sparkSession,
         for_each_batch(counts, minutes.write, f"{output}/throughput_progress"),
         lambda: minutes.current(minute),
     )

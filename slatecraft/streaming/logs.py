@@ -1,47 +1,54 @@
 """Streams of player and team log rows."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from slatecraft.functions import exprs
+from slatecraft.functions.fragments import array_sum
 from slatecraft.functions.games import is_start
-from slatecraft.operators.seasons.starts import GAME, TEAM_DAY, current_games, scored_games
+from slatecraft.operators.seasons.starts import GAME, TEAM_DAY, scored_games
 from slatecraft.operators.seasons.summaries import PLAYER_SEASON
 from slatecraft.sources.stored import StoredTable
-from slatecraft.streaming.runtime import BatchLog, Ledger, StreamJob, for_each_batch
+from slatecraft.streaming.runtime import BatchLog, StreamJob, for_each_batch
 
-_SCORED_ROWS = """player_id string, season int, row_no int, fetched_at timestamp, is_start boolean,
-    score double"""
-_TOTALS = """player_id string, season int, n_starts bigint, n_scored bigint, total_score double,
-    best_score double"""
+_TOTALS = """player_id string, season int, part int, n_starts bigint, n_scored bigint,
+    total_score double, best_score double"""
 
 
 def live_batter_totals(game_logs: DataFrame, output: str) -> StreamJob:
     """Keep each batter's season of starts summed up, as games and their corrections arrive.
 
-    A correction can take back a batter's best game, which no running total can undo. So the
-    scored rows go to a narrow ledger, from which each batch sums its own batters anew.
+    A correction can take back a batter's best game, which no running total can undo. So the state
+    store holds the scores fetched, and a batch sums its own batters anew. A log is kept in parts of
+    256 games, which is more than a season has.
     """
-    spark = game_logs.sparkSession
-    games = Ledger(spark, f"{output}/scored_rows", _SCORED_ROWS, period="season")
+    spark, part = game_logs.sparkSession, [*PLAYER_SEASON, "part"]
     totals = BatchLog(spark, f"{output}/batter_totals", _TOTALS)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        current = current_games(games.record(batch, batch_id, PLAYER_SEASON))
-        sums = exprs(
-            "count_if(is_start) AS n_starts",
-            "count(score) AS n_scored",
-            "sum(score) AS total_score",
-            "max(score) AS best_score",
-        )
-        totals.write(current.groupBy(*PLAYER_SEASON).agg(*sums), batch_id)
-
-    scored = (
+    fetches = "sort_array(collect_set(struct(row_no, fetched_at, is_start, fantasy_score)))"
+    scores = """filter(fetches, (own, i) ->
+        own.is_start AND NOT own.row_no <=> get(fetches, i + 1).row_no).fantasy_score"""
+    changed = (
         scored_games(game_logs)
-        .withColumn("is_start", is_start("inngs"))
-        .selectExpr(*GAME, "fetched_at", "is_start", "if(is_start, fantasy_score, NULL) AS score")
+        .withColumns({"is_start": is_start("inngs"), "part": F.shiftright("row_no", 8)})
+        .groupBy(*part)
+        .agg(F.expr(f"{fetches} AS fetches"))
+        .selectExpr(*part, f"{scores} AS scores")
+        .selectExpr(
+            *part,
+            "bigint(size(scores)) AS n_starts",
+            "bigint(size(array_compact(scores))) AS n_scored",
+            f"if(n_scored > 0, {array_sum('array_compact(scores)')}, NULL) AS total_score",
+            "array_max(scores) AS best_score",
+        )
     )
-    writer = for_each_batch(scored, apply, f"{output}/batter_totals_progress")
-    return StreamJob(writer, lambda: totals.current(PLAYER_SEASON).where("n_starts > 0"))
+
+    def read() -> DataFrame:
+        sums = exprs(*(f"sum({name}) AS {name}" for name in ("n_starts", "n_scored", "total_score")))
+        started = totals.current(part).where("n_starts > 0")
+        return started.groupBy(*PLAYER_SEASON).agg(*sums, F.max("best_score").alias("best_score"))
+
+    writer = for_each_batch(changed, totals.write, f"{output}/batter_totals_progress")
+    return StreamJob(spark, writer, read)
 
 
 def live_starter_pairs(
@@ -107,4 +114,4 @@ def live_starter_pairs(
     writer = pairs.writeStream.format("parquet").options(
         path=table.path, checkpointLocation=f"{table.path}_progress"
     )
-    return StreamJob(writer, table.read)
+    return StreamJob(table.spark, writer, table.read)

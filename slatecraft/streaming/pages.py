@@ -3,16 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slatecraft.functions.paths import month_of
-from slatecraft.operators.groups import first_per_group, join_lookup
+from slatecraft.functions import exprs
 from slatecraft.operators.pools import POOL_COLUMNS, POOL_INPUTS, player_pools
 from slatecraft.plans.loading import FAULTS_SCHEMA
+from slatecraft.session import Scratch
 from slatecraft.sources import projections
-from slatecraft.streaming.runtime import BatchLog, Ledger, StreamJob, for_each_batch
+from slatecraft.streaming.runtime import BatchLog, StreamJob, for_each_batch
 
-_SAVE_TIMES = "folder string, kind string, saved_at timestamp, month int"
-_PARSED_SAVES = f"""{_SAVE_TIMES}, path string, cells map<string, array<string>>,
-    faults array<struct<header: string, reason: string, n_cells: int, n_names: int>>"""
 _POOLS = """folder string, players array<struct<player_no: int, name: string, position: string,
     team: string, opposing_team: string, salary: decimal(18,2), proj_points: double,
     woba: double>>"""
@@ -20,66 +17,74 @@ _READINESS = """folder string, batting_at timestamp, pitching_at timestamp, read
     n_refreshes bigint"""
 
 
-def _saves(pages: DataFrame) -> DataFrame:
-    return projections.projection_saves(pages).withColumn("month", month_of("folder"))
+def _latest_saves(pages: DataFrame) -> DataFrame:
+    """Keyed state: each folder's latest parsed `saves`, and whether a batch brought one of them.
+
+    A rejected save is also a key of its own, as `rejected`, so that it is seen even if it is late.
+    """
+    parsed = projections.parse_saves(projections.projection_saves(pages))
+    keys = "if(size(faults) = 0, array(NULL), array(NULL, struct(kind, saved_at)))"
+    # Of equal saves the first to arrive stays, as its arrival is negated.
+    save = "struct(saved_at, -arrival AS seniority, kind, path, faults, map_entries(cells) AS cells)"
+    newest = ", ".join(f"max(if(kind = '{kind}', save, NULL))" for kind in projections.KINDS)
+    return (
+        projections.keep_cells(parsed, POOL_INPUTS)
+        .selectExpr("*", "unix_micros(current_timestamp()) AS arrival")
+        .selectExpr("folder", "kind", "arrival", f"{save} AS save", f"explode({keys}) AS rejected")
+        .groupBy("folder", "rejected")
+        .agg(*exprs(f"array_compact(array({newest})) AS saves", "max(arrival) AS arrival"))
+        .selectExpr("*", "array_contains(saves.seniority, -arrival) AS is_changed")
+    )
 
 
 def live_player_pools(pages: DataFrame, output: str) -> StreamJob:
     """Keep each folder's pool in step with the latest saves of its two pages.
 
-    Every save is parsed once, into a ledger without the HTML. A batch rebuilds the pools of its
-    own folders from there; a withdrawn pool is stored as one without players.
+    The state store holds those saves without their HTML, and a batch rebuilds the pools whose saves
+    it changed. A withdrawn pool is stored as one without players.
     """
     spark = pages.sparkSession
     quarantine = BatchLog(spark, f"{output}/rejected_saves", FAULTS_SCHEMA)
-    saves = Ledger(spark, f"{output}/parsed_saves", _PARSED_SAVES, period="month")
     pools = BatchLog(spark, f"{output}/live_pools", _POOLS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        parsed = projections.parse_saves(projections.distinct_saves(batch))
-        known = saves.record(projections.keep_cells(parsed, POOL_INPUTS), batch_id, ["folder"])
-        is_new = F.col("batch_id") == batch_id
-        quarantine.write(projections.page_faults(known.where(is_new)), batch_id)
-        current = first_per_group(known, ["folder", "kind"], "saved_at DESC, batch_id")
-        players = F.collect_list(F.struct("player_no", *POOL_COLUMNS)).alias("players")
-        rebuilt = player_pools(current).groupBy("folder").agg(players)
-        changed = current.where(is_new).select("folder").distinct()
-        pools.write(changed.join(rebuilt, "folder", "left"), batch_id)
-
-    writer = for_each_batch(_saves(pages), apply, f"{output}/live_pools_progress")
+        with Scratch(spark) as scratch:
+            changed = scratch.save(batch.where("is_changed"))
+            rejected = changed.where("rejected IS NOT NULL").selectExpr("inline(saves)")
+            quarantine.write(projections.page_faults(rejected), batch_id)
+            folders = changed.where("rejected IS NULL")
+            current = folders.selectExpr("folder", "inline(saves)")
+            players = F.collect_list(F.struct("player_no", *POOL_COLUMNS)).alias("players")
+            rebuilt = player_pools(current.withColumn("cells", F.map_from_entries("cells")))
+            whole = rebuilt.groupBy("folder").agg(players)
+            pools.write(folders.select("folder").join(whole, "folder", "left"), batch_id)
+
+    writer = for_each_batch(_latest_saves(pages), apply, f"{output}/live_pools_progress")
     return StreamJob(
-        writer, lambda: pools.current(["folder"]).selectExpr("folder", "inline(players)")
-    )
-
-
-def slate_readiness(saves: DataFrame) -> DataFrame:
-    """Per folder: when each page first came, when both were there, and the saves since then."""
-    firsts = saves.groupBy("folder").agg(
-        F.expr("min(if(kind = 'batting', saved_at, NULL)) AS batting_at"),
-        F.expr("min(if(kind = 'pitching', saved_at, NULL)) AS pitching_at"),
-    )
-    ready_at = """if(batting_at IS NULL OR pitching_at IS NULL, NULL,
-        greatest(batting_at, pitching_at))"""
-    return (
-        join_lookup(saves.select("folder", "kind", "saved_at").distinct(), firsts, ["folder"])
-        .selectExpr("*", f"{ready_at} AS ready_at")
-        .groupBy("folder", "batting_at", "pitching_at", "ready_at")
-        .agg(F.expr("count_if(saved_at > ready_at) AS n_refreshes"))
+        spark, writer, lambda: pools.current(["folder"]).selectExpr("folder", "inline(players)")
     )
 
 
 def live_slate_readiness(pages: DataFrame, output: str) -> StreamJob:
-    """Keep `slate_readiness` current.
+    """Keep current, per folder: when each page first came, when both were there, and later saves.
 
-    A late save can move a folder's `ready_at` back, so the times of all saves are kept in a
-    ledger, from which each batch settles its own folders anew.
+    A late save can move a folder's `ready_at` back, so the state store holds the time of each of
+    the folder's saves.
     """
-    spark = pages.sparkSession
-    saves = Ledger(spark, f"{output}/save_times", _SAVE_TIMES, period="month")
-    readiness = BatchLog(spark, f"{output}/readiness", _READINESS)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        readiness.write(slate_readiness(saves.record(batch, batch_id, ["folder"])), batch_id)
-
-    writer = for_each_batch(_saves(pages).drop("html"), apply, f"{output}/readiness_progress")
-    return StreamJob(writer, lambda: readiness.current(["folder"]))
+    readiness = BatchLog(pages.sparkSession, f"{output}/readiness", _READINESS)
+    times = (f"collect_set(if(kind = '{kind}', saved_at, NULL)) AS {kind}" for kind in projections.KINDS)
+    changed = (
+        projections.projection_saves(pages)
+        .groupBy("folder")
+        .agg(*exprs(*times))
+        .selectExpr(
+            "folder",
+            "array_min(batting) AS batting_at",
+            "array_min(pitching) AS pitching_at",
+            """if(batting_at IS NULL OR pitching_at IS NULL, NULL,
+                greatest(batting_at, pitching_at)) AS ready_at""",
+            "bigint(size(filter(concat(batting, pitching), at -> at > ready_at))) AS n_refreshes",
+        )
+    )
+    writer = for_each_batch(changed, readiness.write, f"{output}/readiness_progress")
+    return StreamJob(pages.sparkSession, writer, lambda: readiness.current(["folder"]))

@@ -4,14 +4,16 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from slatecraft.operators.groups import join_lookup, latest
+from slatecraft.operators.groups import latest
 from slatecraft.sources.stored import StoredTable
 from slatecraft.sources.tables import SCHEMAS
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
@@ -24,17 +26,16 @@ def read_arrivals(
 
 
 def replay(spark: SparkSession, path: str, table: str, inbox: str, n_batches: int = 3) -> DataFrame:
-    """An archived table as a stream of several batches, to backfill a streaming job.
+    """An archived table as a stream of about `n_batches` batches, to rehearse a streaming job.
 
-    A table of enough files is streamed where it lies. A smaller one is first cut, in stored
-    order, into that many files in the new folder `inbox`.
+    It is cut, in stored order, into files in the new folder `inbox`. To backfill from a table's own
+    files, without a copy, use `read_arrivals`.
     """
     reader = spark.read.schema(SCHEMAS[table])
     rows = reader.parquet(path)
-    if len(rows.inputFiles()) < n_batches:
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_batches)).parquet(inbox)
-        path, rows = inbox, reader.parquet(inbox)
-    return read_arrivals(spark, path, table, max(1, len(rows.inputFiles()) // n_batches))
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_batches)).parquet(inbox)
+    n_files = len(reader.parquet(inbox).inputFiles())
+    return read_arrivals(spark, inbox, table, max(1, n_files // n_batches))
 
 
 class BatchLog:
@@ -62,38 +63,27 @@ class BatchLog:
         return latest(self.read(), keys, "batch_id").drop("batch_id")
 
 
-class Ledger:
-    """All that a stream has delivered, for results that a late row can change in any way.
-
-    It holds on disk what a state store would have to hold as one unbounded value per key. Like a
-    `BatchLog` it takes each batch once, under an integer `period` in which every key stays.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, period: str):
-        self._period = period
-        self._table = StoredTable(spark, path, f"{schema}, batch_id bigint", [period, "batch_id"])
-
-    def record(self, rows: DataFrame, batch_id: int, keys: Sequence[str]) -> DataFrame:
-        """Store a batch; return all rows, old and new, of its keys. Only its periods are read."""
-        seen = Observation()
-        rows = rows.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", self._period)
-        periods = F.collect_set(self._period).alias("periods")
-        self._table.replace_partitions(rows.observe(seen, periods), rebalance=False)
-        known = self._table.read(only=seen.get["periods"])
-        touched = known.where(F.col("batch_id") == batch_id).select(*keys).distinct()
-        return join_lookup(known, touched, keys, "left_semi")
-
-
 @dataclass(frozen=True)
 class StreamJob:
     """A configured stream and a way to read the table that it keeps."""
 
+    spark: SparkSession
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
 
-    def catch_up(self) -> DataFrame:
-        """Process all that has arrived, stop, and return the table."""
-        self.writer.trigger(availableNow=True).start().awaitTermination()
+    def catch_up(self, state_partitions: int | None = None) -> DataFrame:
+        """Process all that has arrived, stop, and return the table.
+
+        A stream keeps the `state_partitions` of its first start for life. Spark takes that number
+        from the session's shuffle partitions, so these are changed while the stream starts.
+        """
+        configured = self.spark.conf.get(_SHUFFLE_PARTITIONS)
+        self.spark.conf.set(_SHUFFLE_PARTITIONS, state_partitions or configured)
+        try:
+            query = self.writer.trigger(availableNow=True).start()
+        finally:
+            self.spark.conf.set(_SHUFFLE_PARTITIONS, configured)
+        query.awaitTermination()
         return self.read()
 
 

@@ -1,12 +1,14 @@
 """Streaming jobs that are stopped, fail and start again."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from slatecraft.queries import streams, streams_sql
 from slatecraft.queries.search_logs import read_search_log
+from slatecraft.sources.stored import StoredTable
 from slatecraft.streaming import attempts, logs, pages
 from slatecraft.streaming.runtime import BatchLog, read_arrivals
 from tests.support import page_model
@@ -77,6 +79,25 @@ def test_rows_within_the_allowed_delay_all_count(
     assert_same_rows(job(*arrivals, output, max_delay="10 days").catch_up(), sql_rows(odd_dir, sql))
 
 
+def test_no_batch_reads_what_earlier_ones_stored(spark, odd_dir, monkeypatch):
+    reads, read = [], StoredTable.read
+
+    def counted(table, only=None):
+        reads.append(table.path)
+        return read(table, only)
+
+    monkeypatch.setattr(StoredTable, "read", counted)
+    for query in (
+        streams.stream_batter_totals,
+        streams.stream_best_lineups,
+        streams.stream_player_pools,
+        streams.stream_slate_readiness,
+    ):
+        query(spark, odd_dir)
+        final_result = reads.pop()
+        assert not reads and len(list(Path(f"{final_result}_progress/commits").glob("[0-9]"))) > 1
+
+
 def test_streamed_pools_equal_the_built_ones(spark, data_dir):
     pools = page_model.pools(page_model.projection_history(data_dir))
     streamed = streams.stream_player_pools(spark, data_dir)
