@@ -36,12 +36,6 @@ def numbers(texts: str) -> Column:
     return F.expr(f"transform({texts}, _cell -> {_read('_cell', 'double')})")
 
 
-def strict_number(text: str) -> Column:
-    """The number in the cell; any other non-null text fails the job."""
-    failure = f"if({text} IS NULL, NULL, raise_error(concat('Not a number: ', {text})))"
-    return F.expr(f"coalesce({_read(text, 'double')}, {failure})")
-
-
 def number_or_zero(text: str) -> Column:
     """Like `number`, but the two ways a page says "no value" (NBSP and `N/A`) mean 0."""
     return F.expr(f"if({text} IN ({_NBSP}, 'N/A'), 0D, {_read(text, 'double')})")

@@ -5,16 +5,18 @@ from pyspark.sql import functions as F
 
 # The order in which a lineup is shown.
 DISPLAY_ORDER = ("SP", "C", "1B", "2B", "3B", "SS", "OF")
+PITCHER_POSITIONS = ("P", "SP", "RP")
 
 
 def held_positions(position: str) -> Column:
-    """The distinct positions in the text, exactly as written."""
+    """The distinct positions in the text, exactly as written: `SP` does not hold `P`."""
     return F.expr(f"array_distinct(split({position}, '/'))")
 
 
-def holds(position: str, wanted: str) -> Column:
-    """Whether the text names the wanted position: `1B/OF` holds `OF`, `SP` does not hold `P`."""
-    return F.expr(f"coalesce(array_contains(split({position}, '/'), {wanted}), false)")
+def role(position: str) -> Column:
+    """`pitcher` for whoever holds a pitching position, else `batter`."""
+    pitches = F.arrays_overlap(held_positions(position), F.lit(list(PITCHER_POSITIONS)))
+    return F.when(pitches, "pitcher").otherwise("batter")
 
 
 def display_rank(position: str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slatecraft.functions import exprs
-from slatecraft.partitioning import spread_over_cores
+from slatecraft.operators.groups import spread_evenly
 
 
 def batter_mean_intervals(
@@ -49,7 +49,7 @@ def batter_mean_intervals(
         .where(f"n_starts >= {min_starts:d}")
     )
     return (
-        spread_over_cores(histograms)
+        spread_evenly(histograms)
         .withColumn(
             "ends",
             resample("bars.fantasy_score", "bars.n", F.expr(f"xxhash64({seed:d}L, player_id)")),

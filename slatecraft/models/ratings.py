@@ -26,7 +26,8 @@ def _pairs(matchups: DataFrame, penalty: float) -> DataFrame:
         )
         .agg(*exprs("count(*) AS n", "sum(fantasy_score) AS total"))
     )
-    means = pairs.groupBy("season").agg(F.expr("sum(total) / sum(n) AS mean"))
+    # Once stored, the few means have a known size, by which Spark broadcasts them from the start.
+    means = write_and_reread(pairs.groupBy("season").agg(F.expr("sum(total) / sum(n) AS mean")))
     batters = pairs.groupBy(*_BATTER).agg(
         *exprs("sum(n) AS batter_n", "sum(total) AS batter_total")
     )

@@ -7,12 +7,11 @@ from slatecraft.functions import exprs
 from slatecraft.functions.cells import is_finite, trimmed
 from slatecraft.functions.fragments import MONEY
 from slatecraft.functions.names import folded_name
-from slatecraft.functions.positions import held_positions
+from slatecraft.functions.positions import held_positions, role
 from slatecraft.operators.groups import join_lookup, top_per_group, window
 from slatecraft.operators.search.colonies import template_positions
 from slatecraft.operators.search.skyline import undominated
-
-PITCHER_POSITIONS = ["P", "SP", "RP"]
+from slatecraft.session import write_and_reread
 
 
 def _priced(slates: DataFrame, pool: DataFrame) -> DataFrame:
@@ -80,10 +79,7 @@ def salary_moves(slates: DataFrame, pool: DataFrame) -> DataFrame:
 
 def salary_value_model(slates: DataFrame, pool: DataFrame) -> DataFrame:
     """Each salary against the least-squares line of salary on points for its site and role."""
-    pitches = F.arrays_overlap(held_positions("position"), F.lit(PITCHER_POSITIONS))
-    players = _priced(slates, pool).withColumn(
-        "role", F.when(pitches, "pitcher").otherwise("batter")
-    )
+    players = _priced(slates, pool).withColumn("role", role("position"))
     lines = players.groupBy("site", "role").agg(
         *exprs(
             "avg(double(salary)) AS mean_salary",
@@ -91,8 +87,9 @@ def salary_value_model(slates: DataFrame, pool: DataFrame) -> DataFrame:
             "if(min(proj_points) < max(proj_points), regr_slope(salary, proj_points), 0) AS slope",
         )
     )
+    # Once stored, the few lines have a known size, by which Spark broadcasts them from the start.
     return (
-        join_lookup(players, lines, ["site", "role"])
+        join_lookup(players, write_and_reread(lines), ["site", "role"])
         .selectExpr("*", "mean_salary + slope * (proj_points - mean_points) AS expected_salary")
         .selectExpr(
             "slate_id",

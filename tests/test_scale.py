@@ -1,5 +1,6 @@
 """The properties of plans and settings that a large cluster depends on."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -11,9 +12,9 @@ from slatecraft.operators.groups import (
     with_preceding,
     with_rank,
 )
-from slatecraft.partitioning import state_sized_for
-from slatecraft.queries import search_logs, seasons
-from slatecraft.session import new_work_folder, shared_folder
+from slatecraft.queries import players, search_logs, seasons
+from slatecraft.session import Scratch, new_work_folder, shared_folder
+from slatecraft.sources import projections, season_pages
 from slatecraft.sources.page_files import select_slates
 from slatecraft.sources.tables import read_table
 from tests.support.tables import frame
@@ -101,12 +102,26 @@ def test_the_choice_of_site_reaches_the_scan(spark, data_dir, nothing_is_small):
     assert "StringStartsWith(path,data/solo/)" in plan_of(pages)
 
 
-def test_sizing_a_streams_state_leaves_the_session_as_it_was(spark, nothing_is_small):
-    name, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
-    for rows, expected in ((spark.range(10), min(32, cores)), (spark.range(10**12), 32)):
-        with state_sized_for(rows):
-            assert int(spark.conf.get(name)) == expected
-        assert spark.conf.get(name) == "32"
+def test_pages_are_selected_before_their_html_is_shuffled(spark, data_dir, nothing_is_small):
+    crawl, orders = (read_table(spark, data_dir, t) for t in ("season_pages", "lineup_requests"))
+    saves = projections.projection_saves(read_table(spark, data_dir, "slate_pages"))
+    for current in (
+        season_pages.current_pages(crawl, orders.selectExpr("folder AS url")),
+        projections.current_saves(saves, orders),
+    ):
+        down_to_the_pages = plan_of(current).partition("FileScan")[0]
+        assert "BroadcastHashJoin" in down_to_the_pages.rpartition("Exchange hashpartitioning")[2]
+
+
+def test_the_pool_is_not_shuffled_onto_its_few_price_lines(spark, data_dir):
+    assert "hashpartitioning" not in plan_of(players.salary_value_model(spark, data_dir))
+
+
+def test_scratch_tables_go_when_their_job_ends(spark):
+    with Scratch(spark) as scratch:
+        table = Path(scratch.save(spark.range(3)).inputFiles()[0].removeprefix("file://"))
+        assert table.exists()
+    assert not table.parents[1].exists()
 
 
 def test_work_goes_to_the_configured_folder(spark):
