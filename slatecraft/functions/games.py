@@ -19,6 +19,8 @@ BATTER_POINTS = {
     "hbp": 2,
     "sb": 5,
 }
+# The same for a pitcher.
+PITCHER_POINTS = {"outs": 0.75, "so": 2, "win": 4, "er": -2, "h": -0.6, "bb": -0.6, "hbp": -0.6}
 
 _MONTHS = "Jan,Feb,Mar,Apr,May,Jun,Jul,Aug,Sep,Oct,Nov,Dec"
 
@@ -38,6 +40,13 @@ def is_start(innings: str) -> Column:
     return F.expr(f"coalesce(contains({innings}, 'GS') OR contains({innings}, 'CG'), false)")
 
 
+def outs(innings_pitched: str) -> Column:
+    """`6.2` as 20: three outs for each whole inning, and up to two more. Null for other text."""
+    text = trimmed(innings_pitched)
+    whole, further = (F.split_part(text, F.lit("."), F.lit(n)).try_cast("int") for n in (1, 2))
+    return F.when(text.rlike(r"\A\d\d?(\.[012])?\z"), 3 * whole + F.coalesce(further, F.lit(0)))
+
+
 def game_date(date_text: str, season: str) -> Column:
     """The date of `Apr 6` or `Jun 3(2)` in the season's year; null if there is no such day."""
     month = f"find_in_set(left({date_text}, 3), '{_MONTHS}')"

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slatecraft.functions import exprs
+from slatecraft.functions.cells import team_code, trimmed
 from slatecraft.operators.groups import (
     EARLIER_ROWS,
     SumBefore,
@@ -29,6 +30,13 @@ TRAINING_SEASON = 2015
 _PRIOR_STARTS = {"player_id": 25, "starter": 100}
 # What is remembered of a past start.
 _OUTCOMES = ("fantasy_score", "hr")
+_CONTEXT = (
+    "away",
+    "season * 1000L + coalesce(dayofyear(game_date), 0) AS day",
+    "concat(opp, '/', starter_name) AS starter",
+    "if(bop BETWEEN 1 AND 9, bop - 5, 0) AS place",
+    "if(starter_hand IN ('L', 'R'), if(hand = starter_hand, -1, 1), 0) AS platoon",
+)
 
 
 def _in_context(game_logs: DataFrame, team_logs: DataFrame, rosters: DataFrame) -> DataFrame:
@@ -40,16 +48,21 @@ def _in_context(game_logs: DataFrame, team_logs: DataFrame, rosters: DataFrame)
         TEAM_DAY,
         "left",
     )
-    return starts.selectExpr(
-        *GAME,
-        "game_date",
-        *_OUTCOMES,
-        "away",
-        "season * 1000L + coalesce(dayofyear(game_date), 0) AS day",
-        "concat(opp, '/', starter_name) AS starter",
-        "if(bop BETWEEN 1 AND 9, bop - 5, 0) AS place",
-        "if(starter_hand IN ('L', 'R'), if(hand = starter_hand, -1, 1), 0) AS platoon",
+    return starts.selectExpr(*GAME, "game_date", *_OUTCOMES, *_CONTEXT)
+
+
+def _as_posted(batters: DataFrame) -> DataFrame:
+    """The same for pool players, from what the site posted. `@` marks the home team."""
+    log_name = F.regexp_replace(trimmed("opposing_pitcher"), r"\A(\S)\S* +", "$1.")
+    posted = batters.select(
+        *exprs("slate_id", "player_no", "player_id", "hand", "batting_order AS bop"),
+        *exprs("slate_date AS game_date", "year(slate_date) AS season"),
+        F.expr("int(contains(opposing_team, '@') IS TRUE) AS away"),
+        F.col("opposing_pitcher_hand").alias("starter_hand"),
+        team_code("opposing_team").alias("opp"),
+        log_name.alias("starter_name"),
     )
+    return posted.selectExpr("slate_id", "player_no", "player_id", "season", *_CONTEXT)
 
 
 def _past(starts: DataFrame, subject: str, means: dict[str, float]) -> DataFrame:
@@ -67,6 +80,19 @@ def _past(starts: DataFrame, subject: str, means: dict[str, float]) -> DataFrame
     )
 
 
+def _with_features(starts: DataFrame, training_season: int) -> DataFrame:
+    """Add the array of `features`. A row without outcomes gets one too, and informs no other."""
+    starts, means = checkpoint_and_measure(
+        starts,
+        *(f"avg(if(season = {training_season:d}, {name}, NULL)) AS {name}" for name in _OUTCOMES),
+    )
+    featured, features = starts, ["double(away)", "place", "platoon"]
+    for subject in _PRIOR_STARTS:
+        featured = featured.join(_past(starts, subject, means), [subject, "day"], "left")
+        features += [f"coalesce({subject}_{outcome}, 0)" for outcome in _OUTCOMES]
+    return featured.selectExpr(*starts.columns, f"array({', '.join(features)}) AS features")
+
+
 def start_features(
     game_logs: DataFrame,
     team_logs: DataFrame,
@@ -79,22 +105,9 @@ def start_features(
     the opposing starter's earlier days against the training season's average. A newcomer counts
     as average.
     """
-    starts, means = checkpoint_and_measure(
-        _in_context(game_logs, team_logs, rosters),
-        *(f"avg(if(season = {training_season:d}, {name}, NULL)) AS {name}" for name in _OUTCOMES),
-    )
-    featured, features = starts, ["double(away)", "place", "platoon"]
-    for subject in _PRIOR_STARTS:
-        featured = featured.join(_past(starts, subject, means), [subject, "day"], "left")
-        features += [f"coalesce({subject}_{outcome}, 0)" for outcome in _OUTCOMES]
+    starts = _with_features(_in_context(game_logs, team_logs, rosters), training_season)
     return checkpoint(
-        featured.selectExpr(
-            *GAME,
-            "game_date",
-            "fantasy_score",
-            "hr > 0 AS homered",
-            f"array({', '.join(features)}) AS features",
-        )
+        starts.selectExpr(*GAME, "game_date", "fantasy_score", "hr > 0 AS homered", "features")
     )
 
 
@@ -118,6 +131,26 @@ def forecast_scores(starts: DataFrame, training_season: int = TRAINING_SEASON) -
     return starts.where(f"season > {training_season:d}").withColumn("predicted_score", predicted)
 
 
+def forecast_pools(
+    batters: DataFrame,
+    game_logs: DataFrame,
+    team_logs: DataFrame,
+    rosters: DataFrame,
+    training_season: int = TRAINING_SEASON,
+) -> DataFrame:
+    """A `predicted_score` for every linked pool batter of a later season, made before the games.
+
+    `batters` are rows of `player_name_links` with those of `pool_matchups`. Only the logs of days
+    before a slate's own bear on its forecasts.
+    """
+    played = _in_context(game_logs, team_logs, rosters)
+    posted = _as_posted(batters.where("player_id IS NOT NULL"))
+    both = played.unionByName(posted, allowMissingColumns=True)
+    featured = checkpoint(_with_features(both, training_season))
+    predicted = forecast_scores(featured, training_season).where("slate_id IS NOT NULL")
+    return predicted.select("slate_id", "player_no", "predicted_score")
+
+
 def forecast_home_runs(starts: DataFrame, training_season: int = TRAINING_SEASON) -> DataFrame:
     """The `start_features` of later seasons with the `probability` of a home run."""
     log_odds = _linear_predictor(starts, "homered", training_season, "binomial")

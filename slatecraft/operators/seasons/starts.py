@@ -3,13 +3,16 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from slatecraft.functions.cells import away_flag, number
+from slatecraft.functions.cells import away_flag, number, trimmed
 from slatecraft.functions.games import (
     BATTER_POINTS,
+    PITCHER_POINTS,
     fantasy_score,
     game_date,
     is_start,
+    outs,
     singles,
     starter_name,
 )
@@ -68,6 +71,23 @@ def scored_starts(game_logs: DataFrame, points: Mapping[str, float] = BATTER_POI
     )
 
 
+def pitcher_starts(
+    pitcher_logs: DataFrame, points: Mapping[str, float] = PITCHER_POINTS
+) -> DataFrame:
+    """The games that pitchers started, as last fetched, typed and scored."""
+    typed = current_games(pitcher_logs).where(is_start("inngs"))
+    return typed.select(
+        *GAME,
+        "name",
+        "team",
+        "opp",
+        game_date("date_text", "season").alias("game_date"),
+        outs("ip").alias("outs"),
+        trimmed("decision").eqNullSafe("W").cast("int").alias("win"),
+        *(number(count).alias(count) for count in ("h", "er", "bb", "so", "hbp")),
+    ).withColumn("fantasy_score", F.round(fantasy_score(points), 6))
+
+
 def with_hand(games: DataFrame, rosters: DataFrame) -> DataFrame:
     """Add `hand`: `L` if any roster marks the player as left-handed, else `R`."""
     lefties = rosters.where("is_lefty").select("player_id", "is_lefty").distinct()

@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 
 from slatecraft.functions import exprs
 from slatecraft.functions.cells import is_finite
+from slatecraft.functions.fragments import MONEY
 from slatecraft.operators.groups import join_lookup, window
-from slatecraft.operators.links import with_game_of_day
+from slatecraft.operators.results import with_actual_points
 from slatecraft.operators.search.colony_search import Search
 from slatecraft.operators.search.settings import Settings
+from slatecraft.operators.search.stages import Stages, search_in_two_stages
 from slatecraft.session import checkpoint, write_and_reread
 
 # Combinations of alpha, beta and evaporation rate, around and including the defaults.
 TUNING_GRID = tuple(itertools.product((0.8, 1.2, 1.6), (0.5, 1.0, 2.0), (0.05, 0.2)))
+BACKTEST_CAPS = (45000, 50000, 55000)
 
 _TUNED = ["alpha", "beta", "evaporation_rate"]
 
@@ -92,35 +95,72 @@ def _with_forecast(players: DataFrame) -> DataFrame:
 
 
 def forecast_driven_lineups(
-    slates: DataFrame, links: DataFrame, forecasts: DataFrame, slots: DataFrame, seed: int = 0
+    slates: DataFrame,
+    pool: DataFrame,
+    forecasts: DataFrame,
+    results: DataFrame,
+    slots: DataFrame,
+    seed: int = 0,
 ) -> DataFrame:
-    """Search every slate on the site's projections and on `forecast_scores`; compare real points.
+    """Search every slate on the site's projections and on `forecast_pools`; compare real points.
 
-    `links` is the pool as `player_name_links` returns it. One row per slate: for either lineup
-    the points that its batters really scored and how many of them have a scored start that day.
+    Both searches of a slate get the same random numbers, so only the projections set them apart.
+    One row per slate: for either lineup its players, the points that they have in `slate_results`
+    and how many of them have any.
     """
-    days = with_game_of_day(links, forecasts, "predicted_score", "fantasy_score AS actual")
-    pool = ["slate_id", "player_no", "position", "salary", "proj_points"]
-    players = write_and_reread(days.select(*pool, "predicted_score", "actual"))
-    metrics = ["proj_points", "forecast"]
+    players = write_and_reread(pool.join(forecasts, ["slate_id", "player_no"], "left"))
+    sides = {"site": "proj_points", "forecast": "forecast"}
+    metrics = list(sides.values())
     runs = slates.select("slate_id", "template_id", F.explode(F.lit(metrics)).alias("metric"))
-    runs = runs.withColumn("run_id", F.concat_ws("|", "slate_id", "metric"))
-    outcomes = (
-        Search(runs, _with_forecast(players), slots, metrics)
-        .best(seed)
-        .selectExpr("slate_id", "metric", "explode(lineup.player_no) AS player_no")
-        .join(players, ["slate_id", "player_no"])
-        .groupBy("slate_id")
-        .agg(
-            F.expr("sum(actual) FILTER (WHERE metric = 'proj_points') AS site_points"),
-            F.expr("sum(actual) FILTER (WHERE metric = 'forecast') AS forecast_points"),
-            F.expr("count(actual) FILTER (WHERE metric = 'proj_points') AS site_n_scored"),
-            F.expr("count(actual) FILTER (WHERE metric = 'forecast') AS forecast_n_scored"),
-        )
+    runs = runs.selectExpr("*", "concat_ws('|', slate_id, metric) AS run_id", "slate_id AS draw_id")
+    best = Search(runs, _with_forecast(players), slots, metrics).best(seed).where("status = 'ok'")
+    lineups = best.selectExpr("slate_id", "metric", "sort_array(lineup.player_no) AS player_nos")
+    shown = {"player_nos": "player_nos", "points": "actual_points", "n_scored": "n_scored"}
+    side_by_side = (
+        f"max({column}) FILTER (WHERE metric = '{metric}') AS {side}_{name}"
+        for name, column in shown.items()
+        for side, metric in sides.items()
     )
+    outcomes = with_actual_points(lineups, results).groupBy("slate_id").agg(*exprs(*side_by_side))
     return (
         slates.select("slate_id", "site", "slate_date")
         .join(outcomes, "slate_id", "left")
         .fillna(0, ["site_n_scored", "forecast_n_scored"])
-        .selectExpr("*", "forecast_points - site_points AS advantage")
+        .selectExpr("*", "round(forecast_points - site_points, 6) AS advantage")
     )
+
+
+def backtest_two_stages(
+    slates: DataFrame,
+    pool: DataFrame,
+    results: DataFrame,
+    slots: DataFrame,
+    output: str,
+    caps: Sequence[float] = BACKTEST_CAPS,
+    stages: Stages = Stages(),
+    seed: int = 0,
+) -> DataFrame:
+    """Per two-pitcher slate and cap: both stages' lineups, and their points in `slate_results`.
+
+    Reports to `two_stage_report` each cap's mean real points, over the slates with both winners.
+    """
+    each_cap = F.explode(F.lit(sorted(set(map(float, caps)))).cast(f"array<{MONEY}>")).alias("cap")
+    runs = slates.where(F.col("template_id") == stages.first.template_id).select("slate_id", each_cap)
+    runs = runs.withColumn("run_id", F.concat_ws("|", "slate_id", "cap"))
+    players = runs.drop("cap").join(pool, "slate_id").drop("slate_id")
+    searched = search_in_two_stages(runs.drop("slate_id"), players, players, slots, stages, seed)
+    outcomes = tried = write_and_reread(runs.join(searched, "run_id", "left"))
+    columns = ["slate_id", "cap", "sort_array(pitchers.player_no) AS pitcher_nos"]
+    for stage in ("first", "second"):
+        everyone = f"concat(pitchers, {stage}_batters).player_no AS player_nos"
+        points = with_actual_points(tried.selectExpr("run_id", "slate_id", everyone), results)
+        actual = points.selectExpr("run_id", f"actual_points AS {stage}_actual")
+        outcomes = outcomes.join(actual, "run_id", "left")
+        batters = f"sort_array({stage}_batters.player_no) AS {stage}_batter_nos"
+        columns += [batters, f"{stage}_score", f"{stage}_actual"]
+    outcomes = write_and_reread(outcomes.selectExpr(*columns))
+    means = (f"avg({stage}_actual) AS {stage}_mean" for stage in ("first", "second"))
+    complete = outcomes.where("second_score IS NOT NULL")
+    report = complete.groupBy("cap").agg(*exprs("count(*) AS n_slates", *means))
+    report.write.parquet(f"{output}/two_stage_report", mode="overwrite")
+    return outcomes

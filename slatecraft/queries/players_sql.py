@@ -1,9 +1,9 @@
 """The results of `queries.players`, in DuckDB SQL."""
 
 from slatecraft.queries.common_sql import holds, pearson, trimmed
-from slatecraft.queries.search_logs_sql import BEST_LINEUPS
+from slatecraft.queries.search_logs_sql import BEST_LINEUPS, RANKED_LINEUPS
 from slatecraft.queries.searches_sql import TEMPLATE_POSITIONS
-from slatecraft.queries.seasons_sql import SCORED_STARTS
+from slatecraft.queries.seasons_sql import CURRENT_OUTINGS, PITCHER_GAME_SCORES, SCORED_STARTS
 
 POSITION_HOLDERS = f"""
 SELECT slate_id, t.position, n_slots, player_no, name, salary, proj_points
@@ -61,11 +61,13 @@ FROM players JOIN lines USING (site, role)
 # DuckDB has no NFKD; removing accents is the same for names without ligatures or wide letters.
 _FOLDED = "nullif(regexp_replace(lower(strip_accents(name)), '[^a-z]', '', 'g'), '')"
 
-PLAYER_NAME_LINKS = f"""
+
+def _links_to(known: str) -> str:
+    return f"""
 WITH players AS (SELECT *, {_FOLDED} AS folded FROM pool_players JOIN slates USING (slate_id)),
 nearest AS (
     SELECT slate_id, player_no, player_id, levenshtein(p.folded, r.folded) AS edits
-    FROM players p JOIN (SELECT *, {_FOLDED} AS folded FROM rosters) r
+    FROM players p JOIN (SELECT *, {_FOLDED} AS folded FROM {known}) r
         ON r.team = p.team AND r.season = year(slate_date)
     WHERE edits <= 1 QUALIFY edits = min(edits) OVER (PARTITION BY slate_id, player_no)
 )
@@ -77,6 +79,9 @@ SELECT slate_id, player_no,
 FROM players LEFT JOIN nearest n USING (slate_id, player_no) GROUP BY slate_id, player_no
 """
 
+
+PLAYER_NAME_LINKS = _links_to("rosters")
+
 ACTUAL_POINTS = f"""
 SELECT slate_id, player_no, site, slate_date, fantasy_score AS actual,
     CASE WHEN isfinite(proj_points) THEN proj_points END AS projected
@@ -101,3 +106,33 @@ SELECT run_id, score, count(*) AS n_picks, count(actual) AS n_scored,
 FROM ({BEST_LINEUPS}) JOIN search_runs USING (run_id)
 LEFT JOIN ({ACTUAL_POINTS}) USING (slate_id, player_no) GROUP BY run_id, score
 """
+
+SLATE_RESULTS = f"""
+WITH players AS (
+    SELECT *, if(list_has_any(split(position, '/'), ['P', 'SP', 'RP']), 'pitcher', 'batter') AS role
+    FROM pool_players JOIN slates USING (slate_id)
+), links AS (
+    SELECT 'batter' AS role, * FROM ({PLAYER_NAME_LINKS})
+    UNION ALL SELECT 'pitcher', * FROM ({_links_to(f"({CURRENT_OUTINGS})")})
+), starts AS (
+    SELECT 'batter' AS role, player_id, game_date AS slate_date, row_no, fantasy_score
+    FROM ({SCORED_STARTS})
+    UNION ALL SELECT 'pitcher', player_id, game_date, row_no, fantasy_score
+    FROM ({PITCHER_GAME_SCORES})
+)
+SELECT slate_id, player_no, role, player_id, fantasy_score AS actual,
+    CASE WHEN actual IS NOT NULL THEN 'scored' WHEN row_no IS NOT NULL THEN 'unreadable'
+        WHEN player_id IS NOT NULL THEN 'no_start' ELSE 'unlinked' END AS status
+FROM players JOIN links USING (role, slate_id, player_no)
+LEFT JOIN starts USING (role, player_id, slate_date)
+QUALIFY row_number() OVER (PARTITION BY slate_id, player_no ORDER BY row_no) = 1
+"""
+
+CONTEST_STANDINGS = f"""
+SELECT slate_id, player_nos, score, CAST(count(actual) AS INTEGER) AS n_scored,
+    coalesce(round(sum(actual), 6), 0) AS actual_points,
+    rank() OVER (PARTITION BY slate_id ORDER BY score DESC) AS projected_rank,
+    rank() OVER (PARTITION BY slate_id ORDER BY actual_points DESC) AS actual_rank
+FROM (SELECT *, unnest(player_nos) AS player_no FROM ({RANKED_LINEUPS}))
+JOIN ({SLATE_RESULTS}) USING (slate_id, player_no) GROUP BY slate_id, player_nos, score
+"""

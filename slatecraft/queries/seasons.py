@@ -28,6 +28,11 @@ def scored_starts(spark: SparkSession, data_dir: str) -> DataFrame:
     return starts.scored_starts(read_table(spark, data_dir, "game_logs"))
 
 
+def pitcher_game_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The games that pitchers started, typed and with their fantasy score."""
+    return starts.pitcher_starts(read_table(spark, data_dir, "pitcher_logs"))
+
+
 def opposing_starter_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scored start with the batter's hand and the opposing starting pitcher."""
     return _matchups(spark, data_dir).select(

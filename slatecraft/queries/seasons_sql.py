@@ -27,14 +27,32 @@ SELECT * FROM team_logs
 QUALIFY row_number() OVER (PARTITION BY team, season, row_no ORDER BY fetched_at DESC) = 1
 """
 
-SCORED_STARTS = rf"""
-SELECT player_id, season, row_no, team, opp, date_text,
-    CAST(try_strptime(season || ' ' || regexp_extract(date_text, '^[A-Z][a-z][a-z] \d+'),
-        '%Y %b %d') AS DATE) AS game_date,
+_GAME_DATE = r"""CAST(try_strptime(
+    season || ' ' || regexp_extract(date_text, '^[A-Z][a-z][a-z] \d+'), '%Y %b %d') AS DATE)"""
+
+SCORED_STARTS = f"""
+SELECT player_id, season, row_no, team, opp, date_text, {_GAME_DATE} AS game_date,
     if(away = '@', 1, 0) AS away, {", ".join(_COUNTS)}, singles, fantasy_score
 FROM ({CURRENT_GAMES}) WHERE {IS_START}
 """
 
+CURRENT_OUTINGS = """
+SELECT * FROM pitcher_logs
+QUALIFY row_number() OVER (PARTITION BY player_id, season, row_no ORDER BY fetched_at DESC) = 1
+"""
+
+PITCHER_GAME_SCORES = rf"""
+SELECT *, round(0.75 * outs + 2 * so + 4 * win - 2 * er - 0.6 * (h + bb + hbp), 6) AS fantasy_score
+FROM (
+    SELECT player_id, season, row_no, name, team, opp, {_GAME_DATE} AS game_date,
+        CASE WHEN regexp_full_match({trimmed("ip")}, '\d\d?(\.[012])?')
+            THEN CAST(10 * {number("ip")} - 7 * floor({number("ip")}) AS INTEGER) END AS outs,
+        if({trimmed("decision")} = 'W', 1, 0) AS win,
+        {", ".join(f"{number(count)} AS {count}" for count in ("h", "er", "bb", "so", "hbp"))}
+    FROM ({CURRENT_OUTINGS}) WHERE {IS_START}
+)
+"""
+
 _WITHOUT_GAME_SCORE = r"regexp_replace(opposing_starter, '\([+-]?\d+\)$', '')"
 
 OPPOSING_STARTER_JOIN = f"""

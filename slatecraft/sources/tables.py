@@ -29,6 +29,11 @@ SCHEMAS = {
     "team_logs": """team string, season int, row_no int, fetched_at timestamp, date_text string,
         away string, opp string, rslt string, r string, h string, hr string, starter_hand string,
         opposing_starter string""",
+    "pitcher_logs": """player_id string, season int, row_no int, fetched_at timestamp, name string,
+        date_text string, team string, away string, opp string, inngs string, decision string,
+        ip string, h string, r string, er string, bb string, so string, hr string, hbp string""",
+    "pool_matchups": """slate_id bigint, player_no int, hand string, batting_order int,
+        opposing_pitcher string, opposing_pitcher_hand string""",
 }
 
 

@@ -134,6 +134,24 @@ def _team_game(draw: random.Random, date_text: str | None) -> dict:
     )
 
 
+def _outing(draw: random.Random, name: str | None) -> dict:
+    return _game(draw) | dict(
+        name=_rarely(draw, name, "Someone Else"),
+        decision=draw.choice(["W", " W\xa0", "L", "w", "", None]),
+        ip=_rarely(draw, draw.choice(["6.2", "7", " 0.1", "10.0"]), "5.3", "6.", "100", "", None),
+        er=_rarely(draw, draw.choice("0129"), "NaN"),
+    )
+
+
+def _outings(draw: random.Random) -> list[dict]:
+    return [
+        dict(player_id=f"p{i}", season=2016, row_no=row, fetched_at=time) | _outing(draw, name)
+        for i, name in enumerate(["Ann Lee", "Bo", "Bo", "Cy Day", None])
+        for row in range(8)
+        for time in _fetches(draw)
+    ]
+
+
 def odd_archive(seed: int = 7) -> dict[str, list[dict]]:
     draw = random.Random(seed)
     pool = [player for slate_id in (0, 1, 2, 3, 4, 5, 7, 8) for player in _pool(draw, slate_id)]
@@ -187,4 +205,5 @@ def odd_archive(seed: int = 7) -> dict[str, list[dict]]:
         rosters=_with_copies(draw, rosters),
         slate_pages=_with_copies(draw, saves),
         lineup_requests=[(1, "data/solo/06-01-16/a"), (2, "nowhere"), (3, "nowhere")],
+        pitcher_logs=_with_copies(draw, _outings(draw)),
     )

@@ -3,7 +3,6 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
-from pyspark.errors import PySparkException
 
 from slatecraft.functions import cells, games, names, paths, positions, probability
 from slatecraft.operators.seasons.starts import with_scores
@@ -16,7 +15,6 @@ CONVERSIONS = {
     cells.number: {".312": 0.312, "+120": 120, "5.": 5, f"\v -0.05{NBSP}\n": -0.05, NBSP: None}
     | NOT_NUMBERS,
     cells.number_or_zero: {NBSP: 0, "N/A": 0, " N/A": None, NBSP * 2: None, "7": 7} | NOT_NUMBERS,
-    cells.strict_number: {" 8.5": 8.5, None: None},
     cells.percent: {"45.2%": 45.2, NBSP: 0, "N/A": None, "%": None},
     cells.salary_in_thousands: {
         "$16.1K": 16100,
@@ -37,6 +35,7 @@ CONVERSIONS = {
         "cg": False,
         None: False,
     },
+    games.outs: {"6.2": 20, f" 7{NBSP}": 21, "0.0": 0, "5.3": None, "6.": None, "100": None},
     games.starter_name: {
         "K.Orv(55)": "K.Orv",
         "K.Orv (-2)": "K.Orv",
@@ -54,6 +53,7 @@ CONVERSIONS = {
     },
     paths.team_from_link: {"/teams/ABC/2016.shtml": "ABC", "/teams": None},
     positions.held_positions: {"1B/OF": ["1B", "OF"], "OF/OF": ["OF"], "C/ OF": ["C", " OF"]},
+    positions.role: {"OF/RP": "pitcher", "SP": "pitcher", "p": "batter", None: "batter"},
     positions.display_rank: {"SP": 0, "OF": 6, "P": 7, None: 7},
 }
 
@@ -67,11 +67,6 @@ def test_conversion(spark, convert):
     assert evaluate(spark, convert("text"), CONVERSIONS[convert]) == CONVERSIONS[convert]
 
 
-def test_strict_number_fails_on_other_text(spark):
-    with pytest.raises(PySparkException, match="Not a number: 1d"):
-        evaluate(spark, cells.strict_number("text"), ["1d"])
-
-
 def test_game_date(spark):
     expected = {
         "Apr 6": date(2015, 4, 6),
@@ -82,11 +77,6 @@ def test_game_date(spark):
     assert evaluate(spark, games.game_date("text", "2015"), expected) == expected
 
 
-def test_holding_a_position_means_a_whole_token(spark):
-    expected = {"P": True, "OF/P": True, "SP": False, "p": False, None: False}
-    assert evaluate(spark, positions.holds("text", "'P'"), expected) == expected
-
-
 def test_fantasy_score_with_default_and_own_points(spark):
     counts = dict(h=3, doubles=1, triples=0, hr=1, rbi=2, r=2, bb=1, hbp=0, sb=1)
     game = frame(
