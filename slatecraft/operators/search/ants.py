@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from slatecraft.functions.fragments import array_sum, let, uniform
 
 _ANTS_PER_PARTY = 256
+_TICKETS_PER_HOLDER = 16
 
 
 def _log_power(base: str, exponent: str) -> str:
@@ -22,23 +23,37 @@ _LOG_WEIGHTS = f"""zip_with(
     transform(players, player -> {_log_power("player.metric_value", "beta")}),
     (a, b) -> greatest(a, b) + log1p(exp(-abs(a - b))))"""
 
-# For each position, the running sums of its holders' weights, relative to the heaviest.
-_RUNNING_SUMS = "transform(holders, places -> {})".format(
+# For each position, the logarithm of the weight that one ticket stands for.
+_TICKET_WEIGHTS = "transform(holders, places -> {})".format(
     let(
         "top",
         "array_max(transform(places, place -> log_weights[place]))",
-        """aggregate(places, cast(array() AS array<double>), (sums, place) ->
-            concat(sums, array(coalesce(try_element_at(sums, -1), 0) + exp(log_weights[place] - top))))""",
+        f"""top + ln(aggregate(places, 0D, (sum, place) -> sum + exp(log_weights[place] - top)))
+            - ln({_TICKETS_PER_HOLDER} * size(places))""",
     )
 )
+_DUE = "exp(log_weights[place] - ticket_weights[position])"
+_TICKETS = f"""transform(holders, (places, position) ->
+    flatten(transform(places, place -> array_repeat(place, int(ceil({_DUE}))))))"""
+
+# A slot's first draw is a random ticket of its position, whoever was picked before. Holders'
+# tickets were rounded up, so it counts only with the chance that makes up for that, and is
+# otherwise null.
+_FIRST_DRAWS = f"""zip_with(slot_positions,
+    transform(slot_positions, (position, slot) ->
+        {uniform("key", "slot", "-1")} * size(tickets[position])),
+    (position, point) -> {
+        let(
+            "place",
+            "get(tickets[position], int(point))",
+            f"if((point - int(point)) * ceil({_DUE}) < {_DUE}, place, NULL)",
+        )
+    })"""
 
-# The slots in random order, each with a `first` draw among all holders of its position.
-_VISITS = f"""transform(
-    sort_array(transform(slot_positions, (position, slot) -> struct(
-        xxhash64(key, slot) AS draw, slot AS slot, position AS position,
-        {uniform("key", "slot", "-1")} * try_element_at(running_sums[position], -1) AS point))),
-    visit -> struct(visit.draw, visit.slot, visit.position, get(holders[visit.position],
-        size(filter(running_sums[visit.position], sum -> sum < visit.point))) AS first))"""
+_SLOT_ORDER = """transform(
+    sort_array(transform(slot_positions, (position, slot) ->
+        shiftleft(xxhash64(key, slot), 31) + slot)),
+    draw -> int(draw & 2147483647))"""
 
 
 def _may_pick(place: str) -> str:
@@ -47,36 +62,40 @@ def _may_pick(place: str) -> str:
 
 def _after_picking(place: str) -> str:
     """The fold's next state. Picking null, which is a dead end, makes the money null for good."""
-    places = f"concat(so_far.places, array({place}))"
+    places = f"array_append(so_far.places, {place})"
     return f"struct({places} AS places, so_far.money - prices[{place}] AS money)"
 
 
 # An ant that may not pick its first draw draws again among those it may, by the Gumbel-max trick.
 # Together the two draws give each of them exactly the share of their weight.
-_SECOND_DRAW = f"""array_max(transform(filter(holders[visit.position], place -> {_may_pick("place")}),
-    place -> struct(log_weights[place] - ln(-ln({uniform("visit.draw", "place")})), place AS place)
+_SECOND_DRAW = f"""array_max(transform(
+    filter(holders[slot_positions[slot]], place -> {_may_pick("place")}),
+    place -> struct(log_weights[place] - ln(-ln({uniform("key", "slot", "place")})), place AS place)
     )).place"""
 
-_FOLD = f"""aggregate(visits, struct(cast(array() AS array<int>) AS places, cap_cents AS money),
-    (so_far, visit) -> if({_may_pick("visit.first")}, {_after_picking("visit.first")},
+_FOLD = f"""aggregate(slot_order, struct(cast(array() AS array<int>) AS places, cap_cents AS money),
+    (so_far, slot) -> if({_may_pick("first_draws[slot]")}, {_after_picking("first_draws[slot]")},
         {let("second", _SECOND_DRAW, _after_picking("second"))}),
     so_far -> if(so_far.money IS NULL, array(), so_far.places))"""
 
 
 def fan_out(colonies: DataFrame, n_tasks: int) -> DataFrame:
     """One row per ant of each colony's `iter`. A large colony's ants go to several tasks."""
+    parties = f"sequence(0, int(ant_count) - 1, {_ANTS_PER_PARTY})"
     last = f"least(party + {_ANTS_PER_PARTY}, int(ant_count)) - 1"
     return (
-        colonies.selectExpr("*", f"explode(sequence(0, int(ant_count) - 1, {_ANTS_PER_PARTY})) party")
+        colonies.selectExpr("*", f"explode({parties}) AS party")
         .repartition(n_tasks, "run_id", "party")
-        .selectExpr("*", f"{_LOG_WEIGHTS} AS log_weights")
         .selectExpr(
-            "*",
-            f"{_RUNNING_SUMS} AS running_sums",
+            *"run_id iter best_score seed cap_cents holders slot_positions pheromone".split(),
+            f"{_LOG_WEIGHTS} AS log_weights",
+            f"{_TICKET_WEIGHTS} AS ticket_weights",
+            f"{_TICKETS} AS tickets",
             "players.cents AS prices",
             "players.metric_value AS metric_values",
+            f"sequence(party, {last}) AS ants",
         )
-        .selectExpr("*", f"explode(sequence(party, {last})) AS ant")
+        .selectExpr("*", "explode_outer(ants) AS ant")
     )
 
 
@@ -89,13 +108,16 @@ def build_lineups(ants: DataFrame) -> DataFrame:
     # Six decimals, so that the order of summing cannot make a false record.
     score = f"round({array_sum('transform(places, place -> metric_values[place])')}, 6)"
     return ants.selectExpr(
-        "*", "xxhash64(seed, iter, ant) AS key", f"{_VISITS} AS visits", f"{_FOLD} AS places"
+        "*",
+        "xxhash64(seed, iter, ant) AS key",
+        f"{_SLOT_ORDER} AS slot_order",
+        f"{let('first_draws', _FIRST_DRAWS, _FOLD)} AS places",
     ).selectExpr(
         "run_id",
         "iter",
         "ant",
         "best_score",
-        "visits.slot AS slot_order",
+        "slot_order",
         "places",
         f"{score} AS score",
         "if(ant = 0, pheromone, NULL) AS pheromone",

@@ -5,8 +5,8 @@ weight, among the unpicked players it can still afford; without a candidate it f
 Good lineups raise their players' pheromone, and so their weight in the next iteration.
 
 All colonies advance together, in one Spark pass per iteration: the last iteration's ants are summed
-into pheromone, the new ants fan out, and they are written as the next table. Nothing else is carried
-along, so every iteration costs the same and a lost executor repeats at most part of one.
+into pheromone, the new ants fan out, and they are written as the next table. Nothing else is
+carried along, so every iteration costs the same and a lost executor repeats at most part of one.
 """
 
 from collections.abc import Mapping, Sequence
@@ -24,8 +24,8 @@ from slatecraft.operators.search.records import previous_best, winners
 from slatecraft.operators.search.settings import DEPOSIT_DIVISORS, METRICS, has_valid_settings
 from slatecraft.session import Scratch, checkpoint_and_measure, write_and_reread
 
-# The work is CPU-bound and small in bytes, so tasks are sized by picks: a few seconds' worth.
-_PICKS_PER_TASK = 1_000_000
+# The work is CPU-bound and small in bytes, so tasks are sized by picks: 0.1 to 10 seconds' worth.
+_FEWEST_PICKS, _MOST_PICKS = 10_000, 1_000_000
 
 PICKS_TYPE = """array<struct<slot: string, slot_position: string, player_no: int,
     salary: decimal(18,2), metric_value: double>>"""
@@ -128,8 +128,8 @@ class Search:
         state = initial_state(active, self._players, self._divisors).where("size(held) > 0")
         if earlier is not None:
             state = update_pheromone(state, earlier)
-        cores = spark.sparkContext.defaultParallelism
-        n_tasks = max(cores, self._size["n_picks"] // _PICKS_PER_TASK)
+        cores, n_picks = spark.sparkContext.defaultParallelism, self._size["n_picks"]
+        n_tasks = max(min(cores, 1 + n_picks // _FEWEST_PICKS), n_picks // _MOST_PICKS)
         with Scratch(spark) as scratch:
             packed = scratch.save(_pack(active, state, seed))
             colonies = packed.selectExpr(

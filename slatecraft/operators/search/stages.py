@@ -31,7 +31,10 @@ class Stages:
         return Settings(template_id="eight", metric="woba", q=self.batter_q)
 
 
-def _winners(runs: DataFrame, pool: DataFrame, slots: DataFrame, stage: Settings, seed: int):
+def _winners(
+    runs: DataFrame, pool: DataFrame, slots: DataFrame, stage: Settings, seed: int
+) -> DataFrame:
+    """Search every run over its own pool."""
     own = ["*", "run_id AS slate_id"]
     search = Search(stage.fill(runs.selectExpr(*own)), pool.selectExpr(*own), slots, [stage.metric])
     return winners(search.attempts(seed))
@@ -60,8 +63,10 @@ def search_in_two_stages(
         )
     )
     money_left = f"cap - {array_sum('pitchers.salary', MONEY)} AS cap"
-    budgets = stages.first.fill(runs).join(first, "run_id").selectExpr("run_id", "iters", money_left)
-    others = batters.join(first, "run_id").where("NOT array_contains(pitchers.player_no, player_no)")
+    going_on = stages.first.fill(runs).join(first, "run_id")
+    budgets = going_on.selectExpr("run_id", "iters", money_left)
+    is_locked = F.expr("array_contains(pitchers.player_no, player_no)")
+    others = batters.join(first, "run_id").where(~is_locked)
     second = _winners(budgets, others, slots, stages.second, 2 * seed + 1).selectExpr(
         "run_id", "picks AS second_batters", "score AS second_score"
     )
