@@ -56,7 +56,8 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The heavy `rows` whose `key` is in `wanted`, which is read twice.
 
     The others are dropped at the scan, ahead of any shuffle, by a sieve of 22-bit hashes. That is
-    small enough to broadcast however many keys are wanted; what slips through goes in a second join.
+    small enough to broadcast however many keys are wanted; what slips through goes in a second
+    join.
     """
     mark = F.expr(f"xxhash64({key}) & {2**22 - 1}")
     sieve = F.broadcast(wanted.select(mark.alias("_mark")).distinct())

@@ -145,7 +145,8 @@ def backtest_two_stages(
     Reports to `two_stage_report` each cap's mean real points, over the slates with both winners.
     """
     each_cap = F.explode(F.lit(sorted(set(map(float, caps)))).cast(f"array<{MONEY}>")).alias("cap")
-    runs = slates.where(F.col("template_id") == stages.first.template_id).select("slate_id", each_cap)
+    runs = slates.where(F.col("template_id") == stages.first.template_id)
+    runs = runs.select("slate_id", each_cap)
     runs = runs.withColumn("run_id", F.concat_ws("|", "slate_id", "cap"))
     players = runs.drop("cap").join(pool, "slate_id").drop("slate_id")
     searched = search_in_two_stages(runs.drop("slate_id"), players, players, slots, stages, seed)

@@ -70,6 +70,8 @@ def load_layouts(layouts: Mapping[str, tuple[DataFrame, Layout]], output: str) -
     Each layout gets a typed table under `layouts/<name>`, and its own part of `layout_faults` and
     `unreadable_cells`. All three take the place of that layout's earlier output.
     """
+    if not all(name.isidentifier() for name in layouts):
+        raise ValueError("A layout's name becomes a folder, so it must be a plain word.")
     reports = []
     for name, (pages, layout) in layouts.items():
         parsed = checkpoint(layout.parse(pages))

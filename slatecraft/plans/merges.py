@@ -88,7 +88,8 @@ class ProjectionTable:
     def __init__(self, spark: SparkSession, output: str):
         player = """path string, team string, name string, position string, salary decimal(18,2),
             proj_points double, first_saved_at timestamp, last_saved_at timestamp"""
-        sighting, settled = f"{player}, row_no int, month int", f"{player}, is_listed boolean, month int"
+        sighting = f"{player}, row_no int, month int"
+        settled = f"{player}, is_listed boolean, month int"
         self._output = output
         self._sightings = StoredTable(spark, f"{output}/sightings", sighting, ["month"])
         self._table = StoredTable(spark, f"{output}/projections", settled, ["month"])

@@ -71,7 +71,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def _through_parquet(rows: DataFrame, path: str) -> DataFrame:
-    """Write and reread `rows`. Nothing needs their shuffle files afterwards, so Spark frees them."""
+    """Write and reread `rows`, and have Spark free their shuffle files, which are then useless."""
     spark = rows.sparkSession
     before = spark.conf.get(_FREE_SHUFFLES)
     spark.conf.set(_FREE_SHUFFLES, "true")

@@ -16,7 +16,7 @@ from slatecraft.sources.projections import accepted, cells_by_header
 
 @dataclass(frozen=True, kw_only=True)
 class Layout(ABC):
-    """A kind of page. `numbers` gives fields a conversion from `functions.cells`; others are text."""
+    """A kind of page. Its fields are text unless `numbers` gives them a conversion."""
 
     numbers: Mapping[str, Callable[[str], Column]]
 
@@ -43,7 +43,7 @@ class Layout(ABC):
         return current.select("path", "saved_at", columns).withColumn("faults", F.expr(faults))
 
     def _texts(self, parsed: DataFrame) -> DataFrame:
-        rows = "transform(columns[0], (first, row_no) -> transform(columns, cells -> cells[row_no]))"
+        rows = "transform(columns[0], (first, row) -> transform(columns, cells -> cells[row]))"
         return accepted(parsed).selectExpr("path", f"posexplode({rows}) AS (row_no, texts)")
 
     def table(self, parsed: DataFrame) -> DataFrame:

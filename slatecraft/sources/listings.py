@@ -13,7 +13,7 @@ from slatecraft.sources.markup import extract, text_of
 
 
 class Mark(NamedTuple):
-    """An attribute and its value, by which a page marks an element. A class may be one of several."""
+    """An attribute and its value, which mark an element. A class may be one of several."""
 
     attribute: str
     value: str

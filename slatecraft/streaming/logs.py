@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slatecraft.functions import exprs
 from slatecraft.functions.fragments import array_sum
 from slatecraft.functions.games import is_start
 from slatecraft.operators.seasons.starts import GAME, TEAM_DAY, scored_games
@@ -43,7 +42,7 @@ def live_batter_totals(game_logs: DataFrame, output: str) -> StreamJob:
     )
 
     def read() -> DataFrame:
-        sums = exprs(*(f"sum({name}) AS {name}" for name in ("n_starts", "n_scored", "total_score")))
+        sums = (F.sum(name).alias(name) for name in ("n_starts", "n_scored", "total_score"))
         started = totals.current(part).where("n_starts > 0")
         return started.groupBy(*PLAYER_SEASON).agg(*sums, F.max("best_score").alias("best_score"))
 

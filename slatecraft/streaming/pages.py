@@ -25,7 +25,8 @@ def _latest_saves(pages: DataFrame) -> DataFrame:
     parsed = projections.parse_saves(projections.projection_saves(pages))
     keys = "if(size(faults) = 0, array(NULL), array(NULL, struct(kind, saved_at)))"
     # Of equal saves the first to arrive stays, as its arrival is negated.
-    save = "struct(saved_at, -arrival AS seniority, kind, path, faults, map_entries(cells) AS cells)"
+    save = """struct(saved_at, -arrival AS seniority, kind, path, faults,
+        map_entries(cells) AS cells)"""
     newest = ", ".join(f"max(if(kind = '{kind}', save, NULL))" for kind in projections.KINDS)
     return (
         projections.keep_cells(parsed, POOL_INPUTS)
@@ -72,7 +73,9 @@ def live_slate_readiness(pages: DataFrame, output: str) -> StreamJob:
     the folder's saves.
     """
     readiness = BatchLog(pages.sparkSession, f"{output}/readiness", _READINESS)
-    times = (f"collect_set(if(kind = '{kind}', saved_at, NULL)) AS {kind}" for kind in projections.KINDS)
+    times = (
+        f"collect_set(if(kind = '{kind}', saved_at, NULL)) AS {kind}" for kind in projections.KINDS
+    )
     changed = (
         projections.projection_saves(pages)
         .groupBy("folder")

@@ -174,7 +174,7 @@ def test_a_request_replaces_only_its_own_output(spark, slots, output):
 
 def test_a_request_can_be_served_under_another_cap(spark, slots, output):
     # At these prices every lineup costs 66,000.
-    dear = [(path, time, html.replace("$9K", "$19K")) for path, time, html in slate_saves(DUO, "SP")]
+    dear = [(*save, html.replace("$9K", "$19K")) for *save, html in slate_saves(DUO, "SP")]
     pages, stages = frame(spark, "slate_pages", dear), Stages(cap=66000, batter_q=1.0)
     roster = requests.serve_request(pages, slots, output, DUO, iters=1, stages=stages).collect()
     assert sum(pick.salary for pick in roster) == 66000
@@ -253,7 +253,7 @@ def test_rewriting_some_winners_leaves_the_others(spark, odd_dir, output):
 
 
 @pytest.mark.parametrize("store", [searches.store_best_lineups, searches.export_lineup_names])
-def test_a_run_that_loses_its_winner_loses_its_rows_and_no_others_move(spark, odd_dir, output, store):
+def test_a_run_that_loses_its_winner_loses_its_rows(spark, odd_dir, output, store):
     log = read_search_log(spark, odd_dir)
     before, files = rows_of(store(log, output, 2)), data_files(output)
     failed = log.ants.where("slate_id IN (2, 3) OR run_id = 4").withColumn(

@@ -234,7 +234,8 @@ def _declared_cells(layout: str, path: str, columns: dict, convert) -> list[dict
             value = None if field == "player" else convert(field, cell)
             status = "unreadable" if value is None and field != "player" else "ok"
             value = None if value is None else float(value)
-            rows.append(page | dict(row_no=row_no, field=field, status=status, cell=cell, value=value))
+            place = page | dict(row_no=row_no, field=field)
+            rows.append(place | dict(status=status, cell=cell, value=value))
     return rows
 
 

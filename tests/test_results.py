@@ -40,7 +40,8 @@ def test_a_slate_is_settled_as_by_hand_and_replaced_by_date(spark, output):
     entries = [(0, [0, 1], 1.0), (0, [0, 2], 9.0), (0, [1, 2], 9.0), (1, [0, 1], 1.0)]
     lineups = frame(spark, "slate_id long, player_nos array<int>, score double", entries)
     standings = sorted(contest_standings(lineups, results).collect())
-    assert [row[3:] for row in standings] == [(2, 37, 3, 1), (1, 15, 1, 3), (1, 22, 1, 2), (0, 0, 1, 1)]
+    points_and_ranks = [(2, 37, 3, 1), (1, 15, 1, 3), (1, 22, 1, 2), (0, 0, 1, 1)]
+    assert [row[3:] for row in standings] == points_and_ranks
 
     other_day = data_files(f"{output}/slate_results/slate_date={DAYS[1]}")
     assert settle_slates(slates, pool.limit(0), *logs, output, DAYS[:1]).isEmpty()
@@ -64,7 +65,7 @@ def test_both_stages_of_a_backtest_are_legal_good_and_settled(spark, data_dir, o
             assert len(lineup) == 10 and sum(players[n]["salary"] for n in lineup) <= row["cap"]
             points = sum(actual[row["slate_id"], number] for number in lineup)
             assert row[f"{stage}_actual"] == pytest.approx(points)
-        money_left = row["cap"] - sum(players.pop(number)["salary"] for number in row["pitcher_nos"])
+        money_left = row["cap"] - sum(players.pop(n)["salary"] for n in row["pitcher_nos"])
         others = model.usable(list(players.values()), "woba")
         ratios.append(row["second_score"] / model.best_possible(others, eight, money_left))
     assert len(ratios) > 0.8 * len(rows) and sum(ratios) / len(ratios) >= 0.88
