@@ -1,9 +1,10 @@
 """Scoring documents with an n-gram model by deleted interpolation (Jelinek and Mercer, 1980).
 
 A token's probability mixes the maximum-likelihood estimates of every order with a uniform one over
-the known tokens and one unknown. The mixture depends on a bucket: the longest context that was seen,
-and the power of two of its count. Each bucket's weights are learned by expectation-maximisation on
-held-out counts, for which every training document in turn is deleted from the corpus's counts.
+the known tokens and one unknown. The mixture depends on a bucket: the longest context that was
+seen, and the power of two of its count. Each bucket's weights are learned by
+expectation-maximisation on held-out counts, for which every training document in turn is deleted
+from the corpus's counts.
 """
 
 from functools import partial
@@ -40,13 +41,22 @@ def _estimates(
     return buckets, estimates
 
 
+def _own_counts(owners: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """For each token, how often its n-gram occurs in its own document."""
+    ordered = np.sort(numbers.astype(np.int64) << 32 | np.arange(len(numbers)))
+    places = ordered & (2**32 - 1)
+    _, sizes = np.unique(ordered - places + owners[places], return_counts=True)
+    own = np.empty(len(numbers), np.int64)
+    own[places] = np.repeat(sizes, sizes)
+    return own
+
+
 def _held_out_counts(size: TrainingSize, block: Block, counts: Counts) -> pa.Table:
     """A histogram of the training tokens by bucket and estimates, each without its own document."""
-    owners, deleted = block.per_token(np.arange(len(block.lengths))), []
-    for totals, numbers in counts:
-        pairs = owners * len(totals) + numbers
-        _, which, own = np.unique(pairs, return_inverse=True, return_counts=True)
-        deleted.append(np.maximum(totals[numbers] - own[which], 0))
+    owners = block.per_token(np.arange(len(block.lengths)))
+    deleted = [
+        np.maximum(totals[numbers] - _own_counts(owners, numbers), 0) for totals, numbers in counts
+    ]
     n_tokens = block.per_token(size.n_tokens - block.lengths)
     cells, estimates = _estimates(block, deleted, size.n_docs - 1, n_tokens)
     for estimate in estimates:
@@ -71,7 +81,7 @@ def mixture_weights(estimates: np.ndarray, n: np.ndarray, max_steps: int = 500)
     return weights
 
 
-def _learn_weights(corpus: CountedCorpus) -> np.ndarray:
+def _learn_weights(corpus: CountedCorpus, scratch: Scratch) -> np.ndarray:
     """A row of weights per bucket, the uniform estimate first; equal ones where nothing fell."""
     order, uniform = corpus.order, 1 / (corpus.size.n_distinct + 1)
 
@@ -92,7 +102,7 @@ def _learn_weights(corpus: CountedCorpus) -> np.ndarray:
     )
     usable = np.repeat(np.tri(order + 1), _POWERS, axis=0)
     table = usable / usable.sum(axis=1, keepdims=True)
-    for bucket, weights in fitted.collect():
+    for bucket, weights in scratch.save(fitted).collect():
         table[bucket, : len(weights)] = weights
     return table
 
@@ -131,5 +141,5 @@ def score_documents(docs: DataFrame, is_training: Column, order: int = 3) -> Dat
         corpus = CountedCorpus(docs, is_training, order, scratch)
         schema = f"""doc_id {corpus.id_type}, is_training boolean, n_tokens long, n_known long,
             train_tokens long, base_score double, score double"""
-        score = partial(_score, corpus.size, _learn_weights(corpus))
+        score = partial(_score, corpus.size, _learn_weights(corpus, scratch))
         return write_and_reread(corpus.map_blocks(score, schema))
