@@ -4,6 +4,7 @@ Everything here is DataFrame functions. Lines travel as hashes, and documents ar
 partial aggregations, so neither a hot host nor a hot line gathers in one task.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -33,21 +34,36 @@ class Limits:
 
 
 def _repeated_words(all_words: Column) -> Column:
-    """How many words lie in a window of three that occurs more than once. Sorting finds them."""
+    """How many words lie in a window of three that occurs more than once.
 
-    def window(start: Column) -> Column:
-        digest = F.xxhash64(all_words[start], all_words[start + 1], all_words[start + 2])
-        return F.struct(digest.alias("digest"), start.alias("start"))
+    Sorting brings equal windows together: first all of them, cheaply, as a short hash packed with
+    the start; then, by their words, the few whose hash is not alone.
+    """
+
+    def window(start: Column) -> list[Column]:
+        return [all_words[start], all_words[start + 1], all_words[start + 2]]
+
+    def packed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), 32) + start
+
+    def spelled(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start"))
 
-    def covered(windows: Column) -> Column:
-        def has_twin(own: Column, place: Column) -> Column:
-            return own.digest.isin(*(F.get(windows, place + step).digest for step in (-1, 1)))
+    def twins(entries: Column, value: Callable[[Column], Column]) -> Column:
+        def beside_an_equal(ordered: Column) -> Column:
+            places = indexes(F.size(ordered) - 1)
+            firsts = F.filter(places, lambda i: value(ordered[i]) == value(ordered[i + 1]))
+            both = F.flatten(F.transform(firsts, lambda i: F.array(i, i + 1)))
+            return F.transform(F.array_distinct(both), lambda i: ordered[i])
 
-        starts = F.filter(windows, has_twin).start
-        places = F.transform(starts, lambda start: F.array(start, start + 1, start + 2))
-        return F.size(F.array_distinct(F.flatten(places)))
+        return let(F.sort_array(entries), beside_an_equal)
 
-    return let(F.sort_array(F.transform(indexes(F.size(all_words) - 2), window)), covered)
+    hashed = F.transform(indexes(F.size(all_words) - 2), packed)
+    likely = twins(hashed, lambda entry: F.shiftright(entry, 32))
+    exact = F.transform(likely, lambda entry: spelled(entry.bitwiseAND(2**32 - 1)))
+    starts = twins(exact, lambda entry: entry.text).start
+    places = F.transform(starts, lambda start: F.array(start, start + 1, start + 2))
+    return F.size(F.array_distinct(F.flatten(places)))
 
 
 def text_statistics(text: Column) -> Column:
