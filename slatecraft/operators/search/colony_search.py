@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slatecraft.functions.fragments import MONEY, array_sum, cents, money
-from slatecraft.operators.groups import join_lookup
 from slatecraft.operators.search.ants import build_lineups, fan_out
 from slatecraft.operators.search.colonies import initial_state, size_colonies, usable_players
 from slatecraft.operators.search.pheromone import next_iteration, update_pheromone
@@ -160,42 +159,6 @@ class Search:
         """Search and return only the `results`."""
         return self.results(self.attempts(seed))
 
-    def _state(self, colonies: DataFrame, earlier: DataFrame | None) -> DataFrame:
-        state = initial_state(colonies, self._players, self._divisors).where("size(held) > 0")
-        return state if earlier is None else update_pheromone(state, earlier)
-
-    def _search_packed(
-        self, colonies: DataFrame, keep: Keep, earlier: DataFrame | None
-    ) -> DataFrame:
-        start = F.expr(_SAME_START if earlier is None else "run_id")
-        starts = colonies.withColumn("run_id", start).dropDuplicates(["run_id"])
-        pools = (
-            self._state(spread_over_cores(starts), earlier)
-            .groupBy(F.col("run_id").alias("start"))
-            .agg(F.expr(f"sort_array(collect_list({_PACKED_PLAYER})) AS players"))
-        )
-        position_index = "slot -> array_position(positions, slot.slot_position) - 1"
-        packed = join_lookup(colonies.withColumn("start", start), pools, ["start"]).selectExpr(
-            *_PACKED_SETTINGS,
-            "run_id",
-            "ant_count",
-            "slots",
-            "players",
-            "iters - first_iter AS n_iters",
-            f"{cents('cap')} AS cap_cents",
-            f"transform(slots, {position_index}) AS slot_positions",
-        )
-        # The work is CPU-bound and small in bytes, so tasks are sized by picks.
-        cores = colonies.sparkSession.sparkContext.defaultParallelism
-        per_core = 1 + int((self._size["picks"] or 0) / _PICKS_PER_TASK / cores)
-        schema = f"""run_id {colonies.schema["run_id"].dataType.simpleString()}, iter int, ant int,
-            score double, best_so_far double, picks {PICKS_TYPE}"""
-        return (
-            packed.repartition(cores * min(per_core, _MAX_TASKS_PER_CORE))
-            .sortWithinPartitions(F.size("slots"), "n_iters", "ant_count")
-            .mapInArrow(partial(send_ants, keep=keep), schema)
-        )
-
 
 def ant_steps(search: Search, seed: int = 0) -> DataFrame:
     """Every ant of a search, one row per `step`, with its pick and the money `remaining`.
