@@ -10,7 +10,6 @@ true match can have, such that it is missed with no more than a stated chance.
 """
 
 import math
-import random
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -25,7 +24,8 @@ from slatecraft.session import write_and_reread
 SHINGLE_WORDS = 3
 # The index of the templates is broadcast; this keeps it under about 100 MB.
 MAX_INDEX_ROWS = 2_000_000
-_MAX_WIDE_BANDS = 32
+# A wide band costs twice as much as a narrow one, so a template that needs more is indexed narrow.
+_MAX_WIDE_BANDS = 12
 
 
 @dataclass(frozen=True)
@@ -51,7 +51,7 @@ class Scale:
         return shared / (self.width + min(n_shingles, self.width) - shared)
 
     def n_bands(self, n_shingles: int, min_containment: float, max_miss: float) -> int:
-        """The bands with which such a window fails to collide with at most the chance `max_miss`."""
+        """How many bands keep the chance that such a window is missed within `max_miss`."""
         collision = self.least_similarity(n_shingles, min_containment) ** self.rows
         return 1 if collision == 1 else math.ceil(math.log(max_miss) / math.log1p(-collision))
 
@@ -86,42 +86,47 @@ def _exact_shingles(words: Column) -> Column:
     return let(words, lambda own: _shingles(own, lambda *parts: F.concat_ws(" ", *parts)))
 
 
-def _windows(shingles: Column, width: int, stride: int) -> Column:
-    """Windows that reach every shingle; fewer shingles than `width` are one short window."""
+def _windows(texts: DataFrame, scales: Column) -> DataFrame:
+    """A row with the `shingles` of its text for each `start` of a window, at each of the `scales`.
 
-    def window(start: Column) -> Column:
-        own = F.slice(shingles, start + 1, width)
-        return F.struct(F.lit(width).alias("width"), start.alias("start"), own.alias("window"))
-
-    n = F.size(shingles)
-    return F.transform(indexes(F.greatest(n - width + stride, F.least(n, F.lit(1))), stride), window)
+    Windows reach every shingle, and a text with fewer than `width` of them is one short window.
+    """
+    n, stride = F.size("shingles"), F.col("stride")
+    starts = indexes(F.greatest(n - F.col("width") + stride, F.least(n, F.lit(1))), stride)
+    return (
+        texts.withColumn("shingles", _hashed_shingles())
+        .select("*", F.inline(scales).alias("width", "stride"))
+        .withColumn("start", F.explode(starts))
+    )
 
 
 def _min_hash(width: int, row: int) -> Column:
-    """An odd factor permutes the 32-bit hashes. The complement puts 0, which pads a window, last."""
-    permuted = (f"~(shingle_{place} * factor_{row}) & {2**32 - 1}" for place in range(width))
-    return F.expr(f"least({', '.join(permuted)})")
+    """The least hash of a window's shingles, by the function of one row of the current band."""
+    mask = F.col(f"mask_{row}")
+    return F.least(*(F.hash(mask.bitwiseXOR(F.col(f"shingle_{n}"))) for n in range(width)))
 
 
 def _band_keys(windows: DataFrame, n_bands: dict[Scale, int]) -> DataFrame:
     """A row with a `key` for each band of each window.
 
-    The shingles become columns without nulls, which keeps the generated loop small enough for the
-    JVM to compile.
+    A short window is filled up with its first shingle. Columns without nulls keep the generated
+    loop small enough for the JVM to compile.
     """
-    draws, n_rows = random.Random(0), max(scale.rows for scale in n_bands)
     bands, keys = [], []
     for scale, n in n_bands.items():
-        factors = [[2 * draws.getrandbits(30) + 1 for _ in range(n_rows)] for _ in range(n)]
-        listed = ", ".join(f"struct({', '.join(f'{x}L' for x in band)})" for band in factors)
-        key = F.xxhash64(*(_min_hash(scale.width, row) for row in range(scale.rows)))
-        bands.append(F.when(F.col("width") == scale.width, F.expr(f"array({listed})")))
+        key = F.xxhash64("band", *(_min_hash(scale.width, row) for row in range(scale.rows)))
+        bands.append(F.when(F.col("width") == scale.width, F.sequence(F.lit(1), F.lit(n))))
         keys.append(F.when(F.col("width") == scale.width, key))
-    places = range(max(scale.width for scale in n_bands))
+    shingles = (
+        f"coalesce(get(shingles, start + {n}), get(shingles, start), 0) AS shingle_{n}"
+        for n in range(max(scale.width for scale in n_bands))
+    )
+    rows = range(max(scale.rows for scale in n_bands))
     return (
-        windows.selectExpr("*", *(f"coalesce(get(window, {n}), 0) AS shingle_{n}" for n in places))
-        .select("*", F.inline(F.coalesce(*bands)).alias(*(f"factor_{n}" for n in range(n_rows))))
-        .select(*windows.drop("window", "width").columns, F.coalesce(*keys).alias("key"))
+        windows.selectExpr("*", *shingles)
+        .withColumn("band", F.explode(F.coalesce(*bands)))
+        .selectExpr("*", *(f"hash({row}, band) AS mask_{row}" for row in rows))
+        .withColumn("key", F.coalesce(*keys))
     )
 
 
@@ -134,20 +139,11 @@ def retrieve_templates(
     docs: DataFrame, templates: DataFrame, scales: Sequence[Scale], n_bands: dict[Scale, int]
 ) -> DataFrame:
     """The templates that share a band with each `doc`, and the `stretch` where they would start."""
-
-    def template_windows(shingles: Column) -> Column:
-        own_width = F.lit([scale.width for scale in scales])[F.col("template")]
-        every = F.concat(*(_windows(shingles, scale.width, 1) for scale in n_bands))
-        return F.filter(every, lambda window: window.width == own_width)
-
-    def document_windows(shingles: Column) -> Column:
-        return F.concat(*(_windows(shingles, scale.width, scale.stride) for scale in n_bands))
-
-    known = templates.select("template", F.inline(let(_hashed_shingles(), template_windows)))
-    index = _band_keys(known, n_bands).withColumnRenamed("start", "template_start")
-    scanned = docs.select(doc_key().alias("doc"), "text").select(
-        "doc", F.inline(let(_hashed_shingles(), document_windows))
-    )
+    own_width = F.lit([scale.width for scale in scales])[F.col("template")]
+    known = _windows(templates, F.array(F.struct(own_width, F.lit(1))))
+    index = _band_keys(known, n_bands).selectExpr("key", "template", "start AS template_start")
+    every_scale = F.array(*(F.struct(F.lit(s.width), F.lit(s.stride)) for s in n_bands))
+    scanned = _windows(docs.select(doc_key().alias("doc"), "text"), every_scale)
     hits = _band_keys(scanned, n_bands).join(F.broadcast(index), "key")
     stretch = F.expr(f"int(floor((start - template_start) / {WIDE.width})) AS stretch")
     return hits.groupBy("doc").agg(F.collect_set(F.struct("template", stretch)).alias("found"))

@@ -36,7 +36,7 @@ def has_word(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\n\x0b\x0c\r")) != ""
 
 
-def indexes(n: Column, step: int = 1) -> Column:
+def indexes(n: Column, step: Column | int = 1) -> Column:
     """Python's `range(0, n, step)`."""
     numbers = F.sequence(F.lit(0), n - 1, F.lit(step))
     return F.when(n > 0, numbers).otherwise(F.array())
