@@ -54,12 +54,13 @@ def with_findings(
 ) -> DataFrame:
     """Add the fields of `result(found)`, where `found` is null for a document without findings.
 
-    `findings` has the columns `doc` (the key, at most once) and `found`.
+    `findings` has the columns `doc` (the key, at most once) and `found`. The key is computed ahead
+    of the join, so a text that nothing needs afterwards is not shuffled.
     """
     name = unused_name(docs)
-    matches = (doc_key() if key is None else key) == F.col(f"{name}doc")
+    keyed = docs.withColumn(f"{name}doc", doc_key() if key is None else key)
     renamed = findings.select(F.col("doc").alias(f"{name}doc"), F.col("found").alias(name))
-    joined = docs.join(renamed, matches, "left")
+    joined = keyed.join(renamed, f"{name}doc", "left")
     return with_fields(joined, result(F.col(name))).drop(name, f"{name}doc")
 
 

@@ -113,9 +113,10 @@ def apply_quality_rules(
 ) -> DataFrame:
     """Add the fields of `text_statistics`, the text without boilerplate, and the verdicts.
 
-    `clean_text` lacks `n_removed_lines` lines of `n_removed_words` words. `kept` means neither
-    `base_failed` nor `depleted`. Null is a host like any other, repeated rows count as one
-    document, and lines without a word stay. An empty text has counts of 0 and fails the base rules.
+    `clean_text` lacks the `removed_lines`, which are `n_removed_lines` of `n_removed_words`. `kept`
+    means neither `base_failed` nor `depleted`. Null is a host like any other, repeated rows count
+    as one document, and lines without a word stay. An empty text has counts of 0 and fails the base
+    rules.
     """
     with Scratch(docs.sparkSession) as scratch:
         hashed = scratch.save(hashed_lines(docs, host))
@@ -124,22 +125,23 @@ def apply_quality_rules(
             removed.groupBy("doc").agg(F.collect_set(F.struct("line_no", "n_words")).alias("found"))
         )
 
-    def cleaned(found: Column) -> Column:
+    def losses(found: Column) -> Column:
         found = F.coalesce(found, F.array())
-        rest = let(lines(whole_text()), lambda own: without_lines(own, found.line_no))
         n_words = F.aggregate(found.n_words, F.lit(0).cast("long"), lambda total, n: total + n)
         return F.struct(
-            rest.alias("clean_text"),
+            F.sort_array(found.line_no).alias("removed_lines"),
             F.size(found).cast("long").alias("n_removed_lines"),
             n_words.alias("n_removed_words"),
         )
 
+    rest = let(lines(whole_text()), lambda own: without_lines(own, F.col("removed_lines")))
     measured = with_fields(docs, text_statistics(whole_text()))
     n_words, left = F.col("n_words"), F.col("n_words") - F.col("n_removed_words")
     is_repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words
     is_thin = (left < limits.min_words_left) | (100 * left < limits.min_percent_left * n_words)
     return (
-        with_findings(measured, findings, cleaned, doc_key(host))
+        with_findings(measured, findings, losses, doc_key(host))
+        .withColumn("clean_text", rest)
         .withColumn("base_failed", (n_words < limits.min_words) | is_repetitive)
         .withColumn("depleted", (left < n_words) & is_thin)
         .withColumn("kept", F.expr("NOT (base_failed OR depleted)"))
