@@ -1,29 +1,89 @@
-"""Line dedup by an exact set-similarity join (Xiao, Wang, Lin and Yu, 2008), in DataFrame functions.
+"""Line dedup by an exact set-similarity join (Xiao et al., 2008), in DataFrame functions.
 
-A line is the set of its lower-cased words. With the words ordered by rarity, two similar lines
-share one of their first few. Lines are joined on those; length, position and a bitmap (Sandes,
-Teodoro and Melo, 2020) rule out nearly all pairs inside the join; and the words themselves decide.
+A line is the set of its lower-cased words, which are told apart by their hashes. With the words
+ordered by rarity, two similar lines share one of their first few. Lines are joined on those;
+length, position and a bitmap (Sandes, Teodoro and Melo, 2020) rule out nearly all pairs inside the
+join; and the Jaccard similarity of the whole sets decides.
 
-Groups of copies never meet pair by pair. Equal sets are reduced to their first before the join, and
-a crowd of near copies is first compared with its earliest line alone.
+One earlier match is enough to remove a line, so groups of copies need not meet pair by pair:
+
+1. Equal sets are reduced to their first line.
+2. A semi-join, which stops at a line's first candidate, finds the few lines that have any.
+3. Each of those is compared with the earliest line under each of its prefix words.
+4. Only the lines that are still there are compared with all their earlier candidates.
 """
 
+import operator
 from collections.abc import Callable
+from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slatecraft.llm.corpus import doc_key, with_findings
-from slatecraft.llm.text import has_word, indexes, let, lines, whole_text, without_lines, words
-from slatecraft.operators.groups import first_per_group, join_lookup
+from slatecraft.llm.text import has_word, indexes, let, lines, whole_text, without_lines
+from slatecraft.operators.groups import first_per_group
 from slatecraft.session import Scratch, write_and_reread
 
 # Words are counted in this many hash buckets, so the table of rarities has a fixed size.
 _BUCKETS = 1 << 16
 _HASH_BITS = 56
-_CROWD_WORDS = 3
-_MIN_CROWD = 16
+# The lines under a prefix key that has about this many skip the semi-join and count as suspects.
+_CROWD = 1 << 14
+_CROWD_PROBE = 1 << 8
+_OTHER_SPACES = "\t\x0b\x0c\r"
+_TRAITS = ("size", "both", "high")
+
+
+@dataclass(frozen=True)
+class _Filters:
+    """Conditions on lines `a` and `b` for a similarity of at least `over / under`, in integers."""
+
+    over: int
+    under: int
+
+    def suffices(self, n_common: str) -> str:
+        return f"({n_common}) * {self.over + self.under}L >= (a.size + b.size) * {self.over}L"
+
+    def prefix_length(self, size: str) -> str:
+        return f"int({size} * {self.under - self.over}L DIV {self.under} + 1)"
+
+    def candidates(self, order: str) -> Column:
+        """The join condition for two prefix entries, with the cheapest filter first."""
+        folded = f"""bit_count(a.both ^ b.both) * {self.over}L
+            <= a.size * {self.under - self.over}L"""
+        length = f"least(a.size, b.size) * {self.under}L >= greatest(a.size, b.size) * {self.over}L"
+        differing = "bit_count(a.high ^ b.high) + bit_count(a.high ^ b.high ^ a.both ^ b.both)"
+        bitmap = self.suffices(f"shiftright(a.size + b.size - ({differing}), 1)")
+        positional = self.suffices("least(a.size - a.place, b.size - b.place)")
+        return F.expr(" AND ".join(["a.key = b.key", folded, bitmap, length, positional, order]))
+
+    def entries(self, described: DataFrame, *carried: str) -> DataFrame:
+        """A row for each prefix word, under a `key` that also holds the power of two of the size.
+
+        A line also enters the higher powers in which the positional filter leaves it a partner.
+        """
+        largest = f"(size - place) * {self.over + self.under}L DIV {self.over} - size"
+        powers = f"sequence(int(log2(size + 0.5)), int(log2(greatest({largest}, size) + 0.5)))"
+        return (
+            described.selectExpr("*", "posexplode_outer(prefix) AS (place, word)")
+            .selectExpr("*", f"explode({powers}) AS power")
+            .selectExpr("hash(word, power) AS key", "id", *_TRAITS, *carried, "place")
+        )
+
+
+def _normal(text: Column) -> Column:
+    """The text in lower case and with plain spaces, at which it splits faster than by a pattern."""
+    has_others = reduce(operator.or_, map(text.contains, _OTHER_SPACES))
+    plain = F.when(has_others, F.regexp_replace(text, f"[{_OTHER_SPACES}]", " ")).otherwise(text)
+    return F.lower(plain)
+
+
+def _word_set(normal_line: Column) -> Column:
+    digests = F.transform(F.split(normal_line, " "), lambda word: F.xxhash64(word))
+    return F.array_except(digests, F.array(F.xxhash64(F.lit(""))))
 
 
 def _rarity_order(docs: DataFrame) -> Callable[[Column], Column]:
@@ -32,7 +92,8 @@ def _rarity_order(docs: DataFrame) -> Callable[[Column], Column]:
     A rare word that shares its bucket with a frequent one sorts late. That costs some candidates
     but no match: the filters hold for any order that all lines agree on.
     """
-    every_word = docs.select(F.explode(words(F.lower(whole_text()))).alias("word"))
+    every_line = docs.select(F.explode(lines(_normal(whole_text()))).alias("line"))
+    every_word = every_line.selectExpr("explode(split(line, ' ')) AS word")
     counts = every_word.groupBy(F.xxhash64("word").bitwiseAND(_BUCKETS - 1).alias("bucket")).count()
     by_level = counts.groupBy(F.expr("int(2 * log2(count))")).agg(F.collect_list("bucket"))
     levels = {bucket: level for level, buckets in by_level.collect() for bucket in buckets}
@@ -40,21 +101,20 @@ def _rarity_order(docs: DataFrame) -> Callable[[Column], Column]:
     table = F.split(F.lit(listed), " ").cast("array<long>")
 
     def rank(digest: Column) -> Column:
-        level = table[digest.bitwiseAND(_BUCKETS - 1)]
+        # Spark sorts an array much faster if it knows that there is no null in it.
+        level = F.coalesce(table[digest.bitwiseAND(_BUCKETS - 1)], F.lit(0))
         return F.shiftleft(level, _HASH_BITS).bitwiseOR(digest.bitwiseAND((1 << _HASH_BITS) - 1))
 
     return rank
 
 
-def _distinct_lines(docs: DataFrame, threshold: Fraction) -> DataFrame:
-    """The first line of each set of words, with what the filters need. `id` grows in corpus order."""
-    numbered = docs.select(
-        doc_key().alias("doc"), F.posexplode(lines(F.lower(whole_text()))).alias("line_no", "line")
+def _distinct_lines(docs: DataFrame, filters: _Filters) -> DataFrame:
+    """The first line of each set of words, with an `id` and what the filters need."""
+    numbered = docs.select(doc_key().alias("doc"), "text").select(
+        "doc", F.posexplode(lines(_normal(whole_text()))).alias("line_no", "line")
     )
-    digests = F.array_distinct(F.transform(words(F.col("line")), lambda word: F.xxhash64(word)))
-    ranked = F.sort_array(F.transform(digests, _rarity_order(docs)))
-    slack = 1 - threshold
-    n_prefix = f"int(size(ranked) * {slack.numerator}L DIV {slack.denominator} + 1)"
+    ranked = F.sort_array(F.transform(_word_set(F.col("line")), _rarity_order(docs)))
+    prefix = f"slice(ranked, 1, {filters.prefix_length('size(ranked)')})"
     described = (
         numbered.where(has_word(F.col("line")))
         .withColumn("ranked", ranked)
@@ -62,91 +122,72 @@ def _distinct_lines(docs: DataFrame, threshold: Fraction) -> DataFrame:
             "doc",
             "line_no",
             "xxhash64(ranked) AS word_set",
-            f"xxhash64(slice(ranked, {n_prefix}, {_CROWD_WORDS})) AS crowd",
             "size(ranked) AS size",
-            f"transform(slice(ranked, 1, {n_prefix}), word -> hash(word)) AS prefix",
-            # Each word flips one of 128 bits: `high` is the upper half, `both` the XOR of the halves.
+            f"transform({prefix}, word -> hash(word)) AS prefix",
+            # Each word flips one of 128 bits: `high` is the upper half, `both` the halves' XOR.
             "aggregate(ranked, 0L, (bits, word) -> bits ^ shiftleft(1L, word & 63)) AS both",
             """aggregate(ranked, 0L, (bits, word) ->
                 if(word & 64 = 0, bits, bits ^ shiftleft(1L, word & 63))) AS high""",
         )
     )
     firsts = first_per_group(described, ["word_set"], "doc, line_no").drop("word_set")
-    ordered = firsts.repartitionByRange("doc", "line_no").sortWithinPartitions("doc", "line_no")
-    return ordered.withColumn("id", F.monotonically_increasing_id())
+    return firsts.withColumn("id", F.monotonically_increasing_id())
 
 
-def _suffices(overlap: str, sizes: str, threshold: Fraction) -> Column:
-    """Whether so many common words make two sets similar, whose sizes add up to `sizes`."""
-    over, under = threshold.numerator, threshold.denominator
-    return F.expr(f"({overlap}) * {over + under}L >= ({sizes}) * {over}L")
+def _suspect_ids(distinct: DataFrame, filters: _Filters, scratch: Scratch) -> DataFrame:
+    """Every `id` that has a candidate, and some more.
 
+    Spark cannot split a hot key of a semi-join, so crowded keys go around it. Which keys those are
+    is estimated, and bears on the cost alone.
+    """
+    probed = filters.entries(distinct.where(F.hash("prefix", "both") % _CROWD_PROBE == 0))
+    counts = probed.groupBy("key").count()
+    crowded = scratch.save(counts.where(F.col("count") >= _CROWD // _CROWD_PROBE).select("key"))
+    entries = filters.entries(distinct)
+    calm = entries.join(crowded, "key", "left_anti")
+    paired = calm.alias("a").join(calm.alias("b"), filters.candidates("a.id != b.id"), "left_semi")
+    return paired.unionByName(entries.join(crowded, "key", "left_semi")).select("id").distinct()
 
-def _may_match(threshold: Fraction) -> Column:
-    """The length and bitmap filters for lines `a` and `b`."""
-    length = F.expr(
-        f"least(a.size, b.size) * {threshold.denominator}L"
-        f" >= greatest(a.size, b.size) * {threshold.numerator}L"
-    )
-    differing = "bit_count(a.high ^ b.high) + bit_count(a.high ^ b.high ^ a.both ^ b.both)"
-    most_common = f"shiftright(a.size + b.size - ({differing}), 1)"
-    return _suffices(most_common, "a.size + b.size", threshold) & length
-
-
-def _crowd_pairs(distinct: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pair the lines that share a few middling words with many others with the first of them."""
-    traits = ["id", "size", "both", "high"]
-    leaders = (
-        distinct.groupBy("crowd")
-        .agg(F.count("*").alias("n"), *(F.min_by(name, "id").alias(name) for name in traits))
-        .where(F.col("n") >= _MIN_CROWD)
-        .select("crowd", F.struct(*traits).alias("b"))
-    )
-    led = join_lookup(distinct.select("crowd", F.struct(*traits).alias("a")), leaders, ["crowd"])
-    likely = led.where(_may_match(threshold) & F.expr("b.id < a.id"))
-    return likely.selectExpr("a.id AS later", "b.id AS earlier")
 
+def _with_words(suspects: DataFrame, docs: DataFrame) -> DataFrame:
+    """The `id` and all `words` of each suspect, read again from its document."""
+    wanted = suspects.groupBy("doc").agg(F.collect_list(F.struct("line_no", "id")).alias("wanted"))
 
-def _prefix_pairs(later: DataFrame, earlier: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs that pass the prefix, length, bitmap and positional filters, possibly repeated."""
+    def word_sets(own: Column) -> Column:
+        def word_set(line: Column) -> Column:
+            return F.struct(line.id, _word_set(_normal(own[line.line_no])))
 
-    def entries(rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("id", "size", "both", "high", "posexplode(prefix) AS (place, word)")
+        return F.transform("wanted", word_set)
 
-    positional = _suffices("least(a.size - a.place, b.size - b.place)", "a.size + b.size", threshold)
-    passes = F.expr("a.word = b.word") & _may_match(threshold) & positional & F.expr("b.id < a.id")
-    pairs = entries(later).alias("a").join(entries(earlier).alias("b"), passes)
-    return pairs.selectExpr("a.id AS later", "b.id AS earlier")
+    found = docs.select(doc_key().alias("doc"), "text").join(wanted, "doc")
+    listed = found.select(F.inline(let(lines(whole_text()), word_sets)).alias("id", "words"))
+    return first_per_group(listed, ["id"], "id")
 
 
-def _verified(
-    pairs: DataFrame, distinct: DataFrame, docs: DataFrame, threshold: Fraction, scratch: Scratch
-) -> DataFrame:
-    """The `id` of each `later` line that is similar to its `earlier` one, judged by their words."""
-    pairs = scratch.save(pairs)
-    ids = pairs.selectExpr("explode(array(later, earlier)) AS id")
-    wanted = distinct.join(ids, "id", "left_semi").groupBy("doc")
-    wanted = wanted.agg(F.collect_list(F.struct("line_no", "id")).alias("wanted"))
-
-    def wanted_lines(own: Column) -> Column:
-        return F.transform(
-            "wanted", lambda line: F.struct(line.id.alias("id"), own[line.line_no].alias("line"))
-        )
-
-    texts = scratch.save(
-        docs.select(doc_key().alias("doc"), "text")
-        .join(wanted, "doc")
-        .select(F.inline(let(lines(whole_text()), wanted_lines)))
-        .distinct()
-    )
+def _matched(pairs: DataFrame, words: DataFrame, filters: _Filters) -> DataFrame:
+    """The `id` of each line `a` that is similar to a line `b` of its pairs."""
+    sets = words.selectExpr("id", "struct(words, size(words) AS size)")
     compared = (
-        pairs.join(texts.toDF("earlier", "b"), "earlier")
-        .join(texts.toDF("later", "a"), "later")
-        .withColumns({side: F.array_distinct(words(F.lower(side))) for side in "ab"})
+        pairs.selectExpr("a.id", "b.id AS earlier")
+        .distinct()
+        .join(sets.toDF("earlier", "b"), "earlier")
+        .join(sets.toDF("id", "a"), "id")
     )
-    similar = _suffices("size(array_intersect(a, b))", "size(a) + size(b)", threshold)
-    judged = compared.groupBy(F.col("later").alias("id")).agg(F.bool_or(similar).alias("similar"))
-    return scratch.save(judged.where("similar").select("id"))
+    similar = filters.suffices("size(array_intersect(a.words, b.words))")
+    return compared.where(similar).select("id").distinct()
+
+
+def _later_matches(
+    suspects: DataFrame, words: DataFrame, filters: _Filters, scratch: Scratch
+) -> DataFrame:
+    """The `id` of each suspect that is similar to an earlier one."""
+    entries = filters.entries(suspects, "struct(doc, line_no) AS origin")
+    is_candidate = filters.candidates("b.origin < a.origin")
+    leaders = first_per_group(entries, ["key"], "origin")
+    led = entries.alias("a").join(scratch.save(leaders).alias("b"), is_candidate)
+    settled = scratch.save(_matched(led, words, filters))
+    others = entries.join(settled, "id", "left_anti").alias("a")
+    return settled.union(_matched(others.join(entries.alias("b"), is_candidate), words, filters))
 
 
 def deduplicate_lines(docs: DataFrame, min_jaccard: float = 0.8) -> DataFrame:
@@ -159,15 +200,14 @@ def deduplicate_lines(docs: DataFrame, min_jaccard: float = 0.8) -> DataFrame:
     threshold = Fraction(min_jaccard).limit_denominator(1_000_000)
     if not 0 < threshold <= 1:
         raise ValueError("min_jaccard must be above 0 and at most 1.")
+    filters = _Filters(*threshold.as_integer_ratio())
     with Scratch(docs.sparkSession) as scratch:
-        distinct = scratch.save(_distinct_lines(docs, threshold))
-        settled = _verified(_crowd_pairs(distinct, threshold), distinct, docs, threshold, scratch)
-        open_lines = distinct.join(settled, "id", "left_anti")
-        pairs = _prefix_pairs(open_lines, open_lines, threshold).union(
-            _prefix_pairs(open_lines, distinct.join(settled, "id", "left_semi"), threshold)
-        )
-        matched = _verified(pairs.distinct(), distinct, docs, threshold, scratch)
-        staying = open_lines.join(matched, "id", "left_anti").groupBy("doc")
+        distinct = scratch.save(_distinct_lines(docs, filters))
+        suspect_ids = scratch.save(_suspect_ids(distinct, filters, scratch))
+        suspects = scratch.save(distinct.join(suspect_ids, "id", "left_semi"))
+        words = scratch.save(_with_words(suspects, docs))
+        matches = _later_matches(suspects, words, filters, scratch)
+        staying = distinct.join(matches, "id", "left_anti").groupBy("doc")
         findings = write_and_reread(staying.agg(F.collect_list("line_no").alias("found")))
 
     def cleaned(own: Column, staying: Column) -> Column:

@@ -33,7 +33,7 @@ def lines(text: Column) -> Column:
 
 def has_word(line: Column) -> Column:
     """Whether there is anything but white space."""
-    return F.btrim(line, F.lit(" \t\n\x0b\x0c\r")) != ""
+    return F.ltrim(line, F.lit(" \t\n\x0b\x0c\r")) != ""
 
 
 def indexes(n: Column, step: Column | int = 1) -> Column:
