@@ -31,8 +31,8 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other."""
-    nodes = _both_ways(links).groupBy("node").agg(F.expr("min(other) < node AND count(1) > 1 AS open"))
-    return nodes.where("open").count() == 0
+    is_open = F.expr("min(other) < node AND count(1) > 1 AS open")
+    return _both_ways(links).groupBy("node").agg(is_open).where("open").count() == 0
 
 
 def component_roots(links: DataFrame, scratch: Scratch) -> DataFrame:

@@ -121,7 +121,7 @@ def _verified_offsets() -> Column:
 def benchmark_overlaps(
     docs: DataFrame, benchmark: DataFrame, max_filter_bits: int = 1 << 29
 ) -> DataFrame:
-    """One row per alignment of a document `doc` with an `item_id`, from `first_word` to `last_word`.
+    """One row per alignment of a `doc` with an `item_id`, from `first_word` to `last_word`.
 
     Words are counted from 0. Passages that are equal in several items are compared once, under the
     smallest id. A filter that is too small for the benchmark only lets more seeds into the join.

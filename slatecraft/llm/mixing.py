@@ -2,8 +2,8 @@
 
 Each source is a queue of its documents, shuffled anew for every pass over them. A copy's virtual
 finish time is the words that its source has sent by then, divided by the source's target. The mix
-is all copies in order of finish time, cut at the budget, so every stretch of it holds the sources in
-their proportions. Running sums are taken range by range, and no source is sorted in one task.
+is all copies in order of finish time, cut at the budget, so every stretch of it holds the sources
+in their proportions. Running sums are taken range by range, and no source is sorted in one task.
 """
 
 from collections.abc import Sequence

@@ -57,7 +57,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's SimHash in hex, and the smallest id reachable in steps of at most two bits."""
+    """Each document's SimHash in hex, and the smallest id reachable in steps of up to two bits."""
     groups = near_duplicate_groups(read_corpus(spark, data_dir), shingle_words=3, max_distance=2)
     digits = "lpad(lower(hex(fingerprint)), 16, '0') AS fingerprint"
     return groups.selectExpr("doc_id", digits, "component_id")
@@ -85,10 +85,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's log10 probability by trigrams learned without the seventh that is `held_out`."""
+    """Each document's log10 probability, by trigrams learned without the `held_out` seventh."""
     scored = score_documents(read_corpus(spark, data_dir), ~in_fold(2, 7), order=3)
-    counts = ["n_tokens", "n_known", "train_tokens"]
-    return scored.selectExpr("doc_id", "NOT is_training AS held_out", *counts, "base_score", "score")
+    figures = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    return scored.selectExpr("doc_id", "NOT is_training AS held_out", *figures)
 
 
 def section_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ WITH docs AS (
 ), windows AS (
     SELECT row_no, start, count(*) OVER (PARTITION BY row_no, three) AS n
     FROM (
-        SELECT row_no, start, word || ' ' || lead(word) OVER own || ' ' || lead(word, 2) OVER own three
+        SELECT row_no, start,
+            word || ' ' || lead(word) OVER own || ' ' || lead(word, 2) OVER own AS three
         FROM (SELECT row_no, unnest(words) AS word, unnest(range(len(words))) AS start FROM docs)
         WINDOW own AS (PARTITION BY row_no ORDER BY start)
     )
@@ -20,7 +21,8 @@ WITH docs AS (
     FROM (SELECT row_no, unnest([start, start + 1, start + 2]) AS place FROM windows WHERE n > 1)
     GROUP BY row_no
 ), lines AS (
-    SELECT *, regexp_extract_all(regexp_replace(lower(line), '[0-9]+', '0', 'g'), {_WORDS}) AS normal
+    SELECT *,
+        regexp_extract_all(regexp_replace(lower(line), '[0-9]+', '0', 'g'), {_WORDS}) AS normal
     FROM (
         SELECT row_no, source, (doc_id, md5(body)) AS doc, unnest(split(body, chr(10))) AS line
         FROM docs

@@ -1,7 +1,7 @@
 """Near duplicates by SimHash, linked through anchor points (Afrati et al., 2014).
 
-The anchors are the 64-bit words whose set bits have positions that XOR to 0: a Hamming code with one
-free bit, of covering radius 1. Each fingerprint is at home at its nearest anchor and visits the
+The anchors are the 64-bit words whose set bits have positions that XOR to 0: a Hamming code with
+one free bit, of covering radius 1. Each fingerprint is at home at its nearest anchor and visits the
 anchors within that radius plus the threshold, so it meets every near fingerprint at the latter's
 home. Equal fingerprints travel once. An anchor is therefore home to at most 64 rows, however large
 the corpus or its groups of copies.

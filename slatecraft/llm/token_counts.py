@@ -1,8 +1,8 @@
 """Token counts by field or section, from one encoding of the whole document.
 
-Encoding the parts one by one would cut the tokens that cross a boundary and count too many. Here the
-tokens' character spans are joined to the sections' spans inside the task, so no token is shuffled
-and a document's sections add up to exactly its count.
+Encoding the parts one by one would cut the tokens that cross a boundary and count too many. Here
+the tokens' character spans are joined to the sections' spans inside the task, so no token is
+shuffled and a document's sections add up to exactly its count.
 
 Sections are an array of `name` and `length` in code points, which lie end to end from the start.
 """
@@ -22,8 +22,9 @@ from slatecraft.llm.batches import as_lists, starts_of
 from slatecraft.llm.corpus import with_fields
 from slatecraft.llm.text import has_word, lines, whole_text
 
-# How the public byte-level BPE vocabularies of about 50,000 ranks split a text before merging. White
-# space is matched in atomic stretches, as a run of a million would overflow the matcher's stack.
+# How the public byte-level BPE vocabularies of about 50,000 ranks split a text before merging.
+# White space is matched in atomic stretches, as a run of a million would overflow the matcher's
+# stack.
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?>\s{1,4096}(?!\S))+|\s"
 )
@@ -60,7 +61,7 @@ def join_fields(fields: list[str], separator: str = "\n") -> tuple[Column, Colum
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
-    """Read a vocabulary in tiktoken's format. Only the machine that builds the job needs the file."""
+    """Read a vocabulary in tiktoken's format. Executors do not need the file."""
     rows = map(bytes.split, Path(path).read_bytes().splitlines())
     return {base64.b64decode(token): int(rank) for token, rank in rows}
 
@@ -113,7 +114,8 @@ def _count(encoder: SpanEncoder, rule: Crossing, texts: pa.Array, sections: pa.A
     columns = dict(zip(_COUNTS, map(np.concatenate, zip(*counted))))
     totals = np.add.reduceat(columns["n_tokens"], starts_of(n_sections))
     rows = pa.record_batch({"name": declared.field("name"), **columns}).to_struct_array()
-    return pa.StructArray.from_arrays([totals, as_lists(rows, n_sections)], ["n_tokens", "sections"])
+    listed = as_lists(rows, n_sections)
+    return pa.StructArray.from_arrays([totals, listed], ["n_tokens", "sections"])
 
 
 def count_tokens(
