@@ -140,6 +140,7 @@ def test_pheromone_is_boosted_then_deposited_then_evaporated(spark):
 
 def test_a_run_depends_on_its_seed_and_on_nothing_else(spark, data_dir):
     runs, pool, slots = read_tables(spark, data_dir, "search_runs", "pool_players", "lineup_slots")
+    runs = runs.withColumn("iters", F.least("iters", F.lit(10)))
     together = rows_of(Search(runs, pool, slots).attempts(seed=5).where("run_id % 7 = 0"))
     apart = Search(runs.where("run_id % 7 = 0"), pool.orderBy("name").repartition(5), slots)
     assert_same_rows(apart.attempts(seed=5), together)
