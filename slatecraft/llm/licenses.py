@@ -10,12 +10,13 @@ true match can have, such that it is missed with no more than a stated chance.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slatecraft.functions import exprs
 from slatecraft.llm.corpus import doc_key, with_findings
 from slatecraft.llm.license_templates import TEMPLATES, Template
 from slatecraft.llm.text import indexes, let, plain_words, whole_text
@@ -71,30 +72,26 @@ def band_settings(
     return scales, n_bands
 
 
-def _shingles(words: Column, combine) -> Column:
+def _shingles(words: Column, combine: Callable[..., Column]) -> Column:
     def shingle(start: Column) -> Column:
         return combine(*(words[start + offset] for offset in range(SHINGLE_WORDS)))
 
     return F.transform(indexes(F.size(words) - SHINGLE_WORDS + 1), shingle)
 
 
-def _hashed_shingles() -> Column:
-    return let(plain_words(whole_text()), lambda words: _shingles(words, F.hash))
-
-
 def _exact_shingles(words: Column) -> Column:
     return let(words, lambda own: _shingles(own, lambda *parts: F.concat_ws(" ", *parts)))
 
 
 def _windows(texts: DataFrame, scales: Column) -> DataFrame:
-    """A row with the `shingles` of its text for each `start` of a window, at each of the `scales`.
+    """For rows of `words`: their `shingles`, and a row per `start` of a window at each scale.
 
     Windows reach every shingle, and a text with fewer than `width` of them is one short window.
     """
     n, stride = F.size("shingles"), F.col("stride")
     starts = indexes(F.greatest(n - F.col("width") + stride, F.least(n, F.lit(1))), stride)
     return (
-        texts.withColumn("shingles", _hashed_shingles())
+        texts.withColumn("shingles", _shingles(F.col("words"), F.hash))
         .select("*", F.inline(scales).alias("width", "stride"))
         .withColumn("start", F.explode(starts))
     )
@@ -131,62 +128,60 @@ def _band_keys(windows: DataFrame, n_bands: dict[Scale, int]) -> DataFrame:
 
 
 def _template_rows(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
-    texts = F.lit([template.text for template in templates])
-    return spark.range(1, numPartitions=1).select(F.posexplode(texts).alias("template", "text"))
+    listed = F.posexplode(F.lit([list(template) for template in templates]))
+    rows = spark.range(1, numPartitions=1).select(listed.alias("template", "fields"))
+    named = rows.withColumns({name: F.col("fields")[n] for n, name in enumerate(Template._fields)})
+    return named.select("template", "license", "family", plain_words(whole_text()).alias("words"))
 
 
-def retrieve_templates(
+def retrieve_stretches(
     docs: DataFrame, templates: DataFrame, scales: Sequence[Scale], n_bands: dict[Scale, int]
 ) -> DataFrame:
-    """The templates that share a band with each `doc`, and the `stretch` where they would start."""
+    """Each `stretch` of a `doc`, from the word `offset`, around a band shared with a `template`.
+
+    This is one pass without a shuffle of its own, and only these stretches leave the task.
+    """
+    margin = WIDE.width
     own_width = F.lit([scale.width for scale in scales])[F.col("template")]
-    known = _windows(templates, F.array(F.struct(own_width, F.lit(1))))
-    index = _band_keys(known, n_bands).selectExpr("key", "template", "start AS template_start")
+    index = _band_keys(_windows(templates, F.array(F.struct(own_width, F.lit(1)))), n_bands)
+    index = index.selectExpr(
+        "key", "template", f"start - start % {margin} AS place", "size(words) AS n_words"
+    )
+    texts = docs.select(doc_key().alias("doc"), plain_words(whole_text()).alias("words"))
     every_scale = F.array(*(F.struct(F.lit(s.width), F.lit(s.stride)) for s in n_bands))
-    scanned = _windows(docs.select(doc_key().alias("doc"), "text"), every_scale)
-    hits = _band_keys(scanned, n_bands).join(F.broadcast(index), "key")
-    stretch = F.expr(f"int(floor((start - template_start) / {WIDE.width})) AS stretch")
-    return hits.groupBy("doc").agg(F.collect_set(F.struct("template", stretch)).alias("found"))
-
-
-def _verify(found: Column, known: Column, min_containment: float) -> Column:
-    """The best match of each licence among the candidates `found`, by name."""
-
-    def measure(words: Column, candidate: Column) -> Column:
-        template = known[candidate.template]
-        start = F.greatest((candidate.stretch - 1) * WIDE.width, F.lit(0))
-        stretch = F.slice(words, start + 1, template.n_shingles + 3 * WIDE.width + SHINGLE_WORDS)
-
-        def match(shingles: Column) -> Column:
-            common = F.array_intersect(shingles, template.shingles)
-            return F.struct(
-                template.license.alias("license"),
-                (F.size(common) / F.size(template.shingles)).alias("containment"),
-                (start + F.array_position(shingles, F.get(common, 0)) - 1).alias("first_word"),
-                template.family.alias("family"),
-            )
-
-        return let(_exact_shingles(stretch), match)
-
-    def best_of_license(matches: Column) -> Column:
-        return F.filter(
-            matches, lambda own, place: ~own.license.eqNullSafe(F.get(matches, place + 1).license)
+    return (
+        _band_keys(_windows(texts, every_scale), n_bands)
+        .join(F.broadcast(index.distinct()), "key")
+        .selectExpr(
+            "doc",
+            "template",
+            f"greatest(start - start % {margin} - place - {2 * margin}, 0) AS offset",
+            f"concat_ws(' ', slice(words, offset + 1, n_words + {4 * margin})) AS stretch",
         )
+        .distinct()
+    )
 
-    def best_of_family(matches: Column) -> Column:
-        def is_beaten(own: Column) -> Column:
-            return F.exists(
-                matches,
-                lambda other: (other.family == own.family) & (other.containment > own.containment),
-            )
-
-        return F.filter(matches, lambda own: ~is_beaten(own))
 
-    measured = let(
-        plain_words(whole_text()), lambda words: F.transform(found, lambda one: measure(words, one))
+def _verify(stretches: DataFrame, templates: DataFrame, min_containment: float) -> DataFrame:
+    """For each `doc`, the best match of each licence that no other of its family beats."""
+    wanted = templates.withColumn("wanted", F.array_distinct(_exact_shingles(F.col("words"))))
+    return (
+        stretches.join(F.broadcast(wanted), "template")
+        .withColumn("shingles", _exact_shingles(F.split("stretch", " ")))
+        .selectExpr(
+            "*",
+            "array_intersect(shingles, wanted) AS common",
+            "size(common) / size(wanted) AS share",
+            "offset + array_position(shingles, get(common, 0)) - 1 AS word",
+        )
+        .groupBy("doc", "family", "license")
+        .agg(*exprs("max(share) AS containment", "max_by(word, (share, -word)) AS first_word"))
+        .where(F.col("containment") >= min_containment)
+        .selectExpr("*", "max(containment) OVER (PARTITION BY doc, family) AS best")
+        .where("containment = best")
+        .groupBy("doc")
+        .agg(F.expr("sort_array(collect_list(struct(license, containment, first_word))) AS found"))
     )
-    verified = F.sort_array(F.filter(measured, lambda one: one.containment >= min_containment))
-    return let(let(verified, best_of_license), best_of_family)
 
 
 def scan_licenses(
@@ -197,38 +192,23 @@ def scan_licenses(
 ) -> DataFrame:
     """Add the names of each document's `licenses`, and their `matches`.
 
-    A match tells the `containment` and the `first_word`, from 0; of equally good ones the last is
+    A match tells the `containment` and the `first_word`, from 0; of equally good ones the first is
     shown. A licence gives way to one of its family that matches better, so that version 3 is not
     also reported as version 2. Texts without a notice, empty ones included, get empty arrays.
     """
     if not templates:
         raise ValueError("There must be a template.")
     rows = _template_rows(docs.sparkSession, templates)
-    shingled = [row[0] for row in rows.select(_exact_shingles(plain_words(whole_text()))).collect()]
-    sizes = [len(shingles) for shingles in shingled]
-    if not all(sizes):
+    sizes = [n - SHINGLE_WORDS + 1 for (n,) in rows.select(F.size("words")).collect()]
+    if min(sizes) < 1:
         raise ValueError(f"Every template needs at least {SHINGLE_WORDS} words.")
     scales, n_bands = band_settings(sizes, min_containment, max_miss)
     if sum(size * n_bands[scale] for size, scale in zip(sizes, scales)) > MAX_INDEX_ROWS:
         raise ValueError("The templates are too long for one scan; scan for them in parts.")
-    known = F.array(
-        *(
-            F.struct(
-                F.lit(template.license).alias("license"),
-                F.lit(template.family).alias("family"),
-                F.lit(len(shingles)).alias("n_shingles"),
-                F.array_distinct(F.split(F.lit(",".join(shingles)), ",")).alias("shingles"),
-            )
-            for template, shingles in zip(templates, shingled)
-        )
-    )
+    matches = _verify(retrieve_stretches(docs, rows, scales, n_bands), rows, min_containment)
 
     def result(found: Column) -> Column:
-        matches = F.when(found.isNotNull(), _verify(found, known, min_containment))
-        return let(
-            matches.otherwise(F.array()),
-            lambda own: F.struct(own.license.alias("licenses"), own.alias("matches")),
-        )
+        found = F.coalesce(found, F.array())
+        return F.struct(found.license.alias("licenses"), found.alias("matches"))
 
-    candidates = write_and_reread(retrieve_templates(docs, rows, scales, n_bands))
-    return with_findings(docs, candidates, result)
+    return with_findings(docs, write_and_reread(matches), result)
