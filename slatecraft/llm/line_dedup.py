@@ -9,12 +9,13 @@ One earlier match is enough to remove a line, so groups of copies need not meet
 
 1. Equal sets are reduced to their first line.
 2. A semi-join, which stops at a line's first candidate, finds the few lines that have any.
-3. Each of those is compared with the earliest line under each of its prefix words.
+3. Where many of those share a prefix word, each is compared with the earliest of them.
 4. Only the lines that are still there are compared with all their earlier candidates.
 """
 
 import operator
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
@@ -24,17 +25,22 @@ from pyspark.sql import functions as F
 
 from slatecraft.llm.corpus import doc_key, with_findings
 from slatecraft.llm.text import has_word, indexes, let, lines, whole_text, without_lines
-from slatecraft.operators.groups import first_per_group
+from slatecraft.operators.groups import first_per_group, narrowed_to
 from slatecraft.session import Scratch, write_and_reread
 
-# Words are counted in this many hash buckets, so the table of rarities has a fixed size.
-_BUCKETS = 1 << 16
-_HASH_BITS = 56
+# Words are counted by the leading bits of their hashes, so the table of rarities has a fixed size.
+_BUCKET_BITS = 16
+_BUCKETS = 1 << _BUCKET_BITS
 # The lines under a prefix key that has about this many skip the semi-join and count as suspects.
 _CROWD = 1 << 14
 _CROWD_PROBE = 1 << 8
+# Up to this many suspects under a key are compared at once, without trying the earliest first.
+_FEW = 16
 _OTHER_SPACES = "\t\x0b\x0c\r"
 _TRAITS = ("size", "both", "high")
+# Each word flips one of 128 bits: `high` is the upper half, `both` the halves' XOR. The latter is
+# enough to tell short lines apart, so only lines with more words than this have a `high`.
+_SHORT = 64
 
 
 @dataclass(frozen=True)
@@ -56,21 +62,23 @@ class _Filters:
             <= a.size * {self.under - self.over}L"""
         length = f"least(a.size, b.size) * {self.under}L >= greatest(a.size, b.size) * {self.over}L"
         differing = "bit_count(a.high ^ b.high) + bit_count(a.high ^ b.high ^ a.both ^ b.both)"
-        bitmap = self.suffices(f"shiftright(a.size + b.size - ({differing}), 1)")
+        unfolded = self.suffices(f"shiftright(a.size + b.size - ({differing}), 1)")
+        bitmap = f"(least(a.size, b.size) <= {_SHORT} OR {unfolded})"
         positional = self.suffices("least(a.size - a.place, b.size - b.place)")
         return F.expr(" AND ".join(["a.key = b.key", folded, bitmap, length, positional, order]))
 
-    def entries(self, described: DataFrame, *carried: str) -> DataFrame:
-        """A row for each prefix word, under a `key` that also holds the power of two of the size.
+    def entries(self, described: DataFrame) -> DataFrame:
+        """A row for each prefix word, under a `key` that also holds the class of the line's size.
 
-        A line also enters the higher powers in which the positional filter leaves it a partner.
+        There are two classes to each doubling. A line also enters the higher ones in which the
+        positional filter leaves it a partner.
         """
-        largest = f"(size - place) * {self.over + self.under}L DIV {self.over} - size"
-        powers = f"sequence(int(log2(size + 0.5)), int(log2(greatest({largest}, size) + 0.5)))"
+        partner = f"(size - place) * {self.over + self.under}L DIV {self.over} - size"
+        own, top = (f"int(2 * log2({n} + 0.5D))" for n in ("size", f"greatest({partner}, size)"))
         return (
             described.selectExpr("*", "posexplode_outer(prefix) AS (place, word)")
-            .selectExpr("*", f"explode({powers}) AS power")
-            .selectExpr("hash(word, power) AS key", "id", *_TRAITS, *carried, "place")
+            .selectExpr("*", f"explode(sequence({own}, {top})) AS size_class")
+            .selectExpr("hash(word, size_class) AS key", "id", *_TRAITS, "place")
         )
 
 
@@ -81,53 +89,68 @@ def _normal(text: Column) -> Column:
     return F.lower(plain)
 
 
+def _numbered_lines(docs: DataFrame, text: Column) -> DataFrame:
+    keyed = docs.select(doc_key().alias("doc"), "text")
+    return keyed.select("doc", F.posexplode(lines(text)).alias("line_no", "line"))
+
+
 def _word_set(normal_line: Column) -> Column:
     digests = F.transform(F.split(normal_line, " "), lambda word: F.xxhash64(word))
     return F.array_except(digests, F.array(F.xxhash64(F.lit(""))))
 
 
-def _rarity_order(docs: DataFrame) -> Callable[[Column], Column]:
-    """A function from a word's hash to a number that sorts rare words first.
+def _bucket(digest: Column) -> Column:
+    return F.shiftrightunsigned(digest, 64 - _BUCKET_BITS)
 
-    A rare word that shares its bucket with a frequent one sorts late. That costs some candidates
-    but no match: the filters hold for any order that all lines agree on.
-    """
-    every_line = docs.select(F.explode(lines(_normal(whole_text()))).alias("line"))
-    every_word = every_line.selectExpr("explode(split(line, ' ')) AS word")
-    counts = every_word.groupBy(F.xxhash64("word").bitwiseAND(_BUCKETS - 1).alias("bucket")).count()
-    by_level = counts.groupBy(F.expr("int(2 * log2(count))")).agg(F.collect_list("bucket"))
-    levels = {bucket: level for level, buckets in by_level.collect() for bucket in buckets}
-    listed = " ".join(str(levels.get(bucket, 0)) for bucket in range(_BUCKETS))
-    table = F.split(F.lit(listed), " ").cast("array<long>")
 
-    def rank(digest: Column) -> Column:
-        # Spark sorts an array much faster if it knows that there is no null in it.
-        level = F.coalesce(table[digest.bitwiseAND(_BUCKETS - 1)], F.lit(0))
-        return F.shiftleft(level, _HASH_BITS).bitwiseOR(digest.bitwiseAND((1 << _HASH_BITS) - 1))
+def _constants(values: Iterable[int]) -> Column:
+    """An array of 64-bit patterns. As one text, it reaches Spark in a single call."""
+    signed = ((value + 2**63) % 2**64 - 2**63 for value in values)
+    return F.split(F.lit(" ".join(map(str, signed))), " ").cast("array<long>")
+
 
-    return rank
+def _rarity_order(docs: DataFrame) -> Callable[[Column], Column]:
+    """A one-to-one function from a word's hash to a number that sorts rare words first.
+
+    It replaces the bucket by the bucket's rank. A rare word that shares its bucket with a frequent
+    one sorts late, which costs some candidates but no match: the filters hold for any order that
+    all lines agree on.
+    """
+    spaced = F.replace(_normal(whole_text()), F.lit("\n"), F.lit(" "))
+    every_word = docs.select(F.explode_outer(F.split(spaced, " ")).alias("word"))
+    counts = Counter(dict(every_word.groupBy(_bucket(F.xxhash64("word"))).count().collect()))
+    rarest_first = sorted(range(_BUCKETS), key=counts.__getitem__)
+    ranks = {bucket: rank for rank, bucket in enumerate(rarest_first, -_BUCKETS // 2)}
+    flips = _constants((ranks[b] ^ b) << (64 - _BUCKET_BITS) for b in range(_BUCKETS))
+    # Spark sorts an array much faster if it knows that there is no null in it.
+    return lambda digest: F.coalesce(flips[_bucket(digest)].bitwiseXOR(digest), F.lit(0))
+
+
+def _bitmap(words: str, flips: Sequence[int]) -> Column:
+    """The XOR of the `flips` that the words' last bits select."""
+    table, zero = _constants(flips), F.lit(0).cast("long")
+    return F.aggregate(
+        words, zero, lambda bits, word: bits.bitwiseXOR(table[word.bitwiseAND(len(flips) - 1)])
+    )
 
 
 def _distinct_lines(docs: DataFrame, filters: _Filters) -> DataFrame:
     """The first line of each set of words, with an `id` and what the filters need."""
-    numbered = docs.select(doc_key().alias("doc"), "text").select(
-        "doc", F.posexplode(lines(_normal(whole_text()))).alias("line_no", "line")
-    )
     ranked = F.sort_array(F.transform(_word_set(F.col("line")), _rarity_order(docs)))
     prefix = f"slice(ranked, 1, {filters.prefix_length('size(ranked)')})"
+    bits, size = [1 << bit for bit in range(64)], F.size("ranked")
     described = (
-        numbered.where(has_word(F.col("line")))
+        _numbered_lines(docs, _normal(whole_text()))
+        .where(F.ltrim("line") != "")
         .withColumn("ranked", ranked)
-        .selectExpr(
+        .select(
             "doc",
             "line_no",
-            "xxhash64(ranked) AS word_set",
-            "size(ranked) AS size",
-            f"transform({prefix}, word -> hash(word)) AS prefix",
-            # Each word flips one of 128 bits: `high` is the upper half, `both` the halves' XOR.
-            "aggregate(ranked, 0L, (bits, word) -> bits ^ shiftleft(1L, word & 63)) AS both",
-            """aggregate(ranked, 0L, (bits, word) ->
-                if(word & 64 = 0, bits, bits ^ shiftleft(1L, word & 63))) AS high""",
+            F.xxhash64("ranked").alias("word_set"),
+            size.alias("size"),
+            F.expr(f"transform({prefix}, word -> hash(word)) AS prefix"),
+            _bitmap("ranked", bits).alias("both"),
+            F.when(size > _SHORT, _bitmap("ranked", [0] * 64 + bits)).alias("high"),
         )
     )
     firsts = first_per_group(described, ["word_set"], "doc, line_no").drop("word_set")
@@ -149,19 +172,21 @@ def _suspect_ids(distinct: DataFrame, filters: _Filters, scratch: Scratch) -> Da
     return paired.unionByName(entries.join(crowded, "key", "left_semi")).select("id").distinct()
 
 
-def _with_words(suspects: DataFrame, docs: DataFrame) -> DataFrame:
-    """The `id` and all `words` of each suspect, read again from its document."""
-    wanted = suspects.groupBy("doc").agg(F.collect_list(F.struct("line_no", "id")).alias("wanted"))
+def _in_corpus_order(distinct: DataFrame, ids: DataFrame) -> DataFrame:
+    """The lines with the given ids, under new ones that grow from earlier to later lines."""
+    chosen = narrowed_to(distinct, ids, "id")
+    return chosen.orderBy("doc", "line_no").withColumn("id", F.monotonically_increasing_id())
 
-    def word_sets(own: Column) -> Column:
-        def word_set(line: Column) -> Column:
-            return F.struct(line.id, _word_set(_normal(own[line.line_no])))
 
-        return F.transform("wanted", word_set)
-
-    found = docs.select(doc_key().alias("doc"), "text").join(wanted, "doc")
-    listed = found.select(F.inline(let(lines(whole_text()), word_sets)).alias("id", "words"))
-    return first_per_group(listed, ["id"], "id")
+def _with_words(suspects: DataFrame, docs: DataFrame) -> DataFrame:
+    """The `id` and all `words` of each suspect, read again from its document."""
+    wanted = suspects.selectExpr("struct(doc, line_no) AS origin", "id")
+    # With one type on both sides, down to what may be null, the steps below share one shuffle.
+    origin = F.struct("doc", "line_no").cast(wanted.schema["origin"].dataType)
+    every_line = _numbered_lines(docs, whole_text()).select(origin.alias("origin"), "line")
+    found = first_per_group(narrowed_to(every_line, wanted, "origin"), ["origin"], "line")
+    words = _word_set(_normal(F.col("line")))
+    return found.join(wanted, "origin").select("id", words.alias("words"))
 
 
 def _matched(pairs: DataFrame, words: DataFrame, filters: _Filters) -> DataFrame:
@@ -181,15 +206,27 @@ def _later_matches(
     suspects: DataFrame, words: DataFrame, filters: _Filters, scratch: Scratch
 ) -> DataFrame:
     """The `id` of each suspect that is similar to an earlier one."""
-    entries = filters.entries(suspects, "struct(doc, line_no) AS origin")
-    is_candidate = filters.candidates("b.origin < a.origin")
-    leaders = first_per_group(entries, ["key"], "origin")
+    entries = filters.entries(suspects)
+    is_candidate = filters.candidates("b.id < a.id")
+    earliest = (F.min_by(name, "id").alias(name) for name in ("id", *_TRAITS, "place"))
+    leaders = entries.groupBy("key").agg(F.count("*").alias("n"), *earliest).where(f"n > {_FEW}")
     led = entries.alias("a").join(scratch.save(leaders).alias("b"), is_candidate)
     settled = scratch.save(_matched(led, words, filters))
     others = entries.join(settled, "id", "left_anti").alias("a")
     return settled.union(_matched(others.join(entries.alias("b"), is_candidate), words, filters))
 
 
+def _staying_lines(distinct: DataFrame, matches: DataFrame) -> DataFrame:
+    """For each `doc`, as `found`, the numbers of its distinct lines that are no later match."""
+    both = distinct.select("doc", "line_no").unionByName(
+        matches.selectExpr("doc", "line_no AS matched"), allowMissingColumns=True
+    )
+    found = F.array_except(F.collect_list("line_no"), F.collect_list("matched"))
+    # A document's lines lie scattered, so gathering them ahead of the shuffle would save nothing.
+    dealt = both.withColumn("digest", F.xxhash64("doc")).repartition("digest")
+    return dealt.groupBy("digest", "doc").agg(found.alias("found")).drop("digest")
+
+
 def deduplicate_lines(docs: DataFrame, min_jaccard: float = 0.8) -> DataFrame:
     """Remove every line whose words are similar to those of any earlier line of the corpus.
 
@@ -204,11 +241,10 @@ def deduplicate_lines(docs: DataFrame, min_jaccard: float = 0.8) -> DataFrame:
     with Scratch(docs.sparkSession) as scratch:
         distinct = scratch.save(_distinct_lines(docs, filters))
         suspect_ids = scratch.save(_suspect_ids(distinct, filters, scratch))
-        suspects = scratch.save(distinct.join(suspect_ids, "id", "left_semi"))
+        suspects = scratch.save(_in_corpus_order(distinct, suspect_ids))
         words = scratch.save(_with_words(suspects, docs))
-        matches = _later_matches(suspects, words, filters, scratch)
-        staying = distinct.join(matches, "id", "left_anti").groupBy("doc")
-        findings = write_and_reread(staying.agg(F.collect_list("line_no").alias("found")))
+        matches = suspects.join(_later_matches(suspects, words, filters, scratch), "id")
+        findings = write_and_reread(_staying_lines(distinct, matches))
 
     def cleaned(own: Column, staying: Column) -> Column:
         worded = F.filter(indexes(F.size(own)), lambda number: has_word(own[number]))

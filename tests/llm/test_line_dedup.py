@@ -70,6 +70,7 @@ def test_the_filters_lose_no_match(spark, threshold):
 def test_crowded_keys_lose_no_match(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "_CROWD", 16)
     monkeypatch.setattr(line_dedup, "_CROWD_PROBE", 2)
+    monkeypatch.setattr(line_dedup, "_FEW", 1)
     rows = lines_around_any_threshold()
     assert_matches_brute_force(documents(spark, rows), rows)
 
