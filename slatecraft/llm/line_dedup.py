@@ -7,7 +7,7 @@ join; and the Jaccard similarity of the whole sets decides.
 
 One earlier match is enough to remove a line, so groups of copies need not meet pair by pair:
 
-1. Equal sets are reduced to their first line.
+1. Lines with equal hashes are reduced to the first, before any is split into words.
 2. A semi-join, which stops at a line's first candidate, finds the few lines that have any.
 3. Where many of those share a prefix word, each is compared with the earliest of them.
 4. Only the lines that are still there are compared with all their earlier candidates.
@@ -89,9 +89,14 @@ def _normal(text: Column) -> Column:
     return F.lower(plain)
 
 
-def _numbered_lines(docs: DataFrame, text: Column) -> DataFrame:
-    keyed = docs.select(doc_key().alias("doc"), "text")
-    return keyed.select("doc", F.posexplode(lines(text)).alias("line_no", "line"))
+def _distinct_lines(docs: DataFrame) -> DataFrame:
+    """Each different `line` with a word, under an `id`, at its first `doc` and `line_no`."""
+    numbered = docs.select(doc_key().alias("doc"), "text").select(
+        "doc", F.posexplode(lines(_normal(whole_text()))).alias("line_no", "line")
+    )
+    worded = numbered.where(F.ltrim("line") != "").withColumn("digest", F.xxhash64("line"))
+    firsts = first_per_group(worded, ["digest"], "doc, line_no").drop("digest")
+    return firsts.withColumn("id", F.monotonically_increasing_id())
 
 
 def _word_set(normal_line: Column) -> Column:
@@ -109,15 +114,14 @@ def _constants(values: Iterable[int]) -> Column:
     return F.split(F.lit(" ".join(map(str, signed))), " ").cast("array<long>")
 
 
-def _rarity_order(docs: DataFrame) -> Callable[[Column], Column]:
+def _rarity_order(distinct: DataFrame) -> Callable[[Column], Column]:
     """A one-to-one function from a word's hash to a number that sorts rare words first.
 
     It replaces the bucket by the bucket's rank. A rare word that shares its bucket with a frequent
     one sorts late, which costs some candidates but no match: the filters hold for any order that
     all lines agree on.
     """
-    spaced = F.replace(_normal(whole_text()), F.lit("\n"), F.lit(" "))
-    every_word = docs.select(F.explode_outer(F.split(spaced, " ")).alias("word"))
+    every_word = distinct.selectExpr("explode_outer(split(line, ' ')) AS word")
     counts = Counter(dict(every_word.groupBy(_bucket(F.xxhash64("word"))).count().collect()))
     rarest_first = sorted(range(_BUCKETS), key=counts.__getitem__)
     ranks = {bucket: rank for rank, bucket in enumerate(rarest_first, -_BUCKETS // 2)}
@@ -134,59 +138,39 @@ def _bitmap(words: str, flips: Sequence[int]) -> Column:
     )
 
 
-def _distinct_lines(docs: DataFrame, filters: _Filters) -> DataFrame:
-    """The first line of each set of words, with an `id` and what the filters need."""
-    ranked = F.sort_array(F.transform(_word_set(F.col("line")), _rarity_order(docs)))
-    prefix = f"slice(ranked, 1, {filters.prefix_length('size(ranked)')})"
+def _described(distinct: DataFrame, filters: _Filters) -> DataFrame:
+    """Each line's `id` with what the filters need."""
+    ranked = F.sort_array(F.transform(_word_set(F.col("line")), _rarity_order(distinct)))
     bits, size = [1 << bit for bit in range(64)], F.size("ranked")
-    described = (
-        _numbered_lines(docs, _normal(whole_text()))
-        .where(F.ltrim("line") != "")
-        .withColumn("ranked", ranked)
-        .select(
-            "doc",
-            "line_no",
-            F.xxhash64("ranked").alias("word_set"),
-            size.alias("size"),
-            F.expr(f"transform({prefix}, word -> hash(word)) AS prefix"),
-            _bitmap("ranked", bits).alias("both"),
-            F.when(size > _SHORT, _bitmap("ranked", [0] * 64 + bits)).alias("high"),
-        )
+    return distinct.withColumn("ranked", ranked).select(
+        "id",
+        size.alias("size"),
+        F.expr(f"slice(ranked, 1, {filters.prefix_length('size(ranked)')}) AS prefix"),
+        _bitmap("ranked", bits).alias("both"),
+        F.when(size > _SHORT, _bitmap("ranked", [0] * 64 + bits)).alias("high"),
     )
-    firsts = first_per_group(described, ["word_set"], "doc, line_no").drop("word_set")
-    return firsts.withColumn("id", F.monotonically_increasing_id())
 
 
-def _suspect_ids(distinct: DataFrame, filters: _Filters, scratch: Scratch) -> DataFrame:
-    """Every `id` that has a candidate, and some more.
+def _suspect_entries(described: DataFrame, filters: _Filters, scratch: Scratch) -> DataFrame:
+    """Every prefix entry that has a candidate, and some more.
 
     Spark cannot split a hot key of a semi-join, so crowded keys go around it. Which keys those are
     is estimated, and bears on the cost alone.
     """
-    probed = filters.entries(distinct.where(F.hash("prefix", "both") % _CROWD_PROBE == 0))
+    probed = filters.entries(described.where(F.hash("id") % _CROWD_PROBE == 0))
     counts = probed.groupBy("key").count()
     crowded = scratch.save(counts.where(F.col("count") >= _CROWD // _CROWD_PROBE).select("key"))
-    entries = filters.entries(distinct)
+    entries = filters.entries(described)
     calm = entries.join(crowded, "key", "left_anti")
     paired = calm.alias("a").join(calm.alias("b"), filters.candidates("a.id != b.id"), "left_semi")
-    return paired.unionByName(entries.join(crowded, "key", "left_semi")).select("id").distinct()
-
-
-def _in_corpus_order(distinct: DataFrame, ids: DataFrame) -> DataFrame:
-    """The lines with the given ids, under new ones that grow from earlier to later lines."""
-    chosen = narrowed_to(distinct, ids, "id")
-    return chosen.orderBy("doc", "line_no").withColumn("id", F.monotonically_increasing_id())
+    return paired.unionByName(entries.join(crowded, "key", "left_semi"))
 
 
-def _with_words(suspects: DataFrame, docs: DataFrame) -> DataFrame:
-    """The `id` and all `words` of each suspect, read again from its document."""
-    wanted = suspects.selectExpr("struct(doc, line_no) AS origin", "id")
-    # With one type on both sides, down to what may be null, the steps below share one shuffle.
-    origin = F.struct("doc", "line_no").cast(wanted.schema["origin"].dataType)
-    every_line = _numbered_lines(docs, whole_text()).select(origin.alias("origin"), "line")
-    found = first_per_group(narrowed_to(every_line, wanted, "origin"), ["origin"], "line")
-    words = _word_set(_normal(F.col("line")))
-    return found.join(wanted, "origin").select("id", words.alias("words"))
+def _suspects(distinct: DataFrame, entries: DataFrame) -> DataFrame:
+    """The lines of the `entries`, with their `words` and a `turn` that grows along the corpus."""
+    ordered = narrowed_to(distinct, entries.select("id").distinct(), "id").orderBy("doc", "line_no")
+    added = {"turn": F.monotonically_increasing_id(), "words": _word_set(F.col("line"))}
+    return ordered.withColumns(added).drop("line")
 
 
 def _matched(pairs: DataFrame, words: DataFrame, filters: _Filters) -> DataFrame:
@@ -203,17 +187,20 @@ def _matched(pairs: DataFrame, words: DataFrame, filters: _Filters) -> DataFrame
 
 
 def _later_matches(
-    suspects: DataFrame, words: DataFrame, filters: _Filters, scratch: Scratch
+    suspects: DataFrame, entries: DataFrame, filters: _Filters, scratch: Scratch
 ) -> DataFrame:
-    """The `id` of each suspect that is similar to an earlier one."""
-    entries = filters.entries(suspects)
+    """The `turn` of each suspect that is similar to an earlier one."""
+    words = suspects.selectExpr("turn AS id", "words")
+    in_turn = entries.join(suspects.select("id", "turn"), "id").drop("id")
+    entries = scratch.save(in_turn.withColumnRenamed("turn", "id"))
     is_candidate = filters.candidates("b.id < a.id")
     earliest = (F.min_by(name, "id").alias(name) for name in ("id", *_TRAITS, "place"))
     leaders = entries.groupBy("key").agg(F.count("*").alias("n"), *earliest).where(f"n > {_FEW}")
     led = entries.alias("a").join(scratch.save(leaders).alias("b"), is_candidate)
     settled = scratch.save(_matched(led, words, filters))
     others = entries.join(settled, "id", "left_anti").alias("a")
-    return settled.union(_matched(others.join(entries.alias("b"), is_candidate), words, filters))
+    rest = _matched(others.join(entries.alias("b"), is_candidate), words, filters)
+    return settled.union(rest).toDF("turn")
 
 
 def _staying_lines(distinct: DataFrame, matches: DataFrame) -> DataFrame:
@@ -239,17 +226,17 @@ def deduplicate_lines(docs: DataFrame, min_jaccard: float = 0.8) -> DataFrame:
         raise ValueError("min_jaccard must be above 0 and at most 1.")
     filters = _Filters(*threshold.as_integer_ratio())
     with Scratch(docs.sparkSession) as scratch:
-        distinct = scratch.save(_distinct_lines(docs, filters))
-        suspect_ids = scratch.save(_suspect_ids(distinct, filters, scratch))
-        suspects = scratch.save(_in_corpus_order(distinct, suspect_ids))
-        words = scratch.save(_with_words(suspects, docs))
-        matches = suspects.join(_later_matches(suspects, words, filters, scratch), "id")
+        distinct = scratch.save(_distinct_lines(docs))
+        described = scratch.save(_described(distinct, filters))
+        entries = scratch.save(_suspect_entries(described, filters, scratch))
+        suspects = scratch.save(_suspects(distinct, entries))
+        matches = suspects.join(_later_matches(suspects, entries, filters, scratch), "turn")
         findings = write_and_reread(_staying_lines(distinct, matches))
 
     def cleaned(own: Column, staying: Column) -> Column:
-        worded = F.filter(indexes(F.size(own)), lambda number: has_word(own[number]))
+        others = F.array_except(indexes(F.size(own)), staying)
         return let(
-            F.array_except(worded, staying),
+            F.filter(others, lambda number: has_word(own[number])),
             lambda removed: F.struct(
                 without_lines(own, removed).alias("clean_text"),
                 removed.alias("removed_lines"),

@@ -86,13 +86,20 @@ def test_odd_rows_ties_and_chains(spark, odd_rows):
     assert_passed_through(found, "clean_text")
 
 
+def test_a_large_group_of_one_set_of_words_leaves_its_first_line(spark):
+    draw, words = random.Random(1), prose("shuffled", 12).split()
+    rows = numbered(" ".join(draw.sample(words, len(words))) for _ in range(500))
+    found = assert_matches_brute_force(documents(spark, rows), rows)
+    assert [row["doc_id"] for row in found if row["clean_text"]] == [0]
+
+
 def test_both_sides_of_the_large_join_share_one_shuffle(spark):
     session, filters = spark.newSession(), line_dedup._Filters(4, 5)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
     docs = documents(session, lines_around_any_threshold())
     with Scratch(session) as scratch:
-        distinct = scratch.save(line_dedup._distinct_lines(docs, filters))
-        suspects = line_dedup._suspect_ids(distinct, filters, scratch)
+        described = scratch.save(line_dedup._described(line_dedup._distinct_lines(docs), filters))
+        suspects = line_dedup._suspect_entries(described, filters, scratch)
         suspects.collect()
     plan = suspects._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"ReusedExchange .*hashpartitioning\(key", plan)
