@@ -70,18 +70,25 @@ class _Filters:
     def entries(self, described: DataFrame) -> DataFrame:
         """A row for each prefix word, under a `key` that also holds the class of the line's size.
 
-        There are two classes to each doubling. A line also enters the higher ones in which the
-        positional filter leaves it a partner.
+        A line also enters the higher classes in which the positional filter leaves it a partner.
         """
         partner = f"(size - place) * {self.over + self.under}L DIV {self.over} - size"
-        own, top = (f"int(2 * log2({n} + 0.5D))" for n in ("size", f"greatest({partner}, size)"))
+        highest = f"if({partner} <= size, own, {_size_class(partner)})"
+        # Joins compare rows faster if they know that there is no null in them.
+        traits = (F.coalesce(name, F.lit(0)).alias(name) for name in ("id", *_TRAITS))
         return (
-            described.selectExpr("*", "posexplode_outer(prefix) AS (place, word)")
-            .selectExpr("*", f"explode(sequence({own}, {top})) AS size_class")
+            described.select("prefix", F.expr(_size_class("size")).alias("own"), *traits)
+            .selectExpr("*", "posexplode(prefix) AS (place, word)")
+            .selectExpr("*", f"explode(sequence(own, {highest}, 1)) AS size_class")
             .selectExpr("hash(word, size_class) AS key", "id", *_TRAITS, "place")
         )
 
 
+def _size_class(size: str) -> str:
+    """There are two classes to each doubling."""
+    return f"int(ln({size} + 0.5D) * (2 / ln(2)))"
+
+
 def _normal(text: Column) -> Column:
     """The text in lower case and with plain spaces, at which it splits faster than by a pattern."""
     has_others = reduce(operator.or_, map(text.contains, _OTHER_SPACES))
@@ -92,11 +99,12 @@ def _normal(text: Column) -> Column:
 def _distinct_lines(docs: DataFrame) -> DataFrame:
     """Each different `line` with a word, under an `id`, at its first `doc` and `line_no`."""
     numbered = docs.select(doc_key().alias("doc"), "text").select(
-        "doc", F.posexplode(lines(_normal(whole_text()))).alias("line_no", "line")
+        "doc", F.posexplode(lines(whole_text())).alias("line_no", "line")
     )
-    worded = numbered.where(F.ltrim("line") != "").withColumn("digest", F.xxhash64("line"))
-    firsts = first_per_group(worded, ["digest"], "doc, line_no").drop("digest")
-    return firsts.withColumn("id", F.monotonically_increasing_id())
+    hashed = numbered.withColumn("digest", F.xxhash64("line"))
+    added = {"id": F.monotonically_increasing_id(), "line": _normal(F.col("line"))}
+    firsts = first_per_group(hashed, ["digest"], "doc, line_no").drop("digest").withColumns(added)
+    return firsts.where(F.ltrim("line") != "")
 
 
 def _word_set(normal_line: Column) -> Column:
@@ -191,7 +199,7 @@ def _later_matches(
 ) -> DataFrame:
     """The `turn` of each suspect that is similar to an earlier one."""
     words = suspects.selectExpr("turn AS id", "words")
-    in_turn = entries.join(suspects.select("id", "turn"), "id").drop("id")
+    in_turn = entries.join(suspects.select("id", "turn").hint("shuffle_hash"), "id").drop("id")
     entries = scratch.save(in_turn.withColumnRenamed("turn", "id"))
     is_candidate = filters.candidates("b.id < a.id")
     earliest = (F.min_by(name, "id").alias(name) for name in ("id", *_TRAITS, "place"))
@@ -234,17 +242,19 @@ def deduplicate_lines(docs: DataFrame, min_jaccard: float = 0.8) -> DataFrame:
         findings = write_and_reread(_staying_lines(distinct, matches))
 
     def cleaned(own: Column, staying: Column) -> Column:
-        others = F.array_except(indexes(F.size(own)), staying)
-        return let(
-            F.filter(others, lambda number: has_word(own[number])),
-            lambda removed: F.struct(
-                without_lines(own, removed).alias("clean_text"),
+        def fields(removed: Column) -> Column:
+            rest = F.when(F.size(removed) > 0, without_lines(own, removed)).otherwise(whole_text())
+            return F.struct(
+                rest.alias("clean_text"),
                 removed.alias("removed_lines"),
                 (F.size(staying) + F.size(removed)).alias("n_lines"),
-            ),
-        )
+            )
+
+        others = F.array_except(indexes(F.size(own)), staying)
+        return let(F.filter(others, lambda number: has_word(own[number])), fields)
 
     def result(found: Column) -> Column:
         return let(lines(whole_text()), lambda own: cleaned(own, F.coalesce(found, F.array())))
 
-    return with_findings(docs, findings, result)
+    # Findings are small and one to a document, so hashing them is safe and spares sorting texts.
+    return with_findings(docs, findings.hint("shuffle_hash"), result)
