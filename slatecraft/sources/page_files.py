@@ -2,18 +2,12 @@
 
 import datetime
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slatecraft.functions.paths import date_of
-from slatecraft.sources.stored import empty_table, path_exists, qualified_path
-from slatecraft.sources.tables import SCHEMAS
-
-
-def _any_of(names: Sequence[str] | None) -> str:
-    return "*" if names is None else "{" + ",".join(sorted(set(names))) + "}"
+from slatecraft.sources.files import list_files, with_content
 
 
 def read_page_files(
@@ -24,27 +18,14 @@ def read_page_files(
 ) -> DataFrame:
     """Read the HTML files under `<root>/data/<site>/<MM-dd-yy>` as `path`, `saved_at`, `html`.
 
-    Sites and dates (default: all) become part of the path pattern, so other folders are not even
-    listed. A file's modification time is its `saved_at`. Spark lists empty files but never scans
-    them, so they are taken from its listing, with empty `html` and the start of 1970 as their time.
+    The executors list and read them, and only in the given sites and dates (default: all). A file's
+    modification time is its `saved_at`, also if the file is empty.
     """
     days = None if dates is None else [f"{date:%m-%d-%y}" for date in dates]
-    pattern = f"{root}/data/{_any_of(sites)}/{_any_of(days)}"
-    if "{}" in pattern or not path_exists(spark, pattern):
-        return empty_table(spark, SCHEMAS["slate_pages"])
-    files = spark.read.load(
-        pattern, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.html"
-    )
-    paths = [(unquote(uri).replace(":///", ":/", 1),) for uri in files.inputFiles()]
-    listed = spark.createDataFrame(paths, "path string")
-    empty = listed.join(files, "path", "left_anti").selectExpr(
-        "path", "timestamp_seconds(0) AS modificationTime", "x'' AS content"
-    )
-    every_file = files.unionByName(empty, allowMissingColumns=True)
-    return every_file.selectExpr(
-        f"substring(path, {len(qualified_path(spark, root).rstrip('/')) + 2}) AS path",
-        "modificationTime AS saved_at",
-        "make_valid_utf8(string(content)) AS html",
+    files = list_files(spark, root, [["data"], sites, days, None])
+    pages = with_content(files.where("path LIKE 'data/%/%/%.html'"), root)
+    return pages.selectExpr(
+        "path", "modified_at AS saved_at", "coalesce(make_valid_utf8(string(content)), '') AS html"
     )
 
 

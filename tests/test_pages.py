@@ -285,7 +285,12 @@ def test_an_empty_file_is_scanned_and_quarantined(spark, tmp_path, output):
     files = {path: html * ("pitching" in path) for path, _, html in slate_saves(folder)}
     for path, html in files.items():
         (tmp_path / path).write_text(html)
-    assert dict(read_page_files(spark, str(tmp_path)).select("path", "html").collect()) == files
+        os.utime(tmp_path / path, (at(5).timestamp(),) * 2)
+    for stray in ("data/stray.html", f"{folder}/.hidden.html", f"{folder}/notes.txt"):
+        (tmp_path / stray).write_text("not a page")
+    scanned = read_page_files(spark, str(tmp_path))
+    assert_same_rows(scanned, [dict(path=p, saved_at=at(5), html=html) for p, html in files.items()])
+    assert not any(file.endswith(".html") for file in scanned.inputFiles())
     assert loading.store_pools_from_files(spark, str(tmp_path), output).isEmpty()
     rejected = loading.page_quarantine(spark, output).read().collect()
     assert {row.path for row in rejected} == {f"{folder}/batting.html"}
