@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slatecraft.functions.paths import date_of, site_of
-from slatecraft.operators.pools import POOL_COLUMNS, POOL_INPUTS, player_pools
+from slatecraft.operators.pools import POOL_INPUTS, player_pools
 from slatecraft.session import checkpoint
 from slatecraft.sources import listings, projections
+from slatecraft.sources.committed import CommittedTable
 from slatecraft.sources.layouts import Layout
 from slatecraft.sources.page_files import read_page_files
 from slatecraft.sources.stored import StoredTable
@@ -31,12 +32,13 @@ def listing_quarantine(spark: SparkSession, output: str) -> StoredTable:
     return StoredTable(spark, f"{output}/rejected_listings", schema)
 
 
-def pool_table(spark: SparkSession, output: str) -> StoredTable:
+def pool_table(spark: SparkSession, output: str) -> CommittedTable:
     """The player pools, by site and date."""
     schema = """folder string, player_no int, name string, position string, team string,
         opposing_team string, salary decimal(18,2), proj_points double, woba double,
         site string, slate_date date"""
-    return StoredTable(spark, f"{output}/pools", schema, ["site", "slate_date"])
+    index, order = ["site", "slate_date"], ["folder", "player_no"]
+    return CommittedTable(spark, f"{output}/pools", schema, index, order, in_folders=True)
 
 
 def load_saves(saves: DataFrame, output: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -93,21 +95,22 @@ def load_pools(saves: DataFrame, output: str, folders: DataFrame | None = None)
     return player_pools(load_saves(projections.current_saves(saves, folders), output, POOL_INPUTS))
 
 
-def store_pools(pages: DataFrame, output: str) -> DataFrame:
-    """Store the pool of each folder that has none yet; return all stored pools.
+def add_pools(pages: DataFrame, output: str) -> CommittedTable:
+    """Store the pool of each folder that has none yet; return the `pool_table`.
 
-    The pages of folders that are already stored are not parsed again.
+    Folders that are already stored are not parsed again, and to find them only the files of the
+    pages' own sites and dates are opened.
     """
     table = pool_table(pages.sparkSession, output)
-    pools = load_pools(table.missing(projections.projection_saves(pages), ["folder"]), output)
-    # A pool travels to its file as one row, so that it is either stored whole or not at all.
-    whole = (
-        pools.groupBy("folder")
-        .agg(F.collect_list(F.struct("player_no", *POOL_COLUMNS)).alias("players"))
-        .withColumns({"site": site_of("folder"), "slate_date": date_of("folder")})
-    )
-    table.append(whole.hint("rebalance", *table.partition_by).selectExpr("*", "inline(players)"))
-    return table.read()
+    index = {"site": site_of("folder"), "slate_date": date_of("folder")}
+    new = table.missing(projections.projection_saves(pages).withColumns(index), ["folder"])
+    table.append(load_pools(new.drop(*index), output).withColumns(index))
+    return table
+
+
+def store_pools(pages: DataFrame, output: str) -> DataFrame:
+    """`add_pools`, and return all stored pools."""
+    return add_pools(pages, output).read()
 
 
 def store_pools_from_files(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from slatecraft.functions import exprs
 from slatecraft.operators.lineups.attempts import ATTEMPT, SearchLog, scored_attempts
 from slatecraft.operators.search.records import winners
-from slatecraft.streaming.runtime import BatchLog, StreamJob, for_each_batch
+from slatecraft.streaming.runtime import BatchLog, StreamJob, for_each_batch, upserts
 
 
 def live_best_lineups(log: SearchLog, output: str) -> StreamJob:
@@ -20,7 +20,7 @@ def live_best_lineups(log: SearchLog, output: str) -> StreamJob:
     schema = """run_id bigint, iter int, ant int, score double, salary decimal(18,2),
         player_nos array<int>"""
     spark = log.ants.sparkSession
-    board = BatchLog(spark, f"{output}/live_best", schema)
+    board = BatchLog(spark, f"{output}/live_best", schema, winners)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         best = winners(scored_attempts(replace(log, ants=batch), "player_nos"))
@@ -28,7 +28,7 @@ def live_best_lineups(log: SearchLog, output: str) -> StreamJob:
 
     attempts = log.ants.select(*ATTEMPT, "slate_id", "picks")
     writer = for_each_batch(attempts, apply, f"{output}/live_best_progress")
-    return StreamJob(spark, writer, lambda: winners(board.read().drop("batch_id")))
+    return StreamJob(spark, writer, board.read)
 
 
 def live_search_throughput(ants: DataFrame, output: str, max_delay: str | None = None) -> StreamJob:
@@ -41,7 +41,7 @@ def live_search_throughput(ants: DataFrame, output: str, max_delay: str | None =
     schema = (
         "slate_id bigint, window_start timestamp, n_ants bigint, n_dead_ends bigint, n_runs bigint"
     )
-    minutes = BatchLog(ants.sparkSession, f"{output}/throughput", schema)
+    minutes = BatchLog(ants.sparkSession, f"{output}/throughput", schema, upserts(minute))
     # An attempt is one event for itself and one for its run. Dropping the repeated events leaves
     # plain counts, so no minute has to keep a set of its runs.
     events = ants.selectExpr(
@@ -66,5 +66,5 @@ def live_search_throughput(ants: DataFrame, output: str, max_delay: str | None =
     return StreamJob(
         ants.sparkSession,
         for_each_batch(counts, minutes.write, f"{output}/throughput_progress"),
-        lambda: minutes.current(minute),
+        minutes.read,
     )

@@ -8,7 +8,7 @@ from slatecraft.functions.games import is_start
 from slatecraft.operators.seasons.starts import GAME, TEAM_DAY, scored_games
 from slatecraft.operators.seasons.summaries import PLAYER_SEASON
 from slatecraft.sources.stored import StoredTable
-from slatecraft.streaming.runtime import BatchLog, StreamJob, for_each_batch
+from slatecraft.streaming.runtime import BatchLog, StreamJob, for_each_batch, upserts
 
 _TOTALS = """player_id string, season int, part int, n_starts bigint, n_scored bigint,
     total_score double, best_score double"""
@@ -22,7 +22,7 @@ def live_batter_totals(game_logs: DataFrame, output: str) -> StreamJob:
     256 games, which is more than a season has.
     """
     spark, part = game_logs.sparkSession, [*PLAYER_SEASON, "part"]
-    totals = BatchLog(spark, f"{output}/batter_totals", _TOTALS)
+    totals = BatchLog(spark, f"{output}/batter_totals", _TOTALS, upserts(part))
     fetches = "sort_array(collect_set(struct(row_no, fetched_at, is_start, fantasy_score)))"
     scores = """filter(fetches, (own, i) ->
         own.is_start AND NOT own.row_no <=> get(fetches, i + 1).row_no).fantasy_score"""
@@ -43,7 +43,7 @@ def live_batter_totals(game_logs: DataFrame, output: str) -> StreamJob:
 
     def read() -> DataFrame:
         sums = (F.sum(name).alias(name) for name in ("n_starts", "n_scored", "total_score"))
-        started = totals.current(part).where("n_starts > 0")
+        started = totals.read().where("n_starts > 0")
         return started.groupBy(*PLAYER_SEASON).agg(*sums, F.max("best_score").alias("best_score"))
 
     writer = for_each_batch(changed, totals.write, f"{output}/batter_totals_progress")

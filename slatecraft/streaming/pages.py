@@ -1,6 +1,6 @@
 """Streams of saved projection pages."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slatecraft.functions import exprs
@@ -8,7 +8,7 @@ from slatecraft.operators.pools import POOL_COLUMNS, POOL_INPUTS, player_pools
 from slatecraft.plans.loading import FAULTS_SCHEMA
 from slatecraft.session import Scratch
 from slatecraft.sources import projections
-from slatecraft.streaming.runtime import BatchLog, StreamJob, for_each_batch
+from slatecraft.streaming.runtime import BatchLog, StreamJob, for_each_batch, upserts
 
 _POOLS = """folder string, players array<struct<player_no: int, name: string, position: string,
     team: string, opposing_team: string, salary: decimal(18,2), proj_points: double,
@@ -38,6 +38,11 @@ def _latest_saves(pages: DataFrame) -> DataFrame:
     )
 
 
+def rejected_saves(spark: SparkSession, output: str) -> BatchLog:
+    """The saves that `live_player_pools` rejected, one row per faulty header."""
+    return BatchLog(spark, f"{output}/rejected_saves", FAULTS_SCHEMA)
+
+
 def live_player_pools(pages: DataFrame, output: str) -> StreamJob:
     """Keep each folder's pool in step with the latest saves of its two pages.
 
@@ -45,8 +50,8 @@ def live_player_pools(pages: DataFrame, output: str) -> StreamJob:
     it changed. A withdrawn pool is stored as one without players.
     """
     spark = pages.sparkSession
-    quarantine = BatchLog(spark, f"{output}/rejected_saves", FAULTS_SCHEMA)
-    pools = BatchLog(spark, f"{output}/live_pools", _POOLS)
+    quarantine = rejected_saves(spark, output)
+    pools = BatchLog(spark, f"{output}/live_pools", _POOLS, upserts(["folder"]))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with Scratch(spark) as scratch:
@@ -61,9 +66,7 @@ def live_player_pools(pages: DataFrame, output: str) -> StreamJob:
             pools.write(folders.select("folder").join(whole, "folder", "left"), batch_id)
 
     writer = for_each_batch(_latest_saves(pages), apply, f"{output}/live_pools_progress")
-    return StreamJob(
-        spark, writer, lambda: pools.current(["folder"]).selectExpr("folder", "inline(players)")
-    )
+    return StreamJob(spark, writer, lambda: pools.read().selectExpr("folder", "inline(players)"))
 
 
 def live_slate_readiness(pages: DataFrame, output: str) -> StreamJob:
@@ -72,7 +75,7 @@ def live_slate_readiness(pages: DataFrame, output: str) -> StreamJob:
     A late save can move a folder's `ready_at` back, so the state store holds the time of each of
     the folder's saves.
     """
-    readiness = BatchLog(pages.sparkSession, f"{output}/readiness", _READINESS)
+    readiness = BatchLog(pages.sparkSession, f"{output}/readiness", _READINESS, upserts(["folder"]))
     times = (
         f"collect_set(if(kind = '{kind}', saved_at, NULL)) AS {kind}" for kind in projections.KINDS
     )
@@ -90,4 +93,4 @@ def live_slate_readiness(pages: DataFrame, output: str) -> StreamJob:
         )
     )
     writer = for_each_batch(changed, readiness.write, f"{output}/readiness_progress")
-    return StreamJob(pages.sparkSession, writer, lambda: readiness.current(["folder"]))
+    return StreamJob(pages.sparkSession, writer, readiness.read)

@@ -4,15 +4,17 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from slatecraft.operators.groups import latest
-from slatecraft.sources.stored import StoredTable
+from slatecraft.sources.committed import CommittedTable
 from slatecraft.sources.tables import SCHEMAS
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# So many batches are merged into one, so many of those into a larger one, and so on.
+_MERGE_WIDTH = 8
 
 
 def read_arrivals(
@@ -38,29 +40,46 @@ def replay(spark: SparkSession, path: str, table: str, inbox: str, n_batches: in
     return read_arrivals(spark, inbox, table, max(1, n_files // n_batches))
 
 
+def upserts(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """For a `BatchLog`: of each key, the row of the last batch that wrote it counts."""
+    return lambda rows: latest(rows, keys, "batch_id")
+
+
 class BatchLog:
-    """A stored table that takes one partition per micro-batch.
+    """A table that takes one commit per micro-batch. `settle` picks the rows that count.
 
-    Writing costs as much as the batch, however large the table is. A batch that is repeated after
-    a failure replaces its own partition, so nothing is doubled.
+    A batch that is repeated after a failure replaces its own rows, so nothing is doubled. Finished
+    batches are settled and merged in tiers: both the files that a read opens and the times that a
+    row is rewritten grow only with the logarithm of the number of batches.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self._table = StoredTable(spark, path, f"{schema}, batch_id bigint", ["batch_id"])
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        settle: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        schema = f"{schema}, batch_id bigint"
+        self._table = CommittedTable(spark, path, schema, ["batch_id"], in_folders=True)
+        self._settle = settle
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of a batch."""
-        self._table.replace_partitions(
-            rows.withColumn("batch_id", F.lit(batch_id)), rebalance=False
-        )
+        span = 1
+        while batch_id and batch_id % (span * _MERGE_WIDTH) == 0:
+            span *= _MERGE_WIDTH
+        if span > 1:
+            finished = F.col("batch_id").between(batch_id - span, batch_id - 1)
+            self._put(self._settle(self._table.read(finished)), batch_id - 1, finished)
+        self._put(rows, batch_id, F.col("batch_id") == batch_id)
 
-    def read(self) -> DataFrame:
-        """The rows of all batches, with their `batch_id`."""
-        return self._table.read()
+    def _put(self, rows: DataFrame, batch_id: int, replaced: Column) -> None:
+        self._table.replace(rows.withColumn("batch_id", F.lit(batch_id)), replaced)
 
-    def current(self, keys: Sequence[str]) -> DataFrame:
-        """The table read as upserts: for each key, the row of the last batch that wrote it."""
-        return latest(self.read(), keys, "batch_id").drop("batch_id")
+    def read(self) -> DataFrame:
+        """The rows that count."""
+        return self._settle(self._table.read()).drop("batch_id")
 
 
 @dataclass(frozen=True)

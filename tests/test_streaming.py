@@ -8,9 +8,9 @@ from pyspark.errors import StreamingQueryException
 
 from slatecraft.queries import streams, streams_sql
 from slatecraft.queries.search_logs import read_search_log
-from slatecraft.sources.stored import StoredTable
-from slatecraft.streaming import attempts, logs, pages
-from slatecraft.streaming.runtime import BatchLog, read_arrivals
+from slatecraft.sources.committed import CommittedTable
+from slatecraft.streaming import attempts, logs, pages, runtime
+from slatecraft.streaming.runtime import BatchLog, read_arrivals, upserts
 from tests.support import page_model
 from tests.support.compare import assert_same_rows, rows_of, sql_rows
 from tests.support.tables import at, deliver, grouped, slate_saves
@@ -80,13 +80,13 @@ def test_rows_within_the_allowed_delay_all_count(
 
 
 def test_no_batch_reads_what_earlier_ones_stored(spark, odd_dir, monkeypatch):
-    reads, read = [], StoredTable.read
+    reads, read = [], CommittedTable.read
 
-    def counted(table, only=None):
+    def counted(table, scope=None):
         reads.append(table.path)
-        return read(table, only)
+        return read(table, scope)
 
-    monkeypatch.setattr(StoredTable, "read", counted)
+    monkeypatch.setattr(CommittedTable, "read", counted)
     for query in (
         streams.stream_batter_totals,
         streams.stream_best_lineups,
@@ -98,6 +98,16 @@ def test_no_batch_reads_what_earlier_ones_stored(spark, odd_dir, monkeypatch):
         assert not reads and len(list(Path(f"{final_result}_progress/commits").glob("[0-9]"))) > 1
 
 
+def test_finished_batches_are_merged_so_that_a_read_opens_few_files(spark, output, monkeypatch):
+    monkeypatch.setattr(runtime, "_MERGE_WIDTH", 3)
+    log = BatchLog(spark, output, "key long, value long", upserts(["key"]))
+    # Batch 9 merges all before it, and is repeated as after a failure.
+    for batch in [*range(10), 9, 10]:
+        log.write(spark.range(batch, batch + 1).selectExpr("id % 4 AS key", "id AS value"), batch)
+    assert dict(log.read().collect()) == {0: 8, 1: 9, 2: 10, 3: 7}
+    assert len(log.read().inputFiles()) == 3
+
+
 def test_streamed_pools_equal_the_built_ones(spark, data_dir):
     pools = page_model.pools(page_model.projection_history(data_dir))
     streamed = streams.stream_player_pools(spark, data_dir)
@@ -134,7 +144,7 @@ def test_a_pool_is_replaced_withdrawn_and_not_revived_by_a_late_save(spark, tmp_
     expected = {"a": {"two"}, "c": {"one", "old"}, "d": {"one"}}
     assert arrive(later) == expected
     assert arrive(saves("b", 2, "two")) == expected
-    assert spark.read.parquet(f"{output}/live_pools").where("folder = 'd'").count() == 1
-    assert {row.path for row in spark.read.parquet(f"{output}/rejected_saves").collect()} == {
+    assert spark.read.parquet(f"{output}/live_pools/data").where("folder = 'd'").count() == 1
+    assert {row.path for row in pages.rejected_saves(spark, output).read().collect()} == {
         "b/batting.html"
     }
