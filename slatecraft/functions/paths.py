@@ -10,6 +10,8 @@ ROSTER_URL = _ROOT + r"/teams/([^/]+)/(\d{4})\.shtml\z"
 PLAYER_LOG_URL = _ROOT + r"/players/gl\.cgi\?id=([^&]+)&t=b&year=(\d{4})\z"
 TEAM_LOG_URL = _ROOT + r"/teams/tgl\.cgi\?team=([^&]+)&t=b&year=(\d{4})\z"
 PLAYER_LINK = r"\A/players/\w/(\w+)\.shtml"
+# The same for ids that may also hold points and apostrophes.
+WIDE_PLAYER_LINK = r"\A/players/\w/([\w.']+)\.shtml"
 
 
 def folder_of(path: str) -> Column:

@@ -1,13 +1,15 @@
 """From crawled pages to the season table: every rostered batter's starts, scored and matched."""
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slatecraft.functions import exprs
 from slatecraft.functions.games import BATTER_POINTS, is_start
-from slatecraft.functions.paths import player_log_url
+from slatecraft.functions.paths import PLAYER_LINK, WIDE_PLAYER_LINK, player_log_url
+from slatecraft.operators.groups import join_lookup
 from slatecraft.operators.seasons.starts import TEAM_DAY, with_scores
 from slatecraft.session import checkpoint, write_and_reread
 from slatecraft.sources import season_pages
@@ -28,11 +30,14 @@ def team_season_links(pages: DataFrame, roster_season: int = ROSTER_SEASON) -> D
 
 
 def unfetched_pages(
-    pages: DataFrame, roster_season: int = ROSTER_SEASON, season: int = LOG_SEASON
+    pages: DataFrame,
+    roster_season: int = ROSTER_SEASON,
+    season: int = LOG_SEASON,
+    player_link: str = PLAYER_LINK,
 ) -> DataFrame:
     """The URLs that the season table needs and the crawl has not delivered."""
     links = write_and_reread(team_season_links(pages, roster_season))
-    batters = season_pages.roster_links(pages, links.selectExpr("roster_url AS url"))
+    batters = season_pages.roster_links(pages, links.selectExpr("roster_url AS url"), player_link)
     return season_pages.unfetched(season_pages.needed_urls(links, batters, season), pages)
 
 
@@ -41,9 +46,11 @@ def _report(findings: DataFrame, path: str) -> StoredTable:
     return StoredTable(findings.sparkSession, path, findings.schema, ["season"])
 
 
-def load_rosters(pages: DataFrame, output: str, urls: DataFrame | None = None) -> DataFrame:
+def load_rosters(
+    pages: DataFrame, output: str, urls: DataFrame | None = None, player_link: str = PLAYER_LINK
+) -> DataFrame:
     """The batters of all or the given roster pages. Reports to `links_without_id`."""
-    links = write_and_reread(season_pages.roster_links(pages, urls))
+    links = write_and_reread(season_pages.roster_links(pages, urls, player_link))
     examined = season_pages.roster_pages(pages, urls).select("root", "team", "season")
     dropped = season_pages.dropped_links(links)
     _report(dropped, f"{output}/links_without_id").replace_keys(dropped, examined)
@@ -96,19 +103,19 @@ def season_rows(
     )
 
 
-def build_season_table(
-    pages: DataFrame,
-    output: str,
-    roster_season: int = ROSTER_SEASON,
-    season: int = LOG_SEASON,
-    points: Mapping[str, float] = BATTER_POINTS,
-) -> DataFrame:
-    """Replace one season, and no other, in `season_table`; return its rows as read back.
+class _Season(NamedTuple):
+    """The rostered batters with the `url` of their log, those logs, and the teams' games."""
 
-    What had to be left out is reported to `links_without_id` and `players_without_log`.
-    """
+    batters: DataFrame
+    logs: DataFrame
+    team_games: DataFrame
+
+
+def _load_season(
+    pages: DataFrame, output: str, roster_season: int, season: int, player_link: str
+) -> _Season:
     rosters = team_season_links(pages, roster_season).selectExpr("roster_url AS url")
-    batters = load_rosters(pages, output, write_and_reread(rosters)).select(
+    batters = load_rosters(pages, output, write_and_reread(rosters), player_link).select(
         *exprs("root", "team AS roster_team", "player_id", "name", "hand"),
         player_log_url("root", "player_id", season).alias("url"),
     )
@@ -116,15 +123,80 @@ def build_season_table(
     logs = checkpoint(season_pages.player_log_pages(of_season, batters))
     missing = players_without_log(batters, logs).withColumn("season", F.lit(season))
     _report(missing, f"{output}/players_without_log").replace_partitions(missing, scope=[season])
+    return _Season(batters, logs, season_pages.team_games(of_season))
 
-    rows = season_rows(
-        batters, season_pages.player_games(logs), season_pages.team_games(of_season), points
-    )
-    table = StoredTable(pages.sparkSession, f"{output}/season_table", rows.schema, ["season"])
+
+def _store_season(loaded: _Season, output: str, season: int, points: Mapping) -> DataFrame:
+    games = season_pages.player_games(loaded.logs)
+    rows = season_rows(loaded.batters, games, loaded.team_games, points)
+    table = StoredTable(rows.sparkSession, f"{output}/season_table", rows.schema, ["season"])
     table.replace_partitions(rows, scope=[season], rebalance=False)
     return table.read([season])
 
 
+def build_season_table(
+    pages: DataFrame,
+    output: str,
+    roster_season: int = ROSTER_SEASON,
+    season: int = LOG_SEASON,
+    points: Mapping[str, float] = BATTER_POINTS,
+    player_link: str = PLAYER_LINK,
+) -> DataFrame:
+    """Replace one season, and no other, in `season_table`; return its rows as read back.
+
+    A player's id is group 1 of the pattern `player_link` in their roster link. What had to be left
+    out is reported to `links_without_id` and `players_without_log`.
+    """
+    loaded = _load_season(pages, output, roster_season, season, player_link)
+    return _store_season(loaded, output, season, points)
+
+
+def audit_season_table(
+    pages: DataFrame,
+    output: str,
+    roster_season: int = ROSTER_SEASON,
+    season: int = LOG_SEASON,
+    points: Mapping[str, float] = BATTER_POINTS,
+    player_link: str = WIDE_PLAYER_LINK,
+) -> DataFrame:
+    """`build_season_table`, and account for every rostered batter's games on their way into it.
+
+    A batter is `recovered` if the usual pattern would have lost their id. The `status` names the
+    first step at which games went missing or were multiplied, or is `complete`.
+    """
+    loaded = _load_season(pages, output, roster_season, season, player_link)
+    loaded = loaded._replace(team_games=write_and_reread(loaded.team_games))
+    batter, player, day = list(KEY[:3]), ["root", "player_id"], ["root", *TEAM_DAY]
+    stored = (
+        _store_season(loaded, output, season, points)
+        .groupBy(*batter)
+        .agg(*exprs("count(*) AS n_rows", "sum(fantasy_score) AS points"))
+    )
+    listed = loaded.team_games.selectExpr(*day, "true AS is_listed").dropna().distinct()
+    started = is_start("inngs")
+    games = (
+        join_lookup(season_pages.player_games(loaded.logs), listed, day, "left")
+        .groupBy(*player)
+        .agg(
+            F.count("*").alias("n_games"),
+            F.count_if(started).alias("n_starts"),
+            F.count_if(started & F.isnull("is_listed")).alias("n_unmatched"),
+        )
+    )
+    counts = ["n_games", "n_starts", "n_unmatched", "n_rows"]
+    status = """CASE WHEN is_fetched IS NULL THEN 'unfetched' WHEN n_games = 0 THEN 'no_games'
+        WHEN n_starts = 0 THEN 'no_starts' WHEN n_unmatched > 0 THEN 'unmatched'
+        WHEN n_rows > n_starts THEN 'multiplied' ELSE 'complete' END AS status"""
+    recovered = F.col("player_id").rlike("[.']").alias("recovered")
+    return (
+        loaded.batters.join(loaded.logs.selectExpr("url", "true AS is_fetched"), "url", "left")
+        .join(games, player, "left")
+        .join(stored, batter, "left")
+        .fillna(0, counts)
+        .select(*batter, "name", recovered, *counts, "points", F.expr(status))
+    )
+
+
 def preview(season_table: DataFrame, n_rows: int = 50) -> DataFrame:
     """The table's first rows in key order."""
     return season_table.orderBy(*KEY).limit(n_rows)

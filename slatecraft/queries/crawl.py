@@ -57,3 +57,8 @@ def season_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def season_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 50 rows of the stored season table."""
     return season_table.preview(season_table_build(spark, data_dir))
+
+
+def season_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every rostered batter's games, also where the id has a point or apostrophe."""
+    return season_table.audit_season_table(_pages(spark, data_dir), new_work_folder(spark, "audit"))
