@@ -29,4 +29,12 @@ def uniform(*keys: str) -> str:
 
     Unlike `rand`, it does not change with row order, partitioning or a retried task.
     """
-    return f"((shiftrightunsigned(xxhash64({', '.join(keys)}), 12) + 0.5D) / pow(2, 52))"
+    return f"((shiftrightunsigned(xxhash64({', '.join(keys)}), 12) + 0.5D) / {2**52}D)"
+
+
+def chained(rows: str, *steps: str) -> str:
+    """One query in which each step, a `SELECT` without its `FROM`, reads the one before it."""
+    for step in steps:
+        columns, *grouping = step.partition("GROUP BY")
+        rows = f"{columns} FROM ({rows}) {''.join(grouping)}"
+    return rows

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slatecraft.functions import exprs
-from slatecraft.functions.cells import team_code, trimmed
 from slatecraft.operators.groups import (
     EARLIER_ROWS,
     SumBefore,
@@ -39,30 +38,15 @@ _CONTEXT = (
 )
 
 
-def _in_context(game_logs: DataFrame, team_logs: DataFrame, rosters: DataFrame) -> DataFrame:
-    """Every start once, with what was known before it. An undated one opens its season."""
+def starts_with_matchup(game_logs: DataFrame, team_logs: DataFrame, rosters: DataFrame) -> DataFrame:
+    """Every scored start once, with the batter's hand and, if it is known, the opposing starter."""
     starters = opposing_starters(team_logs).where("date_text IS NOT NULL")
-    starts = join_lookup(
+    return join_lookup(
         with_hand(scored_starts(game_logs), rosters),
         first_per_group(starters, TEAM_DAY, "team_row_no"),
         TEAM_DAY,
         "left",
     )
-    return starts.selectExpr(*GAME, "game_date", *_OUTCOMES, *_CONTEXT)
-
-
-def _as_posted(batters: DataFrame) -> DataFrame:
-    """The same for pool players, from what the site posted. `@` marks the home team."""
-    log_name = F.regexp_replace(trimmed("opposing_pitcher"), r"\A(\S)\S* +", "$1.")
-    posted = batters.select(
-        *exprs("slate_id", "player_no", "player_id", "hand", "batting_order AS bop"),
-        *exprs("slate_date AS game_date", "year(slate_date) AS season"),
-        F.expr("int(contains(opposing_team, '@') IS TRUE) AS away"),
-        F.col("opposing_pitcher_hand").alias("starter_hand"),
-        team_code("opposing_team").alias("opp"),
-        log_name.alias("starter_name"),
-    )
-    return posted.selectExpr("slate_id", "player_no", "player_id", "season", *_CONTEXT)
 
 
 def _past(starts: DataFrame, subject: str, means: dict[str, float]) -> DataFrame:
@@ -103,9 +87,11 @@ def start_features(
 
     The features are the venue, the place in the order, the platoon advantage, and the batter's and
     the opposing starter's earlier days against the training season's average. A newcomer counts
-    as average.
+    as average, and an undated start opens its season.
     """
-    starts = _with_features(_in_context(game_logs, team_logs, rosters), training_season)
+    played = starts_with_matchup(game_logs, team_logs, rosters)
+    in_context = played.selectExpr(*GAME, "game_date", *_OUTCOMES, *_CONTEXT)
+    starts = _with_features(in_context, training_season)
     return checkpoint(
         starts.selectExpr(*GAME, "game_date", "fantasy_score", "hr > 0 AS homered", "features")
     )
@@ -131,26 +117,6 @@ def forecast_scores(starts: DataFrame, training_season: int = TRAINING_SEASON) -
     return starts.where(f"season > {training_season:d}").withColumn("predicted_score", predicted)
 
 
-def forecast_pools(
-    batters: DataFrame,
-    game_logs: DataFrame,
-    team_logs: DataFrame,
-    rosters: DataFrame,
-    training_season: int = TRAINING_SEASON,
-) -> DataFrame:
-    """A `predicted_score` for every linked pool batter of a later season, made before the games.
-
-    `batters` are rows of `player_name_links` with those of `pool_matchups`. Only the logs of days
-    before a slate's own bear on its forecasts.
-    """
-    played = _in_context(game_logs, team_logs, rosters)
-    posted = _as_posted(batters.where("player_id IS NOT NULL"))
-    both = played.unionByName(posted, allowMissingColumns=True)
-    featured = checkpoint(_with_features(both, training_season))
-    predicted = forecast_scores(featured, training_season).where("slate_id IS NOT NULL")
-    return predicted.select("slate_id", "player_no", "predicted_score")
-
-
 def forecast_home_runs(starts: DataFrame, training_season: int = TRAINING_SEASON) -> DataFrame:
     """The `start_features` of later seasons with the `probability` of a home run."""
     log_odds = _linear_predictor(starts, "homered", training_season, "binomial")

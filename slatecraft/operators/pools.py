@@ -1,13 +1,14 @@
 """Player pools: a slate's starting batters and its pitchers, and the part a request allows."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from slatecraft.sources.projections import fields_named, typed_rows
 
 POOL_COLUMNS = ("name", "position", "team", "opposing_team", "salary", "proj_points", "woba")
 # The page columns from which pools are built and filtered.
 POOL_INPUTS = (*POOL_COLUMNS, "batting_order", "ab")
+# The columns by which a request chooses among a pool's players.
+REQUEST_TRAITS = ("team", "batting_order", "ab")
 
 DEFAULT_AB_MIN = 50
 
@@ -32,17 +33,21 @@ def player_pools(parsed: DataFrame) -> DataFrame:
     )
 
 
-def is_allowed() -> Column:
-    """Whether `team` is in `allow_teams`. A null or empty list allows every team."""
-    return F.expr("coalesce(array_size(allow_teams), 0) = 0 OR array_contains(allow_teams, team)")
+def is_not_denied(player: str) -> str:
+    """Whether a request's `deny_teams` spare the team of `player`; never null."""
+    return f"array_contains(deny_teams, {player}.team) IS NOT TRUE"
 
 
-def is_denied() -> Column:
-    """Whether `team` is in `deny_teams`; never null."""
-    return F.expr("array_contains(deny_teams, team) IS TRUE")
+def is_qualified(player: str) -> str:
+    """Whether `player` is in the batting order, and has the at-bats and team that a request wants.
+
+    A null or empty `allow_teams` allows every team.
+    """
+    return f"""{player}.batting_order > 0 AND {player}.ab >= coalesce(ab_min, {DEFAULT_AB_MIN})
+        AND (coalesce(array_size(allow_teams), 0) = 0 OR array_contains(allow_teams, {player}.team))
+        AND {is_not_denied(player)}"""
 
 
 def qualified_batters(requests: DataFrame, batters: DataFrame) -> DataFrame:
-    """Per request, its folder's batters in the order, with enough at-bats, on wanted teams."""
-    regular = F.expr(f"batting_order > 0 AND ab >= coalesce(ab_min, {DEFAULT_AB_MIN})")
-    return requests.join(batters, "folder").where(regular & is_allowed() & ~is_denied())
+    """Per request, the batters of its folder for whom `is_qualified` holds."""
+    return requests.join(batters.alias("batter"), "folder").where(is_qualified("batter"))

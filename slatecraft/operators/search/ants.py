@@ -1,59 +1,95 @@
-"""One iteration's ants: each is a row, and builds its lineup in one fold over its slots.
+"""One iteration's ants, which draw by binary search in running sums over price-sorted holders.
 
-A colony's `players` are an array, and a player's index in it is their `place`. Weights are handled
-as logarithms, so no setting can make them overflow or vanish beside each other. Draws are hashes of
-the run's seed, the iteration and the ant, so they depend on neither other runs nor a retry.
+A slot's first draw is among all holders of its position. It does not depend on the other slots, so
+every slot of every ant is a row, and is searched in generated code. An ant then walks its slots in
+random order and, where it may not take the first draw, draws again among those it may. Together the
+two draws give each candidate exactly the share of their weight.
+
+Draws are hashes of the seed, the run, the iteration and the ant, so they depend on neither other
+runs nor a retry. The steps are SQL text, query in and query out: an iteration is planned anew each
+time, and as one statement it costs one call into the JVM instead of hundreds.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from slatecraft.functions.fragments import array_sum, let, uniform
+from slatecraft.functions.fragments import chained, let, uniform
 
-_ANTS_PER_PARTY = 256
-_TICKETS_PER_HOLDER = 16
+# Below this share of a running sum, the weight that remains for a redraw is lost in its rounding.
+_RESOLUTION = 1e-9
 
 
-def _log_power(base: str, exponent: str) -> str:
-    """The logarithm of `max(base, 0) ** exponent`, with a huge number in place of infinity."""
-    return f"if({base} > 0, {exponent} * ln(least({base}, 1.7e308)), -1e9 * sign({exponent}))"
+def _halved(stride: int | str, holds: Callable[[str], str]) -> str:
+    return f"if({holds(f'(low | {stride})')}, low | {stride}, low)"
+
+
+@dataclass(frozen=True)
+class BinarySearch:
+    """A search among the indexes from 0 to `highest`, by a condition that holds up to some index."""
+
+    highest: int
 
+    @property
+    def strides(self) -> list[int]:
+        """The powers of two that the search tries to add, largest first."""
+        return [1 << power for power in reversed(range(self.highest.bit_length()))]
 
-_LOG_WEIGHTS = f"""zip_with(
-    transform(pheromone, level -> {_log_power("level", "alpha")}),
-    transform(players, player -> {_log_power("player.metric_value", "beta")}),
-    (a, b) -> greatest(a, b) + log1p(exp(-abs(a - b))))"""
+    def last_index(self, holds: Callable[[str], str]) -> str:
+        """That index, as an expression for use inside lambdas."""
+        strides = ", ".join(map(str, self.strides))
+        return f"aggregate(array({strides}), 0, (low, stride) -> {_halved('stride', holds)})"
 
-# For each position, the logarithm of the weight that one ticket stands for.
-_TICKET_WEIGHTS = "transform(holders, places -> {})".format(
-    let(
-        "top",
-        "array_max(transform(places, place -> log_weights[place]))",
-        f"""top + ln(aggregate(places, 0D, (sum, place) -> sum + exp(log_weights[place] - top)))
-            - ln({_TICKETS_PER_HOLDER} * size(places))""",
+    def steps(self, holds: Callable[[str], str]) -> list[str]:
+        """Projections that take the column `low` from 0 to that index, all in generated code."""
+        return [f"SELECT * EXCEPT (low), {_halved(n, holds)} AS low" for n in self.strides]
+
+
+def _running_sums(search: BinarySearch) -> str:
+    """For each position, the weight of the holders before each rank, by a doubling scan."""
+    weight = "pow(greatest(pheromone[place], 0D), alpha) + appeals[place]"
+    doubled = "transform(sums, (sum, i) -> if(i < stride, sum, sum + sums[i - stride]))"
+    return f"""transform(holders, places -> aggregate(
+        array({", ".join(map(str, reversed(search.strides)))}),
+        concat(array(0D), transform(places, place -> {weight})),
+        (sums, stride) -> if(stride < size(places), {doubled}, sums)))"""
+
+
+def first_draws(colonies: str, search: BinarySearch, seed: int) -> str:
+    """The colonies with their turns: ant by ant, the slots in random order and a place for each.
+
+    The rows between the fan-out and the aggregate only point to the colony's arrays. A draw is null
+    if its position's weights sum to 0 or overflow.
+    """
+    draw = uniform("colony.key", "ant", "slot", "-1")
+    return chained(
+        colonies,
+        f"""SELECT lane, run_id, struct(
+            xxhash64({seed:d}L, draw_id, iter) AS key, {_running_sums(search)} AS sums,
+            iter, best_score, alpha, beta, boost, evaporation_rate, ant_count, cap_cents, prices,
+            slot_positions, holders, ranks, metric_values, pheromone, deposit_shares) AS colony""",
+        "SELECT *, explode_outer(sequence(0, colony.ant_count - 1)) AS ant",
+        "SELECT *, posexplode_outer(colony.slot_positions) AS (slot, position)",
+        f"""SELECT *, 0 AS low, colony.sums[position] AS sums,
+            {draw} * element_at(colony.sums[position], -1) AS point""",
+        *search.steps(lambda index: f"get(sums, {index}) <= point"),
+        # A plain projection would move into the aggregate, and each row would copy the colony.
+        """SELECT lane, run_id, inline_outer(array(struct(
+            struct(ant, xxhash64(colony.key, ant, slot) AS lot, slot,
+                get(colony.holders[position], low) AS place) AS turn,
+            if(ant + slot = 0, colony, NULL) AS once)))""",
+        """SELECT lane, run_id, sort_array(collect_list(turn)) AS turns, collect_list(once) AS once
+            GROUP BY lane, run_id""",
+        "SELECT lane, run_id, turns.slot turn_slots, turns.place turn_places, inline_outer(once)",
     )
-)
-_DUE = "exp(log_weights[place] - ticket_weights[position])"
-_TICKETS = f"""transform(holders, (places, position) ->
-    flatten(transform(places, place -> array_repeat(place, int(ceil({_DUE}))))))"""
-
-# A slot's first draw is a random ticket of its position, whoever was picked before. Holders'
-# tickets were rounded up, so it counts only with the chance that makes up for that, and is
-# otherwise null.
-_FIRST_DRAWS = f"""zip_with(slot_positions,
-    transform(slot_positions, (position, slot) ->
-        {uniform("key", "slot", "-1")} * size(tickets[position])),
-    (position, point) -> {
-        let(
-            "place",
-            "get(tickets[position], int(point))",
-            f"if((point - int(point)) * ceil({_DUE}) < {_DUE}, place, NULL)",
-        )
-    })"""
-
-_SLOT_ORDER = """transform(
-    sort_array(transform(slot_positions, (position, slot) ->
-        shiftleft(xxhash64(key, slot), 31) + slot)),
-    draw -> int(draw & 2147483647))"""
+
+
+def _log_power(base: str, exponent: str) -> str:
+    """The logarithm of `max(base, 0) ** exponent`, with a huge number in place of infinity."""
+    return f"if({base} > 0D, {exponent} * ln(least({base}, 1.7e308)), -1e9 * sign({exponent}))"
+
+
+def _own(of_all_turns: str) -> str:
+    return f"slice({of_all_turns}, 1 + ant * size(slot_positions), size(slot_positions))"
 
 
 def _may_pick(place: str) -> str:
@@ -61,64 +97,57 @@ def _may_pick(place: str) -> str:
 
 
 def _after_picking(place: str) -> str:
-    """The fold's next state. Picking null, which is a dead end, makes the money null for good."""
+    """The walk's next state. Picking null, which is a dead end, makes the money null for good."""
     places = f"array_append(so_far.places, {place})"
     return f"struct({places} AS places, so_far.money - prices[{place}] AS money)"
 
 
-# An ant that may not pick its first draw draws again among those it may, by the Gumbel-max trick.
-# Together the two draws give each of them exactly the share of their weight.
-_SECOND_DRAW = f"""array_max(transform(
-    filter(holders[slot_positions[slot]], place -> {_may_pick("place")}),
-    place -> struct(log_weights[place] - ln(-ln({uniform("key", "slot", "place")})), place AS place)
-    )).place"""
-
-_FOLD = f"""aggregate(slot_order, struct(cast(array() AS array<int>) AS places, cap_cents AS money),
-    (so_far, slot) -> if({_may_pick("first_draws[slot]")}, {_after_picking("first_draws[slot]")},
-        {let("second", _SECOND_DRAW, _after_picking("second"))}),
-    so_far -> if(so_far.money IS NULL, array(), so_far.places))"""
-
-
-def fan_out(colonies: DataFrame, n_tasks: int) -> DataFrame:
-    """One row per ant of each colony's `iter`. A large colony's ants go to several tasks."""
-    parties = f"sequence(0, int(ant_count) - 1, {_ANTS_PER_PARTY})"
-    last = f"least(party + {_ANTS_PER_PARTY}, int(ant_count)) - 1"
-    return (
-        colonies.selectExpr("*", f"explode({parties}) AS party")
-        .repartition(n_tasks, "run_id", "party")
-        .selectExpr(
-            *"run_id iter best_score seed cap_cents holders slot_positions pheromone".split(),
-            f"{_LOG_WEIGHTS} AS log_weights",
-            f"{_TICKET_WEIGHTS} AS ticket_weights",
-            f"{_TICKETS} AS tickets",
-            "players.cents AS prices",
-            "players.metric_value AS metric_values",
-            f"sequence(party, {last}) AS ants",
-        )
-        .selectExpr("*", "explode_outer(ants) AS ant")
-    )
-
-
-def build_lineups(ants: DataFrame) -> DataFrame:
-    """Each ant's `slot_order`, the `places` it picked in that order, and its `score`.
+def _redraw(search: BinarySearch) -> str:
+    """A draw among the affordable, unpicked holders of the turn's position.
 
-    A failed ant has no places. Ant 0 also keeps the `pheromone` that the iteration started with, so
-    that the ants are all the state that a search has.
+    The affordable ones are the first `reach`. A point in their weight, less that of the `taken`,
+    steps over the taken and is then looked up. Only where sums overflow or cannot resolve what is
+    left do the candidates race one by one, on logarithms, by the Gumbel-max trick.
     """
+    sums, holders, step = "sums[position]", "holders[position]", "size(so_far.places)"
+    reach = search.last_index(lambda n: f"prices[get({holders}, {n} - 1)] <= so_far.money")
+    taken = """sort_array(filter(transform(so_far.places, place -> ranks[position][place]),
+        rank -> rank < reach))"""
+    free = f"""aggregate(taken, {sums}[reach],
+        (rest, rank) -> rest - ({sums}[rank + 1] - {sums}[rank]),
+        rest -> if(rest > {_RESOLUTION} * {sums}[reach], rest, NULL))"""
+    point = f"""aggregate(taken, {uniform("key", "ant", step, "-2")} * {free},
+        (point, rank) -> if(point < {sums}[rank], point, point - {sums}[rank] + {sums}[rank + 1]))"""
+    rank = search.last_index(lambda index: f"get({sums}, {index}) <= point")
+    searched = let("point", point, f"if(point IS NULL, NULL, get({holders}, {rank}))")
+    # A weight is the sum of two terms, so its holder runs once for each of them.
+    terms = _log_power("pheromone[place]", "alpha"), _log_power("metric_values[place]", "beta")
+    speed = f"""array_max(transform(array({", ".join(terms)}),
+        (term, i) -> term - ln(-ln({uniform("key", "ant", step, "place", "i")}))))"""
+    raced = f"""array_max(transform(array_except(slice({holders}, 1, reach), so_far.places),
+        place -> struct({speed}, place AS place))).place"""
+    drawn = let("found", let("taken", taken, searched), f"if({_may_pick('found')}, found, {raced})")
+    position = "slot_positions[turn_slots[ant * size(slot_positions) + size(so_far.places)]]"
+    return let("position", position, let("reach", reach, drawn))
+
+
+def build_lineups(with_turns: str, search: BinarySearch) -> str:
+    """One row per ant, with its `slot_order`, the `places` it picked in that order and its `score`.
+
+    A failed ant has no places. Only ant 0 carries the colony's `pheromone` and `deposit_shares`.
+    """
+    walked = f"""aggregate(drawn, struct(cast(array() AS array<int>) AS places, cap_cents AS money),
+        (so_far, first) -> if({_may_pick("first")}, {_after_picking("first")},
+            {let("second", _redraw(search), _after_picking("second"))}),
+        so_far -> if(so_far.money IS NULL, array(), so_far.places))"""
+    needs_no_walk = """aggregate(drawn, cap_cents, (money, place) -> money - abs(prices[place])) >= 0
+        AND size(array_distinct(drawn)) = size(drawn)"""
     # Six decimals, so that the order of summing cannot make a false record.
-    score = f"round({array_sum('transform(places, place -> metric_values[place])')}, 6)"
-    return ants.selectExpr(
-        "*",
-        "xxhash64(seed, iter, ant) AS key",
-        f"{_SLOT_ORDER} AS slot_order",
-        f"{let('first_draws', _FIRST_DRAWS, _FOLD)} AS places",
-    ).selectExpr(
-        "run_id",
-        "iter",
-        "ant",
-        "best_score",
-        "slot_order",
-        "places",
-        f"{score} AS score",
-        "if(ant = 0, pheromone, NULL) AS pheromone",
-    )
+    score = "round(aggregate(places, 0D, (sum, place) -> sum + metric_values[place]), 6)"
+    row = f"""struct(ant AS ant, {_own("turn_slots")} AS slot_order, places AS places,
+        {score} AS score, if(ant = 0, pheromone, NULL) AS pheromone,
+        if(ant = 0, deposit_shares, NULL) AS deposit_shares)"""
+    places = let("drawn", _own("turn_places"), f"if({needs_no_walk}, drawn, {walked})")
+    ants = f"transform(sequence(0, ant_count - 1), ant -> {let('places', places, row)})"
+    return f"""SELECT lane, run_id, iter, best_score, boost, evaporation_rate, inline_outer({ants})
+        FROM ({with_turns})"""

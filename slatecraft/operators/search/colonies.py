@@ -89,17 +89,19 @@ def position_counts(colonies: DataFrame) -> DataFrame:
     )
 
 
+def deposit_share(position_count: str, held: str, divisors: Mapping[str, float]) -> str:
+    """The share of its score that a complete lineup deposits on a player who has `held` positions.
+
+    It grows with the competition at the player's position, which offsets being picked less often.
+    """
+    divisor = "".join(f" * if(array_contains({held}, '{p}'), {d}, 1)" for p, d in divisors.items())
+    return f"try_divide({position_count}, q * size(slots) * ant_count{divisor})"
+
+
 def initial_state(
     colonies: DataFrame, players: DataFrame, divisors: Mapping[str, float] = DEPOSIT_DIVISORS
 ) -> DataFrame:
-    """The usable players of each colony that has ants, with their starting `pheromone`.
-
-    `held` becomes indexes into the template's `positions`. A complete lineup deposits its score
-    times `deposit_share` on each of its players. The share grows with the competition at the
-    player's position, which offsets being picked less often.
-    """
-    index = "name -> array_position(positions, name) - 1"
-    divisor = "".join(f" * if(array_contains(held, '{p}'), {d}, 1)" for p, d in divisors.items())
+    """The usable players of each colony that has ants, with their starting `pheromone`."""
     return (
         colonies.where("ant_count > 0")
         .join(players, ["slate_id", "metric"])
@@ -110,8 +112,7 @@ def initial_state(
             "salary",
             "metric_value",
             "position_count",
-            f"transform(array_intersect(held, positions), {index}) AS held",
-            f"try_divide(position_count, q * size(slots) * ant_count{divisor}) AS deposit_share",
+            f"{deposit_share('position_count', 'held', divisors)} AS deposit_share",
             "boost",
             "evaporation_rate",
             "initial_pheromone AS pheromone",

@@ -4,27 +4,58 @@ In every iteration a colony sends out ants. An ant visits the slots in random or
 weight, among the unpicked players it can still afford; without a candidate it fails and scores 0.
 Good lineups raise their players' pheromone, and so their weight in the next iteration.
 
-All colonies advance together, in one Spark pass per iteration: the last iteration's ants are summed
-into pheromone, the new ants fan out, and they are written as the next table. Nothing else is
-carried along, so every iteration costs the same and a lost executor repeats at most part of one.
+All colonies advance together, in one Spark stage per iteration. They are dealt to partitions, the
+lanes, once; their pools and their state then stay there, in checkpoints that keep their
+partitioning, so an iteration shuffles nothing. Its ants are summed into pheromone as they are built,
+and only those that the caller wants are ever written.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from enum import Enum
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slatecraft.functions.fragments import MONEY, array_sum, cents, money
-from slatecraft.operators.search.ants import build_lineups, fan_out
-from slatecraft.operators.search.colonies import initial_state, size_colonies, usable_players
-from slatecraft.operators.search.pheromone import next_iteration, update_pheromone
-from slatecraft.operators.search.records import previous_best, winners
-from slatecraft.operators.search.settings import DEPOSIT_DIVISORS, METRICS, has_valid_settings
-from slatecraft.session import Scratch, checkpoint_and_measure, write_and_reread
-
-# The work is CPU-bound and small in bytes, so tasks are sized by picks: 0.1 to 10 seconds' worth.
-_FEWEST_PICKS, _MOST_PICKS = 10_000, 1_000_000
+from slatecraft.operators.search.ants import BinarySearch, build_lineups, first_draws
+from slatecraft.operators.search.packing import deal, enrol
+from slatecraft.operators.search.pheromone import next_state, update_pheromone
+from slatecraft.operators.search.records import winners
+from slatecraft.operators.search.settings import (
+    DEPOSIT_DIVISORS,
+    SETTING_NAMES,
+    has_valid_settings,
+)
+from slatecraft.session import (
+    Scratch,
+    Snapshots,
+    checkpoint,
+    checkpoint_and_measure,
+    moved_to,
+    side_session,
+    write_and_reread,
+)
+
+# A stopped search loses at most this many iterations.
+ITERS_PER_SNAPSHOT = 25
+
+# The work is CPU-bound and small in bytes, so lanes are sized by the picks of one iteration.
+_FEWEST_PICKS, _MOST_PICKS = 20_000, 2_000_000
+
+_LOOP_SETTINGS = {
+    # A checkpoint of an adaptive plan forgets how it is partitioned.
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    # Each step of a statement and each nested lambda takes the analyzer a few rounds.
+    "spark.sql.analyzer.maxIterations": "1000",
+    # Nothing here profits from inferred constraints, and they are slow to find in long projections.
+    "spark.sql.constraintPropagation.enabled": "false",
+    # A lane's colonies are bounded by its picks, so gathering them needs no sort.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
+}
+_COLONY = ["lane", "run_id"]
+_STATE = ["run_id", "iter", "best_score", "pheromone"]
 
 PICKS_TYPE = """array<struct<slot: string, slot_position: string, player_no: int,
     salary: decimal(18,2), metric_value: double>>"""
@@ -38,107 +69,137 @@ class Keep(Enum):
     PICKS = "every ant with its picks"
 
 
-def _pack(colonies: DataFrame, state: DataFrame, seed: int) -> DataFrame:
-    """Each colony with its `players` in one array, and the places of each position's `holders`."""
-    player = f"""struct(player_no, salary, {cents("salary")} AS cents, metric_value, pheromone,
-        deposit_share, held)"""
-    pools = state.groupBy("run_id").agg(F.expr(f"sort_array(collect_list({player})) AS players"))
-    holders = """transform(positions, (name, position) -> array_compact(transform(players,
-        (player, place) -> if(array_contains(player.held, position), place, NULL))))"""
-    position_number = "slot -> int(array_position(positions, slot.slot_position)) - 1"
-    return colonies.join(pools, "run_id").selectExpr(
-        *"run_id alpha beta boost evaporation_rate iters ant_count slots players".split(),
-        "first_iter",
-        "best_score AS first_best",
-        f"xxhash64({seed:d}L, draw_id) AS seed",
-        f"{cents('cap')} AS cap_cents",
-        f"{holders} AS holders",
-        f"transform(slots, {position_number}) AS slot_positions",
-    )
+def _first_state(packed: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """Each colony's state before its first iteration, after any `earlier` attempts."""
+    start = [*_COLONY, "first_iter", "first_best"]
+    state = packed.selectExpr(*start, "array_repeat(initial_pheromone, size(prices))")
+    if earlier is not None:
+        players = moved_to(earlier.sparkSession, packed).selectExpr(
+            *start,
+            "boost",
+            "evaporation_rate",
+            "initial_pheromone AS pheromone",
+            """inline(arrays_zip(sequence(0, size(prices) - 1), player_nos, deposit_shares))
+                AS (place, player_no, deposit_share)""",
+        )
+        levels = F.expr("sort_array(collect_list(struct(place, pheromone))).pheromone")
+        state = update_pheromone(players, earlier).groupBy(*start).agg(levels)
+    return state.toDF("lane", *_STATE)
 
 
-def _kept(ants: DataFrame, packed: DataFrame, keep: Keep) -> DataFrame:
-    """The wanted ants of all iterations, with their picks spelled out.
+def _iteration(search: BinarySearch, seed: int, keep: Keep) -> str:
+    """The statement that takes the colonies with an iteration left from one `state` to the next."""
+    colonies = "SELECT * FROM state JOIN packed USING (lane, run_id) WHERE iter < iters"
+    ants = build_lineups(first_draws(colonies, search, seed), search)
+    return next_state(ants, keep is not Keep.RECORDS, keep is Keep.PICKS)
 
-    An ant knows the best score before its iteration, so no window is longer than an iteration.
-    """
-    if keep is Keep.RECORDS:
-        ants = ants.where("score > best_score")
-    judged = ants.selectExpr(
-        "* EXCEPT (pheromone)",
-        f"score > {previous_best(['run_id', 'iter'], 'best_score')} AS is_record",
-        "greatest(max(score) OVER (PARTITION BY run_id, iter), best_score) AS best_so_far",
-    )
-    if keep is Keep.RECORDS:
-        judged = judged.where("is_record")
-    picks = """zip_with(slot_order, places, (slot, place) -> struct(
+
+def iterate(state: DataFrame, iteration: str) -> DataFrame:
+    """Run one iteration, in the session of the search to which `state` belongs."""
+    state.createOrReplaceTempView("state")
+    return checkpoint(state.sparkSession.sql(iteration))
+
+
+def _snapshot(states: list[DataFrame], packed: DataFrame, n_lanes: int, keep: Keep) -> DataFrame:
+    """The wanted `ants` of consecutive states, spelled out, and the pheromone of the last state."""
+    passed = [state.drop("pheromone").where("size(shown) > 0") for state in states[:-1]]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), passed, states[-1])
+    picks = f"""cast(zip_with(ant.lineup.slot_order, ant.lineup.places, (slot, place) -> struct(
         slots[slot].slot, slots[slot].slot_position,
-        players[place].player_no, players[place].salary, players[place].metric_value))"""
-    return judged.join(packed.select("run_id", "slots", "players"), "run_id").selectExpr(
-        "run_id",
-        "iter",
-        "ant",
-        "score",
-        "best_so_far",
-        f"if(is_record OR {keep is Keep.PICKS}, {picks}, NULL) AS picks",
-    )
+        player_nos[place], {money("prices[place]")}, metric_values[place])) AS {PICKS_TYPE})"""
+    is_record = "array_contains(records, ant.ant)"
+    ants = f"""transform(filter(shown, ant -> {is_record} OR {keep is not Keep.RECORDS}), ant ->
+        struct(ant.ant, ant.score, if({is_record} OR {keep is Keep.PICKS}, {picks}, NULL) picks))"""
+    dealt = rows.coalesce(n_lanes).repartitionById(n_lanes, "lane")
+    return dealt.join(packed, _COLONY).selectExpr(*_STATE, f"{ants} AS ants")
 
 
 class Search:
     """The colonies of a table of runs, sized once and ready to be searched.
 
-    Runs may carry `first_iter` and `best_score` to go on from an earlier search, and a `draw_id`
-    that runs share if they are to get the same random numbers. A run's pool must fit in a row.
+    `pools` come from `pack_pools`. `may_pick` is a condition on a run's columns and on `player`,
+    which has `player_no` and the pools' traits. Runs may carry `first_iter` and `best_score` to go
+    on from an earlier search, and a `draw_id` that they share to get the same random numbers.
     """
 
     def __init__(
         self,
         runs: DataFrame,
-        pool: DataFrame,
+        pools: DataFrame,
         slots: DataFrame,
-        metrics: Sequence[str] = METRICS,
         divisors: Mapping[str, float] = DEPOSIT_DIVISORS,
+        may_pick: str = "true",
     ):
-        self._players, self._divisors = usable_players(pool, metrics), divisors
+        self._pools, self._divisors = pools, divisors
         defaults = {"first_iter": F.lit(0), "best_score": F.lit(0.0), "draw_id": F.col("run_id")}
         runs = runs.withColumns({k: v for k, v in defaults.items() if k not in runs.columns})
+        inputs = ["run_id", "slots", "pool_digest", "eligible", *defaults, *SETTING_NAMES]
+        added = {
+            "is_valid": has_valid_settings(),
+            "digest": F.xxhash64(*inputs, F.lit(repr(sorted(divisors.items())))),
+        }
         colonies = (
-            size_colonies(runs, self._players, slots)
-            .withColumn("is_valid", has_valid_settings())
+            enrol(runs, pools, slots, may_pick)
+            .withColumns(added)
             .selectExpr("*", "is_valid AND ant_count > 0 AND iters > first_iter AS is_active")
         )
         self.colonies, self._size = checkpoint_and_measure(
             colonies,
             "coalesce(sum(if(is_active, ant_count * size(slots), 0)), 0) AS n_picks",
-            "coalesce(max(if(is_active, iters - first_iter, 0)), 0) AS n_iters",
+            "greatest(max(if(is_active, iters - first_iter, 0)), 1) AS n_iters",
+            "greatest(max(ant_count), 1) AS n_holders",
+            "coalesce(bit_xor(digest), 0) AS digest",
             save=write_and_reread,
         )
 
     def attempts(
-        self, seed: int = 0, keep: Keep = Keep.RECORDS, earlier: DataFrame | None = None
+        self,
+        seed: int = 0,
+        keep: Keep = Keep.RECORDS,
+        earlier: DataFrame | None = None,
+        snapshots: Snapshots | None = None,
     ) -> DataFrame:
         """Search; return `run_id`, `iter`, `ant`, `score`, `best_so_far` and `picks`.
 
         `best_so_far` is the run's best score at the end of the iteration and `picks` are in
         visiting order. Runs with invalid settings send no ants. The pheromone starts as the
         scored attempts in `earlier` left it. One seed gives the same rows whatever the other runs.
+        A search of the same runs and pools goes on from the last of its `snapshots`.
         """
-        spark, active = self.colonies.sparkSession, self.colonies.where("is_active")
-        state = initial_state(active, self._players, self._divisors).where("size(held) > 0")
-        if earlier is not None:
-            state = update_pheromone(state, earlier)
-        cores, n_picks = spark.sparkContext.defaultParallelism, self._size["n_picks"]
-        n_tasks = max(min(cores, 1 + n_picks // _FEWEST_PICKS), n_picks // _MOST_PICKS)
+        spark, size = self.colonies.sparkSession, self._size
+        cores, n_picks = spark.sparkContext.defaultParallelism, size["n_picks"]
+        n_lanes = max(min(cores, 1 + n_picks // _FEWEST_PICKS), n_picks // _MOST_PICKS)
+        search, loop = BinarySearch(size["n_holders"]), side_session(spark, _LOOP_SETTINGS)
+        active = moved_to(loop, self.colonies).where("is_active")
+        active = active.selectExpr("*", f"int(copy_no % {n_lanes}) AS lane")
+        pools = moved_to(loop, self._pools)
+        packed = checkpoint(deal(active, pools, n_lanes, search, self._divisors))
+        packed.createTempView("packed")
+
+        def search_from(start: DataFrame, n_iters: int) -> DataFrame:
+            states = [moved_to(loop, start).repartitionById(n_lanes, "lane")]
+            for _ in range(n_iters):
+                states.append(iterate(states[-1], _iteration(search, seed, keep)))
+            return _snapshot(states[1:], packed, n_lanes, keep)
+
         with Scratch(spark) as scratch:
-            packed = scratch.save(_pack(active, state, seed))
-            colonies = packed.selectExpr(
-                "*", "first_iter AS iter", "first_best AS best_score", "players.pheromone"
+            snapshots = snapshots or Snapshots(spark, scratch.new_path())
+            state, parts = _first_state(packed, earlier), []
+            if earlier is not None:
+                state = scratch.save(state)
+            for n_done in range(0, size["n_iters"], ITERS_PER_SNAPSHOT):
+                name = f"{size['digest'] % 2**64:016x}-{seed:d}-{keep.name}-{n_done}"
+                n_iters = min(ITERS_PER_SNAPSHOT, size["n_iters"] - n_done)
+                part = snapshots.find(name) or snapshots.save(name, search_from(state, n_iters))
+                last = part.where("pheromone IS NOT NULL").select(*_STATE)
+                state = last.join(active.select(*_COLONY), "run_id")
+                parts.append(part)
+            ants = reduce(DataFrame.unionByName, parts).selectExpr("*", "inline(ants)")
+            return write_and_reread(
+                ants.selectExpr(
+                    "run_id", "iter - 1 AS iter", "ant", "score", "best_score AS best_so_far", "picks"
+                )
             )
-            iterations = [scratch.save(build_lineups(fan_out(colonies, n_tasks)))]
-            while len(iterations) < self._size["n_iters"]:
-                colonies = next_iteration(iterations[-1], packed, n_tasks)
-                iterations.append(scratch.save(build_lineups(fan_out(colonies, n_tasks))))
-            return write_and_reread(_kept(scratch.read_together(iterations), packed, keep))
 
     def results(self, attempts: DataFrame) -> DataFrame:
         """One row per colony with its `status`, its winner and the winner's `lineup`.
@@ -155,9 +216,9 @@ class Search:
                 ELSE 'ok' END AS status""",
         )
 
-    def best(self, seed: int = 0) -> DataFrame:
+    def best(self, seed: int = 0, snapshots: Snapshots | None = None) -> DataFrame:
         """Search and return only the `results`."""
-        return self.results(self.attempts(seed))
+        return self.results(self.attempts(seed, snapshots=snapshots))
 
 
 def ant_steps(search: Search, seed: int = 0) -> DataFrame:

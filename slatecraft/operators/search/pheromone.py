@@ -4,36 +4,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slatecraft.functions import exprs
+from slatecraft.functions.fragments import chained
 from slatecraft.operators.groups import EARLIER_ROWS, join_lookup, window
-from slatecraft.operators.search.records import previous_best, record_lineups
+from slatecraft.operators.search.records import record_lineups
 
 
-def next_iteration(ants: DataFrame, colonies: DataFrame, n_tasks: int) -> DataFrame:
-    """The packed `colonies` that go on, with the `pheromone` and `best_score` their `ants` leave.
+def next_state(ants: str, show_all: bool, with_all_picks: bool) -> str:
+    """From a query of ants, one of each colony's next `iter`, `pheromone` and `best_score`.
 
-    Every level and every pick becomes a row, and the rows are summed per player.
+    Every pick becomes a row, and the rows are summed per player. Of the ants themselves remain the
+    numbers of the `records`, and as `shown` all or only those that beat the earlier iterations.
     """
-    levels = """transform(coalesce(pheromone, array()),
-        (level, place) -> struct(place AS place, level AS level, 0D AS earned, 0 AS boosts))"""
-    picks = """transform(places,
-        place -> struct(place AS place, 0D AS level, score AS earned, int(is_record) AS boosts))"""
-    best = "greatest(score, best_score) AS best"
-    sums = exprs("sum(level) AS level", "sum(earned) AS earned", "sum(boosts) AS boosts")
-    in_place = "sort_array(collect_list(struct(place, level, earned, boosts))) AS sums"
-    updated = """zip_with(sums, players, (sum, player) ->
-        (sum.level * pow(boost, sum.boosts) + sum.earned * player.deposit_share)
-        * (1 - evaporation_rate))"""
-    return (
-        ants.repartition(n_tasks, "run_id")
-        .selectExpr("*", f"score > {previous_best(['run_id'], 'best_score')} AS is_record")
-        .selectExpr("run_id", "iter + 1 AS iter", best, f"inline(concat({levels}, {picks}))")
-        .groupBy("run_id", "iter", "place")
-        .agg(F.expr("max(best) AS best"), *sums)
-        .groupBy("run_id", "iter")
-        .agg(*exprs("max(best) AS best_score", in_place))
-        .join(colonies.repartition(n_tasks, "run_id").hint("merge"), "run_id")
-        .where("iter < iters")
-        .selectExpr("* EXCEPT (sums)", f"{updated} AS pheromone")
+    colony = "own_lane, run_id, iter, best_score, boost, evaporation_rate"
+    shown = f"""if(place < 0, struct(ant, score, if(score > best_score OR {with_all_picks},
+        struct(slot_order, places), NULL) AS lineup), NULL)"""
+    return chained(
+        ants,
+        # The first ant also brings every player's old level. The place -1 stands for an ant itself.
+        f"""SELECT * EXCEPT (lane), lane AS own_lane, explode_outer(concat(
+            if(ant = 0, sequence(0, size(pheromone) - 1), places),
+            if(score > best_score OR {show_all}, array(-1), array()))) AS place""",
+        f"""SELECT {colony}, place, {shown} AS shown, max(get(pheromone, place)) AS level,
+            max(get(deposit_shares, place))
+                * sum(if(ant > 0 OR array_contains(places, place), score, 0D)) AS earned
+            GROUP BY ALL""",
+        f"""SELECT {colony}, sort_array(collect_list(shown)) AS shown,
+            sort_array(collect_list(if(place >= 0, struct(place, level, earned), NULL))) AS players
+            GROUP BY {colony}""",
+        """SELECT *, aggregate(shown, slice(shown, 1, 0), (records, ant) ->
+            if(ant.score > greatest(best_score, try_element_at(records, -1).score),
+                array_append(records, ant), records)) AS records""",
+        # Read through a view, a checkpoint keeps its partitioning only on a column named last here.
+        """SELECT own_lane AS lane, run_id, iter + 1 AS iter, records.ant AS records, shown,
+            greatest(best_score, array_max(records.score)) AS best_score,
+            transform(players, player -> (1D - evaporation_rate) * (player.earned
+                + aggregate(records, player.level, (level, record) ->
+                    if(array_contains(record.lineup.places, player.place), level * boost, level))
+            )) AS pheromone""",
     )
 
 

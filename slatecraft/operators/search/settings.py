@@ -1,6 +1,6 @@
 """The settings of an ant colony search."""
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, fields
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +44,9 @@ class Settings:
         return runs.withColumns(columns)
 
 
+SETTING_NAMES = tuple(setting.name for setting in fields(Settings))
+
+
 def has_valid_settings() -> Column:
     """Whether a run can be searched: a positive `q` and an evaporation rate in [0, 1)."""
     return F.expr("q > 0 AND NOT isnan(q) AND evaporation_rate >= 0 AND evaporation_rate < 1")

@@ -1,14 +1,14 @@
 """The search in two stages: pitchers by projected points, then batters by wOBA with the rest."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from slatecraft.functions.fragments import MONEY, array_sum
 from slatecraft.operators.search.colony_search import Search
 from slatecraft.operators.search.records import winners
-from slatecraft.operators.search.settings import Settings
+from slatecraft.operators.search.settings import DEPOSIT_DIVISORS, Settings
 from slatecraft.session import write_and_reread
 
 
@@ -20,6 +20,7 @@ class Stages:
     pitcher_q: float = Settings.q
     # wOBA is about a thirtieth of projected points, so its deposits get a smaller divisor.
     batter_q: float = 0.35
+    divisors: Mapping[str, float] = field(default_factory=DEPOSIT_DIVISORS.copy)
 
     @property
     def first(self) -> Settings:
@@ -32,31 +33,24 @@ class Stages:
         return Settings(template_id="eight", metric="woba", q=self.batter_q)
 
 
-def _winners(
-    runs: DataFrame, pool: DataFrame, slots: DataFrame, stage: Settings, seed: int
-) -> DataFrame:
-    """Search every run over its own pool."""
-    own = ["*", "run_id AS slate_id"]
-    search = Search(stage.fill(runs.selectExpr(*own)), pool.selectExpr(*own), slots, [stage.metric])
-    return winners(search.attempts(seed))
-
-
 def search_in_two_stages(
     runs: DataFrame,
-    everyone: DataFrame,
-    batters: DataFrame,
+    pools: DataFrame,
     slots: DataFrame,
     stages: Stages = Stages(),
     seed: int = 0,
+    may_pick_first: str = "true",
+    may_pick_second: str = "true",
 ) -> DataFrame:
     """For each run whose first stage has a winner: its `pitchers`, and both stages' outcomes.
 
     Those are `first_batters` and `first_score`, and `second_batters` and `second_score`, which are
-    null without a second winner. `runs` has a `run_id` and may have its own `iters` and `cap`.
-    `everyone` and `batters` are the pools of the two stages, by `run_id`.
+    null without a second winner. `runs` have `run_id` and `slate_id`, and may have their own `iters`
+    and `cap`. All runs and both stages share the packed `pools`; the conditions are as in `Search`.
     """
+    search = Search(stages.first.fill(runs), pools, slots, stages.divisors, may_pick_first)
     first = write_and_reread(
-        _winners(runs, everyone, slots, stages.first, 2 * seed).selectExpr(
+        winners(search.attempts(2 * seed)).selectExpr(
             "run_id",
             "filter(picks, pick -> pick.slot_position = 'SP') AS pitchers",
             "filter(picks, pick -> pick.slot_position != 'SP') AS first_batters",
@@ -64,11 +58,12 @@ def search_in_two_stages(
         )
     )
     money_left = f"cap - {array_sum('pitchers.salary', MONEY)} AS cap"
-    going_on = stages.first.fill(runs).join(first, "run_id")
-    budgets = going_on.selectExpr("run_id", "iters", money_left)
-    is_locked = F.expr("array_contains(pitchers.player_no, player_no)")
-    others = batters.join(first, "run_id").where(~is_locked)
-    second = _winners(budgets, others, slots, stages.second, 2 * seed + 1).selectExpr(
+    going_on = search.colonies.join(first, "run_id").selectExpr(
+        *runs.drop("cap").columns, money_left, "pitchers.player_no AS locked"
+    )
+    may_pick = f"NOT array_contains(locked, player.player_no) AND ({may_pick_second})"
+    search = Search(stages.second.fill(going_on), pools, slots, stages.divisors, may_pick)
+    second = winners(search.attempts(2 * seed + 1)).selectExpr(
         "run_id", "picks AS second_batters", "score AS second_score"
     )
     return first.join(second, "run_id", "left")

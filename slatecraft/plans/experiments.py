@@ -1,4 +1,4 @@
-"""Experiments over the archive: which settings search best, and whose projections pick best."""
+"""Experiments over the archive: which settings search best, and whether a second stage pays."""
 
 import itertools
 import math
@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slatecraft.functions import exprs
-from slatecraft.functions.cells import is_finite
 from slatecraft.functions.fragments import MONEY
-from slatecraft.operators.groups import join_lookup, window
+from slatecraft.operators.groups import window
 from slatecraft.operators.results import with_actual_points
 from slatecraft.operators.search.colony_search import Search
+from slatecraft.operators.search.packing import pack_pools
 from slatecraft.operators.search.settings import Settings
 from slatecraft.operators.search.stages import Stages, search_in_two_stages
 from slatecraft.session import checkpoint, write_and_reread
@@ -25,10 +25,10 @@ BACKTEST_CAPS = (45000, 50000, 55000)
 _TUNED = ["alpha", "beta", "evaporation_rate"]
 
 
-def _trial(runs: DataFrame, pool: DataFrame, slots: DataFrame, seed: int) -> DataFrame:
+def _trial(runs: DataFrame, pools: DataFrame, slots: DataFrame, seed: int) -> DataFrame:
     """Per setting, how its winners compare with the best that any setting found per slate."""
     runs = runs.selectExpr("*", f"concat_ws('|', slate_id, {', '.join(_TUNED)}) AS run_id")
-    results = Search(runs, pool, slots, [Settings.metric]).best(seed)
+    results = Search(runs, pools, slots).best(seed)
     # A slate has one row per setting, so the grid bounds this window.
     top = "max(score) OVER (PARTITION BY slate_id)"
     return (
@@ -60,7 +60,7 @@ def tune_settings(
     settings = F.lit([[float(value) for value in row] for row in grid])
     columns = [f"setting[{i}] AS {name}" for i, name in enumerate(_TUNED)]
     by_merit = window(["iters"], ", ".join(["mean_ratio DESC", *_TUNED]))
-    n_kept, stages = len(grid), []
+    pools, n_kept, stages = pack_pools(pool, [Settings.metric]), len(grid), []
     for stage, iters in enumerate(budgets, 1):
         runs = (
             slates.withColumn("settings", settings)
@@ -69,7 +69,7 @@ def tune_settings(
         )
         n_kept = 1 if stage == len(budgets) else math.ceil(n_kept / one_in)
         ranked = checkpoint(
-            _trial(runs, pool, slots, seed)
+            _trial(runs, pools, slots, seed)
             .selectExpr(f"{stage} AS stage", "*", f"row_number() OVER ({by_merit}) AS place")
             .selectExpr("*", f"place <= {n_kept} AS is_kept")
         )
@@ -78,58 +78,6 @@ def tune_settings(
     return reduce(DataFrame.unionByName, stages)
 
 
-def _with_forecast(players: DataFrame) -> DataFrame:
-    """Add `forecast`: the predicted score on the site's own scale, else the site's projection.
-
-    Sites score by rules of their own. Scaling each slate's predictions to the same total as its
-    projections keeps them comparable with those of pitchers and unlinked players.
-    """
-    scales = (
-        players.where(is_finite("predicted_score") & is_finite("proj_points"))
-        .groupBy("slate_id")
-        .agg(F.expr("round(try_divide(sum(proj_points), sum(predicted_score)), 9) AS scale"))
-    )
-    return join_lookup(players, scales, ["slate_id"], "left").selectExpr(
-        "*", "coalesce(predicted_score * scale, proj_points) AS forecast"
-    )
-
-
-def forecast_driven_lineups(
-    slates: DataFrame,
-    pool: DataFrame,
-    forecasts: DataFrame,
-    results: DataFrame,
-    slots: DataFrame,
-    seed: int = 0,
-) -> DataFrame:
-    """Search every slate on the site's projections and on `forecast_pools`; compare real points.
-
-    Both searches of a slate get the same random numbers, so only the projections set them apart.
-    One row per slate: for either lineup its players, the points that they have in `slate_results`
-    and how many of them have any.
-    """
-    players = write_and_reread(pool.join(forecasts, ["slate_id", "player_no"], "left"))
-    sides = {"site": "proj_points", "forecast": "forecast"}
-    metrics = list(sides.values())
-    runs = slates.select("slate_id", "template_id", F.explode(F.lit(metrics)).alias("metric"))
-    runs = runs.selectExpr("*", "concat_ws('|', slate_id, metric) AS run_id", "slate_id AS draw_id")
-    best = Search(runs, _with_forecast(players), slots, metrics).best(seed).where("status = 'ok'")
-    lineups = best.selectExpr("slate_id", "metric", "sort_array(lineup.player_no) AS player_nos")
-    shown = {"player_nos": "player_nos", "points": "actual_points", "n_scored": "n_scored"}
-    side_by_side = (
-        f"max({column}) FILTER (WHERE metric = '{metric}') AS {side}_{name}"
-        for name, column in shown.items()
-        for side, metric in sides.items()
-    )
-    outcomes = with_actual_points(lineups, results).groupBy("slate_id").agg(*exprs(*side_by_side))
-    return (
-        slates.select("slate_id", "site", "slate_date")
-        .join(outcomes, "slate_id", "left")
-        .fillna(0, ["site_n_scored", "forecast_n_scored"])
-        .selectExpr("*", "round(forecast_points - site_points, 6) AS advantage")
-    )
-
-
 def backtest_two_stages(
     slates: DataFrame,
     pool: DataFrame,
@@ -148,8 +96,8 @@ def backtest_two_stages(
     runs = slates.where(F.col("template_id") == stages.first.template_id)
     runs = runs.select("slate_id", each_cap)
     runs = runs.withColumn("run_id", F.concat_ws("|", "slate_id", "cap"))
-    players = runs.drop("cap").join(pool, "slate_id").drop("slate_id")
-    searched = search_in_two_stages(runs.drop("slate_id"), players, players, slots, stages, seed)
+    pools = pack_pools(pool.join(runs, "slate_id", "left_semi"))
+    searched = search_in_two_stages(runs, pools, slots, stages, seed)
     outcomes = tried = write_and_reread(runs.join(searched, "run_id", "left"))
     columns = ["slate_id", "cap", "sort_array(pitchers.player_no) AS pitcher_nos"]
     for stage in ("first", "second"):

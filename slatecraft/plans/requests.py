@@ -6,31 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slatecraft.operators.lineups.attempts import names_line, with_line_no
-from slatecraft.operators.pools import DEFAULT_AB_MIN, is_denied, qualified_batters
+from slatecraft.operators.pools import DEFAULT_AB_MIN, REQUEST_TRAITS, is_not_denied, is_qualified
+from slatecraft.operators.search.packing import pack_pools
 from slatecraft.operators.search.settings import Settings
 from slatecraft.operators.search.stages import Stages, search_in_two_stages
 from slatecraft.plans.loading import load_pools
 from slatecraft.session import checkpoint, write_and_reread
+from slatecraft.sources.committed import CommittedLines, CommittedTable
 from slatecraft.sources.projections import projection_saves
-from slatecraft.sources.stored import IDS_PER_PARTITION, StoredLines, StoredTable, range_of
+from slatecraft.sources.stored import IDS_PER_PARTITION, range_of
 from slatecraft.sources.tables import SCHEMAS
 
 _ROSTER = ("folder", "request_id")
 _PLAYER_COLUMNS = ("player_no", "name", "team", "opposing_team", "salary", "proj_points", "woba")
 
 
-def roster_table(spark: SparkSession, output: str) -> StoredTable:
+def roster_table(spark: SparkSession, output: str) -> CommittedTable:
     """The roster of every request that got one, slot by slot."""
     schema = """folder string, request_id bigint, slot string, slot_position string, line_no int,
         player_no int, name string, team string, opposing_team string, salary decimal(18,2),
         proj_points double, woba double, request_range bigint"""
-    return StoredTable(spark, f"{output}/rosters", schema, ["request_range"], sort_by=_ROSTER)
+    return CommittedTable(spark, f"{output}/rosters", schema, ["request_range"], sort_by=_ROSTER)
 
 
-def roster_lines(spark: SparkSession, output: str) -> StoredLines:
+def roster_lines(spark: SparkSession, output: str) -> CommittedLines:
     """Each roster as a file of one line of names, with its request's id in the path."""
     schema = "request_range bigint, request_id bigint, line string"
-    return StoredLines(spark, f"{output}/roster_names", schema, ["request_range", "request_id"])
+    index = ["request_range", "request_id"]
+    return CommittedLines(spark, f"{output}/roster_names", schema, index, in_folders=True)
 
 
 def _slot_by_slot(outcomes: DataFrame, pools: DataFrame, template: DataFrame) -> DataFrame:
@@ -65,12 +68,13 @@ def two_stage_rosters(
     The deny list applies to both stages; the allow list and the at-bat minimum only to batters.
     """
     requests = requests.fillna({"iters": Settings.iters}).withColumn("run_id", F.col("request_id"))
-    everyone = requests.join(pools, "folder").where(~is_denied())
-    runs, batters = requests.select("run_id", "iters"), qualified_batters(requests, pools)
+    runs, players = (rows.withColumnRenamed("folder", "slate_id") for rows in (requests, pools))
+    packed = pack_pools(players, traits=REQUEST_TRAITS)
+    rules = is_not_denied("player"), is_qualified("player")
     pooled = pools.where("player_no = 0").selectExpr("folder", "true AS has_pool")
     outcomes = (
         requests.join(pooled, "folder", "left")
-        .join(search_in_two_stages(runs, everyone, batters, slots, stages, seed), "run_id", "left")
+        .join(search_in_two_stages(runs, packed, slots, stages, seed, *rules), "run_id", "left")
         .selectExpr(
             "folder",
             "request_id",
@@ -103,9 +107,9 @@ def serve_requests(
     request_range = range_of("request_id", requests_per_partition).alias("request_range")
     served = requests.select(request_range, "request_id")
     rosters = outcomes.where("status = 'ok'").select("*", request_range)
-    roster_table(spark, output).replace_keys(rosters, served)
+    roster_table(spark, output).replace(rosters, served)
     lines = rosters.groupBy(*served.columns).agg(names_line().alias("line"))
-    roster_lines(spark, output).replace_keys(lines, served)
+    roster_lines(spark, output).replace(lines, served)
     return outcomes.drop("folder")
 
 

@@ -1,18 +1,19 @@
 """From saved pages to lineups: one search per slate, or a sweep over alpha."""
 
 import datetime
-from collections.abc import Sequence
-from dataclasses import fields
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slatecraft.functions.paths import month_of
 from slatecraft.operators.search.colony_search import Search
-from slatecraft.operators.search.settings import Settings
-from slatecraft.plans.loading import load_pools, store_pools
-from slatecraft.plans.searches import in_waves, winner_table
-from slatecraft.session import checkpoint, write_and_reread
+from slatecraft.operators.search.packing import pack_pools
+from slatecraft.operators.search.settings import DEPOSIT_DIVISORS, SETTING_NAMES, Settings
+from slatecraft.plans.loading import add_pools, load_pools
+from slatecraft.plans.searches import in_waves, search_wave, winner_schema
+from slatecraft.session import Snapshots, checkpoint, write_and_reread
+from slatecraft.sources.committed import CommittedTable
 from slatecraft.sources.page_files import select_slates
 from slatecraft.sources.projections import projection_saves, slate_folders
 from slatecraft.sources.stored import StoredTable
@@ -30,6 +31,12 @@ def unsolved_table(spark: SparkSession, output: str) -> StoredTable:
     return StoredTable(spark, f"{output}/unsolved_slates", schema, ["month"])
 
 
+def sweep_winner_table(spark: SparkSession, output: str) -> CommittedTable:
+    """The finished searches of all sweeps, by the date of their slate."""
+    schema = f"{winner_schema('string')}, slate_date date"
+    return CommittedTable(spark, f"{output}/sweep_winners", schema, ["slate_date"], ["run_id"])
+
+
 def _named_lineups(results: DataFrame, pool: DataFrame) -> DataFrame:
     """One row per result and slot, with the player's name."""
     names = pool.select("slate_id", "player_no", "name", "proj_points")
@@ -58,6 +65,7 @@ def single_stage_lineups(
     seed: int = 0,
     site: str = ONE_PITCHER_SITE,
     settings: Settings = Settings(),
+    divisors: Mapping[str, float] = DEPOSIT_DIVISORS,
 ) -> DataFrame:
     """The best lineup that one search finds for each of a site's slates, slot by slot.
 
@@ -68,7 +76,8 @@ def single_stage_lineups(
         load_pools(projection_saves(pages), output).withColumnRenamed("folder", "slate_id")
     )
     runs = settings.fill(pool.where("player_no = 0").selectExpr("slate_id AS run_id", "slate_id"))
-    results = checkpoint(Search(runs, pool, slots, [settings.metric]).best(seed))
+    search = Search(runs, pack_pools(pool, [settings.metric]), slots, divisors)
+    results = checkpoint(search.best(seed))
     folders = slate_folders(pages).withColumn("month", month_of("folder"))
     problems = (
         folders.join(results.selectExpr("slate_id AS folder", "status"), "folder", "left")
@@ -89,23 +98,28 @@ def alpha_sweep(
     settings: Settings = SWEEP_SETTINGS,
     alphas: Sequence[float] = SWEEP_ALPHAS,
     wave_size: int | None = None,
+    divisors: Mapping[str, float] = DEPOSIT_DIVISORS,
 ) -> DataFrame:
     """Search each of a site's slates once per alpha, over a pool that is stored once.
 
-    A search is identified by its folder, all of its settings and the seed. Pools and searches
-    that are already stored are skipped, so a sweep can be stopped and started again.
+    A search is identified by its folder, all of its settings and the seed. Pools and searches that
+    are already stored are skipped, and those that a stop interrupted go on from their last snapshot.
+    No stored file of other dates is opened.
     """
-    pages = select_slates(pages, [site], dates)
-    stored = store_pools(pages, output).where(F.col("site") == site)
+    wanted = F.col("site") == site
     if dates is not None:
-        stored = stored.where(F.col("slate_date").isin(list(dates)))
-    pool = stored.withColumnRenamed("folder", "slate_id")
+        wanted &= F.col("slate_date").isin(list(dates))
+    stored = add_pools(select_slates(pages, [site], dates), output).read(wanted)
+    pool = write_and_reread(stored.withColumnRenamed("folder", "slate_id"))
 
     each_alpha = F.explode(F.lit(sorted(set(map(float, alphas))))).alias("alpha")
-    runs = settings.fill(pool.where("player_no = 0").select("slate_id", each_alpha))
-    names = [setting.name for setting in fields(Settings)]
-    runs = runs.withColumn("run_id", F.concat_ws("|", "slate_id", *names, F.lit(seed)))
-    finished = winner_table(pages.sparkSession, f"{output}/sweep_winners", "string")
-    for _, wave in in_waves(finished.missing(runs, ["run_id"]), wave_size):
-        finished.append(Search(wave, pool, slots, [settings.metric]).best(seed))
-    return _named_lineups(finished.read().join(runs, "run_id", "left_semi"), pool)
+    runs = settings.fill(pool.where("player_no = 0").select("slate_id", "slate_date", each_alpha))
+    shared = [seed, *(f"{position}:{float(n)}" for position, n in sorted(divisors.items()))]
+    run_id = F.concat_ws("|", "slate_id", *SETTING_NAMES, *map(F.lit, shared))
+    runs = runs.withColumn("run_id", run_id)
+    finished = sweep_winner_table(pages.sparkSession, output)
+    for _, wave in in_waves(runs, finished, wave_size):
+        with Snapshots(pages.sparkSession, f"{output}/snapshots") as snapshots:
+            search = search_wave(wave, pool, slots, [settings.metric], divisors)
+            finished.append(search.best(seed, snapshots))
+    return _named_lineups(finished.read(runs.select("slate_date", "run_id")), pool)

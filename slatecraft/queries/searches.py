@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from slatecraft.operators.search import colonies, optimum, selection
 from slatecraft.operators.search.colony_search import Search, ant_steps
+from slatecraft.operators.search.packing import pack_pools
 from slatecraft.operators.search.settings import Settings
 from slatecraft.plans import experiments, requests, searches, slates
 from slatecraft.queries.search_logs import read_search_log
@@ -87,14 +88,14 @@ def random_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every step of every ant in a first iteration over each archived slate."""
     archived, pool, slots = _archive(spark, data_dir)
     runs = _one_run_each(archived).withColumn("iters", F.lit(1))
-    steps = ant_steps(Search(runs, pool, slots, [Settings.metric]))
+    steps = ant_steps(Search(runs, pack_pools(pool, [Settings.metric]), slots))
     return steps.withColumnRenamed("run_id", "slate_id").drop("iter")
 
 
 def build_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every step of every ant in the first iteration of each requested run."""
     runs, pool, slots = read_tables(spark, data_dir, "search_runs", "pool_players", "lineup_slots")
-    search = Search(runs.withColumn("iters", F.lit(1)), pool, slots)
+    search = Search(runs.withColumn("iters", F.lit(1)), pack_pools(pool), slots)
     return ant_steps(search).drop("iter")
 
 

@@ -1,9 +1,10 @@
 """Session settings, and the shared folder in which jobs keep intermediate results."""
 
 import functools
+import itertools
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 from typing import Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -42,6 +43,26 @@ def build_session(
     return builder.config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session on the same executors that differs from `spark` only in `settings`.
+
+    A job that needs its own way of planning works there, and so affects no other thread.
+    """
+    side = spark.newSession()
+    for name, value in (spark.conf.getAll | settings).items() - side.conf.getAll.items():
+        side.conf.set(name, value)
+    return side
+
+
+def moved_to(session: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same rows, planned by another session of the application."""
+    name = f"moved_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(name)
+    moved = session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    session.catalog.dropGlobalTempView(name)
+    return moved
+
+
 @functools.cache
 def _local_folder() -> tempfile.TemporaryDirectory:
     """This process's own temporary folder, which lasts until the process ends."""
@@ -99,7 +120,7 @@ class Scratch:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = new_work_folder(spark, "scratch")
-        self._tables: list[DataFrame] = []
+        self._numbers = itertools.count()
 
     def __enter__(self) -> Self:
         return self
@@ -108,15 +129,49 @@ class Scratch:
         files, folder = hadoop_path(self._spark, self._folder)
         files.delete(folder, True)
 
+    def new_path(self) -> str:
+        """An unused path inside the folder."""
+        return f"{self._folder}/{next(self._numbers)}"
+
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once, into a table that outlives any executor."""
-        self._tables.append(_through_parquet(rows, f"{self._folder}/{len(self._tables)}"))
-        return self._tables[-1]
+        return _through_parquet(rows, self.new_path())
+
+
+class Snapshots:
+    """Named intermediate tables under `folder`, which a job finds again after a stop.
+
+    If the `with` block ends well, the tables that it wrote itself are removed.
+    """
+
+    _MARK = "_COMPLETE"
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
+        self._written: list[str] = []
+
+    def __enter__(self) -> Self:
+        return self
 
-    def read_together(self, saved: Sequence[DataFrame]) -> DataFrame:
-        """The rows of several results of `save`, which have one schema, in a single scan."""
-        paths = [f"{self._folder}/{self._tables.index(table)}" for table in saved]
-        return self._spark.read.schema(saved[0].schema).parquet(*paths)
+    def __exit__(self, error_type, *error) -> None:
+        for path in () if error_type else self._written:
+            files, folder = hadoop_path(self._spark, path)
+            files.delete(folder, True)
+
+    def find(self, name: str) -> DataFrame | None:
+        """The table of that name, if one was ever written to its end."""
+        files, pattern = hadoop_path(self._spark, f"{self._folder}/{name}.*/{self._MARK}")
+        marks = files.globStatus(pattern)
+        return self._spark.read.parquet(str(marks[0].getPath().getParent())) if marks else None
+
+    def save(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write and reread `rows`. The name must stand for all that they depend on."""
+        path = f"{self._folder}/{name}.{uuid.uuid4().hex}"
+        self._written.append(path)
+        rows.write.parquet(path)
+        files, mark = hadoop_path(self._spark, f"{path}/{self._MARK}")
+        files.createNewFile(mark)
+        return self._spark.read.schema(rows.schema).parquet(path)
 
 
 def hadoop_path(spark: SparkSession, path: str):

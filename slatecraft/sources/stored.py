@@ -1,10 +1,13 @@
-"""The tables that jobs keep: plain Parquet or text, written so that a rerun is harmless."""
+"""Plain Parquet folders for ledgers and reports, written so that a rerun is harmless.
+
+Results that a rerun could not restore are kept in a `committed.CommittedTable` instead.
+"""
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -57,7 +60,8 @@ class StoredTable:
         """The stored rows. With `only`, no other values of the first partition are even listed."""
         if not self.has_data(only):
             return empty_table(self.spark, self.schema)
-        return self._load(self.spark.read.option("basePath", self.path), self._folders(only))
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(self._folders(only)).select(*self._columns())
 
     def missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Those of `rows` whose key is not stored yet."""
@@ -117,30 +121,5 @@ class StoredTable:
         schema = self.schema
         return (StructType.fromDDL(schema) if isinstance(schema, str) else schema).names
 
-    def _load(self, reader: DataFrameReader, folders: str) -> DataFrame:
-        return reader.schema(self.schema).parquet(folders).select(*self._columns())
-
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.select(*self._columns()).write.format("parquet").partitionBy(*self.partition_by)
-
-
-class StoredLines(StoredTable):
-    """UTF-8 text files without header or quoting.
-
-    A line is the columns that are not in the path, joined by tabs. Only the last may hold a tab.
-    """
-
-    def _load(self, reader: DataFrameReader, folders: str) -> DataFrame:
-        types = {field.name: field.dataType for field in StructType.fromDDL(self.schema)}
-        parts = F.split("value", "\t", len(self._in_line()))
-        found = {name: parts[number] for number, name in enumerate(self._in_line())}
-        in_path = [f"{name} {types[name].simpleString()}" for name in self.partition_by]
-        lines = reader.schema(", ".join(["value string", *in_path])).text(folders)
-        return lines.withColumns(found).select(*(F.col(n).cast(t) for n, t in types.items()))
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        lines = rows.select(F.concat_ws("\t", *self._in_line()), *self.partition_by)
-        return lines.write.format("text").partitionBy(*self.partition_by)
-
-    def _in_line(self) -> list[str]:
-        return [name for name in self._columns() if name not in self.partition_by]

@@ -3,6 +3,7 @@
 import shutil
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from slatecraft.operators.lineups.attempts import ATTEMPT
 from slatecraft.operators.lineups.progress import pending_runs
+from slatecraft.operators.search import colony_search
 from slatecraft.operators.search.colony_search import Search
 from slatecraft.operators.search.settings import Settings
 from slatecraft.operators.search.stages import Stages
@@ -19,6 +21,7 @@ from slatecraft.queries import search_logs_sql, seasons_sql
 from slatecraft.queries import searches as search_queries
 from slatecraft.queries.pages import qualified_batters
 from slatecraft.queries.search_logs import read_search_log
+from slatecraft.sources.committed import CommittedTable
 from slatecraft.sources.tables import read_table
 from tests.support import page_model
 from tests.support import lineup_model as model
@@ -45,8 +48,9 @@ def pools(data_dir) -> dict:
     return grouped(page_model.pools(page_model.projection_history(data_dir)), "folder")
 
 
-def stored_lines(folder: str) -> dict[int, str]:
-    files = data_files(folder)
+def stored_lines(table: CommittedTable) -> dict[int, str]:
+    unlisted = {Path(table.path, "data", row.path) for row in table.unlisted_files().collect()}
+    files = data_files(f"{table.path}/data") - unlisted
     return {int(file.parent.name.partition("=")[2]): file.read_text("utf-8") for file in files}
 
 
@@ -107,12 +111,37 @@ def test_a_restarted_sweep_skips_stored_work_and_ends_the_same(spark, slots, tmp
     early_files = data_files(tmp_path / "stopped")
     assert_same_rows(sweep("stopped"), rows_of(sweep("unbroken", wave_size=2)))
     assert early_files < data_files(tmp_path / "stopped")
-    assert spark.read.parquet(str(tmp_path / "stopped/sweep_winners")).count() == 4
+    assert slates.sweep_winner_table(spark, str(tmp_path / "stopped")).read().count() == 4
 
 
-def test_runs_come_in_waves_by_default(spark):
+def test_a_sweep_goes_on_from_its_last_snapshot_and_opens_no_other_date(spark, slots, tmp_path):
+    pages = frame(spark, "slate_pages", slate_saves(SOLO[0]) + slate_saves(SOLO[1]))
+    iterate = colony_search.iterate
+
+    def sweep(folder: str, day: int, n_iters_allowed: int) -> list[dict]:
+        allowed = [iterate] * n_iters_allowed
+        with patch.object(colony_search, "iterate", lambda *args: allowed.pop()(*args)):
+            output, days = str(tmp_path / folder), [date(2016, 6, day)]
+            lineups = slates.alpha_sweep(pages, slots, output, days, settings=Settings(iters=7))
+        assert not allowed
+        return rows_of(lineups)
+
+    with patch.object(colony_search, "ITERS_PER_SNAPSHOT", 2), pytest.raises(IndexError):
+        sweep("stopped", 1, n_iters_allowed=5)
+    with patch.object(colony_search, "ITERS_PER_SNAPSHOT", 2):
+        assert_same_rows(sweep("stopped", 1, n_iters_allowed=3), sweep("unbroken", 1, 7))
+    assert not data_files(tmp_path / "unbroken/snapshots")
+
+    for table in ("pools", "sweep_winners"):
+        for file in data_files(tmp_path / "unbroken" / table / "data"):
+            file.write_text("corrupted on purpose, so that opening it fails")
+    assert len(sweep("unbroken", 2, 7)) == 11 * 9
+
+
+def test_runs_come_in_waves_by_default(spark, output):
     wave_size = searches.RUNS_PER_CORE * spark.sparkContext.defaultParallelism
-    waves = searches.in_waves(spark.range(3 * wave_size).toDF("run_id"))
+    runs = spark.range(3 * wave_size).toDF("run_id")
+    waves = searches.in_waves(runs, searches.winner_table(spark, output))
     sizes = [wave.count() for _, wave in waves]
     assert sum(sizes) == 3 * wave_size and sizes == pytest.approx([wave_size] * 3, rel=0.2)
 
@@ -161,12 +190,12 @@ def test_a_request_replaces_only_its_own_output(spark, slots, output):
     assert statuses == {1: "ok", 2: "ok", 3: "no_batters", 4: "no_pitchers", 5: "no_pool", 6: "ok"}
     first = sorted(grouped(served, "request_id")[1], key=lambda pick: pick["line_no"])
     assert {pick["team"] for pick in first[2:]} == {"BBB"}
-    before = stored_lines(f"{output}/roster_names")
+    before = stored_lines(requests.roster_lines(spark, output))
     assert before.keys() == {1, 2, 6}
     assert before.pop(1) == ",".join(pick["name"] for pick in first) + "\n"
 
     requests.serve_request(pages, slots, output, DUO, iters=1, allow_teams=["AAA"], request_id=1)
-    assert stored_lines(f"{output}/roster_names") == before
+    assert stored_lines(requests.roster_lines(spark, output)) == before
     stored = requests.roster_table(spark, output).read().drop("folder", "request_range")
     kept = [row for row in served if row.pop("status") == "ok" and row["request_id"] != 1]
     assert_same_rows(stored, kept)
@@ -262,7 +291,8 @@ def test_a_run_that_loses_its_winner_loses_its_rows(spark, odd_dir, output, stor
     after = rows_of(store(replace(log, ants=failed), output, 2))
     rewritten = {row.run_id for row in failed.select("run_id").collect()}
     assert_same_rows(after, [row for row in before if row["run_id"] not in rewritten])
-    assert len(after) < len(before) and len(data_files(output) - files) == 1
+    added = [file for file in data_files(output) - files if "manifests" not in file.parts]
+    assert len(after) < len(before) and len(added) == 1
 
 
 def test_starts_table_is_free_of_batch_order_and_spares_other_seasons(spark, odd_dir, output):

@@ -9,9 +9,10 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from slatecraft.operators.search import optimum
+from slatecraft.operators.search import colony_search, optimum
 from slatecraft.operators.search.colonies import initial_state, size_colonies, usable_players
 from slatecraft.operators.search.colony_search import Keep, Search
+from slatecraft.operators.search.packing import pack_pools
 from slatecraft.operators.search.pheromone import update_pheromone
 from slatecraft.operators.search.settings import Settings
 from slatecraft.queries import searches
@@ -50,7 +51,7 @@ def small_inputs(spark, n_runs: int, **settings):
         spark.range(n_runs).selectExpr("id AS run_id", "1L AS slate_id")
     )
     slots = frame(spark, "lineup_slots", [("small", *slot) for slot in TEMPLATE.items()])
-    return runs, frame(spark, "pool_players", POOL), slots
+    return runs, pack_pools(frame(spark, "pool_players", POOL)), slots
 
 
 def assert_near_expectation(observed: int, chances: list[float]) -> None:
@@ -60,7 +61,7 @@ def assert_near_expectation(observed: int, chances: list[float]) -> None:
 
 def test_ants_build_lineups_with_the_exact_chances(spark):
     # With a beta of 90 some weights vanish in a sum with others; with 400 no double holds them.
-    cases = [(1.5, CAP), (90.0, CAP), (90.0, 89), (400.0, 89)]
+    cases = [(1.5, CAP), (3.0, 80), (90.0, CAP), (90.0, 89), (400.0, 89)]
     runs, pool, slots = small_inputs(spark, 2000 * len(cases), iters=1)
     case = F.expr(f"int(run_id % {len(cases)})")
     betas, caps = (F.lit(list(values)) for values in zip(*cases))
@@ -121,6 +122,61 @@ def test_records_and_best_so_far_follow_the_scores(spark):
                 assert best == ant["score"]
 
 
+@pytest.fixture
+def checkpointed(monkeypatch) -> list:
+    """The executed plans of all that a search checkpoints, each with its result."""
+    seen, checkpoint = [], colony_search.checkpoint
+
+    def spy(rows):
+        seen.append((rows._jdf.queryExecution().executedPlan(), checkpoint(rows)))
+        return seen[-1][1]
+
+    monkeypatch.setattr(colony_search, "checkpoint", spy)
+    return seen
+
+
+def test_an_iteration_shuffles_nothing_and_writes_only_contenders(spark, checkpointed):
+    Search(*small_inputs(spark, 4000, iters=3)).attempts()
+    (first, _), (_, before), (plan, after) = checkpointed[1:]
+    assert first.toString().count("Exchange") == 1 and "Exchange" not in plan.toString()
+    assert after.rdd.getNumPartitions() > 1
+    halvings = [line for line in plan.toString().splitlines() if " AS low#" in line]
+    assert len(halvings) >= 2 and all("*(" in line.partition("Project")[0] for line in halvings)
+    written = after.selectExpr("run_id", "inline(shown)").join(before, "run_id")
+    assert written.where("score <= best_score").isEmpty()
+
+
+def test_runs_share_a_packed_pool_and_pick_by_their_own_bitmaps(spark, checkpointed):
+    def pool_rows_shuffled(plan) -> int:
+        children = plan.children()
+        own = 0
+        if plan.nodeName() == "Exchange" and "players" in plan.schema().fieldNames():
+            own = plan.metrics().apply("shuffleRecordsWritten").value()
+        return own + sum(pool_rows_shuffled(children.apply(i)) for i in range(children.size()))
+
+    for n_runs in (2, 1000):
+        runs, pools, slots = small_inputs(spark, n_runs, iters=1)
+        search = Search(runs, pools, slots, may_pick="player.player_no != run_id % 2 * 30000")
+        picks = search.attempts(keep=Keep.PICKS).selectExpr("run_id % 2 AS kind", "inline(picks)")
+    catchers = picks.where("player_no <= 30000").select("kind", "player_no").distinct()
+    assert sorted(catchers.collect()) == [(0, 30_000), (1, 0)]
+    few, many = (pool_rows_shuffled(plan) for plan, _ in checkpointed[::2])
+    assert 0 < few == many
+
+
+def test_the_loop_follows_the_replayed_pheromone_under_other_divisors(spark, checkpointed):
+    runs, pools, slots = small_inputs(spark, 10, iters=3, q=0.5)
+    divisors, players = {"OF": 2, "C": 5}, usable_players(frame(spark, "pool_players", POOL))
+    attempts = Search(runs, pools, slots, divisors).attempts(keep=Keep.PICKS)
+    start = initial_state(size_colonies(runs, players, slots), players, divisors)
+    replayed = update_pheromone(start, attempts.selectExpr("*", "picks.player_no AS player_nos"))
+    last = checkpointed[-1][1].join(checkpointed[0][1], "run_id")
+    assert_same_rows(
+        last.selectExpr("run_id", "inline(arrays_zip(player_nos, pheromone)) (player_no, pheromone)"),
+        rows_of(replayed.where("salary > 1").select("run_id", "player_no", "pheromone")),
+    )
+
+
 def test_lineups_stay_legal_when_weights_overflow(spark):
     search = Search(*small_inputs(spark, 20, iters=20, alpha=150.0, boost=1e6))
     for ant in rows_of(search.attempts(keep=Keep.PICKS).where("score != 0")):
@@ -128,7 +184,7 @@ def test_lineups_stay_legal_when_weights_overflow(spark):
 
 
 def test_pheromone_is_boosted_then_deposited_then_evaporated(spark):
-    runs, pool, slots = small_inputs(spark, 1)
+    (runs, _, slots), pool = small_inputs(spark, 1), frame(spark, "pool_players", POOL)
     state = initial_state(size_colonies(runs, usable_players(pool), slots), usable_players(pool))
     schema = "run_id bigint, iter int, ant int, score double, player_nos array<int>"
     attempts = frame(spark, schema, [(0, 0, 0, 35.0, [0, 60_000, 120_000]), (0, 0, 1, 0.0, [])])
@@ -141,8 +197,9 @@ def test_pheromone_is_boosted_then_deposited_then_evaporated(spark):
 def test_a_run_depends_on_its_seed_and_on_nothing_else(spark, data_dir):
     runs, pool, slots = read_tables(spark, data_dir, "search_runs", "pool_players", "lineup_slots")
     runs = runs.withColumn("iters", F.least("iters", F.lit(10)))
-    together = rows_of(Search(runs, pool, slots).attempts(seed=5).where("run_id % 7 = 0"))
-    apart = Search(runs.where("run_id % 7 = 0"), pool.orderBy("name").repartition(5), slots)
+    some = F.expr("run_id % 7 = 0")
+    together = rows_of(Search(runs, pack_pools(pool), slots).attempts(seed=5).where(some))
+    apart = Search(runs.where(some), pack_pools(pool.orderBy("name").repartition(5)), slots)
     assert_same_rows(apart.attempts(seed=5), together)
     assert {ant["score"] for ant in rows_of(apart.attempts(seed=6))} != {
         ant["score"] for ant in together
