@@ -52,3 +52,37 @@ def flat(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
 def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """The reverse of `flat`."""
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The indexes of several runs, end to end."""
+    return np.repeat(starts - starts_of(lengths), lengths) + np.arange(lengths.sum())
+
+
+class Tokens:
+    """The runs of bytes between ASCII `separators`, of all `texts` end to end, with A to Z lowered.
+
+    A line feed always separates. `values` are the tokens and `per_text` says how many each text has.
+    """
+
+    def __init__(self, texts: pa.Array, separators: bytes):
+        encoded = texts.cast(pa.large_binary())
+        self._joined = b"\n".join(encoded.to_numpy(zero_copy_only=False)).lower()
+        is_inside = ~self._is_one_of(separators)
+        edges = np.flatnonzero(np.diff(is_inside, prepend=False, append=False))
+        self._starts = edges[::2]
+        offsets = np.append(0, np.cumsum(edges[1::2] - self._starts))
+        buffers = map(pa.py_buffer, (offsets, np.frombuffer(self._joined, np.uint8)[is_inside]))
+        self.values = pa.Array.from_buffers(pa.large_binary(), len(self._starts), [None, *buffers])
+        text_starts = starts_of(pc.binary_length(encoded).to_numpy() + 1)
+        self.per_text = np.diff(np.searchsorted(self._starts, text_starts), append=len(self._starts))
+
+    def _is_one_of(self, characters: bytes) -> np.ndarray:
+        table = bytes(byte in characters + b"\n" for byte in range(256))
+        return np.frombuffer(self._joined.translate(table), bool)
+
+    def follows_any(self, marks: bytes) -> np.ndarray:
+        """Whether a line ends, or one of `marks` stands, between each token and the one before."""
+        follows = np.zeros(len(self._starts) + 1, bool)
+        follows[np.searchsorted(self._starts, np.flatnonzero(self._is_one_of(marks)))] = True
+        return follows[:-1]
