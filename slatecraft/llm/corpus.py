@@ -11,6 +11,7 @@ from slatecraft.sources.tables import table_path
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "benchmark": "item_id bigint, text string",
+    "pages": "page_id bigint, url string, html string",
     "labels": "doc_id bigint, quality int, toxic int",
 }
 
