@@ -6,10 +6,12 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slatecraft.llm.collocations import mine_collocations
 from slatecraft.llm.corpus import in_fold, read_corpus
 from slatecraft.llm.decontamination import flag_contaminated
 from slatecraft.llm.language_id import fit_language_filters, identify_language
 from slatecraft.llm.language_model import score_documents
+from slatecraft.llm.lexical_search import rank_documents
 from slatecraft.llm.licenses import scan_licenses
 from slatecraft.llm.line_dedup import deduplicate_lines
 from slatecraft.llm.mixing import Mix, cycled_weights, plan_mix
@@ -17,6 +19,8 @@ from slatecraft.llm.quality_classifier import fit_line_model, score_quality
 from slatecraft.llm.quality_rules import apply_quality_rules
 from slatecraft.llm.simhash import near_duplicate_groups
 from slatecraft.llm.token_counts import count_tokens, line_sections
+from slatecraft.llm.warc import read_records, write_archive
+from slatecraft.session import Scratch, write_and_reread
 
 MIN_GOOD_SCORE = 0.3
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -104,3 +108,29 @@ def section_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document states, and where."""
     return scan_licenses(read_corpus(spark, data_dir)).select("doc_id", "licenses", "matches")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two to four words that occur at least 30 times."""
+    docs = read_corpus(spark, data_dir)
+    return mine_collocations(docs, top=2000, absorbed_percent=80, min_count=30, max_words=4)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's record as it is read back from a WARC archive of all pages."""
+    with Scratch(spark) as scratch:
+        folder = scratch.new_path()
+        write_archive(read_corpus(spark, data_dir, "pages"), folder, min_revisit_bytes=0)
+        records = write_and_reread(read_records(spark, folder, with_payloads=False))
+    responses = records.where("record_type = 'response'")
+    originals = responses.selectExpr("record_id AS refers_to_id", "page_id AS refers_to")
+    revisits = records.join(originals, "refers_to_id")
+    return responses.unionByName(revisits, allowMissingColumns=True).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each item of the benchmark, the ten documents with the highest BM25 score."""
+    docs, benchmark = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark")
+    return rank_documents(docs, benchmark, k=10, k1_tenths=8, b_percent=75)
