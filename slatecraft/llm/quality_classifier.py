@@ -81,10 +81,8 @@ def _sample_lines(docs: DataFrame, labels: DataFrame, max_docs: int, max_lines:
         .limit(max_docs)
     )
     labelled = docs.select("doc_id", "text").join(F.broadcast(sampled), "doc_id")
-    every_line = labelled.select(
-        F.xxhash64(doc_key()).alias("doc"),
-        "label",
-        F.posexplode(line_traits(whole_text())).alias("line_no", "traits"),
+    every_line = labelled.withColumn("doc", F.xxhash64(doc_key())).select(
+        "doc", "label", F.posexplode(line_traits(whole_text())).alias("line_no", "traits")
     )
     return every_line.distinct().orderBy("doc", "line_no").limit(max_lines).toArrow()
 

@@ -85,11 +85,9 @@ def text_statistics(text: Column) -> Column:
 
 def hashed_lines(docs: DataFrame, host: str) -> DataFrame:
     """Every line with a word, hashed without regard to case, spacing and the value of numbers."""
-    numbered = docs.select(
-        doc_key(host).alias("doc"),
-        F.col(host).alias("host"),
-        F.posexplode(lines(whole_text())).alias("line_no", "line"),
-    )
+    # Beside the generator, the key would hash the whole text again for each of its lines.
+    keyed = docs.select(doc_key(host).alias("doc"), F.col(host).alias("host"), "text")
+    numbered = keyed.select("*", F.posexplode(lines(whole_text())).alias("line_no", "line"))
     normal = words(F.regexp_replace(F.lower("line"), "[0-9]+", "0"))
     return (
         numbered.where(has_word(F.col("line")))

@@ -2,7 +2,7 @@ import duckdb
 
 from slatecraft.llm import queries, queries_sql
 from slatecraft.llm.corpus import read_corpus
-from slatecraft.llm.quality_rules import Limits, apply_quality_rules
+from slatecraft.llm.quality_rules import Limits, apply_quality_rules, hashed_lines
 from tests.llm.support import assert_passed_through, documents, numbered, prose
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -68,3 +68,8 @@ def test_verdicts_alone_take_no_text_through_the_join(spark, data_dir):
 
 def test_no_documents(no_docs):
     assert rows_of(apply_quality_rules(no_docs)) == []
+
+
+def test_a_text_is_hashed_once_and_not_for_each_of_its_lines(odd_docs):
+    plan = hashed_lines(odd_docs, "source")._jdf.queryExecution().executedPlan().toString()
+    assert "text#" not in plan.partition("Generate")[0]
