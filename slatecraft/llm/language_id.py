@@ -4,34 +4,37 @@ Each language has a Bloom filter of its usual 4-grams. The filters are stored si
 per language in every slot, so three lookups give all languages that contain an n-gram.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slatecraft.llm.batches import GOLDEN, pieces, run_sums, scramble
-from slatecraft.llm.corpus import with_fields
+from slatecraft.llm.corpus import unused_name, with_fields
 from slatecraft.llm.text import whole_text
-from slatecraft.session import Scratch
+from slatecraft.session import Scratch, write_and_reread
 
 UNDETERMINED = "und"
-# The filters take 128 KB per language, so at most 64 MB are broadcast.
-MAX_LANGUAGES = 512
+# The filters take 128 KB per language, so at most 64 MB are broadcast for a pass over the texts.
+LANGUAGES_PER_PASS = 512
 _SLOT_BITS = 20
 _SLOTS = 1 << _SLOT_BITS
 _SHIFTS = (0, _SLOT_BITS, 2 * _SLOT_BITS)
 _PIECE_BYTES = 1 << 20
+# From this code point on, letters are ideographs and syllables, of which few runs of four repeat.
+_LARGE_ALPHABETS = 0x2E80
 
 
 def gram_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashed 4-grams of all texts, end to end, and how many each text has.
 
-    Every letter has one: itself with two characters before and one after. Letters are lowered and
-    all other characters are alike.
+    Every letter has one: itself with two characters before and one after, or in a large alphabet
+    itself alone. Letters are lowered and all other characters are alike.
     """
     joined = "".join(f"  {text}" for text in texts.to_pylist()) + " "
     points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
@@ -41,17 +44,24 @@ def gram_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             lowered[ord(character)] = ord(character.lower()[0])
     letters = lowered[points]
     pairs = (letters[:-1] << 21) | letters[1:]
-    grams = (pairs[:-2] * GOLDEN + pairs[2:])[letters[2:-1] != 0]
+    own = letters[2:-1]
+    grams = np.where(own < _LARGE_ALPHABETS, pairs[:-2] * GOLDEN + pairs[2:], own)[own != 0]
     n_grams = run_sums(letters[:-1] != 0, pc.utf8_length(texts).to_numpy() + 2)
     return scramble(grams), n_grams.astype(np.int64)
 
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """Row `b` of `slots` holds the filters of languages `8 * b` to `8 * b + 7`, one per bit."""
+    """Row `b` of `slots` holds the filters of languages `8 * b` to `8 * b + 7`, one per bit.
+
+    `coverages` is the share of each language's own n-grams that its filter has. `further` loads the
+    next languages, if there are any.
+    """
 
     languages: tuple[str, ...]
+    coverages: np.ndarray
     slots: np.ndarray
+    further: Callable[[], "LanguageFilters"] | None
 
     def false_positive_rates(self) -> np.ndarray:
         """For each language, the chance that its filter claims an n-gram it was not given."""
@@ -74,6 +84,28 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 )
 
 
+def _load_filters(usual: DataFrame, sizes: DataFrame, first: int) -> LanguageFilters:
+    """The filters of one pass, from the language in place `first` on."""
+    ranked = sizes.orderBy(F.desc("total"), "lang").offset(first).take(LANGUAGES_PER_PASS + 1)
+    own, later = ranked[:LANGUAGES_PER_PASS], ranked[LANGUAGES_PER_PASS:]
+    languages = tuple(row.lang for row in own)
+    number = F.array_position(F.lit(list(languages)).cast("array<string>"), F.col("lang")) - 1
+    probes = (F.shiftright("gram", shift).bitwiseAND(_SLOTS - 1) for shift in _SHIFTS)
+    filled = (
+        usual.withColumn("number", number.cast("int"))
+        .where("number >= 0")
+        .select("number", F.explode(F.array(*probes)).alias("slot"))
+        .groupBy(F.expr("int(number DIV 8) AS row"), F.expr("int(slot) AS slot"))
+        .agg(F.expr("bit_or(shiftleft(1, number % 8)) AS mask"))
+        .toArrow()
+    )
+    slots = np.zeros(((len(languages) + 7) // 8, _SLOTS), np.uint8)
+    slots[filled["row"].to_numpy(), filled["slot"].to_numpy()] = filled["mask"].to_numpy()
+    coverages = np.array([(row.covered or 0) / max(row.total, 1) for row in own])
+    further = partial(_load_filters, usual, sizes, first + len(own)) if later else None
+    return LanguageFilters(languages, coverages, slots, further)
+
+
 def fit_language_filters(labelled: DataFrame, min_share: float = 1e-5) -> LanguageFilters:
     """Learn from the `text` of all rows whose `lang` is not null.
 
@@ -84,31 +116,20 @@ def fit_language_filters(labelled: DataFrame, min_share: float = 1e-5) -> Langua
     texts = labelled.where("lang IS NOT NULL").select(
         "lang", F.make_valid_utf8(whole_text()).alias("text")
     )
-    partial = texts.mapInArrow(_count_grams, "lang string, gram long, n long")
+    by_piece = texts.mapInArrow(_count_grams, "lang string, gram long, n long")
     with Scratch(labelled.sparkSession) as scratch:
-        counts = scratch.save(partial.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-        sizes = counts.select("lang", "n").union(texts.selectExpr("lang", "0L"))
-        totals = scratch.save(sizes.groupBy("lang").agg(F.sum("n").alias("total")))
-        ranked = totals.orderBy(F.desc("total"), "lang").take(MAX_LANGUAGES + 1)
-        if len(ranked) > MAX_LANGUAGES:
-            raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values.")
-        languages = tuple(row.lang for row in ranked)
-        number = F.array_position(F.lit(list(languages)).cast("array<string>"), F.col("lang")) - 1
-        probes = (F.shiftright("gram", shift).bitwiseAND(_SLOTS - 1) for shift in _SHIFTS)
-        filled = (
-            counts.join(F.broadcast(totals), "lang")
-            .where(F.col("n") >= min_share * F.col("total"))
-            .select(number.cast("int").alias("number"), F.explode(F.array(*probes)).alias("slot"))
-            .groupBy(F.expr("int(number DIV 8) AS row"), F.expr("int(slot) AS slot"))
-            .agg(F.expr("bit_or(shiftleft(1, number % 8)) AS mask"))
-            .toArrow()
-        )
-    slots = np.zeros(((len(languages) + 7) // 8, _SLOTS), np.uint8)
-    slots[filled["row"].to_numpy(), filled["slot"].to_numpy()] = filled["mask"].to_numpy()
-    return LanguageFilters(languages, slots)
-
-
-def _decide(texts: pa.Array, languages: tuple, slots: np.ndarray, rates: np.ndarray) -> pa.Array:
+        counts = scratch.save(by_piece.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+        every = counts.select("lang", "n").union(texts.selectExpr("lang", "0L"))
+        totals = scratch.save(every.groupBy("lang").agg(F.sum("n").alias("total")))
+        is_usual = F.col("n") >= min_share * F.col("total")
+        usual = write_and_reread(counts.join(totals, "lang").where(is_usual))
+        covered = usual.groupBy("lang").agg(F.sum("n").alias("covered"))
+        return _load_filters(usual, write_and_reread(totals.join(covered, "lang", "left")), 0)
+
+
+def _decide(
+    texts: pa.Array, slots: np.ndarray, languages: tuple, rates: np.ndarray, coverages: np.ndarray
+) -> pa.Array:
     grams, n_grams = gram_hashes(texts)
     probes = (((grams >> shift) & (_SLOTS - 1)).view(np.int64) for shift in _SHIFTS)
     masks = np.bitwise_and.reduce([slots.take(probe, axis=1) for probe in probes])
@@ -118,23 +139,38 @@ def _decide(texts: pa.Array, languages: tuple, slots: np.ndarray, rates: np.ndar
         share = np.clip((hit_share - rate) / max(1 - rate, 1e-9), 0, 1)
         wins = (share > score) & (n_grams > 0)
         best[wins], score[wins] = number, share[wins]
-    names = pa.array([*languages, UNDETERMINED]).take(best)
-    return pa.StructArray.from_arrays([names, np.maximum(score, 0)], ["lang_pred", "score"])
+    usual = np.append(coverages, 1)[best]
+    deviation = np.sqrt(usual * (1 - usual) / np.maximum(n_grams, 1))
+    is_typical = score >= np.maximum(usual / 2 - 3 * deviation, 0)
+    columns = [pa.array([*languages, UNDETERMINED]).take(best), np.maximum(score, 0), is_typical]
+    return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "is_typical"])
 
 
-def identify_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
-    """Add `lang_pred`, and as `score` the share of the text's n-grams which that language has.
-
-    Shares are corrected for each filter's false positives; a tie goes to the earlier language. A
-    text without a letter is `und` with score 0, as is every text if no language was learned.
-    There is no shuffle.
-    """
+def _prediction(docs: DataFrame, filters: LanguageFilters) -> Column:
     slots = docs.sparkSession.sparkContext.broadcast(filters.slots)
-    languages, rates = filters.languages, filters.false_positive_rates()
+    known = filters.languages, filters.false_positive_rates(), filters.coverages
 
-    @F.arrow_udf("lang_pred string, score double")
+    @F.arrow_udf("lang_pred string, score double, is_typical boolean")
     def predict(texts: pa.Array) -> pa.Array:
         parts = pieces(texts, pc.binary_length(texts), _PIECE_BYTES)
-        return pa.concat_arrays([_decide(part, languages, slots.value, rates) for part in parts])
+        return pa.concat_arrays([_decide(part, slots.value, *known) for part in parts])
+
+    return predict(F.make_valid_utf8(whole_text()))
+
 
-    return with_fields(docs, predict(F.make_valid_utf8(whole_text())))
+def identify_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
+    """Add `lang_pred`, and as `score` the share of the text's n-grams which that language has.
+
+    Shares are corrected for each filter's false positives; a tie goes to the earlier language. A
+    text `is_typical` unless its score falls short of half the language's coverage by more than
+    three standard deviations. A text without a letter is `und`, has score 0 and is not typical, as
+    is every text if no language was learned. There is no shuffle.
+    """
+    name = unused_name(docs)
+    judged = docs.withColumn(name, _prediction(docs, filters))
+    while filters.further:
+        filters = filters.further()
+        best, rival = F.col(name), _prediction(docs, filters)
+        better = F.when(rival.score > best.score, rival).otherwise(best)
+        judged = write_and_reread(judged).withColumn(name, better)
+    return with_fields(judged, F.col(name)).drop(name)
