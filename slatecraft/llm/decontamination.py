@@ -1,14 +1,15 @@
 """Benchmark decontamination with spaced seeds, which finds passages in spite of changed words.
 
 A document overlaps a test item where 11 of 13 consecutive words agree in place, whatever their case
-and punctuation. An item of 8 to 10 words must agree entirely; a shorter one is no evidence.
+and punctuation. An item of up to 10 words must agree entirely.
 
 A seed is the hash of the words under a mask. Seeds of both sides are joined, and the words around
 each hit decide. Almost all of the corpus's seeds are spared the shuffle by a Bloom filter of the
-benchmark's, which has a fixed largest size and never loses a hit.
+benchmark's, which has a fixed largest size and never loses a hit. A seed that many passages share,
+as in a question's stem, is joined together with one of the rarer words around it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slatecraft.llm.batches import GOLDEN, as_lists, flat, pieces, scramble, starts_of
+from slatecraft.llm.bloom import build_filter, passing
 from slatecraft.llm.corpus import doc_key, with_findings
 from slatecraft.llm.text import let, plain_words, whole_text
+from slatecraft.operators.groups import join_lookup, top_per_group
 from slatecraft.session import Scratch, checkpoint_and_measure, write_and_reread
 
 WINDOW = 13
@@ -31,30 +34,24 @@ _SPAN = len(MASKS[0])
 _MARGIN = WINDOW - _SPAN
 _CONTEXT = np.arange(-_MARGIN, WINDOW)
 _FILTER_BITS_PER_SEED = 1024
-_FILTER_SHIFTS = (0, 32)
 _PIECE_WORDS = 1 << 17
+# Up to this many passages under one seed are compared with every hit of it.
+_CROWD = 16
 
 
-def _passing(seeds: np.ndarray, bloom: np.ndarray | None) -> np.ndarray:
-    """The indexes of the seeds that the filter may hold; all of them if there is none."""
-    places = np.arange(len(seeds))
-    for shift in _FILTER_SHIFTS if bloom is not None else ():
-        bits = (seeds[places] >> shift) & (64 * len(bloom) - 1)
-        places = places[(bloom[bits >> 6] >> (bits & 63)) & 1 == 1]
-    return places
-
-
-def _seed_rows(texts: pa.RecordBatch, bloom: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+def _seed_rows(
+    texts: pa.RecordBatch, masks: Sequence[str], bloom: np.ndarray | None
+) -> Iterator[pa.RecordBatch]:
     hashes, lengths = flat(texts["words"])
     owners, starts = np.repeat(np.arange(len(lengths)), lengths), starts_of(lengths)
-    n_places = max(len(hashes) - _SPAN + 1, 0)
-    for number, mask in enumerate(MASKS):
-        seeds = np.full(n_places, number, np.uint64)
+    for mask in masks:
+        n_places = max(len(hashes) - len(mask) + 1, 0)
+        seeds = np.full(n_places, int(mask, 2), np.uint64)
         for offset in (offset for offset, bit in enumerate(mask) if bit == "1"):
             seeds = seeds * GOLDEN + hashes.view(np.uint64)[offset : offset + n_places]
         seeds = scramble(seeds).view(np.int64)
-        places = _passing(seeds, bloom)
-        places = places[owners[places] == owners[places + _SPAN - 1]]
+        places = passing(seeds, bloom)
+        places = places[owners[places] == owners[places + len(mask) - 1]]
         owner = owners[places]
         position = places - starts[owner]
         around = position[:, None] + _CONTEXT
@@ -64,6 +61,7 @@ def _seed_rows(texts: pa.RecordBatch, bloom: np.ndarray | None) -> Iterator[pa.R
             {
                 "owner": texts["owner"].take(owner),
                 "n_words": lengths[owner],
+                "span": np.full(len(places), len(mask)),
                 "position": position,
                 "seed": seeds[places],
                 "context": as_lists(
@@ -74,34 +72,56 @@ def _seed_rows(texts: pa.RecordBatch, bloom: np.ndarray | None) -> Iterator[pa.R
         )
 
 
-def spaced_seeds(rows: DataFrame, owner: Column, bloom: Broadcast | None = None) -> DataFrame:
-    """The seeds of each `text`, with the hashed words of all windows that contain them."""
+def spaced_seeds(
+    rows: DataFrame, owner: Column, short_spans: Sequence[int], bloom: Broadcast | None = None
+) -> DataFrame:
+    """The seeds of each `text`, with the hashed words of all windows that contain them.
+
+    Beside the spaced masks there is a solid one for each of the `short_spans`.
+    """
+    masks = [*MASKS, *("1" * span for span in short_spans)]
     hashes = F.transform(plain_words(whole_text()), lambda word: F.xxhash64(word))
     texts = rows.select(owner.alias("owner"), hashes.alias("words"))
 
     def seed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch, pc.list_value_length(batch["words"]), _PIECE_WORDS):
-                yield from _seed_rows(piece, bloom and bloom.value)
+                yield from _seed_rows(piece, masks, bloom and bloom.value)
 
-    schema = texts.selectExpr(
-        "owner", "0L AS n_words", "0L AS position", "0L AS seed", "array(bigint(NULL)) AS context"
-    ).schema
+    numbers = (f"0L AS {name}" for name in ("n_words", "span", "position", "seed"))
+    schema = texts.selectExpr("owner", *numbers, "array(bigint(NULL)) AS context").schema
     return texts.mapInArrow(seed_rows, schema)
 
 
-def _bloom_filter(seeds: DataFrame, wanted_bits: int) -> np.ndarray:
-    n_bits = 1 << max(wanted_bits.bit_length() - 1, 6)
-    bits = (F.shiftright("seed", shift).bitwiseAND(n_bits - 1) for shift in _FILTER_SHIFTS)
-    filled = (
-        seeds.select(F.explode(F.array(*bits)).alias("bit"))
-        .groupBy(F.expr("int(bit DIV 64) AS word"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS bits"))
-        .toArrow()
+def _second_keys(passages: DataFrame) -> DataFrame:
+    """Keys of a seed and one more word, such that whatever overlaps a passage has one of them.
+
+    At most two words of a window may differ, so of its three rarest one is equal.
+    """
+    word = ["seed", "place", "word"]
+    words = passages.selectExpr("*", "posexplode(item_context) AS (place, word)")
+    words = words.where("word IS NOT NULL")
+    starts = f"sequence(greatest(place - {WINDOW - 1}, 0), least(place, {_MARGIN}))"
+    windows = (
+        join_lookup(words, words.groupBy(*word).count(), word)
+        .selectExpr("*", f"explode({starts}) AS start")
+        .selectExpr("*", "count(*) OVER (PARTITION BY passage, start) AS n_present")
+        .where("n_present >= needed")
     )
-    bloom = np.zeros(n_bits // 64, np.int64)
-    bloom[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    return bloom
+    n_keys = WINDOW - MIN_EQUAL + 1
+    rarest = top_per_group(windows, ["passage", "start"], "count, place", n_keys, "rarity")
+    return rarest.select("passage", F.xxhash64(*word).alias("key")).distinct()
+
+
+def candidates(hits: DataFrame, passages: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each hit with the passages of its seed that it may overlap."""
+    crowded = scratch.save(passages.groupBy("seed").count().where(f"count > {_CROWD}"))
+    calm = passages.join(crowded, "seed", "left_anti").withColumn("key", F.col("seed"))
+    split = passages.join(_second_keys(passages.join(crowded, "seed", "left_semi")), "passage")
+    keys = """if(count IS NULL, array(seed),
+        transform(context, (word, place) -> xxhash64(seed, place, word)))"""
+    keyed = hits.join(crowded, "seed", "left").withColumn("key", F.explode_outer(F.expr(keys)))
+    return keyed.drop("seed", "count").join(scratch.save(calm.unionByName(split)), "key")
 
 
 def _verified_offsets() -> Column:
@@ -123,49 +143,64 @@ def benchmark_overlaps(
 ) -> DataFrame:
     """One row per alignment of a `doc` with an `item_id`, from `first_word` to `last_word`.
 
-    Words are counted from 0. Passages that are equal in several items are compared once, under the
-    smallest id. A filter that is too small for the benchmark only lets more seeds into the join.
+    Words are counted from 0. A passage that is equal in several items is compared once and reported
+    for each of them. A filter that is too small for the benchmark only lets more seeds into the
+    join.
     """
-    spark = docs.sparkSession
-    passages = (
-        spaced_seeds(benchmark, F.col("item_id"))
-        .groupBy("seed", F.col("context").alias("item_context"))
-        .agg(
-            F.min(F.struct("owner", "position")).alias("item"),
-            F.least(F.min("n_words"), F.lit(MIN_EQUAL)).alias("needed"),
-        )
+    spark, same = docs.sparkSession, ["seed", "item_context", "needed"]
+    # An item too short for the spaced masks is one solid seed.
+    in_items = (
+        spaced_seeds(benchmark, F.col("item_id"), range(1, _SPAN))
+        .where(f"span IN ({_SPAN}, n_words)")
+        .selectExpr("*", "context AS item_context", f"least(n_words, {MIN_EQUAL}) AS needed")
     )
     with Scratch(spark) as scratch:
-        passages, size = checkpoint_and_measure(passages, "count(1) AS n", save=scratch.save)
-        bloom = _bloom_filter(passages, min(_FILTER_BITS_PER_SEED * size["n"], max_filter_bits))
-        hits = spaced_seeds(docs, doc_key(), spark.sparkContext.broadcast(bloom))
-        return write_and_reread(
-            hits.join(passages, "seed")
-            .withColumn("offsets", _verified_offsets())
-            .groupBy(
-                F.col("owner").alias("doc"),
-                F.col("item.owner").alias("item_id"),
-                F.expr("position - item.position AS alignment"),
-            )
-            .agg(
-                F.expr("min(position + array_min(offsets)) AS first_word"),
-                F.expr("max(position + array_max(offsets)) AS last_word"),
+        in_items, size = checkpoint_and_measure(
+            in_items,
+            "count(1) AS n",
+            "coalesce(bit_or(shiftleft(1, int(span))), 0) AS spans",
+            save=scratch.save,
+        )
+        distinct = in_items.select(*same).distinct()
+        passages = scratch.save(distinct.withColumn("passage", F.monotonically_increasing_id()))
+        n_bits = min(_FILTER_BITS_PER_SEED * size["n"], max_filter_bits)
+        bloom = spark.sparkContext.broadcast(build_filter(passages, "seed", n_bits))
+        short_spans = [span for span in range(1, _SPAN) if size["spans"] >> span & 1]
+        verified = (
+            candidates(spaced_seeds(docs, doc_key(), short_spans, bloom), passages, scratch)
+            .withColumn("offsets", F.explode(F.array(_verified_offsets())))
+            .where("size(offsets) > 0")
+            .selectExpr(
+                "owner AS doc",
+                "passage",
+                "position AS at",
+                "position + array_min(offsets) AS first_word",
+                "position + array_max(offsets) AS last_word",
             )
-            .where("first_word IS NOT NULL")
+        )
+        return write_and_reread(
+            verified.join(in_items.join(passages, same), "passage")
+            .groupBy("doc", F.col("owner").alias("item_id"), F.expr("at - position AS alignment"))
+            .agg(F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word"))
             .drop("alignment")
         )
 
 
-def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
-    """Add `contaminated`, and the document's `benchmark_overlaps` in text order as `overlaps`.
+def flag_contaminated(
+    docs: DataFrame, benchmark: DataFrame, min_words: int = 5, **settings
+) -> DataFrame:
+    """Add all of a document's `benchmark_overlaps` in text order as `overlaps`, however short.
 
-    Empty texts are clean, and so is everything if `benchmark` (`item_id`, `text`) has no item.
+    It is `contaminated` if one of them spans `min_words`, since an item of a few words also occurs
+    by chance. Empty texts are clean, and so is everything if `benchmark` (`item_id`, `text`) has no
+    item.
     """
     spans = F.sort_array(F.collect_list(F.struct("first_word", "last_word", "item_id")))
     overlaps = benchmark_overlaps(docs, benchmark, **settings)
 
     def flags(found: Column) -> Column:
         listed = F.coalesce(found, F.array())
-        return F.struct(found.isNotNull().alias("contaminated"), listed.alias("overlaps"))
+        is_long = F.exists(listed, lambda span: span.last_word - span.first_word + 1 >= min_words)
+        return F.struct(is_long.alias("contaminated"), listed.alias("overlaps"))
 
     return with_findings(docs, overlaps.groupBy("doc").agg(spans.alias("found")), flags)

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from slatecraft.llm import queries
+from slatecraft.llm import decontamination, queries
 from slatecraft.llm.decontamination import MIN_EQUAL, WINDOW, flag_contaminated
 from tests.llm.support import assert_passed_through, documents, edited, numbered, prose
 from tests.support.compare import rows_of
@@ -21,7 +21,7 @@ def overlaps_by_brute_force(text: str, item: str) -> bool:
         equal = [words.get(shift + i) == word for i, word in enumerate(wanted)]
         most = max(sum(equal[i : i + WINDOW]) for i in range(len(equal)))
         if most >= min(MIN_EQUAL, len(wanted)):
-            return len(wanted) >= 8
+            return True
     return False
 
 
@@ -44,8 +44,8 @@ def test_any_two_changed_words_are_tolerated_and_no_three(spark):
     flagged = flag_contaminated(documents(spark, numbered(texts)), benchmark_of(spark, [item] * 2))
     for row in rows_of(flagged):
         equal = [2 + i for i in range(WINDOW) if i not in changes[row["doc_id"]]]
-        span = dict(first_word=equal[0], last_word=equal[-1], item_id=0)
-        assert row["overlaps"] == ([span] if len(equal) == MIN_EQUAL else [])
+        spans = [dict(first_word=equal[0], last_word=equal[-1], item_id=i) for i in (0, 1)]
+        assert row["overlaps"] == (spans if len(equal) == MIN_EQUAL else [])
 
 
 @pytest.mark.parametrize("filter_bits", [64, 1 << 20], ids=["full filter", "roomy filter"])
@@ -68,6 +68,27 @@ def test_odd_rows(spark, odd_docs, odd_rows):
     assert_passed_through(rows, "contaminated")
     flagged = sorted((row["doc_id"] for row in rows if row["contaminated"]), key=str)
     assert flagged == [-(2**63), 11, 50, 8, 8, 8, 9, None]
+    (short,) = (row["overlaps"] for row in rows if row["doc_id"] == 5)
+    assert short == [dict(first_word=0, last_word=1, item_id=2)]
+
+
+def test_a_stem_in_many_items_and_documents_makes_no_pairs_of_its_own(spark, monkeypatch):
+    n_pairs, candidates = [], decontamination.candidates
+
+    def counted(*args):
+        pairs = candidates(*args)
+        n_pairs.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(decontamination, "candidates", counted)
+    stem = "which of the following statements best describes the"
+    items = [f"{stem} {' '.join(f'w{i}x{j}' for j in range(5))}" for i in range(1000)]
+    changes = itertools.cycle(itertools.combinations(range(WINDOW), 2))
+    docs = documents(spark, numbered([*map(edited, items, changes), f"{stem} weather today"]))
+    for row in rows_of(flag_contaminated(docs, benchmark_of(spark, items))):
+        quoted = [span["item_id"] for span in row["overlaps"]]
+        assert quoted == ([row["doc_id"]] if row["doc_id"] < len(items) else [])
+    assert n_pairs[0] < 20 * len(items)
 
 
 def test_empty_tables(spark, odd_docs, no_docs):
