@@ -11,16 +11,19 @@ class Template(NamedTuple):
     text: str
 
 
-# The GNU licences by SPDX name, with their titles and versions.
+# The GNU licences by SPDX name, with their titles, versions and dates.
 _GNU = (
-    ("GPL-2.0", "GNU General Public License", "2"),
-    ("GPL-3.0", "GNU General Public License", "3"),
-    ("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
-    ("LGPL-3.0", "GNU Lesser General Public License", "3"),
-    ("AGPL-3.0", "GNU Affero General Public License", "3"),
+    ("GPL-1.0", "GNU General Public License", "1", "February 1989"),
+    ("GPL-2.0", "GNU General Public License", "2", "June 1991"),
+    ("GPL-3.0", "GNU General Public License", "3", "29 June 2007"),
+    ("LGPL-2.1", "GNU Lesser General Public License", "2.1", "February 1999"),
+    ("LGPL-3.0", "GNU Lesser General Public License", "3", "29 June 2007"),
+    ("AGPL-3.0", "GNU Affero General Public License", "3", "19 November 2007"),
 )
 _GNU_NOTICES = (
+    "{title} Version {version}, {date}",
     "licensed under the {title}, version {version}",
+    "under the terms of the {title} version {version} as published by the Free Software Foundation",
     """is free software: you can redistribute it and/or modify it under the terms of the {title} as
     published by the Free Software Foundation, either version {version} of the License, or (at your
     option) any later version.""",
@@ -73,12 +76,14 @@ _OTHERS = (
     ("MPL-2.0", "is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("CC0-1.0", "CC0 1.0 Universal Public Domain Dedication"),
+    ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
 )
 
-TEMPLATES = (
+_WORDINGS = (
     *(
-        Template(name, "GNU", notice.format(title=title, version=version))
-        for name, title, version in _GNU
+        Template(name, "GNU", notice.format(title=title, version=version, date=date))
+        for name, title, version, date in _GNU
         for notice in _GNU_NOTICES
     ),
     *(
@@ -88,3 +93,8 @@ TEMPLATES = (
     ),
     *(Template(name, name, text) for name, text in _OTHERS),
 )
+_TAGS = (
+    Template(name, family, f"SPDX-License-Identifier: {name}") for name, family, _ in _WORDINGS
+)
+
+TEMPLATES = tuple(dict.fromkeys((*_WORDINGS, *_TAGS)))

@@ -9,9 +9,11 @@ text, so there are two scales. The number of bands is worked out from the least
 true match can have, such that it is missed with no more than a stated chance.
 """
 
+import itertools
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +22,11 @@ from slatecraft.functions import exprs
 from slatecraft.llm.corpus import doc_key, with_findings
 from slatecraft.llm.license_templates import TEMPLATES, Template
 from slatecraft.llm.text import indexes, let, plain_words, whole_text
-from slatecraft.session import write_and_reread
+from slatecraft.operators.groups import EARLIER_ROWS, window
+from slatecraft.session import Scratch, write_and_reread
 
 SHINGLE_WORDS = 3
-# The index of the templates is broadcast; this keeps it under about 100 MB.
+# The index of the templates is broadcast, in parts of this many rows: about 100 MB.
 MAX_INDEX_ROWS = 2_000_000
 # A wide band costs twice as much as a narrow one, so a template that needs more is indexed narrow.
 _MAX_WIDE_BANDS = 12
@@ -163,22 +166,34 @@ def retrieve_stretches(
 
 
 def _verify(stretches: DataFrame, templates: DataFrame, min_containment: float) -> DataFrame:
-    """For each `doc`, the best match of each licence that no other of its family beats."""
+    """The stretches that have enough of their template's shingles, and all that end in a number."""
     wanted = templates.withColumn("wanted", F.array_distinct(_exact_shingles(F.col("words"))))
+    wanted = wanted.selectExpr("*", "filter(wanted, part -> part RLIKE ' [0-9]+$') AS numbers")
     return (
         stretches.join(F.broadcast(wanted), "template")
         .withColumn("shingles", _exact_shingles(F.split("stretch", " ")))
         .selectExpr(
             "*",
             "array_intersect(shingles, wanted) AS common",
-            "size(common) / size(wanted) AS share",
+            "if(size(array_except(numbers, common)) = 0, size(common) / size(wanted), 0) AS share",
             "offset + array_position(shingles, get(common, 0)) - 1 AS word",
         )
-        .groupBy("doc", "family", "license")
+        .groupBy("doc", "family", "license", "word", F.expr("word + size(words) AS after"))
+        .agg(F.max("share").alias("share"))
+        .where(F.col("share") >= min_containment)
+    )
+
+
+def _unbeaten(matches: DataFrame) -> DataFrame:
+    """For each `doc`, the best match of each licence that no overlapping relative beats."""
+    in_order = window(["doc", "family"], "word, after, license")
+    return (
+        matches.selectExpr("*", f"word >= max(after) OVER ({in_order} {EARLIER_ROWS}) AS is_apart")
+        .selectExpr("*", f"count_if(is_apart) OVER ({in_order}) AS notice")
+        .selectExpr("*", "max(share) OVER (PARTITION BY doc, family, notice) AS best")
+        .where("share = best")
+        .groupBy("doc", "license")
         .agg(*exprs("max(share) AS containment", "max_by(word, (share, -word)) AS first_word"))
-        .where(F.col("containment") >= min_containment)
-        .selectExpr("*", "max(containment) OVER (PARTITION BY doc, family) AS best")
-        .where("containment = best")
         .groupBy("doc")
         .agg(F.expr("sort_array(collect_list(struct(license, containment, first_word))) AS found"))
     )
@@ -193,8 +208,9 @@ def scan_licenses(
     """Add the names of each document's `licenses`, and their `matches`.
 
     A match tells the `containment` and the `first_word`, from 0; of equally good ones the first is
-    shown. A licence gives way to one of its family that matches better, so that version 3 is not
-    also reported as version 2. Texts without a notice, empty ones included, get empty arrays.
+    shown. A version number must be there as the template has it. A licence gives way to one of its
+    family that matches the same passage better; equally good ones are all reported. Texts without a
+    notice, empty ones included, get empty arrays.
     """
     if not templates:
         raise ValueError("There must be a template.")
@@ -203,12 +219,17 @@ def scan_licenses(
     if min(sizes) < 1:
         raise ValueError(f"Every template needs at least {SHINGLE_WORDS} words.")
     scales, n_bands = band_settings(sizes, min_containment, max_miss)
-    if sum(size * n_bands[scale] for size, scale in zip(sizes, scales)) > MAX_INDEX_ROWS:
-        raise ValueError("The templates are too long for one scan; scan for them in parts.")
-    matches = _verify(retrieve_stretches(docs, rows, scales, n_bands), rows, min_containment)
+    filled = list(itertools.accumulate(n * n_bands[scale] for n, scale in zip(sizes, scales)))
+    with Scratch(docs.sparkSession) as scratch:
+        parts = []
+        for _, own in itertools.groupby(range(len(sizes)), lambda n: filled[n] // MAX_INDEX_ROWS):
+            part = rows.where(F.col("template").isin(list(own)))
+            stretches = retrieve_stretches(docs, part, scales, n_bands)
+            parts.append(scratch.save(_verify(stretches, part, min_containment)))
+        matches = write_and_reread(_unbeaten(reduce(DataFrame.union, parts)))
 
     def result(found: Column) -> Column:
         found = F.coalesce(found, F.array())
         return F.struct(found.license.alias("licenses"), found.alias("matches"))
 
-    return with_findings(docs, write_and_reread(matches), result)
+    return with_findings(docs, matches, result)

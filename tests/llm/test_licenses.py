@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from slatecraft.llm import queries
+from slatecraft.llm import licenses, queries
 from slatecraft.llm.license_templates import TEMPLATES
 from slatecraft.llm.licenses import NARROW, WIDE, band_settings, scan_licenses
 from tests.llm.support import assert_passed_through, documents, edited, numbered, prose
@@ -25,7 +25,11 @@ KNOWN = {template: shingles(template.text) for template in TEMPLATES}
 
 def by_brute_force(text: str | None) -> dict[str, float]:
     own = shingles(text)
-    shares = {template: len(own & known) / len(known) for template, known in KNOWN.items()}
+    shares = {
+        template: len(own & known) / len(known)
+        for template, known in KNOWN.items()
+        if not any(shingle[-1].isdigit() for shingle in known - own)
+    }
     return {
         template.license: share
         for template, share in shares.items()
@@ -61,6 +65,27 @@ def test_notices_are_found_at_any_offset_and_in_spite_of_edits(spark):
             assert found == [(TEMPLATES[number].license, offset)]
 
 
+def test_usual_wordings_give_exactly_their_licences_also_from_an_index_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(licenses, "MAX_INDEX_ROWS", 6000)
+    header = """This code is free software; you {} redistribute it and/or modify it under the terms
+        of the GNU {} Public License as published by the Free Software Foundation; either version {}
+        of the License, or (at your option) any later version."""
+    earlier = f"Licensed under the GNU General Public License, version 3. {prose(0, 500)}"
+    cases = {
+        f"{earlier} {header.format('may', 'Lesser General', '2.1')}": ["GPL-3.0", "LGPL-2.1"],
+        header.format("can", "General", "1"): ["GPL-1.0"],
+        header.format("can", "General", "7"): [],
+        """* modify it under the terms of the GNU General Public License version 2 as
+        * published by the Free Software Foundation.""": ["GPL-2.0"],
+        "// SPDX-License-Identifier: Apache-2.0": ["Apache-2.0"],
+        "# SPDX-License-Identifier: LGPL-3.0-or-later": ["LGPL-3.0"],
+        "GNU LESSER GENERAL PUBLIC LICENSE\n    Version 3, 29 June 2007\n\nCopyright": ["LGPL-3.0"],
+        "Creative Commons Legal Code\n\nCC0 1.0 Universal\n\nStatement of Purpose": ["CC0-1.0"],
+    }
+    found = scan_licenses(documents(spark, numbered(cases))).select("text", "licenses")
+    assert dict(found.collect()) == cases
+
+
 @pytest.mark.parametrize("scale", [NARROW, WIDE], ids=["narrow", "wide"])
 @pytest.mark.parametrize("size", [1, 2, 3, 5, 9, 11, 16, 19])
 def test_every_match_has_a_window_as_similar_as_promised(scale, size):
