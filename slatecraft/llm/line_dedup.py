@@ -9,10 +9,12 @@ One earlier match is enough to remove a line, so groups of copies need not meet
 
 1. Lines with equal hashes are reduced to the first, before any is split into words.
 2. A semi-join, which stops at a line's first candidate, finds the few lines that have any.
-3. Where many of those share a prefix word, each is compared with the earliest of them.
+3. Where many of those share a prefix word, each is compared with the earliest of them, and then
+   with a few random ones for as long as that removes lines.
 4. Only the lines that are still there are compared with all their earlier candidates.
 """
 
+import itertools
 import operator
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 from slatecraft.llm.corpus import doc_key, with_findings
 from slatecraft.llm.text import has_word, indexes, let, lines, whole_text, without_lines
 from slatecraft.operators.groups import first_per_group, narrowed_to
-from slatecraft.session import Scratch, write_and_reread
+from slatecraft.session import Scratch, checkpoint_and_measure, write_and_reread
 
 # Words are counted by the leading bits of their hashes, so the table of rarities has a fixed size.
 _BUCKET_BITS = 16
@@ -36,6 +38,8 @@ _CROWD = 1 << 14
 _CROWD_PROBE = 1 << 8
 # Up to this many suspects under a key are compared at once, without trying the earliest first.
 _FEW = 16
+# Under a key that stays crowded, so many random lines lead in each further round.
+_LOTS = 16
 _OTHER_SPACES = "\t\x0b\x0c\r"
 _TRAITS = ("size", "both", "high")
 # Each word flips one of 128 bits: `high` is the upper half, `both` the halves' XOR. The latter is
@@ -202,13 +206,31 @@ def _later_matches(
     in_turn = entries.join(suspects.select("id", "turn").hint("shuffle_hash"), "id").drop("id")
     entries = scratch.save(in_turn.withColumnRenamed("turn", "id"))
     is_candidate = filters.candidates("b.id < a.id")
-    earliest = (F.min_by(name, "id").alias(name) for name in ("id", *_TRAITS, "place"))
-    leaders = entries.groupBy("key").agg(F.count("*").alias("n"), *earliest).where(f"n > {_FEW}")
-    led = entries.alias("a").join(scratch.save(leaders).alias("b"), is_candidate)
-    settled = scratch.save(_matched(led, words, filters))
-    others = entries.join(settled, "id", "left_anti").alias("a")
-    rest = _matched(others.join(entries.alias("b"), is_candidate), words, filters)
-    return settled.union(rest).toDF("turn")
+
+    def leaders(lines: DataFrame, order: Column, n_lots: int) -> DataFrame:
+        first = (F.min_by(name, order).alias(name) for name in ("id", *_TRAITS, "place"))
+        lots = lines.groupBy("key", F.pmod(order, F.lit(n_lots)).alias("lot"))
+        return lots.agg(F.count("*").alias("n"), *first).where(f"n > {_FEW}")
+
+    def saved(rows: DataFrame) -> tuple[DataFrame, int]:
+        rows, size = checkpoint_and_measure(rows, "count(1) AS n", save=scratch.save)
+        return rows, size["n"]
+
+    # A random line of a group removes its later ones, so a round leaves about one in `_LOTS`.
+    matches, others = [], entries
+    for round_no in itertools.count():
+        choice = (F.xxhash64("id", F.lit(round_no)), _LOTS) if round_no else (F.col("id"), 1)
+        leading, n_leaders = saved(leaders(others, *choice))
+        if not n_leaders:
+            break
+        led = others.alias("a").join(leading.alias("b"), is_candidate)
+        settled, n_settled = saved(_matched(led, words, filters))
+        matches.append(settled)
+        others = others.join(settled, "id", "left_anti")
+        if round_no and n_settled <= n_leaders:
+            break
+    rest = _matched(others.alias("a").join(entries.alias("b"), is_candidate), words, filters)
+    return reduce(DataFrame.union, matches, rest).toDF("turn")
 
 
 def _staying_lines(distinct: DataFrame, matches: DataFrame) -> DataFrame:
