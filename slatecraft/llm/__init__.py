@@ -6,6 +6,7 @@ They take documents as a DataFrame with `doc_id` and `text`, and agree on odd ro
 - `doc_id` may be null or repeated. Rows with equal `doc_id` and text are one document, and get the
   same result unless an operator says otherwise. Documents are ordered by `doc_id`, null first;
   ties go by a hash of the text.
-- Further columns pass through, except that a result column replaces one of the same name.
+- An operator that adds columns passes all others through, except that a result replaces a column of
+  its name. One that returns a table of its own, such as groups or rankings, does not read them.
 - An empty table gives an empty result with the usual columns.
 """

@@ -62,7 +62,8 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 class Tokens:
     """The runs of bytes between ASCII `separators`, of all `texts` end to end, with A to Z lowered.
 
-    A line feed always separates. `values` are the tokens and `per_text` says how many each text has.
+    A line feed always separates. `values` are the tokens and `per_text` says how many each text
+    has.
     """
 
     def __init__(self, texts: pa.Array, separators: bytes):
@@ -75,7 +76,7 @@ class Tokens:
         buffers = map(pa.py_buffer, (offsets, np.frombuffer(self._joined, np.uint8)[is_inside]))
         self.values = pa.Array.from_buffers(pa.large_binary(), len(self._starts), [None, *buffers])
         text_starts = starts_of(pc.binary_length(encoded).to_numpy() + 1)
-        self.per_text = np.diff(np.searchsorted(self._starts, text_starts), append=len(self._starts))
+        self.per_text = np.diff(self._starts.searchsorted(text_starts), append=len(self._starts))
 
     def _is_one_of(self, characters: bytes) -> np.ndarray:
         table = bytes(byte in characters + b"\n" for byte in range(256))

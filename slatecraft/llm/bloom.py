@@ -1,4 +1,4 @@
-"""Bloom filters of 64-bit hashes, which Spark builds and tasks probe. Their size is the caller's."""
+"""Bloom filters of 64-bit hashes, which Spark builds and tasks probe."""
 
 import numpy as np
 from pyspark.sql import DataFrame

@@ -3,8 +3,8 @@
 A sample of the documents, mined at a lowered threshold, proposes phrases. Their negative border is
 every other word, and every other phrase whose two parts of one word less are both proposed. A pass
 over the whole corpus counts the proposals and the border exactly, by their text. A border phrase
-that proves frequent is a failure, as phrases that contain it went uncounted: it joins the proposals,
-and a further pass counts the border that this opens, until there is no failure.
+that proves frequent is a failure, as phrases that contain it went uncounted: it joins the
+proposals, and a further pass counts the border that this opens, until there is no failure.
 
 The proposals grow with the corpus, so they reach the tasks as a Bloom filter of bounded size. What
 the filter claims falsely is simply one more proposal. Neither it nor the sample can change a count.
@@ -162,10 +162,10 @@ def frequent_phrases(
 ) -> DataFrame:
     """Per `lang`, every `phrase` of up to `max_words` that occurs at least `min_count` times.
 
-    Also returns its `n_words`, its `count` with overlaps, and the `pass_no` that found it. The empty
-    phrase counts all of a language's words. A to Z are lowered, and no phrase reaches across a line
-    end or any of `.,;:!?`. A null `lang` is `und`; a null or empty text has no words; a long text is
-    taken whole; every row counts, also a repeated one; other columns are not read.
+    Also returns its `n_words`, its `count` with overlaps, and the `pass_no` that found it. The
+    empty phrase counts all of a language's words. A to Z are lowered, and no phrase reaches across
+    a line end or any of `.,;:!?`. A null `lang` is `und`; a null or empty text has no words; a long
+    text is taken whole; every row counts, also a repeated one; other columns are not read.
     """
     if max_words < 2 or min_count < 1:
         raise ValueError("max_words must be at least 2, and min_count at least 1.")
@@ -188,7 +188,8 @@ def frequent_phrases(
         bloom, before, passes = _as_filter(proposed, parts, n_bits), None, []
         while not before or (bloom != before.value).any():
             proposals = context.broadcast(bloom)
-            found = scratch.save(_count_pass(texts, n_bytes, max_words, min_count, proposals, before))
+            found = _count_pass(texts, n_bytes, max_words, min_count, proposals, before)
+            found = scratch.save(found)
             passes.append(found.withColumn("pass_no", F.lit(len(passes) + 1)))
             bloom, before = bloom | _as_filter(found, parts, n_bits), proposals
         return write_and_reread(

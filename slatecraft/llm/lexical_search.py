@@ -160,16 +160,18 @@ def _search_block(
             math.floor(1000 * math.log((2 * n_docs + 2) / (2 * df + 1)))
             for df in held["count"].to_pylist()
         ]
-        vectors = (np.split(values, sizes.cumsum()) for values in (terms, rarities[terms] * repeats))
+        vectors = (np.split(part, sizes.cumsum()) for part in (terms, rarities[terms] * repeats))
         shared = spark.sparkContext.broadcast(list(zip(items["item_no"].to_pylist(), *vectors)))
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return best_hits(batches, [Query(*query) for query in shared.value], k, _BUCKET_ENTRIES)
 
         relative = f"{b_percent:d} * cast(n AS decimal(12, 0)) * {n_docs} DIV {n_terms}"
+        half_point = f"{k1_tenths:d} * ({100 - b_percent} + {relative})"
         ordered = (
             counted.where("size(terms) > 0")
-            .selectExpr("*", f"explode(array({k1_tenths:d} * ({100 - b_percent} + {relative}))) half")
+            # The generator keeps this out of the lambda, which would compute it for every term.
+            .selectExpr("*", f"explode(array({half_point})) AS half")
             .selectExpr(
                 "doc_id",
                 "terms",
@@ -203,17 +205,17 @@ def rank_documents(
     b_percent: int = 75,
     block_bytes: int = 1 << 22,
 ) -> DataFrame:
-    """For each of the `items` (`item_id`, `text`), the `rank`, `doc_id` and `score` of its `k` best.
+    """For each item (`item_id`, `text`), the `rank`, `doc_id` and `score` of its `k` best.
 
     Terms are runs of ASCII letters and digits and of all other characters than ASCII, with A to Z
     lowered. The score is BM25 in integers: over the item's terms, repeats included, it sums
-    `floor(1000 * ln((2 * N + 2) / (2 * df + 1)))` times `10**9 * tf // (1000 * tf + k1_tenths * m)`,
-    where `m` is `100 - b_percent` plus `b_percent` times the document's length over the mean.
+    `floor(1000 * ln((2 * N + 2) / (2 * df + 1)))` times `10**9 * tf // (1000 * tf + k1_tenths *
+    m)`, where `m` is `100 - b_percent` plus `b_percent` times the document's length over the mean.
 
-    Only scores above 0 count, so null and empty texts on either side, and empty tables, give no rows.
-    Equal scores go by `doc_id`, null first. Texts are taken whole. Every row of `docs` is a document,
-    also a repeated one. Repeated items count once, and different texts under one `item_id` are ranked
-    apart. Other columns are not read.
+    Only scores above 0 count, so null and empty texts on either side, and empty tables, give no
+    rows. Equal scores go by `doc_id`, null first. Texts are taken whole. Every row of `docs` is a
+    document, also a repeated one. Repeated items count once, and different texts under one
+    `item_id` are ranked apart. Other columns are not read.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")

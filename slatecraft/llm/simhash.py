@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slatecraft.llm.components import component_roots
-from slatecraft.llm.corpus import doc_key, pick_documents
+from slatecraft.llm.corpus import doc_key, pick_documents, unused_name
 from slatecraft.llm.text import whole_text
 from slatecraft.operators.groups import join_lookup
 from slatecraft.session import Scratch, checkpoint_and_measure, write_and_reread
@@ -129,6 +129,18 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
-    """Exactly one row of each of the `near_duplicate_groups`: that of its first document."""
-    groups = near_duplicate_groups(docs, **settings)
-    return pick_documents(docs, groups.selectExpr("first_doc AS doc").distinct())
+    """Exactly one row of each of the `near_duplicate_groups`: that of its first document.
+
+    Only the texts of first documents that have several rows are sorted. The others just pass an
+    anti-join with the keys that go, which Spark broadcasts if they are few enough.
+    """
+    rows = near_duplicate_groups(docs, **settings).groupBy("doc", "first_doc").count()
+    touched = write_and_reread(rows.where("doc != first_doc OR count > 1"))
+    repeated, name = touched.where("doc = first_doc").select("doc"), unused_name(docs)
+
+    def joined(keys: DataFrame, how: str) -> DataFrame:
+        keyed = docs.withColumn(name, doc_key())
+        return keyed.join(keys.select(F.col("doc").alias(name)), name, how).drop(name)
+
+    single_rows = pick_documents(joined(repeated, "left_semi"), repeated)
+    return joined(touched, "left_anti").union(single_rows)

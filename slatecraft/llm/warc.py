@@ -1,8 +1,8 @@
 """WARC 1.1 archives (ISO 28500) as seekable Zstandard bundles.
 
-An archive is a folder with `bundles` and an `index`. Every task writes its own bundles, and the index
-is a Parquet table that maps each record's identifier to its bundle, frame and offset in that frame.
-Fetching records is a join with the index, and decompresses only the frames that hold them.
+An archive is a folder with `bundles` and an `index`. Every task writes its own bundles, and the
+index is a Parquet table that maps each record's identifier to its bundle, frame and offset in that
+frame. Fetching records is a join with the index, and decompresses only the frames that hold them.
 
 A bundle gets its name only once it is whole, and counts only if the index lists it, so a task that
 fails or runs twice leaves the archive as it should be.
@@ -81,9 +81,9 @@ def _record(page: dict, date: str) -> bytes:
 def _parsed(record: bytes, record_id: str, with_payload: bool) -> dict:
     fields, rest = _split_head(record)
     reply, payload = _split_head(rest[: int(fields["Content-Length"])])
-    digest, page_id = fields["WARC-Payload-Digest"].removeprefix("sha1:"), fields.get("WARC-Page-ID")
-    is_response = fields["WARC-Type"] == "response"
-    is_intact = not is_response or base64.b32encode(hashlib.sha1(payload).digest()) == digest.encode()
+    digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
+    page_id, is_response = fields.get("WARC-Page-ID"), fields["WARC-Type"] == "response"
+    is_intact = not is_response or hashlib.sha1(payload).digest() == base64.b32decode(digest)
     if fields["WARC-Record-ID"] != f"<{record_id}>" or not is_intact:
         raise ValueError(f"The record {record_id} is damaged, or not where the index has it.")
     return {
@@ -140,14 +140,14 @@ def write_archive(
     frame_bytes: int = 1 << 18,
     bundle_bytes: int = 1 << 28,
 ) -> None:
-    """Archive `pages` (`page_id`, `url`, `html`) in the new `folder`, dated now unless told otherwise.
+    """Archive `pages` (`page_id`, `url`, `html`) in the new `folder`, by default dated now.
 
     A payload is the whole HTML in UTF-8; null is empty. Of pages with equal payloads of at least
-    `min_revisit_bytes`, the one with the smallest `page_id` is a response and the others revisit it.
-    A null id is the smallest, and equal ids go by their records' identifiers. Rows that are equal in
-    all three columns are one record. A null or empty URL is written as `about:blank`, and characters
-    that no URI may hold are escaped. No pages give an archive without bundles; other columns are not
-    read.
+    `min_revisit_bytes`, the one with the smallest `page_id` is a response and the others revisit
+    it. A null id is the smallest, and equal ids go by their records' identifiers. Rows that are
+    equal in all three columns are one record. A null or empty URL is written as `about:blank`, and
+    characters that no URI may hold are escaped. No pages give an archive without bundles; other
+    columns are not read.
     """
     bundles = qualified_path(pages.sparkSession, f"{folder}/bundles")
     date = f"{(captured_at or datetime.now()).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
@@ -179,7 +179,7 @@ def write_archive(
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each record of an archive lies: `offset` and `length` within its decompressed `frame`."""
+    """Where each record lies: `offset` and `length` within its decompressed `frame`."""
     return spark.read.schema(INDEX).parquet(f"{folder}/index")
 
 
@@ -205,7 +205,7 @@ def read_records(
                 for number, in_frame in itertools.groupby(in_bundle, itemgetter("frame")):
                     frame = frames.frame(number)
                     places = map(itemgetter("record_id", "offset", "length"), in_frame)
-                    found = [_parsed(frame[at : at + n], key, with_payloads) for key, at, n in places]
+                    found = [_parsed(frame[i : i + n], key, with_payloads) for key, i, n in places]
                     yield pa.RecordBatch.from_pylist(found, records)
 
     # Index rows are tiny beside their records, so Spark must not merge these tasks.

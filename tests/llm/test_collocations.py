@@ -27,8 +27,8 @@ def counted(rows: list[dict], min_count: int) -> dict[str, dict[tuple, int]]:
 def ranked(counts: dict[str, dict[tuple, int]], top: int) -> set[tuple]:
     rows = set()
     for lang, f in counts.items():
-        inner = ((p[i:j], n) for p, n in f.items() for j in range(5) for i in range(j) if p[i:j] != p)
-        absorbed = {part for part, n in inner if 100 * n >= 80 * f[part]}
+        inner = ((p[i:j], p) for p in f for j in range(5) for i in range(j))
+        absorbed = {part for part, p in inner if part != p and 100 * f[p] >= 80 * f[part]}
         scored = []
         for p in (p for p in f if len(p) > 1 and p not in absorbed):
             cuts = ((2000000 * f[p] // (f[p[:k]] + f[p[k:]]), k) for k in range(1, len(p)))

@@ -46,7 +46,8 @@ def test_the_benchmark_finds_the_best_documents(spark, data_dir, given_rows, mon
 def test_odd_rows_and_items_in_several_blocks(spark, odd_rows, odd_docs):
     texts = [None, "", "?!", "unheard", "ONE one_12", "été\xa0ß ÉTÉ y", prose(1, 9), prose(4, 9)]
     items = [*enumerate(texts), (4, texts[4]), (4, "la"), (None, "two"), (9, prose(3, 20_000))]
-    found = rank_documents(odd_docs, frame(spark, SCHEMAS["benchmark"], items), 3, block_bytes=20_000)
+    benchmark = frame(spark, SCHEMAS["benchmark"], items)
+    found = rank_documents(odd_docs, benchmark, 3, block_bytes=20_000)
     assert Counter(map(tuple, found.collect())) == every_pair(odd_rows, items, 3)
 
 
@@ -57,8 +58,8 @@ def test_an_empty_side_gives_no_rows(spark, odd_docs, no_docs):
 
 def test_bounds_spare_most_buckets_and_documents_and_lose_no_tie():
     draw = np.random.default_rng(1)
-    vectors = draw.integers(0, 4, (3000, 12)) * draw.integers(1, 30, (3000, 1)) + np.eye(1, 12, 0, int)
-    vectors = np.repeat(vectors, 2, axis=0)
+    vectors = draw.integers(0, 4, (3000, 12)) * draw.integers(1, 30, (3000, 1))
+    vectors = np.repeat(vectors + np.eye(1, 12, 0, int), 2, axis=0)
     norms, weights = np.linalg.norm(vectors, axis=1), draw.integers(0, 9, 12) ** 2
     rows = [
         dict(doc_id=i, terms=np.flatnonzero(v), impacts=v[v > 0], norm=norms[i])
