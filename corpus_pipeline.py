@@ -1,7 +1,9 @@
 """From raw documents to a training mix, in five stages.
 
 A stage takes `(spark, docs, data_dir)` and works on all that the stage before it kept. All but the
-last return the columns that they were given.
+last return the columns that they were given. In every stage a null text is an empty one, texts are
+taken whole however long, an empty table gives an empty one, and further columns pass through
+whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +17,8 @@ from slatecraft.llm.queries import standard_mix
 from slatecraft.llm.simhash import drop_near_duplicates
 from slatecraft.session import Scratch, write_and_reread
 
-MIN_LANGUAGE_SCORE = 0.5
+# What keeps less of its characters is the remains of a copy, which no fingerprint would recognise.
+MIN_REMAINING_SHARE = 0.5
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
@@ -24,20 +27,26 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents of which no language of the corpus has half the n-grams.
+    """Drop the documents that are not typical of any language of the corpus.
 
-    Texts without a letter go, and so does everything if no row has a `lang` to learn from.
+    Texts without a letter go, and so does everything if no row has a `lang` to learn from. Repeated
+    rows stay or go together.
     """
     identified = identify_language(_wrapped(docs), fit_language_filters(docs))
-    return identified.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("row.*")
+    return identified.where("is_typical").select("row.*")
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove the lines that are like an earlier one, and the documents left without a word."""
+    """Remove the lines that are like an earlier one, and the documents that this depletes.
+
+    `text` and `n_chars` are replaced. Repeated rows do not remove each other's lines.
+    """
     cleaned = deduplicate_lines(_wrapped(docs), min_jaccard=0.8)
     text = F.col("clean_text")
     row = F.col("row").withField("text", text).withField("n_chars", F.length(text).cast("long"))
-    return cleaned.where("n_lines > size(removed_lines)").select(row.alias("row")).select("row.*")
+    has_word = F.col("n_lines") > F.size("removed_lines")
+    has_enough = F.length(text) >= MIN_REMAINING_SHARE * F.length("row.text")
+    return cleaned.where(has_word & has_enough).select(row.alias("row")).select("row.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -52,7 +61,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The training mix: a row for each copy of a document, with its `position` and `epoch`."""
+    """The training mix: a row for each copy of a document, with its `position` and `epoch`.
+
+    These two replace columns of their names. A null `source` is a source of its own.
+    """
     return standard_mix(docs).documents(docs)
 
 
