@@ -26,8 +26,9 @@ _TOTALS_AT_ONCE = 1 << 19
 def player_histories(players: DataFrame, starts: DataFrame) -> DataFrame:
     """Per pool player, the `history` of distinct scores before the slate's day, with their counts.
 
-    `players` have `role`, `player_id`, `slate_date` and `proj_points`, which is the whole history of
-    a player without an earlier start. `starts` have `role`, `player_id`, `game_date` and a score.
+    `players` have `role`, `player_id`, `slate_date` and `proj_points`, which is the whole history
+    of a player without an earlier start. `starts` have `role`, `player_id`, `game_date` and a
+    score.
     """
     person, day = ["role", "player_id"], ["role", "player_id", "slate_date"]
     scored = starts.where("fantasy_score IS NOT NULL")
@@ -42,7 +43,8 @@ def player_histories(players: DataFrame, starts: DataFrame) -> DataFrame:
         .agg(F.expr("sort_array(collect_list(struct(score, n))) AS history"))
     )
     fallback = "coalesce(history, array(struct(proj_points AS score, 1L AS n))) AS history"
-    return join_lookup(players, histories, day, "left").selectExpr("slate_id", "player_no", fallback)
+    joined = join_lookup(players, histories, day, "left")
+    return joined.selectExpr("slate_id", "player_no", fallback)
 
 
 class _Block:
@@ -55,10 +57,10 @@ class _Block:
         picked, self._picks = np.unique(self.entries.flatten().to_numpy(), return_inverse=True)
         players = players.take(np.searchsorted(players.field("player_no").to_numpy(), picked))
         self._seeds = players.field("seed").to_numpy().view(np.uint64)
-        scores, counts = (field.to_numpy() for field in players.field("history").flatten().flatten())
-        self._owners = players.field("history").value_parent_indices().to_numpy()
-        self._scores, self._counts = scores, counts
-        self._sizes = np.bincount(self._owners, counts).astype(np.int64)
+        histories = players.field("history")
+        self._scores, self._counts = (field.to_numpy() for field in histories.flatten().flatten())
+        self._owners = histories.value_parent_indices().to_numpy()
+        self._sizes = np.bincount(self._owners, self._counts).astype(np.int64)
 
     def _per_entry(self, per_player: np.ndarray) -> np.ndarray:
         return np.add.reduceat(per_player[self._picks], self._starts)
@@ -66,7 +68,8 @@ class _Block:
     def moments(self) -> tuple[np.ndarray, np.ndarray]:
         """The exact mean and standard deviation of each entry's total."""
         means = np.bincount(self._owners, self._counts * self._scores) / self._sizes
-        squares = np.bincount(self._owners, self._counts * (self._scores - means[self._owners]) ** 2)
+        deviations = self._scores - means[self._owners]
+        squares = np.bincount(self._owners, self._counts * deviations**2)
         return self._per_entry(means), np.sqrt(self._per_entry(squares / self._sizes))
 
     def totals(self, n_contests: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -88,8 +91,8 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
 def _histograms(batches: Iterator[pa.RecordBatch], n_contests: int) -> Iterator[pa.RecordBatch]:
     """Per block and contest: how often each total occurs, and the highest total with its count.
 
-    Totals that the other blocks cannot move to the middle are counted with the nearest one that they
-    can, so a slate of a single block gives one row per contest.
+    Totals that the other blocks cannot move to the middle are counted with the nearest one that
+    they can, so a slate of a single block gives one row per contest.
     """
     for block in _blocks(batches):
         size, middle = len(block.entries), (block.n_entries + 1) // 2
@@ -113,7 +116,7 @@ def _histograms(batches: Iterator[pa.RecordBatch], n_contests: int) -> Iterator[
 
 
 def _lines(histograms: DataFrame) -> DataFrame:
-    """Per slate, for each contest: the `top` total, how many share it, and the least that cashes."""
+    """Per slate and contest: the `top` total, how many share it, and the least that cashes."""
     contest = ["slate_id", "contest"]
     merged = histograms.groupBy(*contest, "middle", "total", "top").agg(
         *exprs("sum(n) AS n", "sum(n_top) AS n_top")
@@ -182,7 +185,8 @@ def win_chances(
         )
         histograms = spread_evenly(blocks).mapInArrow(
             partial(_histograms, n_contests=n_contests),
-            "slate_id long, middle long, contest long, total double, n long, top double, n_top long",
+            """slate_id long, middle long, contest long, total double, n long, top double,
+                n_top long""",
         )
         return write_and_reread(
             spread_evenly(blocks.join(_lines(histograms), "slate_id")).mapInArrow(

@@ -1,9 +1,9 @@
 """Forecasts for pool players by a model that is learned anew for every day, from earlier days only.
 
 A start has several subjects: the player, the teams, the opposing starter, the place in the order
-and so on. A subject's feature is by how much its earlier starts beat the role's earlier average. The
-features' weights are a ridge regression over all earlier starts. Both need only running sums over
-days, so all days are fitted in one pass, and the calendar bounds every window.
+and so on. A subject's feature is by how much its earlier starts beat the role's earlier average.
+The features' weights are a ridge regression over all earlier starts. Both need only running sums
+over days, so all days are fitted in one pass, and the calendar bounds every window.
 """
 
 import numpy as np
@@ -42,7 +42,8 @@ def _as_posted(players: DataFrame) -> DataFrame:
         "starter_name": F.regexp_replace(trimmed("opposing_pitcher"), r"\A(\S)\S* +", "$1."),
     }
     return players.select(
-        *exprs("slate_id", "player_no", "role", "player_id", "team", "hand", "slate_date game_date"),
+        *"slate_id player_no role player_id team hand".split(),
+        F.col("slate_date").alias("game_date"),
         team_code("opposing_team").alias("opp"),
         *(F.when(F.col("role") == "batter", value).alias(n) for n, value in of_batters.items()),
     )

@@ -38,7 +38,9 @@ _CONTEXT = (
 )
 
 
-def starts_with_matchup(game_logs: DataFrame, team_logs: DataFrame, rosters: DataFrame) -> DataFrame:
+def starts_with_matchup(
+    game_logs: DataFrame, team_logs: DataFrame, rosters: DataFrame
+) -> DataFrame:
     """Every scored start once, with the batter's hand and, if it is known, the opposing starter."""
     starters = opposing_starters(team_logs).where("date_text IS NOT NULL")
     return join_lookup(

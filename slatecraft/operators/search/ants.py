@@ -25,7 +25,7 @@ def _halved(stride: int | str, holds: Callable[[str], str]) -> str:
 
 @dataclass(frozen=True)
 class BinarySearch:
-    """A search among the indexes from 0 to `highest`, by a condition that holds up to some index."""
+    """A search among the indexes from 0 to `highest`, by a condition that holds up to one."""
 
     highest: int
 
@@ -117,7 +117,8 @@ def _redraw(search: BinarySearch) -> str:
         (rest, rank) -> rest - ({sums}[rank + 1] - {sums}[rank]),
         rest -> if(rest > {_RESOLUTION} * {sums}[reach], rest, NULL))"""
     point = f"""aggregate(taken, {uniform("key", "ant", step, "-2")} * {free},
-        (point, rank) -> if(point < {sums}[rank], point, point - {sums}[rank] + {sums}[rank + 1]))"""
+        (point, rank) ->
+            if(point < {sums}[rank], point, point - {sums}[rank] + {sums}[rank + 1]))"""
     rank = search.last_index(lambda index: f"get({sums}, {index}) <= point")
     searched = let("point", point, f"if(point IS NULL, NULL, get({holders}, {rank}))")
     # A weight is the sum of two terms, so its holder runs once for each of them.
@@ -140,7 +141,8 @@ def build_lineups(with_turns: str, search: BinarySearch) -> str:
         (so_far, first) -> if({_may_pick("first")}, {_after_picking("first")},
             {let("second", _redraw(search), _after_picking("second"))}),
         so_far -> if(so_far.money IS NULL, array(), so_far.places))"""
-    needs_no_walk = """aggregate(drawn, cap_cents, (money, place) -> money - abs(prices[place])) >= 0
+    needs_no_walk = """
+        aggregate(drawn, cap_cents, (money, place) -> money - abs(prices[place])) >= 0
         AND size(array_distinct(drawn)) = size(drawn)"""
     # Six decimals, so that the order of summing cannot make a false record.
     score = "round(aggregate(places, 0D, (sum, place) -> sum + metric_values[place]), 6)"

@@ -6,8 +6,8 @@ Good lineups raise their players' pheromone, and so their weight in the next ite
 
 All colonies advance together, in one Spark stage per iteration. They are dealt to partitions, the
 lanes, once; their pools and their state then stay there, in checkpoints that keep their
-partitioning, so an iteration shuffles nothing. Its ants are summed into pheromone as they are built,
-and only those that the caller wants are ever written.
+partitioning, so an iteration shuffles nothing. Its ants are summed into pheromone as they are
+built, and only those that the caller wants are ever written.
 """
 
 from collections.abc import Mapping
@@ -33,6 +33,7 @@ from slatecraft.session import (
     checkpoint,
     checkpoint_and_measure,
     moved_to,
+    overlapping_checkpoints,
     side_session,
     write_and_reread,
 )
@@ -95,9 +96,9 @@ def _iteration(search: BinarySearch, seed: int, keep: Keep) -> str:
 
 
 def iterate(state: DataFrame, iteration: str) -> DataFrame:
-    """Run one iteration, in the session of the search to which `state` belongs."""
+    """Plan one iteration, in the session of the search to which `state` belongs."""
     state.createOrReplaceTempView("state")
-    return checkpoint(state.sparkSession.sql(iteration))
+    return state.sparkSession.sql(iteration)
 
 
 def _snapshot(states: list[DataFrame], packed: DataFrame, n_lanes: int, keep: Keep) -> DataFrame:
@@ -178,8 +179,9 @@ class Search:
 
         def search_from(start: DataFrame, n_iters: int) -> DataFrame:
             states = [moved_to(loop, start).repartitionById(n_lanes, "lane")]
-            for _ in range(n_iters):
-                states.append(iterate(states[-1], _iteration(search, seed, keep)))
+            with overlapping_checkpoints(loop) as save:
+                for _ in range(n_iters):
+                    states.append(save(iterate(states[-1], _iteration(search, seed, keep))))
             return _snapshot(states[1:], packed, n_lanes, keep)
 
         with Scratch(spark) as scratch:
@@ -195,11 +197,8 @@ class Search:
                 state = last.join(active.select(*_COLONY), "run_id")
                 parts.append(part)
             ants = reduce(DataFrame.unionByName, parts).selectExpr("*", "inline(ants)")
-            return write_and_reread(
-                ants.selectExpr(
-                    "run_id", "iter - 1 AS iter", "ant", "score", "best_score AS best_so_far", "picks"
-                )
-            )
+            own = ["iter - 1 AS iter", "ant", "score", "best_score AS best_so_far", "picks"]
+            return write_and_reread(ants.selectExpr("run_id", *own))
 
     def results(self, attempts: DataFrame) -> DataFrame:
         """One row per colony with its `status`, its winner and the winner's `lineup`.

@@ -1,7 +1,8 @@
 """Pools as single rows, and the runs that share them.
 
 A slate's pool is packed once, however many runs search it. A run only holds a bitmap of the players
-whom it may pick, and gets arrays of its own after the last shuffle, in the lane where it then stays.
+whom it may pick, and gets arrays of its own after the last shuffle, in the lane where it then
+stays.
 """
 
 from collections.abc import Mapping, Sequence
@@ -84,23 +85,20 @@ def deal(
     copies = colonies.select("lane", "pool_no").distinct().join(pools, "pool_no")
     sides = colonies, copies.select("lane", "pool_no", "players")
     own, shared = (side.repartitionById(n_lanes, "lane") for side in sides)
+    team = "filter(players, (player, i) -> eligible[i] AND arrays_overlap(player.held, positions))"
     holders = """transform(positions, wanted -> array_compact(transform(team,
         (player, place) -> if(array_contains(player.held, wanted), place, NULL))))"""
     rank = search.last_index(lambda index: f"get(places, {index}) <= place")
-    ranks = f"""zip_with(positions, holders, (wanted, places) ->
-        transform(team, (player, place) -> if(array_contains(player.held, wanted), {rank}, NULL)))"""
+    ranks = f"""zip_with(positions, holders, (wanted, places) -> transform(team,
+        (player, place) -> if(array_contains(player.held, wanted), {rank}, NULL)))"""
     # Players whose position text is no single position of the template count as the most contested.
     named = "filter(n_holders, (n, i) -> array_contains(team.position, positions[i]))"
     own_count = "get(n_holders, int(array_position(positions, player.position)) - 1)"
     share = deposit_share(f"coalesce({own_count}, default_count)", "player.held", divisors)
     return (
         own.join(shared, ["lane", "pool_no"])
-        .selectExpr(
-            "*",
-            """filter(players, (player, i) -> eligible[i] AND arrays_overlap(player.held, positions))
-                AS team""",
-        )
-        .selectExpr("*", f"explode(array(coalesce(array_max({named}), ant_count))) AS default_count")
+        .selectExpr("*", f"{team} AS team")
+        .selectExpr("*", f"explode(array(nvl(array_max({named}), ant_count))) AS default_count")
         .selectExpr(
             *"lane run_id draw_id alpha beta boost evaporation_rate iters slots".split(),
             *"first_iter initial_pheromone".split(),

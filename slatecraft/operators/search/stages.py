@@ -45,8 +45,9 @@ def search_in_two_stages(
     """For each run whose first stage has a winner: its `pitchers`, and both stages' outcomes.
 
     Those are `first_batters` and `first_score`, and `second_batters` and `second_score`, which are
-    null without a second winner. `runs` have `run_id` and `slate_id`, and may have their own `iters`
-    and `cap`. All runs and both stages share the packed `pools`; the conditions are as in `Search`.
+    null without a second winner. `runs` have `run_id` and `slate_id`, and may have their own
+    `iters` and `cap`. All runs and both stages share the packed `pools`; the conditions are as in
+    `Search`.
     """
     search = Search(stages.first.fill(runs), pools, slots, stages.divisors, may_pick_first)
     first = write_and_reread(

@@ -103,8 +103,8 @@ def alpha_sweep(
     """Search each of a site's slates once per alpha, over a pool that is stored once.
 
     A search is identified by its folder, all of its settings and the seed. Pools and searches that
-    are already stored are skipped, and those that a stop interrupted go on from their last snapshot.
-    No stored file of other dates is opened.
+    are already stored are skipped, and those that a stop interrupted go on from their last
+    snapshot. No stored file of other dates is opened.
     """
     wanted = F.col("site") == site
     if dates is not None:

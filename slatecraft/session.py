@@ -4,9 +4,12 @@ import functools
 import itertools
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Self
 
+from pyspark import RDD, inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from slatecraft.functions import exprs
@@ -91,6 +94,34 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def overlapping_checkpoints(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `checkpoint` for loops that returns at once, so that the next step is planned meanwhile.
+
+    A checkpoint starts when the one before it is written, and the block ends when the last is.
+    """
+    shared_folder(spark)
+
+    @inheritable_thread_target(spark)
+    def write(marked: RDD) -> None:
+        # Spark writes a marked checkpoint after any job on it; one without partitions is free.
+        marked.context.runJob(marked, list, partitions=[])
+
+    with ThreadPoolExecutor(1) as worker:
+        last = worker.submit(lambda: None)
+
+        def start(rows: DataFrame) -> DataFrame:
+            nonlocal last
+            marked = rows.checkpoint(eager=False)
+            trigger = marked.rdd
+            last.result()
+            last = worker.submit(write, trigger)
+            return marked
+
+        yield start
+        last.result()
+
+
 def _through_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Write and reread `rows`, and have Spark free their shuffle files, which are then useless."""
     spark = rows.sparkSession

@@ -51,7 +51,8 @@ def _opened(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
                 ]
                 yield pa.RecordBatch.from_pylist(found, batch.schema)
 
-    return spread_evenly(entries).mapInArrow(contents, entries.schema).where("path NOT RLIKE '/[._]'")
+    opened = spread_evenly(entries).mapInArrow(contents, entries.schema)
+    return opened.where("path NOT RLIKE '/[._]'")
 
 
 def list_files(spark: SparkSession, root: str, levels: Sequence[Sequence[str] | None]) -> DataFrame:

@@ -50,8 +50,8 @@ def test_forecasts_beat_the_role_means_and_give_good_legal_lineups(spark, data_d
                 score = model.assert_legal(picks, usable, template, 50000)
                 ratios.append(score / model.best_possible(usable, template))
         assert statistics.fmean(ratios) >= 0.86
-        batters = [row["actual"] for row in scored if row[f"{side}_slot"] and row["role"] == "batter"]
-        assert statistics.fmean(batters) > 1.1 * means["batter"]
+        batters = [row for row in scored if row[f"{side}_slot"] and row["role"] == "batter"]
+        assert statistics.fmean(row["actual"] for row in batters) > 1.1 * means["batter"]
 
 
 def test_forecasts_that_equal_the_projections_give_the_same_lineups(spark, odd_dir, output):

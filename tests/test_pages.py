@@ -289,7 +289,7 @@ def test_an_empty_file_is_scanned_and_quarantined(spark, tmp_path, output):
     for stray in ("data/stray.html", f"{folder}/.hidden.html", f"{folder}/notes.txt"):
         (tmp_path / stray).write_text("not a page")
     scanned = read_page_files(spark, str(tmp_path))
-    assert_same_rows(scanned, [dict(path=p, saved_at=at(5), html=html) for p, html in files.items()])
+    assert_same_rows(scanned, [dict(path=p, saved_at=at(5), html=h) for p, h in files.items()])
     assert not any(file.endswith(".html") for file in scanned.inputFiles())
     assert loading.store_pools_from_files(spark, str(tmp_path), output).isEmpty()
     rejected = loading.page_quarantine(spark, output).read().collect()

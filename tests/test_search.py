@@ -9,7 +9,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from slatecraft.operators.search import colony_search, optimum
+from slatecraft.operators.search import optimum
 from slatecraft.operators.search.colonies import initial_state, size_colonies, usable_players
 from slatecraft.operators.search.colony_search import Keep, Search
 from slatecraft.operators.search.packing import pack_pools
@@ -123,15 +123,16 @@ def test_records_and_best_so_far_follow_the_scores(spark):
 
 
 @pytest.fixture
-def checkpointed(monkeypatch) -> list:
+def checkpointed(spark, monkeypatch) -> list:
     """The executed plans of all that a search checkpoints, each with its result."""
-    seen, checkpoint = [], colony_search.checkpoint
+    frame_type = type(spark.range(0))
+    seen, checkpoint = [], frame_type.checkpoint
 
-    def spy(rows):
-        seen.append((rows._jdf.queryExecution().executedPlan(), checkpoint(rows)))
+    def spy(rows, eager=True):
+        seen.append((rows._jdf.queryExecution().executedPlan(), checkpoint(rows, eager)))
         return seen[-1][1]
 
-    monkeypatch.setattr(colony_search, "checkpoint", spy)
+    monkeypatch.setattr(frame_type, "checkpoint", spy)
     return seen
 
 
@@ -171,8 +172,9 @@ def test_the_loop_follows_the_replayed_pheromone_under_other_divisors(spark, che
     start = initial_state(size_colonies(runs, players, slots), players, divisors)
     replayed = update_pheromone(start, attempts.selectExpr("*", "picks.player_no AS player_nos"))
     last = checkpointed[-1][1].join(checkpointed[0][1], "run_id")
+    levels = "inline(arrays_zip(player_nos, pheromone)) AS (player_no, pheromone)"
     assert_same_rows(
-        last.selectExpr("run_id", "inline(arrays_zip(player_nos, pheromone)) (player_no, pheromone)"),
+        last.selectExpr("run_id", levels),
         rows_of(replayed.where("salary > 1").select("run_id", "player_no", "pheromone")),
     )
 
