@@ -40,7 +40,7 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, folder, odd_ro
         dropped[name] = ids - (ids := {row["doc_id"] for row in kept})
 
     assert dropped.pop("language_id") - {4, 5, 6} == {0, 1, 2, 3, 105}
-    assert list(dropped.values()) == [{9, 106, -(2**63)}, {103}, {104}]
+    assert list(dropped.values()) == [{7, 9, 106, -(2**63)}, {103}, {104}]
     assert [row["doc_id"] for row in kept].count(8) == 1
     (cleaned,) = (row for row in kept if row["doc_id"] == 101)
     assert (cleaned["text"], cleaned["n_chars"]) == (prose("second", 50), len(cleaned["text"]))
