@@ -53,7 +53,9 @@ def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     """
     side = spark.newSession()
     for name, value in (spark.conf.getAll | settings).items() - side.conf.getAll.items():
-        side.conf.set(name, value)
+        # A builder also records settings that came too late to take effect, which Spark refuses.
+        if side.conf.isModifiable(name) or not name.startswith("spark."):
+            side.conf.set(name, value)
     return side
 
 

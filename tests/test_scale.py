@@ -13,7 +13,7 @@ from slatecraft.operators.groups import (
     with_rank,
 )
 from slatecraft.queries import players, search_logs, seasons
-from slatecraft.session import Scratch, new_work_folder, shared_folder
+from slatecraft.session import Scratch, build_session, new_work_folder, shared_folder, side_session
 from slatecraft.sources import projections, season_pages
 from slatecraft.sources.page_files import select_slates
 from slatecraft.sources.tables import read_table
@@ -124,6 +124,13 @@ def test_scratch_tables_go_when_their_job_ends(spark):
     assert not table.parents[1].exists()
 
 
+def test_a_side_session_takes_over_what_can_be_set_and_changes_nothing(spark, nothing_is_small):
+    build_session(settings={"spark.task.maxFailures": "7"})
+    side = side_session(spark, {"spark.sql.adaptive.enabled": "false"})
+    assert side.conf.get("spark.sql.shuffle.partitions") == "32"
+    assert [s.conf.get("spark.sql.adaptive.enabled") for s in (spark, side)] == ["true", "false"]
+
+
 def test_work_goes_to_the_configured_folder(spark):
     assert new_work_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 
