@@ -17,8 +17,9 @@ from slatecraft.llm.queries import standard_mix
 from slatecraft.llm.simhash import drop_near_duplicates
 from slatecraft.session import Scratch, write_and_reread
 
-# What keeps less of its characters is the remains of a copy, which no fingerprint would recognise.
-MIN_REMAINING_SHARE = 0.5
+# A text that loses most of its distinct lines' characters is the remains of a copy, which no
+# fingerprint would recognise. A loss of up to this many may be boilerplate, and never counts.
+BOILERPLATE_CHARS = 500
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
@@ -45,7 +46,9 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
     text = F.col("clean_text")
     row = F.col("row").withField("text", text).withField("n_chars", F.length(text).cast("long"))
     has_word = F.col("n_lines") > F.size("removed_lines")
-    has_enough = F.length(text) >= MIN_REMAINING_SHARE * F.length("row.text")
+    distinct = F.array_join(F.array_distinct(F.split("row.text", "\n")), "\n")
+    lost = F.length(distinct) - F.length(text)
+    has_enough = lost <= F.greatest(F.length(text), F.lit(BOILERPLATE_CHARS))
     return cleaned.where(has_word & has_enough).select(row.alias("row")).select("row.*")
 
 
