@@ -3,6 +3,7 @@
 import functools
 import itertools
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -34,6 +35,9 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# For each session with writes under way, their number and the caller's own value of that setting.
+_writes: dict[str, tuple[int, str]] = {}
+_writes_lock = threading.Lock()
 
 
 def build_session(
@@ -124,24 +128,42 @@ def overlapping_checkpoints(spark: SparkSession) -> Iterator[Callable[[DataFrame
         last.result()
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark remove the shuffle files of each query in the block as soon as it ends.
+
+    The setting is the whole session's, so of overlapping blocks the last to end restores it.
+    """
+    session = spark._jsparkSession.sessionUUID()
+    with _writes_lock:
+        n_open, before = _writes.get(session) or (0, spark.conf.get(_FREE_SHUFFLES))
+        spark.conf.set(_FREE_SHUFFLES, "true")
+        _writes[session] = n_open + 1, before
+    try:
+        yield
+    finally:
+        with _writes_lock:
+            n_open, before = _writes.pop(session)
+            if n_open > 1:
+                _writes[session] = n_open - 1, before
+            else:
+                spark.conf.set(_FREE_SHUFFLES, before)
+
+
 def _through_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Write and reread `rows`, and have Spark free their shuffle files, which are then useless."""
-    spark = rows.sparkSession
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
+    with freeing_shuffles(rows.sparkSession):
         rows.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_and_reread(rows: DataFrame) -> DataFrame:
+def write_and_reread(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Like `checkpoint`, but through Parquet, so that later plans see the rows' real size.
 
-    A checkpoint inherits the estimate of its plan, which compounds in a loop of joins.
+    A checkpoint inherits the estimate of its plan, which compounds in a loop of joins. A `path`
+    that is given in place of the shared folder must not exist yet.
     """
-    return _through_parquet(rows, new_work_folder(rows.sparkSession, "step"))
+    return _through_parquet(rows, path or new_work_folder(rows.sparkSession, "step"))
 
 
 class Scratch:
