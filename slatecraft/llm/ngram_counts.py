@@ -1,11 +1,14 @@
 """Corpus-wide counts of the n-grams that end at each token, with nothing broadcast or collected.
 
 Documents are tokenized once, into blocks of a few megabytes. A block sends each of its distinct
-n-grams, with its own count, to the shard that owns the n-gram's hash, and gets the corpus's count
-back in the same order. The most frequent word thus travels once per block, shards are even, and as
-there are more shards for more tokens, a task's memory does not grow with the corpus.
+n-grams, with its own count, to the node that sums that range of hashes, and gets the corpus's count
+back in the same order. There are more nodes for more tokens. Once they are too many for every block
+to reach each of them, counts are summed in levels: over more blocks and a narrower range each time.
+So the rows of a level grow in proportion to the corpus, and what one node holds does not grow at
+all, however frequent a word is.
 """
 
+import itertools
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -23,6 +26,10 @@ from slatecraft.session import Scratch, checkpoint_and_measure
 
 _BLOCK_BYTES = 6 << 20
 _SHARD_TOKENS = 1 << 19
+# A block or node cuts its n-grams into at most this many parcels.
+_MAX_FAN = 1024
+_PARCELS = "sender long, node long, hashes array<long>, counts array<{}>"
+_REPLIES = "sender long, node long, counts array<long>"
 
 
 def _pack(docs: pa.RecordBatch) -> pa.RecordBatch:
@@ -81,36 +88,96 @@ class Block:
         return distinct, numbers.astype(np.int32)
 
 
-def _requests(blocks: DataFrame, n: int, n_shards: int) -> DataFrame:
-    """For each block and shard, the block's n-grams and their counts in its training documents."""
+def _summed(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A node's sorted distinct hashes, their totals, and which of them each entry has."""
+    hashes, numbers = np.unique(flat(parcels["hashes"])[0].view(np.uint64), return_inverse=True)
+    return hashes, np.bincount(numbers, flat(parcels["counts"])[0]).astype(np.int64), numbers
 
-    def requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+@dataclass(frozen=True)
+class Level:
+    """A node for each of `n_shards` ranges of hashes and each of `n_groups` groups of blocks."""
+
+    n_shards: int
+    n_groups: int
+
+    def parcels(
+        self, sender: int, group: int, hashes: np.ndarray, counts: np.ndarray
+    ) -> pa.RecordBatch:
+        """A sender's sorted `hashes` and their counts, cut up for the nodes of its group."""
+        shards, sizes = np.unique((hashes >> 32) * self.n_shards >> 32, return_counts=True)
+        return pa.record_batch(
+            {
+                "sender": np.full(len(shards), sender, np.int64),
+                "node": shards.view(np.int64) * self.n_groups + group % self.n_groups,
+                "hashes": as_lists(hashes.view(np.int64), sizes),
+                "counts": as_lists(counts, sizes),
+            }
+        )
+
+    def receive(self, below: DataFrame) -> DataFrame:
+        """This level's parcels, from those of the level below."""
+
+        def pass_up(parcels: pa.Table) -> pa.Table:
+            # The groups here divide those below, so a node's number also tells its group here.
+            node, (hashes, totals, _) = parcels["node"][0].as_py(), _summed(parcels)
+            return pa.Table.from_batches([self.parcels(node, node, hashes, totals)])
+
+        return below.groupBy("node").applyInArrow(pass_up, _PARCELS.format("long"))
+
+
+def plan_levels(n_tokens: int) -> list[Level]:
+    """The fewest levels, of equally many nodes, that end with all blocks in one group."""
+    n_nodes = 1 + n_tokens // _SHARD_TOKENS
+    depth = next(depth for depth in itertools.count(1) if _MAX_FAN**depth >= n_nodes)
+    fan = next(fan for fan in itertools.count(1) if fan**depth >= n_nodes)
+    return [Level(fan**number, fan ** (depth - number)) for number in range(1, depth + 1)]
+
+
+def level_parcels(blocks: DataFrame, n: int, levels: list[Level]) -> list[DataFrame]:
+    """For each level, the n-grams that its nodes receive, with their counts in training texts."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch.slice(place, 1) for batch in batches for place in range(len(batch))):
-            block = Block(row)
+            block, sender = Block(row), row["block"][0].as_py()
             hashes, numbers = block.grams(n)
             counts = np.bincount(numbers[block.per_token(block.is_training)], minlength=len(hashes))
-            shards, sizes = np.unique((hashes >> 32) * n_shards >> 32, return_counts=True)
-            yield pa.record_batch(
-                {
-                    "block": pa.repeat(row["block"][0], len(shards)),
-                    "shard": shards.view(np.int64),
-                    "hashes": as_lists(hashes.view(np.int64), sizes),
-                    "counts": as_lists(counts.astype(np.int32), sizes),
-                }
-            )
-
-    schema = "block long, shard long, hashes array<long>, counts array<int>"
-    return blocks.mapInArrow(requests, schema)
-
-
-def _reply(requests: pa.Table) -> pa.Table:
-    """Answer one shard's requests. Its first row also tells its number of training n-grams."""
-    hashes, sizes = flat(requests["hashes"])
-    _, numbers = np.unique(hashes, return_inverse=True)
-    totals = np.bincount(numbers, flat(requests["counts"])[0]).astype(np.int64)
-    n_distinct = np.count_nonzero(totals) * (np.arange(len(requests)) == 0)
-    replies = requests.select(["block", "shard"]).append_column("n_distinct", [n_distinct])
-    return replies.append_column("counts", as_lists(totals[numbers], sizes))
+            group = xxhash.xxh64_intdigest(b"%d" % sender)
+            yield levels[0].parcels(sender, group, hashes, counts.astype(np.int32))
+
+    received = [blocks.mapInArrow(cut, _PARCELS.format("int"))]
+    for above in levels[1:]:
+        received.append(above.receive(received[-1]))
+    return received
+
+
+def _answered(parcels: pa.Table, counts: np.ndarray) -> pa.Table:
+    sizes = pc.list_value_length(parcels["hashes"]).to_numpy()
+    return parcels.select(["sender", "node"]).append_column("counts", as_lists(counts, sizes))
+
+
+def _reply(parcels: pa.Table) -> pa.Table:
+    """Answer for a node of the last level. Its first row also tells its training n-grams."""
+    _, totals, numbers = _summed(parcels)
+    n_distinct = np.count_nonzero(totals) * (np.arange(len(parcels)) == 0)
+    return _answered(parcels, totals[numbers]).append_column("n_distinct", [n_distinct])
+
+
+def _pass_down(parcels: pa.Table, replies: pa.Table) -> pa.Table:
+    """Answer for a node of a lower level, from the replies that it got itself."""
+    totals, (*_, numbers) = flat(replies.sort_by("node")["counts"])[0], _summed(parcels)
+    return _answered(parcels, totals[numbers])
+
+
+def _corpus_counts(received: list[DataFrame], scratch: Scratch) -> tuple[DataFrame, int]:
+    """The replies to the blocks' parcels, and the number of distinct n-grams in training texts."""
+    *lower, last = received
+    answers = last.groupBy("node").applyInArrow(_reply, f"{_REPLIES}, n_distinct long")
+    replies, measured = checkpoint_and_measure(answers, "sum(n_distinct) AS n", save=scratch.save)
+    for parcels in reversed(lower):
+        paired = parcels.groupBy("node").cogroup(replies.groupBy("sender"))
+        replies = scratch.save(paired.applyInArrow(_pass_down, _REPLIES))
+    return replies, measured["n"] or 0
 
 
 @dataclass(frozen=True)
@@ -149,15 +216,11 @@ class CountedCorpus:
             .selectExpr("sum(lengths)", "count_if(is_training)", "sum(if(is_training, lengths, 0))")
             .first()
         )
-        replies, n_distinct = [], []
+        levels, replies, n_distinct = plan_levels(n_all or 0), [], []
         for n in range(1, order + 1):
-            shards = _requests(self._blocks, n, 1 + (n_all or 0) // _SHARD_TOKENS).groupBy("shard")
-            schema = "block long, shard long, n_distinct long, counts array<long>"
-            saved, measured = checkpoint_and_measure(
-                shards.applyInArrow(_reply, schema), "sum(n_distinct) AS n", save=scratch.save
-            )
-            replies.append(saved.select("block", F.lit(n).alias("n"), "shard", "counts"))
-            n_distinct.append(measured["n"] or 0)
+            saved, n_grams = _corpus_counts(level_parcels(self._blocks, n, levels), scratch)
+            replies.append(saved.selectExpr("sender AS block", f"{n} AS n", "node", "counts"))
+            n_distinct.append(n_grams)
         self._replies = reduce(DataFrame.union, replies)
         self.size = TrainingSize(n_docs, n_tokens or 0, n_distinct[0])
 
@@ -168,7 +231,7 @@ class CountedCorpus:
         def apply(row: pa.Table, replies: pa.Table) -> pa.Table:
             block, counts = Block(row), []
             for n in range(1, order + 1):
-                own = replies.filter(pc.equal(replies["n"], n)).sort_by("shard")
+                own = replies.filter(pc.equal(replies["n"], n)).sort_by("node")
                 counts.append((flat(own["counts"])[0], block.grams(n)[1]))
             return function(block, counts)
 

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from slatecraft.llm import ngram_counts, queries
 from slatecraft.llm.language_model import mixture_weights, score_documents
-from tests.llm.support import ascii_lower, documents, numbered, words_of
+from slatecraft.session import Scratch
+from tests.llm.support import ascii_lower, documents, numbered, prose, words_of
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.tables import grouped
 
 
 def tokens_of(text: str | None) -> list:
@@ -80,7 +82,9 @@ def test_the_query_counts_exactly_and_beats_unigrams_on_held_out_texts(spark, da
     assert sum(row["score"] > row["base_score"] for row in held_out) > 0.8 * len(held_out)
 
 
-def test_scores_match_brute_force_over_many_blocks_and_shards(spark, monkeypatch):
+@pytest.mark.parametrize("max_fan", [1024, 3], ids=["one level", "several levels"])
+def test_scores_match_brute_force_over_many_blocks_and_shards(spark, monkeypatch, max_fan):
+    monkeypatch.setattr(ngram_counts, "_MAX_FAN", max_fan)
     monkeypatch.setattr(ngram_counts, "_BLOCK_BYTES", 300)
     monkeypatch.setattr(ngram_counts, "_SHARD_TOKENS", 100)
     draw = random.Random(0)
@@ -92,6 +96,25 @@ def test_scores_match_brute_force_over_many_blocks_and_shards(spark, monkeypatch
     assert found == pytest.approx(scores_by_brute_force(texts[:70], texts), rel=1e-5)
 
 
+def test_parcels_grow_in_proportion_and_nodes_not_at_all(spark, monkeypatch):
+    monkeypatch.setattr(ngram_counts, "_BLOCK_BYTES", 100)
+    monkeypatch.setattr(ngram_counts, "_SHARD_TOKENS", 500)
+    monkeypatch.setattr(ngram_counts, "_MAX_FAN", 4)
+    for n_docs, depth in [(300, 2), (1200, 3)]:
+        # Every block has the first word, so one node would otherwise hear from them all.
+        texts = [f"the {prose(i, 23)}" for i in range(n_docs)]
+        with Scratch(spark) as scratch:
+            docs = documents(spark, numbered(texts))
+            corpus = ngram_counts.CountedCorpus(docs, F.lit(True), 1, scratch)
+            assert corpus.size.n_distinct == len({t for text in texts for t in tokens_of(text)})
+            levels = ngram_counts.plan_levels(corpus.size.n_tokens)
+            assert len(levels) == depth
+            for parcels in ngram_counts.level_parcels(corpus._blocks, 1, levels):
+                nodes = grouped(rows_of(parcels), "node").values()
+                assert sum(map(len, nodes)) <= 4 * n_docs and max(map(len, nodes)) <= 120
+                assert max(sum(len(row["hashes"]) for row in node) for node in nodes) <= 2 * 500
+
+
 def test_expectation_maximisation_recovers_a_mixture():
     estimates = np.array([[0.25, 0.7, 0.0], [0.25, 0.1, 0.2], [0.25, 0.2, 0.0], [0.25, 0.0, 0.8]])
     weights = np.array([0.2, 0.5, 0.3])
