@@ -64,7 +64,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The training mix: a row for each copy of a document, with its `position` and `epoch`.
+    """The training mix in order: a row for each copy of a document, with `position` and `epoch`.
 
     These two replace columns of their names. A null `source` is a source of its own.
     """
@@ -80,11 +80,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, each written as Parquet and reread by the next."""
+def run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`, each written as Parquet and reread by the next.
+
+    The mix goes to the new folder `output`, or else under `spark.checkpoint.dir`. Its files, taken
+    by name, hold it in order of `position`.
+    """
     docs = read_corpus(spark, data_dir)
     *filters, (_, last) = STAGES
     with Scratch(spark) as scratch:
         for _, stage in filters:
             docs = scratch.save(stage(spark, docs, data_dir))
-        return write_and_reread(last(spark, docs, data_dir))
+        return write_and_reread(last(spark, docs, data_dir), output)

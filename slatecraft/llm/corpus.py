@@ -73,8 +73,10 @@ def pick_documents(docs: DataFrame, picks: DataFrame, key: Column | None = None)
     name = unused_name(docs)
     others = docs.drop("text")
     order = F.struct(others["*"]).cast("string")
+    # Stored keys have nullable fields. A cast that is left to the join would shuffle texts again.
+    typed_key = (doc_key() if key is None else key).cast(picks.schema["doc"].dataType)
     single = (
-        docs.withColumn(name, doc_key() if key is None else key)
+        docs.withColumn(name, typed_key)
         .withColumn(f"{name}no", F.row_number().over(Window.partitionBy(name).orderBy(order)))
         .where(F.col(f"{name}no") == 1)
     )

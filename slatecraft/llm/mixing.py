@@ -17,6 +17,9 @@ from slatecraft.llm.text import whole_text, words
 from slatecraft.operators.groups import SumBefore, join_lookup, with_preceding
 from slatecraft.session import Scratch, checkpoint_and_measure, write_and_reread
 
+# A partition of the mixed corpus holds about this many words at most, some 64 MB of text.
+_PARTITION_WORDS = 10_000_000
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -28,6 +31,9 @@ class Mix:
     targets: DataFrame
     # One row per copy taken: `row_id`, `doc`, its `position` in the mix and its `epoch`, from 0.
     schedule: DataFrame
+    # The copies that the schedule takes, and their words.
+    n_copies: int
+    n_words: int
 
     def usage(self) -> DataFrame:
         """For each input row, its size, its source's size and target, and the words `taken`."""
@@ -37,8 +43,16 @@ class Mix:
         return rows.selectExpr("doc.doc_id", "size", "source_size", "target", taken, "source")
 
     def documents(self, docs: DataFrame) -> DataFrame:
-        """The mixed corpus: a row of `docs` for each copy, with its `position` and `epoch`."""
-        return pick_documents(docs, self.schedule.drop("row_id"), doc_key("source"))
+        """The mixed corpus: a row of `docs` for each copy, with its `position` and `epoch`.
+
+        Rows are in order of `position` within and across partitions, so written files can be read
+        one after another by name. Positions have no gaps, so their ranges need no sampling pass.
+        """
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        n_parts = max(cores, 1 + self.n_words // _PARTITION_WORDS)
+        part = F.expr(f"int(position DIV {1 + self.n_copies // n_parts})")
+        copies = pick_documents(docs, self.schedule.drop("row_id"), doc_key("source"))
+        return copies.repartitionById(n_parts, part).sortWithinPartitions("position")
 
 
 def _range_sums(
@@ -116,5 +130,6 @@ def plan_mix(
         )
         merged = _range_sums(timed, [], ["finish", "queue"], scratch, spent="size", position="1")
         taken = merged.where(F.col("spent") + F.col("size") <= budget)
-        schedule = write_and_reread(taken.select("row_id", "doc", "position", "epoch"))
-    return Mix(sizes, targets, schedule)
+        schedule = write_and_reread(taken.select("row_id", "doc", "position", "epoch", "size"))
+    n_copies, n_words = schedule.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
+    return Mix(sizes, targets, schedule.drop("size"), n_copies, n_words)

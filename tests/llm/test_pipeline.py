@@ -1,3 +1,4 @@
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -6,7 +7,7 @@ from slatecraft.session import write_and_reread
 from slatecraft.sources.tables import table_path
 from tests.llm.support import assert_passed_through, documents, prose
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.tables import frame
+from tests.support.tables import data_files, frame
 
 ITEM, MENU, ESSAY = prose("item", 20), prose("menu", 10), prose("essay", 300)
 
@@ -18,7 +19,7 @@ def folder(spark, tmp_path) -> str:
     return str(tmp_path)
 
 
-def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, folder, odd_rows):
+def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, folder, output, odd_rows):
     rewrapped = "\n".join(" ".join(ESSAY.split()[i : i + 30]) for i in range(0, 300, 30))
     planted = {
         100: f"{MENU}\n{prose('first', 50)}",
@@ -45,9 +46,11 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, folder, odd_ro
     (cleaned,) = (row for row in kept if row["doc_id"] == 101)
     assert (cleaned["text"], cleaned["n_chars"]) == (prose("second", 50), len(cleaned["text"]))
 
-    whole = corpus_pipeline.run(spark, folder)
+    whole = corpus_pipeline.run(spark, folder, output)
     assert_same_rows(whole, mixed := rows_of(mix(spark, docs, folder).select(*whole.columns)))
     assert {row["doc_id"] for row in mixed} <= ids and len(mixed) > len(kept)
+    written = (pq.read_table(file)["position"].to_pylist() for file in sorted(data_files(output)))
+    assert [position for own in written for position in own] == list(range(len(mixed)))
 
 
 def test_no_documents(spark, folder, no_docs):
