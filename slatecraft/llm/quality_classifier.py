@@ -99,8 +99,8 @@ def fit_line_model(
     `labels` marks documents by `doc_id` with a `quality` of 0 or 1; other values are ignored, and
     of repeated labels the majority counts, 1 on a tie. Lines take their document's label. Documents
     are chained in twos, so that the field sees labels change and cannot just tie all lines
-    together. `penalty` weighs the squares of the parameters. Without any label every line scores
-    one half.
+    together; a line's features still end with its document, as they do in scoring. `penalty` weighs
+    the squares of the parameters. Without any label every line scores one half.
     """
     sample = _sample_lines(docs, labels, max_docs, max_lines)
     n_weights = 3 * (_N_TRAITS + 1)
@@ -110,7 +110,7 @@ def fit_line_model(
     center, scale = traits.mean(axis=0), np.maximum(traits.std(axis=0), 0.01)
     _, doc_numbers = np.unique(sample["doc"].to_numpy(), return_inverse=True)
     lengths = np.bincount(doc_numbers // _DOCS_PER_CHAIN)
-    features = _features((traits - center) / scale, lengths)
+    features = _features((traits - center) / scale, np.bincount(doc_numbers))
     line_labels = sample["label"].to_numpy()
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:

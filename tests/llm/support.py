@@ -2,12 +2,19 @@
 
 import random
 import re
+import zlib
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from slatecraft.llm.corpus import SCHEMAS
 from slatecraft.session import write_and_reread
+from slatecraft.sources.tables import table_path
 from tests.support.tables import frame
 
 # Names that the operators use for their results or along the way.
@@ -44,6 +51,18 @@ def documents(spark: SparkSession, rows: list[dict]) -> DataFrame:
     return write_and_reread(docs.withColumns(dict.fromkeys(CLASHING, F.lit(UNTOUCHED))))
 
 
+def write_corpus(folder: Path, **tables: list[dict]) -> str:
+    for name, rows in tables.items():
+        schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
+        pq.write_table(pa.Table.from_pylist(rows, schema), table_path(str(folder), name))
+    return str(folder)
+
+
+def is_held_out(row: dict) -> bool:
+    """Whether the row is in the fifth from which the queries learn neither language nor quality."""
+    return zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0
+
+
 def assert_passed_through(rows: list[dict], *replaced: str) -> None:
     assert all(row[name] == UNTOUCHED for row in rows for name in CLASHING if name not in replaced)
 

@@ -1,12 +1,21 @@
 import itertools
+import math
 
 import numpy as np
 import pytest
 
 from slatecraft.llm import crf, queries
-from slatecraft.llm.quality_classifier import fit_line_model, score_quality
-from tests.llm.support import assert_passed_through, documents, numbered, prose, words_of
-from tests.support.compare import rows_of
+from slatecraft.llm.quality_classifier import LineModel, fit_line_model, score_quality
+from tests.llm.support import (
+    assert_passed_through,
+    documents,
+    is_held_out,
+    numbered,
+    prose,
+    words_of,
+    write_corpus,
+)
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import frame, load_rows
 
 LABELS = "doc_id bigint, quality int"
@@ -39,6 +48,46 @@ def test_forward_backward_equals_summing_over_all_labellings():
     assert objective(crf.minimize(objective, 4))[1] == pytest.approx(0, abs=1e-3)
 
 
+def traits_of(line: str) -> list[float]:
+    own = words_of(line)
+    ratios = len(line), len(line) / len(own), len(set(own)) / len(own)
+    ends_a_sentence = own[-1][-2:-1].isalnum() and own[-1][-1] in ".?!"
+    classes = "0123456789", ".,", "!#$%&*+<=>@[]^_{|}~"
+    counts = [sum(map(str.isupper, line)), *(sum(c in marks for c in line) for marks in classes)]
+    return [*map(math.log, ratios), ends_a_sentence, *(math.sqrt(n / len(own)) for n in counts)]
+
+
+def score_by_brute_force(text: str, model: LineModel) -> float:
+    worded = [line for line in text.split("\n") if words_of(line)]
+    own = [[*(traits_of(line) - model.center) / model.scale, 1] for line in worded]
+    padded = [[0] * 9, *own, [0] * 9]
+    features = [line + before + after for before, line, after in zip(padded, own, padded[2:])]
+    chances = labelling_chances(features @ model.weights, model.coupling)
+    lengths = list(map(len, worded))
+    return sum(p * np.average(labelling, weights=lengths) for labelling, p in chances.items())
+
+
+def test_scores_follow_from_the_texts_by_brute_force(spark):
+    draw = np.random.default_rng(1)
+    model = LineModel(draw.normal(size=8), draw.uniform(1, 2, 8), draw.normal(0, 0.3, 27), 0.7)
+    # Prose, junk and blank lines, all made up for the test.
+    pool = ["A plain line, of 7 words here.", "BUY!! $$ <now> BUY!!", " \t", "Été à 3?", "!", "a a"]
+    texts = ["\n".join([prose(i, 5), *draw.choice(pool, i % 8)]) for i in range(30)]
+    scored = rows_of(score_quality(documents(spark, numbered(texts)), model).orderBy("doc_id"))
+    expected = [score_by_brute_force(text, model) for text in texts]
+    assert [row["score"] for row in scored] == pytest.approx(expected)
+
+
+def test_held_out_labels_change_no_score(spark, data_dir, given_rows, tmp_path):
+    flipped = [
+        row | dict(quality=1 - row["quality"]) if is_held_out(row) else row
+        for row in load_rows(data_dir, "labels")
+    ]
+    folder = write_corpus(tmp_path, documents=given_rows, labels=flipped)
+    expected = rows_of(queries.quality_scores(spark, data_dir))
+    assert_same_rows(queries.quality_scores(spark, folder), expected)
+
+
 def test_held_out_documents_are_told_apart(spark, data_dir, given_rows):
     scored = {row["doc_id"]: row for row in rows_of(queries.quality_scores(spark, data_dir))}
     assert len(scored) == len(given_rows)
