@@ -16,6 +16,7 @@ _GNU = (
     ("GPL-1.0", "GNU General Public License", "1", "February 1989"),
     ("GPL-2.0", "GNU General Public License", "2", "June 1991"),
     ("GPL-3.0", "GNU General Public License", "3", "29 June 2007"),
+    ("LGPL-2.0", "GNU Library General Public License", "2", "June 1991"),
     ("LGPL-2.1", "GNU Lesser General Public License", "2.1", "February 1999"),
     ("LGPL-3.0", "GNU Lesser General Public License", "3", "29 June 2007"),
     ("AGPL-3.0", "GNU Affero General Public License", "3", "19 November 2007"),
@@ -29,6 +30,13 @@ _GNU_NOTICES = (
     option) any later version.""",
 )
 
+# The GNU licences for documentation, by their versions and dates.
+_DOCUMENTATION = (("1.1", "March 2000"), ("1.2", "November 2002"), ("1.3", "3 November 2008"))
+_DOCUMENTATION_NOTICES = (
+    "GNU Free Documentation License Version {version}, {date}",
+    "under the terms of the GNU Free Documentation License, Version {version}",
+)
+
 # The Creative Commons licences, by their short and long names.
 _CREATIVE_COMMONS = (
     ("BY", "Attribution"),
@@ -78,6 +86,20 @@ _OTHERS = (
     ("CC0-1.0", "CC0 1.0 Universal Public Domain Dedication"),
     ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
     ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("MPL-1.1", "are subject to the Mozilla Public License Version 1.1"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0"),
+    ("BSL-1.0", "Boost Software License, Version 1.0"),
+    ("PSF-2.0", "Python Software Foundation License Version 2"),
+    (
+        "Artistic-1.0",
+        """The intent of this document is to state the conditions under which a Package may be
+        copied, such that the Copyright Holder maintains some semblance of artistic control""",
+    ),
+    (
+        "Zlib",
+        """Permission is granted to anyone to use this software for any purpose, including
+        commercial applications, and to alter it and redistribute it freely""",
+    ),
 )
 
 _WORDINGS = (
@@ -86,6 +108,11 @@ _WORDINGS = (
         for name, title, version, date in _GNU
         for notice in _GNU_NOTICES
     ),
+    *(
+        Template(f"GFDL-{version}", "GFDL", notice.format(version=version, date=date))
+        for version, date in _DOCUMENTATION
+        for notice in _DOCUMENTATION_NOTICES
+    ),
     *(
         Template(f"CC-{short}-4.0", "CC", notice.format(short=short, long=long))
         for short, long in _CREATIVE_COMMONS
