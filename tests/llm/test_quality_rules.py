@@ -1,9 +1,13 @@
+import random
+import re
+from collections import Counter
+
 import duckdb
 
 from slatecraft.llm import queries, queries_sql
 from slatecraft.llm.corpus import read_corpus
 from slatecraft.llm.quality_rules import Limits, apply_quality_rules, hashed_lines
-from tests.llm.support import assert_passed_through, documents, numbered, prose
+from tests.llm.support import assert_passed_through, documents, numbered, prose, words_of
 from tests.support.compare import assert_same_rows, rows_of
 
 
@@ -13,6 +17,47 @@ def by_sql(docs) -> list[dict]:
         return database.sql(queries_sql.QUALITY_RULES).to_arrow_table().to_pylist()
 
 
+def normal_lines(text: str | None) -> list[tuple]:
+    lines = re.sub("[0-9]+", "0", (text or "").lower()).split("\n")
+    return [tuple(own) for line in lines if (own := words_of(line))]
+
+
+def by_brute_force(rows: list[dict]) -> list[dict]:
+    distinct = {(row["source"], row["doc_id"], row["text"]) for row in rows}
+    hosts = Counter(host for host, _, text in distinct if words_of(text))
+    seen = Counter((host, line) for host, _, text in distinct for line in set(normal_lines(text)))
+    frequent = {key for key, n in seen.items() if n > 20 or (n >= 3 and 20 * n > hosts[key[0]])}
+    judged = []
+    for row in rows:
+        own = words_of(row["text"])
+        counts = Counter(windows := list(zip(own, own[1:], own[2:])))
+        starts = (i for i, window in enumerate(windows) if counts[window] > 1)
+        repeated, host = {i + k for i in starts for k in range(3)}, row["source"]
+        lost = [len(line) for line in normal_lines(row["text"]) if (host, line) in frequent]
+        left = len(own) - sum(lost)
+        is_depleted = bool(lost) and (left < 20 or 2 * left < len(own))
+        kept = len(own) >= 50 and 2 * len(repeated) <= len(own) and not is_depleted
+        figures = dict(n_words=len(own), n_repeat_words=len(repeated), n_removed_words=sum(lost))
+        judged.append(figures | dict(doc_id=row["doc_id"], depleted=is_depleted, kept=kept))
+    return judged
+
+
+def test_verdicts_match_brute_force(spark):
+    draw = random.Random(0)
+    shared = [f"{prose(f'shared {i}', 5 + i)} {{}}" for i in range(40)]
+
+    def text(seed: int) -> str:
+        picked = draw.choices(shared, [1 / rank for rank in range(1, 41)], k=draw.randrange(6))
+        spelled = (draw.choice([line, line.upper()]).format(draw.randrange(99)) for line in picked)
+        return "\n".join([prose(seed, draw.randrange(80)), *spelled])
+
+    hosts = ["large"] * 8 + ["small", None]
+    rows = [dict(doc_id=i, source=hosts[i % 10], text=text(i)) for i in range(600)]
+    expected = by_brute_force(rows := rows + rows[:20])
+    assert any(row["depleted"] and row["n_words"] >= 50 for row in expected)
+    assert_same_rows(apply_quality_rules(documents(spark, rows)).select(*expected[0]), expected)
+
+
 def test_the_query_matches_sql(spark, data_dir):
     assert_same_rows(queries.quality_rules(spark, data_dir), by_sql(read_corpus(spark, data_dir)))
 

@@ -1,19 +1,30 @@
+import functools
 import os
 import random
 from collections import Counter
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import pytest
+import regex
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from slatecraft.llm import queries
-from slatecraft.llm.token_counts import Crossing, count_tokens, join_fields, line_sections
+from slatecraft.llm.token_counts import (
+    Crossing,
+    count_tokens,
+    join_fields,
+    line_sections,
+    read_ranks,
+)
 from tests.llm.support import assert_passed_through, documents
 from tests.support.compare import rows_of
 from tests.support.tables import frame, grouped
 
 SECTIONED = "text string, parts array<struct<name: string, length: int>>"
+# The published split pattern of the vocabularies.
+PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +49,30 @@ def test_the_query_accounts_for_every_character_and_token(spark, data_dir, given
         assert sum(section["n_tokens"] for section in sections) == sections[0]["doc_tokens"] > 0
 
 
+def token_sizes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Byte-pair encoding by its definition: join the neighbours of lowest rank, while any can."""
+    parts = [bytes([byte]) for byte in piece]
+    while met := [(ranks[a + b], i) for i, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]:
+        _, i = min(met)
+        parts[i : i + 2] = [parts[i] + parts[i + 1]]
+    return list(map(len, parts))
+
+
+def test_the_query_matches_brute_force_with_its_own_vocabulary(spark, data_dir, given_rows):
+    ranks, expected = read_ranks(Path(os.environ["TOKENIZER_DIR"], queries.RANK_FILE)), Counter()
+    sizes_of = functools.cache(lambda piece: token_sizes(piece.encode(), ranks))
+    for row in given_rows:
+        text, lines = row["text"], row["text"].split("\n")
+        line_at = [number for number, line in enumerate(lines) for _ in range(len(line) + 1)]
+        character_at = [place for place, character in enumerate(text) for _ in character.encode()]
+        sizes = (size for piece in regex.findall(PIECES, text) for size in sizes_of(piece))
+        for start, end in pairwise(accumulate(sizes, initial=0)):
+            met = line_at[character_at[start] : character_at[end - 1] + 1]
+            expected[row["doc_id"], max(met, key=met.count)] += 1
+    found = rows_of(queries.section_token_counts(spark, data_dir).where("n_tokens > 0"))
+    assert {(row["doc_id"], row["section_no"]): row["n_tokens"] for row in found} == expected
+
+
 @pytest.mark.parametrize("rule", Crossing)
 def test_tokens_are_allocated_as_by_brute_force(spark, rank_file, second_opinion, rule):
     draw = random.Random(0)
