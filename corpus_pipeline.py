@@ -15,7 +15,7 @@ from slatecraft.llm.language_id import fit_language_filters, identify_language
 from slatecraft.llm.line_dedup import deduplicate_lines
 from slatecraft.llm.queries import standard_mix
 from slatecraft.llm.simhash import drop_near_duplicates
-from slatecraft.session import Scratch, write_and_reread
+from slatecraft.session import Scratch, new_work_folder, write_and_reread
 
 # A text that loses most of its distinct lines' characters is the remains of a copy, which no
 # fingerprint would recognise. A loss of up to this many may be boilerplate, and never counts.
@@ -80,11 +80,10 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def write_mix(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """Apply the stages to `documents`, each written as Parquet and reread by the next.
 
-    The mix goes to the new folder `output`, or else under `spark.checkpoint.dir`. Its files, taken
-    by name, hold it in order of `position`.
+    The mix goes to the new folder `output`. Its files, by name, hold it in order of `position`.
     """
     docs = read_corpus(spark, data_dir)
     *filters, (_, last) = STAGES
@@ -92,3 +91,8 @@ def run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFr
         for _, stage in filters:
             docs = scratch.save(stage(spark, docs, data_dir))
         return write_and_reread(last(spark, docs, data_dir), output)
+
+
+def run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training mix of `documents`, written under `spark.checkpoint.dir`."""
+    return write_mix(spark, data_dir, new_work_folder(spark, "mix"))

@@ -46,7 +46,7 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, folder, output
     (cleaned,) = (row for row in kept if row["doc_id"] == 101)
     assert (cleaned["text"], cleaned["n_chars"]) == (prose("second", 50), len(cleaned["text"]))
 
-    whole = corpus_pipeline.run(spark, folder, output)
+    whole = corpus_pipeline.write_mix(spark, folder, output)
     assert_same_rows(whole, mixed := rows_of(mix(spark, docs, folder).select(*whole.columns)))
     assert {row["doc_id"] for row in mixed} <= ids and len(mixed) > len(kept)
     written = (pq.read_table(file)["position"].to_pylist() for file in sorted(data_files(output)))
