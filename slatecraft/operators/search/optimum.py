@@ -5,81 +5,18 @@ everyone who is beaten by that many of their like. Each problem is then solved o
 a few dozen players, however large its pool.
 """
 
-from collections import Counter
-from collections.abc import Sequence
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slatecraft.functions.fragments import array_sum, cents, let, money
 from slatecraft.operators.groups import join_lookup, spread_evenly, top_per_group
 from slatecraft.operators.search.colonies import templates
+from slatecraft.operators.search.knapsack import best_assignments
 from slatecraft.operators.search.skyline import shortlists
 
 POOL_SHAPE = ["slate_id", "template_id", "metric"]
 
 
-def _efficient(vacant: np.ndarray, cost: np.ndarray, score: np.ndarray) -> np.ndarray:
-    """The indexes of the partial lineups that outscore all cheaper ones with the same vacancies."""
-    order = np.lexsort((cost, *vacant))
-    kind = np.append(0, np.diff(vacant[:, order]).any(axis=0).cumsum())
-    # Complex numbers order by their real part first, so the maximum restarts with each kind.
-    merit = kind + 1j * score[order]
-    return order[np.append(True, merit[1:] > np.maximum.accumulate(merit)[:-1])]
-
-
-def best_assignment(
-    slot_positions: Sequence[str], players: Sequence[dict], cap: int
-) -> list[int] | None:
-    """For each slot, the index of its player in a best lineup within `cap`; None without one.
-
-    A knapsack recursion over lists of partial lineups (Nemhauser and Ullmann, 1969), which are
-    told apart by each position's number of vacant slots. Players are offered position by position,
-    and once a position has no more of them, only the lineups that have filled it go on.
-    """
-    n_slots = Counter(slot_positions)
-    positions = list(n_slots)
-    # Negative salaries could bring a partial lineup back under the cap.
-    limit = cap - len(slot_positions) * min(0, *(player["cents"] for player in players))
-    vacant = np.array([list(n_slots.values())], np.min_scalar_type(len(slot_positions))).T
-    cost, score = np.zeros(1, np.int64), np.zeros(1)
-    waiting, trail = dict(enumerate(players)), []
-    for number, position in enumerate(positions):
-        for index in [i for i, player in waiting.items() if position in player["held"]]:
-            player = waiting.pop(index)
-            held = np.array([positions.index(name) for name in player["held"]])
-            option, parent = np.nonzero((vacant[held] > 0) & (cost + player["cents"] <= limit))
-            taken = np.concatenate([np.full(len(cost), -1), held[option]])
-            parents = np.concatenate([np.arange(len(cost)), parent])
-            vacant = vacant[:, parents] - (taken == np.arange(len(positions))[:, None])
-            cost = np.concatenate([cost, cost[parent] + player["cents"]])
-            score = np.concatenate([score, score[parent] + player["metric_value"]])
-            kept = _efficient(vacant, cost, score)
-            vacant, cost, score = vacant[:, kept], cost[kept], score[kept]
-            trail.append((index, parents[kept], taken[kept]))
-        kept = np.flatnonzero(vacant[number] == 0)
-        if not len(kept):
-            return None
-        vacant, cost, score = vacant[:, kept], cost[kept], score[kept]
-        trail.append((None, kept, np.full(len(kept), -1)))
-    if not (cost <= cap).any():
-        return None
-    at, chosen = np.argmax(np.where(cost <= cap, score, -np.inf)), {name: [] for name in positions}
-    for index, parents, taken in reversed(trail):
-        if taken[at] >= 0:
-            chosen[positions[taken[at]]].append(index)
-        at = parents[at]
-    return [chosen[position].pop() for position in slot_positions]
-
-
-def _assignments(slot_positions: pa.Array, players: pa.Array, caps: pa.Array) -> pa.Array:
-    problems = zip(slot_positions, players, caps)
-    solved = [best_assignment(*(value.as_py() for value in problem)) for problem in problems]
-    return pa.array(solved, pa.list_(pa.int32()))
-
-
 def _eligible(problems: DataFrame, players: DataFrame, slots: DataFrame) -> DataFrame:
     """Each problem's players, with the positions `held` and the slots these have as `needed`."""
     return (
@@ -113,7 +50,7 @@ def _shortlisted(problems: DataFrame, players: DataFrame, slots: DataFrame) -> D
 
 
 def _solve(problems: DataFrame, players: DataFrame, slots: DataFrame) -> DataFrame:
-    assign = F.arrow_udf(_assignments, "array<int>").asNondeterministic()
+    assign = F.arrow_udf(best_assignments, "array<int>").asNondeterministic()
     posed = problems.join(_shortlisted(problems, players, slots), POOL_SHAPE)
     return (
         spread_evenly(posed.join(templates(slots), "template_id"))

@@ -4,10 +4,18 @@ import itertools
 import math
 from collections import Counter
 
-from slatecraft.operators.search.optimum import best_assignment
+import pyarrow as pa
+
+from slatecraft.operators.search.knapsack import best_assignments
 from tests.support.tables import grouped
 
 
+def best_assignment(slot_positions, players: list[dict], cap: int) -> list[int] | None:
+    """The library's exact solver, on one problem."""
+    problem = list(slot_positions), players, cap
+    return best_assignments(*(pa.array([part]) for part in problem))[0].as_py()
+
+
 def holds(player: dict, position: str | None) -> bool:
     return player["position"] is not None and position in player["position"].split("/")
 

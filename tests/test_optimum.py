@@ -1,9 +1,10 @@
 """Exact lineups and local improvement, against brute force."""
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from slatecraft.operators.search.optimum import best_assignment
+from slatecraft.operators.search.knapsack import best_assignments
 from slatecraft.queries import search_logs, search_logs_sql, searches
 from tests.support import lineup_model as model
 from tests.support.compare import assert_same_rows, rows_of, sql_rows
@@ -17,12 +18,34 @@ _PLAYER = st.fixed_dictionaries(
         metric_value=st.integers(-3, 9).map(float),
     )
 )
+_PLAYERS, _CAP = st.lists(_PLAYER, min_size=1, max_size=8), st.integers(0, 25)
+_TEMPLATE = st.sampled_from(["ABAC", "CBA", "BCCAB"]).map(list)
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(_PLAYER, min_size=1, max_size=8), st.integers(0, 25))
+@given(_PLAYERS, _CAP)
 def test_best_assignment_is_optimal(players, cap):
-    template = dict(enumerate("ABAC"))
+    assert_optimal("ABAC", players, cap, model.best_assignment("ABAC", players, cap))
+
+
+@settings(deadline=None, max_examples=50)
+@given(st.lists(st.tuples(_TEMPLATE, _PLAYERS, _CAP), min_size=2, max_size=6))
+def test_problems_solved_together_get_the_lineups_they_get_alone(problems):
+    together = best_assignments(*map(pa.array, zip(*problems * 70))).to_pylist()
+    assert together == [model.best_assignment(*problem) for problem in problems] * 70
+    for problem, chosen in zip(problems, together):
+        assert_optimal(*problem, chosen)
+
+
+def test_a_cent_decides_between_the_largest_salaries():
+    players = [dict(held=["A"], cents=10**18 - n, metric_value=9.0 - n) for n in (1, 2, 3)]
+    problems = [(["A"], players, 10**18 - n) for n in (1, 2, 3, 4)] * 16
+    chosen = best_assignments(*map(pa.array, zip(*problems))).to_pylist()
+    assert chosen == [[0], [1], [2], None] * 16
+
+
+def assert_optimal(positions, players: list[dict], cap: int, chosen: list[int] | None) -> None:
+    template = dict(enumerate(positions))
     pool = {
         i: p
         | dict(
@@ -35,7 +58,6 @@ def test_best_assignment_is_optimal(players, cap):
         for full in model.full_lineups(pool, template)
         if model.total(full, "salary") <= cap
     ]
-    chosen = best_assignment("ABAC", players, cap)
     assert (chosen is None) == (not scores)
     if scores:
         picks = [dict(slot=slot, player_no=number) for slot, number in enumerate(chosen)]
@@ -45,7 +67,7 @@ def test_best_assignment_is_optimal(players, cap):
 def test_a_template_may_have_any_number_of_slots():
     players = [dict(held=["A"], cents=n, metric_value=float(n)) for n in range(80)]
     players += [dict(held=[str(n)], cents=0, metric_value=0.0) for n in range(70)]
-    chosen = best_assignment(["A"] * 70 + [str(n) for n in range(70)], players, 2500)
+    chosen = model.best_assignment(["A"] * 70 + [str(n) for n in range(70)], players, 2500)
     assert sum(set(chosen[:70])) == 2500 and chosen[70:] == list(range(80, 150))
 
 
