@@ -6,13 +6,17 @@ random order and, where it may not take the first draw, draws again among those
 two draws give each candidate exactly the share of their weight.
 
 Draws are hashes of the seed, the run, the iteration and the ant, so they depend on neither other
-runs nor a retry. The steps are SQL text, query in and query out: an iteration is planned anew each
-time, and as one statement it costs one call into the JVM instead of hundreds.
+runs nor a retry.
+
+An iteration is planned anew each time, and the analyzer goes over all that is new several times for
+each level of lambdas. So the flat steps are one statement, and the deep walk is a step of its own.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
 from slatecraft.functions.fragments import chained, let, uniform
 
 # Below this share of a running sum, the weight that remains for a redraw is lost in its rounding.
@@ -34,10 +38,10 @@ class BinarySearch:
         """The powers of two that the search tries to add, largest first."""
         return [1 << power for power in reversed(range(self.highest.bit_length()))]
 
-    def last_index(self, holds: Callable[[str], str]) -> str:
-        """That index, as an expression for use inside lambdas."""
-        strides = ", ".join(map(str, self.strides))
-        return f"aggregate(array({strides}), 0, (low, stride) -> {_halved('stride', holds)})"
+    def last_index(self, holds: Callable[[str], str], then: str = "low -> low") -> str:
+        """That index, or what the lambda `then` makes of it, as an expression."""
+        strides, halved = ", ".join(map(str, self.strides)), _halved("stride", holds)
+        return f"aggregate(array({strides}), 0, (low, stride) -> {halved}, {then})"
 
     def steps(self, holds: Callable[[str], str]) -> list[str]:
         """Projections that take the column `low` from 0 to that index, all in generated code."""
@@ -57,29 +61,32 @@ def _running_sums(search: BinarySearch) -> str:
 def first_draws(colonies: str, search: BinarySearch, seed: int) -> str:
     """The colonies with their turns: ant by ant, the slots in random order and a place for each.
 
-    The rows between the fan-out and the aggregate only point to the colony's arrays. A draw is null
-    if its position's weights sum to 0 or overflow.
+    The rows between the fan-out and the aggregate only point to the colony's arrays, and are told
+    apart by a number, however long the run's id. A draw is null if its position's weights sum to 0
+    or overflow.
     """
-    draw = uniform("colony.key", "ant", "slot", "-1")
+    draw = uniform("key", "ant", "slot", "-1")
     return chained(
         colonies,
-        f"""SELECT lane, run_id, struct(
+        f"""SELECT lane, monotonically_increasing_id() AS colony_no, struct(
             xxhash64({seed:d}L, draw_id, iter) AS key, {_running_sums(search)} AS sums,
-            iter, best_score, alpha, beta, boost, evaporation_rate, ant_count, cap_cents, prices,
-            slot_positions, holders, ranks, metric_values, pheromone, deposit_shares) AS colony""",
-        "SELECT *, explode_outer(sequence(0, colony.ant_count - 1)) AS ant",
+            struct(run_id, iter, best_score, boost, evaporation_rate) AS run,
+            best_score, alpha, beta, ant_count, cap_cents, prices, slot_positions, holders, ranks,
+            metric_values, pheromone, deposit_shares) AS colony""",
+        "SELECT *, colony.key, explode_outer(sequence(0, colony.ant_count - 1)) AS ant",
         "SELECT *, posexplode_outer(colony.slot_positions) AS (slot, position)",
         f"""SELECT *, 0 AS low, colony.sums[position] AS sums,
             {draw} * element_at(colony.sums[position], -1) AS point""",
         *search.steps(lambda index: f"get(sums, {index}) <= point"),
         # A plain projection would move into the aggregate, and each row would copy the colony.
-        """SELECT lane, run_id, inline_outer(array(struct(
-            struct(ant, xxhash64(colony.key, ant, slot) AS lot, slot,
+        """SELECT lane, colony_no, inline_outer(array(struct(
+            struct(ant, xxhash64(key, ant, slot) AS lot, slot,
                 get(colony.holders[position], low) AS place) AS turn,
             if(ant + slot = 0, colony, NULL) AS once)))""",
-        """SELECT lane, run_id, sort_array(collect_list(turn)) AS turns, collect_list(once) AS once
-            GROUP BY lane, run_id""",
-        "SELECT lane, run_id, turns.slot turn_slots, turns.place turn_places, inline_outer(once)",
+        """SELECT lane, colony_no, sort_array(collect_list(turn)) turns, collect_list(once) once
+            GROUP BY lane, colony_no""",
+        """SELECT lane, colony_no, turns.slot AS turn_slots, turns.place AS turn_places,
+            inline_outer(once)""",
     )
 
 
@@ -92,64 +99,81 @@ def _own(of_all_turns: str) -> str:
     return f"slice({of_all_turns}, 1 + ant * size(slot_positions), size(slot_positions))"
 
 
+def _unpacked_pool() -> str:
+    """The arrays that ants read over and over, as objects, which lambdas read faster than a row."""
+    return """named_struct(
+        'prices', transform(prices, price -> price),
+        'metric_values', transform(metric_values, value -> value),
+        'positions', transform(holders, (places, position) -> named_struct(
+            'holders', transform(places, place -> place),
+            'prices', transform(places, place -> prices[place]),
+            'sums', transform(sums[position], sum -> sum),
+            'ranks', ranks[position])))"""
+
+
 def _may_pick(place: str) -> str:
-    return f"prices[{place}] <= so_far.money AND NOT array_contains(so_far.places, {place})"
+    return f"pool.prices[{place}] <= so_far.money AND NOT array_contains(so_far.places, {place})"
 
 
 def _after_picking(place: str) -> str:
-    """The walk's next state. Picking null, which is a dead end, makes the money null for good."""
     places = f"array_append(so_far.places, {place})"
-    return f"struct({places} AS places, so_far.money - prices[{place}] AS money)"
+    return f"named_struct('places', {places}, 'money', so_far.money - pool.prices[{place}])"
 
 
-def _redraw(search: BinarySearch) -> str:
-    """A draw among the affordable, unpicked holders of the turn's position.
+def _after_redraw(search: BinarySearch) -> str:
+    """The walk after a draw among the affordable, unpicked holders of the turn's position.
 
-    The affordable ones are the first `reach`. A point in their weight, less that of the `taken`,
+    The affordable ones are the first `reach`. A point in their weight, less that of the taken,
     steps over the taken and is then looked up. Only where sums overflow or cannot resolve what is
-    left do the candidates race one by one, on logarithms, by the Gumbel-max trick.
+    left do the candidates race one by one, on logarithms, by the Gumbel-max trick. Without a
+    candidate the walk is null.
     """
-    sums, holders, step = "sums[position]", "holders[position]", "size(so_far.places)"
-    reach = search.last_index(lambda n: f"prices[get({holders}, {n} - 1)] <= so_far.money")
-    taken = """sort_array(filter(transform(so_far.places, place -> ranks[position][place]),
-        rank -> rank < reach))"""
-    free = f"""aggregate(taken, {sums}[reach],
-        (rest, rank) -> rest - ({sums}[rank + 1] - {sums}[rank]),
+    sums, holders, step = "position.sums", "position.holders", "size(so_far.places)"
+    rank, found = "position.ranks[place]", f"get({holders}, low)"
+    free = f"""aggregate(so_far.places, {sums}[reach],
+        (rest, place) -> if({rank} < reach, rest - ({sums}[{rank} + 1] - {sums}[{rank}]), rest),
         rest -> if(rest > {_RESOLUTION} * {sums}[reach], rest, NULL))"""
-    point = f"""aggregate(taken, {uniform("key", "ant", step, "-2")} * {free},
-        (point, rank) ->
-            if(point < {sums}[rank], point, point - {sums}[rank] + {sums}[rank + 1]))"""
-    rank = search.last_index(lambda index: f"get({sums}, {index}) <= point")
-    searched = let("point", point, f"if(point IS NULL, NULL, get({holders}, {rank}))")
+    looked_up = search.last_index(
+        lambda index: f"get({sums}, {index}) <= point",
+        f"low -> CASE WHEN point >= 0D AND {_may_pick(found)} THEN {_after_picking(found)} END",
+    )
+    searched = f"""aggregate(sort_array(transform(so_far.places, place -> {rank})),
+        {uniform("key", "ant", step, "-2")} * {free},
+        (point, rank) -> if({sums}[rank] <= point, point - {sums}[rank] + {sums}[rank + 1], point),
+        point -> {looked_up})"""
     # A weight is the sum of two terms, so its holder runs once for each of them.
     terms = _log_power("pheromone[place]", "alpha"), _log_power("metric_values[place]", "beta")
     speed = f"""array_max(transform(array({", ".join(terms)}),
         (term, i) -> term - ln(-ln({uniform("key", "ant", step, "place", "i")}))))"""
     raced = f"""array_max(transform(array_except(slice({holders}, 1, reach), so_far.places),
-        place -> struct({speed}, place AS place))).place"""
-    drawn = let("found", let("taken", taken, searched), f"if({_may_pick('found')}, found, {raced})")
-    position = "slot_positions[turn_slots[ant * size(slot_positions) + size(so_far.places)]]"
-    return let("position", position, let("reach", reach, drawn))
+        place -> named_struct('speed', {speed}, 'walk', {_after_picking("place")}))).walk"""
+    drawn = search.last_index(
+        lambda n: f"get(position.prices, {n} - 1) <= so_far.money",
+        f"reach -> CASE WHEN reach > 0 THEN coalesce({searched}, {raced}) END",
+    )
+    number = "slot_positions[turn_slots[ant * size(slot_positions) + size(so_far.places)]]"
+    return let("position", f"pool.positions[{number}]", drawn)
 
 
-def build_lineups(with_turns: str, search: BinarySearch) -> str:
+def build_lineups(with_turns: DataFrame, search: BinarySearch) -> DataFrame:
     """One row per ant, with its `slot_order`, the `places` it picked in that order and its `score`.
 
-    A failed ant has no places. Only ant 0 carries the colony's `pheromone` and `deposit_shares`.
+    A failed ant has no places. Only ant 0 carries the `run`, `pheromone` and `deposit_shares`.
     """
-    walked = f"""aggregate(drawn, struct(cast(array() AS array<int>) AS places, cap_cents AS money),
-        (so_far, first) -> if({_may_pick("first")}, {_after_picking("first")},
-            {let("second", _redraw(search), _after_picking("second"))}),
-        so_far -> if(so_far.money IS NULL, array(), so_far.places))"""
+    start = "named_struct('places', cast(array() AS array<int>), 'money', cap_cents)"
+    walked = f"""aggregate(drawn, {start},
+        (so_far, first) -> CASE WHEN {_may_pick("first")} THEN {_after_picking("first")}
+            WHEN so_far IS NOT NULL THEN {_after_redraw(search)} END,
+        so_far -> coalesce(so_far.places, array()))"""
     needs_no_walk = """
-        aggregate(drawn, cap_cents, (money, place) -> money - abs(prices[place])) >= 0
+        aggregate(drawn, cap_cents, (money, place) -> money - abs(pool.prices[place])) >= 0L
         AND size(array_distinct(drawn)) = size(drawn)"""
+    lineups = f"""transform(transform(sequence(0, ant_count - 1), ant -> {_own("turn_places")}),
+        (drawn, ant) -> if({needs_no_walk}, drawn, {walked}))"""
     # Six decimals, so that the order of summing cannot make a false record.
-    score = "round(aggregate(places, 0D, (sum, place) -> sum + metric_values[place]), 6)"
+    score = "round(aggregate(places, 0D, (sum, place) -> sum + pool.metric_values[place]), 6)"
     row = f"""struct(ant AS ant, {_own("turn_slots")} AS slot_order, places AS places,
-        {score} AS score, if(ant = 0, pheromone, NULL) AS pheromone,
+        {score} AS score, if(ant = 0, run, NULL) AS run, if(ant = 0, pheromone, NULL) AS pheromone,
         if(ant = 0, deposit_shares, NULL) AS deposit_shares)"""
-    places = let("drawn", _own("turn_places"), f"if({needs_no_walk}, drawn, {walked})")
-    ants = f"transform(sequence(0, ant_count - 1), ant -> {let('places', places, row)})"
-    return f"""SELECT lane, run_id, iter, best_score, boost, evaporation_rate, inline_outer({ants})
-        FROM ({with_turns})"""
+    ants = let("pool", _unpacked_pool(), f"transform({lineups}, (places, ant) -> {row})")
+    return with_turns.selectExpr("lane", "colony_no", "best_score", f"inline_outer({ants})")

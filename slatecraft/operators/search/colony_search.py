@@ -14,6 +14,7 @@ from collections.abc import Mapping
 from enum import Enum
 from functools import reduce
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,6 +53,11 @@ _LOOP_SETTINGS = {
     "spark.sql.analyzer.maxIterations": "1000",
     # Nothing here profits from inferred constraints, and they are slow to find in long projections.
     "spark.sql.constraintPropagation.enabled": "false",
+    # Nor is there a field of a struct to prune.
+    "spark.sql.optimizer.nestedSchemaPruning.enabled": "false",
+    "spark.sql.optimizer.expression.nestedPruning.enabled": "false",
+    # Every iteration's plan is described for the listeners, and in full that takes a while.
+    "spark.sql.ui.explainMode": "simple",
     # A lane's colonies are bounded by its picks, so gathering them needs no sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
 }
@@ -70,6 +76,12 @@ class Keep(Enum):
     PICKS = "every ant with its picks"
 
 
+def _count_lanes(context: SparkContext, n_picks: int) -> int:
+    """An iteration lasts as long as its slowest lane, so none shares a core with a local driver."""
+    cores = max(context.defaultParallelism - context.master.startswith("local["), 1)
+    return max(min(cores, 1 + n_picks // _FEWEST_PICKS), n_picks // _MOST_PICKS)
+
+
 def _first_state(packed: DataFrame, earlier: DataFrame | None) -> DataFrame:
     """Each colony's state before its first iteration, after any `earlier` attempts."""
     start = [*_COLONY, "first_iter", "first_best"]
@@ -88,23 +100,22 @@ def _first_state(packed: DataFrame, earlier: DataFrame | None) -> DataFrame:
     return state.toDF("lane", *_STATE)
 
 
-def _iteration(search: BinarySearch, seed: int, keep: Keep) -> str:
-    """The statement that takes the colonies with an iteration left from one `state` to the next."""
-    colonies = "SELECT * FROM state JOIN packed USING (lane, run_id) WHERE iter < iters"
-    ants = build_lineups(first_draws(colonies, search, seed), search)
-    return next_state(ants, keep is not Keep.RECORDS, keep is Keep.PICKS)
-
-
-def iterate(state: DataFrame, iteration: str) -> DataFrame:
-    """Plan one iteration, in the session of the search to which `state` belongs."""
+def iterate(state: DataFrame, search: BinarySearch, seed: int, keep: Keep) -> DataFrame:
+    """Plan the next state of the colonies with an iteration left, in the session of `state`."""
+    spark = state.sparkSession
     state.createOrReplaceTempView("state")
-    return state.sparkSession.sql(iteration)
+    colonies = "SELECT * FROM state JOIN packed USING (lane, run_id) WHERE iter < iters"
+    with_turns = spark.sql(first_draws(colonies, search, seed))
+    build_lineups(with_turns, search).createOrReplaceTempView("ants")
+    return spark.sql(next_state("TABLE ants", keep is not Keep.RECORDS, keep is Keep.PICKS))
 
 
 def _snapshot(states: list[DataFrame], packed: DataFrame, n_lanes: int, keep: Keep) -> DataFrame:
     """The wanted `ants` of consecutive states, spelled out, and the pheromone of the last state."""
-    passed = [state.drop("pheromone").where("size(shown) > 0") for state in states[:-1]]
-    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), passed, states[-1])
+    *passed, rows = states
+    if passed:
+        with_ants = reduce(DataFrame.union, passed).where("size(shown) > 0")
+        rows = rows.unionByName(with_ants.drop("pheromone"), allowMissingColumns=True)
     picks = f"""cast(zip_with(ant.lineup.slot_order, ant.lineup.places, (slot, place) -> struct(
         slots[slot].slot, slots[slot].slot_position,
         player_nos[place], {money("prices[place]")}, metric_values[place])) AS {PICKS_TYPE})"""
@@ -168,8 +179,7 @@ class Search:
         A search of the same runs and pools goes on from the last of its `snapshots`.
         """
         spark, size = self.colonies.sparkSession, self._size
-        cores, n_picks = spark.sparkContext.defaultParallelism, size["n_picks"]
-        n_lanes = max(min(cores, 1 + n_picks // _FEWEST_PICKS), n_picks // _MOST_PICKS)
+        n_lanes = _count_lanes(spark.sparkContext, size["n_picks"])
         search, loop = BinarySearch(size["n_holders"]), side_session(spark, _LOOP_SETTINGS)
         active = moved_to(loop, self.colonies).where("is_active")
         active = active.selectExpr("*", f"int(copy_no % {n_lanes}) AS lane")
@@ -181,8 +191,8 @@ class Search:
             states = [moved_to(loop, start).repartitionById(n_lanes, "lane")]
             with overlapping_checkpoints(loop) as save:
                 for _ in range(n_iters):
-                    states.append(save(iterate(states[-1], _iteration(search, seed, keep))))
-            return _snapshot(states[1:], packed, n_lanes, keep)
+                    states.append(save(iterate(states[-1], search, seed, keep)))
+                return _snapshot(states[1:], packed, n_lanes, keep)
 
         with Scratch(spark) as scratch:
             snapshots = snapshots or Snapshots(spark, scratch.new_path())

@@ -39,9 +39,11 @@ def pack_pools(
         pool.where("salary IS NOT NULL")
         .groupBy("slate_id")
         .agg(F.sort_array(F.collect_list(player)).alias("players"))
+        .sortWithinPartitions(F.size("players").desc())
     )
-    added = {"metrics": F.lit(list(metrics)), "pool_no": F.monotonically_increasing_id()}
-    return write_and_reread(pools.withColumns(added))
+    # Pools go to the lanes in turn: by size, and from another lane in each task, the work is even.
+    number = F.monotonically_increasing_id() + F.spark_partition_id()
+    return write_and_reread(pools.withColumns({"metrics": F.lit(list(metrics)), "pool_no": number}))
 
 
 def enrol(runs: DataFrame, pools: DataFrame, slots: DataFrame, may_pick: str) -> DataFrame:

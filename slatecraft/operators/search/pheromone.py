@@ -15,31 +15,33 @@ def next_state(ants: str, show_all: bool, with_all_picks: bool) -> str:
     Every pick becomes a row, and the rows are summed per player. Of the ants themselves remain the
     numbers of the `records`, and as `shown` all or only those that beat the earlier iterations.
     """
-    colony = "own_lane, run_id, iter, best_score, boost, evaporation_rate"
-    shown = f"""if(place < 0, struct(ant, score, if(score > best_score OR {with_all_picks},
-        struct(slot_order, places), NULL) AS lineup), NULL)"""
+    colony, is_shown = "own_lane, colony_no", f"(score > best_score OR {show_all})"
+    shown = f"""if(place < 0 AND {is_shown}, struct(ant, score,
+        if(score > best_score OR {with_all_picks}, struct(slot_order, places), NULL) AS lineup),
+        NULL)"""
     return chained(
         ants,
         # The first ant also brings every player's old level. The place -1 stands for an ant itself.
-        f"""SELECT * EXCEPT (lane), lane AS own_lane, explode_outer(concat(
-            if(ant = 0, sequence(0, size(pheromone) - 1), places),
-            if(score > best_score OR {show_all}, array(-1), array()))) AS place""",
-        f"""SELECT {colony}, place, {shown} AS shown, max(get(pheromone, place)) AS level,
+        f"""SELECT * EXCEPT (lane), lane AS own_lane, explode_outer(
+            CASE WHEN ant = 0 THEN sequence(-1, size(pheromone) - 1)
+                WHEN {is_shown} THEN concat(places, array(-1)) ELSE places END) AS place""",
+        f"""SELECT {colony}, place, {shown} AS shown, if(place < 0, run, NULL) AS run,
+            max(get(pheromone, place)) AS level,
             max(get(deposit_shares, place))
                 * sum(if(ant > 0 OR array_contains(places, place), score, 0D)) AS earned
             GROUP BY ALL""",
-        f"""SELECT {colony}, sort_array(collect_list(shown)) AS shown,
+        f"""SELECT {colony}, collect_list(run)[0] AS run, sort_array(collect_list(shown)) AS shown,
             sort_array(collect_list(if(place >= 0, struct(place, level, earned), NULL))) AS players
             GROUP BY {colony}""",
         """SELECT *, aggregate(shown, slice(shown, 1, 0), (records, ant) ->
-            if(ant.score > greatest(best_score, try_element_at(records, -1).score),
+            if(ant.score > greatest(run.best_score, try_element_at(records, -1).score),
                 array_append(records, ant), records)) AS records""",
         # Read through a view, a checkpoint keeps its partitioning only on a column named last here.
-        """SELECT own_lane AS lane, run_id, iter + 1 AS iter, records.ant AS records, shown,
-            greatest(best_score, array_max(records.score)) AS best_score,
-            transform(players, player -> (1D - evaporation_rate) * (player.earned
-                + aggregate(records, player.level, (level, record) ->
-                    if(array_contains(record.lineup.places, player.place), level * boost, level))
+        """SELECT own_lane AS lane, run.run_id, run.iter + 1 AS iter, records.ant AS records, shown,
+            greatest(run.best_score, array_max(records.score)) AS best_score,
+            transform(players, player -> (1D - run.evaporation_rate) * (player.earned
+                + aggregate(records, player.level, (level, record) -> if(
+                    array_contains(record.lineup.places, player.place), level * run.boost, level))
             )) AS pheromone""",
     )
 

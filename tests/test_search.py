@@ -1,6 +1,7 @@
 """The ant colony search against exact probabilities and exact optima."""
 
 import math
+import re
 import statistics
 from collections import Counter
 from decimal import Decimal
@@ -147,6 +148,12 @@ def test_an_iteration_shuffles_nothing_and_writes_only_contenders(spark, checkpo
     assert written.where("score <= best_score").isEmpty()
 
 
+def test_picks_are_grouped_without_the_ids_of_their_runs(spark, checkpointed):
+    Search(*small_inputs(spark, 2, iters=1)).attempts()
+    keys = re.findall(r"Aggregate\(keys=\[(\w+)#\d+, (\w+)#", checkpointed[-1][0].toString())
+    assert keys and {second for _, second in keys} == {"colony_no"}
+
+
 def test_runs_share_a_packed_pool_and_pick_by_their_own_bitmaps(spark, checkpointed):
     def pool_rows_shuffled(plan) -> int:
         children = plan.children()
