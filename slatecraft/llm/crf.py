@@ -1,7 +1,8 @@
 """The arithmetic of a linear-chain conditional random field with two labels.
 
 A labelling scores the `evidence` of each place labelled 1, plus `coupling` for each two neighbours
-with equal labels. Chains lie end to end in one array and are advanced together.
+with equal labels. Chains lie end to end in one array and are advanced together, and so are the
+blocks of a long chain, so that its length does not set the number of steps.
 """
 
 from collections.abc import Callable
@@ -10,22 +11,40 @@ import numpy as np
 
 from slatecraft.llm.batches import starts_of
 
+_BLOCK = 512
+
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
+def _transfers(evidence: np.ndarray, heads: np.ndarray, coupling: float) -> np.ndarray:
+    """For each head, the log weight of all ways from each label a block before to each label."""
+    weights = np.tile([[0, -np.inf], [-np.inf, 0]], (len(heads), 1, 1))
+    for back in reversed(range(_BLOCK if len(heads) else 0)):
+        weights = np.logaddexp(weights + coupling, weights[..., ::-1])
+        weights[..., 1] += evidence[heads - back, None]
+    return weights
+
+
+def _forward(evidence: np.ndarray, lengths: np.ndarray, coupling: float) -> np.ndarray:
+    """Each place's log odds given its chain up to it: first the blocks' heads, then the rest."""
+    offsets = np.arange(len(evidence)) - np.repeat(starts_of(lengths), lengths)
+    places, odds = np.flatnonzero(offsets % _BLOCK == 0), evidence.copy()
+    heads, left = places[offsets[places] > 0], np.diff(places, append=len(evidence))
+    for head, (from_0, from_1) in zip(heads, _transfers(evidence, heads, coupling)):
+        to_0, to_1 = np.logaddexp(from_0, from_1 + odds[head - _BLOCK])
+        odds[head] = to_1 - to_0
+    while (going := left > 1).any():
+        before = odds[places[going]]
+        places, left = places[going] + 1, left[going] - 1
+        odds[places] += np.logaddexp(before + coupling, 0) - np.logaddexp(before, coupling)
+    return odds
+
+
 def _sweeps(evidence: np.ndarray, lengths: np.ndarray, coupling: float) -> list[np.ndarray]:
     """Each place's log odds given its chain up to it, and given its chain from it on."""
-    starts, sweeps = starts_of(lengths), []
-    for places, step in ((starts, 1), (starts + lengths - 1, -1)):
-        odds, left = evidence.copy(), lengths
-        while (going := left > 1).any():
-            before = odds[places[going]]
-            places, left = places[going] + step, left[going] - 1
-            odds[places] += np.logaddexp(before + coupling, 0) - np.logaddexp(before, coupling)
-        sweeps.append(odds)
-    return sweeps
+    return [_forward(evidence[::step], lengths[::step], coupling)[::step] for step in (1, -1)]
 
 
 def marginals(evidence: np.ndarray, lengths: np.ndarray, coupling: float) -> np.ndarray:

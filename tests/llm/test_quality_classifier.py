@@ -28,7 +28,9 @@ def labelling_chances(evidence: np.ndarray, coupling: float) -> dict[tuple, floa
     return dict(zip(map(tuple, labellings), weights / weights.sum()))
 
 
-def test_forward_backward_equals_summing_over_all_labellings():
+@pytest.mark.parametrize("block", [1, 2, 512])
+def test_forward_backward_equals_summing_over_all_labellings(monkeypatch, block):
+    monkeypatch.setattr(crf, "_BLOCK", block)
     draw, lengths = np.random.default_rng(0), np.array([1, 6, 2, 4])
     features, parameters = draw.normal(size=(13, 3)), draw.normal(size=4)
     evidence, labels = features @ parameters[:-1], draw.integers(0, 2, 13)
