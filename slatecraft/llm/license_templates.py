@@ -28,6 +28,29 @@ _GNU_NOTICES = (
     """is free software: you can redistribute it and/or modify it under the terms of the {title} as
     published by the Free Software Foundation, either version {version} of the License, or (at your
     option) any later version.""",
+    """under the terms of the {title} as published by the Free Software Foundation; version
+    {version} of the License""",
+    "under the terms of version {version} of the {title}",
+    "text of the {title} version {version}",
+    "text of version {version} of the {title}",
+)
+# Version 2 of the LGPL is often cited by its later title.
+_RENAMED = dict(title="GNU Lesser General Public License", version="2", date="June 1991")
+
+# The licences that packages cite by a shared file, with its name. That of the LGPL-2.0 is left out,
+# as it is the start of another.
+_SHARED_FILES = (
+    ("Apache-2.0", "Apache-2.0"),
+    ("CC0-1.0", "CC0-1.0"),
+    ("GFDL-1.2", "GFDL-1.2"),
+    ("GFDL-1.3", "GFDL-1.3"),
+    ("GPL-1.0", "GPL-1"),
+    ("GPL-2.0", "GPL-2"),
+    ("GPL-3.0", "GPL-3"),
+    ("LGPL-2.1", "LGPL-2.1"),
+    ("LGPL-3.0", "LGPL-3"),
+    ("MPL-1.1", "MPL-1.1"),
+    ("MPL-2.0", "MPL-2.0"),
 )
 
 # The GNU licences for documentation, by their versions and dates.
@@ -85,6 +108,16 @@ _OTHERS = (
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("CC0-1.0", "CC0 1.0 Universal Public Domain Dedication"),
     ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
+    (
+        "CC0-1.0",
+        """have dedicated all copyright and related and neighboring rights to this software to the
+        public domain worldwide.""",
+    ),
+    (
+        "CC0-1.0",
+        """The laws of most jurisdictions throughout the world automatically confer exclusive
+        Copyright and Related Rights (defined below) upon the creator and subsequent owner(s)""",
+    ),
     ("Apache-2.0", "Apache License Version 2.0, January 2004"),
     ("MPL-1.1", "are subject to the Mozilla Public License Version 1.1"),
     ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0"),
@@ -108,6 +141,12 @@ _WORDINGS = (
         for name, title, version, date in _GNU
         for notice in _GNU_NOTICES
     ),
+    # A notice that ends with the version would be found in those of version 2.1 too.
+    *(
+        Template("LGPL-2.0", "GNU", notice.format(**_RENAMED))
+        for notice in _GNU_NOTICES
+        if not notice.endswith("{version}")
+    ),
     *(
         Template(f"GFDL-{version}", "GFDL", notice.format(version=version, date=date))
         for version, date in _DOCUMENTATION
@@ -120,8 +159,10 @@ _WORDINGS = (
     ),
     *(Template(name, name, text) for name, text in _OTHERS),
 )
-_TAGS = (
-    Template(name, family, f"SPDX-License-Identifier: {name}") for name, family, _ in _WORDINGS
+_FAMILIES = {name: family for name, family, _ in _WORDINGS}
+_REFERENCES = (
+    *((name, f"SPDX-License-Identifier: {name}") for name in _FAMILIES),
+    *((name, f"/usr/share/common-licenses/{file}") for name, file in _SHARED_FILES),
 )
 
-TEMPLATES = tuple(dict.fromkeys((*_WORDINGS, *_TAGS)))
+TEMPLATES = (*_WORDINGS, *(Template(name, _FAMILIES[name], text) for name, text in _REFERENCES))

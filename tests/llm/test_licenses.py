@@ -75,6 +75,11 @@ def test_usual_wordings_give_exactly_their_licences_also_from_an_index_in_parts(
         f"{earlier} {header.format('may', 'Lesser General', '2.1')}": ["GPL-3.0", "LGPL-2.1"],
         header.format("can", "General", "1"): ["GPL-1.0"],
         header.format("can", "General", "7"): [],
+        header.format("can", "Lesser General", "2"): ["LGPL-2.0"],
+        """under the terms of the GNU Lesser General Public License as published by the Free
+        Software Foundation; version 2.1.""": ["LGPL-2.1"],
+        "A copy is in `/usr/share/common-licenses/LGPL-2.1'.": ["LGPL-2.1"],
+        "It is not compatible with the GNU General Public License, version 2.": [],
         """* modify it under the terms of the GNU General Public License version 2 as
         * published by the Free Software Foundation.""": ["GPL-2.0"],
         "// SPDX-License-Identifier: Apache-2.0": ["Apache-2.0"],
