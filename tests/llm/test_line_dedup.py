@@ -104,11 +104,11 @@ def test_templated_lines_behind_unlike_leaders_make_few_pairs(spark, monkeypatch
     template = [f"word{i}" for i in range(10)]
     # These share the template's words and are like each other, but not like the templated lines.
     leaders = [f"{word} a b c d e f g h{end}" for word in template for end in ("", " ")]
-    common = [f"a b c d e f g h {' '.join(f'{i}x{j}' for j in range(8))}" for i in range(4100)]
-    templated = [f"{' '.join(template)} {i}" for i in range(4000)]
+    common = [f"a b c d e f g h {' '.join(f'{i}x{j}' for j in range(8))}" for i in range(20_100)]
+    templated = [f"{' '.join(template)} {i}" for i in range(20_000)]
     docs = documents(spark, numbered(map("\n".join, (leaders, common, templated))))
     removed = dict(deduplicate_lines(docs).select("doc_id", "removed_lines").collect())
-    assert (removed[1], removed[2]) == ([], list(range(1, 4000)))
+    assert (removed[1], removed[2]) == ([], list(range(1, 20_000)))
     assert len(n_pairs) > 2 and sum(n_pairs) < 100 * len(templated)
 
 
