@@ -1,8 +1,9 @@
 """Simulated contests: each lineup's risk, and its chances to win or to finish in the better half.
 
 Every player scores one of their earlier starts, drawn anew for each contest. A slate's entries are
-cut into blocks of bounded size, which each replay the same contests twice: once to find the totals
-that win and cash across all blocks, and once to compare their own entries with those.
+cut into blocks of bounded size, and a slate of one block is settled in a single pass. The blocks of
+a larger slate replay the same contests three times: to find the top total and to bracket the middle
+one, to count the totals inside that bracket, and to compare their own entries with both.
 """
 
 from collections.abc import Iterator
@@ -20,7 +21,9 @@ from slatecraft.session import Scratch, write_and_reread
 # With so many contests, an estimated chance p has a standard error of 0.022 * sqrt(p * (1 - p)).
 N_CONTESTS = 2048
 ENTRIES_PER_BLOCK = 16_384
-_TOTALS_AT_ONCE = 1 << 19
+_TOTALS_AT_ONCE = 1 << 16
+_FEWEST_CONTESTS_AT_ONCE = 16
+_SLATE = ["slate_id", "n_entries"]
 
 
 def player_histories(players: DataFrame, starts: DataFrame) -> DataFrame:
@@ -51,10 +54,13 @@ class _Block:
     """Some entries of one slate as a matrix of players, and those players' histories."""
 
     def __init__(self, row: pa.RecordBatch):
-        self.slate_id, self.n_entries = row["slate_id"][0], row["n_entries"][0].as_py()
+        self.slate_id = row["slate_id"][0]
         self.entries, players = row["entries"].flatten(), row["players"].flatten()
-        self._starts = self.entries.offsets.to_numpy()[:-1] - self.entries.offsets[0].as_py()
-        picked, self._picks = np.unique(self.entries.flatten().to_numpy(), return_inverse=True)
+        picked, picks = np.unique(self.entries.flatten().to_numpy(), return_inverse=True)
+        sizes = self.entries.value_lengths().to_numpy()
+        # Shorter entries are filled up with a further player, who never scores.
+        self._picks = np.full((sizes.max(), len(sizes)), len(picked))
+        self._picks.T[np.arange(sizes.max()) < sizes[:, None]] = picks
         players = players.take(np.searchsorted(players.field("player_no").to_numpy(), picked))
         self._seeds = players.field("seed").to_numpy().view(np.uint64)
         histories = players.field("history")
@@ -63,7 +69,11 @@ class _Block:
         self._sizes = np.bincount(self._owners, self._counts).astype(np.int64)
 
     def _per_entry(self, per_player: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(per_player[self._picks], self._starts)
+        filled = np.concatenate([per_player, np.zeros_like(per_player[:1])])
+        sums = filled.take(self._picks[0], axis=0)
+        for picks in self._picks[1:]:
+            sums += filled.take(picks, axis=0)
+        return sums
 
     def moments(self) -> tuple[np.ndarray, np.ndarray]:
         """The exact mean and standard deviation of each entry's total."""
@@ -73,78 +83,104 @@ class _Block:
         return self._per_entry(means), np.sqrt(self._per_entry(squares / self._sizes))
 
     def totals(self, n_contests: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Some contests at a time: their numbers, and each entry's total in each of them."""
+        """Some contests at a time: their numbers, and for each of them every entry's total."""
         draws = [
             np.random.default_rng(seed).integers(end - size, end, n_contests)
             for seed, size, end in zip(self._seeds, self._sizes, np.cumsum(self._sizes))
         ]
         points = self._scores[np.searchsorted(np.cumsum(self._counts), draws, side="right")]
-        n_parts = min(n_contests, 1 + n_contests * len(self.entries) // _TOTALS_AT_ONCE)
-        for contests in np.array_split(np.arange(n_contests), n_parts):
-            yield contests, self._per_entry(points[:, contests]).round(6)
+        at_once = max(_FEWEST_CONTESTS_AT_ONCE, _TOTALS_AT_ONCE // len(self.entries))
+        for first in range(0, n_contests, at_once):
+            totals = self._per_entry(points[:, first : first + at_once]).round(6)
+            yield first + np.arange(totals.shape[1]), np.ascontiguousarray(totals.T)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
     return (_Block(batch.slice(row, 1)) for batch in batches for row in range(len(batch)))
 
 
-def _histograms(batches: Iterator[pa.RecordBatch], n_contests: int) -> Iterator[pa.RecordBatch]:
-    """Per block and contest: how often each total occurs, and the highest total with its count.
+def _own_lines(totals: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per contest of one block: the top total, how many share it, and the least that cashes."""
+    top, middle = totals.max(axis=1), totals.shape[1] // 2
+    return top, (totals == top[:, None]).sum(axis=1), np.partition(totals, middle)[:, middle].copy()
 
-    Totals that the other blocks cannot move to the middle are counted with the nearest one that
-    they can, so a slate of a single block gives one row per contest.
-    """
+
+def _block_lines(batches: Iterator[pa.RecordBatch], n_contests: int) -> Iterator[pa.RecordBatch]:
     for block in _blocks(batches):
-        size, middle = len(block.entries), (block.n_entries + 1) // 2
-        ranks = np.arange(max(1, middle - (block.n_entries - size)), min(size, middle) + 1)
-        for contests, totals in block.totals(n_contests):
-            ordered = np.sort(totals.T)[:, ::-1]
-            tops, open_ranks = ordered[:, 0], ordered[:, ranks - 1]
-            rows, ends = np.nonzero(np.diff(open_ranks, append=-np.inf))
-            is_first = np.diff(rows, prepend=-1) > 0
-            yield pa.record_batch(
-                {
-                    "slate_id": pa.repeat(block.slate_id, len(rows)),
-                    "middle": np.full(len(rows), middle),
-                    "contest": contests[rows],
-                    "total": open_ranks[rows, ends],
-                    "n": np.where(is_first, ranks[ends], np.diff(ends, prepend=0)),
-                    "top": tops[rows],
-                    "n_top": is_first * (ordered == tops[:, None]).sum(axis=1)[rows],
-                }
-            )
+        parts = [(contests, *_own_lines(totals)) for contests, totals in block.totals(n_contests)]
+        columns = [pa.repeat(block.slate_id, n_contests), *map(np.concatenate, zip(*parts))]
+        yield pa.record_batch(columns, ["slate_id", "contest", "top", "n_top", "cash"])
+
 
+def _brackets(blocks: DataFrame, n_contests: int) -> DataFrame:
+    """Per slate, by contest: the `top` total, how many share it, and bounds on the middle one.
 
-def _lines(histograms: DataFrame) -> DataFrame:
-    """Per slate and contest: the `top` total, how many share it, and the least that cashes."""
-    contest = ["slate_id", "contest"]
-    merged = histograms.groupBy(*contest, "middle", "total", "top").agg(
-        *exprs("sum(n) AS n", "sum(n_top) AS n_top")
+    Half of every block reaches the lowest of the blocks' middles, and less than half of any block
+    exceeds the highest, so the slate's middle lies from `low` to `high`.
+    """
+    own = spread_evenly(blocks).mapInArrow(
+        partial(_block_lines, n_contests=n_contests),
+        "slate_id long, contest long, top double, n_top long, cash double",
     )
-    lines = (
-        merged.selectExpr(
-            "*",
-            f"sum(n) OVER ({window(contest, 'total DESC')}) AS n_at_least",
-            "max(top) OVER (PARTITION BY slate_id, contest) AS highest",
-        )
+    return (
+        own.groupBy("slate_id", "contest", "top")
+        .agg(*exprs("sum(n_top) AS n_top", "min(cash) AS low", "max(cash) AS high"))
+        .groupBy("slate_id", "contest")
+        .agg(*exprs("max(top) top", "max_by(n_top, top) n_top", "min(low) low", "max(high) high"))
+        .groupBy("slate_id")
+        .agg(F.expr("sort_array(collect_list(struct(contest, top, n_top, low, high))) AS lines"))
+        .selectExpr("slate_id", "lines.top", "lines.n_top", "lines.low", "lines.high")
+    )
+
+
+def _histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per block and contest, how often each total in the bracket occurs. Higher count as `high`.
+
+    Blocks are cut by a hash, so their middles are close and a bracket holds few of the totals.
+    """
+    for batch in batches:
+        for row, block in enumerate(_blocks([batch])):
+            low, high = (batch[name][row].values.to_numpy() for name in ("low", "high"))
+            parts = []
+            for contests, totals in block.totals(len(low)):
+                for contest, own in zip(contests, totals):
+                    above = own >= high[contest]
+                    values, n = np.unique(own[(own >= low[contest]) & ~above], return_counts=True)
+                    values, n = np.append(values, high[contest]), np.append(n, above.sum())
+                    parts.append((np.full(len(n), contest), values, n))
+            columns = list(map(np.concatenate, zip(*parts)))
+            slate = (pa.repeat(batch[name][row], len(columns[0])) for name in _SLATE)
+            yield pa.record_batch([*slate, *columns], [*_SLATE, "contest", "total", "n"])
+
+
+def _cash_lines(bracketed: DataFrame) -> DataFrame:
+    """Per slate of some blocks with their `_brackets`, by contest: the least total that cashes."""
+    contest = [*_SLATE, "contest"]
+    schema = "slate_id long, n_entries long, contest long, total double, n long"
+    return (
+        spread_evenly(bracketed)
+        .mapInArrow(_histograms, schema)
+        .groupBy(*contest, "total")
+        .agg(F.expr("sum(n) AS n"))
+        .selectExpr("*", f"sum(n) OVER ({window(contest, 'total DESC')}) AS n_at_least")
         .groupBy(*contest)
-        .agg(
-            *exprs("max(top) AS top", "sum(if(top = highest, n_top, 0)) AS n_top"),
-            F.expr("max(if(n_at_least >= middle, total, NULL)) AS cash"),
-        )
+        .agg(F.expr("max(if(2 * n_at_least >= n_entries, total, NULL)) AS cash"))
+        .groupBy("slate_id")
+        .agg(F.expr("sort_array(collect_list(struct(contest, cash))).cash AS cash"))
     )
-    ordered = "sort_array(collect_list(struct(contest, top, n_top, cash))) AS lines"
-    return lines.groupBy("slate_id").agg(F.expr(ordered))
 
 
-def _chances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _chances(batches: Iterator[pa.RecordBatch], n_contests: int) -> Iterator[pa.RecordBatch]:
+    """Each entry's figures, by the lines of its slate or, if there are none, of its own block."""
     for batch in batches:
-        for block, lines in zip(_blocks([batch]), batch["lines"]):
-            _, top, n_top, cash = (field.to_numpy() for field in lines.values.flatten())
+        for block, *given in zip(_blocks([batch]), batch["top"], batch["n_top"], batch["cash"]):
+            lines = [line.values.to_numpy() for line in given if line.is_valid]
             wins, cashes = np.zeros((2, len(block.entries)))
-            for contests, totals in block.totals(len(top)):
-                wins += ((totals == top[contests]) / n_top[contests]).sum(axis=1)
-                cashes += (totals >= cash[contests]).sum(axis=1)
+            for contests, totals in block.totals(n_contests):
+                top, n_top, cash = [line[contests] for line in lines] or _own_lines(totals)
+                won, winners = np.divmod(np.flatnonzero(totals == top[:, None]), len(wins))
+                np.add.at(wins, winners, 1 / n_top[won])
+                cashes += (totals >= cash[:, None]).sum(axis=0, dtype=np.int32)
             mean, deviation = block.moments()
             yield pa.record_batch(
                 {
@@ -152,8 +188,8 @@ def _chances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     "player_nos": block.entries,
                     "mean_points": mean,
                     "sd_points": deviation,
-                    "win_chance": wins / len(top),
-                    "cash_chance": cashes / len(top),
+                    "win_chance": wins / n_contests,
+                    "cash_chance": cashes / n_contests,
                 }
             )
 
@@ -183,14 +219,13 @@ def win_chances(
             .agg(F.expr("sort_array(collect_list(player_nos)) AS entries"))
             .join(pools, "slate_id")
         )
-        histograms = spread_evenly(blocks).mapInArrow(
-            partial(_histograms, n_contests=n_contests),
-            """slate_id long, middle long, contest long, total double, n long, top double,
-                n_top long""",
-        )
+        shared = blocks.where(f"n_entries > {entries_per_block:d}")
+        brackets = scratch.save(_brackets(shared, n_contests))
+        bracketed = shared.join(brackets.select("slate_id", "low", "high"), "slate_id")
+        lines = brackets.drop("low", "high").join(_cash_lines(bracketed), "slate_id")
         return write_and_reread(
-            spread_evenly(blocks.join(_lines(histograms), "slate_id")).mapInArrow(
-                _chances,
+            spread_evenly(blocks.join(scratch.save(lines), "slate_id", "left")).mapInArrow(
+                partial(_chances, n_contests=n_contests),
                 """slate_id long, player_nos array<int>, mean_points double, sd_points double,
                     win_chance double, cash_chance double""",
             )
