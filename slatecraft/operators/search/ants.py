@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from slatecraft.functions.fragments import chained, let, uniform
 
 # Below this share of a running sum, the weight that remains for a redraw is lost in its rounding.
-_RESOLUTION = 1e-9
+RESOLUTION = 1e-9
 
 
 def _halved(stride: int | str, holds: Callable[[str], str]) -> str:
@@ -132,7 +132,7 @@ def _after_redraw(search: BinarySearch) -> str:
     rank, found = "position.ranks[place]", f"get({holders}, low)"
     free = f"""aggregate(so_far.places, {sums}[reach],
         (rest, place) -> if({rank} < reach, rest - ({sums}[{rank} + 1] - {sums}[{rank}]), rest),
-        rest -> if(rest > {_RESOLUTION} * {sums}[reach], rest, NULL))"""
+        rest -> if(rest > {RESOLUTION} * {sums}[reach], rest, NULL))"""
     looked_up = search.last_index(
         lambda index: f"get({sums}, {index}) <= point",
         f"low -> CASE WHEN point >= 0D AND {_may_pick(found)} THEN {_after_picking(found)} END",

@@ -103,8 +103,9 @@ def deal(
         .selectExpr("*", f"explode(array(nvl(array_max({named}), ant_count))) AS default_count")
         .selectExpr(
             *"lane run_id draw_id alpha beta boost evaporation_rate iters slots".split(),
-            *"first_iter initial_pheromone".split(),
-            "best_score AS first_best",
+            "initial_pheromone",
+            "int(first_iter) AS first_iter",
+            "double(best_score) AS first_best",
             "int(ant_count) AS ant_count",
             f"{cents('cap')} AS cap_cents",
             "team.player_no AS player_nos",
