@@ -137,11 +137,12 @@ def parse_saves(saves: DataFrame) -> DataFrame:
     names would misalign its players.
     """
     headers = {kind: [field.header for field in fields] for kind, fields in LAYOUTS.items()}
-    cells = extract(
+    columns = extract(
         lambda page, kind: cells_by_header(page, headers[kind]),
-        "map<string, array<string>>",
+        "array<struct<header: string, cells: array<string>>>",
         "kind",
     )
+    cells = F.map_from_entries(columns)
     faults = """filter(
         transform(map_entries(cells), c -> struct(
             c.key AS header,
