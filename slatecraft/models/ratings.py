@@ -3,6 +3,8 @@
 Given the starters' effects, a batter's effect is a shrunken mean of what is left of their scores.
 Putting that into the starters' equations leaves one sparse linear system for all seasons. Its
 matrix is never formed: a product with it is one pass from starters to batters and one pass back.
+The pairs are dealt by batter to partitions, the lanes, and stay there, so a step shuffles only one
+number per starter and lane in each direction.
 """
 
 from pyspark.sql import DataFrame
@@ -11,10 +13,18 @@ from pyspark.sql import functions as F
 from slatecraft.functions import exprs
 from slatecraft.operators.groups import join_lookup
 from slatecraft.operators.seasons.summaries import against_known_starter
-from slatecraft.session import checkpoint_and_measure, write_and_reread
+from slatecraft.session import (
+    checkpoint,
+    checkpoint_and_measure,
+    moved_to,
+    side_session,
+    write_and_reread,
+)
 
 _BATTER, _STARTER = ["season", "batter"], ["season", "starter"]
 _STATE = ("diagonal", "effect", "residual", "direction", "image")
+_PAIRS_PER_LANE = 2_000_000
+_FEWEST_PAIRS_PER_LANE = 50_000
 
 
 def _pairs(matchups: DataFrame, penalty: float) -> DataFrame:
@@ -45,11 +55,40 @@ def _pairs(matchups: DataFrame, penalty: float) -> DataFrame:
     )
 
 
-def _with_product(state: DataFrame, pairs: DataFrame) -> DataFrame:
+def _in_lanes(pairs: DataFrame) -> DataFrame:
+    """The pairs by `lane`, in a session that knows in every later plan where they are."""
+    spark, n_pairs = pairs.sparkSession, pairs.count()
+    n_cores = min(spark.sparkContext.defaultParallelism, 1 + n_pairs // _FEWEST_PAIRS_PER_LANE)
+    n_lanes = n_cores * (1 + n_pairs // (n_cores * _PAIRS_PER_LANE))
+    settings = {
+        # A checkpoint of an adaptive plan forgets how it is partitioned.
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": str(n_lanes),
+    }
+    lane = f"pmod(hash(season, batter), {n_lanes}) AS lane"
+    residual = "excess - share * batter_excess AS residual"
+    pairs = pairs.selectExpr(lane, "season", "batter", "starter", "n", "share", residual)
+    return checkpoint(_by_lane(moved_to(side_session(spark, settings), pairs)))
+
+
+def _by_lane(rows: DataFrame) -> DataFrame:
+    n_lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(n_lanes, "lane")
+
+
+def _with_product(state: DataFrame, pairs: DataFrame, routes: DataFrame) -> DataFrame:
     """Add `step`, the preconditioned residual, and `product`, the system's matrix times it."""
-    steps = state.selectExpr(*_STARTER, "residual / diagonal AS step")
-    faced = pairs.join(steps, _STARTER).groupBy(*_BATTER).agg(F.expr("sum(n * step) AS faced"))
-    echoes = join_lookup(pairs, faced, _BATTER).selectExpr(*_STARTER, "share * faced AS echo")
+    steps = state.join(routes, _STARTER).selectExpr(
+        "explode(lanes) AS lane", *_STARTER, "residual / diagonal AS step"
+    )
+    faced = (
+        pairs.join(_by_lane(steps).hint("shuffle_hash"), ["lane", *_STARTER])
+        .groupBy("lane", *_BATTER)
+        .agg(F.expr("sum(n * step) AS faced"))
+    )
+    echoes = pairs.join(faced.hint("shuffle_hash"), ["lane", *_BATTER])
+    echoes = echoes.groupBy("lane", *_STARTER).agg(F.expr("sum(share * faced) AS echo"))
     return (
         state.unionByName(echoes, allowMissingColumns=True)
         .groupBy(*_STARTER)
@@ -66,10 +105,12 @@ def _starter_effects(
     In the form of Chronopoulos and Gear (1989), both inner products of a step are known at once,
     so they are measured while the step is checkpointed. Only those numbers leave the executors.
     """
+    spark, pairs = pairs.sparkSession, _in_lanes(pairs)
+    routes = checkpoint(pairs.groupBy(*_STARTER).agg(F.expr("collect_set(lane) AS lanes")))
     state = pairs.groupBy(*_STARTER).agg(
         *exprs(
             f"sum(n) + {penalty}D AS diagonal",
-            "sum(excess - share * batter_excess) AS residual",
+            "sum(residual) AS residual",
             "0D AS effect",
             "0D AS direction",
             "0D AS image",
@@ -78,14 +119,14 @@ def _starter_effects(
     previous_norm, length = float("inf"), 1.0
     for _ in range(max_steps):
         state, measured = checkpoint_and_measure(
-            _with_product(state, pairs),
+            _with_product(state, pairs, routes),
             "sum(residual * step) AS norm",
             "sum(product * step) AS energy",
             "max(abs(residual)) AS worst",
         )
         # The penalty makes the system diagonally dominant, so no effect is off by more than this.
         if (measured["worst"] or 0) / penalty <= tolerance:
-            return state.select(*_STARTER, "effect")
+            return moved_to(spark, state.select(*_STARTER, "effect"))
         memory = measured["norm"] / previous_norm
         length = measured["norm"] / (measured["energy"] - memory * measured["norm"] / length)
         previous_norm = measured["norm"]
