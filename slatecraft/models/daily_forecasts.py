@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from slatecraft.functions import exprs
 from slatecraft.functions.cells import team_code, trimmed
 from slatecraft.models.forecasts import starts_with_matchup
-from slatecraft.operators.groups import EARLIER_ROWS, join_lookup, window
+from slatecraft.operators.groups import EARLIER_ROWS, window
 from slatecraft.operators.seasons.starts import pitcher_starts
 from slatecraft.session import Scratch, write_and_reread
 
@@ -29,6 +29,8 @@ _PRIOR_STARTS = {
     "string(away)": "100",
 }
 _FEATURES = range(len(_PRIOR_STARTS))
+# The subjects from this one on have at most nine values, so the calendar bounds their pasts.
+_FIRST_CODED = 4
 _RIDGE = 100.0
 _DAY = ["role", "game_date"]
 
@@ -49,31 +51,41 @@ def _as_posted(players: DataFrame) -> DataFrame:
     )
 
 
-def _with_features(starts: DataFrame) -> DataFrame:
-    """Replace each start's `subjects` by the role's earlier `mean` and the features `x`."""
+def _with_features(starts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Replace each start's `subjects` by the role's earlier `mean` and the features `x`.
+
+    A start stays one row, which looks up one subject after another.
+    """
     subject = ["role", "kind", "subject"]
     listed = starts.selectExpr("*", "posexplode(subjects) AS (kind, subject)")
     listed = listed.where("subject IS NOT NULL")
     earlier = f"OVER ({window(subject, 'game_date')} {EARLIER_ROWS})"
-    pasts = (
+    pasts = scratch.save(
         listed.groupBy(*subject, "game_date")
         .agg(*exprs("count(score) AS n", "sum(score) AS total"))
         .selectExpr(*subject, "game_date", f"sum(n) {earlier} n", f"sum(total) {earlier} total")
     )
+    everyone, joined = len(_FEATURES), starts
+    for kind in reversed(range(everyone + 1)):
+        sums = f"n AS n{kind}", f"total AS total{kind}"
+        own = pasts.where(f"kind = {kind}").selectExpr(*_DAY, "subject", *sums)
+        joined = joined.withColumn("subject", F.col("subjects")[kind]).join(
+            F.broadcast(own) if kind >= _FIRST_CODED else own, [*_DAY, "subject"], "left"
+        )
 
     def past(name: str, kind: int) -> str:
-        return f"coalesce(max(if(kind = {kind}, {name}, NULL)), 0)"
+        return f"coalesce(max({name}{kind}), 0)"
 
-    everyone = len(_FEATURES)
     mean = f"{past('total', everyone)} / greatest({past('n', everyone)}, 1)"
     features = ", ".join(
         f"({past('total', kind)} - {past('n', kind)} * {mean}) / ({past('n', kind)} + {prior})"
         for kind, prior in enumerate(_PRIOR_STARTS.values())
     )
+    # The last subject is the player, so this merges a start's several matchups without a shuffle.
     return (
-        join_lookup(listed, pasts, [*subject, "game_date"])
-        .groupBy(*starts.drop("subjects").columns)
+        joined.groupBy(*starts.drop("subjects").columns, "subject")
         .agg(*exprs(f"{mean} AS mean", f"array({features}) AS x"))
+        .drop("subject")
     )
 
 
@@ -121,7 +133,7 @@ def forecast_pools(
     )
     explained = " + ".join(f"x[{i}] * weights[{i}]" for i in _FEATURES)
     with Scratch(players.sparkSession) as scratch:
-        featured = scratch.save(_with_features(scratch.save(starts)))
+        featured = scratch.save(_with_features(scratch.save(starts), scratch))
         posted = featured.where("slate_id IS NOT NULL")
         return write_and_reread(
             posted.join(scratch.save(_daily_weights(featured)), _DAY).selectExpr(
