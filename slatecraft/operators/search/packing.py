@@ -21,6 +21,16 @@ from slatecraft.session import write_and_reread
 # A pool goes to a further lane for each so many of its runs, until it is in all of them.
 _RUNS_PER_COPY = 32
 
+_OF_RUN = (
+    *"lane run_id draw_id alpha beta boost evaporation_rate iters slots initial_pheromone".split(),
+    "int(first_iter) AS first_iter",
+    "double(best_score) AS first_best",
+    "int(ant_count) AS ant_count",
+    f"{cents('cap')} AS cap_cents",
+    """transform(slots, slot -> int(array_position(positions, slot.slot_position)) - 1)
+        AS slot_positions""",
+)
+
 
 def pack_pools(
     pool: DataFrame, metrics: Sequence[str] = METRICS, traits: Sequence[str] = ()
@@ -54,7 +64,8 @@ def enrol(runs: DataFrame, pools: DataFrame, slots: DataFrame, may_pick: str) ->
     """
     demand = runs.groupBy("slate_id").agg(F.expr(f"ceil(count(*) / {_RUNS_PER_COPY}) AS n_copies"))
     is_usable = "abs(get(player.metric_values, metric_no)) < double('Infinity')"
-    holders = "filter(players, (player, i) -> eligible[i] AND array_contains(player.held, wanted))"
+    offered = "flatten(filter(players.held, (held, i) -> eligible[i] AND held IS NOT NULL))"
+    n_offers = "array_size(_offered) - array_size(array_remove(_offered, wanted))"
     return (
         Settings()
         .fill(runs)
@@ -66,9 +77,31 @@ def enrol(runs: DataFrame, pools: DataFrame, slots: DataFrame, may_pick: str) ->
             "xxhash64(players) AS pool_digest",
             "int(array_position(metrics, metric)) - 1 AS metric_no",
             f"transform(players, player -> ({is_usable} AND ({may_pick})) IS TRUE) AS eligible",
-            f"transform(positions, wanted -> coalesce(array_size({holders}), 0)) AS n_holders",
+            f"{offered} AS _offered",
+            f"transform(positions, wanted -> coalesce({n_offers}, 0)) AS n_holders",
             "bigint(array_max(n_holders)) AS ant_count",
         )
+        .drop("_offered")
+    )
+
+
+def _in_lanes(colonies: DataFrame, pools: DataFrame, n_lanes: int, *of_pool: str) -> DataFrame:
+    """`colonies` in the partition that their `lane` names, beside those columns of their pool."""
+    pools = pools.selectExpr("pool_no", *of_pool)
+    copies = colonies.select("lane", "pool_no").distinct().join(pools, "pool_no")
+    own, shared = (side.repartitionById(n_lanes, "lane") for side in (colonies, copies))
+    return own.join(shared, ["lane", "pool_no"])
+
+
+def deal_with_pools(colonies: DataFrame, pools: DataFrame, n_lanes: int) -> DataFrame:
+    """Enrolled `colonies` in their lanes, each with its bitmap and its whole pool as plain arrays.
+
+    Unlike `deal`, this runs no lambda for each run and player; `swarm` picks out the teams.
+    """
+    arrays = """struct(players.player_no AS player_nos, players.cents AS prices, players.held,
+        players.position AS texts, flatten(players.metric_values) AS metric_values) AS players"""
+    return _in_lanes(colonies, pools, n_lanes, arrays).selectExpr(
+        *_OF_RUN, *"q metric_no positions n_holders eligible players.*".split()
     )
 
 
@@ -84,9 +117,6 @@ def deal(
     A player's index in the arrays is their `place`, which rises with the price. For each position,
     `holders` lists their places and `ranks` gives each place's index in that list.
     """
-    copies = colonies.select("lane", "pool_no").distinct().join(pools, "pool_no")
-    sides = colonies, copies.select("lane", "pool_no", "players")
-    own, shared = (side.repartitionById(n_lanes, "lane") for side in sides)
     team = "filter(players, (player, i) -> eligible[i] AND arrays_overlap(player.held, positions))"
     holders = """transform(positions, wanted -> array_compact(transform(team,
         (player, place) -> if(array_contains(player.held, wanted), place, NULL))))"""
@@ -98,16 +128,11 @@ def deal(
     own_count = "get(n_holders, int(array_position(positions, player.position)) - 1)"
     share = deposit_share(f"coalesce({own_count}, default_count)", "player.held", divisors)
     return (
-        own.join(shared, ["lane", "pool_no"])
+        _in_lanes(colonies, pools, n_lanes, "players")
         .selectExpr("*", f"{team} AS team")
         .selectExpr("*", f"explode(array(nvl(array_max({named}), ant_count))) AS default_count")
         .selectExpr(
-            *"lane run_id draw_id alpha beta boost evaporation_rate iters slots".split(),
-            "initial_pheromone",
-            "int(first_iter) AS first_iter",
-            "double(best_score) AS first_best",
-            "int(ant_count) AS ant_count",
-            f"{cents('cap')} AS cap_cents",
+            *_OF_RUN,
             "team.player_no AS player_nos",
             "team.cents AS prices",
             "transform(team, player -> player.metric_values[metric_no]) AS metric_values",
@@ -115,8 +140,6 @@ def deal(
             f"transform(team, player -> {share}) AS deposit_shares",
             f"{holders} AS holders",
             f"{ranks} AS ranks",
-            """transform(slots, slot -> int(array_position(positions, slot.slot_position)) - 1)
-                AS slot_positions""",
         )
         .sortWithinPartitions("lane", "run_id")
     )

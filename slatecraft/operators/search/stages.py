@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 
 from slatecraft.functions.fragments import MONEY, array_sum
 from slatecraft.operators.search.colony_search import Search
-from slatecraft.operators.search.records import winners
-from slatecraft.operators.search.settings import DEPOSIT_DIVISORS, Settings
+from slatecraft.operators.search.settings import DEPOSIT_DIVISORS, Keep, Settings
 from slatecraft.session import write_and_reread
 
 
@@ -51,7 +50,7 @@ def search_in_two_stages(
     """
     search = Search(stages.first.fill(runs), pools, slots, stages.divisors, may_pick_first)
     first = write_and_reread(
-        winners(search.attempts(2 * seed)).selectExpr(
+        search.attempts(2 * seed, Keep.WINNERS).selectExpr(
             "run_id",
             "filter(picks, pick -> pick.slot_position = 'SP') AS pitchers",
             "filter(picks, pick -> pick.slot_position != 'SP') AS first_batters",
@@ -64,7 +63,7 @@ def search_in_two_stages(
     )
     may_pick = f"NOT array_contains(locked, player.player_no) AND ({may_pick_second})"
     search = Search(stages.second.fill(going_on), pools, slots, stages.divisors, may_pick)
-    second = winners(search.attempts(2 * seed + 1)).selectExpr(
+    second = search.attempts(2 * seed + 1, Keep.WINNERS).selectExpr(
         "run_id", "picks AS second_batters", "score AS second_score"
     )
     return first.join(second, "run_id", "left")

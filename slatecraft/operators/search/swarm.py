@@ -4,13 +4,16 @@ The steps and the hashes are those of `ants` and `pheromone.next_state`, so a ru
 lineups either way. Colonies that share a swarm only share its arrays, never a sum or a draw.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from decimal import ROUND_HALF_UP, Decimal
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from slatecraft.operators.search.ants import RESOLUTION
+from slatecraft.operators.search.settings import Keep
 
 # Enough to make each array operation worth its call, and few enough to stay in the cache.
 _CELLS_AT_ONCE = 1 << 16
@@ -22,11 +25,16 @@ def _hashed(keys: np.ndarray, numbers: np.ndarray | int) -> np.ndarray:
     """Spark's `xxhash64` of whatever gave the `keys`, with an int as one more argument."""
     words = np.atleast_1d(numbers).astype(np.uint32).astype(np.uint64)
     mixed = (keys + (_P5 + 4)) ^ (words * _P1)
-    mixed = ((mixed << 23) | (mixed >> 41)) * _P2 + _P3
+    spare = mixed >> 41
+    mixed <<= 23
+    mixed |= spare
+    mixed *= _P2
+    mixed += _P3
     for shift, prime in ((33, _P2), (29, _P3)):
-        mixed ^= mixed >> shift
+        mixed ^= np.right_shift(mixed, shift, out=spare)
         mixed *= prime
-    return mixed ^ (mixed >> 32)
+    mixed ^= np.right_shift(mixed, 32, out=spare)
+    return mixed
 
 
 def _uniform(keys: np.ndarray, numbers: np.ndarray | int) -> np.ndarray:
@@ -62,47 +70,106 @@ def _lists(sizes: np.ndarray, items: pa.Array, absent: np.ndarray | None = None)
     return pa.ListArray.from_arrays(offsets, items, mask=mask)
 
 
+class _Ants(NamedTuple):
+    """Some ants, in the order of their colonies. `slots` and `places` have a row for each step."""
+
+    homes: np.ndarray
+    numbers: np.ndarray
+    scores: np.ndarray
+    slots: np.ndarray
+    places: np.ndarray
+
+    def only(self, indexes: np.ndarray) -> "_Ants":
+        return _Ants(*(field.take(indexes, axis=-1) for field in self))
+
+
 class _Swarm:
-    """Colonies with equally many slots. Places count through all of their pools; -1 is nobody.
+    """Colonies with equally many slots. Places count through all of their teams; -1 is nobody.
 
     `holders`, their `costs` and the running `sums` have a row of `width` cells for each colony and
     position, and a row is known by the index of its first cell.
     """
 
-    def __init__(self, colonies: pa.RecordBatch):
+    def __init__(self, colonies: pa.RecordBatch, divisors: Mapping[str, float]):
         self.colonies, self.best = colonies, _numbers(colonies["best_score"])
-        self.n_players = _numbers(colonies["prices"].value_lengths())
-        self.own_places = np.append(_unfolded(self.n_players)[1], -1)
-        self.prices = np.append(_numbers(colonies["prices"].flatten()), _UNAFFORDABLE)
-        self.values, self.appeals, self.shares, self.pheromone = (
-            np.append(_numbers(colonies[name].flatten()), 0.0)
-            for name in ("metric_values", "appeals", "deposit_shares", "pheromone")
-        )
-        self.alpha, self.beta, self.boost, self.evaporation_rate = (
-            np.append(np.repeat(_numbers(colonies[name]), self.n_players), 1.0)
-            for name in ("alpha", "beta", "boost", "evaporation_rate")
-        )
+        self.keys = self._flat("keys").view(np.uint64).reshape(len(colonies), -1)
         self.homes, self.ant_nos = _unfolded(_numbers(colonies["ant_count"]))
         self.caps = _numbers(colonies["cap_cents"].fill_null(-_UNAFFORDABLE))[self.homes]
         self.width = 1 << int(self.ant_nos.max() + 2).bit_length()
+        n_positions = _numbers(colonies["positions"].value_lengths())
+        self.row_owners, self.positions = _unfolded(n_positions)
+        self.n_holders = self._flat("n_holders")
+
+        # A run's team are the eligible players of its pool who hold a position of its template.
+        owners = _numbers(colonies["eligible"].value_parent_indices())
+        held = colonies["held"].flatten()
+        players = _numbers(held.value_parent_indices())
+        rows = self._rows_of(held.flatten(), owners[players])
+        counted = np.flatnonzero((rows >= 0) & self._flat("eligible")[players])
+        counted = counted[rows[counted].argsort(kind="stable")]
+        rows, players = rows[counted], players[counted]
+        in_team = np.bincount(players, minlength=len(owners)) > 0
+        self.team, places = np.flatnonzero(in_team), in_team.cumsum()[players] - 1
+        self.owners = owners[self.team]
+        self.n_players = np.bincount(self.owners, minlength=len(colonies))
+        self.own_places = np.append(_unfolded(self.n_players)[1], -1)
 
-        n_positions = _numbers(colonies["holders"].value_lengths())
-        owners, self.positions = _unfolded(n_positions)
-        rows, ranks = _unfolded(_numbers(colonies["holders"].flatten().value_lengths()))
-        places = _numbers(colonies["holders"].flatten().flatten())
-        places = places + (np.cumsum(self.n_players) - self.n_players)[owners[rows]]
-        self.holders = np.full(len(owners) * self.width, -1)
+        self.alpha, self.beta, self.boost, self.evaporation_rate, self.pheromone = (
+            np.append(self._per_place(name), 1.0)
+            for name in ("alpha", "beta", "boost", "evaporation_rate", "initial_pheromone")
+        )
+        if "pheromone" in colonies.schema.names:
+            self.pheromone[:-1] = self._flat("pheromone")
+        metrics = self._flat("metric_values").reshape(len(owners), -1)
+        self.values = np.append(metrics[self.team, self._per_place("metric_no")], 0.0)
+        self.appeals = np.maximum(self.values, 0) ** self.beta
+        self.prices = np.append(self._flat("prices")[self.team], _UNAFFORDABLE)
+
+        ranks = _unfolded(self.n_holders)[1]
+        self.holders = np.full(len(self.positions) * self.width, -1)
         self.holders[rows * self.width + ranks] = places
-        self.costs = self.prices[self.holders]
+        self.costs, self.before = self.prices.take(self.holders), np.roll(self.holders, 1)
         # Whoever does not hold a position ranks behind all who do, where no weight is left.
         self.ranks = np.full((n_positions.max(), len(self.prices)), self.width - 2, np.int32)
         self.ranks[self.positions[rows], places] = ranks
-        slots = _numbers(colonies["slot_positions"].flatten()).reshape(len(colonies), -1)
-        self.slot_rows = (slots + (np.cumsum(n_positions) - n_positions)[:, None]) * self.width
-
-    def _last_cell(self, table: np.ndarray, rows: np.ndarray, limits: np.ndarray, shift: int = 0):
-        """Each row's last cell that, `shift` cells further on, does not exceed the limit."""
-        cells, stride = rows.copy(), self.width
+        slots = self._flat("slot_positions").reshape(len(colonies), -1).T
+        slots = slots + np.cumsum(n_positions) - n_positions
+        self.slot_rows = slots.take(self.homes, axis=1) * self.width
+        self.slot_spans = [1 << int(n - 1).bit_length() for n in self.n_holders[slots].max(axis=1)]
+        self.shares = np.append(self._deposit_shares(divisors), 0.0)
+
+    def _flat(self, name: str) -> np.ndarray:
+        return _numbers(self.colonies[name].flatten())
+
+    def _per_place(self, name: str) -> np.ndarray:
+        return _numbers(self.colonies[name]).repeat(self.n_players)
+
+    def _rows_of(self, positions: pa.Array, owners: np.ndarray) -> np.ndarray:
+        """The number of each position's row in the colony of its owner, or -1 if it has none."""
+        known = self.colonies["positions"].flatten().dictionary_encode()
+        table = np.full((len(self.colonies), len(known.dictionary) + 1), -1)
+        table[self.row_owners, _numbers(known.indices)] = np.arange(len(known))
+        return table[owners, _numbers(pc.index_in(positions, known.dictionary).fill_null(-1))]
+
+    def _deposit_shares(self, divisors: Mapping[str, float]) -> np.ndarray:
+        """`colonies.deposit_share` for every place."""
+        texts, held = (self.colonies[name].flatten().take(self.team) for name in ("texts", "held"))
+        rows, n_ants = self._rows_of(texts, self.owners), self._per_place("ant_count")
+        own = np.append(self.n_holders, -1)[rows]
+        most = np.maximum.reduceat(own, np.cumsum(self.n_players) - self.n_players)[self.owners]
+        counts = np.where(own >= 0, own, np.where(most >= 0, most, n_ants))
+        parts = self._per_place("q") * len(self.slot_rows) * n_ants
+        for position, divisor in divisors.items():
+            holders = held.value_parent_indices().filter(pc.equal(held.flatten(), position))
+            parts[_numbers(holders)] *= divisor
+        return np.where(parts == 0, np.nan, counts / parts)
+
+    def _last_cell(self, table: np.ndarray, rows: np.ndarray, limits: np.ndarray, shift=0, span=0):
+        """Each row's last cell that, `shift` cells further on, does not exceed the limit.
+
+        A `span` narrows the search to so many cells at the start of the rows.
+        """
+        cells, stride = rows.copy(), span or self.width
         while stride := stride // 2:
             cells += (table[stride + shift :].take(cells) <= limits) * stride
         return cells
@@ -126,18 +193,23 @@ class _Swarm:
         """For each of some ants, a draw among the affordable, unpicked holders in its row."""
         sums, unranked = self.sums, self.width - 2
         reach = self._last_cell(self.costs, rows, money, shift=-1) - rows
-        ranks = self.ranks.take(self.positions[rows // self.width] * len(self.prices) + taken)
-        rest = affordable = sums[rows + reach]
-        n_free, gaps = reach, []
-        while (in_reach := (rank := ranks.min(axis=0, initial=unranked)) < reach).any():
-            start, end = sums[rows + rank], sums[1:][rows + rank]
-            rest, n_free = np.where(in_reach, rest - (end - start), rest), n_free - in_reach
-            gaps.append((start, end))
+        ranks = self.ranks.take(self.positions.take(rows // self.width) * len(self.prices) + taken)
+        affordable = sums.take(rows + reach)
+        rest, n_free, gaps, ants = affordable.copy(), reach.copy(), [], np.arange(len(rows))
+        # Each pass takes out a picked holder, for the ever fewer ants that still have one in reach.
+        while (in_reach := (rank := ranks.min(axis=0, initial=unranked)) < reach.take(ants)).any():
+            ants, rank, ranks = (own.compress(in_reach, axis=-1) for own in (ants, rank, ranks))
+            cells = rows.take(ants) + rank
+            start, end = sums.take(cells), sums[1:].take(cells)
+            rest[ants] -= end - start
+            n_free[ants] -= 1
+            gaps.append((ants, start, end))
             ranks += (ranks == rank) * (unranked - rank)
         points = _uniform(lots, -2) * np.where(rest > RESOLUTION * affordable, rest, np.nan)
-        for start, end in gaps:
-            points = np.where(start <= points, points - start + end, points)
-        places = self.holders[self._last_cell(sums, rows, points)]
+        for ants, start, end in gaps:
+            own = points.take(ants)
+            points[ants] = np.where(start <= own, own - start + end, own)
+        places = self.holders.take(self._last_cell(sums, rows, points))
         places[~((points >= 0) & self._may_pick(places, taken, money))] = -1
         unresolved = np.flatnonzero((places < 0) & (n_free > 0))
         at_once = 1 + _CELLS_AT_ONCE // self.width
@@ -147,67 +219,100 @@ class _Swarm:
         return places
 
     def _lineups(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """By step and ant: the slot, counted through all colonies, and the place picked for it."""
+        """By step and ant: the number of the slot, and the place picked for it."""
         weights = np.maximum(self.pheromone, 0) ** self.alpha + self.appeals
-        sums = np.roll(weights[self.holders].reshape(-1, self.width), 1, axis=1).cumsum(axis=1)
-        self.sums, n_slots = sums.ravel(), self.slot_rows.shape[1]
-        lots = _hashed(_hashed(keys[self.homes], self.ant_nos), np.arange(n_slots)[:, None])
-        order = np.argsort(lots.view(np.int64), axis=0)
-        slots = order + self.homes * n_slots
-        rows = self.slot_rows.take(slots)
-        totals = self.sums[self.width - 1 :].take(rows)
-        points = _uniform(np.take_along_axis(lots, order, 0), -1) * totals
-        places = self.holders.take(self._last_cell(self.sums, rows, points))
-        places[~(points < totals)] = -1
-        money, alive = self.caps.copy(), np.ones(len(self.homes), bool)
+        weights[-1] = 0
+        sums = weights.take(self.before).reshape(-1, self.width).cumsum(axis=1)
+        self.sums, (n_slots, n_ants) = sums.ravel(), self.slot_rows.shape
+        keys = _hashed(keys.take(self.homes), self.ant_nos)
+        lots = np.stack([_hashed(keys, slot) for slot in range(n_slots)])
+        turns, everyone = lots.view(np.int64), np.arange(n_ants)
+        slots, places = np.empty_like(turns), np.empty_like(turns)
+        for slot, (rows, span) in enumerate(zip(self.slot_rows, self.slot_spans)):
+            totals = self.sums[self.width - 1 :].take(rows)
+            points = _uniform(lots[slot], -1) * totals
+            drawn = self.holders.take(self._last_cell(self.sums, rows, points, span=span))
+            drawn[~(points < totals)] = -1
+            # No two lots of an ant are equal, so counting the lower ones gives a slot its step.
+            steps = (turns < turns[slot]).sum(axis=0, dtype=np.min_scalar_type(n_slots))
+            cells = steps.astype(np.int64) * n_ants + everyone
+            slots.ravel()[cells], places.ravel()[cells] = slot, drawn
+        money, alive = self.caps.copy(), np.ones(n_ants, bool)
         for step, drawn in enumerate(places):
             taken = places[:step]
             ants = np.flatnonzero(alive & ~self._may_pick(drawn, taken, money))
             if len(ants):
-                own = rows[step, ants], taken.take(ants, axis=1), money[ants], lots[step, ants]
-                drawn[ants] = self._redrawn(*own)
+                rows = self.slot_rows.take(slots[step].take(ants) * n_ants + ants)
+                own = (values.take(ants, axis=-1) for values in (taken, money, lots[step]))
+                drawn[ants] = self._redrawn(rows, *own)
             alive &= drawn >= 0
-            money -= self.prices[drawn] * alive
+            money -= self.prices.take(drawn) * alive
         return slots, np.where(alive, places, -1)
 
-    def iterate(self, step: int, is_last: bool, show_all: bool, with_all_picks: bool):
-        """Run an iteration; return the wanted ants and, after the last one, the pheromone."""
-        keys = _numbers(self.colonies["keys"].flatten()).reshape(len(self.colonies), -1)
-        slots, places = self._lineups(keys.view(np.uint64)[:, step])
-        scores = _rounded(sum(self.values[places]))
+    def _iterate(self, keys: np.ndarray) -> tuple[_Ants, np.ndarray]:
+        """Run an iteration; return its ants, and whether each set a record."""
+        slots, places = self._lineups(keys)
+        scores = _rounded(sum(map(self.values.take, places)))
         bests = np.full((len(self.colonies), self.width), -np.inf)
-        bests[:, 0], bests[self.homes, self.ant_nos + 1] = self.best, scores
+        cells = self.homes * self.width + self.ant_nos
+        bests[:, 0], bests.ravel()[cells + 1] = self.best, scores
         bests = np.fmax.accumulate(bests, axis=1)
-        is_record, self.best = scores > bests[self.homes, self.ant_nos], bests[:, -1]
+        is_record, self.best = scores > bests.take(cells), bests[:, -1]
 
-        boosted = places[:, is_record].ravel()
+        boosted = places.compress(is_record, axis=1).ravel()
         np.multiply.at(self.pheromone, boosted, self.boost[boosted])
         earned = np.zeros(len(self.prices))
         np.add.at(earned, places.T.ravel(), np.repeat(scores, len(places)))
         levels = (1 - self.evaporation_rate) * (self.shares * earned + self.pheromone)
         self.pheromone = np.where(np.isnan(self.shares), 0, levels)
-
-        shown, spelled = is_record | show_all, is_record | with_all_picks
-        picks = self._picks(slots[:, spelled].T.ravel(), places[:, spelled].T.ravel())
-        picks = _lists(spelled[shown] * len(places), picks, ~spelled[shown])
-        ants = [self.ant_nos[shown].astype(np.int32), scores[shown], picks]
-        n_shown = np.bincount(self.homes[shown], minlength=len(self.colonies))
-        levels = pa.array(self.pheromone[: -1 if is_last else 0])
+        return _Ants(self.homes, self.ant_nos, scores, slots, places), is_record
+
+    def search(self, keep: Keep) -> Iterator[pa.RecordBatch]:
+        """Run all iterations; give the wanted ants, then the pheromone of the runs that go on."""
+        iters, everyone = _numbers(self.colonies["iter"]), np.arange(len(self.homes))
+        leaders, led_since = None, np.zeros_like(iters)
+        for keys in self.keys.T:
+            (ants, is_record), iters = self._iterate(keys), iters + 1
+            shown = everyone if keep.has_all_ants else np.flatnonzero(is_record)
+            if keep is Keep.WINNERS:
+                leaders = leaders or ants.only(np.flatnonzero(self.ant_nos == 0))
+                better = ants.only(shown[ants.scores[shown] == self.best[self.homes[shown]]])
+                for old, new in zip((*leaders, led_since), (*better, iters[better.homes])):
+                    old[..., better.homes] = new
+            else:
+                yield self._state(iters, ants.only(shown), is_record[shown] | (keep is Keep.PICKS))
+        if leaders:
+            found = np.flatnonzero(self.best > _numbers(self.colonies["best_score"]))
+            yield self._state(led_since, leaders.only(found), np.ones(len(found), bool))
+        going_on = iters < _numbers(self.colonies["iters"])
+        yield self._state(iters, ants.only(everyone[:0]), is_record[:0], going_on)
+
+    def _state(
+        self, iters: np.ndarray, ants: _Ants, spelled: np.ndarray, saved: np.ndarray | bool = False
+    ) -> pa.RecordBatch:
+        """The colonies with their `ants`, picks for the `spelled` and pheromone for the `saved`."""
+        saved = np.full(len(self.colonies), saved)
+        picks = self._picks(ants.only(np.flatnonzero(spelled)))
+        picks = _lists(spelled * len(ants.places), picks, ~spelled)
+        fields = [ants.numbers.astype(np.int32), ants.scores, picks]
+        n_shown = np.bincount(ants.homes, minlength=len(self.colonies))
+        levels = pa.array(self.pheromone[:-1][saved.repeat(self.n_players)])
         state = {
             "run_id": self.colonies["run_id"],
-            "iter": _numbers(self.colonies["iter"]) + step + 1,
+            "iter": iters,
             "best_score": self.best,
-            "pheromone": _lists(self.n_players * is_last, levels, np.full(len(bests), not is_last)),
-            "ants": _lists(n_shown, pa.StructArray.from_arrays(ants, ["ant", "score", "picks"])),
+            "pheromone": _lists(self.n_players * saved, levels, ~saved),
+            "ants": _lists(n_shown, pa.StructArray.from_arrays(fields, ["ant", "score", "picks"])),
         }
-        return pa.record_batch(state).filter((n_shown > 0) | is_last)
+        return pa.record_batch(state).filter((n_shown > 0) | saved)
 
-    def _picks(self, slots: np.ndarray, places: np.ndarray) -> pa.Array:
-        picked = pa.array(places, mask=places < 0)
-        player_nos, cents, values = (
-            self.colonies[name].flatten().take(picked)
-            for name in ("player_nos", "prices", "metric_values")
+    def _picks(self, ants: _Ants) -> pa.Array:
+        slots, places = (ants.slots + ants.homes * len(ants.slots)).T.ravel(), ants.places.T.ravel()
+        picked = pa.array(self.team[places], mask=places < 0)
+        player_nos, cents = (
+            self.colonies[name].flatten().take(picked) for name in ("player_nos", "prices")
         )
+        values = pa.array(self.values[places], mask=places < 0)
         salaries = cents.cast(pa.decimal128(19, 0)).view(pa.decimal128(18, 2))
         return pa.StructArray.from_arrays(
             [*self.colonies["slots"].flatten().take(slots).flatten(), player_nos, salaries, values],
@@ -216,9 +321,9 @@ class _Swarm:
 
 
 def advance(
-    batches: Iterator[pa.RecordBatch], show_all: bool, with_all_picks: bool
+    batches: Iterator[pa.RecordBatch], divisors: Mapping[str, float], keep: Keep
 ) -> Iterator[pa.RecordBatch]:
-    """Take dealt colonies, each with its state, through one iteration for each of their `keys`."""
+    """Take the colonies of `deal_with_pools` through one iteration for each of their `keys`."""
     for batch in batches:
         n_slots, n_iters = (_numbers(batch[name].value_lengths()) for name in ("slots", "keys"))
         n_ants = _numbers(batch["ant_count"])
@@ -226,8 +331,5 @@ def advance(
         part = np.cumsum(n_ants[order] * n_slots[order]) // _CELLS_AT_ONCE
         kinds = [n_iters[order], n_slots[order], np.frexp(n_ants[order] + 1)[1], part]
         for members in np.split(order, np.flatnonzero(np.diff(kinds).any(axis=0)) + 1):
-            swarm, last = _Swarm(batch.take(members)), int(n_iters[members[0]]) - 1
-            for step in range(last + 1):
-                with np.errstate(all="ignore"):
-                    state = swarm.iterate(step, step == last, show_all, with_all_picks)
-                yield state
+            with np.errstate(all="ignore"):
+                yield from _Swarm(batch.take(members), divisors).search(keep)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from slatecraft.operators.search import colony_search
 from slatecraft.operators.search.colony_search import Keep, Search
 from slatecraft.operators.search.packing import pack_pools
+from slatecraft.operators.search.records import winners
+from slatecraft.session import Snapshots
 from tests.support.compare import rows_of
 from tests.support.tables import frame
 from tests.test_search import CAP, assert_exact_chances, small_inputs
@@ -65,3 +67,15 @@ def test_arrays_give_the_same_ants_as_sql(varied_search, monkeypatch, keep):
     assert len(as_arrays) == len(in_sql) > 100
     for one, other in zip(as_arrays, in_sql):
         assert one == other
+
+
+def test_a_search_for_the_best_writes_nothing_but_its_winners(
+    spark, varied_search, monkeypatch, output
+):
+    monkeypatch.setattr(colony_search, "MOST_PICKS_IN_SQL", 0)
+    columns = ["run_id", "iter", "ant", "score"]
+    expected = winners(varied_search.attempts(7)).select(*columns, "picks").collect()
+    best = varied_search.best(7, Snapshots(spark, output)).where("status = 'ok'")
+    assert sorted(best.select(*columns, "lineup").collect()) == sorted(expected)
+    written = spark.read.parquet(f"{output}/*").selectExpr("size(ants)", "pheromone").collect()
+    assert written == [(1, None)] * len(expected) and len(expected) > 50
