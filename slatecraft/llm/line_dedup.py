@@ -1,9 +1,9 @@
 """Line dedup by an exact set-similarity join (Xiao et al., 2008), in DataFrame functions.
 
-A line is the set of its lower-cased words, which are told apart by their hashes. With the words
-ordered by rarity, two similar lines share one of their first few. Lines are joined on those;
-length, position and a bitmap (Sandes, Teodoro and Melo, 2020) rule out nearly all pairs inside the
-join; and the Jaccard similarity of the whole sets decides.
+A line is the set of its lower-cased words. With the words ordered by rarity, two similar lines
+share one of their first few. Lines are joined on those; length, position and a bitmap (Sandes,
+Teodoro and Melo, 2020) rule out nearly all pairs inside the join; and the Jaccard similarity of the
+whole sets decides. The filters tell words apart by their hashes, the decision by their text.
 
 One earlier match is enough to remove a line, so groups of copies need not meet pair by pair:
 
@@ -45,6 +45,11 @@ _TRAITS = ("size", "both", "high")
 # Each word flips one of 128 bits: `high` is the upper half, `both` the halves' XOR. The latter is
 # enough to tell short lines apart, so only lines with more words than this have a `high`.
 _SHORT = 64
+# Hashes, ids and distinct lines hardly repeat, so Parquet would fill dictionaries in vain.
+_SCRATCH_FORMAT = {
+    "parquet.enable.dictionary": "false",
+    "parquet.compression.codec.zstd.level": "1",
+}
 
 
 @dataclass(frozen=True)
@@ -54,8 +59,8 @@ class _Filters:
     over: int
     under: int
 
-    def suffices(self, n_common: str) -> str:
-        return f"({n_common}) * {self.over + self.under}L >= (a.size + b.size) * {self.over}L"
+    def suffices(self, n_common: str, n_words: str = "a.size + b.size") -> str:
+        return f"({n_common}) * {self.over + self.under}L >= ({n_words}) * {self.over}L"
 
     def prefix_length(self, size: str) -> str:
         return f"int({size} * {self.under - self.over}L DIV {self.under} + 1)"
@@ -111,11 +116,6 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
     return firsts.where(F.ltrim("line") != "")
 
 
-def _word_set(normal_line: Column) -> Column:
-    digests = F.transform(F.split(normal_line, " "), lambda word: F.xxhash64(word))
-    return F.array_except(digests, F.array(F.xxhash64(F.lit(""))))
-
-
 def _bucket(digest: Column) -> Column:
     return F.shiftrightunsigned(digest, 64 - _BUCKET_BITS)
 
@@ -152,7 +152,10 @@ def _bitmap(words: str, flips: Sequence[int]) -> Column:
 
 def _described(distinct: DataFrame, filters: _Filters) -> DataFrame:
     """Each line's `id` with what the filters need."""
-    ranked = F.sort_array(F.transform(_word_set(F.col("line")), _rarity_order(distinct)))
+    rank = _rarity_order(distinct)
+    ranks = F.transform(F.transform(F.split("line", " "), lambda word: F.xxhash64(word)), rank)
+    # Repeats go after the lambdas, since Spark interprets whatever stands inside of one.
+    ranked = F.sort_array(F.array_remove(F.array_distinct(ranks), rank(F.xxhash64(F.lit("")))))
     bits, size = [1 << bit for bit in range(64)], F.size("ranked")
     return distinct.withColumn("ranked", ranked).select(
         "id",
@@ -178,31 +181,30 @@ def _suspect_entries(described: DataFrame, filters: _Filters, scratch: Scratch)
     return paired.unionByName(entries.join(crowded, "key", "left_semi"))
 
 
-def _suspects(distinct: DataFrame, entries: DataFrame) -> DataFrame:
-    """The lines of the `entries`, with their `words` and a `turn` that grows along the corpus."""
-    ordered = narrowed_to(distinct, entries.select("id").distinct(), "id").orderBy("doc", "line_no")
-    added = {"turn": F.monotonically_increasing_id(), "words": _word_set(F.col("line"))}
-    return ordered.withColumns(added).drop("line")
+def _suspects(distinct: DataFrame, entries: DataFrame, scratch: Scratch) -> DataFrame:
+    """The lines of the `entries`, with a `turn` that grows along the corpus."""
+    wanted = scratch.save(entries.select("id").distinct())
+    ordered = narrowed_to(distinct, wanted, "id").orderBy("doc", "line_no")
+    return ordered.withColumn("turn", F.monotonically_increasing_id())
 
 
-def _matched(pairs: DataFrame, words: DataFrame, filters: _Filters) -> DataFrame:
+def _matched(pairs: DataFrame, texts: DataFrame, filters: _Filters) -> DataFrame:
     """The `id` of each line `a` that is similar to a line `b` of its pairs."""
-    sets = words.selectExpr("id", "struct(words, size(words) AS size)")
     compared = (
-        pairs.selectExpr("a.id", "b.id AS earlier")
+        pairs.selectExpr("a.id", "b.id AS earlier", "a.size + b.size AS n_words")
         .distinct()
-        .join(sets.toDF("earlier", "b"), "earlier")
-        .join(sets.toDF("id", "a"), "id")
+        .join(texts.toDF("earlier", "b"), "earlier")
+        .join(texts.toDF("id", "a"), "id")
     )
-    similar = filters.suffices("size(array_intersect(a.words, b.words))")
-    return compared.where(similar).select("id").distinct()
+    common = "array_remove(array_intersect(split(a, ' '), split(b, ' ')), '')"
+    return compared.where(filters.suffices(f"size({common})", "n_words")).select("id").distinct()
 
 
 def _later_matches(
     suspects: DataFrame, entries: DataFrame, filters: _Filters, scratch: Scratch
 ) -> DataFrame:
     """The `turn` of each suspect that is similar to an earlier one."""
-    words = suspects.selectExpr("turn AS id", "words")
+    texts = suspects.selectExpr("turn AS id", "line")
     in_turn = entries.join(suspects.select("id", "turn").hint("shuffle_hash"), "id").drop("id")
     entries = scratch.save(in_turn.withColumnRenamed("turn", "id"))
     is_candidate = filters.candidates("b.id < a.id")
@@ -216,20 +218,23 @@ def _later_matches(
         rows, size = checkpoint_and_measure(rows, "count(1) AS n", save=scratch.save)
         return rows, size["n"]
 
+    # Most keys have too few lines to get a leader, and those stay out of the rounds.
+    crowded = entries.groupBy("key").count().where(f"count > {_FEW}")
+    matches, crowd = [], scratch.save(entries.join(crowded, "key", "left_semi"))
     # A random line of a group removes its later ones, so a round leaves about one in `_LOTS`.
-    matches, others = [], entries
+    others = entries
     for round_no in itertools.count():
         choice = (F.xxhash64("id", F.lit(round_no)), _LOTS) if round_no else (F.col("id"), 1)
-        leading, n_leaders = saved(leaders(others, *choice))
+        leading, n_leaders = saved(leaders(crowd, *choice))
         if not n_leaders:
             break
-        led = others.alias("a").join(leading.alias("b"), is_candidate)
-        settled, n_settled = saved(_matched(led, words, filters))
+        led = crowd.alias("a").join(leading.alias("b"), is_candidate)
+        settled, n_settled = saved(_matched(led, texts, filters))
         matches.append(settled)
-        others = others.join(settled, "id", "left_anti")
+        crowd, others = (rows.join(settled, "id", "left_anti") for rows in (crowd, others))
         if round_no and n_settled <= n_leaders:
             break
-    rest = _matched(others.alias("a").join(entries.alias("b"), is_candidate), words, filters)
+    rest = _matched(others.alias("a").join(entries.alias("b"), is_candidate), texts, filters)
     return reduce(DataFrame.union, matches, rest).toDF("turn")
 
 
@@ -241,7 +246,9 @@ def _staying_lines(distinct: DataFrame, matches: DataFrame) -> DataFrame:
     found = F.array_except(F.collect_list("line_no"), F.collect_list("matched"))
     # A document's lines lie scattered, so gathering them ahead of the shuffle would save nothing.
     dealt = both.withColumn("digest", F.xxhash64("doc")).repartition("digest")
-    return dealt.groupBy("digest", "doc").agg(found.alias("found")).drop("digest")
+    # The aggregate sorts by comparing; a sort by one number is faster, and leaves it nothing to do.
+    ordered = dealt.sortWithinPartitions("digest")
+    return ordered.groupBy("digest", "doc").agg(found.alias("found")).drop("digest")
 
 
 def deduplicate_lines(docs: DataFrame, min_jaccard: float = 0.8) -> DataFrame:
@@ -255,11 +262,11 @@ def deduplicate_lines(docs: DataFrame, min_jaccard: float = 0.8) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError("min_jaccard must be above 0 and at most 1.")
     filters = _Filters(*threshold.as_integer_ratio())
-    with Scratch(docs.sparkSession) as scratch:
+    with Scratch(docs.sparkSession, _SCRATCH_FORMAT) as scratch:
         distinct = scratch.save(_distinct_lines(docs))
         described = scratch.save(_described(distinct, filters))
         entries = scratch.save(_suspect_entries(described, filters, scratch))
-        suspects = scratch.save(_suspects(distinct, entries))
+        suspects = scratch.save(_suspects(distinct, entries, scratch))
         matches = suspects.join(_later_matches(suspects, entries, filters, scratch), "turn")
         findings = write_and_reread(_staying_lines(distinct, matches))
 

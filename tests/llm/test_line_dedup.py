@@ -124,5 +124,18 @@ def test_both_sides_of_the_large_join_share_one_shuffle(spark):
     assert re.search(r"ReusedExchange .*hashpartitioning\(key", plan)
 
 
+def test_no_scratch_table_holds_whole_sets_of_words(spark, monkeypatch):
+    arrays, save = [], Scratch.save
+
+    def noted(scratch, rows):
+        arrays.extend(name for name, kind in rows.dtypes if kind.startswith("array"))
+        return save(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "save", noted)
+    rows = numbered(["a b c d e", " a  b c d ", "a b c  x "])
+    assert_matches_brute_force(documents(spark, rows), rows)
+    assert arrays == ["prefix"]
+
+
 def test_no_documents(no_docs):
     assert rows_of(deduplicate_lines(no_docs)) == []
