@@ -23,6 +23,7 @@ TUNING_GRID = tuple(itertools.product((0.8, 1.2, 1.6), (0.5, 1.0, 2.0), (0.05, 0
 BACKTEST_CAPS = (45000, 50000, 55000)
 
 _TUNED = ["alpha", "beta", "evaporation_rate"]
+_STAGES = ("first", "second")
 
 
 def _trial(runs: DataFrame, pools: DataFrame, slots: DataFrame, seed: int) -> DataFrame:
@@ -78,6 +79,15 @@ def tune_settings(
     return reduce(DataFrame.unionByName, stages)
 
 
+def _actual_points_by_stage(tried: DataFrame, results: DataFrame) -> DataFrame:
+    """Per run, the real points of both stages' lineups, from one pass over its slate's results."""
+    both = ", ".join(f"'{stage}', concat(pitchers, {stage}_batters).player_no" for stage in _STAGES)
+    lineups = tried.selectExpr("run_id", "slate_id", f"explode(map({both})) AS (stage, player_nos)")
+    points = with_actual_points(lineups, results.join(tried, "slate_id", "left_semi"))
+    actuals = (f"max(if(stage = '{s}', actual_points, NULL)) AS {s}_actual" for s in _STAGES)
+    return points.groupBy("run_id").agg(*exprs(*actuals))
+
+
 def backtest_two_stages(
     slates: DataFrame,
     pool: DataFrame,
@@ -98,17 +108,14 @@ def backtest_two_stages(
     runs = runs.withColumn("run_id", F.concat_ws("|", "slate_id", "cap"))
     pools = pack_pools(pool.join(runs, "slate_id", "left_semi"))
     searched = search_in_two_stages(runs, pools, slots, stages, seed)
-    outcomes = tried = write_and_reread(runs.join(searched, "run_id", "left"))
+    tried = write_and_reread(runs.join(searched, "run_id", "left"))
+    outcomes = tried.join(_actual_points_by_stage(tried, results), "run_id", "left")
     columns = ["slate_id", "cap", "sort_array(pitchers.player_no) AS pitcher_nos"]
-    for stage in ("first", "second"):
-        everyone = f"concat(pitchers, {stage}_batters).player_no AS player_nos"
-        points = with_actual_points(tried.selectExpr("run_id", "slate_id", everyone), results)
-        actual = points.selectExpr("run_id", f"actual_points AS {stage}_actual")
-        outcomes = outcomes.join(actual, "run_id", "left")
+    for stage in _STAGES:
         batters = f"sort_array({stage}_batters.player_no) AS {stage}_batter_nos"
         columns += [batters, f"{stage}_score", f"{stage}_actual"]
     outcomes = write_and_reread(outcomes.selectExpr(*columns))
-    means = (f"avg({stage}_actual) AS {stage}_mean" for stage in ("first", "second"))
+    means = (f"avg({stage}_actual) AS {stage}_mean" for stage in _STAGES)
     complete = outcomes.where("second_score IS NOT NULL")
     report = complete.groupBy("cap").agg(*exprs("count(*) AS n_slates", *means))
     report.write.parquet(f"{output}/two_stage_report", mode="overwrite")
