@@ -11,7 +11,7 @@ from slatecraft.operators.search.colony_search import Search
 from slatecraft.operators.search.packing import pack_pools
 from slatecraft.operators.search.settings import DEPOSIT_DIVISORS, SETTING_NAMES, Settings
 from slatecraft.plans.loading import add_pools, load_pools
-from slatecraft.plans.searches import in_waves, search_wave, winner_schema
+from slatecraft.plans.searches import in_waves, wave_searches, winner_schema
 from slatecraft.session import Snapshots, checkpoint, write_and_reread
 from slatecraft.sources.committed import CommittedTable
 from slatecraft.sources.page_files import select_slates
@@ -118,8 +118,8 @@ def alpha_sweep(
     run_id = F.concat_ws("|", "slate_id", *SETTING_NAMES, *map(F.lit, shared))
     runs = runs.withColumn("run_id", run_id)
     finished = sweep_winner_table(pages.sparkSession, output)
-    for _, wave in in_waves(runs, finished, wave_size):
+    waves = in_waves(runs, finished, wave_size)
+    for _, search in wave_searches(waves, pool, slots, [settings.metric], divisors):
         with Snapshots(pages.sparkSession, f"{output}/snapshots") as snapshots:
-            search = search_wave(wave, pool, slots, [settings.metric], divisors)
             finished.append(search.best(seed, snapshots))
     return _named_lineups(finished.read(runs.select("slate_date", "run_id")), pool)
