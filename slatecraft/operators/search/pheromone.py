@@ -5,9 +5,15 @@ from pyspark.sql import functions as F
 
 from slatecraft.functions import exprs
 from slatecraft.functions.fragments import chained
-from slatecraft.operators.groups import EARLIER_ROWS, join_lookup, window
+from slatecraft.operators.groups import join_lookup, window
 from slatecraft.operators.search.records import record_lineups
 
+# A run is summed in parts of at most 64 iterations by 512 ants, so none is left to a single task.
+_PART = ["run_id", "part"]
+_PART_NO = "hash(shiftright(iter, 6), shiftright(ant, 9))"
+# The sums of so many attempts fit in a task's memory.
+_ATTEMPTS_PER_TASK = 200_000
+
 
 def next_state(ants: str, show_all: bool, with_all_picks: bool) -> str:
     """From a query of ants, one of each colony's next `iter`, `pheromone` and `best_score`.
@@ -46,44 +52,88 @@ def next_state(ants: str, show_all: bool, with_all_picks: bool) -> str:
     )
 
 
-def update_pheromone(state: DataFrame, attempts: DataFrame, floor: str = "0D") -> DataFrame:
-    """The `state` after the iterations of `attempts`, which have a `score` and `player_nos`.
+def _steps(state: DataFrame, attempts: DataFrame, floor: str) -> DataFrame:
+    """Per part and `iter`, the `step` that its attempts take.
 
-    Each iteration multiplies a player's pheromone by `boost` for every record lineup the player
-    is in, adds the deposits, and lets a share evaporate. That is linear in the pheromone, so any
-    number of iterations needs no loop: the start and each deposit are scaled by the boosts and
-    evaporations that come after them. `attempts` is read more than once.
+    It has the ants that set `records`, the share of a deposit `remaining` after the run's last
+    iteration, and a `stretch` number, which rises with every iteration that has a record.
     """
-    member = "explode(array_distinct(player_nos)) AS player_no"
-    deposits = attempts.where("score != 0").selectExpr("run_id", "iter", member, "score", "0 AS n")
-    records = record_lineups(attempts, floor)
-    boosts = records.selectExpr("run_id", "iter", member, "0D AS score", "1 AS n")
-    ages = (
-        attempts.select("run_id", "iter")
+    keys = [*_PART, "iter"]
+    records = record_lineups(attempts, floor).selectExpr(*keys, "struct(ant) AS record")
+    rates = state.groupBy("run_id").agg(F.expr("max(evaporation_rate) AS rate"))
+    return (
+        attempts.select(*keys)
         .distinct()
-        .selectExpr("*", f"row_number() OVER ({window(['run_id'], 'iter DESC')}) AS age")
+        .unionByName(records, allowMissingColumns=True)
+        .join(rates, "run_id")
+        .groupBy(*keys, "rate")
+        .agg(F.expr("collect_list(record) AS records"))
+        .selectExpr(
+            "*",
+            f"pow(1 - rate, dense_rank() OVER ({window(['run_id'], 'iter DESC')})) AS remaining",
+            f"sum(size(records)) OVER ({window(['run_id'], 'iter')}) AS stretch",
+        )
+        .selectExpr(*keys, "struct(records, remaining, stretch) AS step")
     )
-    player = ["run_id", "player_no"]
-    visits = (
-        deposits.unionByName(boosts)
-        .groupBy(*player, "iter")
-        .agg(*exprs("sum(score) AS earned", "sum(n) AS boosts"))
+
+
+def _visits(state: DataFrame, attempts: DataFrame, floor: str) -> DataFrame:
+    """Per part, player and `stretch`, the `boosts` and what evaporation leaves of scores `earned`.
+
+    No boost falls between the deposits of a stretch, so they can be added up at once. Attempts are
+    shuffled whole, and their picks are unfolded and summed inside the task.
+    """
+    attempts = attempts.withColumn("part", F.expr(_PART_NO))
+    n_cores = attempts.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(n_cores, attempts.count() // _ATTEMPTS_PER_TASK)
+    parts = (
+        _steps(state, attempts, floor)
+        .where("iter IS NOT NULL")
+        .repartition(n_tasks, *_PART)
+        .groupBy(*_PART)
+        .agg(F.expr("map_from_entries(collect_list(struct(iter, step))) AS steps"))
     )
-    later_boosts = f"coalesce(sum(boosts) OVER ({window(player, 'iter DESC')} {EARLIER_ROWS}), 0)"
+    return (
+        attempts.where(f"score != 0 OR score > {floor}")
+        .repartition(n_tasks, *_PART)
+        .join(parts.hint("shuffle_hash"), _PART)
+        .selectExpr(
+            *_PART,
+            "player_nos",
+            "steps[iter].stretch AS stretch",
+            "score * steps[iter].remaining AS earned",
+            "array_contains(steps[iter].records, struct(ant)) AS is_record",
+        )
+        .selectExpr("*", "explode(array_distinct(player_nos)) AS player_no")
+        .groupBy(*_PART, "player_no", "stretch")
+        .agg(*exprs("sum(earned) AS earned", "count_if(is_record) AS boosts"))
+    )
+
+
+def update_pheromone(state: DataFrame, attempts: DataFrame, floor: str = "0D") -> DataFrame:
+    """The `state` after the iterations of distinct `attempts`, with `score` and `player_nos`.
+
+    Each iteration multiplies a player's pheromone by `boost` for every record lineup the player
+    is in, adds the deposits, and lets the run's `evaporation_rate` of it go. That is linear in the
+    pheromone, so any number of iterations needs no loop: the start and each deposit are scaled by
+    the boosts and evaporations that come after them. Both tables are read more than once.
+    """
+    player = ["run_id", "player_no"]
+    later = f"{window(player, 'stretch DESC')} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     totals = (
-        visits.join(ages, ["run_id", "iter"])
-        .selectExpr("*", f"{later_boosts} AS later_boosts")
+        _visits(state, attempts, floor)
+        .selectExpr("*", f"coalesce(sum(boosts) OVER ({later}), 0) AS later_boosts")
         .join(state, player, "right")
         .groupBy(*state.columns)
         .agg(
             *exprs(
                 "coalesce(sum(boosts), 0) AS boosts",
-                """coalesce(sum(earned * pow(boost, later_boosts) * pow(1 - evaporation_rate, age)),
-                    0) AS earned""",
+                "coalesce(sum(earned * pow(boost, later_boosts)), 0) AS earned",
             )
         )
     )
-    spans = ages.groupBy("run_id").agg(F.expr("max(age) AS age"))
+    iterations = attempts.select("run_id", "iter").distinct()
+    spans = iterations.groupBy("run_id").agg(F.expr("count(*) AS age"))
     pheromone = """pheromone * pow(boost, boosts) * pow(1 - evaporation_rate, coalesce(age, 0))
         + earned * deposit_share"""
     return (
