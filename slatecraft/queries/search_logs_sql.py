@@ -108,9 +108,10 @@ SELECT run_id,
 FROM ({BEST_LINEUPS}) GROUP BY run_id
 """
 
+# With `colonies` inlined, DuckDB 2.0 now and then fails an internal assertion in a hash join.
 PENDING_RUNS = f"""
 WITH logged AS ({ATTEMPTS}),
-colonies AS (SELECT DISTINCT run_id, ant_count FROM ({POSITION_COUNTS})),
+colonies AS MATERIALIZED (SELECT DISTINCT run_id, ant_count FROM ({POSITION_COUNTS})),
 due AS (
     SELECT run_id, slate_id, iter, unnest(range(ant_count)) AS ant
     FROM (SELECT *, unnest(range(iters)) AS iter FROM search_runs JOIN colonies USING (run_id))
